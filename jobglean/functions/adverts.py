@@ -1,0 +1,46 @@
+"""The description and application link of an advert that a site serves as JSON.
+
+The ``advert`` argument of these functions is a ``jsonval`` value that is an object.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval
+from jobglean.functions.core import ColumnOrName, bind, built_once
+
+# Keys of an advert's description and of its application address, in order of preference.
+DESCRIPTION_KEYS = (
+    "description", "fullDescription", "full_description", "jobDescription", "job_description", "details",
+    "content", "body", "text",
+)
+APPLY_KEYS = (
+    "applyUrl", "apply_url", "applicationUrl", "application_url", "applyLink", "apply_link", "url", "link",
+)
+WRAPPER_KEY = "data"
+
+
+@built_once
+def description(advert: ColumnOrName) -> Column:
+    """The first truthy description, looked for through any number of ``data`` wrappers."""
+    keys = (*DESCRIPTION_KEYS, WRAPPER_KEY)
+
+    def unwrap(level: Column, _: Column) -> Column:
+        inner = jsonval.member(level, WRAPPER_KEY)
+        go_deeper = jsonval.is_object(inner) & ~F.exists(jsonval.pick(level, DESCRIPTION_KEYS), jsonval.is_truthy)
+        return F.when(go_deeper, jsonval.members_of(inner, keys)).otherwise(level)
+
+    one_step_per_wrapper = F.regexp_extract_all(advert, F.lit(rf'{WRAPPER_KEY}":\{{'), 0)
+    return F.aggregate(
+        one_step_per_wrapper,
+        jsonval.members_of(advert, keys),
+        unwrap,
+        lambda level: jsonval.first_truthy_text(jsonval.pick(level, DESCRIPTION_KEYS)),
+    )
+
+
+@built_once
+def apply_link(advert: ColumnOrName) -> Column:
+    """The first truthy top-level application address, not yet resolved."""
+    members = jsonval.members_of(advert, APPLY_KEYS)
+    return bind(members, lambda found: jsonval.first_truthy_text(jsonval.pick(found, APPLY_KEYS)))

@@ -1,0 +1,44 @@
+"""Small tools for composing column expressions."""
+
+import functools
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly ``value`` once per row, however often ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def first_where(values: Column, test: Callable[[Column], Column]) -> Column:
+    """The first element of an array that passes ``test``, or null."""
+    return F.get(F.filter(values, lambda value: test(value)), 0)
+
+
+def literals(values: Sequence[str]) -> Column:
+    """A constant array of strings."""
+    return F.lit(list(values))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that ``build`` returns whenever it is called with the same column names.
+
+    Every node of an expression costs a call into the JVM, so building a large one can take longer
+    than running it on a micro-batch.
+    """
+    cached = functools.cache(build)
+
+    @functools.wraps(build)
+    def reuse(*args, **kwargs):
+        by_name = not any(isinstance(arg, Column) for arg in (*args, *kwargs.values()))
+        return (cached if by_name else build)(*args, **kwargs)
+
+    return reuse

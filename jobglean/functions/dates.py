@@ -1,0 +1,135 @@
+"""Posting dates in the many ways sites write them. All results are UTC, whatever the session's zone.
+
+A pattern picks the one layout that fits and rewrites it as year-month-day. Trying a parser per format
+instead would raise and catch an exception inside Spark for every format that does not fit.
+"""
+
+import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import ColumnOrName, as_column, built_once
+from jobglean.functions.text import collapse_space
+
+SECONDS_PER_DAY = 86_400
+_EPOCH = datetime.date(1970, 1, 1)
+_FIRST_DAY, _LAST_DAY = (datetime.date.min - _EPOCH).days, (datetime.date.max - _EPOCH).days
+
+_MONTHS = "january february march april may june july august september october november december".split()
+_MONTH_NAME = "|".join(f"{name}|{name[:3]}" for name in _MONTHS)
+_TIME = r"(?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d"
+
+# Date layouts in order of preference, matched against lower-case text. Month-first comes before day-first.
+_NUMERIC_LAYOUTS = (
+    rf"(?<y>\d{{4}})-(?<m>\d\d?)-(?<d>\d\d?)(?:t{_TIME}(?:\.\d{{1,6}})?z?| {_TIME})?",
+    r"(?<m>1[0-2]|0?\d)/(?<d>\d\d?)/(?<y>\d{4})",
+    r"(?<d>\d\d?)/(?<m>\d\d?)/(?<y>\d{4})",
+    r"(?<d>\d\d?)-(?<m>\d\d?)-(?<y>\d{4})",
+    r"(?<y>\d{4})/(?<m>\d\d?)/(?<d>\d\d?)",
+)
+_WORDED_LAYOUTS = (rf"(?:{_MONTH_NAME}) \d\d?, \d{{4}}", rf"\d\d? (?:{_MONTH_NAME}) \d{{4}}")
+_EXTENDED_LAYOUTS = (r"(?<y>\d{4})(?<m>\d\d)(?<d>\d\d)", r"(?<d>\d\d)\.(?<m>\d\d)\.(?<y>\d{4})")
+_WITH_OFFSET = r"\A\d{4}-\d\d-\d\dt(?:2[0-3]|[01]\d):[0-5]\d:[0-5]\d[+-](?:2[0-3]|[01]\d):[0-5]\d\z"
+
+# Days per unit in phrases such as "3 weeks ago".
+_UNIT_DAYS = {"day": 1, "week": 7, "month": 30, "year": 365}
+_RELATIVE = r"\A(\d+) ?({})s? ?ago".format("|".join(_UNIT_DAYS))
+_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?\z"
+
+
+def _day(number: Column) -> Column:
+    """The date that many days after 1970-01-01, or null outside the years 1 to 9999."""
+    in_range = (number >= _FIRST_DAY) & (number < _LAST_DAY + 1)
+    return F.when(in_range, F.date_from_unix_date(F.floor(number).cast("int")))
+
+
+def _day_number(time: ColumnOrName) -> Column:
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_DAY)
+
+
+def _real_date(year_month_day: Column) -> Column:
+    return F.regexp_replace(year_month_day, r"\A0000-.*", "").try_cast("date")
+
+
+def _by_layouts(text: Column, layouts: tuple[str, ...]) -> Column:
+    patterns = [rf"\A{layout}\z" for layout in layouts]
+    return F.coalesce(
+        *(F.when(text.rlike(whole), F.regexp_replace(text, whole, "${y}-${m}-${d}")) for whole in patterns)
+    )
+
+
+def _by_month_name(text: Column) -> Column:
+    month = F.find_in_set(F.regexp_extract(text, "[a-z]{3}", 0), F.lit(",".join(m[:3] for m in _MONTHS)))
+    year, day = F.substring(text, -4, 4), F.regexp_extract(text, r"\d+", 0)
+    fits = text.rlike(r"\A(?:{})\z".format("|".join(_WORDED_LAYOUTS)))
+    return F.when(fits, F.concat_ws("-", year, month.cast("string"), day))
+
+
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(_day_number(time).cast("int"))
+
+
+def time_slot(time: ColumnOrName, seconds: int) -> Column:
+    """The start of the slot of the given length that holds ``time``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
+
+
+def date_phrase(date_text: ColumnOrName) -> Column:
+    """The form that the rules below expect: lower case, with single blanks."""
+    return F.lower(collapse_space(date_text))
+
+
+@built_once
+def formatted_date(phrase: ColumnOrName) -> Column:
+    """A real calendar date in one of the known layouts."""
+    phrase = as_column(phrase)
+    return _real_date(F.coalesce(_by_layouts(phrase, _NUMERIC_LAYOUTS), _by_month_name(phrase)))
+
+
+@built_once
+def epoch_date(phrase: ColumnOrName) -> Column:
+    """Any decimal number, as seconds since 1970."""
+    phrase = as_column(phrase)
+    return F.when(phrase.rlike(_DECIMAL), _day(phrase.try_cast("double") / SECONDS_PER_DAY))
+
+
+@built_once
+def relative_date(phrase: ColumnOrName, fetched_at: ColumnOrName) -> Column:
+    """A phrase that starts like "3 weeks ago", counted from the fetch so that reruns agree."""
+    phrase = as_column(phrase)
+    amount, unit = (F.regexp_extract(phrase, _RELATIVE, group) for group in (1, 2))
+    unit_days = F.create_map(*(F.lit(item) for pair in _UNIT_DAYS.items() for item in pair))
+    days_ago = amount.try_cast("double") * unit_days[unit]
+    return F.when(phrase.rlike(_RELATIVE), _day(_day_number(fetched_at) - days_ago))
+
+
+def posted_date(phrase: ColumnOrName, fetched_at: ColumnOrName) -> Column:
+    """The date given by the first standard rule that fits: format, epoch, relative. Null if none does."""
+    return F.coalesce(formatted_date(phrase), epoch_date(phrase), relative_date(phrase, fetched_at))
+
+
+def date_rule(phrase: ColumnOrName) -> Column:
+    """The name of the standard rule that reads a phrase for which ``posted_date`` gives a date."""
+    phrase = as_column(phrase)
+    return F.when(phrase.rlike(_DECIMAL), "epoch").when(phrase.rlike(_RELATIVE), "relative").otherwise("format")
+
+
+@built_once
+def extended_date(date_text: ColumnOrName, fetched_at: ColumnOrName) -> Column:
+    """Readings that the standard rules miss or misread; null if none fits.
+
+    These are times with a zone offset, milliseconds since 1970, ``YYYYMMDD``, ``DD.MM.YYYY``,
+    "today" and "yesterday".
+    """
+    text = F.lower(date_text)
+    local_seconds = F.unix_seconds(F.concat(F.upper(F.substring(text, 1, 19)), F.lit("Z")).try_cast("timestamp"))
+    offset = F.substring(text, 21, 2).try_cast("int") * 3600 + F.substring(text, 24, 2).try_cast("int") * 60
+    utc_seconds = local_seconds - F.when(text.contains("+"), offset).otherwise(-offset)
+    return (
+        F.when(text.rlike(_WITH_OFFSET), _day(utc_seconds / SECONDS_PER_DAY))
+        .when(text.rlike(r"\A\d{13}\z"), _day(text.try_cast("bigint") / (1000 * SECONDS_PER_DAY)))
+        .when(text == "today", _day(_day_number(fetched_at)))
+        .when(text == "yesterday", _day(_day_number(fetched_at) - 1))
+        .otherwise(_real_date(_by_layouts(text, _EXTENDED_LAYOUTS)))
+    )

@@ -1,0 +1,113 @@
+"""The key spellings that sites use in postings, and the values read through them.
+
+The ``posting`` argument of these functions holds the members ``POSTING_KEYS`` of a JSON object, as
+given by ``jsonval.read_members``.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval, urls
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once, first_where, literals
+from jobglean.functions.text import fold, or_empty, trim
+
+# The known spellings of each canonical field, in order of preference.
+FIELD_SPELLINGS = {
+    "job_id": (
+        "id", "jobId", "job_id", "requisitionId", "requisition_id", "positionId", "position_id",
+        "jobNumber", "job_number",
+    ),
+    "title": ("title", "jobTitle", "job_title", "name", "position", "positionTitle", "position_title"),
+    "location": (
+        "location", "city", "cityState", "city_state", "address", "workLocation", "work_location",
+        "officeLocation", "office_location",
+    ),
+    "apply_url": (
+        "application_url", "applyUrl", "apply_url", "applicationUrl", "url", "jobUrl", "job_url", "link",
+        "href",
+    ),
+    "description_html": (
+        "full_description", "description", "fullDescription", "jobDescription", "job_description",
+        "details", "content", "body", "text",
+    ),
+    "date_posted": (
+        "datePosted", "date_posted", "postedDate", "posted_date", "createdDate", "created_date",
+        "publishDate", "publish_date", "posted", "created", "date",
+    ),
+}
+
+# Keys that lead to a posting's detail page, in order of preference.
+LINK_ID_KEYS = ("id", "jobId", "job_id", "requisitionId", "requisition_id", "positionId")
+LINK_KEYS = ("url", "jobUrl", "job_url", "detailUrl", "detail_url", "link", "href", "applicationUrl")
+
+# Keys whose address reveals the site that a posting came from, in order of preference.
+SITE_ADDRESS_KEYS = ("url", "jobUrl", "apply_url", "application_url", "source_site")
+
+# Keys that identify a job before normalization, in order of preference.
+RAW_IDENTITY_KEYS = {
+    "title": ("title", "jobTitle", "job_title", "name"),
+    "location": ("location", "city", "cityState", "workLocation"),
+    "source_site": ("source_site", "sourceSite", "site"),
+}
+
+POSTING_KEYS = tuple(
+    key
+    for keys in (*FIELD_SPELLINGS.values(), LINK_KEYS, SITE_ADDRESS_KEYS, *RAW_IDENTITY_KEYS.values())
+    for key in keys
+)
+
+
+@built_once
+def field_value(posting: ColumnOrName, field: str) -> Column:
+    """The trimmed text of the field's first spelling that is not null; an empty string wins too."""
+    posting = as_column(posting)
+    return trim(jsonval.as_text(F.coalesce(*(jsonval.member(posting, key) for key in FIELD_SPELLINGS[field]))))
+
+
+def field_of_key(key_name: ColumnOrName) -> Column:
+    """The canonical field that has the key among its known spellings, or null."""
+    pairs = ",".join(f"{key}:{field}" for field, keys in FIELD_SPELLINGS.items() for key in keys)
+    return F.try_element_at(F.str_to_map(F.lit(pairs)), key_name)
+
+
+@built_once
+def inferred_site(posting: ColumnOrName) -> Column:
+    """``struct<site, from_key>``: the origin of the posting's first absolute address; site is empty if none."""
+    addresses = F.transform(jsonval.pick(posting, SITE_ADDRESS_KEYS), jsonval.string_content)
+    candidates = F.arrays_zip(addresses.alias("url"), literals(SITE_ADDRESS_KEYS).alias("key"))
+    return bind(
+        first_where(candidates, lambda candidate: urls.has_authority(candidate["url"])),
+        lambda found: F.struct(or_empty(urls.origin(found["url"])).alias("site"), found["key"].alias("from_key")),
+    )
+
+
+@built_once
+def link_id(posting: ColumnOrName) -> Column:
+    """The id under which the posting's detail page may be found."""
+    return jsonval.first_truthy_text(jsonval.pick(posting, LINK_ID_KEYS))
+
+
+@built_once
+def link(posting: ColumnOrName) -> Column:
+    """The posting's own, possibly relative, link to its detail page."""
+    links = F.transform(jsonval.pick(posting, LINK_KEYS), jsonval.string_content)
+    return first_where(links, lambda text: text != "")
+
+
+@built_once
+def dedup_key(
+    title: ColumnOrName = "title", location: ColumnOrName = "location", source_site: ColumnOrName = "source_site"
+) -> Column:
+    """A job's identity: the SHA-256 of its folded title, location and site.
+
+    Job ids play no part, because sites hand out new ones when they post a job again.
+    """
+    return F.sha2(F.concat_ws("|", fold(title), fold(location), fold(source_site)), 256)
+
+
+@built_once
+def raw_dedup_key(posting: ColumnOrName) -> Column:
+    """``dedup_key`` from only what the posting itself says."""
+    return dedup_key(
+        **{part: jsonval.first_truthy_text(jsonval.pick(posting, keys)) for part, keys in RAW_IDENTITY_KEYS.items()}
+    )

@@ -1,0 +1,106 @@
+"""Readable text and inline scripts from HTML, as JVM expressions.
+
+The patterns are possessive and accept the end of the text in place of any closing token, so cut-off
+and malformed pages are read in linear time. They are valid in both Java and Python.
+"""
+
+import json
+from html.entities import html5
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once
+from jobglean.functions.text import collapse_space, or_empty, trim
+
+# What follows a tag's name. A ">" inside a quoted attribute value does not end the tag.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!->))*+(?:-->)?)"
+DECLARATION = r"[!?/][^>]*+>?"
+_TAG = rf"/?[a-z]{ATTRIBUTES}>?"
+
+
+def _raw_text_element(name: str) -> str:
+    """An element whose content, the pattern's one group, holds no markup."""
+    end_tag = rf"/{name}(?=[\s/>])"
+    return rf"{name}(?=[\s/>]){ATTRIBUTES}>((?:(?>[^<]+)|<(?!{end_tag}))*+)(?:<{end_tag}[^>]*+>?)?"
+
+
+# Any piece of markup; group 1 is the content of a script.
+_MARKUP = "(?i)<(?:{})".format(
+    "|".join([COMMENT, _raw_text_element("script"), _raw_text_element("style"), _TAG, DECLARATION])
+)
+
+# Spark searches a map from the front, so the everyday entities, which have low code points, come first.
+_ENTITIES = {name: html5[name] for name in sorted(html5, key=html5.get) if name.endswith(";")}
+_BARE_ENTITIES = {name: html5[name] for name in sorted(html5, key=len, reverse=True) if name[-1] != ";"}
+
+# HTML reads the numeric references 128 to 159 as Windows-1252.
+_WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
+
+
+def _character(code: Column) -> Column:
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return (
+        F.when(code.between(128, 159), F.substring(F.lit(_WINDOWS_1252), code - 127, 1))
+        .when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
+
+
+def _numeric_reference(piece: Column) -> Column:
+    decimal = F.regexp_extract(piece, r"\A#(\d+)", 1)
+    hexadecimal = F.conv(F.regexp_extract(piece, r"\A#[xX]0*(\p{XDigit}{1,7})", 1), 16, 10)
+    code = F.coalesce(hexadecimal, decimal).try_cast("int")
+    reference = r"\A#(?:\d+|[xX]\p{XDigit}+);?"
+    decoded = F.concat(bind(code, _character), F.regexp_replace(piece, reference, ""))
+    return F.when(piece.rlike(reference), decoded)
+
+
+def _named_reference(piece: Column, pattern: str, entities: dict[str, str]) -> Column:
+    table = F.from_json(F.lit(json.dumps(entities)), "map<string, string>")
+    return bind(
+        F.regexp_extract(piece, rf"\A(?:{pattern})", 0),
+        lambda name: F.when(name != "", F.concat(table[name], F.substr(piece, F.length(name) + 1))),
+    )
+
+
+def decode_entities(text: ColumnOrName) -> Column:
+    """Decode named and numeric character references once; unknown ones stay as written."""
+
+    def decode(piece: Column, index: Column) -> Column:
+        named = F.coalesce(
+            _named_reference(piece, r"\p{Alnum}+;", _ENTITIES),
+            _named_reference(piece, "|".join(_BARE_ENTITIES), _BARE_ENTITIES),
+        )
+        decoded = F.when(piece.startswith("#"), _numeric_reference(piece)).otherwise(named)
+        return F.when(index == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+
+
+@built_once
+def html_to_text(html: ColumnOrName) -> Column:
+    """The readable text of a description; never null.
+
+    Tags, comments, scripts and styles each become a blank, entities are decoded and white space is
+    collapsed. Text without any angle bracket is not HTML and is only trimmed.
+    """
+    html = as_column(html)
+    text = collapse_space(decode_entities(F.regexp_replace(html, _MARKUP, " ")))
+    return or_empty(F.when(html.contains("<") | html.contains(">"), text).otherwise(trim(html)))
+
+
+def strip_tags(html: ColumnOrName) -> Column:
+    """The crude cleaner for unparseable markup: remove everything in angle brackets, tidy white space."""
+    return collapse_space(F.regexp_replace(or_empty(html), r"<(?>[^>]+)>|(<[^>]++\z)", "$1"))
+
+
+def looks_like_html(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    return text.contains("<") & text.contains(">")
+
+
+def inline_scripts(html: ColumnOrName) -> Column:
+    """The non-empty contents of a page's script elements outside comments, in document order."""
+    return F.array_remove(F.regexp_extract_all(or_empty(html), F.lit(_MARKUP), 1), "")

@@ -1,0 +1,235 @@
+"""Strict, typed access to JSON of unknown shape, built on ``from_json``.
+
+Sites send any JSON type under any key, and the harvest rules depend on it: ``0`` is no id but ``"0"``
+is, and the id ``1.10`` is not ``1.1``. Reading into strings forgets the type and respells fractions,
+while VARIANT sorts keys and refuses repeated ones; both ignore text after the value. So the text is
+marked before Spark parses it, and members come back as *values*, strings whose first character
+tells their type:
+
+====================  ===========================================
+JSON                  value
+====================  ===========================================
+``"abc"``             a blank followed by ``abc``
+``1.10``              ``#1.10``
+``7``, ``true``       ``7``, ``true``
+array or object       compact JSON that is still marked inside
+``null`` or missing   SQL null
+====================  ===========================================
+
+The ``read_*`` functions turn plain JSON text into values; ``as_text`` and ``as_json`` turn values
+back. Of a repeated key the last value counts.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once, first_where
+from jobglean.functions.text import replace
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
+# Numbers that a parser would respell: those with a fraction or an exponent, and minus zero.
+_MAY_HOLD_FRACTION = r"\d(?:\.\d++|[eE][+-]?\d++|(?<=-0))\s*+(?:[,\]}]|\z)"
+_NEXT_FRACTION = (
+    r'\G((?:(?>[^"\d-]+)|"(?>[^"]*)"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
+)
+_INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
+_FALSY = r"\A(?: |false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
+
+
+def _mark(text: Column) -> Column:
+    """Put a blank after every quote and quote every fraction; neither makes bad JSON good.
+
+    After an opening quote the blank marks the string, after a closing one it is only white space.
+    Escaped quotes are respelled first, so that contents stay as they are.
+    """
+    respelled = replace(replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
+    marked = replace(F.when(text.contains('\\"'), respelled).otherwise(text), '"', '" ')
+    quoted = F.regexp_replace(marked, _NEXT_FRACTION, '$1"#$2"')
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(marked)
+
+
+def _read(text: ColumnOrName, shape: str) -> Column:
+    """``struct<value: shape>``, or null unless the text is exactly one JSON value of that shape.
+
+    The text is parsed inside an envelope that ends in an unmarked key. Marked text cannot contain
+    that key, so it comes second only if nothing follows the value.
+    """
+    envelope = F.concat(F.lit('{"doc":{"value":'), _mark(as_column(text)), F.lit(',"end":null}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        whole = parsed["unreadable"].isNull() & (F.get(F.map_keys(parsed["doc"]), 1) == "end")
+        return F.when(whole, F.struct(parsed["doc"]["value"].alias("value")))
+
+    return bind(F.from_json(envelope, f"doc map<string, {shape}>, unreadable string", _STRICT), unwrap)
+
+
+def _struct_of(keys: Sequence[str]) -> str:
+    return "struct<{}>".format(", ".join(f"` {key}`: string" for key in dict.fromkeys(keys)))
+
+
+def _tidy_map(raw: Column) -> Column:
+    """Unmark the keys of a parsed object and keep each once, in written order, with its last value."""
+    keys, values = F.map_keys(raw), F.map_values(raw)
+
+    def build(distinct: Column) -> Column:
+        last_values = F.transform(
+            distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+        )
+        return F.map_from_arrays(
+            F.transform(distinct, _without_mark),
+            F.when(F.size(distinct) == F.size(raw), values).otherwise(last_values),
+        )
+
+    return bind(F.array_distinct(keys), build)
+
+
+def _without_mark(value: Column) -> Column:
+    return F.substr(value, F.lit(2))
+
+
+def _without_inner_marks(value: Column) -> Column:
+    return F.regexp_replace(value, _INNER_MARK, "$1$2")
+
+
+def _with_astral_characters(json_text: Column) -> Column:
+    """Undo the surrogate-pair escapes in which Spark writes emoji inside arrays and objects."""
+    protected = replace(json_text, "\\\\", "\\u005c\\u005c")
+    escaped = F.regexp_replace(protected, r'"|\\(?!u005c|uD)', r"\\$0")
+    return F.get_json_object(F.concat(F.lit('["'), escaped, F.lit('"]')), "$[0]")
+
+
+@built_once
+def read_document(text: ColumnOrName) -> Column:
+    """``struct<value>`` for text that is strict JSON of any type, else null."""
+    return _read(text, "string")
+
+
+@built_once
+def read_members(text: ColumnOrName, keys: tuple[str, ...]) -> Column:
+    """The named members of a JSON object, to be taken out with ``member``; null for any other text."""
+    return _read(text, _struct_of(keys))["value"]
+
+
+@built_once
+def read_object(text: ColumnOrName) -> Column:
+    """All members of a JSON object as a map from key to value; null for any other text."""
+    return bind(_read(text, "map<string, string>")["value"], _tidy_map)
+
+
+def members_of(value: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Like ``read_members``, for a value that is an object."""
+    return F.from_json(value, _struct_of(keys))
+
+
+def object_of(value: ColumnOrName) -> Column:
+    """Like ``read_object``, for a value that is an object."""
+    return bind(F.from_json(value, "map<string, string>"), _tidy_map)
+
+
+def elements_of(value: ColumnOrName) -> Column:
+    """The values inside a value that is an array."""
+    return F.from_json(value, "array<string>")
+
+
+def member(members: Column, key: str) -> Column:
+    return members[f" {key}"]
+
+
+def pick(members: ColumnOrName, keys: Sequence[str]) -> Column:
+    """The array of the values under ``keys``, in that order, with nulls for missing ones."""
+    members = as_column(members)
+    return F.array(*(member(members, key) for key in keys))
+
+
+def first_truthy_text(values: Column) -> Column:
+    """The text of the first truthy value in an array, or null."""
+    return bind(first_where(values, is_truthy), as_text)
+
+
+def is_string(value: Column) -> Column:
+    return value.startswith(" ")
+
+
+def is_array(value: Column) -> Column:
+    return value.startswith("[")
+
+
+def is_object(value: Column) -> Column:
+    return value.startswith("{")
+
+
+def starts_with_object(value: Column) -> Column:
+    """True for an array whose first element is an object."""
+    return value.startswith("[{")
+
+
+def is_integer(value: Column) -> Column:
+    return value.rlike(r"\A#?-?\d+\z")
+
+
+def is_truthy(value: Column) -> Column:
+    """False for null, false, zero, ``""``, ``[]`` and ``{}``; true for everything else."""
+    return F.coalesce(~value.rlike(_FALSY), F.lit(False))
+
+
+def type_name(value: Column) -> Column:
+    """One of null, string, array, object, boolean and number."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(value.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def as_text(value: Column) -> Column:
+    """A string's content, a number as written, anything else as compact JSON in written key order."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first.isin(" ", "#"), _without_mark(value))
+        .when(first.isin("[", "{"), _with_astral_characters(_without_inner_marks(value)))
+        .otherwise(value)
+    )
+
+
+def string_content(value: Column) -> Column:
+    """The content of a string; null for every other type."""
+    return F.when(is_string(value), _without_mark(value))
+
+
+def string_value(text: ColumnOrName) -> Column:
+    """The value that stands for the given string."""
+    return F.concat(F.lit(" "), text)
+
+
+def as_json(value: Column) -> Column:
+    """The value as plain JSON text."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(is_string(value), _quote(_without_mark(value)))
+        .when(value.startswith("#"), _without_mark(value))
+        .otherwise(_without_inner_marks(value))
+    )
+
+
+def object_as_json(members: Column) -> Column:
+    """A map from key to value as plain JSON text."""
+    pairs = F.transform(
+        F.map_entries(members), lambda entry: F.concat_ws(":", _quote(entry["key"]), as_json(entry["value"]))
+    )
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def _quote(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

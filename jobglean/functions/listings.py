@@ -1,0 +1,132 @@
+"""What a search response says about itself: whether it lists jobs, where, and how the list goes on.
+
+The ``page`` argument of these functions is a JSON object as given by ``jsonval.read_object``.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once, first_where, literals
+
+PAGE_BASED, OFFSET_BASED, CURSOR_BASED, UNPAGED = "page_based", "offset_based", "cursor_based", "unknown"
+
+# Key names that suggest a job listing.
+JOB_INDICATORS = (
+    "jobId", "job_id", "id", "title", "jobTitle", "job_title", "description", "location", "department",
+    "jobs", "requisitions", "positions", "results", "items", "data", "postings",
+)
+JOB_FIELD_DEPTH = 3
+
+# Words that reveal a paging style, in order of precedence.
+PAGINATION_WORDS = {
+    PAGE_BASED: ("page",),
+    OFFSET_BASED: ("offset", "limit"),
+    CURSOR_BASED: ("cursor", "continuation"),
+}
+
+# Keys that hold the postings, the next page's cursor and the length of the whole list, each by preference.
+ARRAY_KEYS = (
+    "jobs", "requisitions", "positions", "results", "items", "data", "postings", "jobListings", "job_listings",
+)
+CURSOR_KEYS = ("nextCursor", "next_cursor", "cursor", "continuationToken")
+TOTAL_KEYS = ("totalCount", "total_count", "total")
+
+_INDICATOR = "|".join(JOB_INDICATORS).lower()
+
+
+def _values(page: ColumnOrName, keys: tuple[str, ...]) -> Column:
+    page = as_column(page)
+    return F.array(*(page[key] for key in keys))
+
+
+def _entries_below(entry: Column) -> Column:
+    """An object's members, or an array's first element without a key."""
+    value = entry["value"]
+    element = F.struct(F.lit("").alias("key"), F.get(jsonval.elements_of(value), 0).alias("value"))
+    return (
+        F.when(jsonval.is_object(value), F.map_entries(jsonval.object_of(value)))
+        .when(jsonval.is_array(value), F.array(element))
+        .otherwise(F.array())
+    )
+
+
+@built_once
+def job_fields(page: ColumnOrName) -> Column:
+    """The sorted keys, down to ``JOB_FIELD_DEPTH``, that contain a job indicator (so "valid" counts)."""
+
+    def descend(levels: Column, _: Column) -> Column:
+        return F.concat(levels, F.array(F.flatten(F.transform(F.element_at(levels, -1), _entries_below))))
+
+    top = F.array(F.map_entries(page)).cast("array<array<struct<key: string, value: string>>>")
+    keys = F.flatten(F.aggregate(F.array_repeat(F.lit(0), JOB_FIELD_DEPTH), top, descend))["key"]
+    return F.sort_array(F.array_distinct(F.filter(keys, lambda key: F.lower(key).rlike(_INDICATOR))))
+
+
+def is_job_indicator(key: Column) -> Column:
+    """True if the whole key, ignoring case, is a job indicator."""
+    return F.lower(key).rlike(rf"\A(?:{_INDICATOR})\z")
+
+
+@built_once
+def pagination_named_in(texts: ColumnOrName) -> Column:
+    """The paging style whose word occurs anywhere in an array of texts, ignoring case."""
+
+    def style(text: Column) -> Column:
+        hits = (F.when(text.contains(word), name) for name, words in PAGINATION_WORDS.items() for word in words)
+        return F.coalesce(*hits, F.lit(UNPAGED))
+
+    return bind(F.lower(F.array_join(texts, " ")), style)
+
+
+@built_once
+def pagination_type(page: ColumnOrName) -> Column:
+    """The paging style suggested by any key or string in the response."""
+    return pagination_named_in(F.concat(F.map_keys(page), F.map_values(page)))
+
+
+@built_once
+def declared_total(page: ColumnOrName) -> Column:
+    """The number of postings that the site says its list has."""
+    return bind(first_where(_values(page, TOTAL_KEYS), jsonval.is_integer), jsonval.as_text).try_cast("bigint")
+
+
+@built_once
+def known_array_key(page: ColumnOrName) -> Column:
+    """The first of ``ARRAY_KEYS`` that holds an array, even an empty one."""
+    page = as_column(page)
+    return first_where(literals(ARRAY_KEYS), lambda key: jsonval.is_array(page[key]))
+
+
+@built_once
+def candidate_arrays(page: ColumnOrName, known_key: ColumnOrName) -> Column:
+    """The length of each array that may hold the postings: the known one, else all that start with an object."""
+    known_key = as_column(known_key)
+    arrays = F.map_filter(page, lambda key, value: F.coalesce(key == known_key, jsonval.starts_with_object(value)))
+    return F.transform_values(arrays, lambda _, value: F.json_array_length(value))
+
+
+@built_once
+def has_more(page: ColumnOrName, params: ColumnOrName) -> Column:
+    """Whether a numbered list goes on. The first signal present decides, even as null; without any it does."""
+    page, requested = as_column(page), as_column(params)["page"]
+    number = F.when(requested.rlike(r"\A[+-]?\d+\z"), requested.try_cast("double"))
+
+    def pages_remain(total: Column) -> Column:
+        countable = (jsonval.type_name(total) == "number") | jsonval.string_content(total).rlike(r"\A\d+\z")
+        return F.coalesce(F.when(countable, number < jsonval.as_text(total).try_cast("double")), F.lit(False))
+
+    signals = {
+        "hasMore": jsonval.is_truthy,
+        "has_more": jsonval.is_truthy,
+        "nextPage": F.isnotnull,
+        "totalPages": pages_remain,
+        "total_pages": pages_remain,
+    }
+    verdicts = (F.when(F.map_contains_key(page, key), read(page[key])) for key, read in signals.items())
+    return F.coalesce(*verdicts, F.lit(True))
+
+
+@built_once
+def next_cursor(page: ColumnOrName) -> Column:
+    return jsonval.first_truthy_text(_values(page, CURSOR_KEYS))

@@ -1,0 +1,121 @@
+"""What a home page's scripts reveal about the site's job search: endpoints and a page size."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once, first_where
+from jobglean.functions.text import trim
+
+DEFAULT_VENDOR = "portal"
+
+# The names to which the site software assigns its configuration object.
+_CONFIG_NAMES = (
+    r"window\.__{vendor}_config__",
+    r"window\.{vendor}Config",
+    r"var\s+{vendor}Config",
+    r"const\s+{vendor}Config",
+    r"{vendor}_config",
+    r"{vendor}\.config",
+)
+
+# Names of endpoints and page sizes: in JSON configurations, in scripts whose configuration is not
+# JSON, and in assignments anywhere in a script.
+_JSON_ENDPOINT_KEYS = ("api", "apiUrl", "apiEndpoint", "baseUrl", "endpoint")
+_JSON_SIZE_KEYS = ("pageSize", "page_size", "itemsPerPage", "limit")
+_FALLBACK_ENDPOINT_NAMES = ("apiEndpoint", "apiUrl", "endpoint")
+_LOOSE_ENDPOINT_NAMES = ("apiEndpoint", "apiUrl", "baseUrl", "endpoint")
+_SIZE_NAMES = ("pageSize", "page_size", "itemsPerPage")
+
+
+def _assigned_strings(script: Column, *names: str) -> Column:
+    return F.regexp_extract_all(script, F.lit(rf"""(?i)(?:{"|".join(names)})\s*[:=]\s*['"]([^'"]+)['"]"""), 1)
+
+
+def _assigned_digits(script: Column, *names: str) -> Column:
+    return F.regexp_extract(script, rf"(?i)(?:{'|'.join(names)})\s*[:=]\s*(\d+)", 1)
+
+
+def _size_text(value: Column) -> Column:
+    return F.when(value == "true", "1").when(value == "false", "0").otherwise(trim(jsonval.as_text(value)))
+
+
+def _describe_config(script: Column, found: Column, members: Column) -> Column:
+    endpoints = F.array_compact(F.transform(jsonval.pick(members, _JSON_ENDPOINT_KEYS), jsonval.string_content))
+    sizes = F.transform(F.reverse(jsonval.pick(members, _JSON_SIZE_KEYS)), _size_text)
+    size = first_where(sizes, lambda text: text.rlike(r"\A[+-]?\d+\z"))
+    is_json = members.isNotNull()
+    return F.struct(
+        found["pattern_no"].alias("pattern_no"),
+        found["config"].alias("config"),
+        is_json.alias("is_json"),
+        F.when(is_json, endpoints).otherwise(_assigned_strings(script, *_FALLBACK_ENDPOINT_NAMES)).alias("endpoints"),
+        F.when(is_json, size).otherwise(_assigned_digits(script, *_SIZE_NAMES)).try_cast("bigint").alias("page_size"),
+    )
+
+
+@built_once
+def configs(script: ColumnOrName, vendor: str = DEFAULT_VENDOR) -> Column:
+    """``array<struct<pattern_no, config, is_json, endpoints, page_size>>`` of a script's configurations.
+
+    A configuration that is JavaScript rather than JSON is read by searching the whole script.
+    ``vendor`` is the word by which the site software names its configuration.
+    """
+    script = as_column(script)
+    names = (name.format(vendor=re.escape(vendor)) for name in _CONFIG_NAMES)
+    matches = F.array(*(F.regexp_extract(script, rf"(?i){name}\s*=\s*(\{{[^;]+\}})", 1) for name in names))
+    numbered = F.transform(matches, lambda text, index: F.struct((index + 1).alias("pattern_no"), text.alias("config")))
+
+    def describe(found: Column) -> Column:
+        members = jsonval.read_members(found["config"], _JSON_ENDPOINT_KEYS + _JSON_SIZE_KEYS)
+        return bind(members, lambda parsed: _describe_config(script, found, parsed))
+
+    return F.transform(F.filter(numbered, lambda found: found["config"] != ""), describe)
+
+
+@built_once
+def loose_hints(script: ColumnOrName) -> Column:
+    """``struct<endpoints, page_size>`` from assignments anywhere in a script; null if there are none."""
+    script = as_column(script)
+    endpoints = F.concat(*(_assigned_strings(script, name) for name in _LOOSE_ENDPOINT_NAMES))
+    sizes = F.array_remove(F.array(*(_assigned_digits(script, name) for name in _SIZE_NAMES)), "")
+
+    def describe(found: Column) -> Column:
+        page_size = F.try_element_at(found["sizes"], F.lit(-1)).try_cast("bigint")
+        return F.when(
+            F.size(found["endpoints"]) + F.size(found["sizes"]) > 0,
+            F.struct(found["endpoints"].alias("endpoints"), page_size.alias("page_size")),
+        )
+
+    return bind(F.struct(endpoints.alias("endpoints"), sizes.alias("sizes")), describe)
+
+
+def _finding(hints: Column, authoritative: Column) -> Column:
+    parts = (hints["endpoints"].alias("endpoints"), hints["page_size"].alias("page_size"))
+    return F.struct(authoritative.alias("authoritative"), *parts)
+
+
+def _apply_finding(known: Column, finding: Column) -> Column:
+    replaces = known.isNull() | (finding["authoritative"] & (F.size(finding["endpoints"]) > 0))
+    endpoints = F.when(replaces, finding["endpoints"]).otherwise(F.concat(known["endpoints"], finding["endpoints"]))
+    page_size = F.coalesce(finding["page_size"], F.when(~finding["authoritative"], known["page_size"]))
+    return F.struct(endpoints.alias("endpoints"), page_size.alias("page_size"))
+
+
+@built_once
+def combined_hints(scripts: ColumnOrName, vendor: str = DEFAULT_VENDOR) -> Column:
+    """``struct<endpoints, page_size>`` from all of a page's scripts in order; null if they say nothing.
+
+    A JSON configuration is authoritative and replaces what was known; everything else adds to it.
+    """
+
+    def findings(script: Column) -> Column:
+        return F.concat(
+            F.transform(configs(script, vendor), lambda config: _finding(config, config["is_json"])),
+            F.transform(F.array_compact(F.array(loose_hints(script))), lambda hints: _finding(hints, F.lit(False))),
+        )
+
+    nothing = F.lit(None).cast("struct<endpoints: array<string>, page_size: bigint>")
+    return F.aggregate(F.flatten(F.transform(scripts, findings)), nothing, _apply_finding)

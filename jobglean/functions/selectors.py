@@ -1,0 +1,148 @@
+"""Find the description element and the application link of an advert page.
+
+Where an element ends depends on which tags are still open, which no built-in expression can track.
+This is therefore an Arrow UDF; it answers both questions from one pass over the page's tags.
+"""
+
+import html
+import re
+import sys
+from collections import Counter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from jobglean.functions.core import ColumnOrName
+from jobglean.functions.html import ATTRIBUTES, COMMENT, DECLARATION
+
+# Selectors in order of preference, as (element, attribute, pattern of its value); None allows any.
+DESCRIPTION_SELECTORS = (
+    (None, "class", "description"),
+    (None, "class", "detail"),
+    (None, "id", "description"),
+    (None, "id", "detail"),
+    ("article", None, None),
+    (None, "class", r"(?<!\S)content(?!\S)"),
+    ("main", None, None),
+)
+APPLY_SELECTORS = (
+    ("a", "href", "apply"),
+    ("a", "href", "application"),
+    ("a", "class", "apply"),
+    ("a", "id", "apply"),
+    ("button", "onclick", "apply"),
+    (None, "class", r"(?<!\S)apply-button(?!\S)"),
+    (None, "class", r"(?<!\S)apply-btn(?!\S)"),
+    (None, "id", r"\Aapply\Z"),
+)
+
+# Elements that never hold others: the void elements of HTML, and those read together with their raw text.
+_LEAVES = frozenset("area base br col embed hr img input link meta source track wbr script style".split())
+
+_TAG = re.compile(
+    rf"<(?:{COMMENT}"
+    rf"|/(?P<closes>[a-z][^\s/>]*+){ATTRIBUTES}>?"
+    rf"|(?P<opens>(?P<raw>script|style)(?=[\s/>])|[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?P<whole>>)?"
+    r"(?(raw)(?:[^<]++|<(?!/(?P=raw)[\s/>]))*+(?:<[^>]*+>?)?)"
+    rf"|{DECLARATION})",
+    re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+_REFERENCE = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
+
+_ADVERT_PARTS = pa.struct(
+    {
+        "rule_no": pa.int32(),
+        "tag": pa.string(),
+        "markup": pa.string(),
+        "selector_no": pa.int32(),
+        "link": pa.string(),
+    }
+)
+
+
+def _decode(reference: re.Match) -> str:
+    """Only whole entity names count in an attribute, so ``?a=1&copy=2&region=3`` keeps its parameters."""
+    name = reference[1]
+    return html.unescape(reference[0]) if name is None or name in html.entities.html5 else reference[0]
+
+
+def _attributes(text: str) -> dict[str, str]:
+    found = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(text):
+        value = double_quoted or single_quoted or bare
+        found.setdefault(name.lower(), _REFERENCE.sub(_decode, value) if "&" in value else value)
+    return found
+
+
+def _first_matches(elements: list, selectors: tuple):
+    """For each selector that matches anything: its number and its first element."""
+    for number, (wanted, attribute, pattern) in enumerate(selectors, 1):
+        for tag, name, attributes in elements:
+            if wanted not in (None, name):
+                continue
+            if attribute is None or (attribute in attributes and re.search(pattern, attributes[attribute])):
+                yield number, tag, attributes
+                break
+
+
+def _is_leaf(tag: re.Match) -> bool:
+    attributes = tag["attributes"]
+    return tag["opens"].lower() in _LEAVES or bool(attributes and _SELF_CLOSING.search(attributes))
+
+
+def _end_of(element: re.Match, tags: list[re.Match]) -> int | None:
+    """Where an element ends: after its end tag, before an ancestor's, or with the page (None)."""
+    if _is_leaf(element):
+        return element.end()
+    open_names, open_counts, depth = [], Counter(), -1
+    for tag in tags:
+        if tag is element:
+            depth = len(open_names)
+        if tag["opens"] and not _is_leaf(tag):
+            open_names.append(tag["opens"].lower())
+            open_counts[open_names[-1]] += 1
+        elif tag["closes"] and open_counts[name := tag["closes"].lower()]:
+            closed = None
+            while closed != name:
+                closed = open_names.pop()
+                open_counts[closed] -= 1
+            if len(open_names) <= depth:
+                return tag.end() if len(open_names) == depth else tag.start()
+    return None
+
+
+def _read_advert(page: str) -> dict:
+    tags = list(_TAG.finditer(page))
+    elements = [(tag, tag["opens"].lower(), _attributes(tag["attributes"])) for tag in tags if tag["whole"]]
+    parts = {}
+    for number, tag, _ in _first_matches(elements, DESCRIPTION_SELECTORS):
+        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=page[tag.start() : _end_of(tag, tags)])
+        break
+    for number, _, attributes in _first_matches(elements, APPLY_SELECTORS):
+        if link := attributes.get("href") or attributes.get("data-href"):
+            parts.update(selector_no=number, link=link)
+            break
+    return parts
+
+
+def _read_adverts(pages: pa.Array) -> pa.Array:
+    return pa.array([_read_advert(page) if page else {} for page in pages.to_pylist()], _ADVERT_PARTS)
+
+
+def advert_parts(page: ColumnOrName) -> Column:
+    """``struct<rule_no, tag, markup, selector_no, link>``; what the page lacks is null.
+
+    ``markup`` is the first element matched by the first description selector that matches any, as
+    written. ``link`` is the unresolved ``href`` or ``data-href`` given by the first apply selector
+    whose first element has one.
+    """
+    return F.arrow_udf(_read_adverts, from_arrow_type(_ADVERT_PARTS))(page)
+
+
+# Executors get this code with each task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,89 @@
+"""Addresses: their parts, and resolving a site's relative links."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import ColumnOrName, as_column, bind, built_once
+
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*"
+_ORIGIN = rf"{_SCHEME}://[^/?#]*+"
+_DOT_SEGMENT = r"(?:\A|/)\.\.?(?:[/?#]|\z)"
+
+
+def is_http(url: ColumnOrName) -> Column:
+    """True for addresses that start with ``http://`` or ``https://`` in lower case."""
+    url = as_column(url)
+    return url.startswith("https://") | url.startswith("http://")
+
+
+def site_root(url: ColumnOrName) -> Column:
+    """The address without its path, query and fragment."""
+    return F.regexp_extract(url, rf"\A(?:{_ORIGIN}|[^/?#]*)", 0)
+
+
+def host(url: ColumnOrName) -> Column:
+    return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
+
+
+def has_authority(url: Column) -> Column:
+    return url.rlike(rf"\A(?:{_SCHEME}:)?//[^/?#]")
+
+
+def origin(url: Column) -> Column:
+    """``scheme://authority`` of an address that has an authority; the scheme is https if missing."""
+    scheme = F.when(url.startswith("//"), "https").otherwise(F.lower(F.substring_index(url, ":", 1)))
+    return F.concat(scheme, F.lit(":"), F.regexp_extract(url, r"//[^/?#]+", 0))
+
+
+def has_dot_segments(path: ColumnOrName) -> Column:
+    return as_column(path).rlike(_DOT_SEGMENT)
+
+
+def _without_dot_segments(url: Column) -> Column:
+    """RFC 3986, section 5.2.4."""
+    parts = rf"(?s)\A({_ORIGIN}|[^/?#]*)([^?#]*)(.*)"
+    head, path, tail = (F.regexp_extract(url, parts, group) for group in (1, 2, 3))
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*"), 0)
+
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "/..", F.regexp_replace(kept, r"/[^/]*\z", ""))
+            .when(segment == "/.", kept)
+            .otherwise(F.concat(kept, segment))
+        )
+
+    cleaned = F.concat(head, F.aggregate(segments, F.lit(""), step), tail)
+    return F.when(url.contains("/."), cleaned).otherwise(url)
+
+
+def _base(site_url: ColumnOrName) -> Column:
+    return F.concat(F.rtrim(site_url, F.lit("/")), F.lit("/"))
+
+
+def _directory(base: Column) -> Column:
+    return F.concat(F.regexp_extract(base, rf"\A(?:{_ORIGIN})?+(?:[^?#]*(?=/))?", 0), F.lit("/"))
+
+
+@built_once
+def site_folder(site_url: ColumnOrName) -> Column:
+    """The prefix that ``resolve`` puts before a relative path without dot segments."""
+    return bind(_directory(_base(site_url)), _without_dot_segments)
+
+
+@built_once
+def resolve(site_url: ColumnOrName, link: ColumnOrName) -> Column:
+    """Make a link absolute by RFC 3986, below the site's own path.
+
+    Career sites often live under a path such as ``/careers`` and mean ``/job/7`` to be inside it, so
+    the link's leading slashes are dropped and the site counts as a folder. HTTP addresses stay as
+    they are.
+    """
+    link, base = as_column(link), _base(site_url)
+    relative = F.ltrim(link, F.lit("/"))
+    merged = F.when(relative.rlike(rf"\A{_SCHEME}:"), relative).otherwise(F.concat(_directory(base), relative))
+    return (
+        F.when(link.isNull() | is_http(link), link)
+        .when((relative == "") | relative.startswith("#"), F.concat(F.substring_index(base, "#", 1), relative))
+        .when(relative.startswith("?"), F.concat(F.regexp_extract(base, r"\A[^?#]*", 0), relative))
+        .otherwise(bind(merged, _without_dot_segments))
+    )

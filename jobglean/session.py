@@ -1,0 +1,21 @@
+"""A Spark session with the settings that suit this library. Jobs give the same results in any other."""
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Response bodies are large, so the default 4,096 rows per batch can exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression node doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
+    builder = SparkSession.builder.appName("jobglean").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
