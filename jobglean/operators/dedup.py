@@ -1,0 +1,54 @@
+"""Keep the first posting of each job. ``fields.dedup_key`` says which postings are the same job."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import fields
+from jobglean.operators.groups import first_per_key
+from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, parse_postings
+from jobglean.schemas import JOB_FIELDS
+
+
+def with_dedup_key(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumn("dedup_key", fields.dedup_key())
+
+
+def deduplicate(jobs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row of each job by ``order``, with its ``dedup_key``; partitioning makes no difference."""
+    return first_per_key(with_dedup_key(jobs), ["dedup_key"], order)
+
+
+def normalize_and_deduplicate(raw_postings: DataFrame) -> DataFrame:
+    """The normalized first posting of each job. Only those that stay have their text and date cleaned."""
+    drafts = extract_fields(parse_postings(raw_postings)).select("posting_id", *DRAFT_COLUMNS)
+    return finish_jobs(deduplicate(drafts, ["posting_id"])).select("dedup_key", "posting_id", *JOB_FIELDS)
+
+
+def deduplicate_raw(raw_postings: DataFrame) -> DataFrame:
+    """The first payload of each job, unchanged, and its number of copies, judged by the payload alone."""
+    keys = tuple(key for spellings in fields.RAW_IDENTITY_KEYS.values() for key in spellings)
+    keyed = parse_postings(raw_postings, keys).select(
+        fields.raw_dedup_key("posting").alias("dedup_key"), "posting_id", "payload"
+    )
+    return first_per_key(keyed, ["dedup_key"], ["posting_id"], F.count("*").alias("copies"))
+
+
+def duplicate_counts(jobs: DataFrame) -> DataFrame:
+    """Per ``batch_no`` and site, how many postings deduplication over all batches keeps and removes.
+
+    Each posting is counted under its batch and site and competes under its key in the same aggregate,
+    so the postings are parsed only once.
+    """
+    keyed = with_dedup_key(jobs).select("dedup_key", "posting_id", F.struct("batch_no", "source_site").alias("origin"))
+    tallies = (
+        keyed.withColumn("owner", F.col("origin"))
+        .groupingSets([["dedup_key"], ["origin"]], "dedup_key", "origin")
+        .agg(F.min_by("owner", "posting_id").alias("owner"), F.count("*").alias("postings"))
+    )
+    return (
+        tallies.groupBy("owner.batch_no", "owner.source_site")
+        .agg(F.expr("sum(postings) FILTER (WHERE dedup_key IS NULL) AS postings"), F.count("dedup_key").alias("kept"))
+        .withColumn("removed", F.expr("postings - kept"))
+    )

@@ -1,0 +1,179 @@
+"""Find the endpoint that serves each site's job list.
+
+Every site gets a *plan* of six probes. Joined to the captured probe responses it becomes the site's
+*trials*, from which detection, the next probe to send and template statistics are plain aggregates.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval, listings
+from jobglean.functions.core import built_once
+from jobglean.functions.urls import site_root
+from jobglean.operators.groups import first_per_key, with_computed
+from jobglean.operators.responses import (
+    ENDPOINT,
+    FETCH_ORDER,
+    of_kind,
+    succeeded,
+    successful,
+    typed_as_json,
+    without_copies,
+)
+
+# The search endpoints that career sites commonly offer, in the order in which they are tried.
+TEMPLATES = (
+    ("POST", "/services/JobSearch"),
+    ("POST", "/careers/SearchJobs"),
+    ("GET", "/api/jobs"),
+    ("GET", "/api/v1/jobs"),
+    ("POST", "/api/jobs/search"),
+    ("GET", "/careers/api/jobs"),
+)
+PROBE_PAGE_SIZE = 10
+
+_PROFILE = ("capture_id", "pagination_type", "schema_keys", "job_fields", "declared_total")
+
+
+def _profiled(probes: DataFrame) -> DataFrame:
+    """Describe each probe response; ``schema_keys`` is null unless it is a JSON object served as JSON."""
+    page = F.when(succeeded() & typed_as_json(), jsonval.read_object("body"))
+    described = with_computed(probes, "page", page).withColumns(
+        {
+            "schema_keys": F.map_keys("page"),
+            "pagination_type": listings.pagination_type("page"),
+            "declared_total": listings.declared_total("page"),
+        }
+    )
+    described = with_computed(described, "job_fields", listings.job_fields("page"))
+    return described.withColumn("accepted", F.expr("coalesce(array_size(job_fields) > 0, false)"))
+
+
+def probe_profiles(captures: DataFrame) -> DataFrame:
+    """Whether each JSON probe response looks like a job listing, with its keys and paging style."""
+    profiles = _profiled(successful(captures, "probe")).where("page IS NOT NULL")
+    return without_copies(profiles.select("capture_id", "schema_keys", "job_fields", "accepted", "pagination_type"))
+
+
+def heuristic_audit(captures: DataFrame) -> DataFrame:
+    """Accepted probes whose verdict or paging style would differ if only key names counted, and whole ones."""
+    accepted = _profiled(successful(captures, "probe")).where("accepted")
+    judged = accepted.select(
+        "capture_id",
+        "site_url",
+        F.exists("job_fields", listings.is_job_indicator).alias("strict_accepted"),
+        "pagination_type",
+        listings.pagination_named_in("schema_keys").alias("strict_type"),
+    )
+    return without_copies(judged).where("NOT strict_accepted OR strict_type != pagination_type")
+
+
+@built_once
+def _ranked_templates(hinted_endpoints: str) -> Column:
+    """The templates, those that resemble an earlier hint first."""
+
+    def ending(hint: Column) -> Column:
+        last_two_segments = F.concat(F.lit("/"), F.substring_index(hint, "/", -2))
+        return F.lower(F.when(hint.contains("/"), last_two_segments).otherwise(hint))
+
+    def ranked(template: Column, index: Column) -> Column:
+        path = F.lower(template["path"])
+        alike = F.transform(F.transform(hinted_endpoints, ending), lambda hint: hint.contains(path) | path.contains(hint))
+        first_hint = F.coalesce(F.array_position(alike, True), F.lit(0))
+        return F.struct(
+            (first_hint == 0).alias("unhinted"),
+            first_hint.alias("first_hint"),
+            (index + 1).alias("template_no"),
+            template["method"].alias("method"),
+            template["path"].alias("path"),
+        )
+
+    templates = F.array(*(F.struct(F.lit(method).alias("method"), F.lit(path).alias("path")) for method, path in TEMPLATES))
+    return F.sort_array(F.transform(templates, ranked))
+
+
+def probe_plan(sites: DataFrame, hints: DataFrame | None = None) -> DataFrame:
+    """The six probes of each site, hinted endpoints first, with their request parameters.
+
+    ``sites`` holds each ``site_url`` once. Without ``hints`` the templates keep their own order.
+    """
+    if hints is None:
+        hinted = sites.selectExpr("site_url", "NULL::array<string> AS endpoints", "NULL::bigint AS page_size")
+    else:
+        hinted = sites.join(hints, "site_url", "left")
+    posts = F.col("template.method") == "POST"
+    return hinted.select(
+        "site_url", "page_size", F.posexplode(_ranked_templates("endpoints")).alias("index", "template")
+    ).select(
+        "site_url",
+        "template.template_no",
+        (F.col("index") + 1).alias("try_order"),
+        "template.method",
+        F.concat(site_root("site_url"), "template.path").alias("url"),
+        F.when(posts, 1).alias("page"),
+        F.coalesce("page_size", F.when(posts, PROBE_PAGE_SIZE)).alias("page_size"),
+    )
+
+
+def probe_trials(plan: DataFrame, captures: DataFrame) -> DataFrame:
+    """The plan with the flags ``tried``, ``answered`` and ``accepted``, and the profile of each answer."""
+    attempts = _profiled(of_kind(captures, "probe")).select(
+        *ENDPOINT, "seq", *_PROFILE, "accepted", (~succeeded()).alias("failed")
+    )
+    outcomes = first_per_key(attempts, ENDPOINT, ["failed", *FETCH_ORDER])
+    return plan.join(outcomes, list(ENDPOINT), "left").selectExpr(
+        *plan.columns,
+        *_PROFILE,
+        "failed IS NOT NULL AS tried",
+        "failed IS FALSE AS answered",
+        "accepted IS TRUE AS accepted",
+    )
+
+
+def _first_accepted(order: str, *columns: str) -> Column:
+    return F.min_by(F.struct(*columns), F.when(F.col("accepted"), F.col(order)))
+
+
+def detect_endpoints(trials: DataFrame) -> DataFrame:
+    """One row per site with its first accepted probe; all else is null for a site that has none."""
+    winner = _first_accepted("try_order", "template_no", "try_order", "method", "url", *_PROFILE)
+    return trials.groupBy("site_url").agg(winner.alias("winner")).select("site_url", "winner.*")
+
+
+def hint_effect(trials: DataFrame) -> DataFrame:
+    """The endpoint each site would get without hints, whether hints agree and how many probes they save."""
+    plain = _first_accepted("template_no", "template_no", "method", "url", "pagination_type")
+    hinted = _first_accepted("try_order", "try_order", "url")
+    return (
+        trials.groupBy("site_url")
+        .agg(plain.alias("plain"), hinted.alias("hinted"))
+        .selectExpr(
+            "site_url",
+            "plain.template_no",
+            "plain.method",
+            "plain.url AS endpoint",
+            "plain.pagination_type",
+            "plain.url = hinted.url AS same_with_hints",
+            "plain.template_no - hinted.try_order AS probes_saved",
+        )
+    )
+
+
+def probe_frontier(trials: DataFrame) -> DataFrame:
+    """The next probe for each site whose plan reaches an untried request before an accepted one."""
+    decisive = trials.where("accepted OR NOT tried")
+    requests = decisive.select("site_url", "try_order", "method", "url", "page", "page_size", "tried")
+    return first_per_key(requests, ["site_url"], ["try_order"]).where("NOT tried").drop("tried")
+
+
+def template_coverage(trials: DataFrame) -> DataFrame:
+    """Per template, the number of sites on which it was tried, answered, accepted and chosen."""
+    stages = ("tried", "answered", "accepted", "chosen")
+    chosen = "try_order = min(if(accepted, try_order, NULL)) OVER (PARTITION BY site_url) AS chosen"
+    every_template = trials.sparkSession.range(1, len(TEMPLATES) + 1, numPartitions=1)
+    return (
+        trials.selectExpr("template_no", "tried", "answered", "accepted", chosen)
+        .unionByName(every_template.selectExpr("int(id) AS template_no"), allowMissingColumns=True)
+        .groupBy("template_no")
+        .agg(*(F.count_if(stage).alias(stage) for stage in stages))
+    )

@@ -1,0 +1,60 @@
+"""Following links between rows in a logarithmic number of joins, without gathering a path or a cluster."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.operators.groups import join_lookup
+from jobglean.sources.workspace import materialize
+
+
+def path_positions(links: DataFrame) -> DataFrame:
+    """``(node, position)`` for the nodes reached from a head, which has position 1.
+
+    ``links`` has one row per node: ``(node, successor, is_head)``. A path ends where it would meet itself.
+    Each pass doubles both the numbered stretch and the distance that ``successor`` spans (pointer jumping).
+    """
+    nodes = materialize(links.selectExpr("node", "successor", "if(is_head, 1L, NULL) AS position"))
+    span = 1
+    while not nodes.where(f"position = {span}").isEmpty():
+        targets = nodes.selectExpr("node AS successor", "successor AS beyond")
+        jumped = nodes.join(targets, "successor", "left").selectExpr("node", "beyond AS successor", "position")
+        reached = nodes.where("position IS NOT NULL AND successor IS NOT NULL").selectExpr(
+            "successor AS node", f"position + {span} AS position"
+        )
+        nodes = materialize(
+            jumped.unionByName(reached, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("successor").alias("successor"), F.min("position").alias("position"))
+        )
+        span *= 2
+    return nodes.where("position IS NOT NULL").select("node", "position")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour."""
+    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    return join_lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return join_lookup(edges, lowest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+
+
+def _forms_stars(edges: DataFrame) -> bool:
+    """True once no node has both a smaller neighbour and any other."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node that is not the smallest of its component, which names it.
+
+    ``edges`` is ``(high, low)`` with ``high > low``. This is the alternating star contraction of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014).
+    """
+    edges = materialize(edges.distinct())
+    while not _forms_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    return edges.selectExpr("high AS node", "low AS component")

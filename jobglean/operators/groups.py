@@ -1,0 +1,60 @@
+"""Per-key operations that stay parallel when one key holds a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute.
+
+    Catalyst copies an ordinary column's expression into every filter on it. It does not look through a
+    generator, so this way a body is parsed once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """The row of each key that sorts first by ``order``, with any further aggregates of the key's rows.
+
+    This is an aggregate, so each task forwards one row per key however many it read.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = rows.groupBy(*keys).agg(F.min_by(others, F.struct(*order)).alias("_first"), *totals)
+    return grouped.select(*("_first.*" if name == "_first" else name for name in grouped.columns))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, such that adaptive execution can split a hot key.
+
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffles, and a
+    lookup that was just grouped by the key needs none. Passing it through a generator makes Spark
+    forget that partitioning, at the price of shuffling the small side once more.
+    """
+    return rows.join(lookup.selectExpr("inline(array(struct(*)))"), list(keys), how)
+
+
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    """Add the sum of ``amount`` over the key's rows up to and including each row.
+
+    A plain window would sort all rows of a key in one task. Here ``block``, which must never decrease
+    along ``order``, cuts them into stretches that are summed independently; only one subtotal per
+    stretch passes through a window over the whole key.
+    """
+    block_keys = [*keys, "_block"]
+    blocked = rows.withColumns({"_block": block, "_amount": amount})
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*block_keys)
+        .agg(F.sum("_amount").alias("_subtotal"))
+        .select(*block_keys, F.coalesce(F.sum("_subtotal").over(earlier_blocks), F.lit(0)).alias("_carried"))
+    )
+    so_far = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.join(carried, block_keys)
+        .withColumn(name, F.col("_carried") + F.sum("_amount").over(so_far))
+        .select(*rows.columns, name)
+    )

@@ -1,0 +1,124 @@
+"""Monitoring of sites from the statistics history, in which every run logs one entry per site.
+
+``valid_entries`` cleans the all-text log; the other functions take its result.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions.dates import time_slot, utc_date
+from jobglean.operators.groups import join_lookup, with_running_total
+from jobglean.schemas import NO_ENDPOINT, STATS_FIELDS
+
+_LOGGED_AT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?\z"
+_ENTRY_ORDER = ("run_at", "entry_no")
+_BLOCK_SECONDS = 60
+
+
+def valid_entries(stats_log: DataFrame) -> DataFrame:
+    """The log without header lines, torn rows and repeats, with ``run_at``, ``total`` and ``success`` typed."""
+    return (
+        stats_log.where("site_url != '' AND status IN ('success', 'failure')")
+        .where(F.col("total_jobs_scraped").rlike(r"\A\d{1,9}\z") & F.col("logged_at").rlike(_LOGGED_AT))
+        .groupBy(*STATS_FIELDS)
+        .agg(F.min("entry_no").alias("entry_no"))
+        .selectExpr(
+            "* EXCEPT (logged_at, total_jobs_scraped)",
+            "try_cast(logged_at || 'Z' AS timestamp) AS run_at",
+            "try_cast(total_jobs_scraped AS bigint) AS total",
+            "status = 'success' AS success",
+        )
+        .where("run_at IS NOT NULL")
+    )
+
+
+def _latest(value: str, among: str = "true") -> Column:
+    return F.max_by(value, F.when(F.expr(among), F.struct(*_ENTRY_ORDER)))
+
+
+def _with_count_so_far(entries: DataFrame, name: str, counted: Column) -> DataFrame:
+    block = time_slot("run_at", _BLOCK_SECONDS)
+    return with_running_total(entries, name, counted.cast("int"), ["site_url"], _ENTRY_ORDER, block)
+
+
+def site_health(entries: DataFrame) -> DataFrame:
+    """Each site's success rate, latest outcome, last success and last error."""
+    return entries.groupBy("site_url").agg(
+        F.count("*").alias("runs"),
+        F.expr("count_if(success) / count(*) AS success_rate"),
+        F.max("run_at").alias("last_run_at"),
+        _latest("status").alias("last_status"),
+        _latest("total").alias("last_total"),
+        F.expr("max(run_at) FILTER (WHERE success) AS last_success_at"),
+        _latest("error_message", among="NOT success").alias("last_error"),
+    )
+
+
+def failure_streaks(entries: DataFrame) -> DataFrame:
+    """Each unbroken stretch of a site's failures, and the time of the success that ended it.
+
+    The failures of a streak and that success are the entries with the same number of successes before them.
+    """
+    return (
+        _with_count_so_far(entries.select("site_url", *_ENTRY_ORDER, "success"), "successes", F.col("success"))
+        .groupBy("site_url", F.expr("successes - int(success) AS streak"))
+        .agg(
+            F.min(F.struct(*_ENTRY_ORDER)).alias("start"),
+            F.expr("max(run_at) FILTER (WHERE NOT success) AS last_failed_at"),
+            F.expr("count_if(NOT success) AS failures"),
+            F.expr("max(run_at) FILTER (WHERE success) AS recovered_at"),
+        )
+        .where("failures > 0")
+        .selectExpr(
+            "start.entry_no AS first_entry_no",
+            "site_url",
+            "start.run_at AS started_at",
+            "last_failed_at",
+            "failures",
+            "recovered_at",
+        )
+    )
+
+
+def yield_drops(entries: DataFrame, baseline_runs: int = 3, threshold: float = 0.5) -> DataFrame:
+    """Successful runs with fewer jobs than ``threshold`` times the mean of the successes just before them."""
+    successes = entries.where("success").select("site_url", *_ENTRY_ORDER, "total")
+    # Each entry is sent to its own position and to those whose baseline it belongs to.
+    return (
+        _with_count_so_far(successes, "position", F.lit(True))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(baseline_runs))))
+        .groupBy("site_url", F.expr("position + ahead AS position"))
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE ahead = 0) AS {name}") for name in (*_ENTRY_ORDER, "total")),
+            F.expr("avg(total) FILTER (WHERE ahead > 0) AS baseline"),
+            F.count("*").alias("entries"),
+        )
+        .where((F.col("entries") > baseline_runs) & (F.col("total") < threshold * F.col("baseline")))
+        .selectExpr("entry_no", "site_url", "run_at", "total AS jobs", "baseline")
+    )
+
+
+def daily_report(entries: DataFrame) -> DataFrame:
+    """Per day: sites run, successes, kinds of failure and jobs harvested."""
+    failed, no_endpoint = ~F.col("success"), F.col("error_message").eqNullSafe(NO_ENDPOINT)
+    return entries.groupBy(utc_date("run_at").alias("run_date")).agg(
+        F.count("*").alias("entries"),
+        F.count_distinct("site_url").alias("sites"),
+        F.count_if("success").alias("successes"),
+        F.expr("count_if(success AND total = 0) AS empty_successes"),
+        F.count_if(failed & no_endpoint).alias("no_endpoint"),
+        F.count_if(failed & ~no_endpoint).alias("other_failures"),
+        F.expr("sum(if(success, total, 0)) AS jobs"),
+    )
+
+
+def last_endpoints(entries: DataFrame) -> DataFrame:
+    """``(site_url, endpoint)``: the endpoint with which each site last succeeded."""
+    used = entries.where("success AND endpoint_used != ''")
+    return used.groupBy("site_url").agg(_latest("endpoint_used").alias("endpoint"))
+
+
+def since_last_success(fetched: DataFrame, entries: DataFrame) -> DataFrame:
+    """The postings or captures fetched after their site's ``last_success``; all of them if it has none."""
+    last = entries.where("success").groupBy("site_url").agg(F.max("run_at").alias("last_success"))
+    return join_lookup(fetched, last, ["site_url"], "left").where("last_success IS NULL OR fetched_at > last_success")

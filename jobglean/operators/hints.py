@@ -1,0 +1,42 @@
+"""Hints about each site's job search, taken from the scripts of its home page."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import html, scripts
+from jobglean.functions.scripts import DEFAULT_VENDOR
+from jobglean.operators.groups import with_computed
+from jobglean.operators.responses import FETCH_ORDER, answers, successful
+
+
+def _home_scripts(captures: DataFrame) -> DataFrame:
+    return successful(captures, "home").select("site_url", *FETCH_ORDER, html.inline_scripts("body").alias("scripts"))
+
+
+def inline_scripts(captures: DataFrame) -> DataFrame:
+    """``(site_url, script_no, script)`` for the scripts of each site's home page, in document order."""
+    return (
+        answers(_home_scripts(captures), ["site_url"])
+        .select("site_url", F.posexplode("scripts").alias("index", "script"))
+        .selectExpr("site_url", "index + 1 AS script_no", "script")
+    )
+
+
+def script_configs(captures: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """One row per configuration object in a home page script, with its endpoints and page size."""
+    return inline_scripts(captures).select("site_url", "script_no", F.inline(scripts.configs("script", vendor)))
+
+
+def script_loose_hints(captures: DataFrame) -> DataFrame:
+    """One row per home page script that assigns an endpoint or a page size anywhere."""
+    found = with_computed(inline_scripts(captures), "hints", scripts.loose_hints("script"))
+    return found.where("hints IS NOT NULL").select("site_url", "script_no", "hints.*")
+
+
+def site_hints(captures: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """``(site_url, endpoints, page_size)`` for each site whose scripts say anything.
+
+    Each page is reduced to its hints where it is read, so no script is shuffled.
+    """
+    hints = _home_scripts(captures).withColumn("hints", scripts.combined_hints("scripts", vendor)).drop("scripts")
+    return answers(hints, ["site_url"]).where("hints IS NOT NULL").select("site_url", "hints.*")

@@ -1,0 +1,89 @@
+"""Where the deduplication key merges too much or too little. The input is the job archive."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobglean.functions.text import fold, is_filled, or_empty
+from jobglean.functions.urls import is_http
+from jobglean.operators.dedup import with_dedup_key
+from jobglean.operators.graphs import connected_components
+from jobglean.operators.groups import join_lookup
+from jobglean.sources.workspace import materialize
+
+
+def _titled_and_located(archive: DataFrame) -> DataFrame:
+    folded = archive.withColumns({"title": fold("title"), "location": fold("location")})
+    return folded.where("title != '' AND location != ''")
+
+
+def dedup_collisions(archive: DataFrame) -> DataFrame:
+    """Keys under which one run saw several job ids, so that deduplication drops distinct postings."""
+    return (
+        with_dedup_key(archive.where(is_filled("job_id")))
+        .groupBy("dedup_key", "run_date")
+        .agg(
+            F.count_distinct("job_id").alias("job_ids"),
+            F.count("*").alias("postings"),
+            F.min_by("job_id", "archive_id").alias("kept_job_id"),
+            F.min_by(fold("title") == "", "archive_id").alias("untitled"),
+        )
+        .where("job_ids > 1")
+        .select("run_date", "dedup_key", "job_ids", "postings", "kept_job_id", "untitled")
+    )
+
+
+def cross_site_duplicates(archive: DataFrame) -> DataFrame:
+    """Titles and locations that one run saw on several sites, which the per-site key keeps apart."""
+    return (
+        _titled_and_located(archive)
+        .groupBy("run_date", "title", "location")
+        .agg(
+            F.count_distinct(fold("source_site")).alias("sites"),
+            F.count("*").alias("postings"),
+            F.min("archive_id").alias("first_archive_id"),
+        )
+        .where("sites > 1")
+    )
+
+
+def top_titles_by_location(archive: DataFrame, places: int = 5) -> DataFrame:
+    """The titles with the most distinct jobs in each location.
+
+    Spark applies the limit within every task before the last shuffle, so a large location is no burden.
+    """
+    ranking = Window.partitionBy("location").orderBy(F.desc("jobs"), "title")
+    return (
+        _titled_and_located(archive)
+        .groupBy("location", "title")
+        .agg(F.count_distinct("source_site", or_empty("job_id")).alias("jobs"))
+        .select("location", F.row_number().over(ranking).alias("place"), "title", "jobs")
+        .where(F.col("place") <= places)
+    )
+
+
+def identity_clusters(archive: DataFrame) -> DataFrame:
+    """``(archive_id, cluster_id, cluster_size)``: rows joined, directly or not, by any shared identity.
+
+    The identities are title, location and site; site and job id; and an absolute application address.
+    Each row is linked to the first row of each of its identities rather than to all of them, so the graph
+    has at most three edges per row.
+    """
+    identities = (
+        F.when(fold("title") != "", F.array(fold("title"), fold("location"), fold("source_site"))),
+        F.when(is_filled("job_id"), F.array("source_site", "job_id")),
+        F.when(is_http("apply_url"), F.array("apply_url")),
+    )
+    digests = F.array(*(F.unhex(F.sha2(F.to_json(parts), 256)) for parts in identities))
+    claims = materialize(archive.select("archive_id", F.explode(digests).alias("identity")).dropna())
+    founders = claims.groupBy("identity").agg(F.min("archive_id").alias("low"))
+    edges = join_lookup(claims, founders, ["identity"]).selectExpr("archive_id AS high", "low").where("high > low")
+
+    followers = connected_components(edges).selectExpr("node AS archive_id", "component AS cluster_id")
+    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    return (
+        archive.select("archive_id")
+        .join(join_lookup(followers, sizes, ["cluster_id"]), "archive_id", "left")
+        .selectExpr(
+            "archive_id", "coalesce(cluster_id, archive_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+        )
+    )

@@ -1,0 +1,99 @@
+"""Turn postings in any site's spelling into the canonical job record. Nothing here shuffles.
+
+The work comes in two halves. ``extract_fields`` gives what identifies a job; ``finish_jobs`` does the
+costlier cleaning of descriptions and dates, and is best called once duplicates are gone.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import dates, fields, jsonval
+from jobglean.functions.html import html_to_text
+from jobglean.functions.text import is_filled, trim
+from jobglean.operators.groups import with_computed
+from jobglean.schemas import JOB_FIELDS
+
+TEXT_FIELDS = ("job_id", "title", "location", "apply_url", "description_html")
+# The columns that ``finish_jobs`` needs to give a whole job record.
+DRAFT_COLUMNS = ("source_site", *TEXT_FIELDS, "date_text", "fetched_at")
+
+
+def parse_postings(raw_postings: DataFrame, keys: tuple[str, ...] = fields.POSTING_KEYS) -> DataFrame:
+    """The rows whose ``payload`` is a JSON object, with its members ``keys`` in the column ``posting``."""
+    return with_computed(raw_postings, "posting", jsonval.read_members("payload", keys)).where("posting IS NOT NULL")
+
+
+def extract_fields(postings: DataFrame) -> DataFrame:
+    """Add ``source_site``, the text fields and ``date_text`` to parsed postings.
+
+    The site is ``site_url`` or, where that is missing, the origin of an address inside the posting.
+    """
+    inferred = fields.inferred_site("posting")["site"]
+    return postings.withColumns(
+        {
+            "source_site": F.when(is_filled("site_url"), F.col("site_url")).otherwise(inferred),
+            **{field: fields.field_value("posting", field) for field in TEXT_FIELDS},
+            "date_text": fields.field_value("posting", "date_posted"),
+        }
+    )
+
+
+def _with_date_posted(rows: DataFrame) -> DataFrame:
+    phrased = rows.withColumn("date_phrase", dates.date_phrase("date_text"))
+    return phrased.withColumn("date_posted", dates.posted_date("date_phrase", "fetched_at"))
+
+
+def finish_jobs(drafts: DataFrame) -> DataFrame:
+    """Add ``description_text`` and ``date_posted``; a date that cannot be read is null."""
+    return _with_date_posted(drafts).withColumn("description_text", html_to_text("description_html"))
+
+
+def normalize_postings(raw_postings: DataFrame, keep: tuple[str, ...] = ("posting_id",)) -> DataFrame:
+    """The columns ``keep`` and the eight job fields of each row whose payload is a JSON object."""
+    return finish_jobs(extract_fields(parse_postings(raw_postings))).select(*keep, *JOB_FIELDS)
+
+
+def with_rejection_reason(raw_postings: DataFrame) -> DataFrame:
+    """Add ``reason``: missing, not_json or not_object for a payload that cannot be normalized, else null."""
+    reason = (
+        F.when(jsonval.read_members("payload", ()).isNotNull(), None)
+        .when(~is_filled(trim("payload")), "missing")
+        .when(jsonval.read_document("payload").isNull(), "not_json")
+        .otherwise("not_object")
+    )
+    return with_computed(raw_postings, "reason", reason)
+
+
+def infer_source_sites(raw_postings: DataFrame) -> DataFrame:
+    """``(posting_id, site, from_key)``: where each posting came from, judged by its addresses alone."""
+    postings = parse_postings(raw_postings, fields.SITE_ADDRESS_KEYS)
+    return postings.select("posting_id", F.inline(F.array(fields.inferred_site("posting"))))
+
+
+def date_texts(raw_postings: DataFrame) -> DataFrame:
+    """The rows whose payload is a JSON object, with their date as written in ``date_text``."""
+    postings = parse_postings(raw_postings, fields.FIELD_SPELLINGS["date_posted"])
+    return postings.withColumn("date_text", fields.field_value("posting", "date_posted"))
+
+
+def posted_dates(raw_postings: DataFrame) -> DataFrame:
+    """``(posting_id, date_text, rule, date_posted)``: each posting's date and the rule that read it."""
+    rule = F.when(F.isnotnull("date_posted"), dates.date_rule("date_phrase"))
+    return _with_date_posted(date_texts(raw_postings)).select("posting_id", "date_text", rule.alias("rule"), "date_posted")
+
+
+def extended_posted_dates(raw_postings: DataFrame) -> DataFrame:
+    """``(posting_id, date_posted, changed)`` with the extended readings tried before the standard ones.
+
+    Besides those of ``dates.extended_date``, any standard date may follow the word "posted".
+    """
+    announced = F.when(F.lower("date_text").startswith("posted "), F.expr("substr(date_phrase, length('posted ') + 1)"))
+    recovered = F.coalesce(
+        dates.extended_date("date_text", "fetched_at"), dates.posted_date("announced", "fetched_at"), "date_posted"
+    )
+    return (
+        _with_date_posted(date_texts(raw_postings))
+        .withColumn("announced", announced)
+        .withColumn("recovered", recovered)
+        .selectExpr("posting_id", "recovered AS date_posted", "recovered IS DISTINCT FROM date_posted AS changed")
+    )

@@ -1,0 +1,105 @@
+"""Read list responses: what each page says about its list, and the postings on it.
+
+Pages are first reduced to a few signals, on which all paging decisions are made. Bodies are read again
+only for the pages that count, so they take no part in the shuffles in between.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import fields, jsonval, listings
+from jobglean.operators.groups import first_per_key, join_lookup, with_computed
+from jobglean.operators.responses import ENDPOINT, FETCH_ORDER, answers, sorted_params, successful, without_copies
+from jobglean.sources.workspace import materialize
+
+
+def probed_keys(captures: DataFrame) -> DataFrame:
+    """Each probed endpoint with ``schema_keys``, the top-level keys of its answer if that is a JSON object."""
+    keys = F.map_keys(jsonval.read_object("body")).alias("schema_keys")
+    probes = successful(captures, "probe").select(*ENDPOINT, *FETCH_ORDER, keys)
+    return answers(probes, ENDPOINT).select(*ENDPOINT, "schema_keys")
+
+
+def read_signals(captures: DataFrame) -> DataFrame:
+    """The successful list captures with ``readable``, ``has_more``, ``next_cursor`` and their candidate arrays."""
+    return (
+        with_computed(successful(captures, "list"), "page", jsonval.read_object("body"))
+        .withColumn("known_key", listings.known_array_key("page"))
+        .withColumns(
+            {
+                "readable": F.isnotnull("page"),
+                "array_lengths": listings.candidate_arrays("page", "known_key"),
+                "has_more": listings.has_more("page", "params"),
+                "next_cursor": listings.next_cursor("page"),
+            }
+        )
+        .drop("page")
+    )
+
+
+def choose_arrays(signals: DataFrame, endpoints: DataFrame, how: str) -> DataFrame:
+    """Join pages to their endpoint's ``schema_keys`` and add ``array_key`` and ``item_count``.
+
+    A page without a well-known array holds its postings under the first of the endpoint's keys that has
+    an array of objects.
+    """
+    probed_key = "get(filter(schema_keys, key -> map_contains_key(array_lengths, key)), 0)"
+    return (
+        join_lookup(signals, endpoints, ENDPOINT, how)
+        .withColumn("array_key", F.expr(f"coalesce(known_key, {probed_key})"))
+        .withColumn("item_count", F.expr("coalesce(array_lengths[array_key], 0)"))
+    )
+
+
+def all_pages(captures: DataFrame) -> DataFrame:
+    """The signals of every successful list capture, whether or not its endpoint was detected."""
+    return choose_arrays(read_signals(captures), probed_keys(captures), "left")
+
+
+def page_signals(captures: DataFrame) -> DataFrame:
+    """``(capture_id, item_count, has_more, next_cursor)`` for each list response that is a JSON object."""
+    readable = all_pages(captures).where("readable")
+    return without_copies(readable.select("capture_id", "item_count", "has_more", "next_cursor"))
+
+
+def explode_postings(responses: DataFrame, array_key: Column) -> DataFrame:
+    """One row per object in each response's array, as the value ``item`` and parsed as ``posting``.
+
+    ``array_key`` may refer to ``page``, the parsed body. ``item_no`` also counts the skipped elements.
+    """
+    parsed = with_computed(responses, "page", jsonval.read_object("body"))
+    items = jsonval.elements_of(F.col("page")[array_key])
+    return (
+        parsed.select(*responses.drop("body").columns, F.posexplode(items).alias("item_no", "item"))
+        .where(jsonval.is_object(F.col("item")))
+        .withColumn("item_no", F.col("item_no") + 1)
+        .transform(with_computed, "posting", jsonval.members_of("item", fields.POSTING_KEYS))
+    )
+
+
+def page_postings(pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """The postings of the given pages, each with its page's columns, ``capture_id`` and ``array_key`` among them."""
+    bodies = without_copies(successful(captures, "list").select("capture_id", "fetched_at", "body"))
+    return explode_postings(bodies.join(pages.hint("shuffle_hash"), "capture_id"), F.col("array_key"))
+
+
+def all_postings(captures: DataFrame) -> DataFrame:
+    """The postings on every list response, whether or not its page belongs to a list."""
+    filled = all_pages(captures).where("item_count > 0").select("capture_id", "array_key")
+    return page_postings(without_copies(filled), captures)
+
+
+def repeated_pages(captures: DataFrame) -> DataFrame:
+    """Answers with postings that repeat an earlier answer in their list: the server ignores paging."""
+    hashed = all_pages(captures).select(
+        *ENDPOINT, *FETCH_ORDER, "item_count", sorted_params().alias("request"), F.sha2("body", 256).alias("digest")
+    )
+    filled = answers(hashed, [*ENDPOINT, "request"]).where("item_count > 0")
+    content = [*ENDPOINT, "digest"]
+    filled = materialize(filled.select(*content, *FETCH_ORDER))
+    originals = first_per_key(filled, content, FETCH_ORDER).selectExpr(*content, "capture_id AS first_capture_id")
+    return (
+        join_lookup(filled, originals, content)
+        .where("capture_id != first_capture_id")
+        .select("capture_id", "site_url", "url", "first_capture_id")
+    )

@@ -1,0 +1,194 @@
+"""Decide which captured pages make up a list, and which request would continue it.
+
+A *list* is an endpoint of a site. It is walked from its first request, and ends before a page that is
+missing, unreadable or empty, or after one that announces no successor. Pages beyond that never count.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import bind, built_once
+from jobglean.functions.listings import CURSOR_BASED, OFFSET_BASED, PAGE_BASED, UNPAGED
+from jobglean.operators.graphs import path_positions
+from jobglean.operators.groups import join_lookup
+from jobglean.operators.pages import all_pages, choose_arrays, read_signals
+from jobglean.operators.responses import ENDPOINT, answers, of_kind, succeeded
+from jobglean.sources.workspace import materialize
+
+PAGE_SIZE = 50
+# Cursor lists of up to this many pages are walked inside one row; longer ones by repeated joins.
+MAX_PAGES_PER_ROW = 512
+
+_LIST = (*ENDPOINT, "pagination_type")
+_PAGE = ("page_cursor", "capture_id", "array_key", "item_count", "continues", "next_cursor")
+
+
+def _with_request(list_captures: DataFrame) -> DataFrame:
+    """Keep the requests that a walk could send, with their ``pagination_type``, ``page_no`` and ``page_cursor``."""
+    style = f"""
+        CASE WHEN params IS NULL OR size(params) = 0 THEN '{UNPAGED}'
+             WHEN size(params) = 1 AND params['pageSize'] = '{PAGE_SIZE}' THEN '{CURSOR_BASED}'
+             WHEN size(params) != 2 THEN NULL
+             WHEN params['pageSize'] = '{PAGE_SIZE}' AND params['cursor'] IS NOT NULL THEN '{CURSOR_BASED}'
+             WHEN params['pageSize'] = '{PAGE_SIZE}' AND params['page'] = string(_page) AND _page > 0
+                 THEN '{PAGE_BASED}'
+             WHEN params['limit'] = '{PAGE_SIZE}' AND params['offset'] = string(_offset) AND _offset >= 0
+                 AND _offset % {PAGE_SIZE} = 0 THEN '{OFFSET_BASED}'
+        END"""
+    page_no = f"""
+        CASE pagination_type WHEN '{UNPAGED}' THEN 1
+                             WHEN '{PAGE_BASED}' THEN _page
+                             WHEN '{OFFSET_BASED}' THEN _offset div {PAGE_SIZE} + 1
+        END"""
+    return (
+        list_captures.selectExpr(
+            "*", "try_cast(params['page'] AS int) AS _page", "try_cast(params['offset'] AS bigint) AS _offset"
+        )
+        .withColumn("pagination_type", F.expr(style))
+        .where("pagination_type IS NOT NULL")
+        .selectExpr("* EXCEPT (_page, _offset)", f"{page_no} AS page_no", "params['cursor'] AS page_cursor")
+    )
+
+
+def _filled_answers(requested_pages: DataFrame) -> DataFrame:
+    """Each request's answer, if it holds items, with whether it announces another page."""
+    continues = f"""
+        CASE pagination_type WHEN '{PAGE_BASED}' THEN has_more
+                             WHEN '{OFFSET_BASED}' THEN item_count >= {PAGE_SIZE}
+                             WHEN '{CURSOR_BASED}' THEN next_cursor IS NOT NULL
+                             ELSE false
+        END"""
+    pages = requested_pages.withColumn("continues", F.expr(continues)).select(*_LIST, "page_no", "seq", *_PAGE)
+    return materialize(answers(pages, [*_LIST, "page_no", "page_cursor"]).where("item_count > 0").drop("seq"))
+
+
+def _walk_numbers(pages: DataFrame) -> DataFrame:
+    """Keep the pages before the first number that is missing or that its predecessor did not announce."""
+    marks = pages.selectExpr(
+        *_LIST, "stack(2, page_no, true, page_no = 1, page_no + 1, false, continues) AS (number, present, announced)"
+    )
+    ends = (
+        marks.groupBy(*_LIST, "number")
+        .agg(F.expr("bool_or(present) AND bool_or(announced) AS linked"))
+        .where("NOT linked")
+        .groupBy(*_LIST)
+        .agg(F.min("number").alias("first_break"))
+    )
+    return join_lookup(pages, ends, _LIST).where("page_no < first_break")
+
+
+@built_once
+def _cursor_path(list_pages: str) -> Column:
+    """The array of a list's pages, reduced to those that its cursors reach, in that order."""
+    pages = F.col(list_pages)
+    cursors = pages["page_cursor"]
+
+    def walk(successors: Column) -> Column:
+        def step(path: Column, _: Column) -> Column:
+            successor = F.try_element_at(successors, F.try_element_at(path, F.lit(-1)))
+            is_new = (successor > 0) & ~F.array_contains(path, successor)
+            return F.when(is_new, F.concat(path, F.array(successor))).otherwise(path)
+
+        head = F.array_position(F.transform(cursors, F.isnull), True)
+        return F.aggregate(successors, F.array_remove(F.array(head), 0).cast("array<int>"), step)
+
+    successors = bind(
+        cursors, lambda known: F.transform(pages["next_cursor"], lambda cursor: F.array_position(known, cursor))
+    )
+    return F.transform(bind(successors.cast("array<int>"), walk), lambda index: F.element_at(pages, index))
+
+
+def _walk_short_cursor_lists(pages: DataFrame) -> DataFrame:
+    return (
+        pages.groupBy(*_LIST)
+        .agg(F.collect_list(F.struct(*_PAGE)).alias("pages"))
+        .select(*_LIST, F.posexplode(_cursor_path("pages")).alias("index", "page"))
+        .selectExpr(*_LIST, "index + 1 AS page_no", "page.*")
+    )
+
+
+def _walk_long_cursor_lists(pages: DataFrame) -> DataFrame:
+    targets = pages.selectExpr(*_LIST, "page_cursor AS next_cursor", "capture_id AS successor")
+    links = join_lookup(pages, targets, [*_LIST, "next_cursor"], "left").selectExpr(
+        "capture_id AS node", "successor", "page_cursor IS NULL AS is_head"
+    )
+    positions = path_positions(links).selectExpr("node AS capture_id", "position AS page_no")
+    return pages.drop("page_no").join(positions, "capture_id")
+
+
+def _walk_cursors(pages: DataFrame, max_pages_per_row: int) -> DataFrame:
+    """Follow the cursors alone; the order in which pages were fetched plays no part."""
+    long_lists = pages.groupBy(*_LIST).count().where(F.col("count") > max_pages_per_row).drop("count")
+    if long_lists.isEmpty():
+        return _walk_short_cursor_lists(pages)
+    short = _walk_short_cursor_lists(join_lookup(pages, long_lists, _LIST, "left_anti"))
+    return short.unionByName(_walk_long_cursor_lists(join_lookup(pages, long_lists, _LIST, "left_semi")))
+
+
+def _taken(walked: DataFrame) -> DataFrame:
+    return walked.selectExpr(*_LIST, "int(page_no) AS page_no", *_PAGE)
+
+
+def page_chains(captures: DataFrame, pagination_type: str, max_pages_per_row: int = MAX_PAGES_PER_ROW) -> DataFrame:
+    """The pages that count for every captured list, if it is walked in the given style."""
+    pages = _filled_answers(_with_request(all_pages(captures)).where(F.col("pagination_type") == pagination_type))
+    return _taken(_walk_cursors(pages, max_pages_per_row) if pagination_type == CURSOR_BASED else _walk_numbers(pages))
+
+
+def walk_endpoints(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
+    """The pages that count for the given endpoints, each walked in its own ``pagination_type``."""
+    wanted = endpoints.selectExpr(*ENDPOINT, "schema_keys", "pagination_type AS wanted_type")
+    pages = choose_arrays(_with_request(read_signals(captures)), wanted, "inner")
+    pages = _filled_answers(pages.where("pagination_type = wanted_type"))
+    by_cursor = F.col("pagination_type") == CURSOR_BASED
+    numbered = _walk_numbers(pages.where(~by_cursor))
+    return _taken(numbered).union(_taken(_walk_cursors(pages.where(by_cursor), MAX_PAGES_PER_ROW)))
+
+
+def crawl_frontier(endpoints: DataFrame, taken_pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """The next request of each list whose walk ended only because that request has no answer yet."""
+    last_pages = taken_pages.groupBy(*_LIST).agg(F.max(F.struct("page_no", "continues", "next_cursor")).alias("last"))
+    by_cursor = f"pagination_type = '{CURSOR_BASED}'"
+    request = "struct(page_no, page_cursor) AS request"
+    wanted = (
+        endpoints.where("url IS NOT NULL")
+        .join(last_pages, list(_LIST), "left")
+        .where("last IS NULL OR last.continues")
+        .selectExpr(
+            *_LIST,
+            f"if({by_cursor}, NULL, coalesce(last.page_no, 0) + 1L) AS page_no",
+            f"if({by_cursor}, last.next_cursor, NULL) AS page_cursor",
+        )
+        .selectExpr(*_LIST, request)
+    )
+    attempts = (
+        _with_request(of_kind(captures, "list"))
+        .groupBy(*_LIST, F.expr(request))
+        .agg(F.count_distinct("capture_id").alias("attempts"), F.bool_or(succeeded()).alias("answered"))
+    )
+    return (
+        wanted.join(attempts, [*_LIST, "request"], "left")
+        .where("answered IS NOT TRUE")
+        .selectExpr(
+            "site_url",
+            "method",
+            "url AS endpoint",
+            "pagination_type",
+            f"if(pagination_type = '{PAGE_BASED}', int(request.page_no), NULL) AS next_page",
+            f"if(pagination_type = '{OFFSET_BASED}', (request.page_no - 1) * {PAGE_SIZE}, NULL) AS next_offset",
+            "request.page_cursor AS next_cursor",
+            f"if(pagination_type = '{UNPAGED}', NULL, {PAGE_SIZE}) AS page_size",
+            "coalesce(attempts, 0) AS failed_attempts",
+        )
+    )
+
+
+def list_completeness(endpoints: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings collected from each detected endpoint, set against the total that its probe declared."""
+    collected = postings.groupBy("site_url").agg(F.count("*").alias("collected"))
+    return (
+        endpoints.where("url IS NOT NULL")
+        .join(collected, "site_url", "left")
+        .selectExpr("site_url", "pagination_type", "coalesce(collected, 0) AS collected", "declared_total AS declared")
+        .withColumn("missing", F.expr("if(declared <= collected, 0, declared - collected)"))
+    )

@@ -1,0 +1,124 @@
+"""Profiles of what sites really send, to show where normalization loses or misreads data."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobglean.functions import fields, jsonval
+from jobglean.functions.core import built_once, literals
+from jobglean.functions.text import is_filled, or_empty
+from jobglean.operators.groups import join_lookup, with_computed
+from jobglean.operators.normalize import date_texts, parse_postings
+from jobglean.sources.workspace import materialize
+
+
+@built_once
+def _spellings_present(posting: str) -> Column:
+    """A map from each canonical field to its spellings that the posting fills, by preference."""
+    present = (
+        F.array_compact(
+            F.zip_with(jsonval.pick(posting, keys), literals(keys), lambda value, key: F.when(value.isNotNull(), key))
+        )
+        for keys in fields.FIELD_SPELLINGS.values()
+    )
+    return F.map_from_arrays(literals(fields.FIELD_SPELLINGS), F.array(*present))
+
+
+def alias_usage(raw_postings: DataFrame) -> DataFrame:
+    """Per site and field, how often each spelling supplies the value, and how often it hides a later one."""
+    return (
+        parse_postings(raw_postings)
+        .select("site_url", F.explode(_spellings_present("posting")).alias("field", "present"))
+        .where("size(present) > 0")
+        .groupBy(or_empty("site_url").alias("site_url"), "field", F.expr("present[0] AS spelling"))
+        .agg(F.count("*").alias("postings"), F.expr("count_if(size(present) > 1) AS shadowing"))
+    )
+
+
+def posting_members(raw_postings: DataFrame) -> DataFrame:
+    """One row per posting and distinct top-level key, with ``key_name`` and its ``jsonval`` ``value``."""
+    return raw_postings.select("*", F.explode(jsonval.read_object("payload")).alias("key_name", "value"))
+
+
+def key_profile(raw_postings: DataFrame) -> DataFrame:
+    """Per key and value type, the postings and sites that use it and the field it feeds, if any."""
+    return (
+        posting_members(raw_postings)
+        .groupBy("key_name", jsonval.type_name(F.col("value")).alias("value_type"))
+        .agg(F.count("*").alias("postings"), F.expr("count(DISTINCT nullif(site_url, '')) AS sites"))
+        .select("key_name", "value_type", fields.field_of_key("key_name").alias("field"), "postings", "sites")
+    )
+
+
+def field_completeness(jobs: DataFrame) -> DataFrame:
+    """Per site, how many normalized postings fill each field, and the share that fills all."""
+    filled = {
+        "with_job_id": is_filled("job_id"),
+        "with_title": is_filled("title"),
+        "with_location": is_filled("location"),
+        "with_apply_url": is_filled("apply_url"),
+        "with_description": is_filled("description_text"),
+        "with_date": F.isnotnull("date_posted"),
+    }
+    return (
+        jobs.withColumns(filled)
+        .groupBy("source_site")
+        .agg(
+            F.count("*").alias("postings"),
+            *(F.count_if(flag).alias(flag) for flag in filled),
+            F.expr(f"count_if({' AND '.join(filled)}) / count(*) AS complete_share"),
+        )
+    )
+
+
+def schema_drift(raw_postings: DataFrame) -> DataFrame:
+    """Keys that most of a site's postings have in one batch but not in the site's batch before, or vice versa."""
+    # Every posting also emits a null key, whose count is then the number of postings.
+    keys = F.array_append(F.map_keys(jsonval.read_object("payload")), F.lit(None).cast("string"))
+    batch = ["site_url", "batch_no"]
+    counts = materialize(
+        raw_postings.where(is_filled("site_url"))
+        .select(*batch, F.explode(keys).alias("key_name"))
+        .groupBy(*batch, "key_name")
+        .count()
+    )
+    in_order = Window.partitionBy("site_url").orderBy("batch_no")
+    batches = counts.where("key_name IS NULL").select(
+        *batch,
+        F.col("count").alias("postings"),
+        F.lag("batch_no").over(in_order).alias("before"),
+        F.lead("batch_no").over(in_order).alias("after"),
+    )
+    usual = join_lookup(counts.where("key_name IS NOT NULL"), batches, batch).where("2 * count > postings")
+    # A usual key claims to be new in its batch and gone in the next; claims that meet cancel out.
+    claims = "stack(2, batch_no, before, 1, after, batch_no, -1) AS (batch_no, previous_batch, claim)"
+    return (
+        usual.selectExpr("site_url", "key_name", claims)
+        .where("batch_no IS NOT NULL AND previous_batch IS NOT NULL")
+        .groupBy(*batch, "key_name", "previous_batch")
+        .agg(F.expr("CASE sum(claim) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change"))
+        .where("change IS NOT NULL")
+    )
+
+
+def date_order(raw_postings: DataFrame) -> DataFrame:
+    """Per site, whether its slashed dates put the day or the month first, and how many are misread."""
+    slashed = r"\A(\d\d?)/(\d\d?)/\d{4}\z"
+    parts = {name: F.regexp_extract("date_text", slashed, group).try_cast("int") for group, name in enumerate("ab", 1)}
+    return (
+        date_texts(raw_postings.where(is_filled("site_url")))
+        .where(F.col("date_text").rlike(slashed))
+        .withColumns(parts)
+        .groupBy("site_url")
+        .agg(
+            F.expr("count_if(a BETWEEN 13 AND 31 AND b BETWEEN 1 AND 12) AS day_first"),
+            F.expr("count_if(b BETWEEN 13 AND 31 AND a BETWEEN 1 AND 12) AS month_first"),
+            F.expr("count_if(a BETWEEN 1 AND 12 AND b BETWEEN 1 AND 12 AND a != b) AS ambiguous"),
+        )
+        .selectExpr(
+            "*",
+            """CASE WHEN day_first > month_first THEN 'day_first'
+                    WHEN day_first < month_first THEN 'month_first'
+                    ELSE 'unknown' END AS date_order""",
+            "if(day_first > month_first, ambiguous, 0) AS misread",
+        )
+    )

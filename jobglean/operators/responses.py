@@ -1,0 +1,71 @@
+"""Which captured responses can be used.
+
+A *request* may have been sent several times. Its *answer* is its first capture with a 2xx status.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval
+from jobglean.functions.text import or_empty
+from jobglean.operators.groups import first_per_key, with_computed
+
+KINDS = ("home", "probe", "list", "detail")
+FETCH_ORDER = ("seq", "capture_id")
+ENDPOINT = ("site_url", "method", "url")
+
+
+def succeeded() -> Column:
+    """True for a 2xx status; false for any other and for a fetch that got no response."""
+    return F.expr("status IS NOT NULL AND status >= 200 AND status <= 299")
+
+
+def typed_as_json() -> Column:
+    return F.lower(or_empty("content_type")).contains("application/json")
+
+
+def sorted_params() -> Column:
+    """The request parameters in a form that can be grouped by; null counts as none."""
+    return F.coalesce(F.sort_array(F.map_entries("params")), F.array())
+
+
+def of_kind(captures: DataFrame, kind: str) -> DataFrame:
+    return captures.where(F.col("kind") == kind)
+
+
+def successful(captures: DataFrame, kind: str) -> DataFrame:
+    return of_kind(captures, kind).where(succeeded())
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row per capture. Call it once the bodies are reduced to what is needed, since it shuffles."""
+    return rows.dropDuplicates(["capture_id"])
+
+
+def answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
+    """The first of each request's successful responses."""
+    return first_per_key(responses, request, FETCH_ORDER)
+
+
+def admit_responses(captures: DataFrame) -> DataFrame:
+    """Give each capture a verdict on whether it can be used, and whether as JSON or HTML.
+
+    Probes must declare and contain JSON. Lists only have to contain it, since their endpoint is already
+    known to be an API. Details that fail either test are read as HTML.
+    """
+    kind, document = F.col("kind"), F.col("document")
+    expects_json = succeeded() & ((kind == "list") | (kind.isin("probe", "detail") & typed_as_json()))
+    verdict = (
+        F.when(F.isnull("status"), "no_response")
+        .when(~succeeded(), "http_error")
+        .when(~kind.isin(*KINDS), "unknown_kind")
+        .when(jsonval.is_truthy(document["value"]), "json")
+        .when(document.isNotNull(), "empty_json")
+        .when(kind.isin("home", "detail"), "html")
+        .when(expects_json, "bad_json")
+        .otherwise("wrong_type")
+    )
+    parsed = with_computed(captures, "document", F.when(expects_json, jsonval.read_document("body")))
+    return without_copies(parsed.select("capture_id", "kind", verdict.alias("verdict")))

@@ -1,0 +1,52 @@
+"""The list of career sites that a run harvests. Its input is ``(line_no, line)``, one row per line."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions.text import trim
+from jobglean.functions.urls import is_http
+from jobglean.operators.groups import with_running_total
+
+_LINES_PER_BLOCK = 1_000_000
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    trimmed = lines.select("line_no", trim("line").alias("site_url"))
+    return trimmed.where("site_url != '' AND NOT startswith(site_url, '#')")
+
+
+def listed_sites(lines: DataFrame, require_scheme: bool = True) -> DataFrame:
+    """``(site_ord, site_url)`` for each line that names a site, numbered from 1 in list order.
+
+    Blank lines and ``#`` comments are skipped. A site listed twice comes twice. Switch
+    ``require_scheme`` off to trust entries that do not start with ``http://`` or ``https://``.
+    """
+    entries = _entries(lines).where(is_http("site_url")) if require_scheme else _entries(lines)
+    block = F.expr(f"line_no div {_LINES_PER_BLOCK}")
+    return with_running_total(entries, "site_ord", F.lit(1), [], ["line_no"], block).select("site_ord", "site_url")
+
+
+def distinct_sites(lines: DataFrame) -> DataFrame:
+    """``(site_url)`` for each listed site once, for work that does not depend on the list's order."""
+    return _entries(lines).where(is_http("site_url")).select("site_url").distinct()
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, line)`` for each entry that is neither a comment nor an HTTP address."""
+    return _entries(lines).where(~is_http("site_url")).withColumnRenamed("site_url", "line")
+
+
+def spelling_groups(lines: DataFrame) -> DataFrame:
+    """Sites listed more than once, ignoring case, scheme and final slashes, with the spelling to keep."""
+    site = F.rtrim(F.regexp_replace(F.lower("site_url"), r"\Ahttps?://", ""), F.lit("/"))
+    return (
+        _entries(lines)
+        .where(is_http("site_url"))
+        .groupBy(site.alias("site"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.sort_array(F.collect_set("site_url")).alias("spellings"),
+            F.min_by("site_url", "line_no").alias("keep_url"),
+        )
+        .where("listings > 1")
+    )

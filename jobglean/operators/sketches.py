@@ -1,0 +1,93 @@
+"""Estimates from small summaries that can be merged, for questions whose exact answer costs a full shuffle."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobglean.functions.text import byte_length, fold
+from jobglean.operators.dedup import with_dedup_key
+from jobglean.operators.responses import succeeded
+
+# 2^14 registers: about 8 KB per run, with a standard error below 1%.
+_HLL_PRECISION = 14
+# Quantiles are off by at most one part in this many of the ranks.
+_QUANTILE_ACCURACY = 2_000
+# Five keys per 64-bit word and five bits per key give about 1% false positives at 3.2 stored bytes per key.
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 5
+
+
+def run_sketches(archive: DataFrame) -> DataFrame:
+    """``(run_date, postings, sketch)``: one HyperLogLog summary of the jobs of each run."""
+    sketch = F.hll_sketch_agg("dedup_key", _HLL_PRECISION)
+    return with_dedup_key(archive).groupBy("run_date").agg(F.count("*").alias("postings"), sketch.alias("sketch"))
+
+
+def distinct_job_estimates(sketches: DataFrame) -> DataFrame:
+    """The unique jobs of each run and of all runs up to it, from the one-row-per-run summaries alone."""
+    so_far = F.hll_union_agg("sketch").over(Window.orderBy("run_date"))
+    return sketches.select(
+        "run_date",
+        "postings",
+        F.hll_sketch_estimate("sketch").alias("jobs_in_run"),
+        F.hll_sketch_estimate(so_far).alias("jobs_so_far"),
+    )
+
+
+def body_size_quantiles(captures: DataFrame) -> DataFrame:
+    """Per kind, the median, 90th and 99th percentile and maximum size in bytes of successful responses."""
+    quantiles = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
+    estimates = F.percentile_approx("size", list(quantiles.values()), _QUANTILE_ACCURACY)
+    return (
+        captures.where(succeeded())
+        .select("capture_id", "kind", byte_length("body").alias("size"))
+        .distinct()
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("responses"),
+            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            F.max("size").alias("max_bytes"),
+        )
+    )
+
+
+def frequent_titles(jobs: DataFrame, min_share: float = 0.003) -> DataFrame:
+    """``(title, postings)`` for the folded titles estimated at more than ``min_share`` of all titled postings.
+
+    The frequent-items sketch errs by at most 3.5 postings per counter, here a tenth of that threshold.
+    """
+    reported, counters = math.ceil(2 / min_share), math.ceil(35 / min_share)
+    return (
+        jobs.select(F.nullif(fold("title"), F.lit("")).alias("title"))
+        .agg(F.expr(f"approx_top_k(title, {reported}, {counters}) AS top"), F.count("title").alias("titled"))
+        .selectExpr("titled", "inline(top) AS (title, postings)")
+        .where(F.isnotnull("title") & (F.col("postings") > min_share * F.col("titled")))
+        .drop("titled")
+    )
+
+
+def _with_filter_position(keyed: DataFrame, words: int) -> DataFrame:
+    """Add the ``word_no`` of each ``dedup_key`` and the ``mask`` of its bits in that word."""
+    mask = " | ".join(f"(1L << int(xxhash64(dedup_key, {seed}) & 63))" for seed in range(_BITS_PER_KEY))
+    return keyed.selectExpr("*", f"pmod(xxhash64(dedup_key), {words}) AS word_no", f"{mask} AS mask")
+
+
+def build_seen_filter(keyed: DataFrame) -> DataFrame:
+    """``(word_no, bits, words)``: a blocked Bloom filter of the rows' ``dedup_key``.
+
+    It is an ordinary table, so it can grow beyond what one machine holds.
+    """
+    words = keyed.count() // _KEYS_PER_WORD + 1
+    bits = _with_filter_position(keyed, words).groupBy("word_no").agg(F.bit_or("mask").alias("bits"))
+    return bits.withColumn("words", F.lit(words).cast("bigint"))
+
+
+def screen(keyed: DataFrame, seen_filter: DataFrame) -> DataFrame:
+    """Add ``maybe_seen``, which is false only if the row's ``dedup_key`` is certainly not in the filter."""
+    any_word = seen_filter.first()
+    return (
+        _with_filter_position(keyed, any_word["words"] if any_word else 1)
+        .join(seen_filter, "word_no", "left")
+        .selectExpr(*keyed.columns, "(bits & mask) <=> mask AS maybe_seen")
+    )

@@ -1,0 +1,67 @@
+"""What the fetcher should do differently: which requests to retry, and how hard it hits each host."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobglean.functions.urls import host, is_http
+from jobglean.operators.responses import ENDPOINT, FETCH_ORDER, sorted_params, succeeded
+
+TOO_MANY_REQUESTS = 429
+_MICROS_PER_MINUTE = 60_000_000
+
+
+def retry_queue(captures: DataFrame, max_attempts: int = 5) -> DataFrame:
+    """The unanswered requests whose last attempt timed out, was throttled or met a server error.
+
+    The wait starts at one minute and doubles per attempt; after ``max_attempts`` ``retry_at`` is null.
+    """
+    request = ["kind", *ENDPOINT, "request"]
+    wait_minutes = F.when(F.col("attempts") < max_attempts, F.expr("1 << int(attempts - 1)"))
+    return (
+        captures.withColumn("request", sorted_params())
+        .select(*request, *FETCH_ORDER, "status", "fetched_at")
+        .distinct()
+        .groupBy(*request)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.bool_or(succeeded()).alias("answered"),
+            F.max(F.struct(*FETCH_ORDER, "status", "fetched_at")).alias("last"),
+        )
+        .where("NOT answered")
+        .where(f"last.status IS NULL OR last.status = {TOO_MANY_REQUESTS} OR last.status BETWEEN 500 AND 599")
+        .withColumn("retry_at", F.col("last.fetched_at") + F.make_dt_interval(mins=wait_minutes))
+        .select("last.capture_id", "site_url", "kind", "url", "attempts", "retry_at")
+    )
+
+
+def host_request_rates(captures: DataFrame) -> DataFrame:
+    """Per host, its requests, how many were throttled, and the most sent within any sixty seconds.
+
+    A request enters the sliding count in its own minute and leaves it at the same offset of the next, so
+    every minute of a host can be swept on its own.
+    """
+    instants = (
+        captures.where(is_http("url"))
+        .select("capture_id", host("url").alias("host"), F.unix_micros("fetched_at").alias("sent"), "status")
+        .distinct()
+        .groupBy("host", "sent")
+        .agg(F.count("*").alias("requests"), F.count_if(F.col("status") == TOO_MANY_REQUESTS).alias("throttled"))
+    )
+    moves = instants.selectExpr(
+        "host",
+        f"""stack(2, sent, requests, 0L, throttled, sent + {_MICROS_PER_MINUTE}, 0L, requests, 0L)
+            AS (instant, entering, leaving, throttled)""",
+    )
+    minute = Window.partitionBy("host", F.expr(f"instant - pmod(instant, {_MICROS_PER_MINUTE})")).orderBy("instant")
+    carried_in = F.sum("leaving").over(minute.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        moves.withColumn("rate", carried_in + F.sum(F.expr("entering - leaving")).over(minute))
+        .where("entering > 0")
+        .groupBy("host")
+        .agg(
+            F.sum("entering").alias("requests"),
+            F.sum("throttled").alias("throttled"),
+            F.max("rate").alias("peak_per_minute"),
+            F.expr("timestamp_micros(min_by(instant, (-rate, instant))) AS peak_at"),
+        )
+    )

@@ -1,0 +1,64 @@
+"""The store of captured responses, loaded from the JSON Lines files that fetchers land."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean import schemas
+from jobglean.functions.urls import is_http
+from jobglean.operators.responses import KINDS
+from jobglean.sources.commits import CommitLog
+
+STORED = "stored"
+_QUARANTINE = "quarantine"
+
+
+def _record_id() -> Column:
+    """What makes two records the same: their ``capture_id`` or, for damaged ones, their whole content."""
+    return F.expr("if(raw_line IS NULL AND capture_id IS NOT NULL, string(capture_id), sha2(to_json(struct(*)), 256))")
+
+
+def _verdict() -> Column:
+    requirements = {
+        "bad_record": F.expr("raw_line IS NULL AND capture_id IS NOT NULL"),
+        "bad_kind": F.col("kind").isin(*KINDS),
+        "bad_method": F.col("method").isin("GET", "POST"),
+        "bad_url": is_http("url"),
+        "bad_status": F.expr("status IS NULL OR status BETWEEN 100 AND 599"),
+    }
+    faults = (F.when(~met.eqNullSafe(True), fault) for fault, met in requirements.items())
+    return F.coalesce(*faults, F.lit(STORED))
+
+
+class CaptureStore:
+    """Valid captures in one folder per kind, so that a job scans only the bodies it needs, and a quarantine."""
+
+    _SCHEMA = f"{schemas.CAPTURES}, raw_line string, record_id string, verdict string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._log = spark, CommitLog(spark, root)
+
+    def load(self, landed_path: str) -> None:
+        """Add the records that are not yet in the store or the quarantine, each once."""
+        reader = self._spark.read.schema(f"{schemas.CAPTURES}, raw_line string")
+        landed = reader.json(landed_path, columnNameOfCorruptRecord="raw_line")
+        known = self._read(*KINDS, _QUARANTINE).select("record_id")
+        fresh = (
+            landed.withColumn("record_id", _record_id())
+            .dropDuplicates(["record_id"])
+            .join(known, "record_id", "left_anti")
+            .withColumn("verdict", _verdict())
+            .withColumn("shelf", F.when(F.col("verdict") == STORED, F.col("kind")).otherwise(_QUARANTINE))
+        )
+        with self._log.commit() as write:
+            write("captures", fresh, partition_by=["shelf"])
+
+    def read(self, *kinds: str) -> DataFrame:
+        """The valid captures of the given kinds, by default all."""
+        return self._read(*(kinds or KINDS)).drop("record_id", "raw_line", "verdict")
+
+    def quarantine(self) -> DataFrame:
+        """The invalid records with the reason in ``verdict``; a line that was unreadable is in ``raw_line``."""
+        return self._read(_QUARANTINE).drop("record_id")
+
+    def _read(self, *shelves: str) -> DataFrame:
+        return self._log.read(f"captures/shelf={{{','.join(shelves)}}}", self._SCHEMA)

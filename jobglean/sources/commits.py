@@ -1,0 +1,94 @@
+"""Parquet tables that change in all-or-nothing steps.
+
+Each step writes into a new numbered folder and then creates a marker file; readers see only folders with
+a marker. A job that dies halfway therefore leaves the earlier state readable, on any file system and
+without renaming or deleting anything. There must be one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.sources import files
+
+_MARKER = "_COMMITTED"
+_CHANGE, _SNAPSHOT = "change", "snapshot"
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a new folder and return them as read from it."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class CommitLog:
+    """A sequence of commits, each holding named tables. A *snapshot* commit supersedes all before it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def commits(self) -> list[str]:
+        """The folders of all finished commits, oldest first."""
+        return [marker.removesuffix(f"/{_MARKER}") for marker in files.matching(self.spark, f"{self.root}/*/{_MARKER}")]
+
+    def current(self) -> list[str]:
+        """The commits from the latest snapshot on. Older folders may be cleared by a retention job."""
+        commits = self.commits()
+        snapshots = [index for index, folder in enumerate(commits) if folder.endswith(_SNAPSHOT)]
+        return commits[max(snapshots, default=0) :]
+
+    def next_number(self) -> int:
+        return max((int(folder.rpartition("/")[2].partition("-")[0]) for folder in self.commits()), default=0) + 1
+
+    @contextmanager
+    def commit(self, snapshot: bool = False) -> Iterator[Callable[..., DataFrame]]:
+        """Yield ``write(table, rows)``, which returns the rows as stored. They show once the block ends."""
+        folder = f"{self.root}/{self.next_number():010d}-{uuid.uuid4().hex}-{_SNAPSHOT if snapshot else _CHANGE}"
+        yield lambda table, rows, partition_by=(): write_parquet(rows, f"{folder}/{table}", partition_by)
+        files.create_marker(self.spark, f"{folder}/{_MARKER}")
+
+    def read(self, table: str, schema: str, commits: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table, whose name may be a glob pattern, in the given or else the current commits."""
+        wanted = tuple(f"{folder}/" for folder in (self.current() if commits is None else commits))
+        paths = files.matching(self.spark, f"{self.root}/*/{table}")
+        return self.spark.read.schema(schema).parquet(*(path for path in paths if path.startswith(wanted)))
+
+
+class KeyedTable:
+    """A stored table with one row per key, in which the row written last counts.
+
+    An upsert writes only its own rows, so its cost does not grow with the table. Reading merges them in,
+    and after ``max_changes`` upserts they are folded into a new snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], max_changes: int = 32):
+        self._log = CommitLog(spark, root)
+        self._schema, self._keys, self._max_changes = schema, list(keys), max_changes
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows, which must have distinct keys. Doing so twice is harmless."""
+        self._write(rows, snapshot=False)
+        if len(self._log.current()) > self._max_changes:
+            self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make rows, which may be derived from this table, its whole content; return them as stored."""
+        return self._write(rows, snapshot=True)
+
+    def read(self, *columns: str) -> DataFrame:
+        """The keys with the given columns, by default all."""
+        commits = self._log.current()
+        stored = self._log.read("rows", f"{self._schema}, commit_no bigint", commits)
+        columns = columns or stored.drop("commit_no", *self._keys).columns
+        if len(commits) < 2:
+            return stored.select(*self._keys, *columns)
+        latest = stored.groupBy(*self._keys).agg(F.max_by(F.struct(*columns), "commit_no").alias("latest"))
+        return latest.select(*self._keys, "latest.*")
+
+    def _write(self, rows: DataFrame, snapshot: bool) -> DataFrame:
+        numbered = rows.withColumn("commit_no", F.lit(self._log.next_number()).cast("bigint"))
+        with self._log.commit(snapshot) as write:
+            return write("rows", numbered).drop("commit_no")

@@ -1,0 +1,35 @@
+"""Jobs as UTF-8 JSON Lines, with null fields written out and dates as ``YYYY-MM-DD``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean import schemas
+from jobglean.sources import files
+
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "lineSep": "\n"}
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).json([path] if files.exists(spark, path) else [])
+
+
+def write_jobs(jobs: DataFrame, path: str) -> None:
+    """Replace the folder's content by the jobs' eight fields, unless there are no jobs.
+
+    The jobs are read twice, so pass ones that are stored or materialized.
+    """
+    if not jobs.isEmpty():
+        jobs.select(*schemas.JOB_FIELDS).write.options(**_WRITE_OPTIONS).json(path, mode="overwrite")
+
+
+def read_jobs(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, schemas.JOB)
+
+
+def export_runs(archive: DataFrame, path: str) -> None:
+    """Write archived jobs into one folder per ``run_date``, replacing only the runs that they hold."""
+    writer = archive.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
+    writer.partitionBy("run_date").json(path, mode="overwrite")
+
+
+def read_exported_runs(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, schemas.JOB_ARCHIVE).selectExpr("archive_id", "run_date", "* EXCEPT (archive_id, run_date)")

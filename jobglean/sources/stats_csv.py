@@ -1,0 +1,39 @@
+"""The statistics history: an append-only folder of UTF-8 CSV files, all columns text."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.functions.text import or_empty
+from jobglean.schemas import STATS_FIELDS
+from jobglean.sources import files
+
+HEADER = ("site_url", "timestamp", "status", "total_jobs_scraped", "endpoint_used", "error_message")
+
+# RFC 4180 quoting, with white space left alone.
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def with_logged_at(site_stats: DataFrame) -> DataFrame:
+    """Stamp rows with the current UTC time. It is a literal, so a retried task writes the same."""
+    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    return site_stats.withColumn("logged_at", F.lit(now.isoformat(timespec="microseconds")))
+
+
+def append_stats(entries: DataFrame, path: str) -> None:
+    """Add entries as new files; null becomes empty. Header lines that strayed into the data are left out."""
+    texts = entries.select(*(or_empty(F.col(name).cast("string")) for name in STATS_FIELDS)).toDF(*HEADER)
+    texts.where("site_url != 'site_url'").write.options(**_DIALECT).csv(path, mode="append")
+
+
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    """The whole history, with the time in ``logged_at``. A missing history is empty."""
+    reader = spark.read.schema(", ".join(f"{name} string" for name in HEADER)).options(multiLine="true", **_DIALECT)
+    return reader.csv([path] if files.exists(spark, path) else []).toDF(*STATS_FIELDS).fillna("")

@@ -1,0 +1,39 @@
+"""Parquet tables with declared schemas, stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean import schemas
+from jobglean.sources import files
+
+# Spark makes no input split below 4 MB, so a table with less than this per core leaves most cores idle.
+_MIN_BYTES_PER_CORE = 2 * 1024 * 1024
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows cost more to parse than to move.
+
+    A table too small to give every core a split is spread by its id column. Large ones are not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if files.total_bytes(spark, table_path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE:
+        return table.repartition(cores, table.columns[0])
+    return table
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder or match a glob pattern, oldest first."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a table. Its path is given as a pattern because a file stream refuses a plain file."""
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), schemas.TABLES[name])

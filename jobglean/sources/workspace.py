@@ -1,0 +1,32 @@
+"""Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="jobglean-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/jobglean-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows now and cut their lineage, for results that are read twice or feed a loop."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
