@@ -1,0 +1 @@
+"""Models trained with Spark MLlib for what fixed keyword rules get wrong."""

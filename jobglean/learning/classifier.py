@@ -1,0 +1,54 @@
+"""A linear classifier over rows that are described by a column of ``tokens``."""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.sources.workspace import materialize
+
+# Tokens are hashed, so a model has this many weights per class however large the vocabulary grows.
+_FEATURES = 2**14
+_PRIOR_WEIGHT = 1e-3
+
+
+def prefixed(prefix: str, tokens: Column) -> Column:
+    """Tell tokens of one origin apart from equal ones of another."""
+    return F.transform(tokens, lambda token: F.concat(F.lit(f"{prefix}:"), token))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True).transform(rows)
+
+
+def train(examples: DataFrame, classes: int, model_path: str, balanced: bool = False) -> LogisticRegressionModel:
+    """Fit a model to ``(tokens, label)``, with labels counted from 0, and save it in a new folder.
+
+    With ``balanced`` every class weighs the same however rare it is. Equal examples are merged into one
+    weighted row, and each class gets a tiny prior, so that even a class without examples is known.
+    """
+    merged = materialize(examples.groupBy("tokens", "label").agg(F.count("*").cast("double").alias("weight")))
+    if balanced:
+        totals = dict(merged.groupBy("label").sum("weight").collect())
+        scale = [sum(totals.values()) / totals.get(label, 1) for label in range(classes)]
+        merged = merged.withColumn("weight", F.col("weight") * F.get(F.lit(scale), "label"))
+    priors = examples.sparkSession.range(classes, numPartitions=1).selectExpr(
+        "array()::array<string> AS tokens", "int(id) AS label", f"double({_PRIOR_WEIGHT}) AS weight"
+    )
+    learner = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+    model = learner.fit(_with_features(merged.unionByName(priors)))
+    model.save(model_path)
+    return model
+
+
+def load(model_path: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(model_path)
+
+
+def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add ``probabilities``, an array indexed by label, and the most likely ``label``."""
+    scored = model.transform(_with_features(rows))
+    return scored.select(
+        *rows.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int").alias("label")
+    )

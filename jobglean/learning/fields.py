@@ -1,0 +1,97 @@
+"""Recognize a posting's fields by what their keys and values look like, also under unknown spellings."""
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions import jsonval
+from jobglean.functions.core import bind, built_once, literals
+from jobglean.functions.fields import FIELD_SPELLINGS
+from jobglean.functions.text import is_filled, or_empty
+from jobglean.learning import classifier
+from jobglean.operators.groups import with_computed
+
+FIELDS = tuple(FIELD_SPELLINGS)
+LABELS = (*FIELDS, "other")
+
+# Values longer than this are prose, which its length and markup describe better than its words do.
+_PROSE_LENGTH = 120
+
+
+@built_once
+def _key_tokens(key_name: str) -> Column:
+    words = F.split(F.lower(F.regexp_replace(key_name, r"(?<=\p{Ll})(?=\p{Lu})", " ")), r"\P{L}+")
+    fragments = F.regexp_extract_all(F.lower(key_name), F.lit(r"(?=(\p{L}{4}))"), 1)
+    return F.concat(
+        classifier.prefixed("key", F.array(key_name)),
+        classifier.prefixed("key word", words),
+        classifier.prefixed("key part", fragments),
+    )
+
+
+@built_once
+def _value_tokens(value: str) -> Column:
+    """Type, size, words and shape of a value. Digits are all alike, so most ids and dates give equal tokens."""
+
+    def describe(text: Column) -> Column:
+        shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), r"\d+", "9")
+        words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\b\p{L}+\b|[^\w\s]"), 0))
+        return F.concat(
+            F.array(
+                F.concat(F.lit("type:"), jsonval.type_name(F.col(value))),
+                F.concat(F.lit("size:"), F.floor(3 * F.log2(F.length(text) + 1)).cast("string")),
+            ),
+            F.when(F.length(text) <= _PROSE_LENGTH, F.array_append(words, F.concat(F.lit("shape:"), shape))).otherwise(
+                F.array(F.when(text.contains(" "), "long:prose").otherwise("long:word"))
+            ),
+        )
+
+    return bind(or_empty(jsonval.as_text(F.col(value))), describe)
+
+
+def _with_tokens(examples: DataFrame) -> DataFrame:
+    valued = with_computed(examples, "value", jsonval.read_document("value_json")["value"])
+    return valued.withColumn("tokens", F.concat(_key_tokens("key_name"), _value_tokens("value")))
+
+
+def train_field_classifier(examples: DataFrame, model_path: str) -> LogisticRegressionModel:
+    """Learn from the labelled ``(key_name, value_json)`` examples that are not held out, and save the model."""
+    labelled = examples.where(~F.col("held_out") & F.col("label").isin(*LABELS))
+    index = (F.array_position(literals(LABELS), F.col("label")) - 1).cast("int")
+    return classifier.train(_with_tokens(labelled).select("tokens", index.alias("label")), len(LABELS), model_path)
+
+
+def classify_fields(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``(example_id, predicted)``: the canonical field of each key and value, or "other"."""
+    scored = classifier.with_probabilities(_with_tokens(examples).select("example_id", "tokens"), model)
+    return scored.select("example_id", F.get(literals(LABELS), "label").alias("predicted"))
+
+
+def site_mappings(raw_postings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``(site_url, field, key_name)``: the key that each site uses for each field, null if it has none.
+
+    Every value votes with its probabilities. A key stands for the label with most of its votes, and a field
+    goes to the key with the most votes among those that stand for it, so no key serves two fields.
+    """
+    postings = with_computed(raw_postings.where(is_filled("site_url")), "members", jsonval.read_object("payload"))
+    alike = (
+        postings.where("members IS NOT NULL")
+        .select("site_url", F.explode_outer("members").alias("key_name", "value"))
+        .groupBy("site_url", "key_name", _value_tokens("value").alias("value_tokens"))
+        .count()
+        .withColumn("tokens", F.coalesce(F.concat(_key_tokens("key_name"), "value_tokens"), F.array()))
+    )
+    votes = F.array(*(F.expr(f"sum(count * probabilities[{label}])") for label in range(len(LABELS))))
+    best_keys = (
+        F.max_by("key_name", F.when(F.col("label") == label, F.struct("support", "key_name"))).alias(field)
+        for label, field in enumerate(FIELDS)
+    )
+    return (
+        classifier.with_probabilities(alike, model)
+        .groupBy("site_url", "key_name")
+        .agg(votes.alias("votes"))
+        .selectExpr("*", "round(array_max(votes), 6) AS support", "array_position(votes, array_max(votes)) - 1 AS label")
+        .groupBy("site_url")
+        .agg(*best_keys)
+        .unpivot("site_url", list(FIELDS), "field", "key_name")
+    )

@@ -1,0 +1,36 @@
+"""Tell genuine responses from look-alikes: job listings from other JSON, adverts from "job gone" pages."""
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions.core import built_once
+from jobglean.functions.text import byte_length, or_empty
+from jobglean.learning import classifier
+from jobglean.operators.responses import of_kind, successful, without_copies
+
+
+@built_once
+def _tokens() -> Column:
+    """The distinct words of the whole body, markup and keys included, with its opening, size and media type."""
+    body = F.lower(or_empty("body"))
+    traits = F.array(
+        F.concat(F.lit("opens:"), F.regexp_extract(body, r"\A\W?\W?", 0)),
+        F.concat(F.lit("size:"), F.floor(F.log2(byte_length("body") + 1)).cast("string")),
+        F.concat(F.lit("type:"), F.substring_index(F.lower(or_empty("content_type")), ";", 1)),
+    )
+    return F.concat(F.array_distinct(F.regexp_extract_all(body, F.lit(r"\p{L}{2,}"), 0)), traits).alias("tokens")
+
+
+def train_detector(captures: DataFrame, labels: DataFrame, kind: str, model_path: str) -> LogisticRegressionModel:
+    """Learn ``genuine`` from the captures of a kind whose label is not held out, and save the model."""
+    verdicts = labels.where("NOT held_out").selectExpr("capture_id", "int(genuine) AS label")
+    labelled = without_copies(of_kind(captures, kind).join(verdicts, "capture_id"))
+    return classifier.train(labelled.select(_tokens(), "label"), 2, model_path, balanced=True)
+
+
+def score_responses(captures: DataFrame, kind: str, model: LogisticRegressionModel) -> DataFrame:
+    """``(capture_id, score, predicted)`` for each successful capture of a kind; high scores are genuine."""
+    scored = classifier.with_probabilities(successful(captures, kind).select("capture_id", _tokens()), model)
+    scores = scored.selectExpr("capture_id", "round(probabilities[1], 6) AS score")
+    return without_copies(scores).withColumn("predicted", F.col("score") >= 0.5)

@@ -1,0 +1,35 @@
+"""The stored endpoint of each site, which spares later crawls their probes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.sources.commits import KeyedTable
+
+
+class EndpointCache:
+    """One row per ``site_url``; ``endpoint`` is null for a site that lost it in the latest refresh."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = KeyedTable(spark, root, "site_url string, endpoint string", ["site_url"])
+
+    def initialize(self, endpoints: DataFrame) -> None:
+        self._table.replace(endpoints.select("site_url", "endpoint"))
+
+    def refresh(self, detected: DataFrame) -> DataFrame:
+        """Merge the result of ``detect_endpoints`` and return ``(site_url, old_endpoint, endpoint, change)``.
+
+        A site that was not on the list keeps its endpoint, since nothing is known against it.
+        """
+        cached = self.read().where("endpoint IS NOT NULL").withColumnRenamed("endpoint", "old_endpoint")
+        change = """CASE WHEN listed IS NULL THEN 'unlisted'
+                         WHEN old_endpoint IS NULL THEN 'new'
+                         WHEN url IS NULL THEN 'lost'
+                         WHEN url = old_endpoint THEN 'same'
+                         ELSE 'moved' END AS change"""
+        return self._table.replace(
+            cached.join(detected.selectExpr("site_url", "url", "true AS listed"), "site_url", "full")
+            .where("old_endpoint IS NOT NULL OR url IS NOT NULL")
+            .selectExpr("site_url", "old_endpoint", "if(listed, url, old_endpoint) AS endpoint", change)
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read()

@@ -1,0 +1,50 @@
+"""Deduplication across runs, with a seen set that is stored between them."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.operators.dedup import deduplicate, with_dedup_key
+from jobglean.sources.commits import CommitLog, write_parquet
+from jobglean.sources.workspace import new_folder
+
+
+def batches_in_order(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each ``batch_no`` in turn. They are computed once, and each batch reads only its own files."""
+    stored = write_parquet(rows, new_folder(rows.sparkSession, "batches"), partition_by=["batch_no"])
+    for (batch_no,) in sorted(stored.select("batch_no").distinct().collect()):
+        yield stored.where(F.col("batch_no") == batch_no)
+
+
+class IncrementalDeduplicator:
+    """Passes on each job once. A batch's new jobs and their keys are stored in one commit.
+
+    ``schema`` declares the columns of the jobs that are handed in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self._log, self._schema = CommitLog(spark, root), schema
+
+    def remember(self, jobs: DataFrame) -> None:
+        """Count jobs as seen without passing them on."""
+        with self._log.commit() as write:
+            write("remembered", with_dedup_key(jobs).select("dedup_key").distinct())
+
+    def process(self, jobs: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Append to the output, and return, the first row by ``order`` of each job that is not yet seen."""
+        with self._log.commit() as write:
+            return write("passed", deduplicate(jobs, order).join(self.seen_keys(), "dedup_key", "left_anti"))
+
+    def reset(self) -> None:
+        """Empty the seen set. What was passed on stays in the output."""
+        with self._log.commit(snapshot=True):
+            pass
+
+    def seen_keys(self) -> DataFrame:
+        """The keys remembered or passed on since the last reset; only that column of the files is read."""
+        return self._log.read("{remembered,passed}", "dedup_key string")
+
+    def output(self) -> DataFrame:
+        """Everything that was ever passed on."""
+        return self._log.read("passed", f"dedup_key string, {self._schema}", self._log.commits())

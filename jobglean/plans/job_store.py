@@ -1,0 +1,35 @@
+"""The table that holds the current record of every job."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.operators.dedup import deduplicate
+from jobglean.sources.commits import KeyedTable
+
+STORED_FIELDS = ("source_site", "job_id", "title", "location", "apply_url", "description_html", "date_posted")
+_SCHEMA = (
+    "dedup_key string, source_site string, job_id string, title string, location string, apply_url string, "
+    "description_html string, date_posted date, last_batch int, origin string"
+)
+
+
+class JobStore:
+    """One row per ``dedup_key``. ``origin`` is archive, inserted (by a batch) or updated (in both)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = KeyedTable(spark, root, _SCHEMA, ["dedup_key"])
+
+    def initialize(self, archive: DataFrame) -> None:
+        """Start from each archived job's first row in the latest run that saw it."""
+        dated = archive.withColumn("age", -F.unix_date("run_date"))
+        latest = deduplicate(dated, ["age", "archive_id"])
+        self._table.replace(latest.selectExpr("dedup_key", *STORED_FIELDS, "int(NULL) AS last_batch", "'archive' AS origin"))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert or wholly replace each job by its first normalized posting in the batch; nothing is deleted."""
+        merged = deduplicate(batch, ["posting_id"]).join(self._table.read("origin"), "dedup_key", "left")
+        origin = "if(origin IN ('archive', 'updated'), 'updated', 'inserted') AS origin"
+        self._table.upsert(merged.selectExpr("dedup_key", *STORED_FIELDS, "batch_no AS last_batch", origin))
+
+    def read(self) -> DataFrame:
+        return self._table.read()

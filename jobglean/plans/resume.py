@@ -1,0 +1,71 @@
+"""A full run in steps, which can be stopped anywhere and started again without losing or doubling work."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean import schemas
+from jobglean.plans.harvest import EmptySiteListError, Harvest
+from jobglean.sources.commits import CommitLog
+from jobglean.sources.stats_csv import with_logged_at
+
+DEFAULT_SITES_PER_STEP = 1_000_000
+# Steps of up to this many sites broadcast an 8-byte hash per site, to skip other sites' bodies unparsed.
+_MAX_BROADCAST_SITES = 2_000_000
+
+_SITES = "site_ord bigint, site_url string"
+_JOBS = f"dedup_key string, site_ord bigint, page_no int, item_no int, {schemas.JOB}"
+_STATS = (
+    f"{_SITES}, logged_at string, status string, total_jobs_scraped bigint, endpoint_used string, "
+    "error_message string"
+)
+
+
+class ResumableHarvest:
+    """A run whose whole state is in one folder: its site list, then one commit per finished step.
+
+    A step stores its jobs and its statistics together. The jobs' keys are the seen set of later steps and
+    the statistics name the finished sites, so these can never disagree.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._log = CommitLog(spark, root)
+
+    def start(self, sites: DataFrame) -> None:
+        """Store the site list. A run that has already started keeps the list it has."""
+        if not self._log.commits():
+            with self._log.commit() as write:
+                if write("sites", sites).isEmpty():
+                    raise EmptySiteListError("The site list is empty.")
+
+    def run(
+        self, captures: DataFrame, sites_per_step: int = DEFAULT_SITES_PER_STEP, max_steps: int | None = None, **options
+    ) -> int:
+        """Harvest the unfinished sites in list order and return the number of steps taken.
+
+        ``options`` are further attributes of ``Harvest``.
+        """
+        sites = self.sites()
+        firsts = range(self.site_stats().count() + 1, sites.count() + 1, sites_per_step)[:max_steps]
+        for first in firsts:
+            step_sites, step_captures = sites.where(F.col("site_ord").between(first, first + sites_per_step - 1)), captures
+            if sites_per_step <= _MAX_BROADCAST_SITES:
+                hashes = F.broadcast(step_sites.select(F.xxhash64("site_url").alias("site_hash")))
+                step_captures = captures.join(hashes, F.xxhash64("site_url") == F.col("site_hash"), "left_semi")
+            harvest = Harvest(step_sites, step_captures, seen_keys=self.seen_keys(), **options)
+            with self._log.commit() as write:
+                write("jobs", harvest.jobs)
+                write("site_stats", with_logged_at(harvest.site_stats))
+        return len(firsts)
+
+    def sites(self) -> DataFrame:
+        return self._log.read("sites", _SITES)
+
+    def jobs(self) -> DataFrame:
+        return self._log.read("jobs", _JOBS)
+
+    def seen_keys(self) -> DataFrame:
+        return self.jobs().select("dedup_key")
+
+    def site_stats(self) -> DataFrame:
+        """One row for each finished listing."""
+        return self._log.read("site_stats", _STATS)

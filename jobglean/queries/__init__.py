@@ -1,0 +1,5 @@
+"""Ready-made jobs over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+
+Those that store output or state do so in a new folder below ``spark.checkpoint.dir``. To choose the place
+yourself, call the plan, streaming job or source that they wrap.
+"""

@@ -1,0 +1,46 @@
+"""Analyses of the jobs that earlier runs saved."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import history, identity
+from jobglean.queries import inputs
+
+
+def job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs added, removed or changed between each site's consecutive runs."""
+    return history.job_changes(inputs.archive(spark, data_dir))
+
+
+def job_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version history of every job, with the dates between which each version was current."""
+    return history.job_versions(inputs.archive(spark, data_dir))
+
+
+def job_open_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long jobs stay listed and when they are posted again."""
+    return history.open_spells(inputs.archive(spark, data_dir))
+
+
+def weekly_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's new jobs per week, with a running total."""
+    return history.weekly_new_jobs(inputs.archive(spark, data_dir))
+
+
+def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where deduplication merges postings that carry different job ids."""
+    return identity.dedup_collisions(inputs.archive(spark, data_dir))
+
+
+def cross_site_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs with the same title and location on several sites."""
+    return identity.cross_site_duplicates(inputs.archive(spark, data_dir))
+
+
+def job_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cluster per vacancy, traced through retitling, new ids and sister sites."""
+    return identity.identity_clusters(inputs.archive(spark, data_dir))
+
+
+def top_titles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most advertised job titles in each location."""
+    return identity.top_titles_by_location(inputs.archive(spark, data_dir))

@@ -1,0 +1,59 @@
+"""Removing repeated jobs, within a table and from batch to batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import dedup
+from jobglean.operators.normalize import normalize_postings
+from jobglean.plans.incremental import IncrementalDeduplicator, batches_in_order
+from jobglean.plans.job_store import STORED_FIELDS, JobStore
+from jobglean.queries import inputs
+from jobglean.sources.workspace import new_folder
+
+
+def _jobs(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    ids = ("posting_id", "batch_no")
+    return normalize_postings(inputs.raw_postings(spark, data_dir), keep=ids).select(*ids, *fields)
+
+
+def normalize_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first posting of each job, normalized."""
+    return dedup.normalize_and_deduplicate(inputs.raw_postings(spark, data_dir))
+
+
+def dedup_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first payload of each job, judged before normalization by what the payload itself says."""
+    return dedup.deduplicate_raw(inputs.raw_postings(spark, data_dir))
+
+
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings deduplication keeps and removes, per site and batch."""
+    return dedup.duplicate_counts(_jobs(spark, data_dir, "source_site", "title", "location"))
+
+
+def dedup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that neither the archive nor an earlier batch has, passed on batch by batch."""
+    jobs = _jobs(spark, data_dir, "source_site", "job_id", "title", "location")
+    deduplicator = IncrementalDeduplicator(spark, new_folder(spark, "seen"), jobs.schema.toDDL())
+    deduplicator.remember(inputs.archive(spark, data_dir))
+    for batch in batches_in_order(jobs):
+        deduplicator.process(batch, ["posting_id"])
+    return deduplicator.output()
+
+
+def dedup_with_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete snapshot of the jobs of each batch, from resetting the seen set before it."""
+    jobs = _jobs(spark, data_dir, "source_site", "title", "location")
+    deduplicator = IncrementalDeduplicator(spark, new_folder(spark, "seen"), jobs.schema.toDDL())
+    for batch in batches_in_order(jobs):
+        deduplicator.reset()
+        deduplicator.process(batch, ["posting_id"])
+    return deduplicator.output().select("batch_no", "dedup_key", "posting_id", "source_site", "title", "location")
+
+
+def upsert_job_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every job, after merging each batch into a store started from the archive."""
+    store = JobStore(spark, new_folder(spark, "job-store"))
+    store.initialize(inputs.archive(spark, data_dir))
+    for batch in batches_in_order(_jobs(spark, data_dir, *STORED_FIELDS)):
+        store.merge(batch)
+    return store.read()

@@ -1,0 +1,69 @@
+"""Detail pages: finding them, reading them and what they are worth."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.functions.text import is_filled
+from jobglean.operators import adverts, enrichment
+from jobglean.queries import inputs
+from jobglean.sources.tables import read_table
+
+
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.posting_links(inputs.raw_postings(spark, data_dir))
+
+
+def posting_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and the absolute address by which each posting's detail page can be found."""
+    links = _links(spark, data_dir).where(is_filled("site_url"))
+    return links.select("posting_id", "link_id", "link", "link_url")
+
+
+def detail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses at which each posting's detail may be found, in order of preference."""
+    return enrichment.detail_candidates(_links(spark, data_dir))
+
+
+def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's first candidate address that gave a usable response."""
+    details = adverts.usable_details(inputs.captures(spark, data_dir))
+    return enrichment.match_details(_links(spark, data_dir), details, ["posting_id"])
+
+
+def detail_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description and application address in each JSON detail response."""
+    return adverts.json_fields(inputs.captures(spark, data_dir))
+
+
+def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job description cut out of each HTML detail page."""
+    return adverts.html_descriptions(inputs.captures(spark, data_dir))
+
+
+def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application link on each HTML detail page."""
+    return adverts.html_application_urls(inputs.captures(spark, data_dir))
+
+
+def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting with the full description and application address from its detail page, if any."""
+    return enrichment.enrich_postings(inputs.raw_postings(spark, data_dir), inputs.captures(spark, data_dir))
+
+
+def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What detail pages add on each site, to decide where they are worth their requests."""
+    return enrichment.enrichment_gain(inputs.raw_postings(spark, data_dir), inputs.captures(spark, data_dir))
+
+
+def detail_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail addresses to fetch next for postings that still lack one, each address once."""
+    return enrichment.detail_frontier(_links(spark, data_dir), inputs.captures(spark, data_dir))
+
+
+def detail_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which address pattern works on each site, so that later crawls can try it first."""
+    return enrichment.pattern_yield(_links(spark, data_dir), inputs.captures(spark, data_dir))
+
+
+def placeholder_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical bodies at many detail addresses of a site: error pages served with a success status."""
+    return adverts.placeholder_pages(read_table(spark, data_dir, "captures"))

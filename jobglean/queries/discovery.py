@@ -1,0 +1,99 @@
+"""From the site list to the endpoint that serves each site's jobs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import endpoints, health, hints, responses, sites
+from jobglean.plans.endpoint_cache import EndpointCache
+from jobglean.queries import inputs
+from jobglean.sources.workspace import new_folder
+
+
+def load_site_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that a run will harvest, numbered in list order."""
+    return inputs.listed_sites(spark, data_dir)
+
+
+def rejected_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the site list that are neither comments nor addresses, so that someone can mend them."""
+    return sites.rejected_lines(inputs.site_lines(spark, data_dir))
+
+
+def site_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that are listed more than once, in any spelling, and would be harvested twice."""
+    return sites.spelling_groups(inputs.site_lines(spark, data_dir))
+
+
+def admit_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each captured response can be used, and whether as JSON or HTML."""
+    return responses.admit_responses(inputs.captures(spark, data_dir))
+
+
+def inline_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inline scripts of each site's home page, in document order."""
+    return hints.inline_scripts(inputs.captures(spark, data_dir))
+
+
+def script_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configuration objects in home page scripts, with their endpoints and page size."""
+    return hints.script_configs(inputs.captures(spark, data_dir))
+
+
+def script_loose_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoints and page sizes assigned anywhere in home page scripts."""
+    return hints.script_loose_hints(inputs.captures(spark, data_dir))
+
+
+def site_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a site's scripts say, as one ordered list of endpoints and one page size."""
+    return hints.site_hints(inputs.captures(spark, data_dir))
+
+
+def probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six endpoint probes of each listed site, hinted ones first, with their parameters."""
+    return inputs.probe_plan(spark, data_dir)
+
+
+def probe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each probe response looks like a job listing, with its keys and paging style."""
+    return endpoints.probe_profiles(inputs.captures(spark, data_dir))
+
+
+def probe_heuristic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted probes whose verdict or paging style rests only on loose substring matches."""
+    return endpoints.heuristic_audit(inputs.captures(spark, data_dir))
+
+
+def probe_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next probe to send for each site whose detection is not yet settled."""
+    return endpoints.probe_frontier(inputs.probe_trials(spark, data_dir))
+
+
+def detect_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed site's working search endpoint, with its paging style and response keys."""
+    return inputs.detected_endpoints(spark, data_dir).selectExpr(
+        "site_url",
+        "try_order",
+        "method",
+        "url AS endpoint",
+        "capture_id",
+        "pagination_type",
+        "schema_keys",
+        "job_fields",
+    )
+
+
+def detect_endpoints_without_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoints found with script inspection off, and what the hints would have changed."""
+    return endpoints.hint_effect(inputs.probe_trials(spark, data_dir))
+
+
+def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many sites each endpoint template was tried, answered, accepted and chosen."""
+    return endpoints.template_coverage(inputs.probe_trials(spark, data_dir))
+
+
+def refresh_endpoint_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge fresh detections into a cache started from the history; shows who moved or lost an endpoint."""
+    cache = EndpointCache(spark, new_folder(spark, "endpoint-cache"))
+    cache.initialize(health.last_endpoints(inputs.log_entries(spark, data_dir)))
+    return cache.refresh(inputs.detected_endpoints(spark, data_dir))

@@ -1,0 +1,35 @@
+"""Approximate answers from small summaries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import sketches
+from jobglean.operators.dedup import with_dedup_key
+from jobglean.operators.normalize import normalize_postings
+from jobglean.queries import inputs
+from jobglean.sources.commits import write_parquet
+from jobglean.sources.tables import read_table
+from jobglean.sources.workspace import new_folder
+
+
+def approx_distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique jobs per run and over all runs so far, from one stored summary per run."""
+    stored = write_parquet(sketches.run_sketches(inputs.archive(spark, data_dir)), new_folder(spark, "run-sketches"))
+    return sketches.distinct_job_estimates(stored)
+
+
+def approx_body_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme response sizes per kind of request, for storage and timeout planning."""
+    return sketches.body_size_quantiles(read_table(spark, data_dir, "captures"))
+
+
+def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent job titles over all sites, found in bounded memory."""
+    return sketches.frequent_titles(normalize_postings(inputs.raw_postings(spark, data_dir)))
+
+
+def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New postings screened against a stored filter of all archived jobs, which never misses a known one."""
+    seen_filter = sketches.build_seen_filter(with_dedup_key(inputs.archive(spark, data_dir)))
+    stored = write_parquet(seen_filter, new_folder(spark, "seen-filter"))
+    postings = with_dedup_key(normalize_postings(inputs.raw_postings(spark, data_dir)))
+    return sketches.screen(postings.select("posting_id", "dedup_key"), stored)

@@ -1,0 +1,51 @@
+"""The full run."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators.groups import join_lookup
+from jobglean.plans.harvest import STATS_FOLDER, Harvest, run_harvest
+from jobglean.plans.resume import ResumableHarvest
+from jobglean.queries import inputs
+from jobglean.sources.stats_csv import append_stats, with_logged_at
+from jobglean.sources.workspace import materialize, new_folder
+
+
+def harvest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique, enriched, normalized jobs of all listed sites, saved as JSON with per-site statistics."""
+    sites, captures = inputs.listed_sites(spark, data_dir), inputs.captures(spark, data_dir)
+    return run_harvest(sites, captures, new_folder(spark, "harvest")).jobs
+
+
+def harvest_jobs_list_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run without detail pages: jobs as their list entries describe them."""
+    sites, captures = inputs.listed_sites(spark, data_dir), inputs.captures(spark, data_dir)
+    return run_harvest(sites, captures, new_folder(spark, "harvest"), enrich=False).jobs
+
+
+def harvest_site_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's outcome, endpoint and number of unique jobs, also appended to the statistics history."""
+    sites = materialize(inputs.listed_sites(spark, data_dir))
+    site_stats = materialize(Harvest(sites, inputs.captures(spark, data_dir), enrich=False).site_stats)
+    append_stats(with_logged_at(site_stats), new_folder(spark, STATS_FOLDER))
+    return site_stats
+
+
+def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites processed and failed, postings collected, duplicates removed and unique jobs of a run."""
+    sites = materialize(inputs.listed_sites(spark, data_dir))
+    return Harvest(sites, inputs.captures(spark, data_dir), enrich=False).summary
+
+
+def harvest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored jobs, with their site's total, of a run that is stopped halfway and started again."""
+    folder, captures = new_folder(spark, "resumable"), inputs.captures(spark, data_dir)
+    interrupted = ResumableHarvest(spark, folder)
+    interrupted.start(inputs.listed_sites(spark, data_dir))
+    interrupted.run(captures, sites_per_step=max(interrupted.sites().count() // 2, 1), max_steps=1)
+
+    restarted = ResumableHarvest(spark, folder)
+    restarted.run(captures)
+    totals = restarted.site_stats().selectExpr("site_ord", "total_jobs_scraped AS site_total")
+    return join_lookup(restarted.jobs(), totals, ["site_ord"]).select(
+        "dedup_key", "site_ord", "source_site", "job_id", "title", "location", "apply_url", "site_total"
+    )

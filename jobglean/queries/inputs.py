@@ -1,0 +1,43 @@
+"""The input tables as the queries use them: those with markup or JSON are read for parsing."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import endpoints, health, hints, sites
+from jobglean.sources.tables import read_for_parsing, read_table
+
+
+def captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "captures")
+
+
+def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_postings")
+
+
+def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_archive")
+
+
+def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "site_lines")
+
+
+def listed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites.listed_sites(site_lines(spark, data_dir))
+
+
+def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.valid_entries(read_table(spark, data_dir, "stats_log"))
+
+
+def probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = sites.distinct_sites(site_lines(spark, data_dir))
+    return endpoints.probe_plan(listed, hints.site_hints(captures(spark, data_dir)))
+
+
+def probe_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return endpoints.probe_trials(probe_plan(spark, data_dir), captures(spark, data_dir))
+
+
+def detected_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return endpoints.detect_endpoints(probe_trials(spark, data_dir))

@@ -1,0 +1,72 @@
+"""From list responses to the postings on them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.functions import fields, jsonval
+from jobglean.functions.listings import CURSOR_BASED, OFFSET_BASED, PAGE_BASED
+from jobglean.operators import pages, pagination
+from jobglean.operators.responses import ENDPOINT
+from jobglean.queries import inputs
+from jobglean.sources.workspace import materialize
+
+
+def _described(postings: DataFrame) -> DataFrame:
+    texts = {field: fields.field_value("posting", field) for field in ("job_id", "title")}
+    return postings.withColumns({**texts, "job_json": jsonval.as_json(F.col("item"))})
+
+
+def _collected(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
+    return pages.page_postings(pagination.walk_endpoints(endpoints, captures), captures)
+
+
+def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings on every list response, one by one."""
+    postings = _described(pages.all_postings(inputs.captures(spark, data_dir)))
+    return postings.select("capture_id", "item_no", "array_key", "job_id", "title", "job_json")
+
+
+def list_page_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items each list response holds, and whether and how its list goes on."""
+    return pages.page_signals(inputs.captures(spark, data_dir))
+
+
+def page_number_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that count for lists paged by page number."""
+    chains = pagination.page_chains(inputs.captures(spark, data_dir), PAGE_BASED)
+    return chains.select(*ENDPOINT, "page_no", "capture_id", "item_count")
+
+
+def offset_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that count for lists paged by offset and limit."""
+    chains = pagination.page_chains(inputs.captures(spark, data_dir), OFFSET_BASED)
+    return chains.select(*ENDPOINT, "page_no", "capture_id", "item_count")
+
+
+def cursor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages reached by following cursor tokens, however far, without running into loops."""
+    chains = pagination.page_chains(inputs.captures(spark, data_dir), CURSOR_BASED)
+    return chains.select(*ENDPOINT, "page_no", "page_cursor", "capture_id", "item_count")
+
+
+def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw postings of each site's detected endpoint, with their positions in its list."""
+    postings = _described(_collected(inputs.detected_endpoints(spark, data_dir), inputs.captures(spark, data_dir)))
+    return postings.select("site_url", "page_no", "item_no", "capture_id", "fetched_at", "job_id", "job_json")
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next list request for each site whose list is unfinished, so that a crawl can continue."""
+    endpoints, captures = materialize(inputs.detected_endpoints(spark, data_dir)), inputs.captures(spark, data_dir)
+    return pagination.crawl_frontier(endpoints, pagination.walk_endpoints(endpoints, captures), captures)
+
+
+def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings collected from each site against the total it declares, which exposes cut-off lists."""
+    endpoints = materialize(inputs.detected_endpoints(spark, data_dir))
+    return pagination.list_completeness(endpoints, _collected(endpoints, inputs.captures(spark, data_dir)))
+
+
+def repeated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages from servers that ignore paging, which would keep a crawler going for ever."""
+    return pages.repeated_pages(inputs.captures(spark, data_dir))

@@ -1,0 +1,40 @@
+"""Training the models on labelled data, and applying them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.learning import fields, responses
+from jobglean.queries import inputs
+from jobglean.sources.commits import write_parquet
+from jobglean.sources.tables import read_for_parsing, read_table
+from jobglean.sources.workspace import new_folder
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    captures, labels = inputs.captures(spark, data_dir), read_table(spark, data_dir, "capture_labels")
+    model = responses.train_detector(captures, labels, kind, new_folder(spark, f"{kind}-detector"))
+    return responses.score_responses(captures, kind, model)
+
+
+def learn_field_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical field of each held-out key and value, by a model trained on the other examples."""
+    examples = read_for_parsing(spark, data_dir, "field_examples")
+    model = fields.train_field_classifier(examples, new_folder(spark, "field-classifier"))
+    return fields.classify_fields(examples.where("held_out"), model)
+
+
+def learn_site_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of which key each site uses for each field, unknown spellings included."""
+    examples = read_for_parsing(spark, data_dir, "field_examples")
+    model = fields.train_field_classifier(examples, new_folder(spark, "field-classifier"))
+    mappings = fields.site_mappings(inputs.raw_postings(spark, data_dir), model)
+    return write_parquet(mappings, new_folder(spark, "site-mappings"))
+
+
+def learn_listing_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each probe response is a real job listing rather than a look-alike."""
+    return _train_and_score(spark, data_dir, "probe")
+
+
+def learn_placeholder_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each detail response is a real advert rather than a "job gone" page."""
+    return _train_and_score(spark, data_dir, "detail")

@@ -1,0 +1,44 @@
+"""The health of sites and of the crawl."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators import health, traffic
+from jobglean.queries import inputs
+from jobglean.sources.tables import read_table
+
+
+def site_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's success rate, latest outcome and last success."""
+    return health.site_health(inputs.log_entries(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of a site, and when it recovered."""
+    return health.failure_streaks(inputs.log_entries(spark, data_dir))
+
+
+def yield_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that report success but return less than half of the site's usual jobs."""
+    return health.yield_drops(inputs.log_entries(spark, data_dir))
+
+
+def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard figures per day: sites run, successes, kinds of failure and jobs harvested."""
+    return health.daily_report(inputs.log_entries(spark, data_dir))
+
+
+def postings_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings fetched after their site's last successful run, for incremental updates."""
+    postings = read_table(spark, data_dir, "raw_postings")
+    fresh = health.since_last_success(postings, inputs.log_entries(spark, data_dir))
+    return fresh.select("posting_id", "site_url", "fetched_at", "last_success")
+
+
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to retry each request that failed for a passing reason, with exponential back-off."""
+    return traffic.retry_queue(read_table(spark, data_dir, "captures"))
+
+
+def host_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak request rate sent to each host and how often it throttled, to set rate limits."""
+    return traffic.host_request_rates(read_table(spark, data_dir, "captures"))

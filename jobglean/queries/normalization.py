@@ -1,0 +1,65 @@
+"""The canonical job record, and how well the postings fill it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.functions import html
+from jobglean.operators import normalize, profiling
+from jobglean.queries import inputs
+from jobglean.sources.tables import read_for_parsing
+
+
+def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings in any site's spelling as the canonical eight-field job record."""
+    return normalize.normalize_postings(inputs.raw_postings(spark, data_dir))
+
+
+def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved job descriptions as readable plain text."""
+    archive = read_for_parsing(spark, data_dir, "job_archive")
+    return archive.select("archive_id", html.html_to_text("description_html").alias("description_text"))
+
+
+def strip_html_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole pages under the fallback cleaner, which only removes tags and collapses white space."""
+    pages = read_for_parsing(spark, data_dir, "pages")
+    return pages.select("page_id", html.strip_tags("html").alias("plain_text"))
+
+
+def parse_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting dates read as formatted dates, as epoch seconds or as relative phrases."""
+    return normalize.posted_dates(inputs.raw_postings(spark, data_dir))
+
+
+def parse_posted_dates_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting dates including those that the standard rules miss or misread."""
+    return normalize.extended_posted_dates(inputs.raw_postings(spark, data_dir))
+
+
+def infer_source_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site that each posting came from, judged by the addresses inside it."""
+    return normalize.infer_source_sites(inputs.raw_postings(spark, data_dir))
+
+
+def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which key spelling supplies each canonical field on each site."""
+    return profiling.alias_usage(inputs.raw_postings(spark, data_dir))
+
+
+def posting_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types that sites send, including those that normalization leaves unmapped."""
+    return profiling.key_profile(inputs.raw_postings(spark, data_dir))
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each site's postings fill the canonical fields."""
+    return profiling.field_completeness(normalize.normalize_postings(inputs.raw_postings(spark, data_dir)))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting keys that sites added or dropped from one batch to the next."""
+    return profiling.schema_drift(inputs.raw_postings(spark, data_dir))
+
+
+def site_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites write the day first, so that the month-first rule misreads their ambiguous dates."""
+    return profiling.date_order(inputs.raw_postings(spark, data_dir))

@@ -1,0 +1,33 @@
+"""Writing data out and reading it back."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.operators.normalize import with_rejection_reason
+from jobglean.queries import inputs
+from jobglean.sources import jobs_json, stats_csv
+from jobglean.sources.commits import write_parquet
+from jobglean.sources.tables import read_table
+from jobglean.sources.workspace import new_folder
+
+
+def quarantine_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that cannot be normalized, with the reason; one pass stores them apart from the valid ones."""
+    judged = with_rejection_reason(inputs.raw_postings(spark, data_dir))
+    shelved = judged.selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS shelf")
+    stored = write_parquet(shelved, new_folder(spark, "postings"), partition_by=["shelf"])
+    return stored.where("shelf = 'quarantine'").select("posting_id", "batch_no", "site_url", "reason", "payload")
+
+
+def export_jobs_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as read back from its export, one folder of JSON files per run."""
+    folder = new_folder(spark, "export")
+    jobs_json.export_runs(inputs.archive(spark, data_dir), folder)
+    return jobs_json.read_exported_runs(spark, folder)
+
+
+def append_stats_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics log as read back from a CSV history, to which successes and the rest are appended in turn."""
+    history, log = new_folder(spark, "stats"), read_table(spark, data_dir, "stats_log")
+    stats_csv.append_stats(log.where("status = 'success'"), history)
+    stats_csv.append_stats(log.where("status IS DISTINCT FROM 'success'"), history)
+    return stats_csv.read_stats(spark, history)

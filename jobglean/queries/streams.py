@@ -1,0 +1,44 @@
+"""The streaming jobs, run until they have caught up with a table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.sources.tables import stream_table
+from jobglean.sources.workspace import new_folder
+from jobglean.streaming import jobs, monitoring
+
+
+def stream_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized jobs from list responses as they arrive, each job exactly once."""
+    job = jobs.harvest(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream"))
+    return job.catch_up().drop("fetched_at")
+
+
+def stream_harvest_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with bounded state: duplicates are suppressed only within one hour of fetch time."""
+    job = jobs.harvest(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream"), horizon="1 hour")
+    return job.catch_up().select("capture_id", "item_no", "dedup_key", "fetched_at")
+
+
+def stream_job_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A job table kept current from streamed postings; late deliveries never overwrite newer data."""
+    return jobs.job_store(stream_table(spark, data_dir, "raw_postings"), new_folder(spark, "stream")).catch_up()
+
+
+def stream_detail_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed postings paired with their detail responses, whichever arrives first."""
+    return jobs.detail_matches(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream")).catch_up()
+
+
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, successes, throttling and timeouts per quarter hour and kind of request."""
+    return monitoring.fetch_health(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream")).catch_up()
+
+
+def stream_page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numbered list has been fetched without gaps, while pages arrive out of order."""
+    return monitoring.page_progress(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream")).catch_up()
+
+
+def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed captures grouped into visits to a site, with each visit's length and failures."""
+    return monitoring.site_visits(stream_table(spark, data_dir, "captures"), new_folder(spark, "stream")).catch_up()

@@ -1,0 +1,105 @@
+"""Live figures about a crawl, from the stream of its captures.
+
+State is kept in small groups of fixed size (a time slot, a word of page numbers) that Spark aggregates
+before the shuffle, so neither a busy site nor a long list lands in one task or one state entry.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobglean.functions.text import byte_length
+from jobglean.operators.responses import ENDPOINT, succeeded, successful
+from jobglean.operators.traffic import TOO_MANY_REQUESTS
+from jobglean.streaming.runner import StreamJob, UpsertJob, first_sightings
+
+HEALTH_WINDOW_SECONDS = 15 * 60
+VISIT_GAP_SECONDS = 30 * 60
+_PAGES_PER_WORD = 32
+_FULL_WORD = 2**_PAGES_PER_WORD - 1
+
+
+def _per_window(captures: DataFrame, horizon: str | None, seconds: int, key: str):
+    """The distinct captures grouped by time window and ``key``; a horizon also retires old windows."""
+    return first_sightings(captures, "capture_id", horizon).groupBy(F.window("fetched_at", f"{seconds} seconds"), key)
+
+
+def fetch_health(captures: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
+    """Requests, their outcomes and the bytes received, per quarter hour and kind."""
+    sized = captures.select("capture_id", "kind", "status", "fetched_at", byte_length("body").alias("size"))
+    totals = _per_window(sized, horizon, HEALTH_WINDOW_SECONDS, "kind").agg(
+        F.count("*").alias("requests"),
+        F.count_if(succeeded()).alias("succeeded"),
+        F.count_if(F.col("status") == TOO_MANY_REQUESTS).alias("throttled"),
+        F.count_if(F.isnull("status")).alias("no_response"),
+        F.count_if(~succeeded() & (F.col("status") != TOO_MANY_REQUESTS)).alias("other_errors"),
+        F.sum("size").alias("body_bytes"),
+    )
+    return UpsertJob(totals.selectExpr("window.start AS window_start", "* EXCEPT (window)"), folder, ["window_start", "kind"])
+
+
+def _visits(slots: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("site_url").orderBy("slot")
+    continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.expr(f"INTERVAL {VISIT_GAP_SECONDS} SECONDS")
+    return (
+        slots.withColumn("starts_visit", ~continues.eqNullSafe(True))
+        .withColumn("visit_no", F.count_if("starts_visit").over(in_order))
+        .groupBy("site_url", "visit_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.sum("failures").alias("failures"),
+        )
+        .drop("visit_no")
+    )
+
+
+def site_visits(captures: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
+    """Visits to each site: stretches of captures without a pause of more than half an hour.
+
+    Captures in one half-hour slot always share a visit, so the job stores slots and joins neighbouring ones
+    on reading. Unlike session windows, this shows open visits and lets any late row bridge two.
+    """
+    narrow = captures.select("capture_id", "site_url", "status", "fetched_at")
+    slots = _per_window(narrow, horizon, VISIT_GAP_SECONDS, "site_url").agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("requests"),
+        F.count_if(~succeeded()).alias("failures"),
+    )
+    return UpsertJob(slots.selectExpr("window.start AS slot", "* EXCEPT (window)"), folder, ["site_url", "slot"], _visits)
+
+
+def _progress(words: DataFrame) -> DataFrame:
+    # A list's first gap may be in a word with no page at all, so every word also names the first and its next.
+    named = words.selectExpr(*ENDPOINT, "stack(3, word_no, bits, 0L, 0L, word_no + 1, 0L) AS (word_no, bits)")
+    pages_before = f"word_no * {_PAGES_PER_WORD}"
+    return (
+        named.groupBy(*ENDPOINT, "word_no")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(*ENDPOINT)
+        .agg(
+            F.expr("sum(bit_count(bits)) AS pages"),
+            F.expr(f"max({pages_before} + length(bin(bits))) FILTER (WHERE bits != 0) AS highest_page"),
+            F.expr(
+                f"min({pages_before} + bit_count(bits & ~(bits + 1))) FILTER (WHERE bits != {_FULL_WORD})"
+            ).alias("complete_through"),
+        )
+    )
+
+
+def page_progress(captures: DataFrame, folder: str) -> StreamJob:
+    """Per numbered list, the pages that have arrived and how far they reach without a gap.
+
+    Each page sets one bit, so repeats and arrival order cannot matter.
+    """
+    page = F.col("params")["page"]
+    words = (
+        successful(captures, "list")
+        .where(page.rlike(r"\A\d{1,9}\z"))
+        .withColumn("index", page.try_cast("int") - 1)
+        .where("index >= 0")
+        .groupBy(*ENDPOINT, F.expr(f"index div {_PAGES_PER_WORD} AS word_no"))
+        .agg(F.expr(f"bit_or(1L << (index % {_PAGES_PER_WORD})) AS bits"))
+    )
+    return UpsertJob(words, folder, [*ENDPOINT, "word_no"], _progress)

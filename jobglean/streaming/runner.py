@@ -1,0 +1,86 @@
+"""What the streaming jobs share: running them into a folder, and deduplicating despite hot keys."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from jobglean.sources.commits import KeyedTable
+
+
+def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
+    """The first row with each value of ``key``.
+
+    Without ``horizon`` keys are kept for ever and no row is late. With one, such as ``"1 hour"``, a key
+    is forgotten that long after its ``fetched_at``, and rows that lag further behind are dropped.
+
+    Spark sends every copy of a key to the one task that holds its state, and has no partial form of this
+    operator. So copies are first thinned out within each Arrow batch, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if horizon is None:
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark([key])
+
+
+class StreamJob(ABC):
+    """A stream that is written into a folder. Started again on the same folder, it resumes where it stopped."""
+
+    def __init__(self, rows: DataFrame, folder: str):
+        self._rows, self._spark = rows, rows.sparkSession
+        self._schema = rows.schema.toNullable().toDDL()
+        self._checkpoint, self._output = f"{folder}/checkpoint", f"{folder}/output"
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        return self._writer().option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
+
+    def catch_up(self) -> DataFrame:
+        """Process all input that has arrived, stop, and return the result."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result()
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the finished micro-batches have stored; it may be read while the job runs."""
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter: ...
+
+
+class AppendJob(StreamJob):
+    """Appends a stream's rows to Parquet files, exactly once."""
+
+    def result(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._output)
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.format("parquet").option("path", self._output)
+
+
+class UpsertJob(StreamJob):
+    """Keeps a stored table equal to a streaming aggregate by writing the groups that a micro-batch changes.
+
+    The totals come from Spark's versioned state, so a micro-batch that is replayed writes the same rows.
+    ``view`` turns the stored groups into the result.
+    """
+
+    def __init__(
+        self, totals: DataFrame, folder: str, keys: Sequence[str], view: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        super().__init__(totals, folder)
+        self._table, self._view = KeyedTable(self._spark, self._output, self._schema, keys), view
+
+    def result(self) -> DataFrame:
+        return self._view(self._table.read()) if self._view else self._table.read()
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._table.upsert(changed))
