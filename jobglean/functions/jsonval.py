@@ -41,6 +41,7 @@ _NEXT_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
 )
 _INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
+_HALF_OF_A_PAIR = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
 _FALSY = r"\A(?: |false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
 
 
@@ -102,7 +103,7 @@ def _without_inner_marks(value: Column) -> Column:
 def _with_astral_characters(json_text: Column) -> Column:
     """Undo the surrogate-pair escapes in which Spark writes emoji inside arrays and objects."""
     protected = replace(json_text, "\\\\", "\\u005c\\u005c")
-    escaped = F.regexp_replace(protected, r'"|\\(?!u005c|uD)', r"\\$0")
+    escaped = F.regexp_replace(protected, rf'"|\\(?!u005c|{_HALF_OF_A_PAIR})', r"\\$0")
     return F.get_json_object(F.concat(F.lit('["'), escaped, F.lit('"]')), "$[0]")
 
 

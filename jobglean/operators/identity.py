@@ -80,10 +80,9 @@ def identity_clusters(archive: DataFrame) -> DataFrame:
 
     followers = connected_components(edges).selectExpr("node AS archive_id", "component AS cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
-        archive.select("archive_id")
-        .join(join_lookup(followers, sizes, ["cluster_id"]), "archive_id", "left")
-        .selectExpr(
-            "archive_id", "coalesce(cluster_id, archive_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-        )
+    members = archive.join(followers, "archive_id", "left").selectExpr(
+        "archive_id", "coalesce(cluster_id, archive_id) AS cluster_id"
+    )
+    return join_lookup(members, sizes, ["cluster_id"], "left").selectExpr(
+        "archive_id", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )

@@ -1,0 +1,33 @@
+"""All ready-made queries by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobglean.queries import (
+    archive,
+    deduplication,
+    details,
+    discovery,
+    estimates,
+    harvest,
+    listing,
+    models,
+    monitoring,
+    normalization,
+    storage,
+    streams,
+)
+
+AREAS = (
+    harvest, discovery, listing, details, normalization, deduplication, storage, monitoring, archive, estimates,
+    streams, models,
+)
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: query
+    for area in AREAS
+    for name, query in vars(area).items()
+    if inspect.isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
+}

@@ -1,0 +1,14 @@
+"""What the relational queries return, stated plainly as DuckDB SQL over views named like the tables.
+
+The statements use whole-site windows and self-joins that would not scale. They are executable
+specifications, against which the tests compare the Spark jobs.
+"""
+
+import re
+from importlib import resources
+
+
+def duckdb_sql(name: str) -> str:
+    """The statement in ``<name>.sql``, with each ``{{part}}`` replaced by ``shared/<part>.sql``."""
+    statement = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
+    return re.sub(r"\{\{(\w+)}}", lambda part: duckdb_sql(f"shared/{part[1]}"), statement)

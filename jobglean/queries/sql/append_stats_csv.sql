@@ -1,0 +1,5 @@
+SELECT coalesce(site_url, '') AS site_url, coalesce(logged_at, '') AS logged_at, coalesce(status, '') AS status,
+       coalesce(total_jobs_scraped, '') AS total_jobs_scraped, coalesce(endpoint_used, '') AS endpoint_used,
+       coalesce(error_message, '') AS error_message
+FROM stats_log
+WHERE stats_log.site_url IS DISTINCT FROM 'site_url'

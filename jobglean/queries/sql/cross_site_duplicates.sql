@@ -1,0 +1,6 @@
+SELECT run_date, folded_title AS title, folded_location AS location, count(DISTINCT folded_site) AS sites,
+       count(*) AS postings, min(archive_id) AS first_archive_id
+FROM ({{keyed_archive}})
+WHERE folded_title <> '' AND folded_location <> ''
+GROUP BY run_date, folded_title, folded_location
+HAVING sites > 1

@@ -1,0 +1,8 @@
+SELECT (run_at AT TIME ZONE 'UTC')::DATE AS run_date, count(*) AS entries, count(DISTINCT site_url) AS sites,
+       count(*) FILTER (status = 'success') AS successes,
+       count(*) FILTER (status = 'success' AND total = 0) AS empty_successes,
+       count(*) FILTER (status = 'failure' AND error_message = 'No endpoint detected') AS no_endpoint,
+       entries - successes - no_endpoint AS other_failures,
+       coalesce(sum(total) FILTER (status = 'success'), 0)::BIGINT AS jobs
+FROM ({{valid_entries}})
+GROUP BY run_date

@@ -1,0 +1,6 @@
+SELECT run_date, dedup_key, count(DISTINCT job_id) AS job_ids, count(*) AS postings,
+       arg_min(job_id, archive_id) AS kept_job_id, arg_min(folded_title = '', archive_id) AS untitled
+FROM ({{keyed_archive}})
+WHERE job_id <> ''
+GROUP BY run_date, dedup_key
+HAVING job_ids > 1

@@ -1,0 +1,2 @@
+SELECT archive_id, run_date, source_site, job_id, title, location, apply_url, description_html, date_posted
+FROM job_archive

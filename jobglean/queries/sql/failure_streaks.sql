@@ -1,0 +1,11 @@
+WITH numbered AS (
+    SELECT *, lead(run_at) OVER site AS next_run_at,
+           row_number() OVER site - row_number() OVER (PARTITION BY site_url, status ORDER BY run_at, entry_no) AS streak
+    FROM ({{valid_entries}})
+    WINDOW site AS (PARTITION BY site_url ORDER BY run_at, entry_no)
+)
+SELECT first(entry_no ORDER BY run_at, entry_no) AS first_entry_no, site_url, min(run_at) AS started_at,
+       max(run_at) AS last_failed_at, count(*) AS failures, last(next_run_at ORDER BY run_at, entry_no) AS recovered_at
+FROM numbered
+WHERE status = 'failure'
+GROUP BY site_url, streak

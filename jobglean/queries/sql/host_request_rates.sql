@@ -1,0 +1,12 @@
+WITH requests AS (
+    SELECT lower(regexp_extract(url, '^https?://([^/?#]*)', 1)) AS host, fetched_at, status
+    FROM ({{distinct_captures}})
+    WHERE regexp_matches(url, '^https?://')
+), rated AS (
+    SELECT *, count(*) OVER (PARTITION BY host ORDER BY epoch_us(fetched_at) RANGE 59999999 PRECEDING) AS rate
+    FROM requests
+)
+SELECT host, count(*) AS requests, count(*) FILTER (status = 429) AS throttled, max(rate) AS peak_per_minute,
+       first(fetched_at ORDER BY rate DESC, fetched_at) AS peak_at
+FROM rated
+GROUP BY host

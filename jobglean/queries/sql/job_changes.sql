@@ -1,0 +1,14 @@
+WITH jobs AS (
+    SELECT DISTINCT ON (source_site, run_date, dedup_key) * FROM ({{keyed_archive}}) ORDER BY archive_id
+), steps AS (
+    SELECT source_site, run_date, lag(run_date) OVER (PARTITION BY source_site ORDER BY run_date) AS previous_run
+    FROM (SELECT DISTINCT source_site, run_date FROM job_archive)
+    QUALIFY previous_run IS NOT NULL
+)
+SELECT steps.source_site, steps.run_date, dedup_key, previous_run,
+       CASE WHEN min(jobs.run_date) > previous_run THEN 'added'
+            WHEN max(jobs.run_date) = previous_run THEN 'removed'
+            WHEN count(DISTINCT (job_id, apply_url, description_html, date_posted)) = 2 THEN 'changed' END AS change
+FROM steps JOIN jobs ON jobs.source_site = steps.source_site AND jobs.run_date IN (steps.run_date, previous_run)
+GROUP BY steps.source_site, steps.run_date, dedup_key, previous_run
+HAVING change IS NOT NULL

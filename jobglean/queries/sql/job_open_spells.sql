@@ -1,0 +1,12 @@
+WITH sightings AS (
+    SELECT DISTINCT source_site, dedup_key, run_date,
+           dense_rank() OVER (PARTITION BY source_site ORDER BY run_date DESC) AS age
+    FROM ({{keyed_archive}})
+), spells AS (
+    SELECT *, age + row_number() OVER (PARTITION BY source_site, dedup_key ORDER BY run_date) AS spell FROM sightings
+)
+SELECT source_site, dedup_key,
+       (row_number() OVER (PARTITION BY source_site, dedup_key ORDER BY min(run_date)))::INT AS spell_no,
+       min(run_date) AS first_run, max(run_date) AS last_run, count(*) AS runs, min(age) = 1 AS still_open
+FROM spells
+GROUP BY source_site, dedup_key, spell

@@ -1,0 +1,18 @@
+WITH jobs AS (
+    SELECT DISTINCT ON (source_site, job_id, run_date) *,
+           (title, location, apply_url, description_html, date_posted) AS content
+    FROM job_archive
+    WHERE job_id <> ''
+    ORDER BY archive_id
+), edits AS (
+    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY source_site, job_id ORDER BY run_date) AS edited
+    FROM jobs
+), numbered AS (
+    SELECT *, (sum(edited::INT) OVER (PARTITION BY source_site, job_id ORDER BY run_date))::INT AS version_no FROM edits
+)
+SELECT source_site, job_id, version_no, first(archive_id ORDER BY run_date) AS archive_id,
+       first(title ORDER BY run_date) AS title, first(location ORDER BY run_date) AS location,
+       min(run_date) AS valid_from, max(run_date) AS last_seen,
+       lead(min(run_date)) OVER (PARTITION BY source_site, job_id ORDER BY version_no) AS valid_to
+FROM numbered
+GROUP BY source_site, job_id, version_no

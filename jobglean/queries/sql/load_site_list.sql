@@ -1,0 +1 @@
+{{listed_sites}}

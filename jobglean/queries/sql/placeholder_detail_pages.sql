@@ -1,0 +1,11 @@
+WITH answers AS (
+    SELECT DISTINCT ON (site_url, url) site_url, capture_id, sha256(coalesce(body, '')) AS body_sha256
+    FROM captures
+    WHERE kind = 'detail' AND status BETWEEN 200 AND 299
+    ORDER BY seq, capture_id
+)
+SELECT site_url, body_sha256, count(*) AS urls, min(capture_id) AS first_capture_id,
+       count(*) / sum(count(*)) OVER (PARTITION BY site_url) AS share
+FROM answers
+GROUP BY site_url, body_sha256
+QUALIFY urls >= 3

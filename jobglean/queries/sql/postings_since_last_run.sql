@@ -1,0 +1,6 @@
+WITH last_runs AS (
+    SELECT site_url, max(run_at) AS last_success FROM ({{valid_entries}}) WHERE status = 'success' GROUP BY site_url
+)
+SELECT posting_id, site_url, fetched_at, last_success
+FROM raw_postings LEFT JOIN last_runs USING (site_url)
+WHERE last_success IS NULL OR fetched_at > last_success

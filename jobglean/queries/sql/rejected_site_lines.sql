@@ -1,0 +1,3 @@
+SELECT *
+FROM (SELECT line_no, regexp_replace(line, {{outer_space}}, '', 'g') AS line FROM site_lines)
+WHERE NOT regexp_matches(line, '^(https?://|#|$)')

@@ -1,0 +1,6 @@
+SELECT capture_id, site_url, kind, url, count(*) OVER request AS attempts,
+       fetched_at + to_minutes([1, 2, 4, 8][attempts]) AS retry_at
+FROM ({{distinct_captures}})
+WINDOW request AS (PARTITION BY site_url, kind, method, url, coalesce(list_sort(map_entries(params)), []))
+QUALIFY row_number() OVER (request ORDER BY seq DESC, capture_id DESC) = 1 AND NOT bool_or(ok) OVER request
+    AND (status IS NULL OR status = 429 OR status BETWEEN 500 AND 599)

@@ -1,0 +1 @@
+SELECT DISTINCT ON (capture_id) *, coalesce(status BETWEEN 200 AND 299, false) AS ok FROM captures

@@ -1,0 +1,8 @@
+SELECT *, sha256(folded_title || '|' || folded_location || '|' || folded_site) AS dedup_key
+FROM (
+    SELECT *,
+           lower(regexp_replace(coalesce(title, ''), {{outer_space}}, '', 'g')) AS folded_title,
+           lower(regexp_replace(coalesce(location, ''), {{outer_space}}, '', 'g')) AS folded_location,
+           lower(regexp_replace(source_site, {{outer_space}}, '', 'g')) AS folded_site
+    FROM job_archive
+)

@@ -1,0 +1,3 @@
+SELECT row_number() OVER (ORDER BY line_no) AS site_ord, site_url
+FROM (SELECT line_no, regexp_replace(line, {{outer_space}}, '', 'g') AS site_url FROM site_lines)
+WHERE regexp_matches(site_url, '^https?://')

@@ -1,0 +1 @@
+'^{{white_space}}+|{{white_space}}+$'

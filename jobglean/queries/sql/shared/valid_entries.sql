@@ -1,0 +1,8 @@
+SELECT min(entry_no) AS entry_no, site_url, try_cast(logged_at || '+00' AS TIMESTAMPTZ) AS run_at, status,
+       try_cast(total_jobs_scraped AS BIGINT) AS total, endpoint_used, error_message
+FROM stats_log
+WHERE site_url <> '' AND status IN ('success', 'failure')
+  AND regexp_full_match(total_jobs_scraped, '[0-9]{1,9}')
+  AND regexp_full_match(logged_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{6})?')
+  AND logged_at >= '0001' AND try_cast(logged_at AS TIMESTAMP) IS NOT NULL
+GROUP BY site_url, logged_at, status, total_jobs_scraped, endpoint_used, error_message

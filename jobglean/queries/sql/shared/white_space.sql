@@ -1,0 +1 @@
+[\t-\r\x{85}\p{Z}]

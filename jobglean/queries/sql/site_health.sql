@@ -1,0 +1,7 @@
+SELECT site_url, count(*) AS runs, avg((status = 'success')::INT) AS success_rate, max(run_at) AS last_run_at,
+       last(status ORDER BY run_at, entry_no) AS last_status,
+       last(total ORDER BY run_at, entry_no) AS last_total,
+       max(run_at) FILTER (status = 'success') AS last_success_at,
+       last(error_message ORDER BY run_at, entry_no) FILTER (status = 'failure') AS last_error
+FROM ({{valid_entries}})
+GROUP BY site_url

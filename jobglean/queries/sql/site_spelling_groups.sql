@@ -1,0 +1,5 @@
+SELECT rtrim(regexp_replace(lower(site_url), '^https?://', ''), '/') AS site, count(*) AS listings,
+       list_sort(list(DISTINCT site_url)) AS spellings, arg_min(site_url, site_ord) AS keep_url
+FROM ({{listed_sites}})
+GROUP BY site
+HAVING listings > 1

@@ -1,0 +1,6 @@
+SELECT to_timestamp(floor(epoch(fetched_at) / 900) * 900) AS window_start, kind, count(*) AS requests,
+       count(*) FILTER (ok) AS succeeded, count(*) FILTER (status = 429) AS throttled,
+       count(*) FILTER (status IS NULL) AS no_response, requests - succeeded - throttled - no_response AS other_errors,
+       sum(coalesce(strlen(body), 0))::BIGINT AS body_bytes
+FROM ({{distinct_captures}})
+GROUP BY window_start, kind

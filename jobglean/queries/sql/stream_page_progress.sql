@@ -1,0 +1,11 @@
+WITH arrived AS (
+    SELECT DISTINCT site_url, method, url, try_cast(params['page'] AS BIGINT) AS page
+    FROM captures
+    WHERE kind = 'list' AND status BETWEEN 200 AND 299 AND regexp_full_match(params['page'], '[0-9]{1,9}') AND page > 0
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY site_url, method, url ORDER BY page) AS place FROM arrived
+)
+SELECT site_url, method, url, count(*) AS pages, max(page) AS highest_page,
+       count(*) FILTER (page = place) AS complete_through
+FROM ranked
+GROUP BY site_url, method, url

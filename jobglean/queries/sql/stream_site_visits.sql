@@ -1,0 +1,10 @@
+WITH gaps AS (
+    SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY site_url ORDER BY fetched_at) AS pause
+    FROM ({{distinct_captures}})
+), visits AS (
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY site_url ORDER BY fetched_at) AS visit FROM gaps
+)
+SELECT site_url, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS requests,
+       count(*) FILTER (NOT ok) AS failures
+FROM visits
+GROUP BY site_url, visit

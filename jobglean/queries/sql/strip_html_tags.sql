@@ -1,0 +1,4 @@
+SELECT page_id,
+       trim(regexp_replace(regexp_replace(coalesce(html, ''), '<[^>]+>', '', 'g'), '{{white_space}}+', ' ', 'g'))
+           AS plain_text
+FROM pages

@@ -1,0 +1,9 @@
+WITH counted AS (
+    SELECT folded_location AS location, folded_title AS title, count(DISTINCT (source_site, coalesce(job_id, ''))) AS jobs
+    FROM ({{keyed_archive}})
+    WHERE folded_title <> '' AND folded_location <> ''
+    GROUP BY folded_location, folded_title
+)
+SELECT location, (row_number() OVER (PARTITION BY location ORDER BY jobs DESC, title))::INT AS place, title, jobs
+FROM counted
+QUALIFY place <= 5

@@ -1,0 +1,9 @@
+WITH jobs AS (
+    SELECT source_site, date_trunc('week', coalesce(min(date_posted), min(run_date)))::DATE AS week_start
+    FROM ({{keyed_archive}})
+    GROUP BY source_site, folded_title, folded_location
+)
+SELECT source_site, week_start, count(*) AS new_jobs,
+       (sum(count(*)) OVER (PARTITION BY source_site ORDER BY week_start))::BIGINT AS total_jobs
+FROM jobs
+GROUP BY source_site, week_start

@@ -1,0 +1,5 @@
+SELECT entry_no, site_url, run_at, total AS jobs, avg(total) OVER earlier AS baseline
+FROM ({{valid_entries}})
+WHERE status = 'success'
+WINDOW earlier AS (PARTITION BY site_url ORDER BY run_at, entry_no ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER earlier = 3 AND jobs < baseline / 2
