@@ -42,6 +42,7 @@ _NEXT_FRACTION = (
 )
 _INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
 _HALF_OF_A_PAIR = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
+_ESCAPED_ASCII = r"\\u00[2-7]"
 _FALSY = r"\A(?: |false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
 
 
@@ -209,11 +210,6 @@ def string_content(value: Column) -> Column:
     return F.when(is_string(value), _without_mark(value))
 
 
-def string_value(text: ColumnOrName) -> Column:
-    """The value that stands for the given string."""
-    return F.concat(F.lit(" "), text)
-
-
 def as_json(value: Column) -> Column:
     """The value as plain JSON text."""
     return (
@@ -224,12 +220,27 @@ def as_json(value: Column) -> Column:
     )
 
 
-def object_as_json(members: Column) -> Column:
-    """A map from key to value as plain JSON text."""
-    pairs = F.transform(
-        F.map_entries(members), lambda entry: F.concat_ws(":", _quote(entry["key"]), as_json(entry["value"]))
-    )
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+def with_members(object_text: ColumnOrName, members: Column) -> Column:
+    """The text of a JSON object with the fields of the struct ``members`` set, except those that are null.
+
+    Most objects have none of these keys. They are extended as text, and only the rest is parsed and rebuilt.
+    """
+    text = as_column(object_text)
+
+    def merge(addition: Column) -> Column:
+        keys = F.json_object_keys(addition)
+        may_clash = F.exists(keys, lambda key: text.contains(F.concat(key, F.lit('"')))) | text.rlike(_ESCAPED_ASCII)
+        others = bind(keys, lambda new: F.map_filter(read_object(text), lambda key, _: ~F.array_contains(new, key)))
+        pairs = F.transform(F.map_entries(others), lambda kept: F.concat_ws(":", _quote(kept["key"]), as_json(kept["value"])))
+        inside = F.when(may_clash, F.array_join(pairs, ",")).otherwise(_inside_braces(text))
+        return F.concat(F.lit("{"), F.array_join(F.array_remove(F.array(inside, F.substr(addition, F.lit(2))), ""), ","))
+
+    additions = F.to_json(members, {"ignoreNullFields": "true"})
+    return bind(additions, lambda addition: F.when(addition == "{}", text).otherwise(merge(addition)))
+
+
+def _inside_braces(object_text: Column) -> Column:
+    return F.regexp_extract(object_text, r"(?s)\{\s*+(.*)}", 1)
 
 
 def _quote(text: Column) -> Column:

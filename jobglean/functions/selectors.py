@@ -7,7 +7,8 @@ This is therefore an Arrow UDF; it answers both questions from one pass over the
 import html
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -50,6 +51,8 @@ _TAG = re.compile(
     rf"|{DECLARATION})",
     re.IGNORECASE | re.ASCII,
 )
+# Only a tag that holds one of these can match a selector, so the attributes of all others stay unparsed.
+_MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _REFERENCE = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
@@ -63,6 +66,7 @@ _ADVERT_PARTS = pa.struct(
         "link": pa.string(),
     }
 )
+_MARKUP_BY_RULE = pa.map_(pa.int32(), pa.string())
 
 
 def _decode(reference: re.Match) -> str:
@@ -79,59 +83,63 @@ def _attributes(text: str) -> dict[str, str]:
     return found
 
 
-def _first_matches(elements: list, selectors: tuple):
-    """For each selector that matches anything: its number and its first element."""
+def _candidates(tags: list[re.Match]) -> list[tuple[re.Match, str, dict[str, str]]]:
+    """The start tags that a selector may match, each with its element's name and attributes."""
+    starts = (tag for tag in tags if tag["whole"] and _MAY_MATCH.search(tag[0].lower()))
+    return [(tag, tag["opens"].lower(), _attributes(tag["attributes"])) for tag in starts]
+
+
+def _first_matches(candidates: list, selectors: tuple) -> Iterator[tuple[int, re.Match, dict[str, str]]]:
+    """For each selector that matches anything: its number, and its first element's tag and attributes."""
     for number, (wanted, attribute, pattern) in enumerate(selectors, 1):
-        for tag, name, attributes in elements:
-            if wanted not in (None, name):
+        for tag, name, attributes in candidates:
+            if wanted and wanted != name:
                 continue
             if attribute is None or (attribute in attributes and re.search(pattern, attributes[attribute])):
                 yield number, tag, attributes
                 break
 
 
-def _is_leaf(tag: re.Match) -> bool:
-    attributes = tag["attributes"]
-    return tag["opens"].lower() in _LEAVES or bool(attributes and _SELF_CLOSING.search(attributes))
-
-
-def _end_of(element: re.Match, tags: list[re.Match]) -> int | None:
-    """Where an element ends: after its end tag, before an ancestor's, or with the page (None)."""
-    if _is_leaf(element):
-        return element.end()
-    open_names, open_counts, depth = [], Counter(), -1
+def _markup(element: re.Match, tags: list[re.Match]) -> str:
+    """An element as written: through its end tag, or else up to an ancestor's or to the end of the page."""
+    page, open_names, open_counts, depth = element.string, [], defaultdict(int), -1
     for tag in tags:
-        if tag is element:
-            depth = len(open_names)
-        if tag["opens"] and not _is_leaf(tag):
-            open_names.append(tag["opens"].lower())
-            open_counts[open_names[-1]] += 1
-        elif tag["closes"] and open_counts[name := tag["closes"].lower()]:
+        closes, opens, _, attributes, _ = tag.groups()
+        if opens:
+            name = opens.lower()
+            is_leaf = name in _LEAVES or (attributes.endswith("/") and _SELF_CLOSING.search(attributes))
+            if tag is element:
+                if is_leaf:
+                    return tag[0]
+                depth = len(open_names)
+            if not is_leaf:
+                open_names.append(name)
+                open_counts[name] += 1
+        elif closes and open_counts[name := closes.lower()]:
             closed = None
             while closed != name:
                 closed = open_names.pop()
                 open_counts[closed] -= 1
             if len(open_names) <= depth:
-                return tag.end() if len(open_names) == depth else tag.start()
-    return None
+                return page[element.start() : tag.end() if len(open_names) == depth else tag.start()]
+    return page[element.start() :]
 
 
 def _read_advert(page: str) -> dict:
     tags = list(_TAG.finditer(page))
-    elements = [(tag, tag["opens"].lower(), _attributes(tag["attributes"])) for tag in tags if tag["whole"]]
-    parts = {}
-    for number, tag, _ in _first_matches(elements, DESCRIPTION_SELECTORS):
-        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=page[tag.start() : _end_of(tag, tags)])
-        break
-    for number, _, attributes in _first_matches(elements, APPLY_SELECTORS):
+    candidates, parts = _candidates(tags), {}
+    if best := next(_first_matches(candidates, DESCRIPTION_SELECTORS), None):
+        number, tag, _ = best
+        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=_markup(tag, tags))
+    for number, _, attributes in _first_matches(candidates, APPLY_SELECTORS):
         if link := attributes.get("href") or attributes.get("data-href"):
-            parts.update(selector_no=number, link=link)
-            break
+            return parts | {"selector_no": number, "link": link}
     return parts
 
 
-def _read_adverts(pages: pa.Array) -> pa.Array:
-    return pa.array([_read_advert(page) if page else {} for page in pages.to_pylist()], _ADVERT_PARTS)
+def _markup_by_rule(page: str) -> dict[int, str]:
+    tags = list(_TAG.finditer(page))
+    return {number: _markup(tag, tags) for number, tag, _ in _first_matches(_candidates(tags), DESCRIPTION_SELECTORS)}
 
 
 def advert_parts(page: ColumnOrName) -> Column:
@@ -141,7 +149,22 @@ def advert_parts(page: ColumnOrName) -> Column:
     written. ``link`` is the unresolved ``href`` or ``data-href`` given by the first apply selector
     whose first element has one.
     """
-    return F.arrow_udf(_read_adverts, from_arrow_type(_ADVERT_PARTS))(page)
+
+    @F.arrow_udf(from_arrow_type(_ADVERT_PARTS))
+    def read_adverts(pages: pa.Array) -> pa.Array:
+        return pa.array([_read_advert(text) if text else {} for text in pages.to_pylist()], _ADVERT_PARTS)
+
+    return read_adverts(page)
+
+
+def markup_by_rule(page: ColumnOrName) -> Column:
+    """A map from the number of each description selector that matches to the markup of its first element."""
+
+    @F.arrow_udf(from_arrow_type(_MARKUP_BY_RULE))
+    def read_markup(pages: pa.Array) -> pa.Array:
+        return pa.array([_markup_by_rule(text or "") for text in pages.to_pylist()], _MARKUP_BY_RULE)
+
+    return read_markup(page)
 
 
 # Executors get this code with each task, so they need not have the package installed.

@@ -23,12 +23,12 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, classes: int, model_path: str, balanced: bool = False) -> LogisticRegressionModel:
-    """Fit a model to ``(tokens, label)``, with labels counted from 0, and save it in a new folder.
+    """Fit a model to ``(tokens, label, count)``, with labels numbered from 0, and save it in a new folder.
 
     With ``balanced`` every class weighs the same however rare it is. Equal examples are merged into one
     weighted row, and each class gets a tiny prior, so that even a class without examples is known.
     """
-    merged = materialize(examples.groupBy("tokens", "label").agg(F.count("*").cast("double").alias("weight")))
+    merged = materialize(examples.groupBy("tokens", "label").agg(F.sum("count").cast("double").alias("weight")))
     if balanced:
         totals = dict(merged.groupBy("label").sum("weight").collect())
         scale = [sum(totals.values()) / totals.get(label, 1) for label in range(classes)]

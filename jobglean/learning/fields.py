@@ -5,17 +5,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions import jsonval
-from jobglean.functions.core import bind, built_once, literals
-from jobglean.functions.fields import FIELD_SPELLINGS
-from jobglean.functions.text import is_filled, or_empty
+from jobglean.functions.core import built_once, literals
+from jobglean.functions.fields import FIELD_SPELLINGS, field_of_key
+from jobglean.functions.text import byte_length, is_filled, or_empty
 from jobglean.learning import classifier
 from jobglean.operators.groups import with_computed
 
 FIELDS = tuple(FIELD_SPELLINGS)
 LABELS = (*FIELDS, "other")
 
-# Values longer than this are prose, which its length and markup describe better than its words do.
-_PROSE_LENGTH = 120
+# Values longer than this many bytes are prose, which its length describes better than its words do.
+_PROSE_BYTES = 120
 
 
 @built_once
@@ -30,57 +30,82 @@ def _key_tokens(key_name: str) -> Column:
 
 
 @built_once
-def _value_tokens(value: str) -> Column:
-    """Type, size, words and shape of a value. Digits are all alike, so most ids and dates give equal tokens."""
+def _outline(value: str) -> Column:
+    """All that the model sees of a value. It is cheap, and most of a site's ids or dates share one outline."""
+    value = F.col(value)
+    size = byte_length(value)
+    text = F.when(size <= _PROSE_BYTES, F.regexp_replace(or_empty(jsonval.as_text(value)), r"\d+", "9"))
+    return F.struct(
+        jsonval.type_name(value).alias("type"), F.floor(3 * F.log2(size + 1)).alias("size"), text.alias("text")
+    ).alias("outline")
 
-    def describe(text: Column) -> Column:
-        shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), r"\d+", "9")
-        words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\b\p{L}+\b|[^\w\s]"), 0))
-        return F.concat(
-            F.array(
-                F.concat(F.lit("type:"), jsonval.type_name(F.col(value))),
-                F.concat(F.lit("size:"), F.floor(3 * F.log2(F.length(text) + 1)).cast("string")),
-            ),
-            F.when(F.length(text) <= _PROSE_LENGTH, F.array_append(words, F.concat(F.lit("shape:"), shape))).otherwise(
-                F.array(F.when(text.contains(" "), "long:prose").otherwise("long:word"))
-            ),
-        )
 
-    return bind(or_empty(jsonval.as_text(F.col(value))), describe)
+@built_once
+def _outline_tokens(outline: str) -> Column:
+    outline = F.col(outline)
+    words = F.regexp_extract_all(F.lower(or_empty(outline["text"])), F.lit(r"(?U)\b\p{L}+\b|[^\w\s]"), 0)
+    traits = {
+        "type": outline["type"],
+        "size": outline["size"].cast("string"),
+        "shape": F.coalesce(F.regexp_replace(outline["text"], r"\p{L}+", "a"), F.lit("prose")),
+    }
+    return F.concat(F.array(*(F.concat(F.lit(f"{name}:"), trait) for name, trait in traits.items())), words)
+
+
+def _with_tokens(outlined: DataFrame) -> DataFrame:
+    key_tokens = F.coalesce(_key_tokens("key_name"), F.array())
+    return outlined.withColumn("tokens", F.concat(key_tokens, _outline_tokens("outline")))
+
+
+def _outlined(examples: DataFrame) -> DataFrame:
+    return with_computed(examples, "value", jsonval.read_document("value_json")["value"]).select("*", _outline("value"))
+
+
+def _objects(postings: DataFrame) -> DataFrame:
+    return with_computed(postings, "members", jsonval.read_object("payload")).where("members IS NOT NULL")
 
 
-def _with_tokens(examples: DataFrame) -> DataFrame:
-    valued = with_computed(examples, "value", jsonval.read_document("value_json")["value"])
-    return valued.withColumn("tokens", F.concat(_key_tokens("key_name"), _value_tokens("value")))
+def _outlined_members(objects: DataFrame) -> DataFrame:
+    return objects.select("*", F.explode_outer("members").alias("key_name", "value")).select("*", _outline("value"))
+
+
+def _train(outlined: DataFrame, model_path: str) -> LogisticRegressionModel:
+    label_no = (F.array_position(literals(LABELS), F.col("label")) - 1).cast("int").alias("label")
+    alike = outlined.where(F.col("label").isin(*LABELS)).groupBy("key_name", "outline", label_no).count()
+    return classifier.train(_with_tokens(alike), len(LABELS), model_path)
 
 
 def train_field_classifier(examples: DataFrame, model_path: str) -> LogisticRegressionModel:
     """Learn from the labelled ``(key_name, value_json)`` examples that are not held out, and save the model."""
-    labelled = examples.where(~F.col("held_out") & F.col("label").isin(*LABELS))
-    index = (F.array_position(literals(LABELS), F.col("label")) - 1).cast("int")
-    return classifier.train(_with_tokens(labelled).select("tokens", index.alias("label")), len(LABELS), model_path)
+    return _train(_outlined(examples.where("NOT held_out")), model_path)
+
+
+def train_on_known_spellings(raw_postings: DataFrame, model_path: str) -> LogisticRegressionModel:
+    """Learn what each field's values look like without any labelled example, and save the model.
+
+    Known spellings label their values. An unknown key is "other" only in a posting that has all fields, since
+    elsewhere it may be a missing one. The keys are hidden, or the model would learn nothing else.
+    """
+    fields_present = F.array_distinct(F.array_compact(F.transform(F.map_keys("members"), field_of_key)))
+    objects = _objects(raw_postings).withColumn("complete", F.size(fields_present) == len(FIELDS))
+    label = F.coalesce(field_of_key("key_name"), F.when(F.col("complete"), "other"))
+    return _train(_outlined_members(objects).withColumns({"label": label, "key_name": F.lit(None).cast("string")}), model_path)
 
 
 def classify_fields(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """``(example_id, predicted)``: the canonical field of each key and value, or "other"."""
-    scored = classifier.with_probabilities(_with_tokens(examples).select("example_id", "tokens"), model)
+    scored = classifier.with_probabilities(_with_tokens(_outlined(examples)).select("example_id", "tokens"), model)
     return scored.select("example_id", F.get(literals(LABELS), "label").alias("predicted"))
 
 
-def site_mappings(raw_postings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """``(site_url, field, key_name)``: the key that each site uses for each field, null if it has none.
+def site_mappings(postings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``(site_url, field, key_name)``: the key of ``payload`` that each site uses for each field, or null.
 
     Every value votes with its probabilities. A key stands for the label with most of its votes, and a field
     goes to the key with the most votes among those that stand for it, so no key serves two fields.
     """
-    postings = with_computed(raw_postings.where(is_filled("site_url")), "members", jsonval.read_object("payload"))
-    alike = (
-        postings.where("members IS NOT NULL")
-        .select("site_url", F.explode_outer("members").alias("key_name", "value"))
-        .groupBy("site_url", "key_name", _value_tokens("value").alias("value_tokens"))
-        .count()
-        .withColumn("tokens", F.coalesce(F.concat(_key_tokens("key_name"), "value_tokens"), F.array()))
-    )
+    members = _outlined_members(_objects(postings.where(is_filled("site_url"))))
+    alike = _with_tokens(members.groupBy("site_url", "key_name", "outline").count())
     votes = F.array(*(F.expr(f"sum(count * probabilities[{label}])") for label in range(len(LABELS))))
     best_keys = (
         F.max_by("key_name", F.when(F.col("label") == label, F.struct("support", "key_name"))).alias(field)

@@ -26,7 +26,7 @@ def train_detector(captures: DataFrame, labels: DataFrame, kind: str, model_path
     """Learn ``genuine`` from the captures of a kind whose label is not held out, and save the model."""
     verdicts = labels.where("NOT held_out").selectExpr("capture_id", "int(genuine) AS label")
     labelled = without_copies(of_kind(captures, kind).join(verdicts, "capture_id"))
-    return classifier.train(labelled.select(_tokens(), "label"), 2, model_path, balanced=True)
+    return classifier.train(labelled.select(_tokens(), "label", F.lit(1).alias("count")), 2, model_path, balanced=True)
 
 
 def score_responses(captures: DataFrame, kind: str, model: LogisticRegressionModel) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import adverts, jsonval
 from jobglean.functions.html import html_to_text, looks_like_html
-from jobglean.functions.selectors import advert_parts
+from jobglean.functions.selectors import advert_parts, markup_by_rule
 from jobglean.functions.text import or_empty
 from jobglean.functions.urls import resolve
 from jobglean.operators.groups import join_lookup, with_computed
@@ -69,12 +69,16 @@ def usable_details(captures: DataFrame) -> DataFrame:
     return _usable_answers(_responses(captures), "format")
 
 
-def advert_contents(captures: DataFrame) -> DataFrame:
-    """``(site_url, url, capture_id, description, application_url)`` for each usable answer of either format."""
-    parts = advert_parts(F.when(F.col("format") == "html", F.col("body")))
+def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
+    """``(site_url, url, capture_id, description, application_url)`` for each usable answer of either format.
+
+    With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
+    """
+    page = F.when(F.col("format") == "html", F.col("body"))
+    alternatives = {"markup_by_rule": markup_by_rule(page)} if every_rule else {}
     contents = (
         _responses(captures)
-        .withColumn("parts", parts)
+        .withColumns({"parts": advert_parts(page), **alternatives})
         .withColumns(
             {
                 "description": F.coalesce("parts.markup", adverts.description("advert")),
@@ -83,7 +87,7 @@ def advert_contents(captures: DataFrame) -> DataFrame:
         )
         .withColumn("application_url", resolve("site_url", "link"))
     )
-    return _usable_answers(contents, "description", "application_url")
+    return _usable_answers(contents, "description", "application_url", *alternatives)
 
 
 def placeholder_pages(captures: DataFrame, min_urls: int = 3) -> DataFrame:

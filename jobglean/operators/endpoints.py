@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions import jsonval, listings
-from jobglean.functions.core import built_once
+from jobglean.functions.core import bind, built_once, literals
 from jobglean.functions.urls import site_root
 from jobglean.operators.groups import first_per_key, with_computed
 from jobglean.operators.responses import (
@@ -69,27 +69,20 @@ def heuristic_audit(captures: DataFrame) -> DataFrame:
 
 
 @built_once
-def _ranked_templates(hinted_endpoints: str) -> Column:
-    """The templates, those that resemble an earlier hint first."""
+def _template_order(hinted_endpoints: str) -> Column:
+    """The template numbers, those whose path resembles an earlier hint first."""
+    paths = literals([path.lower() for _, path in TEMPLATES])
 
-    def ending(hint: Column) -> Column:
+    def resembled_by(hint: Column) -> Column:
         last_two_segments = F.concat(F.lit("/"), F.substring_index(hint, "/", -2))
-        return F.lower(F.when(hint.contains("/"), last_two_segments).otherwise(hint))
-
-    def ranked(template: Column, index: Column) -> Column:
-        path = F.lower(template["path"])
-        alike = F.transform(F.transform(hinted_endpoints, ending), lambda hint: hint.contains(path) | path.contains(hint))
-        first_hint = F.coalesce(F.array_position(alike, True), F.lit(0))
-        return F.struct(
-            (first_hint == 0).alias("unhinted"),
-            first_hint.alias("first_hint"),
-            (index + 1).alias("template_no"),
-            template["method"].alias("method"),
-            template["path"].alias("path"),
+        return bind(
+            F.lower(F.when(hint.contains("/"), last_two_segments).otherwise(hint)),
+            lambda end: F.transform(paths, lambda path, index: F.when(end.contains(path) | path.contains(end), index + 1)),
         )
 
-    templates = F.array(*(F.struct(F.lit(method).alias("method"), F.lit(path).alias("path")) for method, path in TEMPLATES))
-    return F.sort_array(F.transform(templates, ranked))
+    in_own_order = F.sequence(F.lit(1), F.lit(len(TEMPLATES)))
+    hinted = F.array_compact(F.flatten(F.transform(hinted_endpoints, resembled_by)))
+    return F.coalesce(F.array_distinct(F.concat(hinted, in_own_order)), in_own_order)
 
 
 def probe_plan(sites: DataFrame, hints: DataFrame | None = None) -> DataFrame:
@@ -101,17 +94,20 @@ def probe_plan(sites: DataFrame, hints: DataFrame | None = None) -> DataFrame:
         hinted = sites.selectExpr("site_url", "NULL::array<string> AS endpoints", "NULL::bigint AS page_size")
     else:
         hinted = sites.join(hints, "site_url", "left")
-    posts = F.col("template.method") == "POST"
-    return hinted.select(
-        "site_url", "page_size", F.posexplode(_ranked_templates("endpoints")).alias("index", "template")
-    ).select(
-        "site_url",
-        "template.template_no",
-        (F.col("index") + 1).alias("try_order"),
-        "template.method",
-        F.concat(site_root("site_url"), "template.path").alias("url"),
-        F.when(posts, 1).alias("page"),
-        F.coalesce("page_size", F.when(posts, PROBE_PAGE_SIZE)).alias("page_size"),
+    method, path = (F.element_at(literals(values), F.col("template_no")) for values in zip(*TEMPLATES))
+    return (
+        hinted.withColumn("root", site_root("site_url"))
+        .select("*", F.posexplode(_template_order("endpoints")).alias("index", "template_no"))
+        .withColumns({"method": method, "url": F.concat("root", path)})
+        .selectExpr(
+            "site_url",
+            "template_no",
+            "index + 1 AS try_order",
+            "method",
+            "url",
+            "if(method = 'POST', 1, NULL) AS page",
+            f"coalesce(page_size, if(method = 'POST', {PROBE_PAGE_SIZE}, NULL)) AS page_size",
+        )
     )
 
 

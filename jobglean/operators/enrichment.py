@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobglean.functions import fields, jsonval, urls
 from jobglean.functions.core import bind, built_once, literals
 from jobglean.functions.html import html_to_text, looks_like_html
-from jobglean.functions.text import is_filled
+from jobglean.functions.text import is_filled, trim
 from jobglean.operators.adverts import ADDRESS, advert_contents, classify_details, usable_details
 from jobglean.operators.groups import first_per_key
 from jobglean.operators.normalize import extract_fields, parse_postings
@@ -122,18 +122,12 @@ def match_details(links: DataFrame, details: DataFrame, keep: list[str]) -> Data
 
 @built_once
 def _enriched_payload() -> Column:
-    additions = {
-        "full_description": jsonval.string_value("description"),
-        "description_html": looks_like_html("description").cast("string"),
-        "application_url": jsonval.string_value("application_url"),
-    }
-    offered = F.map_from_arrays(literals(additions), F.array(*additions.values()))
-
-    def merge(found: Column) -> Column:
-        kept = F.map_filter(jsonval.read_object("payload"), lambda key, _: found[key].isNull())
-        return F.when(F.size(found) > 0, jsonval.object_as_json(F.map_concat(kept, found)))
-
-    return F.coalesce(bind(F.map_filter(offered, lambda _, value: value.isNotNull()), merge), "payload")
+    found = F.struct(
+        F.col("description").alias("full_description"),
+        looks_like_html("description").alias("description_html"),
+        "application_url",
+    )
+    return jsonval.with_members("payload", found)
 
 
 def enrich_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
@@ -152,6 +146,20 @@ def enrich_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def enrich_drafts(drafts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Let what a job's detail says take precedence over what its list entry said.
+
+    ``drafts`` has one row per ``dedup_key`` and is read twice; ``contents`` is from ``advert_contents``.
+    """
+    found = match_details(drafts, contents, ["dedup_key"])
+    return drafts.join(found.hint("merge"), "dedup_key").withColumns(
+        {
+            "description_html": F.coalesce(trim("description"), "description_html"),
+            "apply_url": F.coalesce(trim("application_url"), "apply_url"),
+        }
+    )
+
+
 def enrichment_gain(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
     """Per site, how many descriptions and application addresses its detail pages add or change."""
     postings = with_links(extract_fields(parse_postings(raw_postings.where(is_filled("site_url")))))

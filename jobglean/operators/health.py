@@ -118,6 +118,12 @@ def last_endpoints(entries: DataFrame) -> DataFrame:
     return used.groupBy("site_url").agg(_latest("endpoint_used").alias("endpoint"))
 
 
+def usual_yields(entries: DataFrame) -> DataFrame:
+    """``(site_url, usual_jobs)``: the median total of each site's runs that found any job."""
+    fruitful = entries.where("success AND total > 0")
+    return fruitful.groupBy("site_url").agg(F.percentile_approx("total", 0.5).alias("usual_jobs"))
+
+
 def since_last_success(fetched: DataFrame, entries: DataFrame) -> DataFrame:
     """The postings or captures fetched after their site's ``last_success``; all of them if it has none."""
     last = entries.where("success").groupBy("site_url").agg(F.max("run_at").alias("last_success"))

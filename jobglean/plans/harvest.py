@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions.scripts import DEFAULT_VENDOR
-from jobglean.functions.text import trim
 from jobglean.operators import adverts, endpoints, enrichment, hints, pages, pagination
 from jobglean.operators.dedup import deduplicate
 from jobglean.operators.groups import join_lookup
@@ -78,7 +77,9 @@ class Harvest:
     @cached_property
     def jobs(self) -> DataFrame:
         """``dedup_key``, the position of the job's first posting and the eight job fields."""
-        drafts = with_details(self.drafts, self.captures) if self.enrich else self.drafts
+        drafts = self.drafts
+        if self.enrich:
+            drafts = enrichment.enrich_drafts(drafts, adverts.advert_contents(self.captures))
         return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
 
     @cached_property
@@ -113,17 +114,6 @@ class Harvest:
         )
 
 
-def with_details(drafts: DataFrame, captures: DataFrame) -> DataFrame:
-    """Let what a job's detail page says take precedence over what its list entry said."""
-    found = enrichment.match_details(drafts, adverts.advert_contents(captures), ["dedup_key"])
-    return drafts.join(found.hint("merge"), "dedup_key").withColumns(
-        {
-            "description_html": F.coalesce(trim("description"), "description_html"),
-            "apply_url": F.coalesce(trim("application_url"), "apply_url"),
-        }
-    )
-
-
 def require_sites(sites: DataFrame) -> DataFrame:
     """The site list, materialized; an empty one is an error."""
     sites = materialize(sites)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobglean.operators.groups import join_lookup
 from jobglean.plans.harvest import STATS_FOLDER, Harvest, run_harvest
+from jobglean.plans.healing import heal_sites
 from jobglean.plans.resume import ResumableHarvest
 from jobglean.queries import inputs
 from jobglean.sources.stats_csv import append_stats, with_logged_at
@@ -49,3 +50,14 @@ def harvest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(restarted.jobs(), totals, ["site_ord"]).select(
         "dedup_key", "site_ord", "source_site", "job_id", "title", "location", "apply_url", "site_total"
     )
+
+
+def heal_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that changed, the new endpoint, keys or selector chosen for each, and whether its yield recovered."""
+    return heal_sites(
+        inputs.probe_trials(spark, data_dir),
+        inputs.captures(spark, data_dir),
+        inputs.raw_postings(spark, data_dir),
+        inputs.log_entries(spark, data_dir),
+        new_folder(spark, "healing"),
+    ).repairs
