@@ -30,6 +30,7 @@ _NUMERIC_LAYOUTS = (
 )
 _WORDED_LAYOUTS = (rf"(?:{_MONTH_NAME}) \d\d?, \d{{4}}", rf"\d\d? (?:{_MONTH_NAME}) \d{{4}}")
 _EXTENDED_LAYOUTS = (r"(?<y>\d{4})(?<m>\d\d)(?<d>\d\d)", r"(?<d>\d\d)\.(?<m>\d\d)\.(?<y>\d{4})")
+SLASHED = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
 _WITH_OFFSET = r"\A\d{4}-\d\d-\d\dt(?:2[0-3]|[01]\d):[0-5]\d:[0-5]\d[+-](?:2[0-3]|[01]\d):[0-5]\d\z"
 
 # Days per unit in phrases such as "3 weeks ago".
@@ -109,6 +110,11 @@ def posted_date(phrase: ColumnOrName, fetched_at: ColumnOrName) -> Column:
     return F.coalesce(formatted_date(phrase), epoch_date(phrase), relative_date(phrase, fetched_at))
 
 
+def day_first_date(date_text: ColumnOrName) -> Column:
+    """A slashed date read as day, month and year; null for any other text."""
+    return _real_date(F.when(as_column(date_text).rlike(SLASHED), F.regexp_replace(date_text, SLASHED, "$3-$2-$1")))
+
+
 def date_rule(phrase: ColumnOrName) -> Column:
     """The name of the standard rule that reads a phrase for which ``posted_date`` gives a date."""
     phrase = as_column(phrase)

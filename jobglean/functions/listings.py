@@ -40,6 +40,10 @@ def _values(page: ColumnOrName, keys: tuple[str, ...]) -> Column:
     return F.array(*(page[key] for key in keys))
 
 
+def _contains_indicator(key: Column) -> Column:
+    return F.lower(key).rlike(_INDICATOR)
+
+
 def _entries_below(entry: Column) -> Column:
     """An object's members, or an array's first element without a key."""
     value = entry["value"]
@@ -60,7 +64,13 @@ def job_fields(page: ColumnOrName) -> Column:
 
     top = F.array(F.map_entries(page)).cast("array<array<struct<key: string, value: string>>>")
     keys = F.flatten(F.aggregate(F.array_repeat(F.lit(0), JOB_FIELD_DEPTH), top, descend))["key"]
-    return F.sort_array(F.array_distinct(F.filter(keys, lambda key: F.lower(key).rlike(_INDICATOR))))
+    return F.sort_array(F.filter(F.array_distinct(keys), _contains_indicator))
+
+
+@built_once
+def looks_like_listing(page: ColumnOrName) -> Column:
+    """True if the page has any of the ``job_fields``. Most listings show one at the top, which spares the descent."""
+    return as_column(page).isNotNull() & (F.exists(F.map_keys(page), _contains_indicator) | (F.size(job_fields(page)) > 0))
 
 
 def is_job_indicator(key: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions import fields
@@ -15,9 +15,9 @@ def with_dedup_key(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("dedup_key", fields.dedup_key())
 
 
-def deduplicate(jobs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row of each job by ``order``, with its ``dedup_key``; partitioning makes no difference."""
-    return first_per_key(with_dedup_key(jobs), ["dedup_key"], order)
+def deduplicate(jobs: DataFrame, order: Sequence[str], *totals: Column) -> DataFrame:
+    """The first row of each job by ``order``, with its ``dedup_key`` and any aggregates of the job's rows."""
+    return first_per_key(with_dedup_key(jobs), ["dedup_key"], order, *totals)
 
 
 def normalize_and_deduplicate(raw_postings: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Every site gets a *plan* of six probes. Joined to the captured probe responses i
 *trials*, from which detection, the next probe to send and template statistics are plain aggregates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from jobglean.functions.urls import site_root
 from jobglean.operators.groups import first_per_key, with_computed
 from jobglean.operators.responses import (
     ENDPOINT,
-    FETCH_ORDER,
     of_kind,
+    outcomes,
     succeeded,
     successful,
     typed_as_json,
@@ -32,21 +34,19 @@ TEMPLATES = (
 )
 PROBE_PAGE_SIZE = 10
 
-_PROFILE = ("capture_id", "pagination_type", "schema_keys", "job_fields", "declared_total")
-
 
 def _profiled(probes: DataFrame) -> DataFrame:
-    """Describe each probe response; ``schema_keys`` is null unless it is a JSON object served as JSON."""
-    page = F.when(succeeded() & typed_as_json(), jsonval.read_object("body"))
-    described = with_computed(probes, "page", page).withColumns(
+    """Describe each probe response; ``page`` is null unless it is a JSON object served as JSON."""
+    parsed = with_computed(probes, "page", F.when(succeeded() & typed_as_json(), jsonval.read_object("body")))
+    return parsed.withColumns(
         {
+            "accepted": listings.looks_like_listing("page"),
             "schema_keys": F.map_keys("page"),
+            "job_fields": listings.job_fields("page"),
             "pagination_type": listings.pagination_type("page"),
             "declared_total": listings.declared_total("page"),
         }
     )
-    described = with_computed(described, "job_fields", listings.job_fields("page"))
-    return described.withColumn("accepted", F.expr("coalesce(array_size(job_fields) > 0, false)"))
 
 
 def probe_profiles(captures: DataFrame) -> DataFrame:
@@ -111,17 +111,18 @@ def probe_plan(sites: DataFrame, hints: DataFrame | None = None) -> DataFrame:
     )
 
 
-def probe_trials(plan: DataFrame, captures: DataFrame) -> DataFrame:
-    """The plan with the flags ``tried``, ``answered`` and ``accepted``, and the profile of each answer."""
-    attempts = _profiled(of_kind(captures, "probe")).select(
-        *ENDPOINT, "seq", *_PROFILE, "accepted", (~succeeded()).alias("failed")
-    )
-    outcomes = first_per_key(attempts, ENDPOINT, ["failed", *FETCH_ORDER])
-    return plan.join(outcomes, list(ENDPOINT), "left").selectExpr(
+def probe_trials(plan: DataFrame, captures: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """The plan with the flags ``tried``, ``answered`` and ``accepted``, and the profile of each answer.
+
+    ``extras`` names the costlier parts of the profile that are wanted: job_fields or declared_total.
+    """
+    profile = ["capture_id", "pagination_type", "schema_keys", *extras]
+    attempts = _profiled(of_kind(captures, "probe")).select(*ENDPOINT, "seq", "status", "accepted", *profile)
+    return plan.join(outcomes(attempts, ENDPOINT), list(ENDPOINT), "left").selectExpr(
         *plan.columns,
-        *_PROFILE,
-        "failed IS NOT NULL AS tried",
-        "failed IS FALSE AS answered",
+        *profile,
+        "answered IS NOT NULL AS tried",
+        "answered IS TRUE AS answered",
         "accepted IS TRUE AS accepted",
     )
 
@@ -132,7 +133,7 @@ def _first_accepted(order: str, *columns: str) -> Column:
 
 def detect_endpoints(trials: DataFrame) -> DataFrame:
     """One row per site with its first accepted probe; all else is null for a site that has none."""
-    winner = _first_accepted("try_order", "template_no", "try_order", "method", "url", *_PROFILE)
+    winner = _first_accepted("try_order", *trials.drop("site_url", "tried", "answered", "accepted").columns)
     return trials.groupBy("site_url").agg(winner.alias("winner")).select("site_url", "winner.*")
 
 

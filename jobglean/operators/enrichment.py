@@ -17,7 +17,7 @@ from jobglean.functions.text import is_filled, trim
 from jobglean.operators.adverts import ADDRESS, advert_contents, classify_details, usable_details
 from jobglean.operators.groups import first_per_key
 from jobglean.operators.normalize import extract_fields, parse_postings
-from jobglean.operators.responses import FETCH_ORDER, of_kind, succeeded
+from jobglean.operators.responses import FETCH_ORDER, of_kind, outcomes
 
 # Paths below a site at which an advert is found by appending its id, in the order in which they are tried.
 DETAIL_PATHS = (
@@ -178,13 +178,11 @@ def enrichment_gain(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
-def detail_frontier(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """The addresses to fetch next: the best untried candidate of each posting that has no usable detail."""
-    attempts = classify_details(of_kind(captures, "detail")).select(
-        *ADDRESS, *FETCH_ORDER, "usable", (~succeeded()).alias("failed")
-    )
-    tried = first_per_key(attempts, ADDRESS, ["failed", *FETCH_ORDER]).select(*ADDRESS, "usable")
-    posting = ["posting_id", *LINK_COLUMNS]
+def awaited_details(links: DataFrame, captures: DataFrame, key: str) -> DataFrame:
+    """``(key, site_url, url)``: the best untried candidate of each posting that has no usable detail."""
+    attempts = classify_details(of_kind(captures, "detail")).select(*ADDRESS, *FETCH_ORDER, "status", "usable")
+    tried = outcomes(attempts, ADDRESS).select(*ADDRESS, "usable")
+    posting = [key, *LINK_COLUMNS]
     untried = F.filter(
         _candidates(DETAIL_PATHS), lambda url, number: url.isNotNull() & (F.bit_get("tried_bits", number) == 0)
     )
@@ -193,7 +191,14 @@ def detail_frontier(links: DataFrame, captures: DataFrame) -> DataFrame:
         .groupBy(*posting)
         .agg(F.bool_or("usable").alias("matched"), F.expr("coalesce(bit_or(1 << candidate_no), 0) AS tried_bits"))
         .where("matched IS NOT TRUE")
-        .select("posting_id", "site_url", F.explode(F.slice(untried, 1, 1)).alias("url"))
+        .select(key, "site_url", F.explode(F.slice(untried, 1, 1)).alias("url"))
+    )
+
+
+def detail_frontier(links: DataFrame, captures: DataFrame) -> DataFrame:
+    """The addresses to fetch next, each once, with the postings that wait for it."""
+    return (
+        awaited_details(links, captures, "posting_id")
         .groupBy(*ADDRESS)
         .agg(F.count("*").alias("postings"), F.min("posting_id").alias("first_posting_id"))
     )

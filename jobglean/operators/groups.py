@@ -25,14 +25,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return grouped.select(*("_first.*" if name == "_first" else name for name in grouped.columns))
 
 
+def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by ``key``."""
+    return with_computed(rows, key, F.col(key))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, such that adaptive execution can split a hot key.
+    """Join rows to a table with few rows per key, such that adaptive execution can split a hot key.
 
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffles, and a
-    lookup that was just grouped by the key needs none. Passing it through a generator makes Spark
-    forget that partitioning, at the price of shuffling the small side once more.
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffles and no later
+    step reuses their partitioning. A lookup that was just grouped by the key, or a later grouping that
+    includes it, would silently prevent that.
     """
-    return rows.join(lookup.selectExpr("inline(array(struct(*)))"), list(keys), how)
+    return _unpartitioned(rows.join(_unpartitioned(lookup, keys[0]), list(keys), how), keys[0])
 
 
 def with_running_total(

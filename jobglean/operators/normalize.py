@@ -23,6 +23,11 @@ def parse_postings(raw_postings: DataFrame, keys: tuple[str, ...] = fields.POSTI
     return with_computed(raw_postings, "posting", jsonval.read_members("payload", keys)).where("posting IS NOT NULL")
 
 
+def parse_items(items: DataFrame) -> DataFrame:
+    """Like ``parse_postings``, for the objects taken from list pages."""
+    return with_computed(items, "posting", jsonval.members_of("item", fields.POSTING_KEYS))
+
+
 def extract_fields(postings: DataFrame) -> DataFrame:
     """Add ``source_site``, the text fields and ``date_text`` to parsed postings.
 
@@ -38,14 +43,15 @@ def extract_fields(postings: DataFrame) -> DataFrame:
     )
 
 
-def _with_date_posted(rows: DataFrame) -> DataFrame:
+def with_date_posted(rows: DataFrame) -> DataFrame:
+    """Add the ``date_posted`` that ``date_text`` and ``fetched_at`` give by the standard rules."""
     phrased = rows.withColumn("date_phrase", dates.date_phrase("date_text"))
     return phrased.withColumn("date_posted", dates.posted_date("date_phrase", "fetched_at"))
 
 
 def finish_jobs(drafts: DataFrame) -> DataFrame:
     """Add ``description_text`` and ``date_posted``; a date that cannot be read is null."""
-    return _with_date_posted(drafts).withColumn("description_text", html_to_text("description_html"))
+    return with_date_posted(drafts).withColumn("description_text", html_to_text("description_html"))
 
 
 def normalize_postings(raw_postings: DataFrame, keep: tuple[str, ...] = ("posting_id",)) -> DataFrame:
@@ -73,13 +79,13 @@ def infer_source_sites(raw_postings: DataFrame) -> DataFrame:
 def date_texts(raw_postings: DataFrame) -> DataFrame:
     """The rows whose payload is a JSON object, with their date as written in ``date_text``."""
     postings = parse_postings(raw_postings, fields.FIELD_SPELLINGS["date_posted"])
-    return postings.withColumn("date_text", fields.field_value("posting", "date_posted"))
+    return with_computed(postings, "date_text", fields.field_value("posting", "date_posted"))
 
 
 def posted_dates(raw_postings: DataFrame) -> DataFrame:
     """``(posting_id, date_text, rule, date_posted)``: each posting's date and the rule that read it."""
     rule = F.when(F.isnotnull("date_posted"), dates.date_rule("date_phrase"))
-    return _with_date_posted(date_texts(raw_postings)).select("posting_id", "date_text", rule.alias("rule"), "date_posted")
+    return with_date_posted(date_texts(raw_postings)).select("posting_id", "date_text", rule.alias("rule"), "date_posted")
 
 
 def extended_posted_dates(raw_postings: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def extended_posted_dates(raw_postings: DataFrame) -> DataFrame:
         dates.extended_date("date_text", "fetched_at"), dates.posted_date("announced", "fetched_at"), "date_posted"
     )
     return (
-        _with_date_posted(date_texts(raw_postings))
+        with_date_posted(date_texts(raw_postings))
         .withColumn("announced", announced)
         .withColumn("recovered", recovered)
         .selectExpr("posting_id", "recovered AS date_posted", "recovered IS DISTINCT FROM date_posted AS changed")

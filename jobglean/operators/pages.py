@@ -62,8 +62,8 @@ def page_signals(captures: DataFrame) -> DataFrame:
     return without_copies(readable.select("capture_id", "item_count", "has_more", "next_cursor"))
 
 
-def explode_postings(responses: DataFrame, array_key: Column) -> DataFrame:
-    """One row per object in each response's array, as the value ``item`` and parsed as ``posting``.
+def explode_items(responses: DataFrame, array_key: Column) -> DataFrame:
+    """One row per object in each response's array, as the ``jsonval`` value ``item``.
 
     ``array_key`` may refer to ``page``, the parsed body. ``item_no`` also counts the skipped elements.
     """
@@ -73,20 +73,19 @@ def explode_postings(responses: DataFrame, array_key: Column) -> DataFrame:
         parsed.select(*responses.drop("body").columns, F.posexplode(items).alias("item_no", "item"))
         .where(jsonval.is_object(F.col("item")))
         .withColumn("item_no", F.col("item_no") + 1)
-        .transform(with_computed, "posting", jsonval.members_of("item", fields.POSTING_KEYS))
     )
 
 
-def page_postings(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """The postings of the given pages, each with its page's columns, ``capture_id`` and ``array_key`` among them."""
+def page_items(pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """The objects on the given pages, each with its page's columns, ``capture_id`` and ``array_key`` among them."""
     bodies = without_copies(successful(captures, "list").select("capture_id", "fetched_at", "body"))
-    return explode_postings(bodies.join(pages.hint("shuffle_hash"), "capture_id"), F.col("array_key"))
+    return explode_items(bodies.join(pages.hint("merge"), "capture_id"), F.col("array_key"))
 
 
-def all_postings(captures: DataFrame) -> DataFrame:
-    """The postings on every list response, whether or not its page belongs to a list."""
+def all_items(captures: DataFrame) -> DataFrame:
+    """The objects on every list response, whether or not its page belongs to a list."""
     filled = all_pages(captures).where("item_count > 0").select("capture_id", "array_key")
-    return page_postings(without_copies(filled), captures)
+    return page_items(without_copies(filled), captures)
 
 
 def repeated_pages(captures: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobglean.functions import fields, jsonval
+from jobglean.functions import dates, fields, jsonval
 from jobglean.functions.core import built_once, literals
 from jobglean.functions.text import is_filled, or_empty
-from jobglean.operators.groups import join_lookup, with_computed
-from jobglean.operators.normalize import date_texts, parse_postings
+from jobglean.operators.groups import join_lookup
+from jobglean.operators.normalize import parse_postings, with_date_posted
 from jobglean.sources.workspace import materialize
 
 
@@ -100,14 +100,15 @@ def schema_drift(raw_postings: DataFrame) -> DataFrame:
     )
 
 
-def date_order(raw_postings: DataFrame) -> DataFrame:
-    """Per site, whether its slashed dates put the day or the month first, and how many are misread."""
-    slashed = r"\A(\d\d?)/(\d\d?)/\d{4}\z"
-    parts = {name: F.regexp_extract("date_text", slashed, group).try_cast("int") for group, name in enumerate("ab", 1)}
+def _slashed_number(place: int) -> Column:
+    return F.regexp_extract("date_text", dates.SLASHED, place).try_cast("int")
+
+
+def date_order(dated: DataFrame) -> DataFrame:
+    """Per site, whether its slashed ``date_text`` puts the day or the month first, and how many are misread."""
     return (
-        date_texts(raw_postings.where(is_filled("site_url")))
-        .where(F.col("date_text").rlike(slashed))
-        .withColumns(parts)
+        dated.where(is_filled("site_url") & F.col("date_text").rlike(dates.SLASHED))
+        .withColumns({"a": _slashed_number(1), "b": _slashed_number(2)})
         .groupBy("site_url")
         .agg(
             F.expr("count_if(a BETWEEN 13 AND 31 AND b BETWEEN 1 AND 12) AS day_first"),
@@ -122,3 +123,15 @@ def date_order(raw_postings: DataFrame) -> DataFrame:
             "if(day_first > month_first, ambiguous, 0) AS misread",
         )
     )
+
+
+def dates_in_site_order(dated: DataFrame) -> DataFrame:
+    """``(posting_id, date_posted, corrected)``, with slashed dates read day first on sites that write them so."""
+    dated = materialize(dated.select("posting_id", "site_url", "date_text", "fetched_at"))
+    day_first_sites = date_order(dated).where("date_order = 'day_first'").selectExpr("site_url", "true AS day_first")
+    reread = F.coalesce(F.when(F.col("day_first"), dates.day_first_date("date_text")), "date_posted")
+    return (
+        with_date_posted(join_lookup(dated, day_first_sites, ["site_url"], "left"))
+        .withColumn("reread", reread)
+        .selectExpr("posting_id", "reread AS date_posted", "reread IS DISTINCT FROM date_posted AS corrected")
+    )

@@ -49,6 +49,12 @@ def answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
     return first_per_key(responses, request, FETCH_ORDER)
 
 
+def outcomes(attempts: DataFrame, request: Sequence[str]) -> DataFrame:
+    """One row per request that was sent: its answer, or its first attempt if it was never ``answered``."""
+    flagged = attempts.withColumns({"answered": succeeded(), "failed": ~succeeded()})
+    return first_per_key(flagged, request, ["failed", *FETCH_ORDER]).drop("failed")
+
+
 def admit_responses(captures: DataFrame) -> DataFrame:
     """Give each capture a verdict on whether it can be used, and whether as JSON or HTML.
 

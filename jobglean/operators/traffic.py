@@ -30,7 +30,7 @@ def retry_queue(captures: DataFrame, max_attempts: int = 5) -> DataFrame:
         .where("NOT answered")
         .where(f"last.status IS NULL OR last.status = {TOO_MANY_REQUESTS} OR last.status BETWEEN 500 AND 599")
         .withColumn("retry_at", F.col("last.fetched_at") + F.make_dt_interval(mins=wait_minutes))
-        .select("last.capture_id", "site_url", "kind", "url", "attempts", "retry_at")
+        .selectExpr("last.capture_id", "kind", *ENDPOINT, "map_from_entries(request) AS params", "attempts", "retry_at")
     )
 
 

@@ -1,0 +1,77 @@
+"""The work list for the fetcher, which closes the crawl loop: fetch these, add the captures, ask again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobglean.functions.listings import OFFSET_BASED
+from jobglean.functions.urls import host, is_http
+from jobglean.operators.endpoints import probe_frontier
+from jobglean.operators.enrichment import awaited_details
+from jobglean.operators.groups import join_lookup, with_running_total
+from jobglean.operators.pagination import crawl_frontier
+from jobglean.operators.responses import KINDS, of_kind
+from jobglean.operators.traffic import retry_queue
+from jobglean.plans.harvest import Harvest
+from jobglean.sources.workspace import materialize
+
+REQUEST = ("site_url", "kind", "method", "url", "params")
+
+
+def _requests(rows: DataFrame, kind: str, method: str, url: str, **params: str) -> DataFrame:
+    """First attempts, from SQL expressions for the method, the address and each parameter that is not null."""
+    pairs = ", ".join(f"'{name}', string({value})" for name, value in sorted(params.items()))
+    return rows.selectExpr(
+        "site_url",
+        f"'{kind}' AS kind",
+        f"{method} AS method",
+        f"{url} AS url",
+        f"map_filter(map({pairs})::map<string, string>, (name, value) -> value IS NOT NULL) AS params",
+        "timestamp(NULL) AS retry_at",
+    )
+
+
+def pending_requests(harvest: Harvest) -> DataFrame:
+    """``(site_url, kind, method, url, params, retry_at)`` for all that the listed sites need next.
+
+    A site goes from its home page to probes, then to list pages and details. A request that has failed comes
+    back only through the retry queue, not before ``retry_at``, so the loop ends.
+    """
+    captures, sites = harvest.captures, harvest.sites.select("site_url").distinct()
+    unvisited = sites.join(of_kind(captures, "home").select("site_url").distinct(), "site_url", "left_anti")
+    unvisited = unvisited.where(F.lit(harvest.inspect_scripts))
+    unsettled = materialize(probe_frontier(harvest.trials))
+    lists = crawl_frontier(harvest.endpoints.join(unsettled, "site_url", "left_anti"), harvest.pages, captures)
+    retries = retry_queue(captures.where(F.col("kind").isin(*KINDS))).where("retry_at IS NOT NULL")
+
+    by_offset = f"pagination_type = '{OFFSET_BASED}'"
+    list_params = {
+        "page": "next_page",
+        "offset": "next_offset",
+        "cursor": "next_cursor",
+        "limit": f"if({by_offset}, page_size, NULL)",
+        "pageSize": f"if({by_offset}, NULL, page_size)",
+    }
+    probes = unsettled.join(unvisited, "site_url", "left_anti")
+    pending = (
+        _requests(unvisited, "home", "'GET'", "rtrim('/', site_url)")
+        .union(_requests(probes, "probe", "method", "url", page="page", pageSize="page_size"))
+        .union(_requests(lists.where("failed_attempts = 0"), "list", "method", "endpoint", **list_params))
+        .union(join_lookup(retries, sites, ["site_url"], "left_semi").select(*REQUEST, "retry_at"))
+    )
+    if harvest.enrich:
+        details = awaited_details(harvest.drafts, captures, "dedup_key").select("site_url", "url").distinct()
+        pending = pending.union(_requests(details, "detail", "'GET'", "url"))
+    return pending.where(is_http("url"))
+
+
+def space_out(requests: DataFrame, requests_per_minute: int = 30) -> DataFrame:
+    """Add ``host`` and ``send_minute``, counted from 0, such that no host gets more than its share per minute.
+
+    Within a host, the kinds that lead to further requests go first.
+    """
+    digest = F.sha2(F.to_json(F.struct(*REQUEST)), 256)
+    urgency = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    queued = materialize(requests.withColumns({"host": host("url"), "urgency": urgency, "digest": digest}))
+    block = F.struct("urgency", F.substring("digest", 1, 3))
+    placed = with_running_total(queued, "place", F.lit(1), ["host"], ["urgency", "digest"], block)
+    return placed.selectExpr(*requests.columns, "host", f"(place - 1) div {requests_per_minute} AS send_minute")

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions.scripts import DEFAULT_VENDOR
-from jobglean.operators import adverts, endpoints, enrichment, hints, pages, pagination
+from jobglean.operators.adverts import advert_contents
 from jobglean.operators.dedup import deduplicate
+from jobglean.operators.endpoints import detect_endpoints, probe_plan, probe_trials
+from jobglean.operators.enrichment import LINK_COLUMNS, enrich_drafts, with_links
 from jobglean.operators.groups import join_lookup
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs
+from jobglean.operators.hints import site_hints
+from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, parse_items
+from jobglean.operators.pages import page_items
+from jobglean.operators.pagination import walk_endpoints
 from jobglean.schemas import JOB_FIELDS, NO_ENDPOINT
 from jobglean.sources.jobs_json import write_jobs
 from jobglean.sources.stats_csv import append_stats, with_logged_at
@@ -49,37 +54,47 @@ class Harvest:
     vendor: str = DEFAULT_VENDOR
     seen_keys: DataFrame | None = None
 
+    @cached_property
+    def trials(self) -> DataFrame:
+        """Each site's six probes and what became of them."""
+        hints = site_hints(self.captures, self.vendor) if self.inspect_scripts else None
+        return probe_trials(probe_plan(self.sites.select("site_url").distinct(), hints), self.captures)
+
     @cached_property
     def endpoints(self) -> DataFrame:
         """The detected endpoint of each site that has one."""
-        site_hints = hints.site_hints(self.captures, self.vendor) if self.inspect_scripts else None
-        plan = endpoints.probe_plan(self.sites.select("site_url").distinct(), site_hints)
-        detected = endpoints.detect_endpoints(endpoints.probe_trials(plan, self.captures))
-        return materialize(detected.where("url IS NOT NULL"))
+        return materialize(detect_endpoints(self.trials.where("accepted")))
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The pages that make up each site's list."""
+        return walk_endpoints(self.endpoints, self.captures)
 
     @cached_property
     def postings(self) -> DataFrame:
         """Each site's parsed postings, with the ``site_ord`` of its first listing and its number of ``listings``."""
-        listings = self.sites.groupBy("site_url").agg(F.min("site_ord").alias("site_ord"), F.count("*").alias("listings"))
-        taken = pagination.walk_endpoints(self.endpoints, self.captures)
-        taken = join_lookup(taken.select("site_url", "page_no", "capture_id", "array_key"), listings, ["site_url"])
-        return pages.page_postings(taken, self.captures)
+        listed = self.sites.groupBy("site_url").agg(F.min("site_ord").alias("site_ord"), F.count("*").alias("listings"))
+        pages = join_lookup(self.pages.select("site_url", "page_no", "capture_id", "array_key"), listed, ["site_url"])
+        return parse_items(page_items(pages, self.captures))
+
+    @cached_property
+    def _first_postings(self) -> DataFrame:
+        drafts, columns = extract_fields(self.postings), [*POSITION, *DRAFT_COLUMNS, "listings"]
+        if self.enrich:
+            drafts, columns = with_links(drafts), [*columns, *LINK_COLUMNS]
+        return materialize(deduplicate(drafts.select(*columns), POSITION, F.sum("listings").alias("copies")))
 
     @cached_property
     def drafts(self) -> DataFrame:
         """The first posting of each new job, before details and cleaning."""
-        drafts, columns = extract_fields(self.postings), [*POSITION, *DRAFT_COLUMNS]
-        if self.enrich:
-            drafts, columns = enrichment.with_links(drafts), [*columns, *enrichment.LINK_COLUMNS]
-        unique = deduplicate(drafts.select(*columns), POSITION)
-        return materialize(unique if self.seen_keys is None else unique.join(self.seen_keys, "dedup_key", "left_anti"))
+        if self.seen_keys is None:
+            return self._first_postings
+        return materialize(self._first_postings.join(self.seen_keys, "dedup_key", "left_anti"))
 
     @cached_property
     def jobs(self) -> DataFrame:
         """``dedup_key``, the position of the job's first posting and the eight job fields."""
-        drafts = self.drafts
-        if self.enrich:
-            drafts = enrichment.enrich_drafts(drafts, adverts.advert_contents(self.captures))
+        drafts = enrich_drafts(self.drafts, advert_contents(self.captures)) if self.enrich else self.drafts
         return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
 
     @cached_property
@@ -102,15 +117,14 @@ class Harvest:
     @cached_property
     def summary(self) -> DataFrame:
         """One row of totals, in which a site counts as often as it is listed."""
-        return (
-            self.site_stats.unionByName(self.postings.select("listings"), allowMissingColumns=True)
-            .selectExpr(
-                "count(status) AS sites_processed",
-                "count_if(status = 'failure') AS sites_failed",
-                "coalesce(sum(listings), 0) AS postings_collected",
-                "coalesce(sum(total_jobs_scraped), 0) AS unique_jobs",
-            )
-            .selectExpr("* EXCEPT (unique_jobs)", "postings_collected - unique_jobs AS duplicates_removed", "unique_jobs")
+        tallies = self.site_stats.unionByName(self._first_postings.select("copies"), allowMissingColumns=True)
+        collected, unique = "coalesce(sum(copies), 0)", "coalesce(sum(total_jobs_scraped), 0)"
+        return tallies.selectExpr(
+            "count(status) AS sites_processed",
+            "count_if(status = 'failure') AS sites_failed",
+            f"{collected} AS postings_collected",
+            f"{collected} - {unique} AS duplicates_removed",
+            f"{unique} AS unique_jobs",
         )
 
 

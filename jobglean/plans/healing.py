@@ -25,7 +25,7 @@ from jobglean.learning.fields import FIELDS, site_mappings, train_on_known_spell
 from jobglean.operators import adverts, enrichment, health, pages, pagination
 from jobglean.operators.dedup import deduplicate, with_dedup_key
 from jobglean.operators.groups import first_per_key, join_lookup, with_computed
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs
+from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, parse_items
 from jobglean.schemas import JOB_FIELDS
 from jobglean.sources.commits import CommitLog
 from jobglean.sources.workspace import materialize, new_folder
@@ -65,7 +65,7 @@ def _routes(trials: DataFrame, old_endpoints: DataFrame) -> DataFrame:
 
 def _postings_by_route(routes: DataFrame, captures: DataFrame) -> DataFrame:
     taken = pagination.walk_endpoints(routes, captures).select(*_ROUTE, "page_no", "capture_id", "array_key")
-    drafts = with_dedup_key(enrichment.with_links(extract_fields(pages.page_postings(taken, captures))))
+    drafts = with_dedup_key(enrichment.with_links(extract_fields(parse_items(pages.page_items(taken, captures)))))
     payload = jsonval.as_json(F.col("item")).alias("payload")
     return drafts.select(*_ROUTE, "page_no", "item_no", "dedup_key", *DRAFT_COLUMNS, "link_id", "link_url", payload)
 

@@ -20,6 +20,12 @@ _STATS = (
 )
 
 
+def _of_sites(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """At least the captures of the given sites, picked without shuffling a body."""
+    hashes = F.broadcast(sites.select(F.xxhash64("site_url").alias("site_hash")))
+    return captures.join(hashes, F.xxhash64("site_url") == F.col("site_hash"), "left_semi")
+
+
 class ResumableHarvest:
     """A run whose whole state is in one folder: its site list, then one commit per finished step.
 
@@ -45,17 +51,15 @@ class ResumableHarvest:
         ``options`` are further attributes of ``Harvest``.
         """
         sites = self.sites()
-        firsts = range(self.site_stats().count() + 1, sites.count() + 1, sites_per_step)[:max_steps]
-        for first in firsts:
-            step_sites, step_captures = sites.where(F.col("site_ord").between(first, first + sites_per_step - 1)), captures
-            if sites_per_step <= _MAX_BROADCAST_SITES:
-                hashes = F.broadcast(step_sites.select(F.xxhash64("site_url").alias("site_hash")))
-                step_captures = captures.join(hashes, F.xxhash64("site_url") == F.col("site_hash"), "left_semi")
-            harvest = Harvest(step_sites, step_captures, seen_keys=self.seen_keys(), **options)
+        step_starts = range(self.finished_sites().count() + 1, sites.count() + 1, sites_per_step)[:max_steps]
+        for first in step_starts:
+            step = sites.where(F.col("site_ord").between(first, first + sites_per_step - 1))
+            relevant = _of_sites(captures, step) if sites_per_step <= _MAX_BROADCAST_SITES else captures
+            harvest = Harvest(step, relevant, seen_keys=self.seen_keys() if first > 1 else None, **options)
             with self._log.commit() as write:
                 write("jobs", harvest.jobs)
                 write("site_stats", with_logged_at(harvest.site_stats))
-        return len(firsts)
+        return len(step_starts)
 
     def sites(self) -> DataFrame:
         return self._log.read("sites", _SITES)
@@ -66,6 +70,9 @@ class ResumableHarvest:
     def seen_keys(self) -> DataFrame:
         return self.jobs().select("dedup_key")
 
+    def finished_sites(self) -> DataFrame:
+        return self.site_stats().select("site_ord", "site_url")
+
     def site_stats(self) -> DataFrame:
         """One row for each finished listing."""
         return self._log.read("site_stats", _STATS)

@@ -70,7 +70,7 @@ def probe_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed site's working search endpoint, with its paging style and response keys."""
-    return inputs.detected_endpoints(spark, data_dir).selectExpr(
+    return inputs.detected_endpoints(spark, data_dir, "job_fields").selectExpr(
         "site_url",
         "try_order",
         "method",

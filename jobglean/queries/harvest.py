@@ -1,8 +1,10 @@
 """The full run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobglean.operators.groups import join_lookup
+from jobglean.plans import fetching
 from jobglean.plans.harvest import STATS_FOLDER, Harvest, run_harvest
 from jobglean.plans.healing import heal_sites
 from jobglean.plans.resume import ResumableHarvest
@@ -61,3 +63,10 @@ def heal_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.log_entries(spark, data_dir),
         new_folder(spark, "healing"),
     ).repairs
+
+
+def fetch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that the run still waits for, retries included, spaced out so that no host is flooded."""
+    harvest = Harvest(materialize(inputs.listed_sites(spark, data_dir)), inputs.captures(spark, data_dir))
+    schedule = fetching.space_out(fetching.pending_requests(harvest))
+    return schedule.withColumn("params", F.to_json("params"))

@@ -35,9 +35,9 @@ def probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoints.probe_plan(listed, hints.site_hints(captures(spark, data_dir)))
 
 
-def probe_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return endpoints.probe_trials(probe_plan(spark, data_dir), captures(spark, data_dir))
+def probe_trials(spark: SparkSession, data_dir: str, *extras: str) -> DataFrame:
+    return endpoints.probe_trials(probe_plan(spark, data_dir), captures(spark, data_dir), extras)
 
 
-def detected_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return endpoints.detect_endpoints(probe_trials(spark, data_dir))
+def detected_endpoints(spark: SparkSession, data_dir: str, *extras: str) -> DataFrame:
+    return endpoints.detect_endpoints(probe_trials(spark, data_dir, *extras))

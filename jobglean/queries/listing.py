@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from jobglean.functions import fields, jsonval
 from jobglean.functions.listings import CURSOR_BASED, OFFSET_BASED, PAGE_BASED
 from jobglean.operators import pages, pagination
+from jobglean.operators.normalize import parse_items
 from jobglean.operators.responses import ENDPOINT
 from jobglean.queries import inputs
 from jobglean.sources.workspace import materialize
 
 
-def _described(postings: DataFrame) -> DataFrame:
+def _described(items: DataFrame) -> DataFrame:
     texts = {field: fields.field_value("posting", field) for field in ("job_id", "title")}
-    return postings.withColumns({**texts, "job_json": jsonval.as_json(F.col("item"))})
+    return parse_items(items).withColumns({**texts, "job_json": jsonval.as_json(F.col("item"))})
 
 
 def _collected(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
-    return pages.page_postings(pagination.walk_endpoints(endpoints, captures), captures)
+    return pages.page_items(pagination.walk_endpoints(endpoints, captures), captures)
 
 
 def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings on every list response, one by one."""
-    postings = _described(pages.all_postings(inputs.captures(spark, data_dir)))
+    postings = _described(pages.all_items(inputs.captures(spark, data_dir)))
     return postings.select("capture_id", "item_no", "array_key", "job_id", "title", "job_json")
 
 
@@ -63,7 +64,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings collected from each site against the total it declares, which exposes cut-off lists."""
-    endpoints = materialize(inputs.detected_endpoints(spark, data_dir))
+    endpoints = materialize(inputs.detected_endpoints(spark, data_dir, "declared_total"))
     return pagination.list_completeness(endpoints, _collected(endpoints, inputs.captures(spark, data_dir)))
 
 

@@ -36,7 +36,8 @@ def postings_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """When to retry each request that failed for a passing reason, with exponential back-off."""
-    return traffic.retry_queue(read_table(spark, data_dir, "captures"))
+    queue = traffic.retry_queue(read_table(spark, data_dir, "captures"))
+    return queue.select("capture_id", "site_url", "kind", "url", "attempts", "retry_at")
 
 
 def host_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:

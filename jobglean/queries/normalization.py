@@ -62,4 +62,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites write the day first, so that the month-first rule misreads their ambiguous dates."""
-    return profiling.date_order(inputs.raw_postings(spark, data_dir))
+    return profiling.date_order(normalize.date_texts(inputs.raw_postings(spark, data_dir)))
+
+
+def parse_posted_dates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting dates with the ambiguous ones of day-first sites put right."""
+    return profiling.dates_in_site_order(normalize.date_texts(inputs.raw_postings(spark, data_dir)))

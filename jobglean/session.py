@@ -6,6 +6,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep exact sizes of outsized shuffle blocks, or skew goes unnoticed beyond 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Response bodies are large, so the default 4,096 rows per batch can exhaust an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop supports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -13,9 +13,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, from the listing that Spark has already made."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -23,7 +23,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     A table too small to give every core a split is spread by its id column. Large ones are not shuffled.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if files.total_bytes(spark, table_path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE:
+    if files.input_bytes(table) < cores * _MIN_BYTES_PER_CORE:
         return table.repartition(cores, table.columns[0])
     return table
 

@@ -11,8 +11,9 @@ from jobglean.functions.dates import time_slot
 from jobglean.functions.listings import known_array_key
 from jobglean.operators.dedup import with_dedup_key
 from jobglean.operators.enrichment import with_links
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, normalize_postings
-from jobglean.operators.pages import explode_postings
+from jobglean.operators.groups import with_computed
+from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, normalize_postings, parse_items
+from jobglean.operators.pages import explode_items
 from jobglean.operators.responses import successful
 from jobglean.schemas import JOB_FIELDS
 from jobglean.streaming.runner import AppendJob, StreamJob, UpsertJob, first_sightings
@@ -25,7 +26,7 @@ def _list_responses(captures: DataFrame) -> DataFrame:
 
 
 def _postings(list_responses: DataFrame) -> DataFrame:
-    return explode_postings(list_responses, known_array_key("page"))
+    return parse_items(explode_items(list_responses, known_array_key("page")))
 
 
 def harvest(captures: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
@@ -49,32 +50,29 @@ def job_store(raw_postings: DataFrame, folder: str) -> StreamJob:
     return UpsertJob(totals.select("dedup_key", "latest.*", "first_seen", "last_seen", "sightings"), folder, ["dedup_key"])
 
 
-def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
+def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None, lanes: int = 4) -> StreamJob:
     """Pair each posting with the responses to its own link fetched up to an hour later, whichever arrives first.
 
-    The hour of the detail is part of the join key. That spreads an address that recurs for weeks over many
-    tasks, and a posting is compared only with the details of two hours.
+    Postings that share a link are spread over tasks by their hour and by one of ``lanes`` lanes, and each detail
+    is offered to all lanes of the two hours it can serve. ``lanes`` must not change for a folder.
     """
-    wait = F.make_dt_interval(secs=F.lit(DETAIL_WAIT_SECONDS))
-    hour = time_slot("fetched_at", DETAIL_WAIT_SECONDS)
+    wait, hour = F.make_dt_interval(secs=F.lit(DETAIL_WAIT_SECONDS)), time_slot("fetched_at", DETAIL_WAIT_SECONDS)
     lists = first_sightings(_list_responses(captures), "capture_id", horizon)
-    postings = with_links(_postings(lists)).select(
-        "capture_id", "item_no", "site_url", "link_url", "fetched_at", F.explode(F.array(hour, hour + wait)).alias("hour")
+    postings = (
+        with_computed(with_links(_postings(lists)), "url", F.col("link_url"))
+        .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
+        .selectExpr("capture_id AS list_capture_id", "item_no", "site_url", "url", "hour", "lane", "fetched_at AS listed_at")
     )
-    details = successful(captures, "detail").select("capture_id", "site_url", "url", "fetched_at", hour.alias("hour"))
-    paired = F.expr(
-        f"""posting.link_url = detail.url AND posting.site_url = detail.site_url AND posting.hour = detail.hour
-            AND detail.fetched_at >= posting.fetched_at
-            AND detail.fetched_at <= posting.fetched_at + INTERVAL {DETAIL_WAIT_SECONDS} SECONDS"""
+    details = (
+        successful(captures, "detail")
+        .selectExpr("capture_id AS detail_capture_id", "site_url", "url", "fetched_at")
+        .transform(first_sightings, "detail_capture_id", horizon)
+        .withColumn("hour", F.explode(F.array(hour, hour - wait)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    matches = postings.alias("posting").join(first_sightings(details, "capture_id", horizon).alias("detail"), paired)
+    same_place = [F.col(f"posting.{key}") == F.col(f"detail.{key}") for key in ("site_url", "url", "hour", "lane")]
+    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + wait)
+    matches = postings.alias("posting").join(details.alias("detail"), [*same_place, in_time])
     return AppendJob(
-        matches.selectExpr(
-            "posting.capture_id AS list_capture_id",
-            "item_no",
-            "detail.capture_id AS detail_capture_id",
-            "detail.site_url",
-            "url",
-        ),
-        folder,
+        matches.select("list_capture_id", "item_no", "detail_capture_id", "detail.site_url", "detail.url"), folder
     )

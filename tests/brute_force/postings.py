@@ -174,6 +174,14 @@ class Postings:
             counts = dict(day_first=day_first, month_first=month_first, ambiguous=ambiguous)
             yield site | counts | dict(date_order=order, misread=ambiguous * (order == "day_first"))
 
+    def parse_posted_dates_by_site(self):
+        day_first = {row["site_url"] for row in self.site_date_order() if row["date_order"] == "day_first"}
+        for row in self.rows:
+            date = row["date_posted"]
+            if row["site_url"] in day_first and re.fullmatch(r"..?/..?/....", row["date_text"] or ""):
+                date = values.standard_date(row["date_text"].replace("/", "-"), None)[1] or date
+            yield dict(posting_id=row["posting_id"], date_posted=date, corrected=date != row["date_posted"])
+
     def dedup_raw_postings(self):
         def key_of(posting):
             return job_key(*(first_truthy(posting, keys) for keys in fields.RAW_IDENTITY_KEYS.values()))
