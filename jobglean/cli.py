@@ -87,7 +87,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("jobglean", description="Harvest job postings from captured career-site responses.")
+    parser = argparse.ArgumentParser("jobglean", description="Harvest jobs from captured career-site responses.")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run, purpose: str, **options) -> argparse.ArgumentParser:
@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     full_run.add_argument("--output", required=True, help="folder for jobs and statistics")
     full_run.add_argument("--details", help="enrich jobs from their detail pages", **switch)
     full_run.add_argument("--scripts", help="take endpoint hints from home page scripts", **switch)
-    full_run.add_argument("--vendor", default=DEFAULT_VENDOR, help="word by which those scripts name their configuration")
+    full_run.add_argument("--vendor", default=DEFAULT_VENDOR, help="word by which scripts name their configuration")
 
     command("harvest", _harvest, "Run the full harvest.", parents=[full_run])
     resume = command("resume", _resume, "Start or continue a full harvest in durable steps.", parents=[full_run])

@@ -228,20 +228,28 @@ def with_members(object_text: ColumnOrName, members: Column) -> Column:
     text = as_column(object_text)
 
     def merge(addition: Column) -> Column:
-        keys = F.json_object_keys(addition)
-        may_clash = F.exists(keys, lambda key: text.contains(F.concat(key, F.lit('"')))) | text.rlike(_ESCAPED_ASCII)
-        others = bind(keys, lambda new: F.map_filter(read_object(text), lambda key, _: ~F.array_contains(new, key)))
-        pairs = F.transform(F.map_entries(others), lambda kept: F.concat_ws(":", _quote(kept["key"]), as_json(kept["value"])))
-        inside = F.when(may_clash, F.array_join(pairs, ",")).otherwise(_inside_braces(text))
-        return F.concat(F.lit("{"), F.array_join(F.array_remove(F.array(inside, F.substr(addition, F.lit(2))), ""), ","))
+        kept = bind(F.json_object_keys(addition), lambda keys: _member_text_without(text, keys))
+        parts = F.array_remove(F.array(kept, _member_text(addition)), "")
+        return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
 
     additions = F.to_json(members, {"ignoreNullFields": "true"})
     return bind(additions, lambda addition: F.when(addition == "{}", text).otherwise(merge(addition)))
 
 
-def _inside_braces(object_text: Column) -> Column:
+def _member_text(object_text: Column) -> Column:
+    """What stands between an object's braces."""
     return F.regexp_extract(object_text, r"(?s)\{\s*+(.*)}", 1)
 
 
+def _member_text_without(object_text: Column, keys: Column) -> Column:
+    def spelled(entry: Column) -> Column:
+        return F.concat_ws(":", _quote(entry["key"]), as_json(entry["value"]))
+
+    mentioned = F.exists(keys, lambda key: object_text.contains(F.concat(key, F.lit('"'))))
+    others = F.map_filter(read_object(object_text), lambda key, _: ~F.array_contains(keys, key))
+    rebuilt = F.array_join(F.transform(F.map_entries(others), spelled), ",")
+    return F.when(mentioned | object_text.rlike(_ESCAPED_ASCII), rebuilt).otherwise(_member_text(object_text))
+
+
 def _quote(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -70,7 +70,8 @@ def job_fields(page: ColumnOrName) -> Column:
 @built_once
 def looks_like_listing(page: ColumnOrName) -> Column:
     """True if the page has any of the ``job_fields``. Most listings show one at the top, which spares the descent."""
-    return as_column(page).isNotNull() & (F.exists(F.map_keys(page), _contains_indicator) | (F.size(job_fields(page)) > 0))
+    at_the_top = F.exists(F.map_keys(page), _contains_indicator)
+    return F.isnotnull(page) & (at_the_top | (F.size(job_fields(page)) > 0))
 
 
 def is_job_indicator(key: Column) -> Column:

@@ -48,7 +48,6 @@ def load(model_path: str) -> LogisticRegressionModel:
 
 def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``probabilities``, an array indexed by label, and the most likely ``label``."""
+    probabilities, label = vector_to_array("probability"), F.col("prediction").cast("int")
     scored = model.transform(_with_features(rows))
-    return scored.select(
-        *rows.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int").alias("label")
-    )
+    return scored.select(*rows.columns, probabilities.alias("probabilities"), label.alias("label"))

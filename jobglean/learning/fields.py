@@ -24,6 +24,7 @@ def _key_tokens(key_name: str) -> Column:
     fragments = F.regexp_extract_all(F.lower(key_name), F.lit(r"(?=(\p{L}{4}))"), 1)
     return F.concat(
         classifier.prefixed("key", F.array(key_name)),
+        classifier.prefixed("spelling of", F.array_compact(F.array(field_of_key(key_name)))),
         classifier.prefixed("key word", words),
         classifier.prefixed("key part", fragments),
     )
@@ -89,7 +90,8 @@ def train_on_known_spellings(raw_postings: DataFrame, model_path: str) -> Logist
     fields_present = F.array_distinct(F.array_compact(F.transform(F.map_keys("members"), field_of_key)))
     objects = _objects(raw_postings).withColumn("complete", F.size(fields_present) == len(FIELDS))
     label = F.coalesce(field_of_key("key_name"), F.when(F.col("complete"), "other"))
-    return _train(_outlined_members(objects).withColumns({"label": label, "key_name": F.lit(None).cast("string")}), model_path)
+    examples = _outlined_members(objects).withColumns({"label": label, "key_name": F.lit(None).cast("string")})
+    return _train(examples, model_path)
 
 
 def classify_fields(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -115,7 +117,8 @@ def site_mappings(postings: DataFrame, model: LogisticRegressionModel) -> DataFr
         classifier.with_probabilities(alike, model)
         .groupBy("site_url", "key_name")
         .agg(votes.alias("votes"))
-        .selectExpr("*", "round(array_max(votes), 6) AS support", "array_position(votes, array_max(votes)) - 1 AS label")
+        .withColumn("label", F.array_position("votes", F.array_max("votes")) - 1)
+        .withColumn("support", F.round(F.array_max("votes"), 6))
         .groupBy("site_url")
         .agg(*best_keys)
         .unpivot("site_url", list(FIELDS), "field", "key_name")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobglean.functions import jsonval, listings
-from jobglean.functions.core import bind, built_once, literals
+from jobglean.functions.core import built_once, literals
 from jobglean.functions.urls import site_root
 from jobglean.operators.groups import first_per_key, with_computed
 from jobglean.operators.responses import (
@@ -73,15 +73,15 @@ def _template_order(hinted_endpoints: str) -> Column:
     """The template numbers, those whose path resembles an earlier hint first."""
     paths = literals([path.lower() for _, path in TEMPLATES])
 
-    def resembled_by(hint: Column) -> Column:
+    def ending(hint: Column) -> Column:
         last_two_segments = F.concat(F.lit("/"), F.substring_index(hint, "/", -2))
-        return bind(
-            F.lower(F.when(hint.contains("/"), last_two_segments).otherwise(hint)),
-            lambda end: F.transform(paths, lambda path, index: F.when(end.contains(path) | path.contains(end), index + 1)),
-        )
+        return F.lower(F.when(hint.contains("/"), last_two_segments).otherwise(hint))
+
+    def resembled_by(end: Column) -> Column:
+        return F.transform(paths, lambda path, index: F.when(end.contains(path) | path.contains(end), index + 1))
 
     in_own_order = F.sequence(F.lit(1), F.lit(len(TEMPLATES)))
-    hinted = F.array_compact(F.flatten(F.transform(hinted_endpoints, resembled_by)))
+    hinted = F.array_compact(F.flatten(F.transform(F.transform(hinted_endpoints, ending), resembled_by)))
     return F.coalesce(F.array_distinct(F.concat(hinted, in_own_order)), in_own_order)
 
 

@@ -15,7 +15,6 @@ from jobglean.functions.core import bind, built_once, literals
 from jobglean.functions.html import html_to_text, looks_like_html
 from jobglean.functions.text import is_filled, trim
 from jobglean.operators.adverts import ADDRESS, advert_contents, classify_details, usable_details
-from jobglean.operators.groups import first_per_key
 from jobglean.operators.normalize import extract_fields, parse_postings
 from jobglean.operators.responses import FETCH_ORDER, of_kind, outcomes
 

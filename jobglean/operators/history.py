@@ -60,6 +60,7 @@ def job_versions(archive: DataFrame) -> DataFrame:
     content = _fingerprint("title", "location", "apply_url", "description_html", "date_posted")
     rows = archive.where(is_filled("job_id")).select(*job, "run_date", "archive_id", "title", "location", content)
     in_order = Window.partitionBy(*job).orderBy("run_date")
+    all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_edit = ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint").over(in_order))
     return (
         first_per_key(rows, [*job, "run_date"], ["archive_id"])
@@ -67,7 +68,7 @@ def job_versions(archive: DataFrame) -> DataFrame:
             {
                 "starts_version": is_edit,
                 "seen_before": F.lag("run_date").over(in_order),
-                "seen_last": F.max("run_date").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "seen_last": F.max("run_date").over(all_runs),
             }
         )
         .where("starts_version")

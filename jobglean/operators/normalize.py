@@ -84,8 +84,8 @@ def date_texts(raw_postings: DataFrame) -> DataFrame:
 
 def posted_dates(raw_postings: DataFrame) -> DataFrame:
     """``(posting_id, date_text, rule, date_posted)``: each posting's date and the rule that read it."""
-    rule = F.when(F.isnotnull("date_posted"), dates.date_rule("date_phrase"))
-    return with_date_posted(date_texts(raw_postings)).select("posting_id", "date_text", rule.alias("rule"), "date_posted")
+    rule = F.when(F.isnotnull("date_posted"), dates.date_rule("date_phrase")).alias("rule")
+    return with_date_posted(date_texts(raw_postings)).select("posting_id", "date_text", rule, "date_posted")
 
 
 def extended_posted_dates(raw_postings: DataFrame) -> DataFrame:

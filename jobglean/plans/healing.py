@@ -107,9 +107,11 @@ def _apply_keys(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
     keyed = join_lookup(postings, site_keys, ["site_url"], "left")
     keyed = with_computed(keyed, "members", F.when(F.isnotnull("field_keys"), jsonval.read_object("payload")))
     found = F.transform_values("field_keys", lambda _, key: trim(jsonval.as_text(F.col("members")[key])))
-    return keyed.withColumn("found", found).withColumns(
-        {column: F.expr(f"coalesce(nullif({column}, ''), found['{field}'], {column})") for field, column in _DRAFT_FIELDS.items()}
-    )
+    filled_in = {
+        column: F.expr(f"coalesce(nullif({column}, ''), found['{field}'], {column})")
+        for field, column in _DRAFT_FIELDS.items()
+    }
+    return keyed.withColumn("found", found).withColumns(filled_in)
 
 
 def _choose_selectors(enriched: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ class JobStore:
 
     def initialize(self, archive: DataFrame) -> None:
         """Start from each archived job's first row in the latest run that saw it."""
-        dated = archive.withColumn("age", -F.unix_date("run_date"))
-        latest = deduplicate(dated, ["age", "archive_id"])
-        self._table.replace(latest.selectExpr("dedup_key", *STORED_FIELDS, "int(NULL) AS last_batch", "'archive' AS origin"))
+        latest = deduplicate(archive.withColumn("age", -F.unix_date("run_date")), ["age", "archive_id"])
+        records = latest.selectExpr("dedup_key", *STORED_FIELDS, "int(NULL) AS last_batch", "'archive' AS origin")
+        self._table.replace(records)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert or wholly replace each job by its first normalized posting in the batch; nothing is deleted."""

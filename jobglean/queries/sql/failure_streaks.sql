@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, lead(run_at) OVER site AS next_run_at,
-           row_number() OVER site - row_number() OVER (PARTITION BY site_url, status ORDER BY run_at, entry_no) AS streak
+           row_number() OVER site
+               - row_number() OVER (PARTITION BY site_url, status ORDER BY run_at, entry_no) AS streak
     FROM ({{valid_entries}})
     WINDOW site AS (PARTITION BY site_url ORDER BY run_at, entry_no)
 )

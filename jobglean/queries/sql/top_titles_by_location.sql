@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT folded_location AS location, folded_title AS title, count(DISTINCT (source_site, coalesce(job_id, ''))) AS jobs
+    SELECT folded_location AS location, folded_title AS title,
+           count(DISTINCT (source_site, coalesce(job_id, ''))) AS jobs
     FROM ({{keyed_archive}})
     WHERE folded_title <> '' AND folded_location <> ''
     GROUP BY folded_location, folded_title

@@ -32,4 +32,5 @@ def export_runs(archive: DataFrame, path: str) -> None:
 
 
 def read_exported_runs(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.JOB_ARCHIVE).selectExpr("archive_id", "run_date", "* EXCEPT (archive_id, run_date)")
+    exported = _read(spark, path, schemas.JOB_ARCHIVE)
+    return exported.selectExpr("archive_id", "run_date", "* EXCEPT (archive_id, run_date)")

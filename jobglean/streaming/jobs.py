@@ -47,7 +47,8 @@ def job_store(raw_postings: DataFrame, folder: str) -> StreamJob:
         F.max("fetched_at").alias("last_seen"),
         F.count("*").alias("sightings"),
     )
-    return UpsertJob(totals.select("dedup_key", "latest.*", "first_seen", "last_seen", "sightings"), folder, ["dedup_key"])
+    records = totals.select("dedup_key", "latest.*", "first_seen", "last_seen", "sightings")
+    return UpsertJob(records, folder, ["dedup_key"])
 
 
 def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None, lanes: int = 4) -> StreamJob:
@@ -61,7 +62,8 @@ def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None,
     postings = (
         with_computed(with_links(_postings(lists)), "url", F.col("link_url"))
         .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
-        .selectExpr("capture_id AS list_capture_id", "item_no", "site_url", "url", "hour", "lane", "fetched_at AS listed_at")
+        .withColumnsRenamed({"capture_id": "list_capture_id", "fetched_at": "listed_at"})
+        .select("list_capture_id", "item_no", "site_url", "url", "hour", "lane", "listed_at")
     )
     details = (
         successful(captures, "detail")

@@ -4,7 +4,7 @@ State is kept in small groups of fixed size (a time slot, a word of page numbers
 before the shuffle, so neither a busy site nor a long list lands in one task or one state entry.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobglean.functions.text import byte_length
@@ -18,7 +18,7 @@ _PAGES_PER_WORD = 32
 _FULL_WORD = 2**_PAGES_PER_WORD - 1
 
 
-def _per_window(captures: DataFrame, horizon: str | None, seconds: int, key: str):
+def _per_window(captures: DataFrame, horizon: str | None, seconds: int, key: str) -> GroupedData:
     """The distinct captures grouped by time window and ``key``; a horizon also retires old windows."""
     return first_sightings(captures, "capture_id", horizon).groupBy(F.window("fetched_at", f"{seconds} seconds"), key)
 
@@ -34,12 +34,14 @@ def fetch_health(captures: DataFrame, folder: str, horizon: str | None = None) -
         F.count_if(~succeeded() & (F.col("status") != TOO_MANY_REQUESTS)).alias("other_errors"),
         F.sum("size").alias("body_bytes"),
     )
-    return UpsertJob(totals.selectExpr("window.start AS window_start", "* EXCEPT (window)"), folder, ["window_start", "kind"])
+    metrics = totals.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    return UpsertJob(metrics, folder, ["window_start", "kind"])
 
 
 def _visits(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("site_url").orderBy("slot")
-    continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.expr(f"INTERVAL {VISIT_GAP_SECONDS} SECONDS")
+    pause_micros = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    continues = pause_micros <= VISIT_GAP_SECONDS * 1_000_000
     return (
         slots.withColumn("starts_visit", ~continues.eqNullSafe(True))
         .withColumn("visit_no", F.count_if("starts_visit").over(in_order))
@@ -61,13 +63,14 @@ def site_visits(captures: DataFrame, folder: str, horizon: str | None = None) ->
     on reading. Unlike session windows, this shows open visits and lets any late row bridge two.
     """
     narrow = captures.select("capture_id", "site_url", "status", "fetched_at")
-    slots = _per_window(narrow, horizon, VISIT_GAP_SECONDS, "site_url").agg(
+    totals = _per_window(narrow, horizon, VISIT_GAP_SECONDS, "site_url").agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
         F.count("*").alias("requests"),
         F.count_if(~succeeded()).alias("failures"),
     )
-    return UpsertJob(slots.selectExpr("window.start AS slot", "* EXCEPT (window)"), folder, ["site_url", "slot"], _visits)
+    slots = totals.selectExpr("window.start AS slot", "* EXCEPT (window)")
+    return UpsertJob(slots, folder, ["site_url", "slot"], view=_visits)
 
 
 def _progress(words: DataFrame) -> DataFrame:
@@ -102,4 +105,4 @@ def page_progress(captures: DataFrame, folder: str) -> StreamJob:
         .groupBy(*ENDPOINT, F.expr(f"index div {_PAGES_PER_WORD} AS word_no"))
         .agg(F.expr(f"bit_or(1L << (index % {_PAGES_PER_WORD})) AS bits"))
     )
-    return UpsertJob(words, folder, [*ENDPOINT, "word_no"], _progress)
+    return UpsertJob(words, folder, [*ENDPOINT, "word_no"], view=_progress)

@@ -68,11 +68,15 @@ class Crawl(Discovery, Postings):
         probes = {row["endpoint"]: row["json"] for row in reversed(self._successful("probe"))}
         pages = []
         for row in self._successful("list"):
-            body, probe = (value if isinstance(value, dict) else {} for value in (row["json"], probes.get(row["endpoint"])))
+            body, probe = (
+                value if isinstance(value, dict) else {} for value in (row["json"], probes.get(row["endpoint"]))
+            )
             arrays = {key: value for key, value in body.items() if isinstance(value, list)}
             keys = [key for key in listings.ARRAY_KEYS if key in arrays]
             keys += [key for key in probe if isinstance(first(arrays.get(key, [])), dict)]
-            signals = dict(has_more=has_more(body, dict(row["request"])), next_cursor=first_truthy(body, listings.CURSOR_KEYS))
+            signals = dict(
+                has_more=has_more(body, dict(row["request"])), next_cursor=first_truthy(body, listings.CURSOR_KEYS)
+            )
             pages.append(row | signals | dict(array_key=first(keys), item_count=len(arrays.get(first(keys), []))))
         return pages
 
@@ -124,7 +128,9 @@ class Crawl(Discovery, Postings):
 
     @cached_property
     def walks(self):
-        return {site: self._walk((site, e["method"], e["url"]), e["pagination_type"]) for site, e in self.detected.items()}
+        return {
+            site: self._walk((site, e["method"], e["url"]), e["pagination_type"]) for site, e in self.detected.items()
+        }
 
     @cached_property
     def collected(self):
@@ -143,13 +149,17 @@ class Crawl(Discovery, Postings):
                     next_offset=params.get("offset") and int(params["offset"]),
                     next_cursor=params.get("cursor"),
                     page_size=50 if params else None,
-                    failed_attempts=attempts[row["site_url"], row["method"], row["endpoint"], frozenset(params.items())],
+                    failed_attempts=attempts[
+                        row["site_url"], row["method"], row["endpoint"], frozenset(params.items())
+                    ],
                 )
 
     def list_completeness(self):
         for row in select(self.detected.values(), "site_url", "pagination_type", "declared"):
             count = len(self.collected[row["site_url"]])
-            yield row | dict(collected=count, missing=None if row["declared"] is None else max(row["declared"] - count, 0))
+            yield row | dict(
+                collected=count, missing=None if row["declared"] is None else max(row["declared"] - count, 0)
+            )
 
     @cached_property
     def details(self):
@@ -160,7 +170,9 @@ class Crawl(Discovery, Postings):
         return {(row["site_url"], row["url"]): row for row in firsts(self.details, "site_url", "url") if row["usable"]}
 
     def _winner(self, posting):
-        found = ((number, self.detail_answers.get((posting["site_url"], url))) for number, url in posting["candidates"].items())
+        found = (
+            (number, self.detail_answers.get((posting["site_url"], url))) for number, url in posting["candidates"].items()
+        )
         return first(detail | dict(candidate_no=number) for number, detail in found if detail) or {}
 
     def detail_json_fields(self):
@@ -168,7 +180,9 @@ class Crawl(Discovery, Postings):
         return select(objects, "capture_id", "description", "is_html", "application_url")
 
     def detail_html_apply_url(self):
-        return select([row for row in self.details if row["format"] == "html"], "capture_id", "selector_no", "application_url")
+        return select(
+            [row for row in self.details if row["format"] == "html"], "capture_id", "selector_no", "application_url"
+        )
 
     def detail_html_description(self, markups):
         pages = [row | dict(markup=markups[row["capture_id"]]) for row in self.details if row["format"] == "html"]
@@ -193,7 +207,9 @@ class Crawl(Discovery, Postings):
     def enrich_postings(self, markups):
         for row in self.rows:
             winner = self._winner(row)
-            found = {name: winner.get(name) for name in ("capture_id", "description_text", "is_html", "application_url")}
+            found = {
+                name: winner.get(name) for name in ("capture_id", "description_text", "is_html", "application_url")
+            }
             yield found | dict(posting_id=row["posting_id"], job_json=self._enriched(row, markups))
 
     def enrichment_gain(self):
@@ -203,7 +219,9 @@ class Crawl(Discovery, Postings):
             yield site | dict(
                 postings=len(rows),
                 matched=len(pairs),
-                descriptions_gained=sum(bool(new["description_text"]) for row, new in pairs if not row["description_text"]),
+                descriptions_gained=sum(
+                    bool(new["description_text"]) for row, new in pairs if not row["description_text"]
+                ),
                 apply_urls_gained=sum(not old for old, _ in addresses),
                 apply_urls_changed=sum(old != new for old, new in addresses if old),
             )
@@ -232,7 +250,9 @@ class Crawl(Discovery, Postings):
         return select(firsts(self.listed_postings, "dedup_key"), *JOB_COLUMNS)
 
     def harvest_jobs(self, markups):
-        jobs = [row | describe(self._enriched(row, markups), row["site_url"], row["fetched_at"]) for row in self.listed_postings]
+        jobs = [
+            row | describe(self._enriched(row, markups), row["site_url"], row["fetched_at"]) for row in self.listed_postings
+        ]
         return select(firsts(jobs, "dedup_key"), *JOB_COLUMNS)
 
     def harvest_site_stats(self):
@@ -255,13 +275,17 @@ class Crawl(Discovery, Postings):
         )
 
     def harvest_resume(self):
-        jobs = select(self.harvest_jobs({}), "dedup_key", "site_ord", "source_site", "job_id", "title", "location", "apply_url")
+        jobs = select(
+            self.harvest_jobs({}), "dedup_key", "site_ord", "source_site", "job_id", "title", "location", "apply_url"
+        )
         totals = Counter(job["site_ord"] for job in jobs)
         return [job | dict(site_total=totals[job["site_ord"]]) for job in jobs]
 
     @cached_property
     def streamed_postings(self):
-        return [item for page in self.readable_pages if page["array_key"] in listings.ARRAY_KEYS for item in items_of(page)]
+        return [
+            item for page in self.readable_pages if page["array_key"] in listings.ARRAY_KEYS for item in items_of(page)
+        ]
 
     def stream_detail_match(self):
         details = {tuple(address.values()): rows for address, rows in grouped(self.details, "site_url", "url")}

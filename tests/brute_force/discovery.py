@@ -36,7 +36,9 @@ def all_texts(value):
 
 def paging_style(texts):
     text = " ".join(texts).lower()
-    return first(name for name, words in listings.PAGINATION_WORDS.items() if re.search("|".join(words), text)) or "unknown"
+    return first(
+        name for name, words in listings.PAGINATION_WORDS.items() if re.search("|".join(words), text)
+    ) or "unknown"
 
 
 class Discovery:
@@ -106,7 +108,9 @@ class Discovery:
     def script_loose_hints(self):
         for row in self.inline_scripts():
             script = row.pop("script")
-            endpoints = sum((assigned(script, name, QUOTED) for name in "apiEndpoint apiUrl baseUrl endpoint".split()), [])
+            endpoints = sum(
+                (assigned(script, name, QUOTED) for name in "apiEndpoint apiUrl baseUrl endpoint".split()), []
+            )
             sizes = sum((assigned(script, name, DIGITS)[:1] for name in "pageSize page_size itemsPerPage".split()), [])
             if endpoints or sizes:
                 yield row | dict(endpoints=endpoints, page_size=bigint(first(reversed(sizes))))
@@ -115,7 +119,9 @@ class Discovery:
         findings = sorted([*self.script_configs(), *self.script_loose_hints()], key=lambda row: row["script_no"])
         for site, rows in grouped(findings, "site_url"):
             start = max((place for place, row in enumerate(rows) if row.get("is_json") and row["endpoints"]), default=0)
-            size = first(row["page_size"] for row in reversed(rows) if row.get("is_json") or row["page_size"] is not None)
+            size = first(
+                row["page_size"] for row in reversed(rows) if row.get("is_json") or row["page_size"] is not None
+            )
             yield site | dict(endpoints=sum((row["endpoints"] for row in rows[start:]), []), page_size=size)
 
     def probe_plan(self):
@@ -137,7 +143,9 @@ class Discovery:
         found = {}
         for row in self._successful("probe"):
             if row["typed"] and isinstance(body := row["json"], dict):
-                keys = sorted(key for key in keys_near_top(body) if re.search("(?i)" + "|".join(listings.JOB_INDICATORS), key))
+                keys = sorted(
+                    key for key in keys_near_top(body) if re.search("(?i)" + "|".join(listings.JOB_INDICATORS), key)
+                )
                 totals = (total.written for total in map(body.get, listings.TOTAL_KEYS) if isinstance(total, Number))
                 found[row["capture_id"]] = row | dict(
                     schema_keys=list(body),
@@ -190,11 +198,15 @@ class Discovery:
             hinted = self.detected[row["site_url"]]
             effect = dict(same_with_hints=row is hinted, probes_saved=row["template_no"] - hinted["try_order"])
             winners[row["site_url"]] = row | effect
-        return self._per_site(winners, *"template_no method endpoint pagination_type same_with_hints probes_saved".split())
+        return self._per_site(
+            winners, *"template_no method endpoint pagination_type same_with_hints probes_saved".split()
+        )
 
     def probe_frontier(self):
         stops = firsts([row for row in self.trials if row["accepted"] or not row["tried"]], "site_url")
-        return select([row for row in stops if not row["tried"]], *"site_url try_order method url page page_size".split())
+        return select(
+            [row for row in stops if not row["tried"]], *"site_url try_order method url page page_size".split()
+        )
 
     def template_coverage(self):
         chosen = Counter(row["template_no"] for row in self.detected.values())

@@ -110,7 +110,9 @@ def standard_date(date_text, fetched_at):
 def extended_date(date_text, fetched_at):
     text = (date_text or "").lower()
     readings = {
-        r"\d{4}-\d\d-\d\dt\d\d:\d\d:\d\d[+-]\d\d:\d\d": lambda: dt.datetime.fromisoformat(text).astimezone(dt.UTC).date(),
+        r"\d{4}-\d\d-\d\dt\d\d:\d\d:\d\d[+-]\d\d:\d\d": lambda: dt.datetime.fromisoformat(text).astimezone(
+            dt.UTC
+        ).date(),
         r"\d{13}": lambda: _shifted(EPOCH, int(text) // 86_400_000),
         r"\d{8}": lambda: dt.date.fromisoformat(text),
         r"\d\d\.\d\d\.\d{4}": lambda: dt.date(*map(int, reversed(text.split(".")))),

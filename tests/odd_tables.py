@@ -16,10 +16,14 @@ from tests.brute_force.values import resolve
 START = dt.datetime(2024, 3, 10, 1, tzinfo=dt.UTC)
 NO_BREAK, ROCKET = "\N{NO-BREAK SPACE}", "\N{ROCKET}"
 
-TITLES = ["Cook", " cook ", f"{NO_BREAK}COOK\t", "Café Lead", "CAFÉ LEAD", "a|b", "a", "", " ", f"Pilot {ROCKET}", 'A "B" \\']
+TITLES = [
+    "Cook", " cook ", f"{NO_BREAK}COOK\t", "Café Lead", "CAFÉ LEAD", "a|b", "a", "", " ", f"Pilot {ROCKET}", 'A "B" \\'
+]
 PLACES = ["Oslo", "oslo ", "b|c", "c", "Remote", "Ünye", "", "ゼルモク市"]
 IDS = ["1", "2", "3", "0", " 4 ", "R:5", "a/b", "../role/1", "x/../2", "6?x=1", "1.10"]
-LINKS = ["/job/1", "//cdn.example/x", "../role/1", "./view?job=2", "?id=3", "#top", "/", "mailto:a@b.example", "a/./b/.."]
+LINKS = [
+    "/job/1", "//cdn.example/x", "../role/1", "./view?job=2", "?id=3", "#top", "/", "mailto:a@b.example", "a/./b/.."
+]
 LINKS += ["https://other.example/j/1", "HTTPX://Up.Example:8080/a", "host.example/path", ""]
 DATES = (
     "2024-01-15|2024-1-5t8:3:0z|2024-01-15T08:30:00.123456Z|2024-01-15T08:30:00.1234567|2024-01-15 24:00:00|"
@@ -39,8 +43,12 @@ MARKUP = [
 ]
 ODD_JSON = ["null", "0", "-0", "0.0", "1.10", "1E3", "7", "true", "false", '""', '"0"', '"[]"', '"false"', "[]", "{}"]
 ODD_JSON += ['[null]', '{"b": 1.50, "a": ["#x", " y", "q\\" \\\\"]}', json.dumps({"town": f"é {ROCKET}"})]
-BROKEN_JSON = [None, "", " \n", "{'id': 1}", '{"id": 1} x', '{"id": 1},', '{"id": 1}{"id": 2}', '{"id": 01}', '{"id": NaN}']
-BROKEN_JSON += ['{"id": "cut', '{"id": 1, "x": [1, }', '{"id": 1}, "end": null', '[{"id": 1}]', '"text"', "null", "0.0", "{}"]
+BROKEN_JSON = [
+    None, "", " \n", "{'id': 1}", '{"id": 1} x', '{"id": 1},', '{"id": 1}{"id": 2}', '{"id": 01}', '{"id": NaN}'
+]
+BROKEN_JSON += [
+    '{"id": "cut', '{"id": 1, "x": [1, }', '{"id": 1}, "end": null', '[{"id": 1}]', '"text"', "null", "0.0", "{}"
+]
 SCRIPTS = [
     'window.__PORTAL_CONFIG__ = {"api": "/api/v1/jobs", "apiUrl": 5, "pageSize": " 25 ", "limit": 7.5};',
     'var portalConfig = {"endpoint": "", "limit": true};',
@@ -78,13 +86,18 @@ class Maker(random.Random):
         return self.choices(pool, k=self.randint(0, most))
 
     def time(self):
-        return START + dt.timedelta(minutes=self.choice([0, 1, 2, 30, 60, 61, 150, 1400]), microseconds=self.randrange(2))
+        return START + dt.timedelta(
+            minutes=self.choice([0, 1, 2, 30, 60, 61, 150, 1400]), microseconds=self.randrange(2)
+        )
 
     def value(self, texts):
-        return self.choice(ODD_JSON) if self.random() < 0.2 else json.dumps(self.choice(texts), ensure_ascii=self.random() < 0.5)
+        if self.random() < 0.2:
+            return self.choice(ODD_JSON)
+        return json.dumps(self.choice(texts), ensure_ascii=self.random() < 0.5)
 
     def object(self, members):
-        return "{" + self.choice([",", ", ", " ,\n"]).join(f'"{key}":{self.choice(["", " "])}{value}' for key, value in members) + "}"
+        comma = self.choice([",", ", ", " ,\n"])
+        return "{" + comma.join(f'"{key}":{self.choice(["", " "])}{value}' for key, value in members) + "}"
 
     def posting(self):
         pools = dict(zip(fields.FIELD_SPELLINGS.values(), [IDS, TITLES, PLACES, LINKS, MARKUP, DATES]))
@@ -122,14 +135,18 @@ class Maker(random.Random):
     def endpoint(self, site, method, url):
         key = self.choice([*listings.ARRAY_KEYS[:3], "vacancies", "open roles"])
         word = self.choice(["page", "Limit", "cursor", "continuation", "none"])
-        extras = [("total", self.value(["3"])), ("totalCount", "12"), ("valid", "1"), ("a", '{"b": [{"ID": {"title": 1}}]}')]
+        extras = [
+            ("total", self.value(["3"])), ("totalCount", "12"), ("valid", "1"), ("a", '{"b": [{"ID": {"title": 1}}]}')
+        ]
         self.capture(site, "probe", method, url, lambda: self.object([(key, "[]"), (word, "1"), *self.some(extras, 3)]))
 
         def add(params, make_body):
             self.capture(site, "list", method, url, make_body, params)
 
         add(None, lambda: self.page(key, []))
-        signals = [(name, self.value(["3", "x"])) for name in ("hasMore", "has_more", "nextPage", "totalPages", "total_pages")]
+        signals = [
+            (name, self.value(["3", "x"])) for name in ("hasMore", "has_more", "nextPage", "totalPages", "total_pages")
+        ]
         stuck = self.random() < 0.2 and self.page(key, [])
         for page in ["1", "2", "3", "4", "0", "02", "x", "33", "65"]:
             add(dict(page=page, pageSize="50"), lambda: stuck or self.page(key, self.some(signals, 1)))
@@ -146,7 +163,9 @@ class Maker(random.Random):
         body = "null"
         for _ in range(self.randint(1, 6)):
             members = [(key, self.value(MARKUP)) for key in self.some(adverts.DESCRIPTION_KEYS, 1)]
-            body = self.object([*members, ("data", body), *((key, self.value(LINKS)) for key in self.some(adverts.APPLY_KEYS, 2))])
+            body = self.object(
+                [*members, ("data", body), *((key, self.value(LINKS)) for key in self.some(adverts.APPLY_KEYS, 2))]
+            )
         return body
 
     def crawl(self):
@@ -178,7 +197,9 @@ class Maker(random.Random):
             location=self.choice([None, *PLACES]) if variant else "Oslo",
             apply_url=self.choice(["", "/apply", f"https://hire.example/{variant}"]) if variant else None,
             description_html=self.choice(MARKUP) if variant else None,
-            date_posted=self.choice([dt.date(1970, 1, 1), dt.date(2023, 12, 31), dt.date(9999, 1, 1)]) if variant else None,
+            date_posted=self.choice(
+                [dt.date(1970, 1, 1), dt.date(2023, 12, 31), dt.date(9999, 1, 1)]
+            ) if variant else None,
         )
 
     def log_entry(self, number):
@@ -200,7 +221,9 @@ def make_tables(seed):
     lines += [f"{NO_BREAK}{maker.sites[3]}\t", "https://x.example  # later"]
     captures = maker.crawl()
     return dict(
-        site_lines=[dict(line_no=300_000 * n - 10**6, line=line) for n, line in enumerate(maker.sample(lines, len(lines)))],
+        site_lines=[
+            dict(line_no=300_000 * n - 10**6, line=line) for n, line in enumerate(maker.sample(lines, len(lines)))
+        ],
         captures=maker.sample(captures, len(captures)),
         raw_postings=[maker.raw_posting(number) for number in maker.sample(range(2000), 2000)],
         job_archive=[maker.archived_job(number) for number in range(900)],

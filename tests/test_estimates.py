@@ -46,7 +46,9 @@ def test_frequent_titles(spark, data_dir):
 
 
 def test_frequent_titles_among_more_titles_than_counters(spark):
-    jobs = spark.range(500_000).selectExpr("CASE WHEN id % 240 = 0 THEN 'Cook' WHEN id % 600 = 1 THEN 'Rare' ELSE string(id) END AS title")
+    jobs = spark.range(500_000).selectExpr(
+        "CASE WHEN id % 240 = 0 THEN 'Cook' WHEN id % 600 = 1 THEN 'Rare' ELSE string(id) END AS title"
+    )
     found = dict(sketches.frequent_titles(jobs).collect())
     assert list(found) == ["cook"] and abs(found["cook"] - 2084) <= 1000
 

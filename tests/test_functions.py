@@ -101,7 +101,9 @@ def test_every_entity_is_decoded(spark):
 def test_long_repetitive_texts_are_read_whole_and_quickly(spark, unit):
     body = unit * 100_000
     payload = json.dumps({"text": body + "end", "n": 1.5})
-    assert evaluate(spark, jsonval.as_text(jsonval.read_object("text")["text"]), [payload, payload[:-20]]) == [body + "end", None]
+    assert evaluate(
+        spark, jsonval.as_text(jsonval.read_object("text")["text"]), [payload, payload[:-20]]
+    ) == [body + "end", None]
     cleaners = F.array(html.html_to_text("text"), html.strip_tags("text"), advert_parts("text")["markup"])
     assert all("start" in cleaned for cleaned in evaluate(spark, cleaners, [f"<main>start{body}"])[0])
 

@@ -43,7 +43,9 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
         site_lines=[dict(line_no=number, line=url) for number, url in enumerate(urls)],
         captures=[row | dict(capture_id=number) for number, row in enumerate(crawl())],
         raw_postings=[dict(posting_id=number, payload=json.dumps(posting(number % 5) | rest)) for number in range(30)],
-        stats_log=[logged | dict(entry_no=n, site_url=url, endpoint_used=f"{url}/api/jobs") for n, url in enumerate(urls)],
+        stats_log=[
+            logged | dict(entry_no=n, site_url=url, endpoint_used=f"{url}/api/jobs") for n, url in enumerate(urls)
+        ],
     )
     write_tables(tmp_path, tables)
     readers = (inputs.probe_trials, inputs.captures, inputs.raw_postings, inputs.log_entries)

@@ -32,7 +32,9 @@ def test_site_mappings_find_unknown_spellings(spark, sample_dir):
         label, count = Counter(row["label"] for row in rows).most_common(1)[0]
         field_of[key["key_name"]] = label if count > len(rows) / 2 else None
 
-    mapped = {(row.site_url, row.field): row.key_name for row in models.learn_site_mappings(spark, sample_dir).collect()}
+    mapped = {
+        (row.site_url, row.field): row.key_name for row in models.learn_site_mappings(spark, sample_dir).collect()
+    }
     hits, unknown_hits = [], []
     for site, rows in grouped(Crawl(sample_dir).sited, "site_url"):
         counts = Counter(key for row in rows for key in row["job_json"])
@@ -57,8 +59,12 @@ def test_detector_balanced_accuracy(spark, sample_dir, query, kind, target):
     assert sorted(row["capture_id"] for row in rows) == sorted(captures)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
     predicted = {row["capture_id"]: row["predicted"] for row in rows}
-    labels = [row for row in table_rows(sample_dir, "capture_labels") if row["held_out"] and row["capture_id"] in predicted]
-    recalls = [share([predicted[row["capture_id"]] == row["genuine"] for row in same]) for _, same in grouped(labels, "genuine")]
+    labels = [
+        row for row in table_rows(sample_dir, "capture_labels") if row["held_out"] and row["capture_id"] in predicted
+    ]
+    recalls = [
+        share([predicted[row["capture_id"]] == row["genuine"] for row in same]) for _, same in grouped(labels, "genuine")
+    ]
     assert len(recalls) == 2 and share(recalls) >= target
 
 

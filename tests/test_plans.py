@@ -61,7 +61,7 @@ def test_interrupted_run_resumes_from_stored_state(spark, odd_dir, tmp_path):
     assert_same_rows(reopened().jobs(), finished)
 
     reopened().start(listed_sites(site_lines_of(spark, ["https://another-list.example"])))
-    unfinished_only = captures.where(~F.col("site_url").isin([site["site_url"] for site in model.listings[:11]]) | F.expr("kind != 'list'"))
+    unfinished_only = captures.where(~F.col("site_url").isin([site["site_url"] for site in model.listings[:11]]))
     assert reopened().run(unfinished_only, sites_per_step=40, enrich=False) == 2
     assert reopened().run(captures, enrich=False) == 0
     assert_same_rows(reopened().jobs(), model.harvest_jobs_list_only())

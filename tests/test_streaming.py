@@ -69,13 +69,17 @@ def test_harvest_queries(spark, data_dir):
 
 
 def test_harvest_emits_each_job_once(spark, odd_dir, tmp_path):
-    assert_one_posting_per_job(feed(spark, tmp_path, jobs.harvest, "captures", thirds(odd_dir, "captures")), Crawl(odd_dir))
+    assert_one_posting_per_job(
+        feed(spark, tmp_path, jobs.harvest, "captures", thirds(odd_dir, "captures")), Crawl(odd_dir)
+    )
 
 
 def test_bounded_harvest_in_arrival_order(spark, sample_dir, tmp_path):
     rows = sorted(table_rows(sample_dir, "captures"), key=lambda row: row["capture_id"])
     pieces = [rows[start : start + 1000] for start in range(0, len(rows), 1000)]
-    assert_bounded_deduplication(feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour"), Crawl(sample_dir))
+    assert_bounded_deduplication(
+        feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour"), Crawl(sample_dir)
+    )
 
 
 def test_bounded_harvest_forgets_keys(spark, tmp_path):
@@ -117,7 +121,9 @@ def test_monitoring(spark, odd_dir, tmp_path, make_job, options):
 
 def test_late_pages_close_gaps_in_long_lists(spark, tmp_path):
     def pages(url, numbers):
-        return [dict(site_url="s", method="GET", url=url, kind="list", status=200, params={"page": str(n)}) for n in numbers]
+        return [
+            dict(site_url="s", method="GET", url=url, kind="list", status=200, params={"page": str(n)}) for n in numbers
+        ]
 
     early = pages("a", range(2, 200)) + pages("b", [*range(1, 65), 999_999_999]) + pages("c", [40])
     progress = feed(spark, tmp_path, monitoring.page_progress, "captures", [early, pages("a", [1, 7])])
