@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from jobglean import schemas
 from jobglean.functions.scripts import DEFAULT_VENDOR
 from jobglean.operators.sites import listed_sites, rejected_lines
-from jobglean.plans.harvest import EmptySiteListError, run_harvest
+from jobglean.plans.harvest import JOBS_FOLDER, EmptySiteListError, run_harvest
 from jobglean.plans.resume import DEFAULT_SITES_PER_STEP, ResumableHarvest
 from jobglean.queries.catalog import QUERIES
 from jobglean.session import build_session
 from jobglean.sources.capture_store import CaptureStore
+from jobglean.sources.jobs_json import write_jobs
 from jobglean.sources.site_list import read_site_file
 from jobglean.sources.tables import stream_files
 from jobglean.streaming import jobs, monitoring
@@ -58,10 +59,13 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = ResumableHarvest(spark, args.output)
+    run = ResumableHarvest(spark, f"{args.output}/state")
     run.start(_sites(spark, args))
     steps = run.run(_captures(spark, args), args.sites_per_step, args.max_steps, **_harvest_options(args))
-    print(f"{steps} step(s) taken, {run.site_stats().count()} of {run.sites().count()} sites finished")
+    finished, listed = run.finished_sites().count(), run.sites().count()
+    if finished == listed:
+        write_jobs(run.jobs(), f"{args.output}/{JOBS_FOLDER}")
+    print(f"{steps} step(s) taken, {finished} of {listed} sites finished")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

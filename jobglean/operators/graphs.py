@@ -16,13 +16,11 @@ def path_positions(links: DataFrame) -> DataFrame:
     nodes = materialize(links.selectExpr("node", "successor", "if(is_head, 1L, NULL) AS position"))
     span = 1
     while not nodes.where(f"position = {span}").isEmpty():
-        targets = nodes.selectExpr("node AS successor", "successor AS beyond")
-        jumped = nodes.join(targets, "successor", "left").selectExpr("node", "beyond AS successor", "position")
-        reached = nodes.where("position IS NOT NULL AND successor IS NOT NULL").selectExpr(
-            "successor AS node", f"position + {span} AS position"
-        )
+        targets = nodes.selectExpr("node AS successor", "successor AS beyond").dropna()
+        jumps = nodes.join(targets, "successor").selectExpr("node", "beyond AS successor")
+        here_and_ahead = f"stack(2, node, position, successor, position + {span}) AS (node, position)"
         nodes = materialize(
-            jumped.unionByName(reached, allowMissingColumns=True)
+            jumps.unionByName(nodes.selectExpr(here_and_ahead).dropna(), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max("successor").alias("successor"), F.min("position").alias("position"))
         )

@@ -1,10 +1,13 @@
 """Per-key operations that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobglean.sources.workspace import materialize
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is costly to compute.
@@ -40,26 +43,44 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _unpartitioned(rows.join(_unpartitioned(lookup, keys[0]), list(keys), how), keys[0])
 
 
+def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 by ``order``, which must be unique.
+
+    A window would sort them all in one task. Here each partition of a parallel sort numbers its own rows and is
+    shifted by the sizes of those before it, so only one count per partition is collected.
+    """
+    ids = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    blocked = materialize(rows.orderBy(*order).withColumns(ids))
+    blocks = sorted(blocked.groupBy("_block").agg(F.min("_id").alias("first_id"), F.count("*").alias("size")).collect())
+    starts = accumulate((block.size for block in blocks), initial=1)
+    shifts = ",".join(f"{block['_block']}:{start - block.first_id}" for block, start in zip(blocks, starts))
+    shift = F.str_to_map(F.lit(shifts))[F.col("_block").cast("string")].cast("bigint")
+    return blocked.select(*rows.columns, (F.col("_id") + shift).alias(name))
+
+
 def with_running_total(
-    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the key's rows up to and including each row.
+    """Add the sum of ``amount`` over the key's rows up to and including each row. Keys must not be null.
 
-    A plain window would sort all rows of a key in one task. Here ``block``, which must never decrease
-    along ``order``, cuts them into stretches that are summed independently; only one subtotal per
-    stretch passes through a window over the whole key.
+    A plain window would sort all rows of a key in one task. Here range partitioning cuts the rows into blocks of
+    about equal size, right through hot keys. Blocks are summed independently, and only one subtotal per block
+    passes through a window over the whole key.
     """
     block_keys = [*keys, "_block"]
-    blocked = rows.withColumns({"_block": block, "_amount": amount})
+    ranged = rows.repartitionByRange(*keys, *order)
+    blocked = materialize(ranged.withColumns({"_block": F.spark_partition_id(), "_amount": amount}))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*block_keys)
         .agg(F.sum("_amount").alias("_subtotal"))
-        .select(*block_keys, F.coalesce(F.sum("_subtotal").over(earlier_blocks), F.lit(0)).alias("_carried"))
+        .select(*block_keys, F.sum("_subtotal").over(earlier_blocks).alias("_amount"), F.lit(True).alias("_is_carry"))
+        .where("_amount IS NOT NULL")
     )
-    so_far = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carry_first = Window.partitionBy(*block_keys).orderBy(F.asc_nulls_last("_is_carry"), *order)
     return (
-        blocked.join(carried, block_keys)
-        .withColumn(name, F.col("_carried") + F.sum("_amount").over(so_far))
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.sum("_amount").over(carry_first.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_is_carry IS NULL")
         .select(*rows.columns, name)
     )

@@ -6,13 +6,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobglean.functions.dates import time_slot, utc_date
+from jobglean.functions.dates import utc_date
 from jobglean.operators.groups import join_lookup, with_running_total
 from jobglean.schemas import NO_ENDPOINT, STATS_FIELDS
 
 _LOGGED_AT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?\z"
 _ENTRY_ORDER = ("run_at", "entry_no")
-_BLOCK_SECONDS = 60
 
 
 def valid_entries(stats_log: DataFrame) -> DataFrame:
@@ -37,8 +36,7 @@ def _latest(value: str, among: str = "true") -> Column:
 
 
 def _with_count_so_far(entries: DataFrame, name: str, counted: Column) -> DataFrame:
-    block = time_slot("run_at", _BLOCK_SECONDS)
-    return with_running_total(entries, name, counted.cast("int"), ["site_url"], _ENTRY_ORDER, block)
+    return with_running_total(entries, name, counted.cast("int"), ["site_url"], _ENTRY_ORDER)
 
 
 def site_health(entries: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from jobglean.functions.text import trim
 from jobglean.functions.urls import is_http
-from jobglean.operators.groups import with_running_total
-
-_LINES_PER_BLOCK = 1_000_000
+from jobglean.operators.groups import with_position
 
 
 def _entries(lines: DataFrame) -> DataFrame:
@@ -22,8 +20,7 @@ def listed_sites(lines: DataFrame, require_scheme: bool = True) -> DataFrame:
     ``require_scheme`` off to trust entries that do not start with ``http://`` or ``https://``.
     """
     entries = _entries(lines).where(is_http("site_url")) if require_scheme else _entries(lines)
-    block = F.expr(f"line_no div {_LINES_PER_BLOCK}")
-    return with_running_total(entries, "site_ord", F.lit(1), [], ["line_no"], block).select("site_ord", "site_url")
+    return with_position(entries, "site_ord", ["line_no"]).select("site_ord", "site_url")
 
 
 def distinct_sites(lines: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def pending_requests(harvest: Harvest) -> DataFrame:
     }
     probes = unsettled.join(unvisited, "site_url", "left_anti")
     pending = (
-        _requests(unvisited, "home", "'GET'", "rtrim('/', site_url)")
+        _requests(unvisited, "home", "'GET'", "trim(TRAILING '/' FROM site_url)")
         .union(_requests(probes, "probe", "method", "url", page="page", pageSize="page_size"))
         .union(_requests(lists.where("failed_attempts = 0"), "list", "method", "endpoint", **list_params))
         .union(join_lookup(retries, sites, ["site_url"], "left_semi").select(*REQUEST, "retry_at"))
@@ -72,6 +72,5 @@ def space_out(requests: DataFrame, requests_per_minute: int = 30) -> DataFrame:
     digest = F.sha2(F.to_json(F.struct(*REQUEST)), 256)
     urgency = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     queued = materialize(requests.withColumns({"host": host("url"), "urgency": urgency, "digest": digest}))
-    block = F.struct("urgency", F.substring("digest", 1, 3))
-    placed = with_running_total(queued, "place", F.lit(1), ["host"], ["urgency", "digest"], block)
+    placed = with_running_total(queued, "place", F.lit(1), ["host"], ["urgency", "digest"])
     return placed.selectExpr(*requests.columns, "host", f"(place - 1) div {requests_per_minute} AS send_minute")

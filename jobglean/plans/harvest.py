@@ -128,12 +128,9 @@ class Harvest:
         )
 
 
-def require_sites(sites: DataFrame) -> DataFrame:
-    """The site list, materialized; an empty one is an error."""
-    sites = materialize(sites)
+def require_sites(sites: DataFrame) -> None:
     if sites.isEmpty():
         raise EmptySiteListError("The site list is empty.")
-    return sites
 
 
 def run_harvest(sites: DataFrame, captures: DataFrame, output_dir: str, enrich: bool = True, **options) -> Harvest:
@@ -141,7 +138,8 @@ def run_harvest(sites: DataFrame, captures: DataFrame, output_dir: str, enrich:
 
     Earlier jobs stay if the run finds none. ``options`` are further attributes of ``Harvest``.
     """
-    harvest = Harvest(require_sites(sites), captures, enrich, **options)
+    require_sites(sites)
+    harvest = Harvest(sites, captures, enrich, **options)
     harvest.jobs = materialize(harvest.jobs)
     write_jobs(harvest.jobs, f"{output_dir}/{JOBS_FOLDER}")
     append_stats(with_logged_at(harvest.site_stats), f"{output_dir}/{STATS_FOLDER}")

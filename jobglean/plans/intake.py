@@ -1,0 +1,25 @@
+"""Validation of handed-over postings before they are normalized."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from jobglean.operators.normalize import with_rejection_reason
+from jobglean.sources.commits import write_parquet
+
+
+class Intake(NamedTuple):
+    """The stored postings: those that can be normalized, and the others with their ``reason``."""
+
+    valid: DataFrame
+    quarantine: DataFrame
+
+
+def split_postings(raw_postings: DataFrame, folder: str) -> Intake:
+    """Store valid and rejected postings, unchanged and in one pass, in two partitions of a new folder."""
+    shelved = with_rejection_reason(raw_postings).selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS shelf")
+    stored = write_parquet(shelved, folder, partition_by=["shelf"])
+    return Intake(
+        valid=stored.where("shelf = 'valid'").drop("shelf", "reason"),
+        quarantine=stored.where("shelf = 'quarantine'").drop("shelf"),
+    )

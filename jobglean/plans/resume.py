@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean import schemas
-from jobglean.plans.harvest import EmptySiteListError, Harvest
+from jobglean.plans.harvest import Harvest, require_sites
 from jobglean.sources.commits import CommitLog
 from jobglean.sources.stats_csv import with_logged_at
 
@@ -40,8 +40,7 @@ class ResumableHarvest:
         """Store the site list. A run that has already started keeps the list it has."""
         if not self._log.commits():
             with self._log.commit() as write:
-                if write("sites", sites).isEmpty():
-                    raise EmptySiteListError("The site list is empty.")
+                require_sites(write("sites", sites))
 
     def run(
         self, captures: DataFrame, sites_per_step: int = DEFAULT_SITES_PER_STEP, max_steps: int | None = None, **options

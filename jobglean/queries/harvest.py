@@ -27,7 +27,7 @@ def harvest_jobs_list_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_site_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's outcome, endpoint and number of unique jobs, also appended to the statistics history."""
-    sites = materialize(inputs.listed_sites(spark, data_dir))
+    sites = inputs.listed_sites(spark, data_dir)
     site_stats = materialize(Harvest(sites, inputs.captures(spark, data_dir), enrich=False).site_stats)
     append_stats(with_logged_at(site_stats), new_folder(spark, STATS_FOLDER))
     return site_stats
@@ -35,7 +35,7 @@ def harvest_site_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites processed and failed, postings collected, duplicates removed and unique jobs of a run."""
-    sites = materialize(inputs.listed_sites(spark, data_dir))
+    sites = inputs.listed_sites(spark, data_dir)
     return Harvest(sites, inputs.captures(spark, data_dir), enrich=False).summary
 
 
@@ -67,6 +67,6 @@ def heal_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that the run still waits for, retries included, spaced out so that no host is flooded."""
-    harvest = Harvest(materialize(inputs.listed_sites(spark, data_dir)), inputs.captures(spark, data_dir))
+    harvest = Harvest(inputs.listed_sites(spark, data_dir), inputs.captures(spark, data_dir))
     schedule = fetching.space_out(fetching.pending_requests(harvest))
     return schedule.withColumn("params", F.to_json("params"))

@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobglean.operators.normalize import with_rejection_reason
+from jobglean.plans.intake import split_postings
 from jobglean.queries import inputs
 from jobglean.sources import jobs_json, stats_csv
-from jobglean.sources.commits import write_parquet
 from jobglean.sources.tables import read_table
 from jobglean.sources.workspace import new_folder
 
 
 def quarantine_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that cannot be normalized, with the reason; one pass stores them apart from the valid ones."""
-    judged = with_rejection_reason(inputs.raw_postings(spark, data_dir))
-    shelved = judged.selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS shelf")
-    stored = write_parquet(shelved, new_folder(spark, "postings"), partition_by=["shelf"])
-    return stored.where("shelf = 'quarantine'").select("posting_id", "batch_no", "site_url", "reason", "payload")
+    quarantine = split_postings(inputs.raw_postings(spark, data_dir), new_folder(spark, "postings")).quarantine
+    return quarantine.select("posting_id", "batch_no", "site_url", "reason", "payload")
 
 
 def export_jobs_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.sources import files
+from jobglean.sources.tables import no_rows
 
 _MARKER = "_COMMITTED"
 _CHANGE, _SNAPSHOT = "change", "snapshot"
@@ -53,8 +54,8 @@ class CommitLog:
     def read(self, table: str, schema: str, commits: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, whose name may be a glob pattern, in the given or else the current commits."""
         wanted = tuple(f"{folder}/" for folder in (self.current() if commits is None else commits))
-        paths = files.matching(self.spark, f"{self.root}/*/{table}")
-        return self.spark.read.schema(schema).parquet(*(path for path in paths if path.startswith(wanted)))
+        paths = [path for path in files.matching(self.spark, f"{self.root}/*/{table}") if path.startswith(wanted)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
 class KeyedTable:

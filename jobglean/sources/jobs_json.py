@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobglean import schemas
 from jobglean.sources import files
+from jobglean.sources.tables import no_rows
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "lineSep": "\n"}
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json([path] if files.exists(spark, path) else [])
+    return spark.read.schema(schema).json(path) if files.exists(spark, path) else no_rows(spark, schema)
 
 
 def write_jobs(jobs: DataFrame, path: str) -> None:

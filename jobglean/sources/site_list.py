@@ -3,24 +3,23 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobglean import schemas
-from jobglean.operators.groups import with_running_total
+from jobglean.operators.groups import with_position
 from jobglean.sources import files
+from jobglean.sources.tables import no_rows
 
 
 def read_site_file(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a UTF-8 text file, read split by split. A missing file has none."""
     if not files.exists(spark, path):
-        return site_lines_of(spark, [])
+        return no_rows(spark, schemas.SITE_LINES)
     lines = spark.read.text(path).selectExpr(
         "value AS line",
         "struct(_metadata.file_path, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS read_order",
     )
-    numbered = with_running_total(lines, "line_no", F.lit(1), [], ["read_order"], F.col("split"))
-    return numbered.select("line_no", "line")
+    return with_position(lines, "line_no", ["split", "read_order"]).select("line_no", "line")
 
 
 def site_lines_of(spark: SparkSession, lines: Iterable[str]) -> DataFrame:

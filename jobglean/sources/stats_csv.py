@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobglean.functions.text import or_empty
 from jobglean.schemas import STATS_FIELDS
 from jobglean.sources import files
+from jobglean.sources.tables import no_rows
 
 HEADER = ("site_url", "timestamp", "status", "total_jobs_scraped", "endpoint_used", "error_message")
 
@@ -35,5 +36,7 @@ def append_stats(entries: DataFrame, path: str) -> None:
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
     """The whole history, with the time in ``logged_at``. A missing history is empty."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in HEADER)).options(multiLine="true", **_DIALECT)
-    return reader.csv([path] if files.exists(spark, path) else []).toDF(*STATS_FIELDS).fillna("")
+    schema = ", ".join(f"{name} string" for name in HEADER)
+    reader = spark.read.schema(schema).options(multiLine="true", **_DIALECT)
+    history = reader.csv(path) if files.exists(spark, path) else no_rows(spark, schema)
+    return history.toDF(*STATS_FIELDS).fillna("")

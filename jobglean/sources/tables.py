@@ -13,6 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops joins against it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 

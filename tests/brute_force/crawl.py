@@ -171,7 +171,8 @@ class Crawl(Discovery, Postings):
 
     def _winner(self, posting):
         found = (
-            (number, self.detail_answers.get((posting["site_url"], url))) for number, url in posting["candidates"].items()
+            (number, self.detail_answers.get((posting["site_url"], url)))
+            for number, url in posting["candidates"].items()
         )
         return first(detail | dict(candidate_no=number) for number, detail in found if detail) or {}
 
@@ -251,7 +252,8 @@ class Crawl(Discovery, Postings):
 
     def harvest_jobs(self, markups):
         jobs = [
-            row | describe(self._enriched(row, markups), row["site_url"], row["fetched_at"]) for row in self.listed_postings
+            row | describe(self._enriched(row, markups), row["site_url"], row["fetched_at"])
+            for row in self.listed_postings
         ]
         return select(firsts(jobs, "dedup_key"), *JOB_COLUMNS)
 

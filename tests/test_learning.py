@@ -63,7 +63,8 @@ def test_detector_balanced_accuracy(spark, sample_dir, query, kind, target):
         row for row in table_rows(sample_dir, "capture_labels") if row["held_out"] and row["capture_id"] in predicted
     ]
     recalls = [
-        share([predicted[row["capture_id"]] == row["genuine"] for row in same]) for _, same in grouped(labels, "genuine")
+        share([predicted[row["capture_id"]] == row["genuine"] for row in same])
+        for _, same in grouped(labels, "genuine")
     ]
     assert len(recalls) == 2 and share(recalls) >= target
 

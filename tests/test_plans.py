@@ -12,6 +12,7 @@ from jobglean.operators.normalize import normalize_postings
 from jobglean.operators.sites import listed_sites
 from jobglean.plans.endpoint_cache import EndpointCache
 from jobglean.plans.incremental import IncrementalDeduplicator
+from jobglean.plans.intake import split_postings
 from jobglean.plans.job_store import JobStore
 from jobglean.plans.resume import ResumableHarvest
 from jobglean.queries import inputs
@@ -21,7 +22,7 @@ from jobglean.sources.site_list import site_lines_of
 from jobglean.sources.stats_csv import read_stats
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import select
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_rows
 
 
 def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tmp_path, caplog):
@@ -113,3 +114,19 @@ def test_refreshing_the_cache_again_keeps_its_endpoints(spark, tmp_path):
 def test_query_command_writes_its_result(spark, odd_dir, tmp_path):
     assert main(["query", "infer_source_site", "--data", odd_dir, "--output", f"{tmp_path}/out"], spark) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), Crawl(odd_dir).infer_source_site())
+
+
+def test_every_posting_is_stored_as_valid_or_in_quarantine(spark, odd_dir, tmp_path):
+    valid, quarantine = split_postings(inputs.raw_postings(spark, odd_dir), f"{tmp_path}/postings")
+    assert_same_rows(valid.select("posting_id"), select(Crawl(odd_dir).rows, "posting_id"))
+    assert_same_rows(valid.union(quarantine.drop("reason")), table_rows(odd_dir, "raw_postings"))
+
+
+def test_resume_command_publishes_jobs_once_all_sites_are_finished(spark, odd_dir, tmp_path):
+    model = Crawl(odd_dir)
+    (tmp_path / "sites.txt").write_text("\n".join(site["site_url"] for site in model.listings), encoding="utf-8")
+    command = ["resume", "--sites", f"{tmp_path}/sites.txt", "--captures", f"{odd_dir}/captures.parquet"]
+    command += ["--output", str(tmp_path), "--no-details", "--sites-per-step", "40", "--max-steps", "1"]
+    assert main(command, spark) == 0 and not (tmp_path / "jobs").exists()
+    assert main(command, spark) == 0
+    assert_same_rows(read_jobs(spark, f"{tmp_path}/jobs"), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
