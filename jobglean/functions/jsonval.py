@@ -34,8 +34,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# Numbers that a parser would respell: those with a fraction or an exponent, and minus zero.
-_MAY_HOLD_FRACTION = r"\d(?:\.\d++|[eE][+-]?\d++|(?<=-0))\s*+(?:[,\]}]|\z)"
+# Numbers that a parser may respell: those with an exponent or a fraction, and minus zero. Short fractions
+# from 1 up without a final zero, such as prices and coordinates, come through a double unchanged.
+_SHORT_FRACTION = r"\D[1-9]\d{0,6}\.\d{0,6}[1-9]"
+_MAY_BE_RESPELLED = rf"\d(?:\.\d++(?<!{_SHORT_FRACTION})|[eE][+-]?\d++|(?<=-0))\s*+(?:[,\]}}]|\z)"
 _NEXT_FRACTION = (
     r'\G((?:(?>[^"\d-]+)|"(?>[^"]*)"|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
@@ -47,7 +49,7 @@ _FALSY = r"\A(?: |false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
 
 
 def _mark(text: Column) -> Column:
-    """Put a blank after every quote and quote every fraction; neither makes bad JSON good.
+    """Put a blank after every quote and, where needed, quote fractions; neither makes bad JSON good.
 
     After an opening quote the blank marks the string, after a closing one it is only white space.
     Escaped quotes are respelled first, so that contents stay as they are.
@@ -55,7 +57,7 @@ def _mark(text: Column) -> Column:
     respelled = replace(replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
     marked = replace(F.when(text.contains('\\"'), respelled).otherwise(text), '"', '" ')
     quoted = F.regexp_replace(marked, _NEXT_FRACTION, '$1"#$2"')
-    return F.when(text.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(marked)
+    return F.when(text.rlike(_MAY_BE_RESPELLED), quoted).otherwise(marked)
 
 
 def _read(text: ColumnOrName, shape: str) -> Column:

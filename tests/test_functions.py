@@ -48,6 +48,17 @@ def test_json_is_read_exactly_like_a_strict_parser(spark):
             assert as_text == values.as_text(value), source
 
 
+def test_numbers_keep_their_spelling(spark):
+    chance = random.Random(4)
+
+    def digits(most):
+        return "".join(chance.choices("0123456789", k=chance.randint(1, most)))
+
+    numbers = [f"{chance.choice(['', '-'])}{int(digits(9))}.{digits(10)}" for _ in range(20_000)]
+    inside = jsonval.as_text(jsonval.elements_of(jsonval.read_document("text")["value"])[0])
+    check(spark, inside, {f"[{number} ]": number for number in numbers})
+
+
 def test_field_values(spark):
     posting = jsonval.read_members("text", fields.POSTING_KEYS)
     expected = {
