@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from jobglean import schemas
 from jobglean.functions.scripts import DEFAULT_VENDOR
 from jobglean.operators.sites import listed_sites, rejected_lines
-from jobglean.plans.harvest import JOBS_FOLDER, EmptySiteListError, run_harvest
+from jobglean.plans.harvest import JOBS_FOLDER, STATS_FOLDER, EmptySiteListError, run_harvest
 from jobglean.plans.resume import DEFAULT_SITES_PER_STEP, ResumableHarvest
 from jobglean.queries.catalog import QUERIES
 from jobglean.session import build_session
 from jobglean.sources.capture_store import CaptureStore
-from jobglean.sources.jobs_json import write_jobs
+from jobglean.sources.jobs_json import published_folder, write_jobs
 from jobglean.sources.site_list import read_site_file
 from jobglean.sources.tables import stream_files
 from jobglean.streaming import jobs, monitoring
@@ -55,7 +55,9 @@ def _harvest_options(args: argparse.Namespace) -> dict:
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     harvest = run_harvest(_sites(spark, args), _captures(spark, args), args.output, **_harvest_options(args))
-    print(f"{harvest.sites.count()} sites processed, {harvest.jobs.count()} unique jobs, output in {args.output}")
+    print(f"{harvest.sites.count()} sites processed, {harvest.jobs.count()} unique jobs")
+    print(f"Jobs: {published_folder(spark, f'{args.output}/{JOBS_FOLDER}') or 'none yet'}")
+    print(f"Statistics: {args.output}/{STATS_FOLDER}")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,8 +65,9 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     run.start(_sites(spark, args))
     steps = run.run(_captures(spark, args), args.sites_per_step, args.max_steps, **_harvest_options(args))
     finished, listed = run.finished_sites().count(), run.sites().count()
-    if finished == listed:
-        write_jobs(run.jobs(), f"{args.output}/{JOBS_FOLDER}")
+    jobs_root = f"{args.output}/{JOBS_FOLDER}"
+    if finished == listed and (steps or not published_folder(spark, jobs_root)):
+        write_jobs(run.jobs(), jobs_root)
     print(f"{steps} step(s) taken, {finished} of {listed} sites finished")
 
 

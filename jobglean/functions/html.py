@@ -35,7 +35,7 @@ _MARKUP = "(?i)<(?:{})".format(
 _ENTITIES = {name: html5[name] for name in sorted(html5, key=html5.get) if name.endswith(";")}
 _BARE_ENTITIES = {name: html5[name] for name in sorted(html5, key=len, reverse=True) if name[-1] != ";"}
 
-# HTML reads the numeric references 128 to 159 as Windows-1252.
+# HTML reads the numeric entities 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
@@ -48,16 +48,16 @@ def _character(code: Column) -> Column:
     )
 
 
-def _numeric_reference(piece: Column) -> Column:
+def _numeric_entity(piece: Column) -> Column:
     decimal = F.regexp_extract(piece, r"\A#(\d+)", 1)
     hexadecimal = F.conv(F.regexp_extract(piece, r"\A#[xX]0*(\p{XDigit}{1,7})", 1), 16, 10)
     code = F.coalesce(hexadecimal, decimal).try_cast("int")
-    reference = r"\A#(?:\d+|[xX]\p{XDigit}+);?"
-    decoded = F.concat(bind(code, _character), F.regexp_replace(piece, reference, ""))
-    return F.when(piece.rlike(reference), decoded)
+    entity = r"\A#(?:\d+|[xX]\p{XDigit}+);?"
+    decoded = F.concat(bind(code, _character), F.regexp_replace(piece, entity, ""))
+    return F.when(piece.rlike(entity), decoded)
 
 
-def _named_reference(piece: Column, pattern: str, entities: dict[str, str]) -> Column:
+def _named_entity(piece: Column, pattern: str, entities: dict[str, str]) -> Column:
     table = F.from_json(F.lit(json.dumps(entities)), "map<string, string>")
     return bind(
         F.regexp_extract(piece, rf"\A(?:{pattern})", 0),
@@ -66,14 +66,14 @@ def _named_reference(piece: Column, pattern: str, entities: dict[str, str]) -> C
 
 
 def decode_entities(text: ColumnOrName) -> Column:
-    """Decode named and numeric character references once; unknown ones stay as written."""
+    """Decode named and numeric entities once; unknown ones stay as written."""
 
     def decode(piece: Column, index: Column) -> Column:
         named = F.coalesce(
-            _named_reference(piece, r"\p{Alnum}+;", _ENTITIES),
-            _named_reference(piece, "|".join(_BARE_ENTITIES), _BARE_ENTITIES),
+            _named_entity(piece, r"\p{Alnum}+;", _ENTITIES),
+            _named_entity(piece, "|".join(_BARE_ENTITIES), _BARE_ENTITIES),
         )
-        decoded = F.when(piece.startswith("#"), _numeric_reference(piece)).otherwise(named)
+        decoded = F.when(piece.startswith("#"), _numeric_entity(piece)).otherwise(named)
         return F.when(index == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
 
     return F.array_join(F.transform(F.split(text, "&"), decode), "")

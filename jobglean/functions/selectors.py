@@ -55,7 +55,7 @@ _TAG = re.compile(
 _MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
-_REFERENCE = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
+_ENTITY = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
 
 _ADVERT_PARTS = pa.struct(
     {
@@ -69,17 +69,17 @@ _ADVERT_PARTS = pa.struct(
 _MARKUP_BY_RULE = pa.map_(pa.int32(), pa.string())
 
 
-def _decode(reference: re.Match) -> str:
+def _decode(entity: re.Match) -> str:
     """Only whole entity names count in an attribute, so ``?a=1&copy=2&region=3`` keeps its parameters."""
-    name = reference[1]
-    return html.unescape(reference[0]) if name is None or name in html.entities.html5 else reference[0]
+    name = entity[1]
+    return html.unescape(entity[0]) if name is None or name in html.entities.html5 else entity[0]
 
 
 def _attributes(text: str) -> dict[str, str]:
     found = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(text):
         value = double_quoted or single_quoted or bare
-        found.setdefault(name.lower(), _REFERENCE.sub(_decode, value) if "&" in value else value)
+        found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
     return found
 
 

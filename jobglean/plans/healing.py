@@ -188,7 +188,7 @@ def heal_sites(
     site_selectors = _choose_selectors(enriched)
     site_totals = with_dedup_key(remapped).groupBy("site_url").agg(F.count_distinct("dedup_key").alias("jobs_after"))
 
-    with CommitLog(spark, folder).commit(snapshot=True) as write:
-        repairs = write("repairs", _repairs(history, site_routes, site_keys, site_selectors, site_totals))
+    with CommitLog(spark, folder).commit(snapshot=True) as commit:
+        repairs = commit.write("repairs", _repairs(history, site_routes, site_keys, site_selectors, site_totals))
         healed = _apply_selectors(enriched, repairs.select("site_url", "description_rule"))
-        return Healing(repairs, write("jobs", finish_jobs(healed).select("dedup_key", *JOB_FIELDS)))
+        return Healing(repairs, commit.write("jobs", finish_jobs(healed).select("dedup_key", *JOB_FIELDS)))

@@ -28,13 +28,13 @@ class IncrementalDeduplicator:
 
     def remember(self, jobs: DataFrame) -> None:
         """Count jobs as seen without passing them on."""
-        with self._log.commit() as write:
-            write("remembered", with_dedup_key(jobs).select("dedup_key").distinct())
+        with self._log.commit() as commit:
+            commit.write("remembered", with_dedup_key(jobs).select("dedup_key").distinct())
 
     def process(self, jobs: DataFrame, order: Sequence[str]) -> DataFrame:
         """Append to the output, and return, the first row by ``order`` of each job that is not yet seen."""
-        with self._log.commit() as write:
-            return write("passed", deduplicate(jobs, order).join(self.seen_keys(), "dedup_key", "left_anti"))
+        with self._log.commit() as commit:
+            return commit.write("passed", deduplicate(jobs, order).join(self.seen_keys(), "dedup_key", "left_anti"))
 
     def reset(self) -> None:
         """Empty the seen set. What was passed on stays in the output."""

@@ -39,8 +39,8 @@ class ResumableHarvest:
     def start(self, sites: DataFrame) -> None:
         """Store the site list. A run that has already started keeps the list it has."""
         if not self._log.commits():
-            with self._log.commit() as write:
-                require_sites(write("sites", sites))
+            with self._log.commit() as commit:
+                require_sites(commit.write("sites", sites))
 
     def run(
         self, captures: DataFrame, sites_per_step: int = DEFAULT_SITES_PER_STEP, max_steps: int | None = None, **options
@@ -55,9 +55,9 @@ class ResumableHarvest:
             step = sites.where(F.col("site_ord").between(first, first + sites_per_step - 1))
             relevant = _of_sites(captures, step) if sites_per_step <= _MAX_BROADCAST_SITES else captures
             harvest = Harvest(step, relevant, seen_keys=self.seen_keys() if first > 1 else None, **options)
-            with self._log.commit() as write:
-                write("jobs", harvest.jobs)
-                write("site_stats", with_logged_at(harvest.site_stats))
+            with self._log.commit() as commit:
+                commit.write("jobs", harvest.jobs)
+                commit.write("site_stats", with_logged_at(harvest.site_stats))
         return len(step_starts)
 
     def sites(self) -> DataFrame:

@@ -49,8 +49,8 @@ class CaptureStore:
             .withColumn("verdict", _verdict())
             .withColumn("shelf", F.when(F.col("verdict") == STORED, F.col("kind")).otherwise(_QUARANTINE))
         )
-        with self._log.commit() as write:
-            write("captures", fresh, partition_by=["shelf"])
+        with self._log.commit() as commit:
+            commit.write("captures", fresh, partition_by=["shelf"])
 
     def read(self, *kinds: str) -> DataFrame:
         """The valid captures of the given kinds, by default all."""

@@ -1,4 +1,4 @@
-"""Parquet tables that change in all-or-nothing steps.
+"""Tables that change in all-or-nothing steps.
 
 Each step writes into a new numbered folder and then creates a marker file; readers see only folders with
 a marker. A job that dies halfway therefore leaves the earlier state readable, on any file system and
@@ -6,8 +6,9 @@ without renaming or deleting anything. There must be one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +26,55 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Commit:
+    """A commit that is being written."""
+
+    number: int
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table as Parquet and return its rows as stored."""
+        return write_parquet(rows, self.path(table), partition_by)
+
+
 class CommitLog:
     """A sequence of commits, each holding named tables. A *snapshot* commit supersedes all before it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self._spark, self._root = spark, root
 
     def commits(self) -> list[str]:
         """The folders of all finished commits, oldest first."""
-        return [marker.removesuffix(f"/{_MARKER}") for marker in files.matching(self.spark, f"{self.root}/*/{_MARKER}")]
+        markers = files.matching(self._spark, self._root, f"*/{_MARKER}")
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
     def current(self) -> list[str]:
-        """The commits from the latest snapshot on. Older folders may be cleared by a retention job."""
+        """The commits from the latest snapshot on."""
         commits = self.commits()
         snapshots = [index for index, folder in enumerate(commits) if folder.endswith(_SNAPSHOT)]
         return commits[max(snapshots, default=0) :]
 
-    def next_number(self) -> int:
-        return max((int(folder.rpartition("/")[2].partition("-")[0]) for folder in self.commits()), default=0) + 1
-
     @contextmanager
-    def commit(self, snapshot: bool = False) -> Iterator[Callable[..., DataFrame]]:
-        """Yield ``write(table, rows)``, which returns the rows as stored. They show once the block ends."""
-        folder = f"{self.root}/{self.next_number():010d}-{uuid.uuid4().hex}-{_SNAPSHOT if snapshot else _CHANGE}"
-        yield lambda table, rows, partition_by=(): write_parquet(rows, f"{folder}/{table}", partition_by)
-        files.create_marker(self.spark, f"{folder}/{_MARKER}")
+    def commit(self, snapshot: bool = False) -> Iterator[Commit]:
+        """Open a commit, whose tables all become visible when the block ends without an error."""
+        number = max((int(folder.rpartition("/")[2].partition("-")[0]) for folder in self.commits()), default=0) + 1
+        folder = f"{self._root}/{number:010d}-{uuid.uuid4().hex[:12]}-{_SNAPSHOT if snapshot else _CHANGE}"
+        yield Commit(number, folder)
+        files.create_marker(self._spark, f"{folder}/{_MARKER}")
+
+    def paths(self, table: str, commits: Sequence[str] | None = None) -> list[str]:
+        """The folders of a table, whose name may be a glob pattern, in the given or else the current commits."""
+        folders = self.current() if commits is None else commits
+        return [path for folder in folders for path in files.matching(self._spark, folder, table)]
 
     def read(self, table: str, schema: str, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a table, whose name may be a glob pattern, in the given or else the current commits."""
-        wanted = tuple(f"{folder}/" for folder in (self.current() if commits is None else commits))
-        paths = [path for path in files.matching(self.spark, f"{self.root}/*/{table}") if path.startswith(wanted)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        """The Parquet rows in those folders."""
+        paths = self.paths(table, commits)
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
 
 
 class KeyedTable:
@@ -90,6 +109,6 @@ class KeyedTable:
         return latest.select(*self._keys, "latest.*")
 
     def _write(self, rows: DataFrame, snapshot: bool) -> DataFrame:
-        numbered = rows.withColumn("commit_no", F.lit(self._log.next_number()).cast("bigint"))
-        with self._log.commit(snapshot) as write:
-            return write("rows", numbered).drop("commit_no")
+        with self._log.commit(snapshot) as commit:
+            numbered = rows.withColumn("commit_no", F.lit(commit.number).cast("bigint"))
+            return commit.write("rows", numbered).drop("commit_no")

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop supports."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,9 +20,10 @@ def input_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 

@@ -1,37 +1,52 @@
-"""Jobs as UTF-8 JSON Lines, with null fields written out and dates as ``YYYY-MM-DD``."""
+"""Jobs as UTF-8 JSON Lines, with null fields written out and dates as ``YYYY-MM-DD``.
+
+New output replaces earlier output by a commit (see ``commits``), so a write that fails loses nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobglean import schemas
-from jobglean.sources import files
+from jobglean.sources.commits import CommitLog
 from jobglean.sources.tables import no_rows
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(path) if files.exists(spark, path) else no_rows(spark, schema)
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).json(folders) if folders else no_rows(spark, schema)
 
 
-def write_jobs(jobs: DataFrame, path: str) -> None:
-    """Replace the folder's content by the jobs' eight fields, unless there are no jobs.
+def write_jobs(jobs: DataFrame, root: str) -> None:
+    """Replace the jobs published under ``root`` by these jobs' eight fields, unless there are none.
 
     The jobs are read twice, so pass ones that are stored or materialized.
     """
     if not jobs.isEmpty():
-        jobs.select(*schemas.JOB_FIELDS).write.options(**_WRITE_OPTIONS).json(path, mode="overwrite")
+        with CommitLog(jobs.sparkSession, root).commit(snapshot=True) as commit:
+            jobs.select(*schemas.JOB_FIELDS).write.options(**_WRITE_OPTIONS).json(commit.path("jobs"))
+
+
+def published_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder with the current JSON files, for readers outside this library."""
+    return max(CommitLog(spark, root).paths("jobs"), default=None)
 
 
-def read_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.JOB)
+def read_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, CommitLog(spark, root).paths("jobs"), schemas.JOB)
 
 
-def export_runs(archive: DataFrame, path: str) -> None:
+def export_runs(archive: DataFrame, root: str) -> None:
     """Write archived jobs into one folder per ``run_date``, replacing only the runs that they hold."""
-    writer = archive.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
-    writer.partitionBy("run_date").json(path, mode="overwrite")
+    by_run = archive.withColumn("run", F.col("run_date")).write.partitionBy("run")
+    with CommitLog(archive.sparkSession, root).commit() as commit:
+        by_run.options(**_WRITE_OPTIONS).json(commit.path("runs"))
+
+
+def exported_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """For each run date, the folder of the latest export that held it."""
+    return {folder.rpartition("=")[2]: folder for folder in CommitLog(spark, root).paths("runs/run=*")}
 
 
-def read_exported_runs(spark: SparkSession, path: str) -> DataFrame:
-    exported = _read(spark, path, schemas.JOB_ARCHIVE)
-    return exported.selectExpr("archive_id", "run_date", "* EXCEPT (archive_id, run_date)")
+def read_exported_runs(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, list(exported_folders(spark, root).values()), schemas.JOB_ARCHIVE)

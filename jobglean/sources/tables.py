@@ -7,6 +7,8 @@ from jobglean.sources import files
 
 # Spark makes no input split below 4 MB, so a table with less than this per core leaves most cores idle.
 _MIN_BYTES_PER_CORE = 2 * 1024 * 1024
+# No larger table is spread, so even if all its rows shared an id no task would get more than a usual split.
+_MAX_SPREAD_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +30,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     A table too small to give every core a split is spread by its id column. Large ones are not shuffled.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if files.input_bytes(table) < cores * _MIN_BYTES_PER_CORE:
+    if files.input_bytes(table) < min(cores * _MIN_BYTES_PER_CORE, _MAX_SPREAD_BYTES):
         return table.repartition(cores, table.columns[0])
     return table
 

@@ -59,6 +59,7 @@ def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None,
     """
     wait, hour = F.make_dt_interval(secs=F.lit(DETAIL_WAIT_SECONDS)), time_slot("fetched_at", DETAIL_WAIT_SECONDS)
     lists = first_sightings(_list_responses(captures), "capture_id", horizon)
+    # The join's implicit null check on the address must not resolve every link a second time.
     postings = (
         with_computed(with_links(_postings(lists)), "url", F.col("link_url"))
         .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})

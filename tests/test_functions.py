@@ -103,9 +103,9 @@ def test_html_to_text(spark):
 
 
 def test_every_entity_is_decoded(spark):
-    references = [f"&{name}x" for name in stdlib_html.entities.html5]
-    references += [f"&#{code};&#x{code:x} " for code in (*range(32, 127), *range(128, 300), 0x1F680)]
-    check(spark, html.decode_entities("text"), {entity: stdlib_html.unescape(entity) for entity in references})
+    entities = [f"&{name}x" for name in stdlib_html.entities.html5]
+    entities += [f"&#{code};&#x{code:x} " for code in (*range(32, 127), *range(128, 300), 0x1F680)]
+    check(spark, html.decode_entities("text"), {entity: stdlib_html.unescape(entity) for entity in entities})
 
 
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "&", '\\"', "1", " ", "<i>", "</i>"])

@@ -13,7 +13,7 @@ SITES = ("steady", "moved", "repaged", "renamed", "restyled", "gone")
 
 
 def posting(number, title_key="title"):
-    return {"id": number + 1, title_key: TITLES[number], "location": "Oslo, NO", "contract": "full time"}
+    return {"id": number + 1, title_key: TITLES[number], "location": "Oslo, NO", "hours": "full time"}
 
 
 def crawl():

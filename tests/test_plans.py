@@ -41,7 +41,7 @@ def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tm
     assert "line 1: oops" in caplog.text
 
     assert_same_rows(read_jobs(spark, f"{tmp_path}/jobs"), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
-    records = [json.loads(line) for path in tmp_path.glob("jobs/*.json") for line in path.read_bytes().splitlines()]
+    records = [json.loads(line) for path in tmp_path.glob("jobs/**/*.json") for line in path.read_bytes().splitlines()]
     assert {tuple(record) for record in records} == {JOB_FIELDS}
     history = rows_of(read_stats(spark, f"{tmp_path}/site_stats"))
     assert len(history) == 20 + len(listed) + 1
@@ -62,7 +62,8 @@ def test_interrupted_run_resumes_from_stored_state(spark, odd_dir, tmp_path):
     assert_same_rows(reopened().jobs(), finished)
 
     reopened().start(listed_sites(site_lines_of(spark, ["https://another-list.example"])))
-    unfinished_only = captures.where(~F.col("site_url").isin([site["site_url"] for site in model.listings[:11]]))
+    is_finished = F.col("site_url").isin([site["site_url"] for site in model.listings[:11]])
+    unfinished_only = captures.where(~is_finished | F.expr("kind != 'list'"))
     assert reopened().run(unfinished_only, sites_per_step=40, enrich=False) == 2
     assert reopened().run(captures, enrich=False) == 0
     assert_same_rows(reopened().jobs(), model.harvest_jobs_list_only())
