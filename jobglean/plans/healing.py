@@ -96,7 +96,7 @@ def _choose_keys(postings: DataFrame, model: LogisticRegressionModel) -> DataFra
     shares = postings.groupBy("site_url").agg(*filled).unpivot("site_url", list(FIELDS), "field", "share")
     return (
         site_mappings(postings, model)
-        .where(F.isnotnull("key_name") & fields.field_of_key("key_name").isNull())
+        .where(~F.col("key_name").isin(*fields.POSTING_KEYS))
         .join(shares.where(F.col("share") < HEALTHY_SHARE), ["site_url", "field"])
         .groupBy("site_url")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "key_name")))).alias("field_keys"))

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Response bodies are large, so the default 4,096 rows per batch can exhaust an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # One harvest compiles more than the default 100 classes, so every further step would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression node doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -39,3 +39,8 @@ def test_query_matches_its_model(spark, data_dir, name):
     expected = getattr(model_of(data_dir), name)
     arguments = [markups_of(spark, data_dir)] if inspect.signature(expected).parameters else []
     assert_same_rows(QUERIES[name](spark, data_dir), expected(*arguments))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL + WITH_MODEL])
+def test_other_queries_give_nothing_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
