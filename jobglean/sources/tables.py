@@ -9,6 +9,8 @@ from jobglean.sources import files
 _MIN_BYTES_PER_CORE = 2 * 1024 * 1024
 # No larger table is spread, so even if all its rows shared an id no task would get more than a usual split.
 _MAX_SPREAD_BYTES = 128 * 1024 * 1024
+# Less compressed text than this is parsed before another task has started.
+_MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,8 +32,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     A table too small to give every core a split is spread by its id column. Large ones are not shuffled.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if files.input_bytes(table) < min(cores * _MIN_BYTES_PER_CORE, _MAX_SPREAD_BYTES):
-        return table.repartition(cores, table.columns[0])
+    size = files.input_bytes(table)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if tasks > 1 and size < min(cores * _MIN_BYTES_PER_CORE, _MAX_SPREAD_BYTES):
+        return table.repartition(tasks, table.columns[0])
     return table
 
 

@@ -11,8 +11,6 @@ def spark(tmp_path_factory):
     """A session in a zone far from UTC, since no result may depend on the zone."""
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import random
 
 import pyarrow as pa
@@ -251,6 +252,11 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, tables):
-    """Write every input table; those not given are empty."""
+    """Write every input table as a folder of three files, so that equal keys meet across tasks.
+
+    Tables that are not given are empty.
+    """
     for name in schemas.TABLES:
-        write_rows(f"{folder}/{name}.parquet", name, tables.get(name, []))
+        os.mkdir(f"{folder}/{name}.parquet")
+        for part in range(3):
+            write_rows(f"{folder}/{name}.parquet/{part}.parquet", name, tables.get(name, [])[part::3])

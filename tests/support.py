@@ -2,6 +2,7 @@
 
 import contextlib
 import functools
+import os
 from collections import Counter
 
 import duckdb
@@ -19,7 +20,8 @@ def table_rows(data_dir, name):
 def sql_rows(data_dir, statement):
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = f"{data_dir}/{name}.parquet"
+            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

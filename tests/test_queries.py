@@ -2,6 +2,7 @@
 
 import functools
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -15,32 +16,48 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 WITH_SQL = [name for name in QUERIES if resources.files("jobglean.queries.sql").joinpath(f"{name}.sql").is_file()]
 WITH_MODEL = [name for name in QUERIES if hasattr(Crawl, name)]
 NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume")
+OTHERS = [name for name in QUERIES if name not in WITH_SQL + WITH_MODEL]
 
 model_of = functools.cache(Crawl)
 
 
-@functools.cache
-def markups_of(spark, data_dir):
-    """The spelling of markup cut from a page is free, so the model borrows it; it checks the text on its own."""
-    return {row["capture_id"]: row["markup"] for row in rows_of(QUERIES["detail_html_description"](spark, data_dir))}
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """``result_of(name, data_dir)`` gives a query's rows.
+
+    Tiny jobs leave most cores idle, so the queries of all selected tests are started ahead, a few at a time.
+    """
+    pool = ThreadPoolExecutor(max_workers=5)
+
+    @functools.cache
+    def started(name, data_dir):
+        return pool.submit(lambda: rows_of(QUERIES[name](spark, data_dir)))
+
+    for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+        started(case["name"], request.getfixturevalue(case["data_dir"]))
+    yield lambda name, data_dir: started(name, data_dir).result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(data_dir, duckdb_sql(name)))
+def test_query_matches_its_sql(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir), sql_rows(data_dir, duckdb_sql(name)))
 
 
 @pytest.mark.parametrize("name", WITH_MODEL)
-def test_query_matches_its_model(spark, data_dir, name):
+def test_query_matches_its_model(result_of, data_dir, name):
     if name in NEED_SITES and not model_of(data_dir).listings:
         with pytest.raises(EmptySiteListError):
-            QUERIES[name](spark, data_dir)
+            result_of(name, data_dir)
         return
-    expected = getattr(model_of(data_dir), name)
-    arguments = [markups_of(spark, data_dir)] if inspect.signature(expected).parameters else []
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(*arguments))
+    expected, arguments = getattr(model_of(data_dir), name), []
+    if "markups" in inspect.signature(expected).parameters:
+        # The spelling of markup cut from a page is free, so the model borrows it; it checks the text on its own.
+        arguments = [{row["capture_id"]: row["markup"] for row in result_of("detail_html_description", data_dir)}]
+    assert_same_rows(result_of(name, data_dir), expected(*arguments))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL + WITH_MODEL])
-def test_other_queries_give_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+@pytest.mark.parametrize("name", OTHERS)
+def test_other_queries_give_nothing_for_empty_tables(result_of, data_dir, name):
+    assert result_of(name, data_dir) == []
