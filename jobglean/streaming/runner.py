@@ -12,18 +12,20 @@ from jobglean.sources.commits import KeyedTable
 
 
 def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
-    """The first row with each value of ``key``.
+    """One row per value of ``key``, from the first micro-batch that holds it.
 
     Without ``horizon`` keys are kept for ever and no row is late. With one, such as ``"1 hour"``, a key
     is forgotten that long after its ``fetched_at``, and rows that lag further behind are dropped.
 
     Spark sends every copy of a key to the one task that holds its state, and has no partial form of this
-    operator. So copies are first thinned out within each Arrow batch, where they are read.
+    operator. So copies are first thinned out within each Arrow batch, where they are read. Under a horizon
+    the newest one stays, because any other might be dropped as late.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+            rows = batch.sort_by([("fetched_at", "descending")]) if horizon else batch
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
 
     thinned = stream.mapInArrow(thin_out, stream.schema)
     if horizon is None:

@@ -82,17 +82,26 @@ def test_bounded_harvest_in_arrival_order(spark, sample_dir, tmp_path):
     )
 
 
+def list_response(capture_id, hours, title):
+    body = json.dumps({"jobs": [{"title": title}]})
+    return dict(
+        capture_id=capture_id, site_url="s", kind="list", status=200, fetched_at=START + hours * HOUR, body=body
+    )
+
+
 def test_bounded_harvest_forgets_keys(spark, tmp_path):
     sightings = [(0, "cook"), (0.5, "cook"), (3, "pilot"), (4, "cook")]
-    page = dict(site_url="s", kind="list", status=200)
-    pieces = [
-        [page | dict(capture_id=number, fetched_at=START + hours * HOUR, body=json.dumps({"jobs": [{"title": title}]}))]
-        for number, (hours, title) in enumerate(sightings)
-    ]
+    pieces = [[list_response(number, *sighting)] for number, sighting in enumerate(sightings)]
     emitted = feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour")
     assert sorted(row["capture_id"] for row in emitted) == [0, 2, 3]
 
 
+def test_a_late_copy_does_not_hide_the_one_that_is_on_time(spark, tmp_path):
+    pieces = [[list_response(0, 5, "pilot")], [list_response(1, 1, "cook"), list_response(2, 5, "cook")]]
+    emitted = feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour")
+    assert sorted(row["capture_id"] for row in emitted) == [0, 2]
+
+
 def test_job_store(spark, odd_dir, tmp_path):
     stored = feed(spark, tmp_path, jobs.job_store, "raw_postings", thirds(odd_dir, "raw_postings"))
     assert_same_rows(stored, Crawl(odd_dir).stream_job_store())
