@@ -16,6 +16,8 @@ HEADER = ("site_url", "timestamp", "status", "total_jobs_scraped", "endpoint_use
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

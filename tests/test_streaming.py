@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from itertools import pairwise
 
 import pytest
@@ -102,6 +103,22 @@ def test_a_late_copy_does_not_hide_the_one_that_is_on_time(spark, tmp_path):
     assert sorted(row["capture_id"] for row in emitted) == [0, 2]
 
 
+@pytest.mark.parametrize("make_job", [jobs.detail_matches, monitoring.fetch_health, monitoring.site_visits])
+def test_a_horizon_bounds_every_state(spark, tmp_path, make_job):
+    for day in range(4):
+        page = list_response(2 * day, 24 * day, "") | dict(body='{"jobs": [{"url": "https://s/1"}]}')
+        detail = page | dict(capture_id=2 * day + 1, kind="detail", url="https://s/1")
+        write_rows(tmp_path / f"{day}.parquet", "captures", [page, detail])
+        os.utime(tmp_path / f"{day}.parquet", (day + 1, day + 1))
+    arrivals = stream_files(spark, f"{tmp_path}/*.parquet", schemas.CAPTURES, files_per_batch=1)
+    job = make_job(arrivals, f"{tmp_path}/job", horizon="1 hour")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    state_sizes = [[state.numRowsTotal for state in batch.stateOperators] for batch in query.recentProgress]
+    assert state_sizes[-1] == state_sizes[0]
+    assert job.result().count() >= 4
+
+
 def test_job_store(spark, odd_dir, tmp_path):
     stored = feed(spark, tmp_path, jobs.job_store, "raw_postings", thirds(odd_dir, "raw_postings"))
     assert_same_rows(stored, Crawl(odd_dir).stream_job_store())
