@@ -1,156 +1,167 @@
 """Command line: ``python -m jobglean --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from jobglean import schemas
-from jobglean.functions.scripts import DEFAULT_VENDOR
-from jobglean.operators.sites import listed_sites, rejected_lines
-from jobglean.plans.harvest import JOBS_FOLDER, STATS_FOLDER, EmptySiteListError, run_harvest
-from jobglean.plans.resume import DEFAULT_SITES_PER_STEP, ResumableHarvest
-from jobglean.queries.catalog import QUERIES
-from jobglean.session import build_session
-from jobglean.sources.capture_store import CaptureStore
-from jobglean.sources.jobs_json import published_folder, write_jobs
-from jobglean.sources.site_list import read_site_file
-from jobglean.sources.tables import stream_files
-from jobglean.streaming import jobs, monitoring
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from jobglean.operators import (
+    adverts,
+    deduplication,
+    discovery,
+    enrichment,
+    estimates,
+    history,
+    learning,
+    listing,
+    monitoring,
+    normalization,
+)
+from jobglean.plans import harvest, healing
+from jobglean.schemas import CAPTURES, JOB_FIELDS, JSON_OPTIONS
+from jobglean.sources import storage
+from jobglean.sources.folders import finished_versions, next_version
+from jobglean.streaming import jobs as streaming_jobs
 
 log = logging.getLogger("jobglean")
 
-_STREAMS = {
-    "harvest": (jobs.harvest, schemas.CAPTURES),
-    "detail-matches": (jobs.detail_matches, schemas.CAPTURES),
-    "job-store": (jobs.job_store, schemas.RAW_POSTINGS),
-    "fetch-health": (monitoring.fetch_health, schemas.CAPTURES),
-    "page-progress": (monitoring.page_progress, schemas.CAPTURES),
-    "site-visits": (monitoring.site_visits, schemas.CAPTURES),
+# Settings that suit this library. The jobs give the same results without them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep exact sizes of outsized shuffle blocks, or skew goes unnoticed beyond 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Response bodies are large, so the default 4,096 rows per batch can exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # One harvest compiles more than the default 100 classes, so every further step would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression node doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
-_STREAMS_WITHOUT_HORIZON = ("job-store", "page-progress")
+
+_MODULES = (
+    harvest, healing, discovery, listing, adverts, enrichment, normalization, deduplication, storage, monitoring,
+    history, estimates, learning, streaming_jobs,
+)
+# Every job over a folder of tables, by name.
+JOBS = {
+    name: job
+    for module in _MODULES
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+}
+
 _REJECTED_LINES_LOGGED = 100
 
 
-def _sites(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = read_site_file(spark, args.sites)
-    rejected = rejected_lines(lines)
+def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = discovery.read_site_file(spark, args.sites)
+    rejected = discovery.site_entries(lines).where(~F.col("is_address"))
     if count := rejected.count():
         log.warning("Skipping %d line(s) of the site list that are not HTTP addresses. The first are:", count)
-        for line_no, line in rejected.orderBy("line_no").take(_REJECTED_LINES_LOGGED):
-            log.warning("line %d: %s", line_no, line)
-    return listed_sites(lines)
-
+        for entry in rejected.orderBy("line_no").take(_REJECTED_LINES_LOGGED):
+            log.warning("line %d: %s", entry.line_no, entry.site_url)
+    sites = discovery.listed_sites(lines)
 
-def _captures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.captures_format == "store":
-        return CaptureStore(spark, args.captures).read()
-    return spark.read.load(args.captures, args.captures_format, schemas.CAPTURES)
-
-
-def _harvest_options(args: argparse.Namespace) -> dict:
-    return {"enrich": args.details, "inspect_scripts": args.scripts, "vendor": args.vendor}
-
-
-def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
-    harvest = run_harvest(_sites(spark, args), _captures(spark, args), args.output, **_harvest_options(args))
-    print(f"{harvest.sites.count()} sites processed, {harvest.jobs.count()} unique jobs")
-    print(f"Jobs: {published_folder(spark, f'{args.output}/{JOBS_FOLDER}') or 'none yet'}")
-    print(f"Statistics: {args.output}/{STATS_FOLDER}")
-
+        captures = storage.read_capture_store(spark, args.captures)
+    else:
+        captures = spark.read.format(args.captures_format).schema(CAPTURES).load(args.captures)
 
-def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = ResumableHarvest(spark, f"{args.output}/state")
-    run.start(_sites(spark, args))
-    steps = run.run(_captures(spark, args), args.sites_per_step, args.max_steps, **_harvest_options(args))
-    finished, listed = run.finished_sites().count(), run.sites().count()
-    jobs_root = f"{args.output}/{JOBS_FOLDER}"
-    if finished == listed and (steps or not published_folder(spark, jobs_root)):
-        write_jobs(run.jobs(), jobs_root)
-    print(f"{steps} step(s) taken, {finished} of {listed} sites finished")
+    jobs_dir = f"{args.output}/jobs"
+    options = {"enrich": args.details, "inspect_scripts": args.scripts, "vendor": args.vendor}
+    if args.command == "harvest":
+        jobs = harvest.run_harvest(sites, captures, args.output, **options)
+        print(f"{sites.count()} sites processed, {jobs.count()} unique jobs; statistics: {args.output}/site_stats")
+    else:
+        run = harvest.run_in_steps(
+            sites, captures, f"{args.output}/state", args.sites_per_step, args.max_steps, **options
+        )
+        if not run.sites_left and not finished_versions(spark, jobs_dir) and not run.jobs.isEmpty():
+            run.jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(next_version(spark, jobs_dir))
+        print(f"{run.site_stats.count()} sites finished, {run.sites_left} left")
+    print(f"Jobs: {max(finished_versions(spark, jobs_dir), default='none yet')}")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = CaptureStore(spark, args.store)
-    store.load(args.landed)
-    print(f"{store.read().count()} captures in the store, {store.quarantine().count()} in quarantine")
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    make_job, schema = _STREAMS[args.job]
-    options = {"horizon": args.horizon} if args.horizon else {}
-    job = make_job(stream_files(spark, args.input, schema, args.files_per_batch), args.output, **options)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    storage.load_captures(spark, args.landed, args.store)
+    stored = storage.read_capture_store(spark, args.store)
+    quarantined = storage.read_capture_store(spark, args.store, [storage.QUARANTINE])
+    print(f"{stored.count()} captures in the store, {quarantined.count()} in quarantine")
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    given = {
+        "--output": ("output_dir", args.output),
+        "--horizon": ("horizon", args.horizon),
+        "--every": ("trigger", args.every and {"processingTime": args.every}),
+    }
+    for flag, (parameter, value) in given.items():
+        if value and parameter not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no {flag}")
+
+    result = job(spark, args.data, **{parameter: value for parameter, value in given.values() if value})
+    if args.result:
+        result.write.parquet(args.result)
     else:
         result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("jobglean", description="Harvest jobs from captured career-site responses.")
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run, purpose: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, **options)
-        added.set_defaults(run=run)
-        return added
+    commands = parser.add_subparsers(dest="command", required=True)
 
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
     full_run = argparse.ArgumentParser(add_help=False)
+    full_run.set_defaults(run=_harvest)
     full_run.add_argument("--sites", required=True, help="text file with one site address per line")
     full_run.add_argument("--captures", required=True, help="the captured responses")
     full_run.add_argument("--captures-format", choices=("parquet", "json", "store"), default="parquet")
     full_run.add_argument("--output", required=True, help="folder for jobs and statistics")
     full_run.add_argument("--details", help="enrich jobs from their detail pages", **switch)
     full_run.add_argument("--scripts", help="take endpoint hints from home page scripts", **switch)
-    full_run.add_argument("--vendor", default=DEFAULT_VENDOR, help="word by which scripts name their configuration")
+    full_run.add_argument("--vendor", default=discovery.DEFAULT_VENDOR, help="word that names the scripts' settings")
 
-    command("harvest", _harvest, "Run the full harvest.", parents=[full_run])
-    resume = command("resume", _resume, "Start or continue a full harvest in durable steps.", parents=[full_run])
-    resume.add_argument("--sites-per-step", type=int, default=DEFAULT_SITES_PER_STEP)
+    commands.add_parser("harvest", help="Run the full harvest.", parents=[full_run])
+    resume = commands.add_parser("resume", help="Start or continue a harvest in durable steps.", parents=[full_run])
+    resume.add_argument("--sites-per-step", type=int, default=harvest.SITES_PER_STEP)
     resume.add_argument("--max-steps", type=int, help="stop after this many steps")
 
-    ingest = command("ingest", _ingest, "Load landed JSON Lines captures into a store.")
+    ingest = commands.add_parser("ingest", help="Load landed JSON Lines captures into a store.")
+    ingest.set_defaults(run=_ingest)
     ingest.add_argument("--landed", required=True)
     ingest.add_argument("--store", required=True)
 
-    stream = command("stream", _stream, "Start or continue a streaming job.")
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--input", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--output", required=True, help="folder for the job's checkpoint and output")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
-    stream.add_argument("--horizon", help="forget state after this much fetch time, such as '12 hours'")
-    stream.add_argument("--files-per-batch", type=int)
-
-    query = command(
-        "query",
-        _query,
-        "Run a ready-made query.",
-        epilog="\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items()),
+    run = commands.add_parser(
+        "run",
+        help="Run a batch or streaming job over a folder of tables.",
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    query.add_argument("--data", required=True, help="folder that holds the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
+    run.set_defaults(run=_run)
+    run.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    run.add_argument("--data", required=True, help="folder that holds the input tables")
+    run.add_argument("--output", help="folder in which a job keeps its output or state from call to call")
+    run.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
+    run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    run.add_argument("--horizon", help="let a stream forget state after this much fetch time, such as '12 hours'")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.run is _stream and args.horizon and args.job in _STREAMS_WITHOUT_HORIZON:
-        parser.error(f"{args.job} keeps all its state and takes no --horizon")
+    args = _parser().parse_args(argv)
+    spark = spark or SparkSession.builder.appName("jobglean").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        args.run(spark or build_session(), args)
-    except EmptySiteListError as error:
+        args.run(spark, args)
+    except harvest.EmptySiteListError as error:
         log.error("%s", error)
         return 1
     return 0

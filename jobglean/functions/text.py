@@ -1,47 +1,150 @@
-"""Unicode-aware text helpers. Spark's own ``trim`` only knows the ASCII blank."""
+"""Column expressions for the text that sites send: job identities, HTML and links.
+
+Spark's own ``trim`` only knows the ASCII blank, so text is trimmed with ``btrim`` and ``WHITE_SPACE``.
+"""
+
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobglean.functions.core import ColumnOrName
-
-# The characters with the Unicode White_Space property.
+# The characters with the Unicode White_Space property, and the same as a character class.
 WHITE_SPACE = (
     " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-
+SPACE = r"[\t-\r\x{85}\p{Z}]"
+OUTER_SPACE = f"^{SPACE}+|{SPACE}+$"
 # A run of white space other than a lone blank, which needs no rewriting.
-_UNTIDY_SPACE = r"(?U)\s(?:\s++|(?<! ))"
-
-
-def trim(text: ColumnOrName) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(text, F.lit(""))
+UNTIDY_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 
 
-def is_filled(text: ColumnOrName) -> Column:
-    """True for text that is neither null nor empty; never null."""
-    return or_empty(text) != ""
-
-
-def fold(text: ColumnOrName) -> Column:
+def fold(text: Column | str) -> Column:
     """The form in which titles, locations and sites are compared: trimmed, lower case, null as empty."""
-    return F.lower(trim(or_empty(text)))
-
-
-def collapse_space(text: ColumnOrName) -> Column:
-    """Turn each run of white space into one blank and trim the ends."""
-    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
-
-
-def replace(text: ColumnOrName, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
-
-
-def byte_length(text: ColumnOrName) -> Column:
-    """The UTF-8 size of the text, 0 for null."""
-    return F.octet_length(or_empty(text)).cast("bigint")
+    return F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
+
+
+def dedup_key(title: Column | str, location: Column | str, source_site: Column | str) -> Column:
+    """A job's identity: the SHA-256 of its folded title, location and site.
+
+    Job ids play no part, because sites hand out new ones when they post a job again.
+    """
+    return F.sha2(F.concat_ws("|", fold(title), fold(location), fold(source_site)), 256)
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# HTML
+#
+# The patterns are possessive and accept the end of the text in place of any closing token, so cut-off and malformed
+# pages are read in linear time. They are valid in both Java and Python.
+# ---------------------------------------------------------------------------------------------------------------------
+
+# What follows a tag's name. A ">" inside a quoted attribute value does not end the tag.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!->))*+(?:-->)?)"
+DECLARATION = r"[!?/][^>]*+>?"
+_RAW_TEXT_ELEMENTS = [
+    rf"{name}(?=[\s/>]){ATTRIBUTES}>((?:(?>[^<]+)|<(?!/{name}[\s/>]))*+)(?:</{name}[^>]*+>?)?"
+    for name in ("script", "style")
+]
+# Any piece of markup; group 1 is the content of a script.
+MARKUP = "(?i)<(?:{})".format("|".join([COMMENT, *_RAW_TEXT_ELEMENTS, rf"/?[a-z]{ATTRIBUTES}>?", DECLARATION]))
+
+# Spark searches a map from the front, so the everyday entities, which have low code points, come first.
+_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
+# A few entities also count without their semicolon, even at the start of a longer word.
+_BARE_ENTITY = r"\A(?:{})".format("|".join(sorted((name for name in _ENTITIES if name[-1] != ";"), reverse=True)))
+_ENTITY_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}*+);?|[^&]++"
+# HTML reads the numeric entities 128 to 159 as Windows-1252.
+_WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
+
+
+def decode_entities(text: Column) -> Column:
+    """Decode named and numeric entities once; unknown ones stay as written."""
+    entities = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
+
+    def with_code_point(piece: Column) -> Column:
+        hexadecimal = F.conv(F.regexp_extract(piece, r"[xX]0*(\p{XDigit}{1,7})", 1), 16, 10)
+        digits = F.coalesce(hexadecimal, F.btrim(piece, F.lit("&#;")))
+        return F.struct(piece.alias("text"), F.when(piece.startswith("&#"), digits.try_cast("int")).alias("code"))
+
+    def decode(piece: Column) -> Column:
+        written, code = piece["text"], piece["code"]
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        bare = F.concat(
+            entities[F.regexp_extract(written, _BARE_ENTITY, 0)], F.regexp_replace(written, _BARE_ENTITY, "")
+        )
+        return (
+            F.when(~written.startswith("&") | (written == "&"), written)
+            .when(~written.startswith("&#"), F.coalesce(entities[written], bare, written))
+            .when(code.between(128, 159), F.substring(F.lit(_WINDOWS_1252), code - 127, 1))
+            .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+            .otherwise("\N{REPLACEMENT CHARACTER}")
+        )
+
+    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
+    return F.array_join(F.transform(F.transform(pieces, with_code_point), decode), "")
+
+
+def readable_text(html: Column) -> Column:
+    """The readable text of a description; never null.
+
+    Tags, comments, scripts and styles each become a blank, entities are decoded and white space is
+    collapsed. Text without any angle bracket is not HTML and is only trimmed.
+    """
+    decoded = decode_entities(F.regexp_replace(html, MARKUP, " "))
+    return (
+        F.when(html.isNull(), "")
+        .when(html.contains("<") | html.contains(">"), F.trim(F.regexp_replace(decoded, UNTIDY_SPACE, " ")))
+        .otherwise(F.btrim(html, F.lit(WHITE_SPACE)))
+    )
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# Links
+# ---------------------------------------------------------------------------------------------------------------------
+
+# An address that can be fetched; group 1 is its host.
+HTTP_ADDRESS = r"\Ahttps?://([^/?#]*)"
+SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*"
+_ORIGIN = rf"{SCHEME}://[^/?#]*+"
+
+
+def without_dot_segments(url: Column) -> Column:
+    """The address with ``.`` and ``..`` worked out of its path, by RFC 3986, section 5.2.4."""
+
+    def step(kept: Column, piece: Column) -> Column:
+        return (
+            F.when(piece == "/..", F.regexp_replace(kept, rf"(?s)\A((?:{_ORIGIN})?+.*)/[^/]*\z", "$1"))
+            .when(piece == "/.", kept)
+            .otherwise(F.concat(kept, piece))
+        )
+
+    ends_in_folder = F.regexp_replace(url, rf"\A(?:{_ORIGIN})?+[^?#]*/\.\.?(?=[?#]|\z)", "$0/")
+    pieces = F.regexp_extract_all(ends_in_folder, F.lit(rf"(?s)\A{_ORIGIN}|[?#].*|/?[^/?#]*"), 0)
+    return F.when(url.contains("/."), F.aggregate(pieces, F.lit(""), step)).otherwise(url)
+
+
+def site_folder(site_url: Column) -> Column:
+    """The site's address as a folder: without any query or fragment, and ending in one slash."""
+    base = F.concat(F.rtrim(site_url, F.lit("/")), F.lit("/"))
+    return F.concat(F.regexp_extract(base, rf"\A(?:{_ORIGIN})?+(?:[^?#]*(?=/))?", 0), F.lit("/"))
+
+
+def resolve_link(site_url: Column, link: Column) -> Column:
+    """Make a link absolute by RFC 3986, below the site's own path.
+
+    Career sites often live under a path such as ``/careers`` and mean ``/job/7`` to be inside it, so
+    the link's leading slashes are dropped and the site counts as a folder. HTTP addresses stay as
+    they are.
+    """
+    base = F.concat(F.rtrim(site_url, F.lit("/")), F.lit("/"))
+    relative = F.ltrim(link, F.lit("/"))
+    merged = F.when(relative.rlike(rf"\A{SCHEME}:"), relative).otherwise(F.concat(site_folder(site_url), relative))
+    return (
+        F.when(link.isNull() | link.rlike(HTTP_ADDRESS), link)
+        .when((relative == "") | relative.startswith("#"), F.concat(F.substring_index(base, "#", 1), relative))
+        .when(relative.startswith("?"), F.concat(F.regexp_extract(base, r"\A[^?#]*", 0), relative))
+        .otherwise(without_dot_segments(merged))
+    )

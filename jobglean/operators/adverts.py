@@ -1,103 +1,332 @@
-"""Read detail responses, the full adverts, where they are stored, so that only what is found is shuffled."""
+"""Read the description and the application link from detail responses, the full adverts, in JSON or HTML.
 
-from pyspark.sql import DataFrame
+Responses are read where they are stored, so that only what is found in them is shuffled.
+"""
+
+import html
+import re
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from jobglean.functions import json_values
+from jobglean.functions.text import ATTRIBUTES, COMMENT, DECLARATION, readable_text, resolve_link
+from jobglean.operators.partitioning import spread_small_table
+from jobglean.schemas import CAPTURES
+from jobglean.sources.folders import use_shared_folder
 
-from jobglean.functions import adverts, jsonval
-from jobglean.functions.html import html_to_text, looks_like_html
-from jobglean.functions.selectors import advert_parts, markup_by_rule
-from jobglean.functions.text import or_empty
-from jobglean.functions.urls import resolve
-from jobglean.operators.groups import join_lookup, with_computed
-from jobglean.operators.responses import FETCH_ORDER, answers, succeeded, successful, typed_as_json, without_copies
+# Executors get the two UDFs below with each task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ADDRESS = ("site_url", "url")
 
+def classify_details(captures: DataFrame) -> DataFrame:
+    """The successful detail captures with ``format``, json or html, and ``usable``.
 
-def classify_details(detail_captures: DataFrame) -> DataFrame:
-    """Add ``format``, json or html, and ``usable``. Every HTML answer is usable; empty JSON is not."""
+    Every HTML response is usable; empty JSON is not. ``document`` is the JSON value, null for HTML.
+    """
     document = F.col("document")
-    parsed = F.when(succeeded() & typed_as_json(), jsonval.read_document("body"))
-    return with_computed(detail_captures, "document", parsed).withColumns(
-        {
-            "format": F.when(document.isNull(), "html").otherwise("json"),
-            "usable": succeeded() & (document.isNull() | jsonval.is_truthy(document["value"])),
-            "advert": F.when(jsonval.is_object(document["value"]), document["value"]),
-        }
+    typed_as_json = F.lower("content_type").contains("application/json")
+    return (
+        captures.where((F.col("kind") == "detail") & F.col("status").between(200, 299))
+        .withColumn("document", F.explode_outer(F.when(typed_as_json, json_values.parse_value(F.col("body")))))
+        .withColumn("format", F.when(document.isNull(), "html").otherwise("json"))
+        .withColumn("usable", document.isNull() | json_values.is_truthy(document))
     )
 
 
-def _responses(captures: DataFrame) -> DataFrame:
-    return classify_details(successful(captures, "detail"))
+# ---------------------------------------------------------------------------------------------------------------------
+# Adverts in JSON
+# ---------------------------------------------------------------------------------------------------------------------
+
+# Keys of an advert's description and of its application address, in order of preference.
+DESCRIPTION_KEYS = (
+    "description", "fullDescription", "full_description", "jobDescription", "job_description", "details",
+    "content", "body", "text",
+)
+APPLY_KEYS = (
+    "applyUrl", "apply_url", "applicationUrl", "application_url", "applyLink", "apply_link", "url", "link",
+)
 
 
-def _html_parts(captures: DataFrame) -> DataFrame:
-    pages = _responses(captures).where("format = 'html'")
-    return pages.withColumn("parts", advert_parts("body")).select("capture_id", "site_url", "parts.*")
+def _with_json_fields(details: DataFrame) -> DataFrame:
+    """Add ``json_description``, looked for through any number of "data" wrappers, and the unresolved ``json_link``.
 
+    Both are null unless the ``document`` is an object.
+    """
+    keys, document = (*DESCRIPTION_KEYS, *APPLY_KEYS, "data"), F.col("document")
+
+    def unwrap(level: Column, _: Column) -> Column:
+        is_described = F.exists(F.array(*(level[key] for key in DESCRIPTION_KEYS)), json_values.is_truthy)
+        inner = level["data"]
+        return F.when(inner.startswith("{") & ~is_described, json_values.members_of(inner, keys)).otherwise(level)
 
-def json_fields(captures: DataFrame) -> DataFrame:
-    """``(capture_id, description, is_html, application_url)`` for each detail that is a JSON object."""
-    found = _responses(captures).where("advert IS NOT NULL").withColumns(
-        {"description": adverts.description("advert"), "link": adverts.apply_link("advert")}
+    one_step_per_wrapper = F.regexp_extract_all(document, F.lit(r'data":\{'), 0)
+    return (
+        details.withColumn("advert", F.when(document.startswith("{"), json_values.members_of(document, keys)))
+        .withColumn("unwrapped", F.aggregate(one_step_per_wrapper, F.col("advert"), unwrap))
+        .withColumn("json_description", json_values.first_truthy_text(F.col("unwrapped"), DESCRIPTION_KEYS))
+        .withColumn("json_link", json_values.first_truthy_text(F.col("advert"), APPLY_KEYS))
     )
-    is_html, application_url = looks_like_html("description"), resolve("site_url", "link")
-    return without_copies(
-        found.select("capture_id", "description", is_html.alias("is_html"), application_url.alias("application_url"))
+
+
+def detail_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description and the application address in each detail response that is a JSON object."""
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    description = F.col("json_description")
+    return (
+        classify_details(spread_small_table(captures))
+        .where(F.col("document").startswith("{"))
+        .transform(_with_json_fields)
+        .select(
+            "capture_id",
+            description.alias("description"),
+            (description.contains("<") & description.contains(">")).alias("is_html"),
+            resolve_link(F.col("site_url"), F.col("json_link")).alias("application_url"),
+        )
+        .dropDuplicates(["capture_id"])
     )
 
 
-def html_descriptions(captures: DataFrame) -> DataFrame:
-    """``(capture_id, rule_no, tag, markup, description_text)`` for each HTML detail."""
-    found = without_copies(_html_parts(captures).select("capture_id", "rule_no", "tag", "markup"))
-    return found.withColumn("description_text", F.when(F.isnotnull("markup"), html_to_text("markup")))
+# ---------------------------------------------------------------------------------------------------------------------
+# Adverts in HTML
+#
+# Where an element ends depends on which tags are still open, which no built-in expression can track. Finding the
+# elements is therefore an Arrow UDF, which answers for description and link from one pass over a page's tags.
+# ---------------------------------------------------------------------------------------------------------------------
+
+# Selectors in order of preference, as (element, attribute, pattern of its value); None allows any.
+DESCRIPTION_SELECTORS = (
+    (None, "class", "description"),
+    (None, "class", "detail"),
+    (None, "id", "description"),
+    (None, "id", "detail"),
+    ("article", None, None),
+    (None, "class", r"(?<!\S)content(?!\S)"),
+    ("main", None, None),
+)
+APPLY_SELECTORS = (
+    ("a", "href", "apply"),
+    ("a", "href", "application"),
+    ("a", "class", "apply"),
+    ("a", "id", "apply"),
+    ("button", "onclick", "apply"),
+    (None, "class", r"(?<!\S)apply-button(?!\S)"),
+    (None, "class", r"(?<!\S)apply-btn(?!\S)"),
+    (None, "id", r"\Aapply\Z"),
+)
+
+# Elements that never hold others: the void elements of HTML, and those read together with their raw text.
+_LEAVES = frozenset("area base br col embed hr img input link meta source track wbr script style".split())
+
+_TAG = re.compile(
+    rf"<(?:{COMMENT}"
+    rf"|/(?P<closes>[a-z][^\s/>]*+){ATTRIBUTES}>?"
+    rf"|(?P<opens>(?P<raw>script|style)(?=[\s/>])|[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?P<whole>>)?"
+    r"(?(raw)(?:[^<]++|<(?!/(?P=raw)[\s/>]))*+(?:<[^>]*+>?)?)"
+    rf"|{DECLARATION})",
+    re.IGNORECASE | re.ASCII,
+)
+# Only a tag that holds one of these can match a selector, so the attributes of all others stay unparsed.
+_MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+_ENTITY = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
+
+_ADVERT_PARTS = pa.struct(
+    {
+        "rule_no": pa.int32(),
+        "tag": pa.string(),
+        "markup": pa.string(),
+        "selector_no": pa.int32(),
+        "link": pa.string(),
+    }
+)
+_MARKUP_BY_RULE = pa.map_(pa.int32(), pa.string())
+
+
+def _decode(entity: re.Match) -> str:
+    """Only whole entity names count in an attribute, so ``?a=1&copy=2&region=3`` keeps its parameters."""
+    name = entity[1]
+    return html.unescape(entity[0]) if name is None or name in html.entities.html5 else entity[0]
+
+
+def _attributes(text: str) -> dict[str, str]:
+    found = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(text):
+        value = double_quoted or single_quoted or bare
+        found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
+    return found
+
+
+def _candidates(tags: list[re.Match]) -> list[tuple[re.Match, str, dict[str, str]]]:
+    """The start tags that a selector may match, each with its element's name and attributes."""
+    starts = (tag for tag in tags if tag["whole"] and _MAY_MATCH.search(tag[0].lower()))
+    return [(tag, tag["opens"].lower(), _attributes(tag["attributes"])) for tag in starts]
 
 
-def html_application_urls(captures: DataFrame) -> DataFrame:
-    """``(capture_id, selector_no, application_url)`` for each HTML detail."""
-    application_url = resolve("site_url", "link").alias("application_url")
-    return without_copies(_html_parts(captures).select("capture_id", "selector_no", application_url))
+def _first_matches(candidates: list, selectors: tuple) -> Iterator[tuple[int, re.Match, dict[str, str]]]:
+    """For each selector that matches anything: its number, and its first element's tag and attributes."""
+    for number, (wanted, attribute, pattern) in enumerate(selectors, 1):
+        for tag, name, attributes in candidates:
+            if wanted and wanted != name:
+                continue
+            if attribute is None or (attribute in attributes and re.search(pattern, attributes[attribute])):
+                yield number, tag, attributes
+                break
 
 
-def _usable_answers(responses: DataFrame, *columns: str) -> DataFrame:
-    first = answers(responses.select(*ADDRESS, *FETCH_ORDER, "usable", *columns), ADDRESS)
-    return first.where("usable").drop("usable", "seq")
+def _markup(element: re.Match, tags: list[re.Match]) -> str:
+    """An element as written: through its end tag, or else up to an ancestor's or to the end of the page."""
+    page, open_names, open_counts, depth = element.string, [], defaultdict(int), -1
+    for tag in tags:
+        closes, opens, _, attributes, _ = tag.groups()
+        if opens:
+            name = opens.lower()
+            is_leaf = name in _LEAVES or (attributes.endswith("/") and _SELF_CLOSING.search(attributes))
+            if tag is element:
+                if is_leaf:
+                    return tag[0]
+                depth = len(open_names)
+            if not is_leaf:
+                open_names.append(name)
+                open_counts[name] += 1
+        elif closes and open_counts[name := closes.lower()]:
+            closed = None
+            while closed != name:
+                closed = open_names.pop()
+                open_counts[closed] -= 1
+            if len(open_names) <= depth:
+                return page[element.start() : tag.end() if len(open_names) == depth else tag.start()]
+    return page[element.start() :]
 
 
-def usable_details(captures: DataFrame) -> DataFrame:
-    """``(site_url, url, capture_id, format)`` for each detail address whose answer is usable."""
-    return _usable_answers(_responses(captures), "format")
+def _read_advert(page: str) -> dict:
+    tags = list(_TAG.finditer(page))
+    candidates, parts = _candidates(tags), {}
+    if best := next(_first_matches(candidates, DESCRIPTION_SELECTORS), None):
+        number, tag, _ = best
+        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=_markup(tag, tags))
+    for number, _, attributes in _first_matches(candidates, APPLY_SELECTORS):
+        if link := attributes.get("href") or attributes.get("data-href"):
+            return parts | {"selector_no": number, "link": link}
+    return parts
+
+
+@F.arrow_udf(from_arrow_type(_ADVERT_PARTS))
+def advert_parts(pages: pa.Array) -> pa.Array:
+    """``struct<rule_no, tag, markup, selector_no, link>``; what a page lacks is null.
+
+    ``markup`` is the first element matched by the first description selector that matches any, as
+    written. ``link`` is the unresolved ``href`` or ``data-href`` given by the first apply selector
+    whose first element has one.
+    """
+    return pa.array([_read_advert(page) if page else {} for page in pages.to_pylist()], _ADVERT_PARTS)
+
+
+@F.arrow_udf(from_arrow_type(_MARKUP_BY_RULE))
+def markup_by_rule(pages: pa.Array) -> pa.Array:
+    """A map from the number of each description selector that matches to the markup of its first element."""
+    found = []
+    for page in pages.to_pylist():
+        tags = list(_TAG.finditer(page or ""))
+        matches = _first_matches(_candidates(tags), DESCRIPTION_SELECTORS)
+        found.append({number: _markup(tag, tags) for number, tag, _ in matches})
+    return pa.array(found, _MARKUP_BY_RULE)
+
+
+def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job description cut out of each HTML detail page, as markup and as text, with the rule that found it."""
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    markup = F.col("markup")
+    return (
+        classify_details(spread_small_table(captures))
+        .where(F.col("format") == "html")
+        .withColumn("parts", advert_parts("body"))
+        .select("capture_id", "parts.rule_no", "parts.tag", "parts.markup")
+        .dropDuplicates(["capture_id"])
+        .withColumn("description_text", F.when(markup.isNotNull(), readable_text(markup)))
+    )
+
+
+def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application link on each HTML detail page, with the selector that found it."""
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    application_url = resolve_link(F.col("site_url"), F.col("parts.link"))
+    return (
+        classify_details(spread_small_table(captures))
+        .where(F.col("format") == "html")
+        .withColumn("parts", advert_parts("body"))
+        .select("capture_id", "parts.selector_no", application_url.alias("application_url"))
+        .distinct()
+    )
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# The answer at each detail address
+# ---------------------------------------------------------------------------------------------------------------------
 
 
 def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
-    """``(site_url, url, capture_id, description, application_url)`` for each usable answer of either format.
+    """``(site_url, url, capture_id, description, application_url)`` for each address whose first answer is usable.
 
     With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
     """
     page = F.when(F.col("format") == "html", F.col("body"))
     alternatives = {"markup_by_rule": markup_by_rule(page)} if every_rule else {}
-    contents = (
-        _responses(captures)
+    content = F.struct("usable", "capture_id", "description", "application_url", *alternatives)
+    return (
+        classify_details(captures)
+        .transform(_with_json_fields)
         .withColumns({"parts": advert_parts(page), **alternatives})
-        .withColumns(
-            {
-                "description": F.coalesce("parts.markup", adverts.description("advert")),
-                "link": F.coalesce("parts.link", adverts.apply_link("advert")),
-            }
-        )
-        .withColumn("application_url", resolve("site_url", "link"))
+        .withColumn("description", F.coalesce("parts.markup", "json_description"))
+        .withColumn("link", F.coalesce("parts.link", "json_link"))
+        .withColumn("application_url", resolve_link(F.col("site_url"), F.col("link")))
+        .groupBy("site_url", "url")
+        .agg(F.min_by(content, F.struct("seq", "capture_id")).alias("answer"))
+        .select("site_url", "url", "answer.*")
+        .where(F.col("usable"))
+        .drop("usable")
     )
-    return _usable_answers(contents, "description", "application_url", *alternatives)
 
 
-def placeholder_pages(captures: DataFrame, min_urls: int = 3) -> DataFrame:
-    """Bodies that a site serves at ``min_urls`` or more detail addresses: "not found" pages with status 200."""
-    digest = F.sha2(or_empty("body"), 256).alias("body_sha256")
+def placeholder_detail_pages(spark: SparkSession, data_dir: str, min_urls: int = 3) -> DataFrame:
+    """Bodies that a site serves at ``min_urls`` or more detail addresses: error pages with a success status."""
+    use_shared_folder(spark)
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     bodies = (
-        answers(successful(captures, "detail").select(*ADDRESS, *FETCH_ORDER, digest), ADDRESS)
-        .groupBy("site_url", "body_sha256")
-        .agg(F.count("*").alias("urls"), F.min("capture_id").alias("first_capture_id"))
+        captures.where((F.col("kind") == "detail") & F.col("status").between(200, 299))
+        .withColumn("body_sha256", F.sha2(F.coalesce("body", F.lit("")), 256))
+        .groupBy("site_url", "url")
+        .agg(F.min(F.struct("seq", "capture_id", "body_sha256")).alias("answer"))
+        .groupBy("site_url", "answer.body_sha256")
+        .agg(F.count("*").alias("urls"), F.min("answer.capture_id").alias("first_capture_id"))
+        .checkpoint()
     )
     site_totals = bodies.groupBy("site_url").agg(F.sum("urls").alias("site_urls"))
-    repeated = bodies.where(F.col("urls") >= min_urls)
-    return join_lookup(repeated, site_totals, ["site_url"]).selectExpr(*bodies.columns, "urls / site_urls AS share")
+    # Rebalancing the lookup lets adaptive execution split the bodies of a very large site.
+    return (
+        bodies.where(F.col("urls") >= min_urls)
+        .join(site_totals.hint("rebalance"), "site_url")
+        .select(*bodies.columns, (F.col("urls") / F.col("site_urls")).alias("share"))
+    )
+
+
+PLACEHOLDER_PAGES_SQL = """
+    WITH answers AS (
+        SELECT DISTINCT ON (site_url, url) site_url, capture_id, sha256(coalesce(body, '')) AS body_sha256
+        FROM captures
+        WHERE kind = 'detail' AND status BETWEEN 200 AND 299
+        ORDER BY seq, capture_id
+    )
+    SELECT site_url, body_sha256, count(*) AS urls, min(capture_id) AS first_capture_id,
+           count(*) / sum(count(*)) OVER (PARTITION BY site_url) AS share
+    FROM answers
+    GROUP BY site_url, body_sha256
+    QUALIFY urls >= 3
+"""

@@ -6,215 +6,296 @@ posting needs two lookups: one by link and one by id.
 """
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobglean.functions import fields, jsonval, urls
-from jobglean.functions.core import bind, built_once, literals
-from jobglean.functions.html import html_to_text, looks_like_html
-from jobglean.functions.text import is_filled, trim
-from jobglean.operators.adverts import ADDRESS, advert_contents, classify_details, usable_details
-from jobglean.operators.normalize import extract_fields, parse_postings
-from jobglean.operators.responses import FETCH_ORDER, of_kind, outcomes
+from jobglean.functions import json_values
+from jobglean.functions.text import readable_text, resolve_link, site_folder, without_dot_segments
+from jobglean.operators.adverts import advert_contents, classify_details
+from jobglean.operators.normalization import POSTING_KEYS, field_value
+from jobglean.operators.partitioning import spread_small_table
+from jobglean.schemas import CAPTURES, RAW_POSTINGS
+
+# Keys that lead to a posting's detail page, in order of preference.
+LINK_ID_KEYS = ("id", "jobId", "job_id", "requisitionId", "requisition_id", "positionId")
+LINK_KEYS = ("url", "jobUrl", "job_url", "detailUrl", "detail_url", "link", "href", "applicationUrl")
 
 # Paths below a site at which an advert is found by appending its id, in the order in which they are tried.
-DETAIL_PATHS = (
+DETAIL_PATHS = [
     "job/", "jobs/", "careers/", "position/", "requisition/", "job-detail/", "job-details/", "api/job/",
     "api/jobs/", "services/JobDetail?id=",
-)
+]
 # The paths that are finally tried once more, as API calls that accept only JSON.
-API_PATHS = ("api/job/", "api/jobs/", "services/JobDetail?id=")
+API_PATHS = ["api/job/", "api/jobs/", "services/JobDetail?id="]
 
-LINK_COLUMNS = ("site_url", "link_id", "link_url")
+_DOT_SEGMENT = r"(?:\A|/)\.\.?(?:[/?#]|\z)"
+_UNDER_DETAIL_PATH = r"(?s)\A({})(.*)".format("|".join(map(re.escape, DETAIL_PATHS)))
 
 
-def with_links(postings: DataFrame) -> DataFrame:
-    """Add ``link_id``, ``link`` and the absolute ``link_url`` to parsed postings; null without a site."""
-    has_site = is_filled("site_url")
-    linked = postings.withColumns(
-        {"link_id": F.when(has_site, fields.link_id("posting")), "link": F.when(has_site, fields.link("posting"))}
-    )
-    return linked.withColumn("link_url", urls.resolve("site_url", "link"))
+# ---------------------------------------------------------------------------------------------------------------------
+# Where a posting's detail may be
+# ---------------------------------------------------------------------------------------------------------------------
+
 
+def with_links(postings: DataFrame) -> DataFrame:
+    """Add ``link_id``, ``link`` and the absolute ``link_url`` to rows with a parsed ``posting``.
 
-def posting_links(raw_postings: DataFrame) -> DataFrame:
-    """The rows whose payload is a JSON object, with the columns of ``with_links``."""
-    return with_links(parse_postings(raw_postings, fields.LINK_ID_KEYS + fields.LINK_KEYS))
+    All three are null for a posting without a ``site_url``.
+    """
+    posting, has_site = F.col("posting"), F.col("site_url") != ""
+    link_id = json_values.first_truthy_text(posting, LINK_ID_KEYS)
+    link = F.get(F.filter(json_values.string_contents(posting, LINK_KEYS), lambda text: text != ""), 0)
+    linked = postings.withColumns({"link_id": F.when(has_site, link_id), "link": F.when(has_site, link)})
+    return linked.withColumn("link_url", resolve_link(F.col("site_url"), F.col("link")))
 
 
-@built_once
-def _candidates(paths: tuple[str, ...]) -> Column:
+def _candidate_urls(paths: Sequence[str]) -> Column:
     """A posting's candidate addresses, indexed by candidate number; null where it has no link or no id."""
-    link_id = F.col("link_id")
-    appended = bind(
-        urls.site_folder("site_url"),
-        lambda folder: F.transform(literals(paths), lambda path: F.concat(folder, path, link_id)),
-    )
-    resolved = F.transform(literals(paths), lambda path: urls.resolve("site_url", F.concat(path, link_id)))
-    return F.concat(F.array("link_url"), F.when(urls.has_dot_segments(link_id), resolved).otherwise(appended))
+    folders = F.array_repeat(site_folder(F.col("site_url")), len(paths))
+    by_id = F.zip_with(folders, F.lit(paths), lambda folder, path: F.concat(folder, path, "link_id"))
+    return F.concat(F.array("link_url"), F.transform(by_id, without_dot_segments))
 
 
-def detail_candidates(links: DataFrame) -> DataFrame:
-    """``(posting_id, candidate_no, url, json_only)``: where each posting's detail may be, best first."""
-    candidates = F.posexplode(_candidates(DETAIL_PATHS + API_PATHS)).alias("candidate_no", "url")
+def posting_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and the absolute address by which the detail page of each posting with a site can be found."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        links.select("posting_id", candidates)
-        .where("url IS NOT NULL")
-        .withColumn("json_only", F.col("candidate_no") > len(DETAIL_PATHS))
+        spread_small_table(raw)
+        .where(F.col("site_url") != "")
+        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS)))
+        .transform(with_links)
+        .select("posting_id", "link_id", "link", "link_url")
     )
 
 
-def _lookup(by_id: bool, text: Column, candidate_no: Column) -> Column:
-    return F.struct(F.lit(by_id).alias("by_id"), text.alias("lookup"), candidate_no.cast("int").alias("number"))
+def detail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses at which each posting's detail may be found, in order of preference."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    return (
+        spread_small_table(raw)
+        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS)))
+        .transform(with_links)
+        .select("posting_id", F.posexplode(_candidate_urls(DETAIL_PATHS + API_PATHS)).alias("candidate_no", "url"))
+        .where(F.col("url").isNotNull())
+        .withColumn("json_only", F.col("candidate_no") > len(DETAIL_PATHS))
+    )
 
 
-@built_once
-def _posting_lookups() -> Column:
-    """An id such as ``../7`` cannot be read back from an address, so its candidates are spelled out."""
-    by_link_and_id = F.array(_lookup(False, F.col("link_url"), F.lit(0)), _lookup(True, F.col("link_id"), F.lit(None)))
-    spelled_out = F.transform(_candidates(DETAIL_PATHS), lambda url, number: _lookup(False, url, number))
-    lookups = F.when(urls.has_dot_segments("link_id"), spelled_out).otherwise(by_link_and_id)
-    return F.filter(lookups, lambda entry: entry["lookup"].isNotNull())
+# ---------------------------------------------------------------------------------------------------------------------
+# Matching
+# ---------------------------------------------------------------------------------------------------------------------
 
 
-@built_once
-def _address_lookups() -> Column:
-    """An address is found as itself and, if it lies under a detail path, by the id that follows."""
-    url = F.col("url")
-    under_path = r"(?s)\A({})(.*)".format("|".join(map(re.escape, DETAIL_PATHS)))
-    as_itself = _lookup(False, url, F.lit(None))
+def _candidate_hits(links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Left join postings to those ``addresses`` that are among their candidates, adding ``candidate_no``.
 
-    def lookups(relative: Column) -> Column:
-        path, link_id = (F.regexp_extract(relative, under_path, group) for group in (1, 2))
-        by_id = _lookup(True, link_id, F.array_position(literals(DETAIL_PATHS), path))
-        return F.when(relative.rlike(under_path), F.array(as_itself, by_id)).otherwise(F.array(as_itself))
+    Both sides come straight from this join's shuffles, so adaptive execution splits a link that many postings share.
+    """
 
-    below_site = bind(
-        urls.site_folder("site_url"), lambda folder: F.when(url.startswith(folder), F.substr(url, F.length(folder) + 1))
+    def lookup(by_id: bool, text: Column, candidate_no: Column) -> Column:
+        return F.struct(F.lit(by_id).alias("by_id"), text.alias("lookup"), candidate_no.cast("int").alias("number"))
+
+    # An id such as "../7" cannot be read back from an address, so all its candidates are spelled out.
+    by_link_and_id = F.array(lookup(False, F.col("link_url"), F.lit(0)), lookup(True, F.col("link_id"), F.lit(None)))
+    spelled_out = F.transform(_candidate_urls(DETAIL_PATHS), lambda address, number: lookup(False, address, number))
+    lookups = F.when(F.col("link_id").rlike(_DOT_SEGMENT), spelled_out).otherwise(by_link_and_id)
+    wanted = links.select("*", F.inline_outer(F.filter(lookups, lambda entry: entry["lookup"].isNotNull())))
+
+    # An address is found as itself and, if it lies under a detail path, by the id that follows.
+    url, folder, below_site = F.col("url"), F.col("folder"), F.col("below_site")
+    path, served_id = (F.regexp_extract(below_site, _UNDER_DETAIL_PATH, group) for group in (1, 2))
+    as_itself = lookup(False, url, F.lit(None))
+    by_served_id = lookup(True, served_id, F.array_position(F.lit(DETAIL_PATHS), path))
+    offers = F.when(path != "", F.array(as_itself, by_served_id)).otherwise(F.array(as_itself))
+    offered = (
+        addresses.withColumn("folder", site_folder(F.col("site_url")))
+        .withColumn("folder", without_dot_segments(folder))
+        .withColumn("below_site", F.when(url.startswith(folder), F.substr(url, F.length(folder) + 1)))
+        .select(*addresses.columns, F.inline(offers))
+        .withColumnRenamed("number", "path_no")
     )
-    return bind(below_site, lookups)
 
-
-def _candidate_hits(links: DataFrame, addresses: DataFrame, keep: list[str]) -> DataFrame:
-    """Left join postings to those ``addresses`` that are among their candidates, adding ``candidate_no``."""
-    wanted = links.select(*dict.fromkeys([*keep, "site_url"]), F.inline_outer(_posting_lookups()))
-    offered = addresses.select("*", F.inline(_address_lookups())).withColumnRenamed("number", "path_no")
+    # Descriptions compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
     hits = wanted.join(offered.hint("merge"), ["lookup", "by_id", "site_url"], "left")
-    return hits.withColumn("candidate_no", F.expr("if(url IS NULL, NULL, coalesce(number, path_no))"))
+    return hits.withColumn("candidate_no", F.when(url.isNotNull(), F.coalesce("number", "path_no")))
 
 
-def match_details(links: DataFrame, details: DataFrame, keep: list[str]) -> DataFrame:
+def best_details(links: DataFrame, details: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each posting's columns ``keep``, which must identify it, with its best candidate among ``details``.
 
-    ``details`` has one row per ``site_url`` and ``url``. The winner's columns and its ``candidate_no``
-    are null for a posting without one.
+    ``links`` is from ``with_links``, and ``details`` has one row per ``site_url`` and ``url``. The winner's columns and
+    its ``candidate_no`` are null for a posting without one.
     """
     winner = F.struct("candidate_no", *details.drop("site_url").columns)
     return (
-        _candidate_hits(links, details, keep)
+        _candidate_hits(links, details)
         .groupBy(*keep)
         .agg(F.min_by(winner, "candidate_no").alias("winner"))
         .select(*keep, "winner.*")
     )
 
 
-@built_once
-def _enriched_payload() -> Column:
-    found = F.struct(
-        F.col("description").alias("full_description"),
-        looks_like_html("description").alias("description_html"),
-        "application_url",
-    )
-    return jsonval.with_members("payload", found)
-
-
-def enrich_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each posting with the description and application address from its detail, also merged into its JSON.
-
-    A posting whose detail is missing or gives nothing stays as it is.
-    """
-    matches = match_details(posting_links(raw_postings), advert_contents(captures), ["posting_id"])
-    return matches.join(raw_postings.select("posting_id", "payload").hint("merge"), "posting_id").select(
-        "posting_id",
-        "capture_id",
-        F.when(F.isnotnull("description"), html_to_text("description")).alias("description_text"),
-        looks_like_html("description").alias("is_html"),
-        "application_url",
-        _enriched_payload().alias("job_json"),
+def _match_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
+    """Each posting and its site, with its first candidate address whose answer is usable."""
+    posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
+    links = with_links(raw_postings.withColumn("posting", posting))
+    usable_answers = (
+        classify_details(captures)
+        .groupBy("site_url", "url")
+        .agg(F.min(F.struct("seq", "capture_id", "format", "usable")).alias("answer"))
+        .where(F.col("answer.usable"))
+        .select("site_url", "url", "answer.capture_id", "answer.format")
     )
+    return best_details(links, usable_answers, ["posting_id", "site_url"])
 
 
-def enrich_drafts(drafts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Let what a job's detail says take precedence over what its list entry said.
+def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's first candidate address that gave a usable response; null if none did."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    matches = _match_postings(spread_small_table(raw), spread_small_table(captures))
+    return matches.select("posting_id", "candidate_no", "url", "capture_id", "format")
 
-    ``drafts`` has one row per ``dedup_key`` and is read twice; ``contents`` is from ``advert_contents``.
-    """
-    found = match_details(drafts, contents, ["dedup_key"])
-    return drafts.join(found.hint("merge"), "dedup_key").withColumns(
-        {
-            "description_html": F.coalesce(trim("description"), "description_html"),
-            "apply_url": F.coalesce(trim("application_url"), "apply_url"),
-        }
-    )
 
-
-def enrichment_gain(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per site, how many descriptions and application addresses its detail pages add or change."""
-    postings = with_links(extract_fields(parse_postings(raw_postings.where(is_filled("site_url")))))
-    postings = postings.withColumn("described", html_to_text("description_html") != "")
-    details = advert_contents(captures).withColumn("describes", html_to_text("description") != "").drop("description")
+def detail_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how often each candidate address won, ranked so that a later crawl can try the best first."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    # A site has at most eleven rows in this window.
+    site = Window.partitionBy("site_url")
     return (
-        match_details(postings, details, ["posting_id", "site_url", "described", "apply_url"])
-        .groupBy("site_url")
-        .agg(
-            F.count("*").alias("postings"),
-            F.count("capture_id").alias("matched"),
-            F.expr("count_if(describes AND NOT described) AS descriptions_gained"),
-            F.expr("count_if(coalesce(apply_url, '') = '' AND application_url IS NOT NULL) AS apply_urls_gained"),
-            F.expr("count_if(apply_url != '' AND apply_url != application_url) AS apply_urls_changed"),
-        )
+        _match_postings(spread_small_table(raw), spread_small_table(captures))
+        .where(F.col("candidate_no").isNotNull())
+        .groupBy("site_url", "candidate_no")
+        .agg(F.count("*").alias("wins"))
+        .withColumn("share", F.col("wins") / F.sum("wins").over(site))
+        .withColumn("preference", F.row_number().over(site.orderBy(F.desc("wins"), "candidate_no")))
     )
 
 
 def awaited_details(links: DataFrame, captures: DataFrame, key: str) -> DataFrame:
     """``(key, site_url, url)``: the best untried candidate of each posting that has no usable detail."""
-    attempts = classify_details(of_kind(captures, "detail")).select(*ADDRESS, *FETCH_ORDER, "status", "usable")
-    tried = outcomes(attempts, ADDRESS).select(*ADDRESS, "usable")
-    posting = [key, *LINK_COLUMNS]
+    failed = captures.where((F.col("kind") == "detail") & ~F.col("status").between(200, 299).eqNullSafe(True))
+    tried = (
+        classify_details(captures)
+        .select("site_url", "url", F.struct("seq", "capture_id", "usable").alias("response"))
+        .unionByName(failed.select("site_url", "url"), allowMissingColumns=True)
+        .groupBy("site_url", "url")
+        .agg(F.min("response")["usable"].alias("usable"))
+    )
     untried = F.filter(
-        _candidates(DETAIL_PATHS), lambda url, number: url.isNotNull() & (F.bit_get("tried_bits", number) == 0)
+        _candidate_urls(DETAIL_PATHS), lambda url, number: url.isNotNull() & ~F.array_contains("tried_numbers", number)
     )
     return (
-        _candidate_hits(links, tried, posting)
-        .groupBy(*posting)
-        .agg(F.bool_or("usable").alias("matched"), F.expr("coalesce(bit_or(1 << candidate_no), 0) AS tried_bits"))
-        .where("matched IS NOT TRUE")
+        _candidate_hits(links, tried)
+        .groupBy(key, "site_url", "link_id", "link_url")
+        .agg(F.count_if("usable").alias("usable_answers"), F.collect_set("candidate_no").alias("tried_numbers"))
+        .where(F.col("usable_answers") == 0)
         .select(key, "site_url", F.explode(F.slice(untried, 1, 1)).alias("url"))
     )
 
 
-def detail_frontier(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """The addresses to fetch next, each once, with the postings that wait for it."""
+def detail_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail addresses to fetch next, each once, with the postings that wait for it."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
+    links = with_links(spread_small_table(raw).withColumn("posting", posting))
     return (
-        awaited_details(links, captures, "posting_id")
-        .groupBy(*ADDRESS)
+        awaited_details(links, spread_small_table(captures), "posting_id")
+        .groupBy("site_url", "url")
         .agg(F.count("*").alias("postings"), F.min("posting_id").alias("first_posting_id"))
     )
 
 
-def pattern_yield(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per site, how often each candidate won, ranked so that a later crawl can try the best first."""
-    site = Window.partitionBy("site_url")
+# ---------------------------------------------------------------------------------------------------------------------
+# Enrichment
+# ---------------------------------------------------------------------------------------------------------------------
+
+_BETWEEN_BRACES = r"(?s)\{\s*+(.*)}"
+_ESCAPED_ASCII = r"\\u00[2-7]"
+
+
+def _merged_json(payload: Column, additions: Column, added_keys: Column) -> Column:
+    """The text of one JSON object with the members of another set in it.
+
+    Most payloads have none of the added keys. They are extended as text, and only the rest is parsed and rebuilt.
+    """
+
+    def spelled(entry: Column) -> Column:
+        quoted_key = F.btrim(F.to_json(F.array(entry["key"])), F.lit("[]"))
+        return F.concat_ws(":", quoted_key, json_values.as_json(entry["value"]))
+
+    members = F.map_entries(F.get(json_values.parse_object(payload), 0))
+    others = F.filter(members, lambda entry: ~F.array_contains(added_keys, entry["key"]))
+    rebuilt = F.array_join(F.transform(others, spelled), ",")
+    names_a_key = F.exists(added_keys, lambda key: payload.contains(F.concat(key, F.lit('"'))))
+    as_written = F.regexp_extract(payload, _BETWEEN_BRACES, 1)
+    kept = F.when(names_a_key | payload.rlike(_ESCAPED_ASCII), rebuilt).otherwise(as_written)
+
+    parts = F.array_remove(F.array(kept, F.regexp_extract(additions, _BETWEEN_BRACES, 1)), "")
+    return F.when(additions == "{}", payload).otherwise(F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}")))
+
+
+def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting with the description and application address from its detail, also merged into its JSON.
+
+    A posting whose detail is missing or gives nothing stays as it is. Only links take part in the matching; the
+    payloads join the result afterwards.
+    """
+    raw = spread_small_table(spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+
+    posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
+    matches = best_details(with_links(raw.withColumn("posting", posting)), advert_contents(captures), ["posting_id"])
+
+    description = F.col("description")
+    is_html = description.contains("<") & description.contains(">")
+    found = F.struct(description.alias("full_description"), is_html.alias("description_html"), "application_url")
     return (
-        match_details(links, usable_details(captures).select(*ADDRESS), ["posting_id", "site_url"])
-        .where("candidate_no IS NOT NULL")
-        .groupBy("site_url", "candidate_no")
-        .agg(F.count("*").alias("wins"))
-        .withColumns(
-            {
-                "share": F.col("wins") / F.sum("wins").over(site),
-                "preference": F.row_number().over(site.orderBy(F.desc("wins"), "candidate_no")),
-            }
+        matches.join(raw.select("posting_id", "payload").hint("merge"), "posting_id")
+        .withColumn("additions", F.to_json(found, {"ignoreNullFields": "true"}))
+        .withColumn("added_keys", F.json_object_keys("additions"))
+        .select(
+            "posting_id",
+            "capture_id",
+            F.when(description.isNotNull(), readable_text(description)).alias("description_text"),
+            is_html.alias("is_html"),
+            "application_url",
+            _merged_json(F.col("payload"), F.col("additions"), F.col("added_keys")).alias("job_json"),
+        )
+    )
+
+
+def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, what its detail pages add or change, to decide where they are worth their requests."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    postings = (
+        spread_small_table(raw)
+        .where(F.col("site_url") != "")
+        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS + LINK_KEYS)))
+        .withColumn("listed_url", F.coalesce(field_value(F.col("posting"), "apply_url"), F.lit("")))
+        .withColumn("listed_description", field_value(F.col("posting"), "description_html"))
+        .withColumn("was_described", readable_text(F.col("listed_description")) != "")
+        .transform(with_links)
+    )
+    details = (
+        advert_contents(spread_small_table(captures))
+        .withColumn("describes", readable_text(F.col("description")) != "")
+        .drop("description")
+    )
+    listed_url, found_url = F.col("listed_url"), F.col("application_url")
+    return (
+        best_details(postings, details, ["posting_id", "site_url", "was_described", "listed_url"])
+        .groupBy("site_url")
+        .agg(
+            F.count("*").alias("postings"),
+            F.count("capture_id").alias("matched"),
+            F.count_if(F.col("describes") & ~F.col("was_described")).alias("descriptions_gained"),
+            F.count_if((listed_url == "") & found_url.isNotNull()).alias("apply_urls_gained"),
+            F.count_if((listed_url != "") & (listed_url != found_url)).alias("apply_urls_changed"),
         )
     )

@@ -1,84 +1,114 @@
-"""How saved jobs change from run to run. The input is the job archive, one row per job and run.
+"""Analyses of the job archive, which has one row per job and run: how jobs change, and which rows are one vacancy.
 
-Rows are reduced to one per run (or week) before any window, so no window partition is larger than the
-calendar, however large a site is.
+Rows are reduced to one per run (or week) before any window, so no window partition is larger than the calendar,
+however large a site is. Most jobs are followed by a DuckDB statement of what they return, against which they are
+tested.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobglean.functions.text import fold, is_filled
-from jobglean.operators.dedup import with_dedup_key
-from jobglean.operators.groups import first_per_key, join_lookup
+from jobglean.functions.text import HTTP_ADDRESS, OUTER_SPACE, dedup_key, fold
+from jobglean.schemas import JOB_ARCHIVE
+from jobglean.sources.folders import use_shared_folder
 
-_SITE_RUN = ("source_site", "run_date")
-_SITE_JOB = ("dedup_key", "source_site")
+KEYED_ARCHIVE_SQL = f"""
+    SELECT *,
+           lower(regexp_replace(coalesce(title, ''), '{OUTER_SPACE}', '', 'g')) AS folded_title,
+           lower(regexp_replace(coalesce(location, ''), '{OUTER_SPACE}', '', 'g')) AS folded_location,
+           lower(regexp_replace(source_site, '{OUTER_SPACE}', '', 'g')) AS folded_site,
+           sha256(folded_title || '|' || folded_location || '|' || folded_site) AS dedup_key
+    FROM job_archive
+"""
 
 
-def _fingerprint(*columns: str) -> Column:
-    """Stands in for the values in comparisons, so that descriptions need not be shuffled."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("fingerprint")
+# ---------------------------------------------------------------------------------------------------------------------
+# How jobs change from run to run
+# ---------------------------------------------------------------------------------------------------------------------
 
 
-def _site_runs(archive: DataFrame) -> DataFrame:
-    """The runs that saw each site, with ``previous_run`` and ``next_run``."""
-    in_order = Window.partitionBy("source_site").orderBy("run_date")
-    neighbours = {"previous_run": F.lag("run_date").over(in_order), "next_run": F.lead("run_date").over(in_order)}
-    return archive.select(*_SITE_RUN).distinct().withColumns(neighbours)
+def job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs added, removed or changed between consecutive runs that saw their site."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    runs_of_site = Window.partitionBy("source_site").orderBy("run_date")
+    site_runs = (
+        archive.select("source_site", "run_date")
+        .distinct()
+        .withColumn("previous_run", F.lag("run_date").over(runs_of_site))
+        .withColumn("next_run", F.lead("run_date").over(runs_of_site))
+    )
 
+    # A digest stands in for the compared values, so that descriptions need not be shuffled.
+    content = F.unhex(F.sha2(F.to_json(F.struct("job_id", "apply_url", "description_html", "date_posted")), 256))
+    runs_of_job = Window.partitionBy("dedup_key", "source_site").orderBy("run_date")
+    sightings = (
+        archive.withColumns({"dedup_key": dedup_key("title", "location", "source_site"), "content": content})
+        .groupBy("dedup_key", "source_site", "run_date")
+        .agg(F.min_by("content", "archive_id").alias("content"))
+        .withColumn("seen_before", F.lag("run_date").over(runs_of_job))
+        .withColumn("seen_next", F.lead("run_date").over(runs_of_job))
+        .withColumn("content_before", F.lag("content").over(runs_of_job))
+    )
 
-def job_changes(archive: DataFrame) -> DataFrame:
-    """The jobs added, removed or changed between consecutive runs that saw their site."""
-    content = _fingerprint("job_id", "apply_url", "description_html", "date_posted")
-    rows = with_dedup_key(archive).select(*_SITE_JOB, "run_date", "archive_id", content)
-    sightings = first_per_key(rows, [*_SITE_JOB, "run_date"], ["archive_id"])
-    in_order = Window.partitionBy(*_SITE_JOB).orderBy("run_date")
     # Each sighting tells how the job arrived in its own run and whether it is gone in the site's next.
-    events = """stack(2,
-        run_date, previous_run, CASE WHEN seen_before IS DISTINCT FROM previous_run THEN 'added'
-                                     WHEN fingerprint != fingerprint_before THEN 'changed' END,
-        next_run, run_date, if(seen_next IS DISTINCT FROM next_run, 'removed', NULL)
-    ) AS (run_date, previous_run, change)"""
+    is_new = ~F.col("seen_before").eqNullSafe(F.col("previous_run"))
+    is_edited = F.col("content") != F.col("content_before")
+    is_gone = ~F.col("seen_next").eqNullSafe(F.col("next_run"))
+    arrival = F.struct("run_date", "previous_run", F.when(is_new, "added").when(is_edited, "changed").alias("change"))
+    departure = F.struct(
+        F.col("next_run").alias("run_date"),
+        F.col("run_date").alias("previous_run"),
+        F.when(is_gone, "removed").alias("change"),
+    )
     return (
-        join_lookup(sightings, _site_runs(archive), _SITE_RUN)
-        .withColumns(
-            {
-                "seen_before": F.lag("run_date").over(in_order),
-                "seen_next": F.lead("run_date").over(in_order),
-                "fingerprint_before": F.lag("fingerprint").over(in_order),
-            }
-        )
-        .selectExpr(*_SITE_JOB, events)
+        sightings.join(site_runs, ["source_site", "run_date"])
+        .select("source_site", "dedup_key", F.inline(F.array(arrival, departure)))
         .dropna(subset=["run_date", "previous_run", "change"])
         .select("source_site", "run_date", "dedup_key", "previous_run", "change")
     )
 
 
-def job_versions(archive: DataFrame) -> DataFrame:
+JOB_CHANGES_SQL = f"""
+    WITH jobs AS (
+        SELECT DISTINCT ON (source_site, run_date, dedup_key) * FROM ({KEYED_ARCHIVE_SQL}) ORDER BY archive_id
+    ), steps AS (
+        SELECT source_site, run_date, lag(run_date) OVER (PARTITION BY source_site ORDER BY run_date) AS previous_run
+        FROM (SELECT DISTINCT source_site, run_date FROM job_archive)
+        QUALIFY previous_run IS NOT NULL
+    )
+    SELECT steps.source_site, steps.run_date, dedup_key, previous_run,
+           CASE WHEN min(jobs.run_date) > previous_run THEN 'added'
+                WHEN max(jobs.run_date) = previous_run THEN 'removed'
+                WHEN count(DISTINCT (job_id, apply_url, description_html, date_posted)) = 2 THEN 'changed'
+           END AS change
+    FROM steps JOIN jobs ON jobs.source_site = steps.source_site AND jobs.run_date IN (steps.run_date, previous_run)
+    GROUP BY steps.source_site, steps.run_date, dedup_key, previous_run
+    HAVING change IS NOT NULL
+"""
+
+
+def job_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each site's job ids, with the dates between which each was current."""
-    job = ["job_id", "source_site"]
-    content = _fingerprint("title", "location", "apply_url", "description_html", "date_posted")
-    rows = archive.where(is_filled("job_id")).select(*job, "run_date", "archive_id", "title", "location", content)
-    in_order = Window.partitionBy(*job).orderBy("run_date")
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    compared = F.struct("title", "location", "apply_url", "description_html", "date_posted")
+    in_order = Window.partitionBy("job_id", "source_site").orderBy("run_date")
     all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_edit = ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint").over(in_order))
     return (
-        first_per_key(rows, [*job, "run_date"], ["archive_id"])
-        .withColumns(
-            {
-                "starts_version": is_edit,
-                "seen_before": F.lag("run_date").over(in_order),
-                "seen_last": F.max("run_date").over(all_runs),
-            }
-        )
-        .where("starts_version")
+        archive.where(F.col("job_id") != "")
+        .withColumn("content", F.unhex(F.sha2(F.to_json(compared), 256)))
+        .groupBy("job_id", "source_site", "run_date")
+        .agg(F.min(F.struct("archive_id", "title", "location", "content")).alias("row"))
+        .withColumn("starts_version", ~F.col("row.content").eqNullSafe(F.lag("row.content").over(in_order)))
+        .withColumn("seen_before", F.lag("run_date").over(in_order))
+        .withColumn("seen_last", F.max("run_date").over(all_runs))
+        .where(F.col("starts_version"))
         .select(
             "source_site",
             "job_id",
             F.row_number().over(in_order).alias("version_no"),
-            "archive_id",
-            "title",
-            "location",
+            "row.archive_id",
+            "row.title",
+            "row.location",
             F.col("run_date").alias("valid_from"),
             F.coalesce(F.lead("seen_before").over(in_order), "seen_last").alias("last_seen"),
             F.lead("run_date").over(in_order).alias("valid_to"),
@@ -86,27 +116,78 @@ def job_versions(archive: DataFrame) -> DataFrame:
     )
 
 
-def open_spells(archive: DataFrame) -> DataFrame:
-    """The unbroken stretches of its site's runs in which each job was listed."""
-    sightings = with_dedup_key(archive).select(*_SITE_JOB, "run_date").distinct()
-    in_order = Window.partitionBy(*_SITE_JOB).orderBy("run_date")
-    continues = F.coalesce(F.lag("run_date").over(in_order) == F.col("previous_run"), F.lit(False))
+JOB_VERSIONS_SQL = """
+    WITH jobs AS (
+        SELECT DISTINCT ON (source_site, job_id, run_date) *,
+               (title, location, apply_url, description_html, date_posted) AS content
+        FROM job_archive
+        WHERE job_id <> ''
+        ORDER BY archive_id
+    ), edits AS (
+        SELECT *,
+               content IS DISTINCT FROM lag(content) OVER (PARTITION BY source_site, job_id ORDER BY run_date) AS edited
+        FROM jobs
+    ), numbered AS (
+        SELECT *, (sum(edited::INT) OVER (PARTITION BY source_site, job_id ORDER BY run_date))::INT AS version_no
+        FROM edits
+    )
+    SELECT source_site, job_id, version_no, first(archive_id ORDER BY run_date) AS archive_id,
+           first(title ORDER BY run_date) AS title, first(location ORDER BY run_date) AS location,
+           min(run_date) AS valid_from, max(run_date) AS last_seen,
+           lead(min(run_date)) OVER (PARTITION BY source_site, job_id ORDER BY version_no) AS valid_to
+    FROM numbered
+    GROUP BY source_site, job_id, version_no
+"""
+
+
+def job_open_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long jobs stay listed and when they return: the unbroken stretches of a site's runs that hold each job."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    newest_first = Window.partitionBy("source_site").orderBy(F.desc("run_date"))
+    site_runs = archive.select("source_site", "run_date").distinct().withColumn("age", F.rank().over(newest_first))
+
+    # Within a spell the site's runs get younger just as fast as the job's sightings add up.
+    job = Window.partitionBy("dedup_key", "source_site")
     return (
-        join_lookup(sightings, _site_runs(archive), _SITE_RUN)
-        .withColumn("starts_spell", ~continues)
-        .withColumn("spell_no", F.count_if("starts_spell").over(in_order).cast("int"))
-        .groupBy("source_site", "dedup_key", "spell_no")
+        archive.select(dedup_key("title", "location", "source_site").alias("dedup_key"), "source_site", "run_date")
+        .distinct()
+        .join(site_runs, ["source_site", "run_date"])
+        .withColumn("spell", F.col("age") + F.row_number().over(job.orderBy("run_date")))
+        .groupBy("dedup_key", "source_site", "spell")
         .agg(
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
             F.count("*").alias("runs"),
-            F.bool_or(F.isnull("next_run")).alias("still_open"),
+            (F.min("age") == 1).alias("still_open"),
         )
+        .withColumn("spell_no", F.row_number().over(job.orderBy("first_run")))
+        .select("source_site", "dedup_key", "spell_no", "first_run", "last_run", "runs", "still_open")
     )
 
 
-def weekly_new_jobs(archive: DataFrame) -> DataFrame:
+OPEN_SPELLS_SQL = f"""
+    WITH sightings AS (
+        SELECT DISTINCT source_site, dedup_key, run_date,
+               dense_rank() OVER (PARTITION BY source_site ORDER BY run_date DESC) AS age
+        FROM ({KEYED_ARCHIVE_SQL})
+    ), steps AS (
+        SELECT *, lag(age) OVER (PARTITION BY source_site, dedup_key ORDER BY run_date) - age AS runs_passed
+        FROM sightings
+    ), spells AS (
+        SELECT *, count(*) FILTER (runs_passed IS DISTINCT FROM 1)
+                      OVER (PARTITION BY source_site, dedup_key ORDER BY run_date) AS spell_no
+        FROM steps
+    )
+    SELECT source_site, dedup_key, spell_no::INT AS spell_no, min(run_date) AS first_run, max(run_date) AS last_run,
+           count(*) AS runs, min(age) = 1 AS still_open
+    FROM spells
+    GROUP BY source_site, dedup_key, spell_no
+"""
+
+
+def weekly_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and week, the jobs first posted (or, lacking a date, first seen) then, with a running total."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
     so_far = Window.partitionBy("source_site").orderBy("week_start")
     return (
         archive.groupBy("source_site", fold("title").alias("title"), fold("location").alias("location"))
@@ -115,3 +196,169 @@ def weekly_new_jobs(archive: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_jobs"))
         .withColumn("total_jobs", F.sum("new_jobs").over(so_far))
     )
+
+
+WEEKLY_NEW_JOBS_SQL = f"""
+    WITH jobs AS (
+        SELECT source_site, date_trunc('week', coalesce(min(date_posted), min(run_date)))::DATE AS week_start
+        FROM ({KEYED_ARCHIVE_SQL})
+        GROUP BY source_site, folded_title, folded_location
+    )
+    SELECT source_site, week_start, count(*) AS new_jobs,
+           (sum(count(*)) OVER (PARTITION BY source_site ORDER BY week_start))::BIGINT AS total_jobs
+    FROM jobs
+    GROUP BY source_site, week_start
+"""
+
+
+def top_titles_by_location(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+    """The titles with the most distinct jobs in each location.
+
+    Spark applies the limit within every task before the last shuffle, so a large location is no burden.
+    """
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    ranking = Window.partitionBy("location").orderBy(F.desc("jobs"), "title")
+    return (
+        archive.withColumns({"title": fold("title"), "location": fold("location")})
+        .where((F.col("title") != "") & (F.col("location") != ""))
+        .groupBy("location", "title")
+        .agg(F.count_distinct("source_site", F.coalesce("job_id", F.lit(""))).alias("jobs"))
+        .select("location", F.row_number().over(ranking).alias("place"), "title", "jobs")
+        .where(F.col("place") <= places)
+    )
+
+
+TOP_TITLES_SQL = f"""
+    WITH counted AS (
+        SELECT folded_location AS location, folded_title AS title,
+               count(DISTINCT (source_site, coalesce(job_id, ''))) AS jobs
+        FROM ({KEYED_ARCHIVE_SQL})
+        WHERE folded_title <> '' AND folded_location <> ''
+        GROUP BY folded_location, folded_title
+    )
+    SELECT location, (row_number() OVER (PARTITION BY location ORDER BY jobs DESC, title))::INT AS place, title, jobs
+    FROM counted
+    QUALIFY place <= 5
+"""
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# Where the deduplication key merges too much or too little
+# ---------------------------------------------------------------------------------------------------------------------
+
+
+def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys under which one run saw several job ids, so that deduplication drops distinct postings."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    return (
+        archive.where(F.col("job_id") != "")
+        .groupBy("run_date", dedup_key("title", "location", "source_site").alias("dedup_key"))
+        .agg(
+            F.count_distinct("job_id").alias("job_ids"),
+            F.count("*").alias("postings"),
+            F.min_by("job_id", "archive_id").alias("kept_job_id"),
+            F.min_by(fold("title") == "", "archive_id").alias("untitled"),
+        )
+        .where(F.col("job_ids") > 1)
+    )
+
+
+KEY_COLLISIONS_SQL = f"""
+    SELECT run_date, dedup_key, count(DISTINCT job_id) AS job_ids, count(*) AS postings,
+           arg_min(job_id, archive_id) AS kept_job_id, arg_min(folded_title = '', archive_id) AS untitled
+    FROM ({KEYED_ARCHIVE_SQL})
+    WHERE job_id <> ''
+    GROUP BY run_date, dedup_key
+    HAVING job_ids > 1
+"""
+
+
+def cross_site_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and locations that one run saw on several sites, which the per-site key keeps apart."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    return (
+        archive.withColumns({"title": fold("title"), "location": fold("location")})
+        .where((F.col("title") != "") & (F.col("location") != ""))
+        .groupBy("run_date", "title", "location")
+        .agg(
+            F.count_distinct(fold("source_site")).alias("sites"),
+            F.count("*").alias("postings"),
+            F.min("archive_id").alias("first_archive_id"),
+        )
+        .where(F.col("sites") > 1)
+    )
+
+
+CROSS_SITE_DUPLICATES_SQL = f"""
+    SELECT run_date, folded_title AS title, folded_location AS location, count(DISTINCT folded_site) AS sites,
+           count(*) AS postings, min(archive_id) AS first_archive_id
+    FROM ({KEYED_ARCHIVE_SQL})
+    WHERE folded_title <> '' AND folded_location <> ''
+    GROUP BY run_date, folded_title, folded_location
+    HAVING sites > 1
+"""
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node that is not the smallest of its component, which names it.
+
+    ``edges`` is ``(high, low)`` with ``high > low``. This is the alternating star contraction of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which never gathers a component. The lookups are rebalanced
+    so that adaptive execution can split the edges of a hub.
+    """
+    use_shared_folder(edges.sparkSession)
+    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    while True:
+        edges = edges.distinct().checkpoint()
+
+        # The edges form stars once no node has both a smaller neighbour and any other.
+        unsettled = (
+            edges.select(F.posexplode(F.array(low, high)).alias("is_high", "node"))
+            .groupBy("node")
+            .agg(F.sum("is_high").alias("smaller_neighbours"), F.count("*").alias("neighbours"))
+            .where((F.col("smaller_neighbours") > 0) & (F.col("neighbours") > 1))
+        )
+        if unsettled.isEmpty():
+            return edges.select(high.alias("node"), low.alias("component"))
+
+        # Large star: link each node's larger neighbours to its smallest neighbour.
+        smallest = edges.groupBy(high.alias("low")).agg(F.min(low).alias("lowest")).hint("rebalance")
+        edges = edges.join(smallest, "low", "left").select(high, F.coalesce(lowest, low).alias("low"))
+
+        # Small star: link each node and its smaller neighbours to the smallest of them.
+        smallest = edges.groupBy(high).agg(F.min(low).alias("lowest")).hint("rebalance")
+        relinked = F.when(low == lowest, high).otherwise(low)
+        edges = edges.join(smallest, "high").select(relinked.alias("high"), lowest.alias("low"))
+
+
+def job_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cluster per vacancy, traced through retitling, new ids and sister sites.
+
+    Rows belong together if they share an identity, directly or through other rows: title, location and site; site and
+    job id; or an absolute application address. Each row is linked to the first row of each of its identities rather
+    than to all of them, so the graph has at most three edges per row.
+    """
+    use_shared_folder(spark)
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    identities = (
+        F.when(fold("title") != "", F.array(fold("title"), fold("location"), fold("source_site"))),
+        F.when(F.col("job_id") != "", F.array("source_site", "job_id")),
+        F.when(F.col("apply_url").rlike(HTTP_ADDRESS), F.array("apply_url")),
+    )
+    digests = F.array(*(F.unhex(F.sha2(F.to_json(parts), 256)) for parts in identities))
+    claims = archive.select("archive_id", F.explode(digests).alias("identity")).dropna().checkpoint()
+    founders = claims.groupBy("identity").agg(F.min("archive_id").alias("low"))
+    edges = (
+        claims.join(founders.hint("rebalance"), "identity")
+        .where(F.col("archive_id") > F.col("low"))
+        .select(F.col("archive_id").alias("high"), "low")
+    )
+
+    followers = connected_components(edges).toDF("archive_id", "cluster_id")
+    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    return (
+        archive.join(followers, "archive_id", "left")
+        .select("archive_id", F.coalesce("cluster_id", "archive_id").alias("cluster_id"))
+        .join(sizes.hint("rebalance"), "cluster_id", "left")
+        .select("archive_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
+    )

@@ -1,32 +1,39 @@
 """The full run: from a site list and captured responses to unique, normalized jobs and per-site statistics.
 
-All sites are handled in the same Spark jobs. Details and text cleaning change nothing about a job's
-identity, so duplicates are removed first and only the survivors pay for them.
+All sites are handled in the same Spark jobs: detect each site's endpoint, walk its list, keep the first posting of
+each job, add what its detail page says and clean it. Details and cleaning change nothing about a job's identity, so
+duplicates are removed first and only the survivors pay for them.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobglean.functions.scripts import DEFAULT_VENDOR
+from jobglean.functions import json_values
+from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
 from jobglean.operators.adverts import advert_contents
-from jobglean.operators.dedup import deduplicate
-from jobglean.operators.endpoints import detect_endpoints, probe_plan, probe_trials
-from jobglean.operators.enrichment import LINK_COLUMNS, enrich_drafts, with_links
-from jobglean.operators.groups import join_lookup
-from jobglean.operators.hints import site_hints
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, parse_items
-from jobglean.operators.pages import page_items
-from jobglean.operators.pagination import walk_endpoints
-from jobglean.schemas import JOB_FIELDS, NO_ENDPOINT
-from jobglean.sources.jobs_json import write_jobs
-from jobglean.sources.stats_csv import append_stats, with_logged_at
-from jobglean.sources.workspace import materialize
-
-JOBS_FOLDER = "jobs"
-STATS_FOLDER = "site_stats"
+from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, listed_sites, probe_trials
+from jobglean.operators.enrichment import LINK_KEYS, awaited_details, best_details, with_links
+from jobglean.operators.listing import LIST, next_list_requests, page_items, walk_lists
+from jobglean.operators.monitoring import plan_retries
+from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
+from jobglean.operators.partitioning import spread_small_table, with_running_total
+from jobglean.schemas import (
+    CAPTURES,
+    CSV_OPTIONS,
+    JOB,
+    JOB_FIELDS,
+    JSON_OPTIONS,
+    KINDS,
+    NO_ENDPOINT,
+    SITE_LINES,
+    STATS_HEADER,
+)
+from jobglean.sources.folders import finished_versions, new_folder, next_version, use_shared_folder
+
+# Where a posting stands in the run; the first posting of a job is the one that is kept.
 POSITION = ("site_ord", "page_no", "item_no")
 
 
@@ -34,113 +41,342 @@ class EmptySiteListError(ValueError):
     """The site list names no site to harvest."""
 
 
-@dataclass
-class Harvest:
-    """The stages of a run as DataFrames, each built when it is first needed.
+# ---------------------------------------------------------------------------------------------------------------------
+# The stages of a run
+# ---------------------------------------------------------------------------------------------------------------------
+
+
+def _working_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each site's chosen endpoint, with the ``site_ord`` of its first listing and its number of ``listings``."""
+    use_shared_folder(sites.sparkSession)
+    listed = sites.groupBy("site_url").agg(F.min("site_ord").alias("site_ord"), F.count("*").alias("listings"))
+    return trials.where(F.col("chosen")).select(*LIST, "schema_keys").join(listed, "site_url").checkpoint()
+
+
+def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """The postings on the pages that count, as drafts with their position, links and ``dedup_key``."""
+    placed_pages = pages.select("site_url", "page_no", "capture_id", "array_key").join(
+        endpoints.select("site_url", "site_ord", "listings"), "site_url"
+    )
+    return (
+        page_items(placed_pages, captures)
+        .withColumn("posting", json_values.members_of(F.col("item"), POSTING_KEYS + LINK_KEYS))
+        .transform(extract_fields)
+        .transform(with_links)
+        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
+    )
+
+
+def with_details(drafts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Let what a job's detail says take precedence over what its list entry said.
+
+    ``drafts`` has one row per ``dedup_key``; ``contents`` is from ``advert_contents``. Only the links take part in the
+    matching, so the drafts are checkpointed and read a second time.
+    """
+    drafts = drafts.checkpoint()
+    found = best_details(drafts, contents, ["dedup_key"])
+    return drafts.join(found.hint("merge"), "dedup_key").withColumns(
+        {
+            "description_html": F.coalesce(F.btrim("description", F.lit(WHITE_SPACE)), "description_html"),
+            "apply_url": F.coalesce(F.btrim("application_url", F.lit(WHITE_SPACE)), "apply_url"),
+        }
+    )
+
+
+def _unique_jobs(
+    endpoints: DataFrame, captures: DataFrame, enrich: bool, seen_keys: DataFrame | None = None
+) -> DataFrame:
+    """``dedup_key``, position and the eight job fields of the first posting of each job that is not yet seen."""
+    columns = [*POSITION, *DRAFT_COLUMNS, *(["site_url", "link_id", "link_url"] if enrich else [])]
+    drafts = (
+        _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+        .groupBy("dedup_key")
+        .agg(F.min_by(F.struct(*columns), F.struct(*POSITION)).alias("first"))
+        .select("dedup_key", "first.*")
+    )
+    if seen_keys is not None:
+        drafts = drafts.join(seen_keys, "dedup_key", "left_anti")
+    if enrich:
+        drafts = with_details(drafts, advert_contents(captures))
+    return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
+
+
+def _site_statistics(sites: DataFrame, endpoints: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One row per listing, stamped with the UTC time.
+
+    Only a missing endpoint fails a site, and a repeated listing counts no jobs.
+    """
+    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+    failed = F.col("url").isNull()
+    return (
+        sites.join(endpoints.select("site_url", "url"), "site_url", "left")
+        .join(jobs.groupBy("site_ord").count(), "site_ord", "left")
+        .select(
+            "site_ord",
+            "site_url",
+            F.lit(now).alias("timestamp"),
+            F.when(failed, "failure").otherwise("success").alias("status"),
+            F.coalesce("count", F.lit(0)).alias("total_jobs_scraped"),
+            F.coalesce("url", F.lit("")).alias("endpoint_used"),
+            F.when(failed, NO_ENDPOINT).otherwise("").alias("error_message"),
+        )
+    )
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# A run in one go
+# ---------------------------------------------------------------------------------------------------------------------
+
 
-    Attributes:
-        sites: ``(site_ord, site_url)``, as given by ``operators.sites.listed_sites``.
+def run_harvest(
+    sites: DataFrame,
+    captures: DataFrame,
+    output_dir: str,
+    enrich: bool = True,
+    inspect_scripts: bool = True,
+    vendor: str = DEFAULT_VENDOR,
+) -> DataFrame:
+    """Harvest the listed sites, publish jobs and statistics, and return the jobs with their keys and positions.
+
+    The jobs become the next version of ``<output_dir>/jobs``, as JSON Lines; if there are none, the earlier version
+    stays current. One row per listed site is appended to the CSV history in ``<output_dir>/site_stats``.
+
+    Args:
+        sites: ``(site_ord, site_url)``, as given by ``discovery.listed_sites``.
         captures: the captured responses.
+        output_dir: the folder for jobs and statistics.
         enrich: whether descriptions and application addresses are taken from detail pages.
         inspect_scripts: whether home page scripts may reorder the endpoint probes.
         vendor: the word by which the site software names its configuration in those scripts.
-        seen_keys: the ``dedup_key`` of jobs from earlier runs, which are left out.
     """
+    if sites.isEmpty():
+        raise EmptySiteListError("The site list is empty.")
+    endpoints = _working_endpoints(sites, probe_trials(sites, captures, inspect_scripts, vendor))
+    jobs = _unique_jobs(endpoints, captures, enrich).checkpoint()
 
-    sites: DataFrame
-    captures: DataFrame
-    enrich: bool = True
-    inspect_scripts: bool = True
-    vendor: str = DEFAULT_VENDOR
-    seen_keys: DataFrame | None = None
-
-    @cached_property
-    def trials(self) -> DataFrame:
-        """Each site's six probes and what became of them."""
-        hints = site_hints(self.captures, self.vendor) if self.inspect_scripts else None
-        return probe_trials(probe_plan(self.sites.select("site_url").distinct(), hints), self.captures)
-
-    @cached_property
-    def endpoints(self) -> DataFrame:
-        """The detected endpoint of each site that has one."""
-        return materialize(detect_endpoints(self.trials.where("accepted")))
-
-    @cached_property
-    def pages(self) -> DataFrame:
-        """The pages that make up each site's list."""
-        return walk_endpoints(self.endpoints, self.captures)
-
-    @cached_property
-    def postings(self) -> DataFrame:
-        """Each site's parsed postings, with the ``site_ord`` of its first listing and its number of ``listings``."""
-        listed = self.sites.groupBy("site_url").agg(F.min("site_ord").alias("site_ord"), F.count("*").alias("listings"))
-        pages = join_lookup(self.pages.select("site_url", "page_no", "capture_id", "array_key"), listed, ["site_url"])
-        return parse_items(page_items(pages, self.captures))
-
-    @cached_property
-    def _first_postings(self) -> DataFrame:
-        drafts, columns = extract_fields(self.postings), [*POSITION, *DRAFT_COLUMNS, "listings"]
-        if self.enrich:
-            drafts, columns = with_links(drafts), [*columns, *LINK_COLUMNS]
-        return materialize(deduplicate(drafts.select(*columns), POSITION, F.sum("listings").alias("copies")))
-
-    @cached_property
-    def drafts(self) -> DataFrame:
-        """The first posting of each new job, before details and cleaning."""
-        if self.seen_keys is None:
-            return self._first_postings
-        return materialize(self._first_postings.join(self.seen_keys, "dedup_key", "left_anti"))
-
-    @cached_property
-    def jobs(self) -> DataFrame:
-        """``dedup_key``, the position of the job's first posting and the eight job fields."""
-        drafts = enrich_drafts(self.drafts, advert_contents(self.captures)) if self.enrich else self.drafts
-        return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
-
-    @cached_property
-    def site_stats(self) -> DataFrame:
-        """One row per listing. Only a missing endpoint fails a site, and a repeated listing counts no jobs."""
-        totals = self.drafts.groupBy("site_ord").count()
-        return (
-            self.sites.join(self.endpoints.select("site_url", "url"), "site_url", "left")
-            .join(totals, "site_ord", "left")
-            .selectExpr(
-                "site_ord",
-                "site_url",
-                "if(url IS NULL, 'failure', 'success') AS status",
-                "coalesce(count, 0) AS total_jobs_scraped",
-                "coalesce(url, '') AS endpoint_used",
-                f"if(url IS NULL, '{NO_ENDPOINT}', '') AS error_message",
-            )
-        )
+    if not jobs.isEmpty():
+        version = next_version(sites.sparkSession, f"{output_dir}/jobs")
+        jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(version)
+    site_stats = _site_statistics(sites, endpoints, jobs).select(*STATS_HEADER)
+    site_stats.write.mode("append").options(**CSV_OPTIONS).csv(f"{output_dir}/site_stats")
+    return jobs
 
-    @cached_property
-    def summary(self) -> DataFrame:
-        """One row of totals, in which a site counts as often as it is listed."""
-        tallies = self.site_stats.unionByName(self._first_postings.select("copies"), allowMissingColumns=True)
-        collected, unique = "coalesce(sum(copies), 0)", "coalesce(sum(total_jobs_scraped), 0)"
-        return tallies.selectExpr(
-            "count(status) AS sites_processed",
-            "count_if(status = 'failure') AS sites_failed",
-            f"{collected} AS postings_collected",
-            f"{collected} - {unique} AS duplicates_removed",
-            f"{unique} AS unique_jobs",
-        )
 
+def harvest_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unique, enriched, normalized jobs of all listed sites, saved as JSON with per-site statistics."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    return run_harvest(sites, captures, output_dir or new_folder(spark, "harvest"))
 
-def require_sites(sites: DataFrame) -> None:
-    if sites.isEmpty():
-        raise EmptySiteListError("The site list is empty.")
 
+def harvest_jobs_list_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The full run without detail pages: jobs as their list entries describe them."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    return run_harvest(sites, captures, output_dir or new_folder(spark, "harvest"), enrich=False)
+
+
+def harvest_site_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each listing's outcome, endpoint and number of unique jobs, also appended to the statistics history."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
+    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+    jobs = postings.groupBy("dedup_key").agg(F.min("site_ord").alias("site_ord"))
+    site_stats = _site_statistics(sites, endpoints, jobs).checkpoint()
+
+    history_dir = f"{output_dir or new_folder(spark, 'harvest')}/site_stats"
+    site_stats.select(*STATS_HEADER).write.mode("append").options(**CSV_OPTIONS).csv(history_dir)
+    return site_stats.drop("timestamp")
 
-def run_harvest(sites: DataFrame, captures: DataFrame, output_dir: str, enrich: bool = True, **options) -> Harvest:
-    """Harvest the listed sites, replace ``<output_dir>/jobs`` and append to ``<output_dir>/site_stats``.
 
-    Earlier jobs stay if the run finds none. ``options`` are further attributes of ``Harvest``.
+def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals for a run, in which a site and its postings count as often as the site is listed."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
+    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+
+    listings = sites.join(endpoints.select("site_url", "url"), "site_url", "left")
+    jobs = postings.groupBy("dedup_key").agg(F.sum("listings").alias("copies"))
+    collected = F.coalesce(F.sum("copies"), F.lit(0))
+    return listings.unionByName(jobs, allowMissingColumns=True).agg(
+        F.count("site_ord").alias("sites_processed"),
+        (F.count("site_ord") - F.count("url")).alias("sites_failed"),
+        collected.alias("postings_collected"),
+        (collected - F.count("dedup_key")).alias("duplicates_removed"),
+        F.count("dedup_key").alias("unique_jobs"),
+    )
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# A run in durable steps
+# ---------------------------------------------------------------------------------------------------------------------
+
+SITES_PER_STEP = 1_000_000
+# Steps of up to this many sites broadcast an 8-byte hash per site, to skip other sites' bodies unparsed.
+_MAX_BROADCAST_SITES = 2_000_000
+
+_STORED_SITES = "site_ord bigint, site_url string"
+_STORED_JOBS = f"dedup_key string, site_ord bigint, page_no int, item_no int, {JOB}"
+_STORED_STATS = (
+    f"{_STORED_SITES}, timestamp string, status string, total_jobs_scraped bigint, endpoint_used string, "
+    "error_message string"
+)
+
+
+class StoredRun(NamedTuple):
+    """What the finished steps of a run have stored, and the number of listings that are still to do."""
+
+    jobs: DataFrame
+    site_stats: DataFrame
+    sites_left: int
+
+
+def run_in_steps(
+    sites: DataFrame,
+    captures: DataFrame,
+    state_dir: str,
+    sites_per_step: int = SITES_PER_STEP,
+    max_steps: int | None = None,
+    enrich: bool = True,
+    inspect_scripts: bool = True,
+    vendor: str = DEFAULT_VENDOR,
+) -> StoredRun:
+    """Harvest the unfinished sites of the run in ``state_dir``, in list order and ``sites_per_step`` at a time.
+
+    It can be stopped anywhere and called again; a run that has started keeps the site list it has. A step writes its
+    jobs and then its statistics, and counts only once those are complete. The jobs' keys are the seen set of later
+    steps and the statistics name the finished sites, so these can never disagree.
+    """
+    if sites_per_step < 1:
+        raise ValueError("A step must take at least one site.")
+    spark, sites_dir, steps_dir = captures.sparkSession, f"{state_dir}/sites", f"{state_dir}/steps"
+    if not finished_versions(spark, sites_dir):
+        if sites.isEmpty():
+            raise EmptySiteListError("The site list is empty.")
+        sites.write.parquet(next_version(spark, sites_dir))
+    sites = spark.read.schema(_STORED_SITES).parquet(finished_versions(spark, sites_dir)[0])
+    listed, steps_taken = sites.count(), 0
+
+    while True:
+        steps = finished_versions(spark, steps_dir, "site_stats")
+        jobs = spark.read.schema(_STORED_JOBS).parquet(*(f"{step}/jobs" for step in steps))
+        site_stats = spark.read.schema(_STORED_STATS).parquet(*(f"{step}/site_stats" for step in steps))
+        finished = site_stats.count()
+        if finished == listed or steps_taken == max_steps:
+            return StoredRun(jobs, site_stats, listed - finished)
+
+        step_sites = sites.where(F.col("site_ord").between(finished + 1, finished + sites_per_step))
+        step_captures = captures
+        if sites_per_step <= _MAX_BROADCAST_SITES:
+            hashes = F.broadcast(step_sites.select(F.xxhash64("site_url").alias("site_hash")))
+            step_captures = captures.join(hashes, F.xxhash64("site_url") == F.col("site_hash"), "left_semi")
+        endpoints = _working_endpoints(step_sites, probe_trials(step_sites, step_captures, inspect_scripts, vendor))
+
+        step = next_version(spark, steps_dir)
+        _unique_jobs(endpoints, step_captures, enrich, jobs.select("dedup_key")).write.parquet(f"{step}/jobs")
+        step_jobs = spark.read.schema(_STORED_JOBS).parquet(f"{step}/jobs")
+        _site_statistics(step_sites, endpoints, step_jobs).write.parquet(f"{step}/site_stats")
+        steps_taken += 1
+
+
+def harvest_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored jobs, with their site's total, of a run that is stopped halfway and started again."""
+    state_dir = output_dir or new_folder(spark, "resumable")
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+
+    run_in_steps(sites, captures, state_dir, sites_per_step=max(sites.count() // 2, 1), max_steps=1)
+    jobs, site_stats, _ = run_in_steps(sites, captures, state_dir)
+
+    totals = site_stats.select("site_ord", F.col("total_jobs_scraped").alias("site_total"))
+    return jobs.join(totals, "site_ord").select(
+        "dedup_key", "site_ord", "source_site", "job_id", "title", "location", "apply_url", "site_total"
+    )
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# What a run still waits for
+# ---------------------------------------------------------------------------------------------------------------------
+
+
+def fetch_schedule(spark: SparkSession, data_dir: str, requests_per_minute: int = 30) -> DataFrame:
+    """The fetcher's work list, which closes the crawl loop: fetch these, add the captures, ask again.
+
+    A site goes from its home page to probes, then to list pages and details. A request that has failed comes back only
+    through the retry queue, not before ``retry_at``, so the loop ends. ``send_minute``, counted from 0, gives no host
+    more than its share per minute; within a host, the kinds that lead to further requests go first.
     """
-    require_sites(sites)
-    harvest = Harvest(sites, captures, enrich, **options)
-    harvest.jobs = materialize(harvest.jobs)
-    write_jobs(harvest.jobs, f"{output_dir}/{JOBS_FOLDER}")
-    append_stats(with_logged_at(harvest.site_stats), f"{output_dir}/{STATS_FOLDER}")
-    return harvest
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    site_urls = sites.select("site_url").distinct().checkpoint()
+    trials = probe_trials(sites, captures).checkpoint()
+    endpoints = _working_endpoints(sites, trials)
+    pages = walk_lists(endpoints, captures).checkpoint()
+
+    def params_of(**values: Column) -> Column:
+        texts = F.struct(*(value.cast("string").alias(name) for name, value in sorted(values.items())))
+        return F.to_json(texts, {"ignoreNullFields": "true"}).alias("params")
+
+    visited = captures.where(F.col("kind") == "home").select("site_url").distinct()
+    homes = site_urls.join(visited, "site_url", "left_anti").select(
+        "site_url", F.lit("home").alias("kind"), F.rtrim("site_url", F.lit("/")).alias("url")
+    )
+
+    unsettled = (
+        trials.where(F.col("accepted") | ~F.col("tried"))
+        .groupBy("site_url")
+        .agg(F.min(F.struct("try_order", "method", "url", "page", "page_size", "tried")).alias("decisive"))
+        .select("site_url", "decisive.*")
+        .where(~F.col("tried"))
+    )
+    probe_params = params_of(page=F.col("page"), pageSize=F.col("page_size"))
+    probes = unsettled.join(visited, "site_url", "left_semi").select(
+        "site_url", F.lit("probe").alias("kind"), "method", "url", probe_params
+    )
+
+    by_offset = F.col("pagination_type") == OFFSET_BASED
+    list_params = params_of(
+        page=F.col("next_page"),
+        offset=F.col("next_offset"),
+        cursor=F.col("next_cursor"),
+        limit=F.when(by_offset, F.col("page_size")),
+        pageSize=F.when(~by_offset, F.col("page_size")),
+    )
+    lists = (
+        next_list_requests(endpoints.join(unsettled, "site_url", "left_anti"), pages, captures)
+        .where(F.col("failed_attempts") == 0)
+        .select("site_url", F.lit("list").alias("kind"), "method", F.col("endpoint").alias("url"), list_params)
+    )
+
+    job_links = (
+        _listed_postings(endpoints, pages, captures)
+        .groupBy("dedup_key")
+        .agg(F.min_by(F.struct("site_url", "link_id", "link_url"), F.struct(*POSITION)).alias("first"))
+        .select("dedup_key", "first.*")
+    )
+    details = awaited_details(job_links, captures, "dedup_key").select("site_url", F.lit("detail").alias("kind"), "url")
+
+    request = ["site_url", "kind", "method", "url", "params"]
+    retries = (
+        plan_retries(captures.where(F.col("kind").isin(KINDS)))
+        .where(F.col("retry_at").isNotNull())
+        .join(site_urls, "site_url", "left_semi")
+        .withColumn("params", F.to_json("params"))
+        .select(*request, "retry_at")
+    )
+    pending = (
+        retries.unionByName(homes, allowMissingColumns=True)
+        .unionByName(probes, allowMissingColumns=True)
+        .unionByName(lists, allowMissingColumns=True)
+        .unionByName(details.distinct(), allowMissingColumns=True)
+        .fillna({"method": "GET", "params": "{}"})
+        .where(F.col("url").rlike(HTTP_ADDRESS))
+        .withColumn("host", F.lower(F.regexp_extract("url", HTTP_ADDRESS, 1)))
+        .withColumn("urgency", F.array_position(F.lit(KINDS), F.col("kind")))
+        .checkpoint()
+    )
+    queued = with_running_total(pending, "place", F.lit(1), ["host"], ["urgency", *request])
+    send_minute = F.floor((F.col("place") - 1) / requests_per_minute)
+    return queued.select(*request, "retry_at", "host", send_minute.alias("send_minute"))

@@ -12,91 +12,62 @@ most descriptions are the same boilerplate         the selector whose texts diff
 =================================================  ==================================================
 """
 
-from typing import NamedTuple
-
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobglean.functions import fields, jsonval, listings
-from jobglean.functions.core import literals
-from jobglean.functions.text import is_filled, trim
-from jobglean.learning.fields import FIELDS, site_mappings, train_on_known_spellings
-from jobglean.operators import adverts, enrichment, health, pages, pagination
-from jobglean.operators.dedup import deduplicate, with_dedup_key
-from jobglean.operators.groups import first_per_key, join_lookup, with_computed
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, parse_items
-from jobglean.schemas import JOB_FIELDS
-from jobglean.sources.commits import CommitLog
-from jobglean.sources.workspace import materialize, new_folder
+from jobglean.functions import json_values
+from jobglean.functions.text import WHITE_SPACE, dedup_key
+from jobglean.operators.adverts import advert_contents
+from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, probe_trials, site_entries
+from jobglean.operators.enrichment import LINK_KEYS, with_links
+from jobglean.operators.learning import FIELDS, fit_on_known_spellings, site_mappings
+from jobglean.operators.listing import LIST, page_items, walk_lists
+from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
+from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
+from jobglean.operators.partitioning import spread_small_table
+from jobglean.plans.harvest import with_details
+from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
+from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 
 # A yield, a field or a selector is broken if it gives less than this share of what it should.
 HEALTHY_SHARE = 0.5
 
-_ROUTE = ("site_url", "method", "url", "pagination_type")
-_POSITION = ("site_url", "page_no", "item_no")
+_POSTING = ("page_no", "item_no", "link_id", "link_url", *DRAFT_COLUMNS)
 # The column of a draft that holds each field as written.
 _DRAFT_FIELDS = {field: field for field in FIELDS} | {"date_posted": "date_text"}
 
 
-class Healing(NamedTuple):
-    """One row of ``repairs`` per changed site, and the ``jobs`` of those sites as harvested after repair."""
-
-    repairs: DataFrame
-    jobs: DataFrame
-
-
-def _routes(trials: DataFrame, old_endpoints: DataFrame) -> DataFrame:
-    """Every accepted endpoint in every paging style; ``habitual`` is the way the site was last harvested."""
-    styles = F.explode(literals([*listings.PAGINATION_WORDS, listings.UNPAGED]))
-    return (
-        trials.where("accepted")
-        .withColumnRenamed("pagination_type", "suggested_type")
-        .join(old_endpoints, "site_url")
-        .withColumn("pagination_type", styles)
-        .selectExpr(
-            *_ROUTE,
-            "schema_keys",
-            "struct(pagination_type != suggested_type, try_order, pagination_type) AS preference",
-            "url = old_endpoint AND pagination_type = suggested_type AS habitual",
-        )
-    )
-
-
-def _postings_by_route(routes: DataFrame, captures: DataFrame) -> DataFrame:
-    taken = pagination.walk_endpoints(routes, captures).select(*_ROUTE, "page_no", "capture_id", "array_key")
-    drafts = with_dedup_key(enrichment.with_links(extract_fields(parse_items(pages.page_items(taken, captures)))))
-    payload = jsonval.as_json(F.col("item")).alias("payload")
-    return drafts.select(*_ROUTE, "page_no", "item_no", "dedup_key", *DRAFT_COLUMNS, "link_id", "link_url", payload)
-
+def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each site's habitual route if that is healthy, else the richest, with ``jobs_before`` from the habitual.
 
-def _choose_routes(routes: DataFrame, postings: DataFrame, history: DataFrame) -> DataFrame:
-    """Each site's habitual route if that is healthy, else the richest, with ``jobs_before`` from the habitual."""
-    yields = postings.groupBy(*_ROUTE).agg(
-        F.count_distinct("dedup_key").alias("jobs"), F.count_distinct(F.xxhash64("payload")).alias("postings")
+    The habitual route is the endpoint of the last success, walked in the style that its probe suggests.
+    """
+    yields = postings.groupBy(*LIST).agg(
+        F.count_distinct(dedup_key("title", "location", "source_site")).alias("jobs"),
+        F.count_distinct(F.xxhash64("payload")).alias("postings"),
     )
-    ranked = (
-        routes.join(yields, list(_ROUTE), "left")
-        .join(history, "site_url")
+    as_suggested = F.col("pagination_type") == F.col("suggested_type")
+    habitual = (F.col("url") == F.col("old_endpoint")) & as_suggested
+    still_works = habitual & (F.col("jobs") >= HEALTHY_SHARE * F.col("usual_jobs"))
+    best_first = F.struct(~still_works, -F.col("postings"), ~habitual, ~as_suggested, "try_order", "pagination_type")
+    route = F.struct("method", "url", "pagination_type", (~habitual).alias("rerouted"))
+    return (
+        routes.join(yields, LIST, "left")
         .fillna(0, ["jobs", "postings"])
-        .selectExpr(
-            *_ROUTE,
-            "if(habitual, jobs, 0) AS habitual_jobs",
-            f"struct(NOT habitual OR jobs < {HEALTHY_SHARE} * usual_jobs, -postings, NOT habitual, preference) AS rank",
-            "NOT habitual AS rerouted",
-        )
+        .groupBy("site_url")
+        .agg(F.min_by(route, best_first).alias("route"), F.max(F.when(habitual, F.col("jobs"))).alias("jobs_before"))
+        .select("site_url", "route.*", "jobs_before")
     )
-    chosen = first_per_key(ranked, ["site_url"], ["rank"], F.max("habitual_jobs").alias("jobs_before"))
-    return chosen.select(*_ROUTE, "rerouted", "jobs_before")
 
 
-def _choose_keys(postings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def _choose_keys(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """``(site_url, field_keys)``: for the fields that most of a site's postings lack, the keys that hold them."""
-    filled = (F.avg(is_filled(column).cast("int")).alias(field) for field, column in _DRAFT_FIELDS.items())
-    shares = postings.groupBy("site_url").agg(*filled).unpivot("site_url", list(FIELDS), "field", "share")
+    filled = ((F.count_if(F.col(column) != "") / F.count("*")).alias(field) for field, column in _DRAFT_FIELDS.items())
+    shares = postings.groupBy("site_url").agg(*filled).unpivot("site_url", FIELDS, "field", "share")
     return (
         site_mappings(postings, model)
-        .where(~F.col("key_name").isin(*fields.POSTING_KEYS))
+        .where(~F.col("key_name").isin(*POSTING_KEYS, *LINK_KEYS))
         .join(shares.where(F.col("share") < HEALTHY_SHARE), ["site_url", "field"])
         .groupBy("site_url")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "key_name")))).alias("field_keys"))
@@ -104,91 +75,139 @@ def _choose_keys(postings: DataFrame, model: LogisticRegressionModel) -> DataFra
 
 
 def _apply_keys(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
-    keyed = join_lookup(postings, site_keys, ["site_url"], "left")
-    keyed = with_computed(keyed, "members", F.when(F.isnotnull("field_keys"), jsonval.read_object("payload")))
-    found = F.transform_values("field_keys", lambda _, key: trim(jsonval.as_text(F.col("members")[key])))
+    """Fill the fields that a posting lacks from the keys chosen for its site, and give it its new ``dedup_key``."""
+    members = F.when(F.col("field_keys").isNotNull(), json_values.parse_object(F.col("payload")))
+    found = F.transform_values(
+        "field_keys", lambda _, key: F.btrim(json_values.as_text(F.col("members")[key]), F.lit(WHITE_SPACE))
+    )
     filled_in = {
-        column: F.expr(f"coalesce(nullif({column}, ''), found['{field}'], {column})")
+        column: F.coalesce(F.nullif(column, F.lit("")), F.col("found")[field], column)
         for field, column in _DRAFT_FIELDS.items()
     }
-    return keyed.withColumn("found", found).withColumns(filled_in)
+    return (
+        postings.join(site_keys, "site_url", "left")
+        .withColumn("members", F.explode_outer(members))
+        .withColumn("found", found)
+        .withColumns(filled_in)
+        .select(dedup_key("title", "location", "source_site").alias("dedup_key"), "site_url", *_POSTING)
+    )
 
 
 def _choose_selectors(enriched: DataFrame) -> DataFrame:
-    """``(site_url, description_rule)`` for the sites on which a selector finds far more different texts."""
-    texts = F.map_concat(F.create_map(F.lit(0), "description"), "markup_by_rule")
+    """``(site_url, description_rule)`` for the sites on which a selector finds far more different texts.
+
+    What the usual order of selectors finds competes as rule 0.
+    """
+    texts_by_rule = F.map_concat(F.create_map(F.lit(0), "description"), "markup_by_rule")
+    texts = F.col("texts")
     return (
-        enriched.select("site_url", F.explode(texts).alias("rule_no", "markup"))
+        enriched.select("site_url", F.explode(texts_by_rule).alias("rule_no", "markup"))
         .groupBy("site_url", "rule_no")
         .agg(F.count_distinct(F.xxhash64("markup")).alias("texts"))
         .groupBy("site_url")
         .agg(
-            F.expr("min_by(rule_no, (-texts, rule_no)) AS description_rule"),
-            F.expr(f"max(texts) FILTER (WHERE rule_no = 0) < {HEALTHY_SHARE} * max(texts) AS broken"),
+            F.min_by("rule_no", F.struct(-texts, "rule_no")).alias("description_rule"),
+            F.max(F.when(F.col("rule_no") == 0, texts)).alias("usual_texts"),
+            F.max(texts).alias("most_texts"),
         )
-        .where("broken")
-        .drop("broken")
+        .where(F.col("usual_texts") < HEALTHY_SHARE * F.col("most_texts"))
+        .select("site_url", "description_rule")
     )
 
 
-def _apply_selectors(enriched: DataFrame, site_selectors: DataFrame) -> DataFrame:
-    ruled = join_lookup(enriched, site_selectors, ["site_url"])
-    return ruled.withColumn("description_html", F.expr("coalesce(markup_by_rule[description_rule], description_html)"))
+def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sites that changed, the new endpoint, keys or selector chosen for each, and whether its yield recovered.
+
+    These ``repairs`` are stored together with the ``jobs`` of the changed sites as harvested after repair. A site that
+    is not ``recovered`` has no captured route left to try and needs a new crawl or a person.
+    """
+    use_shared_folder(spark)
+    lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
+    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    earlier_postings = spread_small_table(spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet"))
+    entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
+
+    # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
+    history = (
+        entries.where(F.col("success"))
+        .groupBy("site_url")
+        .agg(
+            F.max_by("endpoint_used", F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))).alias("old_endpoint"),
+            F.percentile_approx(F.when(F.col("total") > 0, F.col("total")), 0.5).alias("usual_jobs"),
+        )
+        .dropna()
+        .join(site_entries(lines).where(F.col("is_address")).select("site_url").distinct(), "site_url")
+        .checkpoint()
+    )
 
+    # First remedy: walk every accepted endpoint in every paging style, and choose among these routes.
+    routes = (
+        probe_trials(history, captures)
+        .where(F.col("accepted"))
+        .join(history, "site_url")
+        .withColumnRenamed("pagination_type", "suggested_type")
+        .withColumn("pagination_type", F.explode(F.lit([*PAGINATION_WORDS, UNPAGED])))
+        .checkpoint()
+    )
+    postings_by_route = (
+        page_items(walk_lists(routes, captures), captures)
+        .withColumn("posting", json_values.members_of(F.col("item"), POSTING_KEYS + LINK_KEYS))
+        .transform(extract_fields)
+        .transform(with_links)
+        .select(*LIST, *_POSTING, json_values.as_json(F.col("item")).alias("payload"))
+        .checkpoint()
+    )
+    site_routes = _choose_routes(routes, postings_by_route).checkpoint()
+    postings = postings_by_route.join(site_routes, LIST, "left_semi").checkpoint()
+
+    # Second remedy: recognize renamed fields by their values.
+    site_keys = _choose_keys(postings, fit_on_known_spellings(earlier_postings)).checkpoint()
+    remapped = _apply_keys(postings, site_keys)
+    site_totals = remapped.groupBy("site_url").agg(F.count_distinct("dedup_key").alias("jobs_after"))
+    drafts = (
+        remapped.groupBy("dedup_key")
+        .agg(F.min_by(F.struct("site_url", *_POSTING), F.struct("site_url", "page_no", "item_no")).alias("first"))
+        .select("dedup_key", "first.*")
+    )
 
-def _repairs(history: DataFrame, *findings: DataFrame) -> DataFrame:
-    for finding in findings:
-        history = history.join(finding, "site_url", "left")
-    return (
-        history.fillna({"jobs_before": 0, "jobs_after": 0, "rerouted": False})
-        .where(f"jobs_before < {HEALTHY_SHARE} * usual_jobs OR field_keys IS NOT NULL OR description_rule IS NOT NULL")
-        .selectExpr(
+    # Third remedy: try every selector on the detail pages.
+    enriched = with_details(drafts, advert_contents(captures, every_rule=True)).checkpoint()
+    site_selectors = _choose_selectors(enriched)
+
+    healthy_yield = HEALTHY_SHARE * F.col("usual_jobs")
+    was_adapted = F.col("field_keys").isNotNull() | F.col("description_rule").isNotNull()
+    repairs = (
+        history.join(site_routes, "site_url", "left")
+        .join(site_keys, "site_url", "left")
+        .join(site_selectors, "site_url", "left")
+        .join(site_totals, "site_url", "left")
+        .fillna({"jobs_before": 0, "jobs_after": 0, "rerouted": False})
+        .where((F.col("jobs_before") < healthy_yield) | was_adapted)
+        .select(
             "site_url",
             "old_endpoint",
             "rerouted",
             "method",
-            "url AS endpoint",
+            F.col("url").alias("endpoint"),
             "pagination_type",
-            *(f"field_keys['{field}'] AS {field}_key" for field in FIELDS),
+            *(F.col("field_keys")[field].alias(f"{field}_key") for field in FIELDS),
             "description_rule",
             "usual_jobs",
             "jobs_before",
             "jobs_after",
-            f"jobs_after >= {HEALTHY_SHARE} * usual_jobs AS recovered",
+            (F.col("jobs_after") >= healthy_yield).alias("recovered"),
         )
     )
-
-
-def heal_sites(
-    trials: DataFrame, captures: DataFrame, earlier_postings: DataFrame, log_entries: DataFrame, folder: str
-) -> Healing:
-    """Heal the sites of ``trials`` that have given jobs before, and store repairs and jobs as one commit.
-
-    A site that is not ``recovered`` has no captured route left to try and needs a new crawl or a person.
-    """
-    spark, trials = captures.sparkSession, materialize(trials)
-    history = materialize(
-        health.last_endpoints(log_entries)
-        .withColumnRenamed("endpoint", "old_endpoint")
-        .join(health.usual_yields(log_entries), "site_url")
-        .join(trials, "site_url", "left_semi")
+    version = next_version(spark, output_dir or new_folder(spark, "healing"))
+    repairs.write.parquet(f"{version}/repairs")
+    repairs = spark.read.schema(repairs.schema).parquet(f"{version}/repairs")
+
+    reselected = F.col("markup_by_rule")[F.col("description_rule")]
+    healed_jobs = (
+        enriched.join(repairs.select("site_url", "description_rule"), "site_url")
+        .withColumn("description_html", F.coalesce(reselected, "description_html"))
+        .transform(finish_jobs)
+        .select("dedup_key", *JOB_FIELDS)
     )
-
-    routes = _routes(trials, history)
-    by_route = materialize(_postings_by_route(routes, captures))
-    site_routes = materialize(_choose_routes(routes, by_route, history))
-    postings = materialize(by_route.join(site_routes, list(_ROUTE), "left_semi"))
-
-    model = train_on_known_spellings(earlier_postings, new_folder(spark, "field-values"))
-    site_keys = materialize(_choose_keys(postings, model))
-    remapped = _apply_keys(postings, site_keys).select(*_POSITION, *DRAFT_COLUMNS, "link_id", "link_url")
-    drafts = materialize(deduplicate(remapped, _POSITION))
-
-    enriched = materialize(enrichment.enrich_drafts(drafts, adverts.advert_contents(captures, every_rule=True)))
-    site_selectors = _choose_selectors(enriched)
-    site_totals = with_dedup_key(remapped).groupBy("site_url").agg(F.count_distinct("dedup_key").alias("jobs_after"))
-
-    with CommitLog(spark, folder).commit(snapshot=True) as commit:
-        repairs = commit.write("repairs", _repairs(history, site_routes, site_keys, site_selectors, site_totals))
-        healed = _apply_selectors(enriched, repairs.select("site_url", "description_rule"))
-        return Healing(repairs, commit.write("jobs", finish_jobs(healed).select("dedup_key", *JOB_FIELDS)))
+    healed_jobs.write.parquet(f"{version}/jobs")
+    return repairs

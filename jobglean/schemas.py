@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and the canonical job record."""
+"""Declared schemas of the input tables, and the layout of the files that a run publishes."""
 
 SITE_LINES = "line_no bigint, line string"
 CAPTURES = (
@@ -31,14 +31,30 @@ TABLES = {
     "pages": PAGES,
 }
 
-JOB_FIELDS = (
-    "source_site", "job_id", "title", "location", "apply_url", "description_html", "description_text",
-    "date_posted",
-)
+# The kinds of capture, in the order in which a crawl comes to them.
+KINDS = ["home", "probe", "list", "detail"]
+
+# The canonical job record, published as UTF-8 JSON Lines with its null fields written out.
 JOB = (
     "source_site string, job_id string, title string, location string, apply_url string, "
     "description_html string, description_text string, date_posted date"
 )
+JOB_FIELDS = (
+    "source_site", "job_id", "title", "location", "apply_url", "description_html", "description_text",
+    "date_posted",
+)
+JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "lineSep": "\n"}
 
+# The statistics history: CSV with RFC 4180 quoting, whose "timestamp" column is ``logged_at`` in tables.
 STATS_FIELDS = ("site_url", "logged_at", "status", "total_jobs_scraped", "endpoint_used", "error_message")
+STATS_HEADER = ("site_url", "timestamp", "status", "total_jobs_scraped", "endpoint_used", "error_message")
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 NO_ENDPOINT = "No endpoint detected"

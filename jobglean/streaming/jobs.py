@@ -1,81 +1,417 @@
-"""Jobs from streams of captures and postings.
+"""Structured Streaming jobs over the Parquet files that arrive in a table's folder.
 
-By default every row counts however late it is, and state grows with the number of keys. A ``horizon``
-bounds the state at the price of rows later than that; see ``runner.first_sightings``.
+Each job keeps its checkpoint and its output in ``output_dir``. Called again with the same folder, it resumes where it
+stopped. By default it catches up with what has arrived, stops and returns its result; with a ``trigger`` such as
+``{"processingTime": "1 minute"}`` it keeps running.
+
+Every row counts however late it is, so state grows with the number of keys. A ``horizon`` such as ``"12 hours"`` bounds
+the state, at the price of rows whose ``fetched_at`` lags further behind than that.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from jobglean.functions.dates import time_slot
-from jobglean.functions.listings import known_array_key
-from jobglean.operators.dedup import with_dedup_key
-from jobglean.operators.enrichment import with_links
-from jobglean.operators.groups import with_computed
-from jobglean.operators.normalize import DRAFT_COLUMNS, extract_fields, finish_jobs, normalize_postings, parse_items
-from jobglean.operators.pages import explode_items
-from jobglean.operators.responses import successful
-from jobglean.schemas import JOB_FIELDS
-from jobglean.streaming.runner import AppendJob, StreamJob, UpsertJob, first_sightings
+from jobglean.functions import json_values
+from jobglean.functions.text import dedup_key
+from jobglean.operators.enrichment import LINK_ID_KEYS, LINK_KEYS, with_links
+from jobglean.operators.listing import ARRAY_KEYS, ENDPOINT
+from jobglean.operators.monitoring import DISTINCT_CAPTURES_SQL, TOO_MANY_REQUESTS
+from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs, with_date_posted
+from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS
+from jobglean.sources.folders import finished_versions, new_folder, next_version
 
-DETAIL_WAIT_SECONDS = 3600
+CATCH_UP = {"availableNow": True}
+# A large backlog is worked off in micro-batches of this many files, oldest first.
+FILES_PER_BATCH = 10_000
 
+# The tables are named by glob patterns, because a file stream refuses the plain name of a single file.
+CAPTURE_FILES = "{captures}.parquet"
+POSTING_FILES = "{raw_postings}.parquet"
 
-def _list_responses(captures: DataFrame) -> DataFrame:
-    return successful(captures, "list").select("capture_id", "site_url", "fetched_at", "body")
 
+def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
+    """One row per value of ``key``, from the first micro-batch that holds it; after ``horizon`` a key is forgotten.
 
-def _postings(list_responses: DataFrame) -> DataFrame:
-    return parse_items(explode_items(list_responses, known_array_key("page")))
+    Spark sends every copy of a key to the one task that holds its state, and has no partial form of this
+    operator. So copies are first thinned out within each Arrow batch, where they are read. Under a horizon
+    the newest one stays, because any other might be dropped as late.
+    """
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by([("fetched_at", "descending")]) if horizon else batch
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
 
-def harvest(captures: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
-    """Append each job on a list response, normalized, when it is first seen."""
-    position = ("capture_id", "item_no")
-    drafts = with_dedup_key(extract_fields(_postings(_list_responses(captures))).select(*position, *DRAFT_COLUMNS))
-    jobs = finish_jobs(first_sightings(drafts, "dedup_key", horizon))
-    return AppendJob(jobs.select("dedup_key", *position, "fetched_at", *JOB_FIELDS), folder)
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if horizon is None:
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark([key])
 
 
-def job_store(raw_postings: DataFrame, folder: str) -> StreamJob:
-    """Keep each job's most recently fetched record, with when and how often it was seen."""
-    jobs = with_dedup_key(normalize_postings(raw_postings, keep=("posting_id", "fetched_at")))
-    record = F.struct("posting_id", "source_site", "job_id", "title", "location", "apply_url", "date_posted")
-    totals = jobs.groupBy("dedup_key").agg(
-        F.max_by(record, F.struct("fetched_at", "posting_id")).alias("latest"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("sightings"),
+# ---------------------------------------------------------------------------------------------------------------------
+# Jobs that append
+# ---------------------------------------------------------------------------------------------------------------------
+
+
+def _postings_on(list_responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per object in each response's first well-known array, with ``item_no`` and its members ``keys``."""
+    page = F.col("page")
+    first_array = F.coalesce(*(F.when(page[key].startswith("["), page[key]) for key in ARRAY_KEYS))
+    items = F.posexplode(F.from_json(first_array, "array<string>")).alias("index", "item")
+    return (
+        list_responses.withColumn("page", F.explode(json_values.parse_object(F.col("body"))))
+        .select("capture_id", "site_url", "fetched_at", items)
+        .where(F.col("item").startswith("{"))
+        .withColumns({"item_no": F.col("index") + 1, "posting": json_values.members_of(F.col("item"), keys)})
+    )
+
+
+def stream_harvest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = CATCH_UP
+) -> DataFrame:
+    """Append each job on a list response, normalized, when it is first seen, and never again."""
+    folder = output_dir or new_folder(spark, "stream")
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+
+    list_responses = captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
+    jobs = (
+        extract_fields(_postings_on(list_responses, POSTING_KEYS))
+        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
+        .select("dedup_key", "capture_id", "item_no", *DRAFT_COLUMNS)
+        .transform(first_sightings, "dedup_key")
+        .transform(finish_jobs)
+        .select("dedup_key", "capture_id", "item_no", *JOB_FIELDS)
     )
-    records = totals.select("dedup_key", "latest.*", "first_seen", "last_seen", "sightings")
-    return UpsertJob(records, folder, ["dedup_key"])
 
+    writer = jobs.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(**trigger).start(f"{folder}/output").awaitTermination()
+    return spark.read.schema(jobs.schema).parquet(f"{folder}/output")
 
-def detail_matches(captures: DataFrame, folder: str, horizon: str | None = None, lanes: int = 4) -> StreamJob:
+
+def stream_harvest_bounded(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Mapping = CATCH_UP,
+    horizon: str = "1 hour",
+) -> DataFrame:
+    """Append normalized jobs with bounded state, suppressing duplicates only within ``horizon`` of fetch time.
+
+    The whole jobs are stored; the result tells which postings were let through, and when.
+    """
+    folder = output_dir or new_folder(spark, "stream")
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+
+    list_responses = captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
+    jobs = (
+        extract_fields(_postings_on(list_responses, POSTING_KEYS))
+        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
+        .select("dedup_key", "capture_id", "item_no", *DRAFT_COLUMNS)
+        .transform(first_sightings, "dedup_key", horizon)
+        .transform(finish_jobs)
+        .select("capture_id", "item_no", "dedup_key", "fetched_at", *JOB_FIELDS)
+    )
+
+    writer = jobs.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(**trigger).start(f"{folder}/output").awaitTermination()
+    return spark.read.schema(jobs.schema).parquet(f"{folder}/output").drop(*JOB_FIELDS)
+
+
+def stream_detail_match(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Mapping = CATCH_UP,
+    horizon: str | None = None,
+    lanes: int = 4,
+) -> DataFrame:
     """Pair each posting with the responses to its own link fetched up to an hour later, whichever arrives first.
 
     Postings that share a link are spread over tasks by their hour and by one of ``lanes`` lanes, and each detail
     is offered to all lanes of the two hours it can serve. ``lanes`` must not change for a folder.
     """
-    wait, hour = F.make_dt_interval(secs=F.lit(DETAIL_WAIT_SECONDS)), time_slot("fetched_at", DETAIL_WAIT_SECONDS)
-    lists = first_sightings(_list_responses(captures), "capture_id", horizon)
-    # The join's implicit null check on the address must not resolve every link a second time.
+    folder = output_dir or new_folder(spark, "stream")
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    responses = reader.parquet(f"{data_dir}/{CAPTURE_FILES}").where(F.col("status").between(200, 299))
+
+    hour = F.floor(F.unix_seconds("fetched_at") / 3600)
+    # Exploding drops the postings without a link; a filter would have Spark parse each posting again.
     postings = (
-        with_computed(with_links(_postings(lists)), "url", F.col("link_url"))
+        responses.where(F.col("kind") == "list")
+        .select("capture_id", "site_url", "fetched_at", "body")
+        .transform(first_sightings, "capture_id", horizon)
+        .transform(_postings_on, LINK_ID_KEYS + LINK_KEYS)
+        .transform(with_links)
+        .withColumn("url", F.explode(F.array_compact(F.array("link_url"))))
         .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
         .withColumnsRenamed({"capture_id": "list_capture_id", "fetched_at": "listed_at"})
         .select("list_capture_id", "item_no", "site_url", "url", "hour", "lane", "listed_at")
     )
     details = (
-        successful(captures, "detail")
-        .selectExpr("capture_id AS detail_capture_id", "site_url", "url", "fetched_at")
+        responses.where(F.col("kind") == "detail")
+        .select(F.col("capture_id").alias("detail_capture_id"), "site_url", "url", "fetched_at")
         .transform(first_sightings, "detail_capture_id", horizon)
-        .withColumn("hour", F.explode(F.array(hour, hour - wait)))
+        .withColumn("hour", F.explode(F.array(hour, hour - 1)))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     same_place = [F.col(f"posting.{key}") == F.col(f"detail.{key}") for key in ("site_url", "url", "hour", "lane")]
-    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + wait)
-    matches = postings.alias("posting").join(details.alias("detail"), [*same_place, in_time])
-    return AppendJob(
-        matches.select("list_capture_id", "item_no", "detail_capture_id", "detail.site_url", "detail.url"), folder
+    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + F.make_dt_interval(hours=F.lit(1)))
+    matches = (
+        postings.alias("posting")
+        .join(details.alias("detail"), [*same_place, in_time])
+        .select("list_capture_id", "item_no", "detail_capture_id", "detail.site_url", "detail.url")
     )
+
+    writer = matches.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(**trigger).start(f"{folder}/output").awaitTermination()
+    return spark.read.schema(matches.schema).parquet(f"{folder}/output")
+
+
+# ---------------------------------------------------------------------------------------------------------------------
+# Jobs that keep a table current
+#
+# These are streaming aggregates over small groups (a job, a time slot, a word of page numbers) that Spark combines
+# before the shuffle, so neither a busy site nor a long list lands in one task or one state entry. Their totals come
+# from Spark's versioned state, so a micro-batch that is replayed after a restart writes the same rows again.
+# ---------------------------------------------------------------------------------------------------------------------
+
+# After this many micro-batches a table is written whole again, so that a reader never merges more versions.
+CHANGES_PER_SNAPSHOT = 32
+_SNAPSHOT = "-snapshot"
+
+
+def _versions_in_use(spark: SparkSession, table_dir: str) -> list[str]:
+    """A table's versions from its latest snapshot on."""
+    versions = finished_versions(spark, table_dir)
+    snapshots = [index for index, version in enumerate(versions) if version.endswith(_SNAPSHOT)]
+    return versions[max(snapshots, default=0) :]
+
+
+def current_rows(spark: SparkSession, table_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The row that was upserted last for each key. It may be read while the job runs."""
+    stored_schema = StructType([*schema, StructField("batch_id", LongType())])
+    return (
+        spark.read.schema(stored_schema)
+        .parquet(*_versions_in_use(spark, table_dir))
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*(name for name in schema.names if name not in keys)), "batch_id").alias("latest"))
+        .select(*keys, "latest.*")
+    )
+
+
+def upsert_rows(changed: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str]) -> None:
+    """Insert or replace the groups that a micro-batch changed. Only those are written, however large the table is."""
+    spark = changed.sparkSession
+    numbered = {"batch_id": F.lit(batch_id).cast("bigint")}
+    changed.withColumns(numbered).write.parquet(next_version(spark, table_dir))
+    if len(_versions_in_use(spark, table_dir)) > CHANGES_PER_SNAPSHOT:
+        whole_table = current_rows(spark, table_dir, changed.schema, keys)
+        whole_table.withColumns(numbered).write.parquet(next_version(spark, table_dir) + _SNAPSHOT)
+
+
+def stream_job_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = CATCH_UP
+) -> DataFrame:
+    """Keep each job's most recently fetched record, with when and how often it was seen; late rows never overwrite."""
+    folder, keys = output_dir or new_folder(spark, "stream"), ["dedup_key"]
+    reader = spark.readStream.schema(RAW_POSTINGS).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    raw = reader.parquet(f"{data_dir}/{POSTING_FILES}")
+
+    record = F.struct("posting_id", "source_site", "job_id", "title", "location", "apply_url", "date_posted")
+    jobs = (
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
+        .transform(extract_fields)
+        .transform(with_date_posted)
+        .groupBy(dedup_key("title", "location", "source_site").alias("dedup_key"))
+        .agg(
+            F.max_by(record, F.struct("fetched_at", "posting_id")).alias("latest"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
+        )
+        .select("dedup_key", "latest.*", "first_seen", "last_seen", "sightings")
+    )
+
+    writer = jobs.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.foreachBatch(lambda changed, batch_id: upsert_rows(changed, batch_id, f"{folder}/output", keys))
+    writer.trigger(**trigger).start().awaitTermination()
+    return current_rows(spark, f"{folder}/output", jobs.schema, keys)
+
+
+def stream_fetch_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Mapping = CATCH_UP,
+    horizon: str | None = None,
+) -> DataFrame:
+    """Live crawl metrics: requests, their outcomes and the bytes received, per quarter hour and kind."""
+    folder, keys = output_dir or new_folder(spark, "stream"), ["window_start", "kind"]
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+
+    status, size = F.col("status"), F.coalesce(F.octet_length("body"), F.lit(0))
+    metrics = (
+        captures.select("capture_id", "kind", "status", "fetched_at", size.alias("size"))
+        .transform(first_sightings, "capture_id", horizon)
+        .groupBy(F.window("fetched_at", "15 minutes"), "kind")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(status.between(200, 299)).alias("succeeded"),
+            F.count_if(status == TOO_MANY_REQUESTS).alias("throttled"),
+            F.count_if(status.isNull()).alias("no_response"),
+            F.count_if(~status.between(200, 299) & (status != TOO_MANY_REQUESTS)).alias("other_errors"),
+            F.sum("size").alias("body_bytes"),
+        )
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
+    )
+
+    writer = metrics.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.foreachBatch(lambda changed, batch_id: upsert_rows(changed, batch_id, f"{folder}/output", keys))
+    writer.trigger(**trigger).start().awaitTermination()
+    return current_rows(spark, f"{folder}/output", metrics.schema, keys)
+
+
+FETCH_HEALTH_SQL = f"""
+    SELECT to_timestamp(floor(epoch(fetched_at) / 900) * 900) AS window_start, kind, count(*) AS requests,
+           count(*) FILTER (ok) AS succeeded, count(*) FILTER (status = 429) AS throttled,
+           count(*) FILTER (status IS NULL) AS no_response,
+           requests - succeeded - throttled - no_response AS other_errors,
+           sum(coalesce(strlen(body), 0))::BIGINT AS body_bytes
+    FROM ({DISTINCT_CAPTURES_SQL})
+    GROUP BY window_start, kind
+"""
+
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def stream_site_visits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Mapping = CATCH_UP,
+    horizon: str | None = None,
+) -> DataFrame:
+    """Visits to each site: stretches of captures without a pause of more than half an hour.
+
+    Captures in one half-hour slot always share a visit, so the job stores slots and joins neighbouring ones
+    on reading. Unlike session windows, this shows open visits and lets any late row bridge two.
+    """
+    folder, keys = output_dir or new_folder(spark, "stream"), ["site_url", "window"]
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+
+    slots = (
+        captures.select("capture_id", "site_url", "status", "fetched_at")
+        .transform(first_sightings, "capture_id", horizon)
+        .groupBy("site_url", F.window("fetched_at", f"{VISIT_GAP_SECONDS} seconds"))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("status").isNull() | ~F.col("status").between(200, 299)).alias("failures"),
+        )
+    )
+
+    writer = slots.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.foreachBatch(lambda changed, batch_id: upsert_rows(changed, batch_id, f"{folder}/output", keys))
+    writer.trigger(**trigger).start().awaitTermination()
+
+    in_order = Window.partitionBy("site_url").orderBy("started_at")
+    pause_micros = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    return (
+        current_rows(spark, f"{folder}/output", slots.schema, keys)
+        .withColumn("after_pause", pause_micros > VISIT_GAP_SECONDS * 1_000_000)
+        .withColumn("visit_no", F.count_if("after_pause").over(in_order))
+        .groupBy("site_url", "visit_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.sum("failures").alias("failures"),
+        )
+        .drop("visit_no")
+    )
+
+
+SITE_VISITS_SQL = f"""
+    WITH gaps AS (
+        SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER site AS pause
+        FROM ({DISTINCT_CAPTURES_SQL})
+        WINDOW site AS (PARTITION BY site_url ORDER BY fetched_at)
+    ), visits AS (
+        SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY site_url ORDER BY fetched_at) AS visit
+        FROM gaps
+    )
+    SELECT site_url, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS requests,
+           count(*) FILTER (NOT ok) AS failures
+    FROM visits
+    GROUP BY site_url, visit
+"""
+
+_PAGES_PER_WORD = 32
+
+
+def stream_page_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = CATCH_UP
+) -> DataFrame:
+    """Per numbered list, the pages that have arrived and how far they reach without a gap.
+
+    Each page sets one bit in a word of its list, so repeats and arrival order cannot matter.
+    """
+    folder, keys = output_dir or new_folder(spark, "stream"), [*ENDPOINT, "word_no"]
+    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+
+    page = F.col("params")["page"]
+    index = page.try_cast("int") - 1
+    words = (
+        captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
+        .where(page.rlike(r"\A\d{1,9}\z") & (index >= 0))
+        .groupBy(*ENDPOINT, F.floor(index / _PAGES_PER_WORD).alias("word_no"))
+        .agg(F.bit_or(F.pow(2, index % _PAGES_PER_WORD).cast("bigint")).alias("bits"))
+    )
+
+    writer = words.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.foreachBatch(lambda changed, batch_id: upsert_rows(changed, batch_id, f"{folder}/output", keys))
+    writer.trigger(**trigger).start().awaitTermination()
+
+    # A list's first gap may be in a word with no page at all, so every word also names the first and its next.
+    word_no, bits = F.col("word_no"), F.col("bits")
+    with_empty_words = (
+        current_rows(spark, f"{folder}/output", words.schema, keys)
+        .withColumn("named", F.explode(F.array(F.lit(0), word_no, word_no + 1)))
+        .groupBy(*ENDPOINT, (F.col("named") * _PAGES_PER_WORD).alias("pages_before"))
+        .agg(F.max(F.when(F.col("named") == word_no, bits).otherwise(0)).alias("bits"))
+    )
+    highest_bit = F.length(F.bin(bits))
+    unbroken_bits = F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + 1)))
+    return with_empty_words.groupBy(*ENDPOINT).agg(
+        F.sum(F.bit_count(bits)).alias("pages"),
+        F.max(F.when(bits != 0, F.col("pages_before") + highest_bit)).alias("highest_page"),
+        F.min(F.when(unbroken_bits < _PAGES_PER_WORD, F.col("pages_before") + unbroken_bits)).alias("complete_through"),
+    )
+
+
+PAGE_PROGRESS_SQL = """
+    WITH arrived AS (
+        SELECT DISTINCT site_url, method, url, try_cast(params['page'] AS BIGINT) AS page
+        FROM captures
+        WHERE kind = 'list' AND status BETWEEN 200 AND 299 AND regexp_full_match(params['page'], '[0-9]{1,9}')
+          AND page > 0
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY site_url, method, url ORDER BY page) AS place FROM arrived
+    )
+    SELECT site_url, method, url, count(*) AS pages, max(page) AS highest_page,
+           count(*) FILTER (page = place) AS complete_through
+    FROM ranked
+    GROUP BY site_url, method, url
+"""

@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from functools import cached_property
 
-from jobglean.functions import adverts, listings
+from jobglean.operators import adverts
+from jobglean.operators.listing import ARRAY_KEYS, CURSOR_KEYS
 from jobglean.schemas import JOB_FIELDS
 from tests.brute_force import markup
 from tests.brute_force.discovery import Discovery
@@ -72,10 +73,10 @@ class Crawl(Discovery, Postings):
                 value if isinstance(value, dict) else {} for value in (row["json"], probes.get(row["endpoint"]))
             )
             arrays = {key: value for key, value in body.items() if isinstance(value, list)}
-            keys = [key for key in listings.ARRAY_KEYS if key in arrays]
+            keys = [key for key in ARRAY_KEYS if key in arrays]
             keys += [key for key in probe if isinstance(first(arrays.get(key, [])), dict)]
             signals = dict(
-                has_more=has_more(body, dict(row["request"])), next_cursor=first_truthy(body, listings.CURSOR_KEYS)
+                has_more=has_more(body, dict(row["request"])), next_cursor=first_truthy(body, CURSOR_KEYS)
             )
             pages.append(row | signals | dict(array_key=first(keys), item_count=len(arrays.get(first(keys), []))))
         return pages
@@ -286,7 +287,7 @@ class Crawl(Discovery, Postings):
     @cached_property
     def streamed_postings(self):
         return [
-            item for page in self.readable_pages if page["array_key"] in listings.ARRAY_KEYS for item in items_of(page)
+            item for page in self.readable_pages if page["array_key"] in ARRAY_KEYS for item in items_of(page)
         ]
 
     def stream_detail_match(self):

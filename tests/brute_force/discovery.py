@@ -4,9 +4,8 @@ import re
 from collections import Counter
 from functools import cached_property
 
-from jobglean.functions import listings
-from jobglean.operators.endpoints import TEMPLATES
-from jobglean.queries.sql import duckdb_sql
+from jobglean.operators.discovery import JOB_INDICATORS, LISTED_SITES_SQL, PAGINATION_WORDS, TEMPLATES, TOTAL_KEYS
+from jobglean.operators.monitoring import VALID_ENTRIES_SQL
 from tests.brute_force import markup
 from tests.brute_force.postings import firsts, grouped, select
 from tests.brute_force.values import INVALID, Number, as_text, bigint, first, parse
@@ -37,7 +36,7 @@ def all_texts(value):
 def paging_style(texts):
     text = " ".join(texts).lower()
     return first(
-        name for name, words in listings.PAGINATION_WORDS.items() if re.search("|".join(words), text)
+        name for name, words in PAGINATION_WORDS.items() if re.search("|".join(words), text)
     ) or "unknown"
 
 
@@ -47,7 +46,7 @@ class Discovery:
 
     @cached_property
     def listings(self):
-        return sql_rows(self.data_dir, duckdb_sql("load_site_list") + " ORDER BY site_ord")
+        return sql_rows(self.data_dir, LISTED_SITES_SQL + " ORDER BY site_ord")
 
     @cached_property
     def captures(self):
@@ -144,9 +143,9 @@ class Discovery:
         for row in self._successful("probe"):
             if row["typed"] and isinstance(body := row["json"], dict):
                 keys = sorted(
-                    key for key in keys_near_top(body) if re.search("(?i)" + "|".join(listings.JOB_INDICATORS), key)
+                    key for key in keys_near_top(body) if re.search("(?i)" + "|".join(JOB_INDICATORS), key)
                 )
-                totals = (total.written for total in map(body.get, listings.TOTAL_KEYS) if isinstance(total, Number))
+                totals = (total.written for total in map(body.get, TOTAL_KEYS) if isinstance(total, Number))
                 found[row["capture_id"]] = row | dict(
                     schema_keys=list(body),
                     job_fields=keys,
@@ -161,7 +160,7 @@ class Discovery:
 
     def probe_heuristic_audit(self):
         for row in self.profiles.values():
-            strict = bool(set(map(str.lower, row["job_fields"])) & set(map(str.lower, listings.JOB_INDICATORS)))
+            strict = bool(set(map(str.lower, row["job_fields"])) & set(map(str.lower, JOB_INDICATORS)))
             style = paging_style(row["schema_keys"])
             if row["accepted"] and (not strict or style != row["pagination_type"]):
                 yield select([row], "capture_id", "site_url", "pagination_type")[0] | dict(
@@ -216,7 +215,7 @@ class Discovery:
             yield stages | dict(template_no=number, chosen=chosen[number])
 
     def refresh_endpoint_cache(self):
-        entries = sql_rows(self.data_dir, duckdb_sql("shared/valid_entries") + " ORDER BY run_at, entry_no")
+        entries = sql_rows(self.data_dir, VALID_ENTRIES_SQL + " ORDER BY run_at, entry_no")
         cache = {e["site_url"]: e["endpoint_used"] for e in entries if e["status"] == "success" and e["endpoint_used"]}
         now = {row["site_url"]: row["endpoint"] for row in self.detect_endpoints()}
         for site in cache.keys() | self.detected.keys():

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 from functools import cached_property
 from itertools import pairwise
 
-from jobglean.functions import fields
-from jobglean.operators.enrichment import DETAIL_PATHS
-from jobglean.plans.job_store import STORED_FIELDS
+from jobglean.operators.deduplication import RAW_IDENTITY_KEYS, STORED_FIELDS
+from jobglean.operators.enrichment import DETAIL_PATHS, LINK_ID_KEYS, LINK_KEYS
+from jobglean.operators.normalization import FIELD_SPELLINGS, SITE_ADDRESS_KEYS
 from jobglean.schemas import JOB_FIELDS
 from tests.brute_force import values
 from tests.brute_force.markup import readable_text
@@ -32,19 +32,19 @@ def firsts(rows, *names):
 
 
 def spellings(posting, field):
-    return [key for key in fields.FIELD_SPELLINGS[field] if posting.get(key) is not None]
+    return [key for key in FIELD_SPELLINGS[field] if posting.get(key) is not None]
 
 
 def describe(posting, site_url, fetched_at):
     """Everything that follows from one posting."""
     row = {
         field: first(values.as_text(posting[key]).strip() for key in spellings(posting, field))
-        for field in fields.FIELD_SPELLINGS
+        for field in FIELD_SPELLINGS
     }
     row["date_text"] = row["date_posted"]
     row["rule"], row["date_posted"] = values.standard_date(row["date_text"], fetched_at)
     row["site"], row["from_key"] = "", None
-    for key in reversed(fields.SITE_ADDRESS_KEYS):
+    for key in reversed(SITE_ADDRESS_KEYS):
         if found := re.match(r"(?i)([a-z][a-z0-9+.-]*:)?(//[^/?#]+)", str(posting.get(key))):
             row["site"], row["from_key"] = (found[1] or "https:").lower() + found[2], key
     row["source_site"] = site_url or row["site"]
@@ -52,8 +52,8 @@ def describe(posting, site_url, fetched_at):
     row["dedup_key"] = job_key(row["title"], row["location"], row["source_site"])
     row["candidates"] = {}
     if site_url:
-        row["link_id"] = first_truthy(posting, fields.LINK_ID_KEYS)
-        row["link"] = first(link for link in map(posting.get, fields.LINK_KEYS) if isinstance(link, str) and link)
+        row["link_id"] = first_truthy(posting, LINK_ID_KEYS)
+        row["link"] = first(link for link in map(posting.get, LINK_KEYS) if isinstance(link, str) and link)
         row["link_url"] = resolve(site_url, row["link"])
         paths = DETAIL_PATHS + DETAIL_PATHS[-3:] if row["link_id"] else ()
         urls = [row["link_url"], *(resolve(site_url, path + row["link_id"]) for path in paths)]
@@ -126,7 +126,7 @@ class Postings:
         wins = [
             dict(site_url=row["site_url"] or "", field=field, spelling=keys[0], hides=len(keys) > 1)
             for row in self.rows
-            for field in fields.FIELD_SPELLINGS
+            for field in FIELD_SPELLINGS
             if (keys := spellings(row["job_json"], field))
         ]
         for key, rows in grouped(wins, "site_url", "field", "spelling"):
@@ -140,7 +140,7 @@ class Postings:
             for key, value in row["job_json"].items()
         ]
         for key, rows in grouped(members, "key_name", "value_type"):
-            field = first(field for field, keys in fields.FIELD_SPELLINGS.items() if key["key_name"] in keys)
+            field = first(field for field, keys in FIELD_SPELLINGS.items() if key["key_name"] in keys)
             yield key | dict(field=field, postings=len(rows), sites=len({row["site"] for row in rows if row["site"]}))
 
     def field_completeness(self):
@@ -184,7 +184,7 @@ class Postings:
 
     def dedup_raw_postings(self):
         def key_of(posting):
-            return job_key(*(first_truthy(posting, keys) for keys in fields.RAW_IDENTITY_KEYS.values()))
+            return job_key(*(first_truthy(posting, keys) for keys in RAW_IDENTITY_KEYS.values()))
 
         for key, rows in grouped([row | {"dedup_key": key_of(row["job_json"])} for row in self.rows], "dedup_key"):
             yield key | dict(posting_id=rows[0]["posting_id"], payload=rows[0]["payload"], copies=len(rows))

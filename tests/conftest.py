@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from jobglean.session import build_session
+from jobglean.cli import SESSION_SETTINGS
 from tests import odd_tables
 
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

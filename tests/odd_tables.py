@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from jobglean import schemas
-from jobglean.functions import adverts, fields, listings
-from jobglean.operators.endpoints import TEMPLATES
-from jobglean.operators.enrichment import DETAIL_PATHS
+from jobglean.operators import adverts, listing
+from jobglean.operators.discovery import TEMPLATES
+from jobglean.operators.enrichment import DETAIL_PATHS, LINK_KEYS
+from jobglean.operators.normalization import FIELD_SPELLINGS
 from tests.brute_force.values import resolve
 
 START = dt.datetime(2024, 3, 10, 1, tzinfo=dt.UTC)
@@ -101,8 +102,8 @@ class Maker(random.Random):
         return "{" + comma.join(f'"{key}":{self.choice(["", " "])}{value}' for key, value in members) + "}"
 
     def posting(self):
-        pools = dict(zip(fields.FIELD_SPELLINGS.values(), [IDS, TITLES, PLACES, LINKS, MARKUP, DATES]))
-        pools |= {fields.LINK_KEYS: LINKS, ("site", "source_site", "Title", "x y", ""): LINKS}
+        pools = dict(zip(FIELD_SPELLINGS.values(), [IDS, TITLES, PLACES, LINKS, MARKUP, DATES]))
+        pools |= {LINK_KEYS: LINKS, ("site", "source_site", "Title", "x y", ""): LINKS}
         keys = [(key, texts) for keys, texts in pools.items() for key in self.some(keys + keys[:1] * 9, 2)]
         return self.object((key, self.value(texts)) for key, texts in self.sample(keys, len(keys)))
 
@@ -134,7 +135,7 @@ class Maker(random.Random):
         return self.object([*extras, (array_key, f"[{', '.join(items)}]"), *signals])
 
     def endpoint(self, site, method, url):
-        key = self.choice([*listings.ARRAY_KEYS[:3], "vacancies", "open roles"])
+        key = self.choice([*listing.ARRAY_KEYS[:3], "vacancies", "open roles"])
         word = self.choice(["page", "Limit", "cursor", "continuation", "none"])
         extras = [
             ("total", self.value(["3"])), ("totalCount", "12"), ("valid", "1"), ("a", '{"b": [{"ID": {"title": 1}}]}')
@@ -156,7 +157,7 @@ class Maker(random.Random):
         cursors = [None, "a", "7", "1.10", '{"k":[1]}']
         for cursor, following in zip(cursors, ['"a"', "7", "1.10", '{"k": [1]}', self.choice(['"a"', '"z"', "0"])]):
             params = dict(pageSize="50") | (dict(cursor=cursor) if cursor else {})
-            add(params, lambda: self.page(key, [("nextCursor", '""'), (self.choice(listings.CURSOR_KEYS), following)]))
+            add(params, lambda: self.page(key, [("nextCursor", '""'), (self.choice(listing.CURSOR_KEYS), following)]))
 
     def advert(self):
         if self.random() < 0.6:

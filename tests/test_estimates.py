@@ -5,9 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from jobglean.operators import sketches
-from jobglean.queries import estimates
-from jobglean.sources.commits import write_parquet
+from jobglean.operators import estimates
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped, select
 from tests.brute_force.values import job_key
@@ -45,11 +43,12 @@ def test_frequent_titles(spark, data_dir):
     assert all(abs(estimate - counts[title]) <= 0.002 * total <= counts[title] for title, estimate in found.items())
 
 
-def test_frequent_titles_among_more_titles_than_counters(spark):
-    jobs = spark.range(500_000).selectExpr(
-        "CASE WHEN id % 240 = 0 THEN 'Cook' WHEN id % 600 = 1 THEN 'Rare' ELSE string(id) END AS title"
-    )
-    found = dict(sketches.frequent_titles(jobs).collect())
+def test_frequent_titles_among_more_titles_than_counters(spark, tmp_path):
+    number = F.col("id")
+    title = F.when(number % 240 == 0, "Cook").when(number % 600 == 1, "Rare").otherwise(number.cast("string"))
+    postings = spark.range(500_000).select(F.to_json(F.struct(title.alias("title"))).alias("payload"))
+    postings.write.parquet(f"{tmp_path}/raw_postings.parquet")
+    found = dict(estimates.approx_frequent_titles(spark, str(tmp_path)).collect())
     assert list(found) == ["cook"] and abs(found["cook"] - 2084) <= 1000
 
 
@@ -63,9 +62,12 @@ def test_seen_filter_never_misses(spark, data_dir):
 
 
 def test_seen_filter_is_small_and_precise_when_all_keys_differ(spark, tmp_path):
-    keys = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("dedup_key"))
-    stored = write_parquet(sketches.build_seen_filter(keys.where("id < 200000")), f"{tmp_path}/filter")
-    assert sum(path.stat().st_size for path in tmp_path.glob("filter/*")) <= 4 * 200_000 + 65_536
-    marked = sketches.screen(keys, stored).where("maybe_seen")
-    assert marked.where("id < 200000").count() == 200_000
-    assert marked.where("id >= 200000").count() <= 0.02 * 200_000
+    jobs = spark.range(400_000).select(F.col("id").alias("posting_id"), F.col("id").cast("string").alias("title"))
+    is_archived = F.col("posting_id") < 200_000
+    jobs.where(is_archived).write.parquet(f"{tmp_path}/job_archive.parquet")
+    jobs.withColumn("payload", F.to_json(F.struct("title"))).write.parquet(f"{tmp_path}/raw_postings.parquet")
+
+    marked = estimates.approx_seen_filter(spark, str(tmp_path), f"{tmp_path}/filter").where(F.col("maybe_seen"))
+    assert 0 < sum(path.stat().st_size for path in tmp_path.glob("filter/*/*")) <= 4 * 200_000 + 65_536
+    assert marked.where(is_archived).count() == 200_000
+    assert marked.where(~is_archived).count() <= 0.02 * 200_000

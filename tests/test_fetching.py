@@ -3,15 +3,10 @@
 import json
 from collections import Counter
 
-from jobglean import schemas
-from jobglean.operators.sites import listed_sites
-from jobglean.plans.fetching import pending_requests
-from jobglean.plans.harvest import Harvest
-from jobglean.queries.harvest import fetch_schedule
-from jobglean.sources.site_list import site_lines_of
+from jobglean.plans.harvest import fetch_schedule, harvest_jobs
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped
-from tests.odd_tables import START, write_rows
+from tests.odd_tables import START, write_rows, write_tables
 from tests.support import rows_of
 
 
@@ -47,17 +42,16 @@ def test_answering_the_pending_requests_crawls_a_site_to_its_end(spark, tmp_path
         ("/job/1", {}, None),
         ("/jobs/1", {}, "<main>Cook for us</main>"),
     ]
-    sites, captures = listed_sites(site_lines_of(spark, [site])), []
-    while True:
-        path = tmp_path / f"{len(captures)}.parquet"
-        write_rows(path, "captures", captures)
-        harvest = Harvest(sites, spark.read.schema(schemas.CAPTURES).parquet(str(path)))
-        if not (pending := rows_of(pending_requests(harvest))):
-            break
+    write_tables(tmp_path, {"site_lines": [dict(line_no=1, line=site)]})
+    sent = 0
+    while pending := rows_of(fetch_schedule(spark, str(tmp_path))):
         for request in sorted(pending, key=lambda row: row["url"]):
-            address, params, body = conversation[len(captures)]
-            assert (request["url"], dict(request["params"])) == (site + address, params)
+            address, params, body = conversation[sent]
+            assert (request["url"], json.loads(request["params"])) == (site + address, params)
             response = dict(status=200 if body else 404, content_type="application/json", body=body, fetched_at=START)
-            captures.append(request | response | dict(capture_id=len(captures), seq=len(captures)))
-    assert len(captures) == len(conversation)
-    assert [(job.title, job.description_text) for job in harvest.jobs.collect()] == [("Cook", "Cook for us")]
+            capture = request | response | dict(params=params, capture_id=sent, seq=sent)
+            write_rows(tmp_path / f"captures.parquet/sent-{sent}.parquet", "captures", [capture])
+            sent += 1
+    assert sent == len(conversation)
+    jobs = harvest_jobs(spark, str(tmp_path)).collect()
+    assert [(job.title, job.description_text) for job in jobs] == [("Cook", "Cook for us")]

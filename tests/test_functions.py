@@ -1,19 +1,20 @@
 """Column functions on hand-picked values. The broken JSON and HTML here is made up for the tests."""
 
 import datetime as dt
-import html as stdlib_html
+import html
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobglean.functions import dates, fields, html, jsonval, scripts, text, urls
-from jobglean.functions.core import bind
-from jobglean.functions.selectors import advert_parts
+from jobglean.functions import json_values, text
+from jobglean.operators.adverts import advert_parts
+from jobglean.operators.discovery import configs_in
+from jobglean.operators.normalization import POSTING_KEYS, field_value, strip_html_tags, with_date_posted
 from tests.brute_force import values
-from tests.odd_tables import BROKEN_JSON, ODD_JSON, ROCKET, Maker
-from tests.support import evaluate
+from tests.odd_tables import BROKEN_JSON, ODD_JSON, ROCKET, Maker, write_rows
+from tests.support import evaluate, rows_of
 
 
 def check(spark, expression, expected):
@@ -36,16 +37,15 @@ def test_json_is_read_exactly_like_a_strict_parser(spark):
     seeds = [*ODD_JSON, *filter(None, BROKEN_JSON), *(maker.posting() for _ in range(200))]
     seeds = [seed for seed in seeds if "\\ud" not in seed] + [json.dumps([ROCKET, "\\uD83D"], ensure_ascii=False)]
     texts = seeds + list(mutations(seeds, '{}[]",:\\ \t\n.-+eE01#\'/', 6000))
-    document = jsonval.read_document("text")
-    found = evaluate(spark, bind(document, lambda doc: F.struct(doc.isNotNull(), jsonval.as_text(doc["value"]))), texts)
-    objects = evaluate(spark, jsonval.read_members("text", ("id",)).isNotNull(), texts)
-    for source, result, is_object in zip(texts, found, objects):
-        value, (is_json, as_text) = values.parse(source), result.values()
-        assert (is_json, is_object) == (value is not values.INVALID, isinstance(value, dict)), source
-        if isinstance(value, (dict, list)):
-            assert values.parse(as_text) == value, source
-        elif is_json:
-            assert as_text == values.as_text(value), source
+    found = evaluate(spark, F.transform(json_values.parse_value(F.col("text")), json_values.as_text), texts)
+    objects = evaluate(spark, F.size(json_values.parse_members(F.col("text"), ["id"])), texts)
+    for source, as_text, is_object in zip(texts, found, objects):
+        value = values.parse(source)
+        assert (len(as_text), is_object) == (value is not values.INVALID, isinstance(value, dict)), source
+        if value is None or isinstance(value, (dict, list)):
+            assert values.parse(as_text[0]) == value, source
+        elif as_text:
+            assert as_text == [values.as_text(value)], source
 
 
 def test_numbers_keep_their_spelling(spark):
@@ -55,12 +55,12 @@ def test_numbers_keep_their_spelling(spark):
         return "".join(chance.choices("0123456789", k=chance.randint(1, most)))
 
     numbers = [f"{chance.choice(['', '-'])}{int(digits(9))}.{digits(10)}" for _ in range(20_000)]
-    inside = jsonval.as_text(jsonval.elements_of(jsonval.read_document("text")["value"])[0])
+    inside = json_values.as_text(F.from_json(json_values.parse_value(F.col("text"))[0], "array<string>")[0])
     check(spark, inside, {f"[{number} ]": number for number in numbers})
 
 
 def test_field_values(spark):
-    posting = jsonval.read_members("text", fields.POSTING_KEYS)
+    posting = json_values.parse_members(F.col("text"), POSTING_KEYS)
     expected = {
         '{"jobId": 7, "id": null}': "7",
         '{"id": "", "jobId": "x"}': "",
@@ -73,13 +73,13 @@ def test_field_values(spark):
         '{"\\u0069d": " \\u0022 a\\" b\\u00a0"}': '" a" b',
         '{"id": {"z": "\\u00e9\\ud83d\\ude80", "a": [1e2, true]}}': f'{{"z":"é{ROCKET}","a":[1e2,true]}}',
     }
-    check(spark, bind(posting, lambda members: fields.field_value(members, "job_id")), expected)
+    check(spark, F.transform(posting, lambda members: field_value(members, "job_id"))[0], expected)
 
 
 def test_truthiness_depends_on_the_type(spark):
     falsy = ["null", "false", "0", "-0", "0.00", "0e5", '""', "[]", "{ }"]
     truthy = ["true", "1", "0.01", '"0"', '"false"', '"[]"', '" "', "[null]", '{"a": null}']
-    truth = jsonval.is_truthy(jsonval.read_document("text")["value"])
+    truth = json_values.is_truthy(json_values.parse_value(F.col("text"))[0])
     check(spark, truth, dict.fromkeys(falsy, False) | dict.fromkeys(truthy, True))
 
 
@@ -99,24 +99,25 @@ def test_html_to_text(spark):
         "cut <script>off": "cut",
         "<br>&#0;&#xD800;&#99999999999999999999;&#x110000;&#;": "\N{REPLACEMENT CHARACTER}" * 4 + "&#;",
     }
-    check(spark, html.html_to_text("text"), expected)
+    check(spark, text.readable_text(F.col("text")), expected)
 
 
 def test_every_entity_is_decoded(spark):
-    entities = [f"&{name}x" for name in stdlib_html.entities.html5]
+    entities = [f"&{name}x" for name in html.entities.html5]
     entities += [f"&#{code};&#x{code:x} " for code in (*range(32, 127), *range(128, 300), 0x1F680)]
-    check(spark, html.decode_entities("text"), {entity: stdlib_html.unescape(entity) for entity in entities})
+    check(spark, text.decode_entities(F.col("text")), {entity: html.unescape(entity) for entity in entities})
 
 
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "&", '\\"', "1", " ", "<i>", "</i>"])
-def test_long_repetitive_texts_are_read_whole_and_quickly(spark, unit):
+def test_long_repetitive_texts_are_read_whole_and_quickly(spark, tmp_path, unit):
     body = unit * 100_000
     payload = json.dumps({"text": body + "end", "n": 1.5})
-    assert evaluate(
-        spark, jsonval.as_text(jsonval.read_object("text")["text"]), [payload, payload[:-20]]
-    ) == [body + "end", None]
-    cleaners = F.array(html.html_to_text("text"), html.strip_tags("text"), advert_parts("text")["markup"])
+    member = F.transform(json_values.parse_object(F.col("text")), lambda found: json_values.as_text(found["text"]))
+    assert evaluate(spark, member, [payload, payload[:-20]]) == [[body + "end"], []]
+    cleaners = F.array(text.readable_text(F.col("text")), advert_parts("text")["markup"])
     assert all("start" in cleaned for cleaned in evaluate(spark, cleaners, [f"<main>start{body}"])[0])
+    write_rows(tmp_path / "pages.parquet", "pages", [dict(page_id=1, html=f"<main>start{body}")])
+    assert "start" in strip_html_tags(spark, str(tmp_path)).first().plain_text
 
 
 def test_element_ends_and_links(spark):
@@ -148,11 +149,15 @@ def test_links_resolve_below_the_site(spark):
         "..": "https://a.example/b/",
         "../../../../g": "https://a.example/g",
     }
-    check(spark, urls.resolve(F.lit(site + "//"), "text"), expected)
+    check(spark, text.resolve_link(F.lit(site + "//"), F.col("text")), expected)
+
+
+def posted_dates(spark, texts, fetched_at):
+    rows = spark.createDataFrame([(written, fetched_at) for written in texts], "date_text string, fetched_at timestamp")
+    return {row["date_text"]: row["date_posted"] for row in rows_of(with_date_posted(rows))}
 
 
 def test_dates(spark):
-    fetched_at = F.lit("2024-03-31T00:30:00Z").cast("timestamp")
     spellings = {
         "2024-01-15": ["2024-1-15T8:30:00.5z", "15-01-2024", "january 15, 2024", "15  Jan 2024", "1705276800"],
         "2024-01-02": ["01/02/2024", "2024/1/2"],
@@ -164,15 +169,15 @@ def test_dates(spark):
         "2023-04-01": ["1 year ago"],
         None: ["2024-02-30", "01/15/24", "2024-01-15T08:30:60", "1705276800000", "1e999", "today", "", None],
     }
-    expected = {spelling: date for date, same in spellings.items() for spelling in same}
-    check(spark, dates.posted_date(dates.date_phrase("text"), fetched_at).cast("string"), expected)
+    expected = {written: date and dt.date.fromisoformat(date) for date, same in spellings.items() for written in same}
+    assert posted_dates(spark, expected, dt.datetime(2024, 3, 31, 0, 30, tzinfo=dt.UTC)) == expected
 
 
 def test_damaged_dates_agree_with_the_model(spark):
     seeds = ["2024-02-29T23:59:59.5Z", "12/11/2024", "1-2-0001", "May 31, 9999", "3 weeks ago", "1.5e9", "2024/12/31"]
     texts, now = list(mutations(seeds, "0123456789-/:. eT,", 3000)), dt.datetime(2024, 3, 31, tzinfo=dt.UTC)
     expected = {date_text: values.standard_date(date_text, now)[1] for date_text in texts}
-    check(spark, dates.posted_date(dates.date_phrase("text"), F.lit(now)), expected)
+    assert posted_dates(spark, expected, now) == expected
 
 
 def test_folding_follows_unicode(spark):
@@ -182,4 +187,4 @@ def test_folding_follows_unicode(spark):
 
 def test_the_vendor_word_is_a_parameter(spark):
     expected = {'window.AcmeConfig = {"limit": 5}': [5], 'window.portalConfig = {"limit": 5}': []}
-    check(spark, scripts.configs("text", "acme")["page_size"], expected)
+    check(spark, configs_in(F.col("text"), "acme")["page_size"], expected)

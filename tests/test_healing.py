@@ -2,9 +2,7 @@
 
 import json
 
-from jobglean.plans.healing import heal_sites
-from jobglean.queries import inputs
-from jobglean.queries.harvest import heal_changed_sites
+from jobglean.plans.healing import heal_changed_sites
 from tests.odd_tables import START, write_tables
 from tests.support import rows_of
 
@@ -48,18 +46,18 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
         ],
     )
     write_tables(tmp_path, tables)
-    readers = (inputs.probe_trials, inputs.captures, inputs.raw_postings, inputs.log_entries)
-    healing = heal_sites(*(read(spark, str(tmp_path)) for read in readers), f"{tmp_path}/healed")
+    repairs = heal_changed_sites(spark, str(tmp_path), f"{tmp_path}/healed")
+    healed_jobs = spark.read.parquet(f"{tmp_path}/healed/*/jobs")
 
     outcome = ("rerouted", "pagination_type", "title_key", "description_rule", "jobs_before", "jobs_after", "recovered")
-    assert {row["site_url"]: tuple(row[name] for name in outcome) for row in rows_of(healing.repairs)} == {
+    assert {row["site_url"]: tuple(row[name] for name in outcome) for row in rows_of(repairs)} == {
         "https://moved.example": (True, "page_based", None, None, 0, 6, True),
         "https://repaged.example": (True, "offset_based", None, None, 0, 6, True),
         "https://renamed.example": (False, "page_based", "headline", None, 1, 6, True),
         "https://restyled.example": (False, "page_based", None, 5, 6, 6, True),
         "https://gone.example": (False, None, None, None, 0, 0, False),
     }
-    jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healing.jobs)]
+    jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healed_jobs)]
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[1:-1] for title in TITLES)
 
 

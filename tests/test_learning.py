@@ -4,11 +4,10 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 
-from jobglean.functions.fields import FIELD_SPELLINGS
-from jobglean.learning import classifier, fields
-from jobglean.queries import models
-from jobglean.sources.tables import read_table
+from jobglean.operators import learning
+from jobglean.operators.normalization import FIELD_SPELLINGS
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped
 from tests.odd_tables import write_rows
@@ -20,7 +19,7 @@ def share(flags):
 
 
 def test_field_classifier_accuracy(spark, sample_dir):
-    predicted = dict(models.learn_field_classifier(spark, sample_dir).collect())
+    predicted = dict(learning.learn_field_classifier(spark, sample_dir).collect())
     held_out = {row["example_id"]: row["label"] for row in table_rows(sample_dir, "field_examples") if row["held_out"]}
     assert predicted.keys() == held_out.keys()
     assert share([predicted[example] == label for example, label in held_out.items() if label]) >= 0.85
@@ -33,7 +32,7 @@ def test_site_mappings_find_unknown_spellings(spark, sample_dir):
         field_of[key["key_name"]] = label if count > len(rows) / 2 else None
 
     mapped = {
-        (row.site_url, row.field): row.key_name for row in models.learn_site_mappings(spark, sample_dir).collect()
+        (row.site_url, row.field): row.key_name for row in learning.learn_site_mappings(spark, sample_dir).collect()
     }
     hits, unknown_hits = [], []
     for site, rows in grouped(Crawl(sample_dir).sited, "site_url"):
@@ -51,7 +50,7 @@ def test_site_mappings_find_unknown_spellings(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("query", "kind", "target"),
-    [(models.learn_listing_detector, "probe", 0.85), (models.learn_placeholder_detector, "detail", 0.8)],
+    [(learning.learn_listing_detector, "probe", 0.85), (learning.learn_placeholder_detector, "detail", 0.8)],
 )
 def test_detector_balanced_accuracy(spark, sample_dir, query, kind, target):
     rows = rows_of(query(spark, sample_dir))
@@ -69,7 +68,7 @@ def test_detector_balanced_accuracy(spark, sample_dir, query, kind, target):
     assert len(recalls) == 2 and share(recalls) >= target
 
 
-@pytest.mark.parametrize("query", [models.learn_field_classifier, models.learn_listing_detector])
+@pytest.mark.parametrize("query", [learning.learn_field_classifier, learning.learn_listing_detector])
 def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path, query):
     shutil.copy(f"{sample_dir}/captures.parquet", tmp_path)
     for table, wrong in (("field_examples", {"label": "title"}), ("capture_labels", {"genuine": False})):
@@ -79,13 +78,15 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path, query):
 
 
 def test_saved_model_predicts_the_same(spark, sample_dir, tmp_path):
-    examples, path = read_table(spark, sample_dir, "field_examples"), f"{tmp_path}/model"
-    trained = rows_of(fields.classify_fields(examples, fields.train_field_classifier(examples, path)))
-    assert_same_rows(fields.classify_fields(examples, classifier.load(path)), trained)
+    predicted = dict(learning.learn_field_classifier(spark, sample_dir, str(tmp_path)).collect())
+    (saved,) = tmp_path.iterdir()
+    examples = learning.describe_examples(spark.read.parquet(f"{sample_dir}/field_examples.parquet"))
+    scored = PipelineModel.load(str(saved)).transform(examples).collect()
+    assert {row.example_id: learning.LABELS[int(row.prediction)] for row in scored if row.held_out} == predicted
 
 
 def test_odd_rows_get_an_answer_even_without_training_data(spark, odd_dir):
-    scores = rows_of(models.learn_placeholder_detector(spark, odd_dir))
+    scores = rows_of(learning.learn_placeholder_detector(spark, odd_dir))
     assert scores and all(0 <= row["score"] <= 1 for row in scores)
     sites = {row["site_url"] for row in Crawl(odd_dir).sited}
-    assert models.learn_site_mappings(spark, odd_dir).count() == 6 * len(sites)
+    assert learning.learn_site_mappings(spark, odd_dir).count() == 6 * len(sites)

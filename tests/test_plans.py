@@ -2,29 +2,36 @@
 
 import datetime as dt
 import json
-from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from jobglean.cli import main
-from jobglean.operators.normalize import normalize_postings
-from jobglean.operators.sites import listed_sites
-from jobglean.plans.endpoint_cache import EndpointCache
-from jobglean.plans.incremental import IncrementalDeduplicator
-from jobglean.plans.intake import split_postings
-from jobglean.plans.job_store import JobStore
-from jobglean.plans.resume import ResumableHarvest
-from jobglean.queries import inputs
-from jobglean.schemas import JOB_FIELDS
-from jobglean.sources.jobs_json import read_jobs
-from jobglean.sources.site_list import site_lines_of
-from jobglean.sources.stats_csv import read_stats
+from jobglean.operators import deduplication, discovery
+from jobglean.plans.harvest import run_in_steps
+from jobglean.schemas import JOB, JOB_FIELDS
+from jobglean.sources.folders import finished_versions
+from jobglean.sources.storage import read_stats_history
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import select
+from tests.odd_tables import START, write_rows, write_tables
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
+def die_while_writing(patch, suffix):
+    """Make the Parquet write to a path with this ending leave its files behind, unfinished, and fail."""
+    write = DataFrameWriter.parquet
+
+    def parquet(writer, path):
+        if not path.endswith(suffix):
+            return write(writer, path)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+        raise OSError("The job was killed.")
+
+    patch.setattr(DataFrameWriter, "parquet", parquet)
+
+
 def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tmp_path, caplog):
     model, site_file = Crawl(odd_dir), tmp_path / "sites.txt"
 
@@ -40,94 +47,126 @@ def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tm
     assert harvest(["# nothing"]) == 1
     assert "line 1: oops" in caplog.text
 
-    assert_same_rows(read_jobs(spark, f"{tmp_path}/jobs"), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
+    published = spark.read.schema(JOB).json(finished_versions(spark, f"{tmp_path}/jobs")[-1])
+    assert_same_rows(published, select(model.harvest_jobs_list_only(), *JOB_FIELDS))
     records = [json.loads(line) for path in tmp_path.glob("jobs/**/*.json") for line in path.read_bytes().splitlines()]
     assert {tuple(record) for record in records} == {JOB_FIELDS}
-    history = rows_of(read_stats(spark, f"{tmp_path}/site_stats"))
+    history = rows_of(read_stats_history(spark, f"{tmp_path}/site_stats"))
     assert len(history) == 20 + len(listed) + 1
     assert len({dt.datetime.fromisoformat(row["logged_at"]) for row in history}) == 3
 
 
-def test_interrupted_run_resumes_from_stored_state(spark, odd_dir, tmp_path):
-    model, captures = Crawl(odd_dir), inputs.captures(spark, odd_dir)
+def test_interrupted_run_resumes_from_stored_state(spark, odd_dir, tmp_path, monkeypatch):
+    model, sites = Crawl(odd_dir), discovery.load_site_list(spark, odd_dir)
+    captures, state_dir = spark.read.parquet(f"{odd_dir}/captures.parquet"), str(tmp_path)
 
-    def reopened():
-        return ResumableHarvest(spark, str(tmp_path))
+    def finished_steps():
+        return len(finished_versions(spark, f"{state_dir}/steps", "site_stats"))
 
-    reopened().start(inputs.listed_sites(spark, odd_dir))
-    assert reopened().run(captures, sites_per_step=11, max_steps=1, enrich=False) == 1
-    finished = rows_of(reopened().jobs())
-    with mock.patch("jobglean.sources.files.create_marker", side_effect=OSError), pytest.raises(OSError):
-        reopened().run(captures, enrich=False)
-    assert_same_rows(reopened().jobs(), finished)
+    first_step = run_in_steps(sites, captures, state_dir, sites_per_step=11, max_steps=1, enrich=False)
+    assert (finished_steps(), first_step.sites_left) == (1, len(model.listings) - 11)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        die_while_writing(patch, "site_stats")
+        run_in_steps(sites, captures, state_dir, enrich=False)
+    assert_same_rows(run_in_steps(sites, captures, state_dir, max_steps=0).jobs, rows_of(first_step.jobs))
 
-    reopened().start(listed_sites(site_lines_of(spark, ["https://another-list.example"])))
+    another_list = spark.createDataFrame([(1, "https://another-list.example")], sites.schema)
     is_finished = F.col("site_url").isin([site["site_url"] for site in model.listings[:11]])
-    unfinished_only = captures.where(~is_finished | F.expr("kind != 'list'"))
-    assert reopened().run(unfinished_only, sites_per_step=40, enrich=False) == 2
-    assert reopened().run(captures, enrich=False) == 0
-    assert_same_rows(reopened().jobs(), model.harvest_jobs_list_only())
-    assert_same_rows(reopened().site_stats().drop("logged_at"), model.harvest_site_stats())
+    unfinished_only = captures.where(~is_finished | (F.col("kind") != "list"))
+    run_in_steps(another_list, unfinished_only, state_dir, sites_per_step=40, enrich=False)
+    assert finished_steps() == 3
 
+    jobs, site_stats, sites_left = run_in_steps(sites, captures, state_dir, enrich=False)
+    assert (finished_steps(), sites_left) == (3, 0)
+    assert_same_rows(jobs, model.harvest_jobs_list_only())
+    assert_same_rows(site_stats.drop("timestamp"), model.harvest_site_stats())
 
-def test_seen_set_outlives_the_run_until_it_is_reset(spark, tmp_path):
-    schema = "id int, title string, location string, source_site string"
 
-    def reopened():
-        return IncrementalDeduplicator(spark, str(tmp_path), schema)
+def test_resume_command_publishes_jobs_once_all_sites_are_finished(spark, odd_dir, tmp_path):
+    model = Crawl(odd_dir)
+    (tmp_path / "sites.txt").write_text("\n".join(site["site_url"] for site in model.listings), encoding="utf-8")
+    command = ["resume", "--sites", f"{tmp_path}/sites.txt", "--captures", f"{odd_dir}/captures.parquet"]
+    command += ["--output", str(tmp_path), "--no-details", "--sites-per-step", "40", "--max-steps", "1"]
+    assert main(command, spark) == 0 and not (tmp_path / "jobs").exists()
+    assert main(command, spark) == 0
+    assert main(command, spark) == 0
+    (published,) = finished_versions(spark, f"{tmp_path}/jobs")
+    assert_same_rows(spark.read.schema(JOB).json(published), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
 
-    def passed(*rows):
-        return sorted(row.id for row in reopened().process(spark.createDataFrame(rows, schema), ["id"]).collect())
 
-    batch = [(2, " dev", "ny ", "S1"), (1, "Dev", "NY", "s1"), (3, "Dev", "NY", "s2")]
-    assert passed(*batch) == [1, 3]
-    assert passed(*batch) == []
-    assert passed((4, None, "", "s1"), (5, "", None, "s1"), (6, "DEV", "NY", "s2")) == [4]
-    reopened().reset()
-    assert reopened().seen_keys().count() == 0
-    assert passed(batch[0]) == [2]
-    assert (reopened().seen_keys().count(), reopened().output().count()) == (1, 4)
+def test_seen_set_outlives_the_run_until_it_is_reset(spark, tmp_path):
+    state_dir = f"{tmp_path}/state"
+    write_rows(tmp_path / "job_archive.parquet", "job_archive", [])
 
+    def passed(job, *postings):
+        rows = [
+            dict(posting_id=number, batch_no=1, site_url=site, payload=json.dumps(dict(title=title, location=location)))
+            for number, title, location, site in postings
+        ]
+        write_rows(tmp_path / "raw_postings.parquet", "raw_postings", rows)
+        return sorted(row.posting_id for row in job(spark, str(tmp_path), state_dir).collect())
 
-def test_merging_the_latest_batch_again_changes_nothing(spark, odd_dir, tmp_path):
-    jobs = normalize_postings(inputs.raw_postings(spark, odd_dir), keep=("posting_id", "batch_no"))
-    store = JobStore(spark, str(tmp_path))
-    store.initialize(inputs.archive(spark, odd_dir))
-    store.merge(jobs.where("batch_no = 1"))
-    merged = rows_of(store.read())
-    JobStore(spark, str(tmp_path)).merge(jobs.where("batch_no = 1"))
-    assert {row["origin"] for row in merged} == {"archive", "inserted", "updated"}
-    assert_same_rows(store.read(), merged)
+    batch = [(2, " dev", "ny ", "S1"), (1, "Dev", "NY", "s1"), (3, "Dev", "NY", "s2")]
+    later = [(4, None, "", "s1"), (5, "", None, "s1"), (6, "DEV", "NY", "s2")]
+    assert passed(deduplication.dedup_incremental, *batch) == [1, 3]
+    assert passed(deduplication.dedup_incremental, *batch) == [1, 3]
+    assert passed(deduplication.dedup_incremental, *later) == [1, 3, 4]
+    assert passed(deduplication.dedup_with_reset, batch[0]) == [2]
+    assert deduplication.seen_keys(spark, state_dir).count() == 1
+    assert passed(deduplication.dedup_incremental, *batch) == [2, 3]
 
 
-def test_refreshing_the_cache_again_keeps_its_endpoints(spark, tmp_path):
-    cache = EndpointCache(spark, str(tmp_path))
-    cached = [(site, "old") for site in ("same", "moved", "lost", "unlisted")]
-    cache.initialize(spark.createDataFrame(cached, "site_url string, endpoint string"))
-    detections = dict(same="old", moved="fresh", lost=None, new="fresh", never=None)
-    detected = spark.createDataFrame(detections.items(), "site_url string, url string")
+def test_after_resets_the_seen_set_holds_the_last_batch(spark, odd_dir, tmp_path):
+    snapshots = rows_of(deduplication.dedup_with_reset(spark, odd_dir, str(tmp_path)))
+    last_batch = max(row["batch_no"] for row in snapshots)
+    expected = select([row for row in snapshots if row["batch_no"] == last_batch], "dedup_key")
+    assert_same_rows(deduplication.seen_keys(spark, str(tmp_path)), expected)
 
-    assert [row.site_url == row.change for row in cache.refresh(detected).collect()] == [True] * 5
-    assert {row.change for row in cache.refresh(detected).collect()} == {"same", "unlisted"}
-    assert dict(cache.read().collect()) == dict(same="old", moved="fresh", new="fresh", unlisted="old")
 
+@pytest.mark.parametrize("job", [deduplication.dedup_incremental, deduplication.upsert_job_store])
+def test_a_batch_that_stops_halfway_does_no_harm(spark, odd_dir, tmp_path, monkeypatch, job):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        die_while_writing(patch, "0000000002")
+        job(spark, odd_dir, str(tmp_path))
+    assert_same_rows(job(spark, odd_dir, str(tmp_path)), getattr(Crawl(odd_dir), job.__name__)())
 
-def test_query_command_writes_its_result(spark, odd_dir, tmp_path):
-    assert main(["query", "infer_source_site", "--data", odd_dir, "--output", f"{tmp_path}/out"], spark) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), Crawl(odd_dir).infer_source_site())
 
+def test_merging_the_latest_batch_again_changes_nothing(spark, odd_dir, tmp_path):
+    merged = rows_of(deduplication.upsert_job_store(spark, odd_dir, f"{tmp_path}/store"))
+    assert {row["origin"] for row in merged} == {"archive", "inserted", "updated"}
 
-def test_every_posting_is_stored_as_valid_or_in_quarantine(spark, odd_dir, tmp_path):
-    valid, quarantine = split_postings(inputs.raw_postings(spark, odd_dir), f"{tmp_path}/postings")
-    assert_same_rows(valid.select("posting_id"), select(Crawl(odd_dir).rows, "posting_id"))
-    assert_same_rows(valid.union(quarantine.drop("reason")), table_rows(odd_dir, "raw_postings"))
+    postings = table_rows(odd_dir, "raw_postings")
+    latest = max(row["batch_no"] for row in postings)
+    write_rows(tmp_path / "raw_postings.parquet", "raw_postings", [row for row in postings if row["batch_no"] == latest])
+    assert_same_rows(deduplication.upsert_job_store(spark, str(tmp_path), f"{tmp_path}/store"), merged)
 
 
-def test_resume_command_publishes_jobs_once_all_sites_are_finished(spark, odd_dir, tmp_path):
-    model = Crawl(odd_dir)
-    (tmp_path / "sites.txt").write_text("\n".join(site["site_url"] for site in model.listings), encoding="utf-8")
-    command = ["resume", "--sites", f"{tmp_path}/sites.txt", "--captures", f"{odd_dir}/captures.parquet"]
-    command += ["--output", str(tmp_path), "--no-details", "--sites-per-step", "40", "--max-steps", "1"]
-    assert main(command, spark) == 0 and not (tmp_path / "jobs").exists()
-    assert main(command, spark) == 0
-    assert_same_rows(read_jobs(spark, f"{tmp_path}/jobs"), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
+def test_refreshing_the_cache_again_keeps_its_endpoints(spark, tmp_path):
+    old = {site: f"https://{site}/api/jobs" for site in ("same", "moved", "lost", "unlisted")}
+    fresh = {"same": old["same"], "moved": "https://moved/api/v1/jobs", "new": "https://new/api/jobs"}
+    logged = dict(logged_at="2024-03-01T00:00:00", status="success", total_jobs_scraped="1")
+    probe = dict(kind="probe", method="GET", seq=1, status=200, content_type="application/json", fetched_at=START)
+    tables = dict(
+        site_lines=[dict(line_no=n, line=f"https://{site}") for n, site in enumerate([*fresh, "lost", "never"])],
+        stats_log=[
+            dict(logged, entry_no=n, site_url=f"https://{site}", endpoint_used=old[site]) for n, site in enumerate(old)
+        ],
+        captures=[
+            dict(probe, capture_id=n, site_url=f"https://{site}", url=fresh[site], body='{"jobs": []}')
+            for n, site in enumerate(fresh)
+        ],
+    )
+    write_tables(tmp_path, tables)
+
+    first, second = (rows_of(discovery.refresh_endpoint_cache(spark, str(tmp_path), f"{tmp_path}/c")) for _ in range(2))
+    assert [row["site_url"] == f"https://{row['change']}" for row in first] == [True] * 5
+    assert {row["change"] for row in second} == {"same", "unlisted"}
+    cached = {row["site_url"].removeprefix("https://"): row["endpoint"] for row in second}
+    assert cached == fresh | {"unlisted": old["unlisted"]}
+
+
+def test_run_command_writes_its_result(spark, odd_dir, tmp_path):
+    assert main(["run", "infer_source_site", "--data", odd_dir, "--result", f"{tmp_path}/out"], spark) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), Crawl(odd_dir).infer_source_site())
+    with pytest.raises(SystemExit, match="takes no --horizon"):
+        main(["run", "infer_source_site", "--data", odd_dir, "--horizon", "1 hour"], spark)

@@ -3,20 +3,46 @@
 import functools
 import inspect
 from concurrent.futures import ThreadPoolExecutor
-from importlib import resources
 
 import pytest
 
+from jobglean.cli import JOBS
+from jobglean.operators import adverts, discovery, history, monitoring, normalization
 from jobglean.plans.harvest import EmptySiteListError
-from jobglean.queries.catalog import QUERIES
-from jobglean.queries.sql import duckdb_sql
+from jobglean.sources import storage
+from jobglean.streaming import jobs as streaming_jobs
 from tests.brute_force.crawl import Crawl
 from tests.support import assert_same_rows, rows_of, sql_rows
 
-WITH_SQL = [name for name in QUERIES if resources.files("jobglean.queries.sql").joinpath(f"{name}.sql").is_file()]
-WITH_MODEL = [name for name in QUERIES if hasattr(Crawl, name)]
+WITH_SQL = {
+    "load_site_list": discovery.LISTED_SITES_SQL,
+    "rejected_site_lines": discovery.REJECTED_LINES_SQL,
+    "site_spelling_groups": discovery.SPELLING_GROUPS_SQL,
+    "placeholder_detail_pages": adverts.PLACEHOLDER_PAGES_SQL,
+    "strip_html_tags": normalization.STRIPPED_PAGES_SQL,
+    "export_jobs_json": storage.EXPORTED_JOBS_SQL,
+    "append_stats_csv": storage.STATS_HISTORY_SQL,
+    "site_health": monitoring.SITE_HEALTH_SQL,
+    "failure_streaks": monitoring.FAILURE_STREAKS_SQL,
+    "yield_drop_alerts": monitoring.YIELD_DROPS_SQL,
+    "daily_run_report": monitoring.DAILY_REPORT_SQL,
+    "postings_since_last_run": monitoring.POSTINGS_SINCE_LAST_RUN_SQL,
+    "retry_queue": monitoring.RETRY_QUEUE_SQL,
+    "host_request_rates": monitoring.HOST_RATES_SQL,
+    "job_changes": history.JOB_CHANGES_SQL,
+    "job_versions": history.JOB_VERSIONS_SQL,
+    "job_open_spells": history.OPEN_SPELLS_SQL,
+    "weekly_new_jobs": history.WEEKLY_NEW_JOBS_SQL,
+    "top_titles_by_location": history.TOP_TITLES_SQL,
+    "dedup_collisions": history.KEY_COLLISIONS_SQL,
+    "cross_site_duplicates": history.CROSS_SITE_DUPLICATES_SQL,
+    "stream_fetch_health": streaming_jobs.FETCH_HEALTH_SQL,
+    "stream_site_visits": streaming_jobs.SITE_VISITS_SQL,
+    "stream_page_progress": streaming_jobs.PAGE_PROGRESS_SQL,
+}
+WITH_MODEL = [name for name in JOBS if hasattr(Crawl, name)]
 NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume")
-OTHERS = [name for name in QUERIES if name not in WITH_SQL + WITH_MODEL]
+OTHERS = [name for name in JOBS if name not in [*WITH_SQL, *WITH_MODEL]]
 
 model_of = functools.cache(Crawl)
 
@@ -31,7 +57,7 @@ def result_of(request, spark):
 
     @functools.cache
     def started(name, data_dir):
-        return pool.submit(lambda: rows_of(QUERIES[name](spark, data_dir)))
+        return pool.submit(lambda: rows_of(JOBS[name](spark, data_dir)))
 
     for case in (item.callspec.params for item in request.session.items if item.module is request.module):
         started(case["name"], request.getfixturevalue(case["data_dir"]))
@@ -41,7 +67,7 @@ def result_of(request, spark):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(result_of, data_dir, name):
-    assert_same_rows(result_of(name, data_dir), sql_rows(data_dir, duckdb_sql(name)))
+    assert_same_rows(result_of(name, data_dir), sql_rows(data_dir, WITH_SQL[name]))
 
 
 @pytest.mark.parametrize("name", WITH_MODEL)

@@ -4,15 +4,15 @@ import datetime as dt
 import json
 import os
 from itertools import pairwise
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from jobglean import schemas
 from jobglean.cli import main
-from jobglean.queries import streams
-from jobglean.queries.sql import duckdb_sql
-from jobglean.sources.tables import stream_files
-from jobglean.streaming import jobs, monitoring
+from jobglean.streaming import jobs
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped, select
 from tests.odd_tables import START, write_rows
@@ -21,17 +21,16 @@ from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
 HOUR = dt.timedelta(hours=1)
 
 
-def feed(spark, tmp_path, make_job, table, pieces, **options):
-    """Start a new job on the same folder for each piece, and return the last result.
+def feed(spark, tmp_path, job, table, pieces, **options):
+    """Start the job anew on the same folder for each piece, and return the last result.
 
     After the first piece the job is set back to just before Spark recorded its last micro-batch as done.
     """
-    arrivals = tmp_path / "arrivals"
+    arrivals = tmp_path / f"{table}.parquet"
     arrivals.mkdir()
     for number, piece in enumerate(pieces):
         write_rows(arrivals / f"{number}.parquet", table, piece)
-        job = make_job(stream_files(spark, str(arrivals), schemas.TABLES[table]), str(tmp_path / "job"), **options)
-        result = job.catch_up()
+        result = job(spark, str(tmp_path), str(tmp_path / "job"), **options)
         if number == 0:
             last = max((tmp_path / "job/checkpoint/commits").glob("[0-9]"))
             last.with_name(f".{last.name}.crc").unlink()
@@ -65,13 +64,13 @@ def assert_bounded_deduplication(rows, model):
 
 def test_harvest_queries(spark, data_dir):
     model = Crawl(data_dir)
-    assert_one_posting_per_job(rows_of(streams.stream_harvest(spark, data_dir)), model)
-    assert_bounded_deduplication(rows_of(streams.stream_harvest_bounded(spark, data_dir)), model)
+    assert_one_posting_per_job(rows_of(jobs.stream_harvest(spark, data_dir)), model)
+    assert_bounded_deduplication(rows_of(jobs.stream_harvest_bounded(spark, data_dir)), model)
 
 
 def test_harvest_emits_each_job_once(spark, odd_dir, tmp_path):
     assert_one_posting_per_job(
-        feed(spark, tmp_path, jobs.harvest, "captures", thirds(odd_dir, "captures")), Crawl(odd_dir)
+        feed(spark, tmp_path, jobs.stream_harvest, "captures", thirds(odd_dir, "captures")), Crawl(odd_dir)
     )
 
 
@@ -79,7 +78,7 @@ def test_bounded_harvest_in_arrival_order(spark, sample_dir, tmp_path):
     rows = sorted(table_rows(sample_dir, "captures"), key=lambda row: row["capture_id"])
     pieces = [rows[start : start + 1000] for start in range(0, len(rows), 1000)]
     assert_bounded_deduplication(
-        feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour"), Crawl(sample_dir)
+        feed(spark, tmp_path, jobs.stream_harvest_bounded, "captures", pieces), Crawl(sample_dir)
     )
 
 
@@ -93,56 +92,74 @@ def list_response(capture_id, hours, title):
 def test_bounded_harvest_forgets_keys(spark, tmp_path):
     sightings = [(0, "cook"), (0.5, "cook"), (3, "pilot"), (4, "cook")]
     pieces = [[list_response(number, *sighting)] for number, sighting in enumerate(sightings)]
-    emitted = feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour")
+    emitted = feed(spark, tmp_path, jobs.stream_harvest_bounded, "captures", pieces)
     assert sorted(row["capture_id"] for row in emitted) == [0, 2, 3]
 
 
 def test_a_late_copy_does_not_hide_the_one_that_is_on_time(spark, tmp_path):
     pieces = [[list_response(0, 5, "pilot")], [list_response(1, 1, "cook"), list_response(2, 5, "cook")]]
-    emitted = feed(spark, tmp_path, jobs.harvest, "captures", pieces, horizon="1 hour")
+    emitted = feed(spark, tmp_path, jobs.stream_harvest_bounded, "captures", pieces)
     assert sorted(row["capture_id"] for row in emitted) == [0, 2]
 
 
-@pytest.mark.parametrize("make_job", [jobs.detail_matches, monitoring.fetch_health, monitoring.site_visits])
-def test_a_horizon_bounds_every_state(spark, tmp_path, make_job):
+@pytest.mark.parametrize("job", [jobs.stream_detail_match, jobs.stream_fetch_health, jobs.stream_site_visits])
+def test_a_horizon_bounds_every_state(spark, tmp_path, monkeypatch, job):
+    arrivals = tmp_path / "captures.parquet"
+    arrivals.mkdir()
     for day in range(4):
         page = list_response(2 * day, 24 * day, "") | dict(body='{"jobs": [{"url": "https://s/1"}]}')
         detail = page | dict(capture_id=2 * day + 1, kind="detail", url="https://s/1")
-        write_rows(tmp_path / f"{day}.parquet", "captures", [page, detail])
-        os.utime(tmp_path / f"{day}.parquet", (day + 1, day + 1))
-    arrivals = stream_files(spark, f"{tmp_path}/*.parquet", schemas.CAPTURES, files_per_batch=1)
-    job = make_job(arrivals, f"{tmp_path}/job", horizon="1 hour")
-    query = job.start(availableNow=True)
-    query.awaitTermination()
+        write_rows(arrivals / f"{day}.parquet", "captures", [page, detail])
+        os.utime(arrivals / f"{day}.parquet", (day + 1, day + 1))
+
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    wait = StreamingQuery.awaitTermination
+    with mock.patch.object(StreamingQuery, "awaitTermination", autospec=True, side_effect=wait) as awaited:
+        result = job(spark, str(tmp_path), horizon="1 hour")
+    (query,) = awaited.call_args.args
     state_sizes = [[state.numRowsTotal for state in batch.stateOperators] for batch in query.recentProgress]
-    assert state_sizes[-1] == state_sizes[0]
-    assert job.result().count() >= 4
+    assert len(state_sizes) >= 4 and state_sizes[-1] == state_sizes[0]
+    assert result.count() >= 4
 
 
 def test_job_store(spark, odd_dir, tmp_path):
-    stored = feed(spark, tmp_path, jobs.job_store, "raw_postings", thirds(odd_dir, "raw_postings"))
+    stored = feed(spark, tmp_path, jobs.stream_job_store, "raw_postings", thirds(odd_dir, "raw_postings"))
     assert_same_rows(stored, Crawl(odd_dir).stream_job_store())
 
 
 @pytest.mark.parametrize("horizon", [None, "2 days"])
 def test_detail_matches(spark, odd_dir, tmp_path, horizon):
-    matches = feed(spark, tmp_path, jobs.detail_matches, "captures", thirds(odd_dir, "captures"), horizon=horizon)
+    matches = feed(spark, tmp_path, jobs.stream_detail_match, "captures", thirds(odd_dir, "captures"), horizon=horizon)
     assert_same_rows(matches, Crawl(odd_dir).stream_detail_match())
 
 
 @pytest.mark.parametrize(
-    ("make_job", "options"),
+    ("job", "options", "statement"),
     [
-        (monitoring.fetch_health, {}),
-        (monitoring.fetch_health, {"horizon": "2 days"}),
-        (monitoring.site_visits, {}),
-        (monitoring.site_visits, {"horizon": "2 days"}),
-        (monitoring.page_progress, {}),
+        (jobs.stream_fetch_health, {}, jobs.FETCH_HEALTH_SQL),
+        (jobs.stream_fetch_health, {"horizon": "2 days"}, jobs.FETCH_HEALTH_SQL),
+        (jobs.stream_site_visits, {}, jobs.SITE_VISITS_SQL),
+        (jobs.stream_site_visits, {"horizon": "2 days"}, jobs.SITE_VISITS_SQL),
+        (jobs.stream_page_progress, {}, jobs.PAGE_PROGRESS_SQL),
     ],
+    ids=["health", "bounded-health", "visits", "bounded-visits", "progress"],
 )
-def test_monitoring(spark, odd_dir, tmp_path, make_job, options):
-    result = feed(spark, tmp_path, make_job, "captures", thirds(odd_dir, "captures"), **options)
-    assert_same_rows(result, sql_rows(odd_dir, duckdb_sql(f"stream_{make_job.__name__}")))
+def test_monitoring(spark, odd_dir, tmp_path, job, options, statement):
+    result = feed(spark, tmp_path, job, "captures", thirds(odd_dir, "captures"), **options)
+    assert_same_rows(result, sql_rows(odd_dir, statement))
+
+
+def test_upserted_table_survives_a_failed_write_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "CHANGES_PER_SNAPSHOT", 2)
+    failing = spark.range(100).withColumn("value", F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(-1))
+    for batch_id in range(4):
+        changed = spark.range(batch_id, batch_id + 2).withColumn("value", F.nullif(F.lit(batch_id), F.lit(2)))
+        jobs.upsert_rows(changed, batch_id, str(tmp_path), ["id"])
+        with pytest.raises(PySparkException):
+            jobs.upsert_rows(failing, batch_id + 1, str(tmp_path), ["id"])
+    table = jobs.current_rows(spark, str(tmp_path), changed.schema, ["id"])
+    assert dict(table.collect()) == {0: 0, 1: 1, 2: None, 3: 3, 4: 3}
+    assert len({path.split("/")[-2] for path in table.inputFiles()}) == 2
 
 
 def test_late_pages_close_gaps_in_long_lists(spark, tmp_path):
@@ -152,11 +169,11 @@ def test_late_pages_close_gaps_in_long_lists(spark, tmp_path):
         ]
 
     early = pages("a", range(2, 200)) + pages("b", [*range(1, 65), 999_999_999]) + pages("c", [40])
-    progress = feed(spark, tmp_path, monitoring.page_progress, "captures", [early, pages("a", [1, 7])])
+    progress = feed(spark, tmp_path, jobs.stream_page_progress, "captures", [early, pages("a", [1, 7])])
     found = {row["url"]: (row["pages"], row["highest_page"], row["complete_through"]) for row in progress}
     assert found == {"a": (199, 199, 199), "b": (65, 999_999_999, 64), "c": (1, 40, 0)}
 
 
 def test_stream_command(spark, odd_dir, tmp_path):
-    assert main(["stream", "harvest", "--input", f"{odd_dir}/captures.*", "--output", str(tmp_path)], spark) == 0
+    assert main(["run", "stream_harvest", "--data", odd_dir, "--output", str(tmp_path)], spark) == 0
     assert_one_posting_per_job(rows_of(spark.read.parquet(f"{tmp_path}/output")), Crawl(odd_dir))
