@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobglean.functions.text import HTTP_ADDRESS, OUTER_SPACE, dedup_key, fold
+from jobglean.operators.partitioning import SALTS
 from jobglean.schemas import JOB_ARCHIVE
 from jobglean.sources.folders import use_shared_folder
 
@@ -346,19 +347,27 @@ def job_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("apply_url").rlike(HTTP_ADDRESS), F.array("apply_url")),
     )
     digests = F.array(*(F.unhex(F.sha2(F.to_json(parts), 256)) for parts in identities))
-    claims = archive.select("archive_id", F.explode(digests).alias("identity")).dropna().checkpoint()
-    founders = claims.groupBy("identity").agg(F.min("archive_id").alias("low"))
+    salt = F.pmod(F.hash("archive_id"), SALTS).alias("salt")
+    claims = archive.select("archive_id", salt, F.explode(digests).alias("identity")).dropna().checkpoint()
+    founders = (
+        claims.groupBy("identity", "salt")
+        .agg(F.min("archive_id").alias("first_row"))
+        .withColumn("low", F.min("first_row").over(Window.partitionBy("identity")))
+    )
     edges = (
-        claims.join(founders.hint("rebalance"), "identity")
+        claims.join(founders, ["identity", "salt"])
         .where(F.col("archive_id") > F.col("low"))
         .select(F.col("archive_id").alias("high"), "low")
     )
 
-    followers = connected_components(edges).toDF("archive_id", "cluster_id")
-    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
-        archive.join(followers, "archive_id", "left")
-        .select("archive_id", F.coalesce("cluster_id", "archive_id").alias("cluster_id"))
-        .join(sizes.hint("rebalance"), "cluster_id", "left")
-        .select("archive_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
+    members = (
+        archive.join(connected_components(edges), F.col("archive_id") == F.col("node"), "left")
+        .select("archive_id", salt, F.coalesce("component", "archive_id").alias("cluster_id"))
+        .checkpoint()
+    )
+    sizes = (
+        members.groupBy("cluster_id", "salt")
+        .count()
+        .withColumn("cluster_size", F.sum("count").over(Window.partitionBy("cluster_id")))
     )
+    return members.join(sizes, ["cluster_id", "salt"]).select("archive_id", "cluster_id", "cluster_size")

@@ -7,15 +7,15 @@ Pages are first reduced to a few signals, on which all paging decisions are made
 pages that count, so they take no part in the shuffles in between.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.operators.discovery import CURSOR_BASED, OFFSET_BASED, PAGE_BASED, UNPAGED, probe_trials, site_entries
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_value
-from jobglean.operators.partitioning import spread_small_table
+from jobglean.operators.partitioning import SALTS, spread_small_table
 from jobglean.schemas import CAPTURES, SITE_LINES
-from jobglean.sources.folders import use_shared_folder
+from jobglean.sources.folders import new_folder, use_shared_folder
 
 # Keys that hold the postings and the next page's cursor, each in order of preference.
 ARRAY_KEYS = [
@@ -26,6 +26,8 @@ CURSOR_KEYS = ["nextCursor", "next_cursor", "cursor", "continuationToken"]
 PAGE_SIZE = 50
 # Cursor lists of up to this many pages are walked inside one row; longer ones by repeated joins.
 MAX_PAGES_PER_ROW = 512
+# Numbered lists are cut into blocks of this many pages, which are handled independently.
+_PAGES_PER_BLOCK = 1024
 
 ENDPOINT = ["site_url", "method", "url"]
 LIST = [*ENDPOINT, "pagination_type"]
@@ -178,15 +180,17 @@ def repeated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(_probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .where(F.col("item_count") > 0)
-        .select(*ENDPOINT, "digest", "seq", "capture_id")
+        .select(*ENDPOINT, "digest", "seq", "capture_id", F.pmod(F.hash("capture_id"), SALTS).alias("salt"))
         .checkpoint()
     )
-    originals = filled_answers.groupBy(*ENDPOINT, "digest").agg(
-        F.min_by("capture_id", F.struct("seq", "capture_id")).alias("first_capture_id")
+    same_page = [*ENDPOINT, "digest"]
+    originals = (
+        filled_answers.groupBy(*same_page, "salt")
+        .agg(F.min(F.struct("seq", "capture_id")).alias("earliest"))
+        .withColumn("first_capture_id", F.min("earliest").over(Window.partitionBy(*same_page))["capture_id"])
     )
-    # Rebalancing the lookup lets adaptive execution split a page that came back very many times.
     return (
-        filled_answers.join(originals.hint("rebalance"), [*ENDPOINT, "digest"])
+        filled_answers.join(originals, [*same_page, "salt"])
         .where(F.col("capture_id") != F.col("first_capture_id"))
         .select("capture_id", "site_url", "url", "first_capture_id")
     )
@@ -253,24 +257,25 @@ def _filled_pages(answers: DataFrame) -> DataFrame:
 def _follow_numbers(pages: DataFrame) -> DataFrame:
     """Keep the pages before the first number that is missing or that its predecessor did not announce.
 
-    That number is the minimum of an aggregate, so no list has to be sorted in one task.
+    Every block finds its own first break, and only those pass through a window over the whole list.
     """
     page_no = F.col("page_no")
     itself = F.struct(page_no, F.lit(True).alias("present"), (page_no == 1).alias("announced"))
     successor = F.struct(
         (page_no + 1).alias("page_no"), F.lit(False).alias("present"), F.col("continues").alias("announced")
     )
+    block = F.floor(page_no / _PAGES_PER_BLOCK)
     breaks = (
         pages.select(*LIST, F.inline(F.array(itself, successor)))
         .groupBy(*LIST, "page_no")
         .agg((F.bool_or("present") & F.bool_or("announced")).alias("linked"))
-        .where(~F.col("linked"))
-        .groupBy(*LIST)
-        .agg(F.min(page_no).alias("first_break"))
+        .groupBy(*LIST, block.alias("block"))
+        .agg(F.min(F.when(~F.col("linked"), page_no)).alias("break_in_block"))
+        .withColumn("first_break", F.min("break_in_block").over(Window.partitionBy(*LIST)))
     )
-    # Rebalancing the lookup lets adaptive execution split the pages of a very long list.
     return (
-        pages.join(breaks.hint("rebalance"), LIST)
+        pages.withColumn("block", block)
+        .join(breaks, [*LIST, "block"])
         .where(page_no < F.col("first_break"))
         .select(*LIST, page_no.cast("int"), *_PAGE)
     )
@@ -304,12 +309,20 @@ def path_positions(links: DataFrame) -> DataFrame:
     ``links`` has one row per node: ``(node, successor, is_head)``. A path ends where it would meet itself.
     Each pass doubles both the numbered stretch and the distance that ``successor`` spans (pointer jumping), so a path
     of a million nodes takes twenty passes.
+
+    Every pass is written as a table. A checkpoint would inherit the size estimate of its plan, which the self-join
+    squares each time, until merely computing that number takes longer than the pass.
     """
-    use_shared_folder(links.sparkSession)
-    position = F.col("position")
-    nodes = links.select("node", "successor", F.when(F.col("is_head"), 1).cast("bigint").alias("position")).checkpoint()
+    spark, position = links.sparkSession, F.col("position")
+    passes_dir = new_folder(spark, "paths")
+    nodes = links.select("node", "successor", F.when(F.col("is_head"), 1).cast("bigint").alias("position"))
     span = 1
-    while not nodes.where(position == span).isEmpty():
+    while True:
+        nodes.write.parquet(f"{passes_dir}/{span}")
+        nodes = spark.read.schema(nodes.schema).parquet(f"{passes_dir}/{span}")
+        if nodes.where(position == span).isEmpty():
+            return nodes.where(position.isNotNull()).select("node", "position")
+
         targets = nodes.select(F.col("node").alias("successor"), F.col("successor").alias("beyond")).dropna()
         jumps = nodes.join(targets, "successor").select("node", F.col("beyond").alias("successor"))
         numbered = nodes.select("node", position).union(nodes.select("successor", position + span)).dropna()
@@ -317,10 +330,8 @@ def path_positions(links: DataFrame) -> DataFrame:
             jumps.unionByName(numbered, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max("successor").alias("successor"), F.min(position).alias("position"))
-            .checkpoint()
         )
         span *= 2
-    return nodes.where(position.isNotNull()).select("node", "position")
 
 
 def _follow_cursors(pages: DataFrame, max_pages_per_row: int) -> DataFrame:
@@ -330,7 +341,7 @@ def _follow_cursors(pages: DataFrame, max_pages_per_row: int) -> DataFrame:
         return _follow_short_cursor_lists(pages)
 
     long_pages = pages.join(long_lists, LIST, "left_semi").checkpoint()
-    targets = long_pages.select(*LIST, F.col("page_cursor").alias("next_cursor"), F.col("capture_id").alias("successor"))
+    targets = long_pages.select(*LIST, "page_cursor", "capture_id").toDF(*LIST, "next_cursor", "successor")
     links = long_pages.join(targets, [*LIST, "next_cursor"], "left").select(
         F.col("capture_id").alias("node"), "successor", F.col("page_cursor").isNull().alias("is_head")
     )

@@ -1,10 +1,12 @@
 """Ordered work that stays parallel when one key holds a large share of all rows.
 
-Two other defences against hot keys need no helper and are written out in the jobs:
+Three other defences against hot keys need no helper and are written out in the jobs:
 
 * The first row of a key is taken with ``min_by``, so every task forwards one row per key however many it read.
-* Adaptive execution splits the hot key of a join only if both sides come straight from the join's own shuffles.
-  A lookup that was just grouped by the join key would be joined in place, so it gets ``hint("rebalance")``.
+* A total that goes back to the rows it came from is computed per key and salt, combined in a window over the key's
+  few subtotals, and joined on both.
+* Any other lookup is left to adaptive execution, which splits a hot key only if both sides come straight from the
+  join's own shuffles. One that was just grouped by the key would be joined in place, so it gets ``hint("rebalance")``.
 """
 
 from collections.abc import Sequence
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 
 from jobglean.sources.folders import use_shared_folder
 
+# The number of parts into which salting splits the rows of a key.
+SALTS = 256
+
 # Spark makes no input split below 4 MB, so a table with less than this per core leaves most cores idle.
 _MIN_BYTES_PER_CORE = 2 * 1024 * 1024
 # No larger table is spread, so even if all its rows shared an id no task would get more than a usual split.
