@@ -1 +1 @@
-"""Column expressions: everything that can be said about one row on its own."""
+"""Column expressions that many jobs share."""

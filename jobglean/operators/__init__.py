@@ -1 +1 @@
-"""DataFrame transformations. They read no input files and write no output files."""
+"""The batch jobs, one module per subject."""

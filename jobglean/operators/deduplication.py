@@ -118,11 +118,13 @@ def _jobs_by_batch(raw_postings: DataFrame, fields: Sequence[str]) -> list[DataF
     return [staged.where(F.col("batch_no") == batch_no) for batch_no in batch_numbers]
 
 
-def seen_keys(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The keys known or passed on since the last reset; only that column of the files is read."""
-    generation = finished_versions(spark, state_dir, "known")[-1]
-    passed = finished_versions(spark, f"{generation}/passed")
-    return spark.read.schema("dedup_key string").parquet(f"{generation}/known", *passed)
+def _pass_on_unseen(batch: DataFrame, generation: str) -> str:
+    """Store the batch's jobs that the generation has not seen, which makes them seen, and return their folder."""
+    spark, passed_dir = batch.sparkSession, f"{generation}/passed"
+    seen = spark.read.schema("dedup_key string").parquet(f"{generation}/known", *finished_versions(spark, passed_dir))
+    version = next_version(spark, passed_dir)
+    batch.join(seen, "dedup_key", "left_anti").write.parquet(version)
+    return version
 
 
 def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,18 +137,17 @@ def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
         archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
         archived_keys = archive.select(dedup_key("title", "location", "source_site").alias("dedup_key")).distinct()
         archived_keys.write.parquet(f"{next_version(spark, state_dir)}/known")
-    passed_dir = f"{finished_versions(spark, state_dir, 'known')[-1]}/passed"
+    generation = finished_versions(spark, state_dir, "known")[-1]
 
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     for batch in _jobs_by_batch(spread_small_table(raw), ["source_site", "job_id", "title", "location"]):
-        new_jobs = batch.join(seen_keys(spark, state_dir), "dedup_key", "left_anti")
-        new_jobs.write.parquet(next_version(spark, passed_dir))
+        _pass_on_unseen(batch, generation)
 
     schema = (
         "dedup_key string, posting_id bigint, batch_no int, source_site string, job_id string, title string, "
         "location string"
     )
-    return spark.read.schema(schema).parquet(*finished_versions(spark, passed_dir))
+    return spark.read.schema(schema).parquet(*finished_versions(spark, f"{generation}/passed"))
 
 
 def dedup_with_reset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,10 +162,7 @@ def dedup_with_reset(spark: SparkSession, data_dir: str, output_dir: str | None
     for batch in _jobs_by_batch(spread_small_table(raw), ["source_site", "job_id", "title", "location"]):
         generation = next_version(spark, state_dir)
         batch.select("dedup_key").limit(0).write.parquet(f"{generation}/known")
-
-        # Nothing is seen after the reset, so every job of the batch is new.
-        snapshots.append(next_version(spark, f"{generation}/passed"))
-        batch.write.parquet(snapshots[-1])
+        snapshots.append(_pass_on_unseen(batch, generation))
 
     schema = "batch_no int, dedup_key string, posting_id bigint, source_site string, title string, location string"
     return spark.read.schema(schema).parquet(*snapshots)

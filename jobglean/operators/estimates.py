@@ -89,7 +89,7 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
     words = archive.count() // _KEYS_PER_WORD + 1
-    key, word_no = dedup_key("title", "location", "source_site"), F.pmod(F.xxhash64("dedup_key"), words)
+    key, key_hash = dedup_key("title", "location", "source_site"), F.xxhash64("dedup_key")
     mask = F.lit(0)
     for seed in range(_BITS_PER_KEY):
         bit_no = F.pmod(F.xxhash64("dedup_key", F.lit(seed)), 64).cast("int")
@@ -97,18 +97,20 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     seen_filter = (
         archive.withColumn("dedup_key", key)
-        .groupBy(word_no.alias("word_no"))
+        .groupBy(F.pmod(key_hash, words).alias("word_no"))
         .agg(F.bit_or(mask).alias("bits"))
         .withColumn("words", F.lit(words).cast("bigint"))
     )
     version = next_version(spark, output_dir or new_folder(spark, "seen-filter"))
     seen_filter.write.parquet(version)
 
+    # From here on only the stored filter is used; each of its rows tells its size.
     stored = spark.read.schema(seen_filter.schema).parquet(version)
+    any_word = stored.first()
     return (
         normalize_postings(spark, data_dir)
         .withColumn("dedup_key", key)
-        .withColumns({"word_no": word_no, "mask": mask})
+        .withColumns({"word_no": F.pmod(key_hash, any_word.words if any_word else 1), "mask": mask})
         .join(stored, "word_no", "left")
         .withColumn("maybe_seen", F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask")))
         .select("posting_id", "dedup_key", "maybe_seen")

@@ -35,7 +35,9 @@ def _fit_classifier(examples: DataFrame, classes: int, balanced: bool = False) -
         scale = [sum(totals.values()) / totals.get(label, 1) for label in range(classes)]
         merged = merged.withColumn("weight", F.col("weight") * F.get(F.lit(scale), "label"))
     priors = spark.range(classes, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"), F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
+        F.array().cast("array<string>").alias("tokens"),
+        F.col("id").alias("label"),
+        F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)

@@ -1 +1 @@
-"""Batch jobs that combine operators with stored output and state."""
+"""Runs that combine discovery, paging, enrichment, normalization and deduplication."""

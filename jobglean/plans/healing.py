@@ -128,11 +128,12 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
 
     # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
+    recency_if_named = F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))
     history = (
         entries.where(F.col("success"))
         .groupBy("site_url")
         .agg(
-            F.max_by("endpoint_used", F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))).alias("old_endpoint"),
+            F.max_by("endpoint_used", recency_if_named).alias("old_endpoint"),
             F.percentile_approx(F.when(F.col("total") > 0, F.col("total")), 0.5).alias("usual_jobs"),
         )
         .dropna()

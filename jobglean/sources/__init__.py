@@ -1 +1 @@
-"""Readers, writers and the durable state that jobs keep between runs."""
+"""Jobs that take data in and hand it out, and the folders in which state is kept."""

@@ -23,7 +23,7 @@ from jobglean.operators.listing import ARRAY_KEYS, ENDPOINT
 from jobglean.operators.monitoring import DISTINCT_CAPTURES_SQL, TOO_MANY_REQUESTS
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs, with_date_posted
 from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS
-from jobglean.sources.folders import finished_versions, new_folder, next_version
+from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
 
 CATCH_UP = {"availableNow": True}
 # A large backlog is worked off in micro-batches of this many files, oldest first.
@@ -182,24 +182,16 @@ def stream_detail_match(
 # from Spark's versioned state, so a micro-batch that is replayed after a restart writes the same rows again.
 # ---------------------------------------------------------------------------------------------------------------------
 
-# After this many micro-batches a table is written whole again, so that a reader never merges more versions.
+# A table is its latest snapshot with the changes stored beside it. After this many changes it is written whole again.
 CHANGES_PER_SNAPSHOT = 32
-_SNAPSHOT = "-snapshot"
-
-
-def _versions_in_use(spark: SparkSession, table_dir: str) -> list[str]:
-    """A table's versions from its latest snapshot on."""
-    versions = finished_versions(spark, table_dir)
-    snapshots = [index for index, version in enumerate(versions) if version.endswith(_SNAPSHOT)]
-    return versions[max(snapshots, default=0) :]
 
 
 def current_rows(spark: SparkSession, table_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The row that was upserted last for each key. It may be read while the job runs."""
-    stored_schema = StructType([*schema, StructField("batch_id", LongType())])
+    generation = max(finished_versions(spark, table_dir, "snapshot"), default=f"{table_dir}/initial")
     return (
-        spark.read.schema(stored_schema)
-        .parquet(*_versions_in_use(spark, table_dir))
+        spark.read.schema(StructType([*schema, StructField("batch_id", LongType())]))
+        .parquet(*matching_paths(spark, generation, "snapshot"), *finished_versions(spark, generation))
         .groupBy(*keys)
         .agg(F.max_by(F.struct(*(name for name in schema.names if name not in keys)), "batch_id").alias("latest"))
         .select(*keys, "latest.*")
@@ -208,12 +200,12 @@ def current_rows(spark: SparkSession, table_dir: str, schema: StructType, keys:
 
 def upsert_rows(changed: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str]) -> None:
     """Insert or replace the groups that a micro-batch changed. Only those are written, however large the table is."""
-    spark = changed.sparkSession
-    numbered = {"batch_id": F.lit(batch_id).cast("bigint")}
-    changed.withColumns(numbered).write.parquet(next_version(spark, table_dir))
-    if len(_versions_in_use(spark, table_dir)) > CHANGES_PER_SNAPSHOT:
+    spark, numbered = changed.sparkSession, {"batch_id": F.lit(batch_id).cast("bigint")}
+    generation = max(finished_versions(spark, table_dir, "snapshot"), default=f"{table_dir}/initial")
+    changed.withColumns(numbered).write.parquet(next_version(spark, generation))
+    if len(finished_versions(spark, generation)) > CHANGES_PER_SNAPSHOT:
         whole_table = current_rows(spark, table_dir, changed.schema, keys)
-        whole_table.withColumns(numbered).write.parquet(next_version(spark, table_dir) + _SNAPSHOT)
+        whole_table.withColumns(numbered).write.parquet(f"{next_version(spark, table_dir)}/snapshot")
 
 
 def stream_job_store(

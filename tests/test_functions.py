@@ -169,7 +169,7 @@ def test_dates(spark):
         "2023-04-01": ["1 year ago"],
         None: ["2024-02-30", "01/15/24", "2024-01-15T08:30:60", "1705276800000", "1e999", "today", "", None],
     }
-    expected = {written: date and dt.date.fromisoformat(date) for date, same in spellings.items() for written in same}
+    expected = {written: day and dt.date.fromisoformat(day) for day, same in spellings.items() for written in same}
     assert posted_dates(spark, expected, dt.datetime(2024, 3, 31, 0, 30, tzinfo=dt.UTC)) == expected
 
 

@@ -32,6 +32,11 @@ def die_while_writing(patch, suffix):
     patch.setattr(DataFrameWriter, "parquet", parquet)
 
 
+def seen_keys(spark, state_dir):
+    generation = finished_versions(spark, state_dir, "known")[-1]
+    return spark.read.schema("dedup_key string").parquet(generation, recursiveFileLookup=True)
+
+
 def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tmp_path, caplog):
     model, site_file = Crawl(odd_dir), tmp_path / "sites.txt"
 
@@ -112,7 +117,7 @@ def test_seen_set_outlives_the_run_until_it_is_reset(spark, tmp_path):
     assert passed(deduplication.dedup_incremental, *batch) == [1, 3]
     assert passed(deduplication.dedup_incremental, *later) == [1, 3, 4]
     assert passed(deduplication.dedup_with_reset, batch[0]) == [2]
-    assert deduplication.seen_keys(spark, state_dir).count() == 1
+    assert seen_keys(spark, state_dir).count() == 1
     assert passed(deduplication.dedup_incremental, *batch) == [2, 3]
 
 
@@ -120,7 +125,7 @@ def test_after_resets_the_seen_set_holds_the_last_batch(spark, odd_dir, tmp_path
     snapshots = rows_of(deduplication.dedup_with_reset(spark, odd_dir, str(tmp_path)))
     last_batch = max(row["batch_no"] for row in snapshots)
     expected = select([row for row in snapshots if row["batch_no"] == last_batch], "dedup_key")
-    assert_same_rows(deduplication.seen_keys(spark, str(tmp_path)), expected)
+    assert_same_rows(seen_keys(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("job", [deduplication.dedup_incremental, deduplication.upsert_job_store])
@@ -137,7 +142,8 @@ def test_merging_the_latest_batch_again_changes_nothing(spark, odd_dir, tmp_path
 
     postings = table_rows(odd_dir, "raw_postings")
     latest = max(row["batch_no"] for row in postings)
-    write_rows(tmp_path / "raw_postings.parquet", "raw_postings", [row for row in postings if row["batch_no"] == latest])
+    latest_batch = [row for row in postings if row["batch_no"] == latest]
+    write_rows(tmp_path / "raw_postings.parquet", "raw_postings", latest_batch)
     assert_same_rows(deduplication.upsert_job_store(spark, str(tmp_path), f"{tmp_path}/store"), merged)
 
 
