@@ -72,12 +72,12 @@ def decode_entities(text: Column) -> Column:
     def decode(piece: Column) -> Column:
         written, code = piece["text"], piece["code"]
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        bare = F.concat(
-            entities[F.regexp_extract(written, _BARE_ENTITY, 0)], F.regexp_replace(written, _BARE_ENTITY, "")
-        )
+        whole_name = F.when(written.endswith(";"), entities[written])
+        bare_name, rest = F.regexp_extract(written, _BARE_ENTITY, 0), F.regexp_replace(written, _BARE_ENTITY, "")
+        bare_prefix = F.when(bare_name != "", F.concat(entities[bare_name], rest))
         return (
-            F.when(~written.startswith("&") | (written == "&"), written)
-            .when(~written.startswith("&#"), F.coalesce(entities[written], bare, written))
+            F.when(~written.startswith("&"), written)
+            .when(~written.startswith("&#"), F.coalesce(whole_name, bare_prefix, written))
             .when(code.between(128, 159), F.substring(F.lit(_WINDOWS_1252), code - 127, 1))
             .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
             .otherwise("\N{REPLACEMENT CHARACTER}")

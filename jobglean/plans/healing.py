@@ -163,7 +163,8 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     # Second remedy: recognize renamed fields by their values.
     site_keys = _choose_keys(postings, fit_on_known_spellings(earlier_postings)).checkpoint()
-    remapped = _apply_keys(postings, site_keys)
+    # Without this checkpoint the count would reuse the join's partitioning, which keeps a large site in one task.
+    remapped = _apply_keys(postings, site_keys).checkpoint()
     site_totals = remapped.groupBy("site_url").agg(F.count_distinct("dedup_key").alias("jobs_after"))
     drafts = (
         remapped.groupBy("dedup_key")

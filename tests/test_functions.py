@@ -108,6 +108,12 @@ def test_every_entity_is_decoded(spark):
     check(spark, text.decode_entities(F.col("text")), {entity: html.unescape(entity) for entity in entities})
 
 
+def test_damaged_entities_agree_with_the_standard_library(spark):
+    seeds = ["Q&A &amp; R&D", "&notit; &notin;", "a&ampb&copy=2", "&lt;&&gt", "&Eacute;t&eacute"]
+    expected = {mutant: html.unescape(mutant) for mutant in mutations(seeds, "&;ampnot ", 3000)}
+    check(spark, text.decode_entities(F.col("text")), expected)
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "&", '\\"', "1", " ", "<i>", "</i>"])
 def test_long_repetitive_texts_are_read_whole_and_quickly(spark, tmp_path, unit):
     body = unit * 100_000
@@ -152,6 +158,23 @@ def test_links_resolve_below_the_site(spark):
     check(spark, text.resolve_link(F.lit(site + "//"), F.col("text")), expected)
 
 
+def test_dot_segments_are_removed_as_by_a_stack(spark):
+    chance, expected = random.Random(6), {}
+    for _ in range(3000):
+        segments = chance.choices(["a", "", ".", "..", "...", ".b", "c:", "\n"], k=chance.randint(1, 6))
+        kept = []
+        for segment in segments:
+            if segment == "..":
+                kept = kept[:-1]
+            elif segment != ".":
+                kept.append(segment)
+        if segments[-1] in (".", ".."):
+            kept.append("")
+        tail = chance.choice(["", "?x/../y", "#/.", "?/./#/.."])
+        expected[f"https://a.example/{'/'.join(segments)}{tail}"] = f"https://a.example/{'/'.join(kept)}{tail}"
+    check(spark, text.without_dot_segments(F.col("text")), expected)
+
+
 def posted_dates(spark, texts, fetched_at):
     rows = spark.createDataFrame([(written, fetched_at) for written in texts], "date_text string, fetched_at timestamp")
     return {row["date_text"]: row["date_posted"] for row in rows_of(with_date_posted(rows))}

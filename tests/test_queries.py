@@ -43,21 +43,29 @@ WITH_SQL = {
 WITH_MODEL = [name for name in JOBS if hasattr(Crawl, name)]
 NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume")
 OTHERS = [name for name in JOBS if name not in [*WITH_SQL, *WITH_MODEL]]
+# Operators that pair all rows or call Python row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 model_of = functools.cache(Crawl)
 
 
 @pytest.fixture(scope="module")
 def result_of(request, spark):
-    """``result_of(name, data_dir)`` gives a query's rows.
+    """``result_of(name, data_dir)`` gives a query's rows, once its plan is seen to be sound.
 
     Tiny jobs leave most cores idle, so the queries of all selected tests are started ahead, a few at a time.
     """
     pool = ThreadPoolExecutor(max_workers=5)
 
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE if operator in plan]
+        return rows_of(result)
+
     @functools.cache
     def started(name, data_dir):
-        return pool.submit(lambda: rows_of(JOBS[name](spark, data_dir)))
+        return pool.submit(run, name, data_dir)
 
     for case in (item.callspec.params for item in request.session.items if item.module is request.module):
         started(case["name"], request.getfixturevalue(case["data_dir"]))
