@@ -28,15 +28,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def classify_details(captures: DataFrame) -> DataFrame:
     """The successful detail captures with ``format``, json or html, and ``usable``.
 
-    Every HTML response is usable; empty JSON is not. ``document`` is the JSON value, null for HTML.
+    Every HTML response is usable; empty JSON is not. ``document`` is the JSON value and ``page`` the HTML, with any
+    bytes replaced that Python could not decode.
     """
     document = F.col("document")
     typed_as_json = F.lower("content_type").contains("application/json")
     return (
         captures.where((F.col("kind") == "detail") & F.col("status").between(200, 299))
         .withColumn("document", F.explode_outer(F.when(typed_as_json, json_values.parse_value(F.col("body")))))
-        .withColumn("format", F.when(document.isNull(), "html").otherwise("json"))
-        .withColumn("usable", document.isNull() | json_values.is_truthy(document))
+        .withColumns(
+            {
+                "page": F.when(document.isNull(), F.make_valid_utf8("body")),
+                "format": F.when(document.isNull(), "html").otherwise("json"),
+                "usable": document.isNull() | json_values.is_truthy(document),
+            }
+        )
     )
 
 
@@ -124,6 +130,7 @@ APPLY_SELECTORS = (
 # Elements that never hold others: the void elements of HTML, and those read together with their raw text.
 _LEAVES = frozenset("area base br col embed hr img input link meta source track wbr script style".split())
 
+# A comment, an end tag, a start tag (that of a script or style with all its raw text), or a declaration.
 _TAG = re.compile(
     rf"<(?:{COMMENT}"
     rf"|/(?P<closes>[a-z][^\s/>]*+){ATTRIBUTES}>?"
@@ -136,7 +143,7 @@ _TAG = re.compile(
 _MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
-_ENTITY = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
+_ENTITY = re.compile(r"&(?:#\w{1,32}\b;?|(\w++(?:;|(?!=))))", re.ASCII)
 
 _ADVERT_PARTS = pa.struct(
     {
@@ -247,7 +254,7 @@ def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         classify_details(spread_small_table(captures))
         .where(F.col("format") == "html")
-        .withColumn("parts", advert_parts("body"))
+        .withColumn("parts", advert_parts("page"))
         .select("capture_id", "parts.rule_no", "parts.tag", "parts.markup")
         .dropDuplicates(["capture_id"])
         .withColumn("description_text", F.when(markup.isNotNull(), readable_text(markup)))
@@ -261,7 +268,7 @@ def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         classify_details(spread_small_table(captures))
         .where(F.col("format") == "html")
-        .withColumn("parts", advert_parts("body"))
+        .withColumn("parts", advert_parts("page"))
         .select("capture_id", "parts.selector_no", application_url.alias("application_url"))
         .distinct()
     )
@@ -277,13 +284,12 @@ def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
 
     With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
     """
-    page = F.when(F.col("format") == "html", F.col("body"))
-    alternatives = {"markup_by_rule": markup_by_rule(page)} if every_rule else {}
+    alternatives = {"markup_by_rule": markup_by_rule("page")} if every_rule else {}
     content = F.struct("usable", "capture_id", "description", "application_url", *alternatives)
     return (
         classify_details(captures)
         .transform(_with_json_fields)
-        .withColumns({"parts": advert_parts(page), **alternatives})
+        .withColumns({"parts": advert_parts("page"), **alternatives})
         .withColumn("description", F.coalesce("parts.markup", "json_description"))
         .withColumn("link", F.coalesce("parts.link", "json_link"))
         .withColumn("application_url", resolve_link(F.col("site_url"), F.col("link")))

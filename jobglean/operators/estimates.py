@@ -19,6 +19,8 @@ _QUANTILE_ACCURACY = 2_000
 # Five keys per 64-bit word and five bits per key give about 1% false positives at 3.2 stored bytes per key.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
+# A filter of up to this many words, at 16 bytes each, is broadcast.
+MAX_BROADCAST_WORDS = 4_000_000
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
     """New postings screened against a stored Bloom filter of all archived jobs, which never misses a known one.
 
     All bits of a key lie in one 64-bit word, and the words are the rows of an ordinary table. Screening is therefore a
-    join, and the filter can grow beyond what one machine holds.
+    join: a small filter is broadcast, and one that outgrows a machine is shuffled.
     """
     archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
     words = archive.count() // _KEYS_PER_WORD + 1
@@ -106,11 +108,13 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     # From here on only the stored filter is used; each of its rows tells its size.
     stored = spark.read.schema(seen_filter.schema).parquet(version)
-    any_word = stored.first()
+    stored_words = max((row.words for row in stored.take(1)), default=1)
+    if stored_words <= MAX_BROADCAST_WORDS:
+        stored = F.broadcast(stored)
     return (
         normalize_postings(spark, data_dir)
         .withColumn("dedup_key", key)
-        .withColumns({"word_no": F.pmod(key_hash, any_word.words if any_word else 1), "mask": mask})
+        .withColumns({"word_no": F.pmod(key_hash, stored_words), "mask": mask})
         .join(stored, "word_no", "left")
         .withColumn("maybe_seen", F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask")))
         .select("posting_id", "dedup_key", "maybe_seen")

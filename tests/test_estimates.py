@@ -9,7 +9,7 @@ from jobglean.operators import estimates
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped, select
 from tests.brute_force.values import job_key
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, settings, table_rows
 
 
 def test_distinct_jobs(spark, data_dir):
@@ -61,6 +61,13 @@ def test_seen_filter_never_misses(spark, data_dir):
     assert sum(flag for _, flag in unknown) <= 0.02 * len(unknown) + 3
 
 
+def test_a_filter_too_large_to_broadcast_gives_the_same_answers(spark, odd_dir, monkeypatch):
+    expected = rows_of(estimates.approx_seen_filter(spark, odd_dir))
+    monkeypatch.setattr(estimates, "MAX_BROADCAST_WORDS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(estimates.approx_seen_filter(spark, odd_dir), expected)
+
+
 def test_seen_filter_is_small_and_precise_when_all_keys_differ(spark, tmp_path):
     jobs = spark.range(400_000).select(F.col("id").alias("posting_id"), F.col("id").cast("string").alias("title"))
     is_archived = F.col("posting_id") < 200_000

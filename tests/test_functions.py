@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values, text
-from jobglean.operators.adverts import advert_parts
+from jobglean.operators.adverts import advert_contents, advert_parts
 from jobglean.operators.discovery import configs_in
 from jobglean.operators.normalization import POSTING_KEYS, field_value, strip_html_tags, with_date_posted
 from tests.brute_force import values
@@ -139,6 +139,15 @@ def test_element_ends_and_links(spark):
     check(spark, advert_parts("text")["link"], links)
 
 
+@pytest.mark.parametrize("damage", [b"caf\xe9 \xff", b'<a title="&#' + b"9" * 5000 + b';">'], ids=["bytes", "entity"])
+def test_a_damaged_page_is_still_read(spark, damage):
+    capture = (1, 1, "detail", 200, "text/html", "https://s", "https://s/1", b"<main><a href=apply>" + damage)
+    columns = ["capture_id", "seq", "kind", "status", "content_type", "site_url", "url", "bytes"]
+    captures = spark.createDataFrame([capture], columns).withColumn("body", F.col("bytes").cast("string"))
+    (found,) = advert_contents(captures).collect()
+    assert found.description.startswith("<main>") and found.application_url == "https://s/apply"
+
+
 def test_links_resolve_below_the_site(spark):
     site = "https://a.example/b/c"
     expected = {
