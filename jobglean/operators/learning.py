@@ -136,8 +136,9 @@ def fit_on_known_spellings(raw_postings: DataFrame) -> PipelineModel:
 def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """``(site_url, field, key_name)``: the key of ``payload`` that each site uses for each field, or null.
 
-    Every value votes with its probabilities. A key stands for the label with most of its votes, and a field
-    goes to the key with the most votes among those that stand for it, so no key serves two fields.
+    Every value votes with its probabilities. A known spelling that the site fills stands for its own field, as in
+    normalization, and any other key for the label with most of its votes. A field goes to the key with the most votes
+    for it among those that stand for it, so no key serves two fields.
     """
     alike_values = (
         postings.where(F.col("site_url") != "")
@@ -148,6 +149,9 @@ def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
         .withColumn("tokens", _field_tokens(F.col("key_name"), F.col("outline")))
     )
     votes = F.array(*(F.sum(F.col("count") * F.col("probabilities")[label]) for label in range(len(LABELS))))
+    is_filled = F.bool_or(~F.col("outline.text").eqNullSafe(""))
+    by_spelling = F.when(F.col("is_filled"), F.array_position(F.lit(LABELS), field_of_key(F.col("key_name"))))
+    by_votes = F.array_position("votes", F.array_max("votes"))
     best_keys = (
         F.max_by("key_name", F.when(F.col("label") == label, F.struct("support", "key_name"))).alias(field)
         for label, field in enumerate(FIELDS)
@@ -156,9 +160,9 @@ def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
         model.transform(alike_values)
         .withColumn("probabilities", vector_to_array("probability"))
         .groupBy("site_url", "key_name")
-        .agg(votes.alias("votes"))
-        .withColumn("label", F.array_position("votes", F.array_max("votes")) - 1)
-        .withColumn("support", F.round(F.array_max("votes"), 6))
+        .agg(votes.alias("votes"), is_filled.alias("is_filled"))
+        .withColumn("label", F.coalesce(by_spelling, by_votes).cast("int") - 1)
+        .withColumn("support", F.round(F.get("votes", "label"), 6))
         .groupBy("site_url")
         .agg(*best_keys)
         .unpivot("site_url", FIELDS, "field", "key_name")

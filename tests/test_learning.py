@@ -10,7 +10,7 @@ from jobglean.operators import learning
 from jobglean.operators.normalization import FIELD_SPELLINGS
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import grouped
-from tests.odd_tables import write_rows
+from tests.odd_tables import write_rows, write_tables
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
@@ -48,6 +48,14 @@ def test_site_mappings_find_unknown_spellings(spark, sample_dir):
     assert share(hits) >= 0.9 and share(unknown_hits) >= 0.7
 
 
+def test_known_spellings_keep_their_field_whatever_the_examples_suggest(spark, tmp_path):
+    example = dict(example_id=1, key_name="openings", value_json="7", label="other", held_out=False)
+    posting = dict(posting_id=1, site_url="s", payload='{"id": 7, "openings": 7, "title": ""}')
+    write_tables(tmp_path, dict(field_examples=[example], raw_postings=[posting]))
+    mappings = learning.learn_site_mappings(spark, str(tmp_path)).dropna()
+    assert [(row.field, row.key_name) for row in mappings.collect()] == [("job_id", "id")]
+
+
 @pytest.mark.parametrize(
     ("query", "kind", "target"),
     [(learning.learn_listing_detector, "probe", 0.85), (learning.learn_placeholder_detector, "detail", 0.8)],
