@@ -1,4 +1,4 @@
-"""Remove lines that documents share: a host's boilerplate, and lines made from one template. All of it runs in the JVM.
+"""Remove lines that documents share: a host's boilerplate, and lines made from one template.
 
 Lines are counted and joined as hashes. What comes back to a document is the numbers of the lines it loses, so no text
 is taken apart and put together again across a shuffle. A line that a third of all documents hold is counted by
@@ -68,7 +68,8 @@ def with_text_statistics(docs: DataFrame, min_words: int = 50, max_repeat_percen
         .withColumn("hash_range", (2.0**62 / (n_words + 1)).cast("long"))
         .withColumn("windows", F.sort_array(F.transform(words, packed)))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
-        .select("doc.*", *(count.cast("long").alias(name) for name, count in counts.items()))
+        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .select("doc.*", *counts)
         .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
     )
 
