@@ -1,6 +1,6 @@
 """Judge whole documents by models learned from labelled ones: their quality, and their language.
 
-Both models are fitted on a bounded sample that is chosen by hash, so that reruns agree. Applying them shuffles nothing.
+Both models are fitted on a bounded sample, chosen by hash so that reruns agree. Applying them shuffles nothing.
 """
 
 import math
@@ -244,14 +244,11 @@ def language_references(
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", F.xxhash64("doc_id", "text").alias("draw"), "text")
 
-    # Both limits are applied within each task first, so a common language does not gather in one.
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", F.row_number().over(by_draw))
-        .where(F.col("rank") <= docs_per_language)
-    )
+    # The lowest draw in each of a fixed number of slots is a partial aggregate, so no language gathers in one task.
+    slot = F.pmod("draw", F.lit(docs_per_language)).alias("slot")
+    chosen = drawn.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
+
+    # Documents take turns at giving a passage, so that a long one cannot fill the reference.
     passage = F.regexp_extract_all(_letters(F.col("text")), F.lit(rf"\S.{{0,{_PASSAGE_CHARACTERS}}}\S{{0,20}}"), 0)
     passages = (
         drawn.join(F.broadcast(chosen), ["lang", "draw"])

@@ -176,6 +176,7 @@ def page_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
         prose[container] += amount * 0.001 ** len(block.holder.parts - {"content"})
     core = max(prose, key=prose.get)
     page_marks_content = any(block.holder.parts - core.parts <= {"content"} <= block.holder.parts for block in blocks)
+    page_length = sum(len(block.text) for block in blocks)
 
     features, distances = [], []
     for before, block in zip([None, *blocks], blocks):
@@ -198,6 +199,7 @@ def page_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
                 f"tag={box.tag},place={place}",
                 f"tag={box.tag},nearest={holder.nearest_part},content={'content' in holder.parts}",
                 f"length={length}",
+                f"thirds of page={3 * len(text) // page_length},suspect={bool(holder.parts - {'content'})}",
                 f"links={links}",
                 f"links={links},tag={box.tag}",
                 f"sentence={text[-1] in '.!?。'}",
