@@ -38,7 +38,8 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch[rows]
             words, owners = hash_words(part["text"], _letters_and_digits)
             offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
-            yield pa.record_batch({"key": part["key"], "words": pa.ListArray.from_arrays(offsets, words.view(np.int64))})
+            by_text = pa.ListArray.from_arrays(offsets, words.view(np.int64))
+            yield pa.record_batch({"key": part["key"], "words": by_text})
 
 
 def _words_of(texts: DataFrame) -> DataFrame:
@@ -91,8 +92,9 @@ def _aligned_passages(corpus: DataFrame, pieces: DataFrame, seed_words: int, max
     in_piece = Window.partitionBy("piece")
     log_share = F.log(F.coalesce("count", F.lit(1)) / total_words)
     log_chance = F.sum(log_share).over(in_piece.orderBy("position").rowsBetween(0, seed_words - 1))
+    log_rare = F.lit(math.log(max(max_seed_chance, 1 / total_words)))
     # An item of nothing but common words still keeps the rarer half of its n-grams.
-    log_limit = F.greatest(F.median("log_chance").over(in_piece), F.lit(math.log(max(max_seed_chance, 1 / total_words))))
+    log_limit = F.greatest(F.median("log_chance").over(in_piece), log_rare)
     seeds = (
         piece_words.select("piece", "length", "position", "word", ngram)
         .join(F.broadcast(word_counts), "word", "left")
