@@ -21,7 +21,7 @@ from jobglean.operators import (
     normalization,
 )
 from jobglean.plans import harvest, healing
-from jobglean.schemas import CAPTURES, JOB_FIELDS, JSON_OPTIONS
+from jobglean.schemas import CAPTURES, CSV_OPTIONS
 from jobglean.sources import storage
 from jobglean.sources.folders import finished_versions, next_version
 from jobglean.streaming import jobs as streaming_jobs
@@ -54,7 +54,8 @@ JOBS = {
     name: job
     for module in _MODULES
     for name, job in vars(module).items()
-    if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    if inspect.isfunction(job) and not name.startswith("_")
+    if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
 }
 
 _REJECTED_LINES_LOGGED = 100
@@ -64,7 +65,9 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = discovery.read_site_file(spark, args.sites)
     rejected = discovery.site_entries(lines).where(~F.col("is_address"))
     if count := rejected.count():
-        log.warning("Skipping %d line(s) of the site list that are not HTTP addresses. The first are:", count)
+        report = next_version(spark, f"{args.output}/rejected_lines")
+        rejected.select("line_no", F.col("site_url").alias("line")).write.options(**CSV_OPTIONS).csv(report)
+        log.warning("Skipping %d line(s) that are not HTTP addresses. All are in %s; the first are:", count, report)
         for entry in rejected.orderBy("line_no").take(_REJECTED_LINES_LOGGED):
             log.warning("line %d: %s", entry.line_no, entry.site_url)
     sites = discovery.listed_sites(lines)
@@ -77,14 +80,12 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs_dir = f"{args.output}/jobs"
     options = {"enrich": args.details, "inspect_scripts": args.scripts, "vendor": args.vendor}
     if args.command == "harvest":
-        jobs = harvest.run_harvest(sites, captures, args.output, **options)
+        jobs = harvest.run_harvest(sites, captures, args.output, seen_dir=args.seen, **options)
         print(f"{sites.count()} sites processed, {jobs.count()} unique jobs; statistics: {args.output}/site_stats")
     else:
-        run = harvest.run_in_steps(
-            sites, captures, f"{args.output}/state", args.sites_per_step, args.max_steps, **options
-        )
-        if not run.sites_left and not finished_versions(spark, jobs_dir) and not run.jobs.isEmpty():
-            run.jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(next_version(spark, jobs_dir))
+        steps = {"sites_per_step": args.sites_per_step, "max_steps": args.max_steps}
+        state_dir = args.state or f"{args.output}/state"
+        run = harvest.run_in_steps(sites, captures, state_dir, output_dir=args.output, **steps, **options)
         print(f"{run.site_stats.count()} sites finished, {run.sites_left} left")
     print(f"Jobs: {max(finished_versions(spark, jobs_dir), default='none yet')}")
 
@@ -100,6 +101,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     given = {
         "--output": ("output_dir", args.output),
+        "--history": ("history_dir", args.history),
         "--horizon": ("horizon", args.horizon),
         "--every": ("trigger", args.every and {"processingTime": args.every}),
     }
@@ -129,8 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     full_run.add_argument("--scripts", help="take endpoint hints from home page scripts", **switch)
     full_run.add_argument("--vendor", default=discovery.DEFAULT_VENDOR, help="word that names the scripts' settings")
 
-    commands.add_parser("harvest", help="Run the full harvest.", parents=[full_run])
+    in_one_go = commands.add_parser("harvest", help="Run the full harvest.", parents=[full_run])
+    in_one_go.add_argument("--seen", help="folder of a lasting seen set; only jobs that it lacks are published")
     resume = commands.add_parser("resume", help="Start or continue a harvest in durable steps.", parents=[full_run])
+    resume.add_argument("--state", help="folder for this run's steps; by default 'state' in the output folder")
     resume.add_argument("--sites-per-step", type=int, default=harvest.SITES_PER_STEP)
     resume.add_argument("--max-steps", type=int, help="stop after this many steps")
 
@@ -150,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help="folder in which a job keeps its output or state from call to call")
     run.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
+    run.add_argument("--history", help="let a report read this CSV history of harvests instead of stats_log")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument("--horizon", help="let a stream forget state after this much fetch time, such as '12 hours'")
     return parser

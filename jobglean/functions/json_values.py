@@ -36,14 +36,17 @@ _STRICT = {
 
 # Numbers that a parser may respell: those with an exponent or a fraction, and minus zero. Short fractions
 # from 1 up without a final zero, such as prices and coordinates, come through a double unchanged.
+# Integers of a thousand digits are quoted too, since the parser would refuse them.
 _SHORT_FRACTION = r"\D[1-9]\d{0,6}\.\d{0,6}[1-9]"
-_MAY_BE_RESPELLED = rf"\d(?:\.\d++(?<!{_SHORT_FRACTION})|[eE][+-]?\d++|(?<=-0))\s*+(?:[,\]}}]|\z)"
+_MAY_BE_RESPELLED = rf"\d(?:\.\d++(?<!{_SHORT_FRACTION})|[eE][+-]?\d++|(?<=-0)|\d{{999}})\s*+(?:[,\]}}]|\z)"
 _NEXT_FRACTION = (
-    r'\G((?:(?>[^"\d-]+)|"(?>[^"]*)"|(?!-0)-?\d++(?![.eE]))*+)'
+    r'\G((?:(?>[^"\d-]+)|"(?>[^"]*)"|(?!-0)-?\d{1,999}+(?![.eE\d]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
 )
 # A quoted number (group 1) or the opening quote of a string (group 2) inside an array or object.
 _INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
+# In compact JSON: a key with its colon, a string, a bracket or any other scalar.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+":?|[\[\]{}]|[^"\[\]{},]++'
 _HALF_OF_A_PAIR = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
 _FALSY = r"\A(?: |null|false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
 
@@ -77,15 +80,54 @@ def _tidy_map(marked: Column) -> Column:
     """Unmark the keys of a parsed object and keep each once, in written order, with its last value."""
     keys, values = F.map_keys(marked), F.map_values(marked)
     distinct = F.array_distinct(keys)
-    last_values = F.transform(
-        distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+
+    # Sorted by key and place, the first and the last member of each key stand at the ends of its run.
+    def last_values(members: Column) -> Column:
+        firsts = F.filter(members, lambda member, i: ~member["key"].eqNullSafe(F.get(members, i - 1)["key"]))
+        lasts = F.filter(members, lambda member, i: ~member["key"].eqNullSafe(F.get(members, i + 1)["key"]))
+        placed = F.zip_with(firsts, lasts, lambda a, b: F.struct(a["place"].alias("place"), b["value"].alias("value")))
+        return F.sort_array(placed)["value"]
+
+    members = F.transform(
+        F.map_entries(marked),
+        lambda entry, i: F.struct(entry["key"].alias("key"), i.alias("place"), entry["value"].alias("value")),
     )
+    resolved = F.transform(F.array(F.sort_array(members)), last_values)[0]
     return F.map_from_arrays(
         F.transform(distinct, lambda key: F.substr(key, F.lit(2))),
-        F.when(F.size(distinct) == F.size(marked), values).otherwise(last_values),
+        F.when(F.size(distinct) == F.size(marked), values).otherwise(resolved),
     )
 
 
+def without_overridden(value: Column) -> Column:
+    """An array or object in which every object, at any depth, has each key once: at its first place, its last value.
+
+    The text is rebuilt on a stack. A frame is an open bracket or a key, followed by the parts read inside it.
+    """
+
+    def deliver(stack: Column, part: Column) -> Column:
+        key, parent = stack[0][0], stack[1]
+        member = F.concat(key, part)
+        replaced = F.transform(parent, lambda earlier: F.when(earlier.startswith(key), member).otherwise(earlier))
+        as_member = F.array_prepend(F.slice(stack, 3, F.size(stack)), F.array_union(replaced, F.array(member)))
+        as_element = F.array_prepend(F.slice(stack, 2, F.size(stack)), F.array_append(stack[0], part))
+        return F.when(key.endswith(":"), as_member).otherwise(as_element)
+
+    def read(stack: Column, token: Column) -> Column:
+        closes, top = token.isin("]", "}"), stack[0]
+        part = F.when(closes, F.concat(top[0], F.array_join(F.slice(top, 2, F.size(top)), ","), token)).otherwise(token)
+        rest = F.slice(stack, closes.cast("int") + 1, F.size(stack))
+        pushed = F.when(token.isin("[", "{") | token.endswith(":"), F.array_prepend(stack, F.array(token)))
+        return pushed.otherwise(F.aggregate(F.array(part), rest, deliver))
+
+    def rebuild(tokens: Column) -> Column:
+        keys = F.filter(tokens, lambda token: token.endswith(":"))
+        rebuilt = F.aggregate(tokens, F.array(F.array(F.lit(""))).cast("array<array<string>>"), read)[0][1]
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), rebuilt)
+
+    return F.coalesce(F.transform(F.array(F.regexp_extract_all(value, F.lit(_TOKEN), 0)), rebuild)[0], value)
+
+
 def parse_value(text: Column) -> Column:
     """JSON of any type as a value. A document that is just null gives the value ``null``, not an SQL null."""
     return F.transform(_parse(text, "string"), lambda value: F.coalesce(value, F.lit("null")))
@@ -139,7 +181,8 @@ def as_text(value: Column) -> Column:
     """A string's content, a number as written, anything else as compact JSON in written key order."""
     # Spark writes emoji inside arrays and objects as escaped surrogate pairs. Reading the JSON text as a string, with
     # all other escapes protected, turns just those back into characters.
-    protected = F.replace(F.regexp_replace(value, _INNER_MARK, "$1$2"), F.lit("\\\\"), F.lit("\\u005c\\u005c"))
+    unmarked = F.regexp_replace(without_overridden(value), _INNER_MARK, "$1$2")
+    protected = F.replace(unmarked, F.lit("\\\\"), F.lit("\\u005c\\u005c"))
     escaped = F.regexp_replace(protected, rf'"|\\(?!u005c|{_HALF_OF_A_PAIR})', r"\\$0")
     compact = F.get_json_object(F.concat(F.lit('["'), escaped, F.lit('"]')), "$[0]")
     first = F.substring(value, 1, 1)

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from jobglean.functions import json_values
 from jobglean.functions.text import ATTRIBUTES, COMMENT, DECLARATION, readable_text, resolve_link
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import CAPTURES
 from jobglean.sources.folders import use_shared_folder
 
@@ -86,7 +85,7 @@ def detail_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     description = F.col("json_description")
     return (
-        classify_details(spread_small_table(captures))
+        classify_details(captures)
         .where(F.col("document").startswith("{"))
         .transform(_with_json_fields)
         .select(
@@ -143,7 +142,7 @@ _TAG = re.compile(
 _MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
-_ENTITY = re.compile(r"&(?:#\w{1,32}\b;?|(\w++(?:;|(?!=))))", re.ASCII)
+_ENTITY = re.compile(r"&(?:#(\d++);?|#x([\da-f]++);?|([\da-z]++(?:;|(?!=))))", re.ASCII | re.IGNORECASE)
 
 _ADVERT_PARTS = pa.struct(
     {
@@ -159,8 +158,12 @@ _MARKUP_BY_RULE = pa.map_(pa.int32(), pa.string())
 
 def _decode(entity: re.Match) -> str:
     """Only whole entity names count in an attribute, so ``?a=1&copy=2&region=3`` keeps its parameters."""
-    name = entity[1]
-    return html.unescape(entity[0]) if name is None or name in html.entities.html5 else entity[0]
+    decimal, hexadecimal, name = entity.groups()
+    if name:
+        return html.entities.html5.get(name, entity[0])
+    # Any number of eight significant digits is beyond Unicode, and becomes the replacement character.
+    digits = (decimal or hexadecimal).lstrip("0")[:8]
+    return html.unescape(f"&#{'x' if hexadecimal else ''}0{digits};")
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -252,7 +255,7 @@ def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     markup = F.col("markup")
     return (
-        classify_details(spread_small_table(captures))
+        classify_details(captures)
         .where(F.col("format") == "html")
         .withColumn("parts", advert_parts("page"))
         .select("capture_id", "parts.rule_no", "parts.tag", "parts.markup")
@@ -266,7 +269,7 @@ def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     application_url = resolve_link(F.col("site_url"), F.col("parts.link"))
     return (
-        classify_details(spread_small_table(captures))
+        classify_details(captures)
         .where(F.col("format") == "html")
         .withColumn("parts", advert_parts("page"))
         .select("capture_id", "parts.selector_no", application_url.alias("application_url"))

@@ -6,13 +6,12 @@ forwards one row per job however many copies it read.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import JOB_ARCHIVE, JOB_FIELDS, RAW_POSTINGS
 from jobglean.sources.folders import finished_versions, new_folder, next_version
 
@@ -22,6 +21,8 @@ RAW_IDENTITY_KEYS = {
     "location": ("location", "city", "cityState", "workLocation"),
     "source_site": ("source_site", "sourceSite", "site"),
 }
+# About 100 MB as a broadcast table of 8-byte hashes.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -29,16 +30,38 @@ RAW_IDENTITY_KEYS = {
 # ---------------------------------------------------------------------------------------------------------------------
 
 
+def deduplicate_jobs(jobs: DataFrame, order: Sequence[str | Column], report: Observation | None = None) -> DataFrame:
+    """The first row by ``order`` of each job in any table with ``title``, ``location`` and ``source_site``.
+
+    All its columns stay as they are; ``dedup_key`` and ``copies``, the rows with that key, are added or replaced. After
+    the first action on the result, ``report`` has the numbers ``unique_jobs`` and ``duplicates_removed``.
+    """
+    unique = (
+        jobs.drop("dedup_key", "copies")
+        .groupBy(dedup_key("title", "location", "source_site").alias("dedup_key"))
+        .agg(F.min_by(F.struct("*"), F.struct(*order)).alias("first"), F.count("*").alias("copies"))
+        .select("dedup_key", "first.*", "copies")
+    )
+    if report is None:
+        return unique
+    removed = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
+    return unique.observe(report, F.count("*").alias("unique_jobs"), removed.alias("duplicates_removed"))
+
+
+def dedup_canonical_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first saved row of each job over all runs, and how often the job was saved."""
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    return deduplicate_jobs(archive, ["archive_id"])
+
+
 def normalize_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first posting of each job, normalized. Only those that stay have their text and date cleaned."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
         .transform(extract_fields)
-        .groupBy(dedup_key("title", "location", "source_site").alias("dedup_key"))
-        .agg(F.min_by(F.struct("posting_id", *DRAFT_COLUMNS), "posting_id").alias("first"))
-        .select("dedup_key", "first.*")
+        .select("posting_id", *DRAFT_COLUMNS)
+        .transform(deduplicate_jobs, ["posting_id"])
         .transform(finish_jobs)
         .select("dedup_key", "posting_id", *JOB_FIELDS)
     )
@@ -50,8 +73,7 @@ def dedup_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     all_keys = [key for keys in RAW_IDENTITY_KEYS.values() for key in keys]
     identity = {part: json_values.first_truthy_text(F.col("posting"), keys) for part, keys in RAW_IDENTITY_KEYS.items()}
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), all_keys)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), all_keys)))
         .groupBy(dedup_key(**identity).alias("dedup_key"))
         .agg(
             F.min("posting_id").alias("posting_id"),
@@ -70,8 +92,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     batch_and_site = F.struct("batch_no", "source_site")
     tallies = (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
         .transform(extract_fields)
         .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
         .withColumns({"origin": batch_and_site, "owner": batch_and_site})
@@ -118,11 +139,28 @@ def _jobs_by_batch(raw_postings: DataFrame, fields: Sequence[str]) -> list[DataF
     return [staged.where(F.col("batch_no") == batch_no) for batch_no in batch_numbers]
 
 
+def reset_seen_set(spark: SparkSession, state_dir: str) -> str:
+    """Forget all keys of the seen set in ``state_dir``, or start one, and return the folder of its new generation."""
+    generation = next_version(spark, state_dir)
+    spark.range(0).select(F.lit("").alias("dedup_key")).write.parquet(f"{generation}/known")
+    return generation
+
+
+def read_seen_keys(spark: SparkSession, generation: str) -> DataFrame:
+    """The keys that a generation of a seen set began with, and those that were passed on since."""
+    passed = finished_versions(spark, f"{generation}/passed")
+    return spark.read.schema("dedup_key string").parquet(f"{generation}/known", *passed)
+
+
 def _pass_on_unseen(batch: DataFrame, generation: str) -> str:
     """Store the batch's jobs that the generation has not seen, which makes them seen, and return their folder."""
-    spark, passed_dir = batch.sparkSession, f"{generation}/passed"
-    seen = spark.read.schema("dedup_key string").parquet(f"{generation}/known", *finished_versions(spark, passed_dir))
-    version = next_version(spark, passed_dir)
+    spark = batch.sparkSession
+    seen = read_seen_keys(spark, generation)
+    # A batch that is small enough picks its own keys out of the history, which is then scanned but not shuffled.
+    if batch.count() <= _MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(batch.select(F.xxhash64("dedup_key").alias("key_hash")))
+        seen = seen.join(hashes, F.xxhash64("dedup_key") == F.col("key_hash"), "left_semi")
+    version = next_version(spark, f"{generation}/passed")
     batch.join(seen, "dedup_key", "left_anti").write.parquet(version)
     return version
 
@@ -140,7 +178,7 @@ def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
     generation = finished_versions(spark, state_dir, "known")[-1]
 
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    for batch in _jobs_by_batch(spread_small_table(raw), ["source_site", "job_id", "title", "location"]):
+    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]):
         _pass_on_unseen(batch, generation)
 
     schema = (
@@ -159,10 +197,8 @@ def dedup_with_reset(spark: SparkSession, data_dir: str, output_dir: str | None
     state_dir = output_dir or new_folder(spark, "seen")
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     snapshots = []
-    for batch in _jobs_by_batch(spread_small_table(raw), ["source_site", "job_id", "title", "location"]):
-        generation = next_version(spark, state_dir)
-        batch.select("dedup_key").limit(0).write.parquet(f"{generation}/known")
-        snapshots.append(_pass_on_unseen(batch, generation))
+    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]):
+        snapshots.append(_pass_on_unseen(batch, reset_seen_set(spark, state_dir)))
 
     schema = "batch_no int, dedup_key string, posting_id bigint, source_site string, title string, location string"
     return spark.read.schema(schema).parquet(*snapshots)
@@ -177,39 +213,51 @@ JOB_STORE = (
     "dedup_key string, source_site string, job_id string, title string, location string, apply_url string, "
     "description_html string, date_posted date, last_batch int, origin string"
 )
+# The store is its latest snapshot with the batches merged since. After this many it is written whole again.
+BATCHES_PER_SNAPSHOT = 16
+
+
+def read_job_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current record of every job. ``origin`` is archive, inserted (by a batch) or updated (in both)."""
+    generation = finished_versions(spark, store_dir, "snapshot")[-1]
+    last_batch, archived = F.max("last_batch"), F.bool_or(F.col("origin") != "inserted")
+    return (
+        spark.read.schema(JOB_STORE)
+        .parquet(f"{generation}/snapshot", *finished_versions(spark, generation))
+        .groupBy("dedup_key")
+        .agg(
+            F.max_by(F.struct(*STORED_FIELDS, "last_batch"), F.struct("last_batch")).alias("job"),
+            F.when(last_batch.isNull(), "archive").when(archived, "updated").otherwise("inserted").alias("origin"),
+        )
+        .select("dedup_key", "job.*", "origin")
+    )
 
 
 def upsert_job_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each batch of postings into the stored table with the current record of every job, and return it.
 
     A new store starts from each archived job's first row in the latest run that saw it. A batch inserts or wholly
-    replaces its jobs and deletes none. Every merge writes the table's next version, so one that stops halfway does no
-    harm. ``origin`` is archive, inserted (by a batch) or updated (in both).
+    replaces its jobs and deletes none. A merge writes only its batch's jobs and counts once they are complete, so one
+    that stops halfway does no harm. A ``batch_no`` that is merged already is skipped unparsed.
     """
     store_dir = output_dir or new_folder(spark, "job-store")
-    if not finished_versions(spark, store_dir):
+    if not finished_versions(spark, store_dir, "snapshot"):
         archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
         latest_archived = (
             archive.groupBy(dedup_key("title", "location", "source_site").alias("dedup_key"))
             .agg(F.min_by(F.struct(*STORED_FIELDS), F.struct(-F.unix_date("run_date"), "archive_id")).alias("job"))
             .select("dedup_key", "job.*", F.lit(None).cast("int").alias("last_batch"), F.lit("archive").alias("origin"))
         )
-        latest_archived.write.parquet(next_version(spark, store_dir))
+        latest_archived.write.parquet(f"{next_version(spark, store_dir)}/snapshot")
 
+    generations = finished_versions(spark, store_dir, "snapshot")
+    merges = [merge for generation in generations for merge in finished_versions(spark, generation)]
+    merged = [row.last_batch for row in spark.read.schema("last_batch int").parquet(*merges).distinct().collect()]
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    record = F.struct(*STORED_FIELDS, "last_batch")
-    origin = (
-        F.when(F.col("incoming").isNull(), F.col("origin"))
-        .when(F.col("origin").isin("archive", "updated"), "updated")
-        .otherwise("inserted")
-    )
-    for batch in _jobs_by_batch(spread_small_table(raw), STORED_FIELDS):
-        store = spark.read.schema(JOB_STORE).parquet(finished_versions(spark, store_dir)[-1])
-        incoming = batch.withColumnRenamed("batch_no", "last_batch").select("dedup_key", record.alias("incoming"))
-        merged = (
-            store.join(incoming, "dedup_key", "full")
-            .withColumn("job", F.coalesce("incoming", record))
-            .select("dedup_key", "job.*", origin.alias("origin"))
-        )
-        merged.write.parquet(next_version(spark, store_dir))
-    return spark.read.schema(JOB_STORE).parquet(finished_versions(spark, store_dir)[-1])
+    for batch in _jobs_by_batch(raw.where(~F.col("batch_no").isin(merged)), STORED_FIELDS):
+        generation = finished_versions(spark, store_dir, "snapshot")[-1]
+        changes = batch.withColumnRenamed("batch_no", "last_batch").withColumn("origin", F.lit("inserted"))
+        changes.write.parquet(next_version(spark, generation))
+        if len(finished_versions(spark, generation)) >= BATCHES_PER_SNAPSHOT:
+            read_job_store(spark, store_dir).write.parquet(f"{next_version(spark, store_dir)}/snapshot")
+    return read_job_store(spark, store_dir)

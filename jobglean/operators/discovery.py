@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, MARKUP, OUTER_SPACE, SCHEME, WHITE_SPACE
 from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
-from jobglean.operators.partitioning import spread_small_table, with_position
+from jobglean.operators.partitioning import with_position
 from jobglean.schemas import CAPTURES, KINDS, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import finished_versions, new_folder, next_version
 
@@ -143,8 +143,7 @@ def admit_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        spread_small_table(captures)
-        .withColumn("document", F.explode_outer(F.when(expects_json, json_values.parse_value(F.col("body")))))
+        captures.withColumn("document", F.explode_outer(F.when(expects_json, json_values.parse_value(F.col("body")))))
         .select("capture_id", "kind", verdict.alias("verdict"))
         .distinct()
     )
@@ -294,7 +293,7 @@ def _combined_hints(captures: DataFrame, vendor: str) -> DataFrame:
 def site_hints(spark: SparkSession, data_dir: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """All that a site's scripts say, as one ordered list of endpoints and one page size."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    return _combined_hints(spread_small_table(captures), vendor)
+    return _combined_hints(captures, vendor)
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -347,10 +346,18 @@ def _profile_probes(captures: DataFrame) -> DataFrame:
     keys_near_top = F.flatten(F.aggregate(F.sequence(F.lit(1), F.lit(JOB_FIELD_DEPTH)), top_level, descend))["key"]
     job_fields = F.sort_array(F.filter(F.array_distinct(keys_near_top), has_indicator))
     integers = F.filter(F.array(*(page[key] for key in TOTAL_KEYS)), lambda value: value.rlike(r"\A#?-?\d+\z"))
+
+    # Overridden members say nothing. They need only be sought in values that could change what the keys suggest.
+    by_keys = _paging_style(F.lower(F.concat_ws(" ", F.map_keys(page))))
+    keys_decide = by_keys == _paging_style(F.lower(F.concat_ws(" ", F.map_keys(page), F.map_values(page))))
+    values = F.transform(
+        F.when(~keys_decide, F.map_values(page)),
+        lambda value: F.when(value.rlike(r"\A[\[{]"), json_values.without_overridden(value)).otherwise(value),
+    )
     return (
         captures.where(F.col("kind") == "probe")
         .withColumn("page", F.explode_outer(F.when(expects_json, json_values.parse_object(F.col("body")))))
-        .withColumn("all_text", F.lower(F.concat_ws(" ", F.map_keys(page), F.map_values(page))))
+        .withColumn("all_text", F.lower(F.concat_ws(" ", F.map_keys(page), values)))
         .withColumns(
             {
                 "schema_keys": F.map_keys(page),
@@ -368,7 +375,7 @@ def probe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON probe response looks like a job listing, with its keys and paging style."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     return (
-        _profile_probes(spread_small_table(captures))
+        _profile_probes(captures)
         .where(F.col("page").isNotNull())
         .select("capture_id", "schema_keys", "job_fields", "accepted", "pagination_type")
         .dropDuplicates(["capture_id"])
@@ -380,7 +387,7 @@ def probe_heuristic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     indicators = [word.lower() for word in JOB_INDICATORS]
     return (
-        _profile_probes(spread_small_table(captures))
+        _profile_probes(captures)
         .where(F.col("accepted"))
         .select(
             "capture_id",
@@ -508,7 +515,7 @@ def probe_plan(spark: SparkSession, data_dir: str, vendor: str = DEFAULT_VENDOR)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     sites = site_entries(lines).where(F.col("is_address"))
-    return _plan_probes(sites, spread_small_table(captures), inspect_scripts=True, vendor=vendor)
+    return _plan_probes(sites, captures, inspect_scripts=True, vendor=vendor)
 
 
 def detect_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,7 +525,7 @@ def detect_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = site_entries(lines).where(F.col("is_address"))
     winner = F.struct("try_order", "method", "endpoint", "capture_id", "pagination_type", "schema_keys", "job_fields")
     return (
-        probe_trials(sites, spread_small_table(captures), extras=["job_fields"])
+        probe_trials(sites, captures, extras=["job_fields"])
         .withColumnRenamed("url", "endpoint")
         .groupBy("site_url")
         .agg(F.first(F.when(F.col("chosen"), winner), ignorenulls=True).alias("winner"))
@@ -533,7 +540,7 @@ def detect_endpoints_without_scripts(spark: SparkSession, data_dir: str) -> Data
     sites = site_entries(lines).where(F.col("is_address"))
     in_template_order = F.struct("template_no", "method", F.col("url").alias("endpoint"), "pagination_type")
     return (
-        probe_trials(sites, spread_small_table(captures))
+        probe_trials(sites, captures)
         .groupBy("site_url")
         .agg(
             F.min(F.when(F.col("accepted"), in_template_order)).alias("plain"),
@@ -548,14 +555,10 @@ def detect_endpoints_without_scripts(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def probe_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next probe to send for each site whose plan reaches an untried request before an accepted one."""
-    lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    sites = site_entries(lines).where(F.col("is_address"))
+def awaited_probes(trials: DataFrame) -> DataFrame:
+    """Of the ``probe_trials`` of each site, the first untried one, unless an accepted one comes before it."""
     return (
-        probe_trials(sites, spread_small_table(captures))
-        .where(F.col("accepted") | ~F.col("tried"))
+        trials.where(F.col("accepted") | ~F.col("tried"))
         .groupBy("site_url")
         .agg(F.min(F.struct("try_order", "method", "url", "page", "page_size", "tried")).alias("decisive"))
         .select("site_url", "decisive.*")
@@ -564,6 +567,13 @@ def probe_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next probe to send for each site whose plan reaches an untried request before an accepted one."""
+    lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    return awaited_probes(probe_trials(site_entries(lines).where(F.col("is_address")), captures))
+
+
 def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many sites each of the six endpoint templates was tried, answered, accepted and chosen."""
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
@@ -571,7 +581,7 @@ def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = site_entries(lines).where(F.col("is_address"))
     every_template = spark.range(1, numPartitions=1).select(F.explode(F.lit(_TEMPLATE_NUMBERS)).alias("template_no"))
     return (
-        probe_trials(sites, spread_small_table(captures))
+        probe_trials(sites, captures)
         .unionByName(every_template, allowMissingColumns=True)
         .groupBy("template_no")
         .agg(*(F.count_if(stage).alias(stage) for stage in ("tried", "answered", "accepted", "chosen")))

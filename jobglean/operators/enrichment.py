@@ -15,7 +15,6 @@ from jobglean.functions import json_values
 from jobglean.functions.text import readable_text, resolve_link, site_folder, without_dot_segments
 from jobglean.operators.adverts import advert_contents, classify_details
 from jobglean.operators.normalization import POSTING_KEYS, field_value
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import CAPTURES, RAW_POSTINGS
 
 # Keys that lead to a posting's detail page, in order of preference.
@@ -62,8 +61,7 @@ def posting_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and the absolute address by which the detail page of each posting with a site can be found."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .where(F.col("site_url") != "")
+        raw.where(F.col("site_url") != "")
         .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS)))
         .transform(with_links)
         .select("posting_id", "link_id", "link", "link_url")
@@ -74,8 +72,7 @@ def detail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses at which each posting's detail may be found, in order of preference."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS)))
         .transform(with_links)
         .select("posting_id", F.posexplode(_candidate_urls(DETAIL_PATHS + API_PATHS)).alias("candidate_no", "url"))
         .where(F.col("url").isNotNull())
@@ -155,7 +152,7 @@ def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's first candidate address that gave a usable response; null if none did."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    matches = _match_postings(spread_small_table(raw), spread_small_table(captures))
+    matches = _match_postings(raw, captures)
     return matches.select("posting_id", "candidate_no", "url", "capture_id", "format")
 
 
@@ -166,7 +163,7 @@ def detail_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     # A site has at most eleven rows in this window.
     site = Window.partitionBy("site_url")
     return (
-        _match_postings(spread_small_table(raw), spread_small_table(captures))
+        _match_postings(raw, captures)
         .where(F.col("candidate_no").isNotNull())
         .groupBy("site_url", "candidate_no")
         .agg(F.count("*").alias("wins"))
@@ -202,9 +199,9 @@ def detail_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
-    links = with_links(spread_small_table(raw).withColumn("posting", posting))
+    links = with_links(raw.withColumn("posting", posting))
     return (
-        awaited_details(links, spread_small_table(captures), "posting_id")
+        awaited_details(links, captures, "posting_id")
         .groupBy("site_url", "url")
         .agg(F.count("*").alias("postings"), F.min("posting_id").alias("first_posting_id"))
     )
@@ -245,8 +242,8 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     A posting whose detail is missing or gives nothing stays as it is. Only links take part in the matching; the
     payloads join the result afterwards.
     """
-    raw = spread_small_table(spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
 
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
     matches = best_details(with_links(raw.withColumn("posting", posting)), advert_contents(captures), ["posting_id"])
@@ -274,8 +271,7 @@ def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     postings = (
-        spread_small_table(raw)
-        .where(F.col("site_url") != "")
+        raw.where(F.col("site_url") != "")
         .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS + LINK_KEYS)))
         .withColumn("listed_url", F.coalesce(field_value(F.col("posting"), "apply_url"), F.lit("")))
         .withColumn("listed_description", field_value(F.col("posting"), "description_html"))
@@ -283,7 +279,7 @@ def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(with_links)
     )
     details = (
-        advert_contents(spread_small_table(captures))
+        advert_contents(captures)
         .withColumn("describes", readable_text(F.col("description")) != "")
         .drop("description")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_value, normalize_postings
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import CAPTURES, JOB_ARCHIVE, RAW_POSTINGS
 from jobglean.sources.folders import new_folder, next_version
 
@@ -19,8 +18,8 @@ _QUANTILE_ACCURACY = 2_000
 # Five keys per 64-bit word and five bits per key give about 1% false positives at 3.2 stored bytes per key.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
-# A filter of up to this many words, at 16 bytes each, is broadcast.
-MAX_BROADCAST_WORDS = 4_000_000
+# A filter of up to this many words is broadcast: at most 64 bytes each in a hash table, so 128 MB.
+MAX_BROADCAST_WORDS = 2_000_000
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,8 +71,7 @@ def approx_frequent_titles(spark: SparkSession, data_dir: str, min_share: float
     reported, counters = math.ceil(2 / min_share), math.ceil(35 / min_share)
     top_titles = F.call_function("approx_top_k", F.col("title"), F.lit(reported), F.lit(counters))
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), FIELD_SPELLINGS["title"])))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), FIELD_SPELLINGS["title"])))
         .withColumn("title", F.lower(field_value(F.col("posting"), "title")))
         .where(F.col("title") != "")
         .agg(top_titles.alias("top"), F.count("*").alias("titled"))

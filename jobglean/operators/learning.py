@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_of_key
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import CAPTURE_LABELS, CAPTURES, FIELD_EXAMPLES, RAW_POSTINGS
 from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 
 # Tokens are hashed, so a model has this many weights per class however large the vocabulary grows.
 _FEATURES = 2**14
 _PRIOR_WEIGHT = 1e-3
+# About 100 MB as a broadcast table.
+_MAX_BROADCAST_LABELS = 2_000_000
 
 
 def _fit_classifier(examples: DataFrame, classes: int, balanced: bool = False) -> PipelineModel:
@@ -51,23 +52,21 @@ def _fit_classifier(examples: DataFrame, classes: int, balanced: bool = False) -
 FIELDS = list(FIELD_SPELLINGS)
 LABELS = [*FIELDS, "other"]
 
-# Values longer than this many bytes are prose, which its length describes better than its words do.
-_PROSE_BYTES = 120
-
 
 def _outline(value: Column) -> Column:
-    """All that the model sees of a JSON value. It is cheap, and most of a site's ids or dates share one outline."""
+    """All that the model sees of a JSON value. Most of a site's ids or dates share one outline."""
     size = F.coalesce(F.octet_length(value), F.lit(0))
     text = F.regexp_replace(F.coalesce(json_values.as_text(value), F.lit("")), r"\d+", "9")
     return F.struct(
         json_values.type_name(value).alias("type"),
         F.floor(3 * F.log2(size + 1)).alias("size"),
-        F.when(size <= _PROSE_BYTES, text).alias("text"),
+        text.alias("text"),
     )
 
 
 def _field_tokens(key_name: Column, outline: Column) -> Column:
-    """A key's name, words and four-letter fragments, with its value's type, size, shape and words."""
+    """A key's name, words and four-letter fragments, with its value's type, size, shape and words at any length."""
+    text = outline["text"]
     key_words = F.split(F.lower(F.regexp_replace(key_name, r"(?<=\p{Ll})(?=\p{Lu})", " ")), r"\P{L}+")
     key_fragments = F.regexp_extract_all(F.lower(key_name), F.lit(r"(?=(\p{L}{4}))"), 1)
     key_tokens = F.concat(
@@ -78,9 +77,12 @@ def _field_tokens(key_name: Column, outline: Column) -> Column:
     value_traits = F.array(
         F.concat(F.lit("type:"), outline["type"]),
         F.concat(F.lit("size:"), outline["size"].cast("string")),
-        F.concat(F.lit("shape:"), F.coalesce(F.regexp_replace(outline["text"], r"\p{L}+", "a"), F.lit("prose"))),
+        F.concat(F.lit("shape:"), F.regexp_replace(text, r"\p{L}+", "a")),
+        F.concat(F.lit("blanks:"), F.floor(F.log2(F.regexp_count(text, F.lit(r"\s+")) + 1)).cast("string")),
+        F.when(text.rlike(r"\A\s*(?:\w+:/)?/\S*\s*\z"), "trait:address"),
+        F.when(text.rlike(r"</?\w[^<>]*>"), "trait:tags"),
     )
-    value_words = F.regexp_extract_all(F.lower(outline["text"]), F.lit(r"(?U)\b\p{L}+\b|[^\w\s]"), 0)
+    value_words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\b\p{L}+\b|[^\w\s]"), 0))
     return F.array_compact(F.flatten(F.array_compact(F.array(key_tokens, value_traits, value_words))))
 
 
@@ -175,7 +177,7 @@ def learn_site_mappings(spark: SparkSession, data_dir: str, output_dir: str | No
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     model = _fit_field_model(describe_examples(examples.where(~F.col("held_out"))))
 
-    mappings = site_mappings(spread_small_table(raw), model)
+    mappings = site_mappings(raw, model)
     version = next_version(spark, output_dir or new_folder(spark, "site-mappings"))
     mappings.write.parquet(version)
     return spark.read.schema(mappings.schema).parquet(version)
@@ -201,10 +203,14 @@ def _train_and_score(captures: DataFrame, labels: DataFrame, model_dir: str) ->
     tokens = F.concat(F.array_distinct(F.regexp_extract_all(body, F.lit(r"\p{L}{2,}"), 0)), traits).alias("tokens")
     responses = captures.fillna("", ["body", "content_type"])
 
+    # With the labels broadcast, only the tokens of labelled responses are ever shuffled.
+    training = labels.where(~F.col("held_out")).select("capture_id", F.col("genuine").cast("int").alias("label"))
+    if training.count() <= _MAX_BROADCAST_LABELS:
+        training = F.broadcast(training)
     examples = (
-        responses.dropDuplicates(["capture_id"])
-        .join(labels.where(~F.col("held_out")), "capture_id")
-        .select(tokens, F.col("genuine").cast("int").alias("label"), F.lit(1).alias("count"))
+        responses.join(training, "capture_id")
+        .select("capture_id", tokens, "label", F.lit(1).alias("count"))
+        .distinct()
     )
     model = _fit_classifier(examples, classes=2, balanced=True)
     model.save(next_version(captures.sparkSession, model_dir))
@@ -221,7 +227,7 @@ def learn_listing_detector(spark: SparkSession, data_dir: str, output_dir: str |
     """How likely each probe response is a real job listing rather than a look-alike that fools the keyword test."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     labels = spark.read.schema(CAPTURE_LABELS).parquet(f"{data_dir}/capture_labels.parquet")
-    probes = spread_small_table(captures).where(F.col("kind") == "probe")
+    probes = captures.where(F.col("kind") == "probe")
     return _train_and_score(probes, labels, output_dir or new_folder(spark, "listing-detector"))
 
 
@@ -229,5 +235,5 @@ def learn_placeholder_detector(spark: SparkSession, data_dir: str, output_dir: s
     """How likely each detail response is a real advert rather than a "job gone" page with a success status."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     labels = spark.read.schema(CAPTURE_LABELS).parquet(f"{data_dir}/capture_labels.parquet")
-    details = spread_small_table(captures).where(F.col("kind") == "detail")
+    details = captures.where(F.col("kind") == "detail")
     return _train_and_score(details, labels, output_dir or new_folder(spark, "placeholder-detector"))

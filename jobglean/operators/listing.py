@@ -3,8 +3,8 @@
 A *list* is an endpoint of a site. It is walked from its first request, and ends before a page that is missing,
 unreadable or empty, or after one that announces no successor. Pages beyond that never count.
 
-Pages are first reduced to a few signals, on which all paging decisions are made. Bodies are read again for the
-pages that count, so they take no part in the shuffles in between.
+Pages are first reduced to a few signals, on which all paging decisions are made. The postings are cut out of the
+bodies in a second scan, so no body is ever shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.operators.discovery import CURSOR_BASED, OFFSET_BASED, PAGE_BASED, UNPAGED, probe_trials, site_entries
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_value
-from jobglean.operators.partitioning import SALTS, spread_small_table
+from jobglean.operators.partitioning import SALTS
 from jobglean.schemas import CAPTURES, SITE_LINES
 from jobglean.sources.folders import new_folder, use_shared_folder
 
@@ -61,8 +61,8 @@ def _has_more(page: Column) -> Column:
 def _read_signals(captures: DataFrame) -> DataFrame:
     """The successful list captures with ``readable``, ``has_more``, ``next_cursor`` and their candidate arrays.
 
-    ``known_key`` is the first of ``ARRAY_KEYS`` that holds an array, even an empty one. ``array_lengths`` has the
-    length of that array or, without one, of all arrays that start with an object.
+    ``known_key`` is the first of ``ARRAY_KEYS`` that holds an array, even an empty one. ``arrays`` has that
+    array or, without one, all arrays that start with an object, and ``array_lengths`` has their lengths.
     """
     page, known_key = F.col("page"), F.col("known_key")
     candidates = F.map_filter(page, lambda key, value: F.coalesce(key == known_key, value.startswith("[{")))
@@ -73,6 +73,7 @@ def _read_signals(captures: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "readable": page.isNotNull(),
+                "arrays": candidates,
                 "array_lengths": F.transform_values(candidates, lambda _, value: F.json_array_length(value)),
                 "has_more": _has_more(page),
                 "next_cursor": json_values.first_truthy_text(page, CURSOR_KEYS),
@@ -111,16 +112,15 @@ def page_items(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
     The object is the JSON value ``item``. ``item_no`` also counts the elements that are skipped.
     """
-    bodies = (
-        captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
-        .select("capture_id", "fetched_at", "body")
-        .dropDuplicates(["capture_id"])
-    )
-    elements = F.from_json(F.col("page")[F.col("array_key")], "array<string>")
-    # Bodies compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
+    array = ["capture_id", "array_key"]
+    arrays = _read_signals(captures).select("capture_id", "fetched_at", F.inline_outer(F.map_entries("arrays")))
+    elements = F.from_json("value", "array<string>")
+    # Postings compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
+    # Repeated captures are dropped after the join, which has sorted them already.
     return (
-        bodies.join(pages.hint("merge"), "capture_id")
-        .withColumn("page", F.explode(json_values.parse_object(F.col("body"))))
+        arrays.withColumnRenamed("key", "array_key")
+        .join(pages.hint("merge"), array)
+        .dropDuplicates(array)
         .select(*pages.columns, "fetched_at", F.posexplode(elements).alias("item_no", "item"))
         .where(F.col("item").startswith("{"))
         .withColumn("item_no", F.col("item_no") + 1)
@@ -129,7 +129,7 @@ def page_items(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
 def list_page_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each readable list response holds, and whether and how its list goes on."""
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     return (
         _read_signals(captures)
         .where(F.col("readable"))
@@ -142,7 +142,7 @@ def list_page_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings on every list response, one by one, whether or not its page belongs to a list."""
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     filled_pages = (
         _read_signals(captures)
         .join(_probed_keys(captures), ENDPOINT, "left")
@@ -169,7 +169,7 @@ def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that repeat an earlier one of their list: such a server would keep a crawler going for ever."""
     use_shared_folder(spark)
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     sorted_params = F.coalesce(F.sort_array(F.map_entries("params")), F.array())
     response = F.struct("seq", "capture_id", "known_key", "array_lengths", F.sha2("body", 256).alias("digest"))
     filled_answers = (
@@ -353,7 +353,7 @@ def _follow_cursors(pages: DataFrame, max_pages_per_row: int) -> DataFrame:
 
 def page_number_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that count for every captured list that is paged by page number."""
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     answers = _list_answers(captures).where(F.col("pagination_type") == PAGE_BASED)
     pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
     return _follow_numbers(pages).select(*ENDPOINT, "page_no", "capture_id", "item_count")
@@ -361,7 +361,7 @@ def page_number_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that count for every captured list that is paged by offset and limit."""
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     answers = _list_answers(captures).where(F.col("pagination_type") == OFFSET_BASED)
     pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
     return _follow_numbers(pages).select(*ENDPOINT, "page_no", "capture_id", "item_count")
@@ -369,7 +369,7 @@ def offset_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cursor_chain(spark: SparkSession, data_dir: str, max_pages_per_row: int = MAX_PAGES_PER_ROW) -> DataFrame:
     """The pages reached by following cursor tokens, however far, without running into loops."""
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     answers = _list_answers(captures).where(F.col("pagination_type") == CURSOR_BASED)
     pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
     chains = _follow_cursors(pages, max_pages_per_row)
@@ -392,7 +392,7 @@ def walk_lists(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw postings of each site's detected endpoint, with their positions in its list."""
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     endpoints = probe_trials(site_entries(lines).where(F.col("is_address")), captures).where(F.col("chosen"))
     return (
         page_items(walk_lists(endpoints, captures), captures)
@@ -407,7 +407,7 @@ def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings collected from each site against the total that its probe declared, which exposes cut-off lists."""
     use_shared_folder(spark)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     trials = probe_trials(site_entries(lines).where(F.col("is_address")), captures, extras=["declared_total"])
     endpoints = trials.where(F.col("chosen")).checkpoint()
 
@@ -464,7 +464,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next list request for each site whose list is unfinished, so that a crawl can continue."""
     use_shared_folder(spark)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     trials = probe_trials(site_entries(lines).where(F.col("is_address")), captures)
     endpoints = trials.where(F.col("chosen")).checkpoint()
     return next_list_requests(endpoints, walk_lists(endpoints, captures), captures)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import SCHEME, SPACE, UNTIDY_SPACE, WHITE_SPACE, readable_text
-from jobglean.operators.partitioning import spread_small_table
 from jobglean.schemas import JOB_ARCHIVE, JOB_FIELDS, PAGES, RAW_POSTINGS
 from jobglean.sources.folders import use_shared_folder
 
@@ -85,16 +84,15 @@ def extract_fields(postings: DataFrame) -> DataFrame:
     The site is ``site_url`` or, where that is missing, the origin of an address inside the posting.
     """
     posting, site_url = F.col("posting"), F.col("site_url")
-    return postings.withColumns(
-        {
-            "source_site": F.coalesce(F.when(site_url != "", site_url), _inferred_site(posting)["site"], F.lit("")),
-            "job_id": field_value(posting, "job_id"),
-            "title": field_value(posting, "title"),
-            "location": field_value(posting, "location"),
-            "apply_url": field_value(posting, "apply_url"),
-            "description_html": field_value(posting, "description_html"),
-            "date_text": field_value(posting, "date_posted"),
-        }
+    source_site = F.coalesce(F.when(site_url != "", site_url), _inferred_site(posting)["site"], F.lit(""))
+    # All six fields share one copy of the long expression that turns a value into text.
+    values = F.array(*(F.coalesce(*(posting[key] for key in keys)) for keys in FIELD_SPELLINGS.values()))
+    texts = F.transform(values, lambda value: F.btrim(json_values.as_text(value), F.lit(WHITE_SPACE)))
+    columns = ("job_id", "title", "location", "apply_url", "description_html", "date_text")
+    return (
+        postings.withColumns({"source_site": source_site, "field_texts": texts})
+        .withColumns({name: F.col("field_texts")[place] for place, name in enumerate(columns)})
+        .drop("field_texts")
     )
 
 
@@ -103,24 +101,39 @@ def finish_jobs(drafts: DataFrame) -> DataFrame:
     return with_date_posted(drafts).withColumn("description_text", readable_text(F.col("description_html")))
 
 
-def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payload that is a JSON object, as the canonical eight-field job record."""
-    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+def normalize_jobs(postings: DataFrame, source_site: str | None = None) -> DataFrame:
+    """Replace ``payload``, a posting as JSON text, by the eight job fields. Rows without a JSON object are left out.
+
+    The site is ``source_site``, else the column ``site_url``, else the origin of an address in the posting. Relative
+    dates count from the column ``fetched_at``, or without one from now. Other columns pass through.
+    """
+    defaults = {"site_url": F.lit(None).cast("string"), "fetched_at": F.current_timestamp()}
+    others = postings.drop("payload", *JOB_FIELDS)
+    given = {name: F.col(name) if name in postings.columns else default for name, default in defaults.items()}
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
+        postings.select(
+            F.struct(*(F.col(f"`{name}`") for name in others.columns)).alias("others"),
+            (F.lit(source_site) if source_site else given["site_url"]).alias("site_url"),
+            given["fetched_at"].alias("fetched_at"),
+            F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)).alias("posting"),
+        )
         .transform(extract_fields)
         .transform(finish_jobs)
-        .select("posting_id", *JOB_FIELDS)
+        .select("others.*", *JOB_FIELDS)
     )
 
 
+def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload that is a JSON object, as the canonical eight-field job record."""
+    raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
+    return normalize_jobs(raw).select("posting_id", *JOB_FIELDS)
+
+
 def infer_source_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site that each posting came from, judged by the addresses inside it; empty if there is none."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), SITE_ADDRESS_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), SITE_ADDRESS_KEYS)))
         .withColumn("found", _inferred_site(F.col("posting")))
         .select("posting_id", F.coalesce("found.site", F.lit("")).alias("site"), "found.from_key")
     )
@@ -130,7 +143,7 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved job descriptions as readable plain text."""
     archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
     description_text = readable_text(F.col("description_html"))
-    return spread_small_table(archive).select("archive_id", description_text.alias("description_text"))
+    return archive.select("archive_id", description_text.alias("description_text"))
 
 
 def strip_html_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +152,7 @@ def strip_html_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     # The second alternative keeps an unclosed tail in one step; trying each "<" in it again would take quadratic time.
     untagged = F.regexp_replace(F.coalesce("html", F.lit("")), r"<(?>[^>]+)>|(<[^>]++\z)", "$1")
     plain_text = F.trim(F.regexp_replace(untagged, UNTIDY_SPACE, " "))
-    return spread_small_table(pages).select("page_id", plain_text.alias("plain_text"))
+    return pages.select("page_id", plain_text.alias("plain_text"))
 
 
 STRIPPED_PAGES_SQL = f"""
@@ -231,8 +244,7 @@ def parse_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("format")
     )
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
         .withColumn("date_text", field_value(F.col("posting"), "date_posted"))
         .transform(with_date_posted)
         .select("posting_id", "date_text", rule.alias("rule"), "date_posted")
@@ -261,8 +273,7 @@ def parse_posted_dates_extended(spark: SparkSession, data_dir: str) -> DataFrame
         .otherwise(_date_by_layouts(text, _EXTENDED_LAYOUTS))
     )
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
         .withColumn("date_text", field_value(F.col("posting"), "date_posted"))
         .transform(with_date_posted)
         .withColumnRenamed("date_posted", "standard")
@@ -295,8 +306,7 @@ def site_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites write the day first, so that the month-first rule misreads their ambiguous dates."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
         .withColumn("date_text", field_value(F.col("posting"), "date_posted"))
         .transform(_date_orders)
     )
@@ -307,8 +317,7 @@ def parse_posted_dates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     use_shared_folder(spark)
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     dated = (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), DATE_KEYS)))
         .select("posting_id", "site_url", "fetched_at", field_value(F.col("posting"), "date_posted").alias("date_text"))
         .checkpoint()
     )
@@ -342,8 +351,7 @@ def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         for field, keys in FIELD_SPELLINGS.items()
     ]
     return (
-        spread_small_table(raw)
-        .withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
+        raw.withColumn("posting", F.explode(json_values.parse_members(F.col("payload"), POSTING_KEYS)))
         .select(F.coalesce("site_url", F.lit("")).alias("site_url"), F.inline(F.array(*spellings_present)))
         .where(F.size("present") > 0)
         .groupBy("site_url", "field", F.col("present")[0].alias("spelling"))
@@ -355,8 +363,7 @@ def posting_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and value type, the postings and sites that use it and the field it feeds, if any."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     return (
-        spread_small_table(raw)
-        .withColumn("members", F.explode(json_values.parse_object(F.col("payload"))))
+        raw.withColumn("members", F.explode(json_values.parse_object(F.col("payload"))))
         .select("site_url", F.explode("members").alias("key_name", "value"))
         .groupBy("key_name", json_values.type_name(F.col("value")).alias("value_type"))
         .agg(F.count("*").alias("postings"), F.count_distinct(F.nullif("site_url", F.lit(""))).alias("sites"))
@@ -394,8 +401,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Every posting also emits a null key, whose count is then the number of postings.
     key_counts = (
-        spread_small_table(raw)
-        .where(F.col("site_url") != "")
+        raw.where(F.col("site_url") != "")
         .withColumn("members", F.explode(json_values.parse_object(F.col("payload"))))
         .withColumn("key_name", F.explode(F.array_append(F.map_keys("members"), F.lit(None).cast("string"))))
         .groupBy("site_url", "batch_no", "key_name")

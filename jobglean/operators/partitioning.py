@@ -19,27 +19,6 @@ from jobglean.sources.folders import use_shared_folder
 # The number of parts into which salting splits the rows of a key.
 SALTS = 256
 
-# Spark makes no input split below 4 MB, so a table with less than this per core leaves most cores idle.
-_MIN_BYTES_PER_CORE = 2 * 1024 * 1024
-# No larger table is spread, so even if all its rows shared an id no task would get more than a usual split.
-_MAX_SPREAD_BYTES = 128 * 1024 * 1024
-# Less compressed text than this is parsed before another task has started.
-_MIN_BYTES_PER_TASK = 256 * 1024
-
-
-def spread_small_table(table: DataFrame) -> DataFrame:
-    """Spread a freshly read table over the cores, by its first column, if its files are too small to occupy them.
-
-    A few megabytes of compressed JSON or HTML are one input split, yet take seconds to parse. A table with enough
-    splits of its own is returned as it is, so large ones are never shuffled for this.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    file_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(cores, file_bytes // _MIN_BYTES_PER_TASK)
-    if tasks > 1 and file_bytes < min(cores * _MIN_BYTES_PER_CORE, _MAX_SPREAD_BYTES):
-        return table.repartition(tasks, table.columns[0])
-    return table
-
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 by ``order``, which must be unique.

@@ -2,36 +2,29 @@
 
 All sites are handled in the same Spark jobs: detect each site's endpoint, walk its list, keep the first posting of
 each job, add what its detail page says and clean it. Details and cleaning change nothing about a job's identity, so
-duplicates are removed first and only the survivors pay for them.
+duplicates are removed first, and only the survivors are matched and cleaned.
 """
 
 import datetime
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
 from jobglean.operators.adverts import advert_contents
-from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, listed_sites, probe_trials
+from jobglean.operators.deduplication import read_seen_keys, reset_seen_set
+from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, awaited_probes, listed_sites, probe_trials
 from jobglean.operators.enrichment import LINK_KEYS, awaited_details, best_details, with_links
 from jobglean.operators.listing import LIST, next_list_requests, page_items, walk_lists
-from jobglean.operators.monitoring import plan_retries
+from jobglean.operators.monitoring import plan_retries, site_health
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
-from jobglean.operators.partitioning import spread_small_table, with_running_total
-from jobglean.schemas import (
-    CAPTURES,
-    CSV_OPTIONS,
-    JOB,
-    JOB_FIELDS,
-    JSON_OPTIONS,
-    KINDS,
-    NO_ENDPOINT,
-    SITE_LINES,
-    STATS_HEADER,
-)
+from jobglean.operators.partitioning import with_running_total
+from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, KINDS, NO_ENDPOINT, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import finished_versions, new_folder, next_version, use_shared_folder
+from jobglean.sources.storage import append_stats_history, publish_jobs
 
 # Where a posting stands in the run; the first posting of a job is the one that is kept.
 POSITION = ("site_ord", "page_no", "item_no")
@@ -67,15 +60,15 @@ def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame
     )
 
 
-def with_details(drafts: DataFrame, contents: DataFrame) -> DataFrame:
+def with_details(drafts: DataFrame, contents: DataFrame, identity: Sequence[str] = ("dedup_key",)) -> DataFrame:
     """Let what a job's detail says take precedence over what its list entry said.
 
-    ``drafts`` has one row per ``dedup_key``; ``contents`` is from ``advert_contents``. Only the links take part in the
+    ``drafts`` has one row per ``identity``; ``contents`` is from ``advert_contents``. Only the links take part in the
     matching, so the drafts are checkpointed and read a second time.
     """
     drafts = drafts.checkpoint()
-    found = best_details(drafts, contents, ["dedup_key"])
-    return drafts.join(found.hint("merge"), "dedup_key").withColumns(
+    found = best_details(drafts, contents, identity)
+    return drafts.join(found.hint("merge"), list(identity)).withColumns(
         {
             "description_html": F.coalesce(F.btrim("description", F.lit(WHITE_SPACE)), "description_html"),
             "apply_url": F.coalesce(F.btrim("application_url", F.lit(WHITE_SPACE)), "apply_url"),
@@ -84,29 +77,43 @@ def with_details(drafts: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _unique_jobs(
-    endpoints: DataFrame, captures: DataFrame, enrich: bool, seen_keys: DataFrame | None = None
+    endpoints: DataFrame,
+    captures: DataFrame,
+    enrich: bool,
+    seen_keys: DataFrame | None = None,
+    identity: Sequence[str] = ("dedup_key",),
 ) -> DataFrame:
     """``dedup_key``, position and the eight job fields of the first posting of each job that is not yet seen."""
     columns = [*POSITION, *DRAFT_COLUMNS, *(["site_url", "link_id", "link_url"] if enrich else [])]
+    first = F.min_by(F.struct(*(name for name in columns if name not in identity)), F.struct(*POSITION))
     drafts = (
         _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
-        .groupBy("dedup_key")
-        .agg(F.min_by(F.struct(*columns), F.struct(*POSITION)).alias("first"))
-        .select("dedup_key", "first.*")
+        .groupBy(*identity)
+        .agg(first.alias("first"))
+        .select(*identity, "first.*")
     )
     if seen_keys is not None:
         drafts = drafts.join(seen_keys, "dedup_key", "left_anti")
     if enrich:
-        drafts = with_details(drafts, advert_contents(captures))
+        drafts = with_details(drafts, advert_contents(captures), identity)
     return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
 
 
-def _site_statistics(sites: DataFrame, endpoints: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per listing, stamped with the UTC time.
+def jobs_of_each_site(sites: DataFrame, captures: DataFrame) -> DataFrame:
+    """The enriched jobs that each site would give if it were listed alone, so that two spellings keep theirs."""
+    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
+    return _unique_jobs(endpoints, captures, enrich=True, identity=("dedup_key", "source_site"))
+
+
+def _site_statistics(
+    sites: DataFrame, endpoints: DataFrame, jobs: DataFrame, run_at: datetime.datetime | None = None
+) -> DataFrame:
+    """One row per listing, stamped with the UTC time ``run_at``, by default now.
 
     Only a missing endpoint fails a site, and a repeated listing counts no jobs.
     """
-    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+    run_at = run_at or datetime.datetime.now(datetime.UTC)
+    now = (run_at.astimezone(datetime.UTC) if run_at.tzinfo else run_at).replace(tzinfo=None).isoformat()
     failed = F.col("url").isNull()
     return (
         sites.join(endpoints.select("site_url", "url"), "site_url", "left")
@@ -135,11 +142,13 @@ def run_harvest(
     enrich: bool = True,
     inspect_scripts: bool = True,
     vendor: str = DEFAULT_VENDOR,
+    seen_dir: str | None = None,
+    run_at: datetime.datetime | None = None,
 ) -> DataFrame:
     """Harvest the listed sites, publish jobs and statistics, and return the jobs with their keys and positions.
 
-    The jobs become the next version of ``<output_dir>/jobs``, as JSON Lines; if there are none, the earlier version
-    stays current. One row per listed site is appended to the CSV history in ``<output_dir>/site_stats``.
+    The jobs become the current ones in ``<output_dir>/jobs``, where ``storage.read_current_jobs`` finds them; if there
+    are none, the earlier ones stay. One row per listed site is appended to the CSV in ``<output_dir>/site_stats``.
 
     Args:
         sites: ``(site_ord, site_url)``, as given by ``discovery.listed_sites``.
@@ -148,52 +157,76 @@ def run_harvest(
         enrich: whether descriptions and application addresses are taken from detail pages.
         inspect_scripts: whether home page scripts may reorder the endpoint probes.
         vendor: the word by which the site software names its configuration in those scripts.
+        seen_dir: a seen set that outlives the run. Jobs in it are left out, and those published are added to it.
+        run_at: the UTC time for the statistics, by default now.
     """
     if sites.isEmpty():
         raise EmptySiteListError("The site list is empty.")
     endpoints = _working_endpoints(sites, probe_trials(sites, captures, inspect_scripts, vendor))
-    jobs = _unique_jobs(endpoints, captures, enrich).checkpoint()
-
-    if not jobs.isEmpty():
-        version = next_version(sites.sparkSession, f"{output_dir}/jobs")
-        jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(version)
-    site_stats = _site_statistics(sites, endpoints, jobs).select(*STATS_HEADER)
-    site_stats.write.mode("append").options(**CSV_OPTIONS).csv(f"{output_dir}/site_stats")
+    spark, seen_keys = sites.sparkSession, None
+    if seen_dir:
+        generation = max(finished_versions(spark, seen_dir, "known"), default=None) or reset_seen_set(spark, seen_dir)
+        seen_keys = read_seen_keys(spark, generation)
+    jobs = _unique_jobs(endpoints, captures, enrich, seen_keys).checkpoint()
+
+    publish_jobs(jobs, f"{output_dir}/jobs")
+    append_stats_history(_site_statistics(sites, endpoints, jobs, run_at), "site_ord", f"{output_dir}/site_stats")
+    # The keys come last, so a run that dies before this publishes its jobs again instead of losing them.
+    if seen_dir:
+        jobs.select("dedup_key").write.parquet(next_version(spark, f"{generation}/passed"))
     return jobs
 
 
 def harvest_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unique, enriched, normalized jobs of all listed sites, saved as JSON with per-site statistics."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     return run_harvest(sites, captures, output_dir or new_folder(spark, "harvest"))
 
 
 def harvest_jobs_list_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full run without detail pages: jobs as their list entries describe them."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     return run_harvest(sites, captures, output_dir or new_folder(spark, "harvest"), enrich=False)
 
 
+def harvest_new_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Harvest two crawls in turn with one lasting seen set, so that the second publishes only jobs that are new."""
+    output_dir = output_dir or new_folder(spark, "harvest")
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
+
+    first = run_harvest(sites, captures, output_dir, seen_dir=f"{output_dir}/seen")
+    second = run_harvest(sites, recaptures, output_dir, seen_dir=f"{output_dir}/seen")
+
+    jobs = first.withColumn("run_no", F.lit(1)).unionByName(second.withColumn("run_no", F.lit(2)))
+    totals = jobs.groupBy("run_no", "site_ord").agg(F.count("*").alias("site_total"))
+    fields = [name for name in JOB_FIELDS if name != "description_html"]
+    # Rebalancing the lookup lets adaptive execution split the jobs of a very large site.
+    with_totals = jobs.join(totals.hint("rebalance"), ["run_no", "site_ord"])
+    return with_totals.select("dedup_key", "run_no", "site_ord", *fields, "site_total")
+
+
 def harvest_site_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each listing's outcome, endpoint and number of unique jobs, also appended to the statistics history."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     endpoints = _working_endpoints(sites, probe_trials(sites, captures))
     postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
     jobs = postings.groupBy("dedup_key").agg(F.min("site_ord").alias("site_ord"))
     site_stats = _site_statistics(sites, endpoints, jobs).checkpoint()
 
     history_dir = f"{output_dir or new_folder(spark, 'harvest')}/site_stats"
-    site_stats.select(*STATS_HEADER).write.mode("append").options(**CSV_OPTIONS).csv(history_dir)
+    append_stats_history(site_stats, "site_ord", history_dir)
     return site_stats.drop("timestamp")
 
 
 def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of totals for a run, in which a site and its postings count as often as the site is listed."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     endpoints = _working_endpoints(sites, probe_trials(sites, captures))
     postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
 
@@ -242,12 +275,17 @@ def run_in_steps(
     enrich: bool = True,
     inspect_scripts: bool = True,
     vendor: str = DEFAULT_VENDOR,
+    output_dir: str | None = None,
+    run_at: datetime.datetime | None = None,
 ) -> StoredRun:
     """Harvest the unfinished sites of the run in ``state_dir``, in list order and ``sites_per_step`` at a time.
 
     It can be stopped anywhere and called again; a run that has started keeps the site list it has. A step writes its
     jobs and then its statistics, and counts only once those are complete. The jobs' keys are the seen set of later
     steps and the statistics name the finished sites, so these can never disagree.
+
+    With ``output_dir``, a finished run publishes its jobs and appends its statistics there, as ``run_harvest`` does.
+    Further calls add nothing.
     """
     if sites_per_step < 1:
         raise ValueError("A step must take at least one site.")
@@ -264,6 +302,10 @@ def run_in_steps(
         jobs = spark.read.schema(_STORED_JOBS).parquet(*(f"{step}/jobs" for step in steps))
         site_stats = spark.read.schema(_STORED_STATS).parquet(*(f"{step}/site_stats" for step in steps))
         finished = site_stats.count()
+        if finished == listed and output_dir:
+            if not finished_versions(spark, f"{state_dir}/outbox"):
+                publish_jobs(jobs, f"{output_dir}/jobs")
+            append_stats_history(site_stats, "site_ord", f"{output_dir}/site_stats", f"{state_dir}/outbox")
         if finished == listed or steps_taken == max_steps:
             return StoredRun(jobs, site_stats, listed - finished)
 
@@ -277,7 +319,7 @@ def run_in_steps(
         step = next_version(spark, steps_dir)
         _unique_jobs(endpoints, step_captures, enrich, jobs.select("dedup_key")).write.parquet(f"{step}/jobs")
         step_jobs = spark.read.schema(_STORED_JOBS).parquet(f"{step}/jobs")
-        _site_statistics(step_sites, endpoints, step_jobs).write.parquet(f"{step}/site_stats")
+        _site_statistics(step_sites, endpoints, step_jobs, run_at).write.parquet(f"{step}/site_stats")
         steps_taken += 1
 
 
@@ -285,7 +327,7 @@ def harvest_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The stored jobs, with their site's total, of a run that is stopped halfway and started again."""
     state_dir = output_dir or new_folder(spark, "resumable")
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
 
     run_in_steps(sites, captures, state_dir, sites_per_step=max(sites.count() // 2, 1), max_steps=1)
     jobs, site_stats, _ = run_in_steps(sites, captures, state_dir)
@@ -296,20 +338,50 @@ def harvest_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def harvest_and_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run_at: datetime.datetime = datetime.datetime(2024, 4, 3),
+    second_run_at: datetime.datetime = datetime.datetime(2024, 4, 10),
+) -> DataFrame:
+    """Each site's health by one CSV history: the earlier log, a full run, and a run that is stopped and resumed."""
+    output_dir = output_dir or new_folder(spark, "harvest")
+    history_dir, state_dir = f"{output_dir}/site_stats", f"{output_dir}/state"
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
+    log = spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet")
+
+    entries = log.withColumnRenamed("logged_at", "timestamp").fillna("").where(F.col("site_url") != "site_url")
+    append_stats_history(entries, "entry_no", history_dir, f"{output_dir}/imported_log")
+    run_harvest(sites, captures, output_dir, run_at=first_run_at)
+
+    half = max(sites.count() // 2, 1)
+    run_in_steps(sites, recaptures, state_dir, half, max_steps=1, output_dir=output_dir, run_at=second_run_at)
+    run_in_steps(sites, recaptures, state_dir, output_dir=output_dir, run_at=second_run_at)
+    return site_health(spark, data_dir, history_dir)
+
+
 # ---------------------------------------------------------------------------------------------------------------------
 # What a run still waits for
 # ---------------------------------------------------------------------------------------------------------------------
 
 
-def fetch_schedule(spark: SparkSession, data_dir: str, requests_per_minute: int = 30) -> DataFrame:
+def fetch_schedule(
+    spark: SparkSession, data_dir: str, requests_per_minute: int = 30, start: datetime.datetime | None = None
+) -> DataFrame:
     """The fetcher's work list, which closes the crawl loop: fetch these, add the captures, ask again.
 
     A site goes from its home page to probes, then to list pages and details. A request that has failed comes back only
-    through the retry queue, not before ``retry_at``, so the loop ends. ``send_minute``, counted from 0, gives no host
-    more than its share per minute; within a host, the kinds that lead to further requests go first.
+    through the retry queue, so the loop ends. Each request is listed once, and its response is to be recorded for every
+    site and kind in ``awaited_by``.
+
+    ``send_minute`` counts from ``start``, by default the time of the newest capture. It is the first minute at or after
+    ``retry_at`` in which the host has room; of requests that are due, the kinds that lead to further ones go first.
     """
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     site_urls = sites.select("site_url").distinct().checkpoint()
     trials = probe_trials(sites, captures).checkpoint()
     endpoints = _working_endpoints(sites, trials)
@@ -324,13 +396,7 @@ def fetch_schedule(spark: SparkSession, data_dir: str, requests_per_minute: int
         "site_url", F.lit("home").alias("kind"), F.rtrim("site_url", F.lit("/")).alias("url")
     )
 
-    unsettled = (
-        trials.where(F.col("accepted") | ~F.col("tried"))
-        .groupBy("site_url")
-        .agg(F.min(F.struct("try_order", "method", "url", "page", "page_size", "tried")).alias("decisive"))
-        .select("site_url", "decisive.*")
-        .where(~F.col("tried"))
-    )
+    unsettled = awaited_probes(trials)
     probe_params = params_of(page=F.col("page"), pageSize=F.col("page_size"))
     probes = unsettled.join(visited, "site_url", "left_semi").select(
         "site_url", F.lit("probe").alias("kind"), "method", "url", probe_params
@@ -358,25 +424,50 @@ def fetch_schedule(spark: SparkSession, data_dir: str, requests_per_minute: int
     )
     details = awaited_details(job_links, captures, "dedup_key").select("site_url", F.lit("detail").alias("kind"), "url")
 
-    request = ["site_url", "kind", "method", "url", "params"]
+    # A probe is worth repeating only if it ranks before its site's chosen one.
+    chosen_order = F.min(F.when(F.col("chosen"), F.col("try_order"))).over(Window.partitionBy("site_url"))
+    may_win = F.coalesce(F.col("try_order") < chosen_order, F.lit(True)).alias("may_win")
+    request = ["method", "url", "params"]
     retries = (
         plan_retries(captures.where(F.col("kind").isin(KINDS)))
         .where(F.col("retry_at").isNotNull())
         .join(site_urls, "site_url", "left_semi")
+        .join(trials.select("site_url", "method", "url", may_win), ["site_url", "method", "url"], "left")
+        .where((F.col("kind") != "probe") | F.col("may_win"))
         .withColumn("params", F.to_json("params"))
-        .select(*request, "retry_at")
+        .select("site_url", "kind", *request, "retry_at")
     )
+
+    newest = F.lit(start) if start else F.max("fetched_at")
+    start_micros = captures.agg(F.unix_micros(newest)).first()[0] or 0
+    due_minute = F.greatest(F.ceil((F.unix_micros("retry_at") - start_micros) / 60_000_000), F.lit(0))
     pending = (
         retries.unionByName(homes, allowMissingColumns=True)
         .unionByName(probes, allowMissingColumns=True)
         .unionByName(lists, allowMissingColumns=True)
-        .unionByName(details.distinct(), allowMissingColumns=True)
+        .unionByName(details, allowMissingColumns=True)
         .fillna({"method": "GET", "params": "{}"})
         .where(F.col("url").rlike(HTTP_ADDRESS))
-        .withColumn("host", F.lower(F.regexp_extract("url", HTTP_ADDRESS, 1)))
-        .withColumn("urgency", F.array_position(F.lit(KINDS), F.col("kind")))
+        .groupBy(*request)
+        .agg(
+            F.sort_array(F.collect_set(F.struct("site_url", "kind"))).alias("awaited_by"),
+            F.max("retry_at").alias("retry_at"),
+            F.min(F.array_position(F.lit(KINDS), F.col("kind"))).alias("urgency"),
+        )
+        .withColumns({"host": F.lower(F.regexp_extract("url", HTTP_ADDRESS, 1)), "due_minute": due_minute})
         .checkpoint()
     )
-    queued = with_running_total(pending, "place", F.lit(1), ["host"], ["urgency", *request])
-    send_minute = F.floor((F.col("place") - 1) / requests_per_minute)
-    return queued.select(*request, "retry_at", "host", send_minute.alias("send_minute"))
+
+    # A request's slot is its place in the host's queue, plus the slots that stayed idle while nothing was due.
+    queued = with_running_total(pending, "place", F.lit(1), ["host"], ["due_minute", "urgency", *request])
+    idle_slots = (
+        queued.groupBy("host", "due_minute")
+        .agg((F.col("due_minute") * requests_per_minute - F.min("place") + 1).alias("idle"))
+        .withColumn("idle", F.max("idle").over(Window.partitionBy("host").orderBy("due_minute")))
+    )
+    send_minute = F.floor((F.col("place") - 1 + F.col("idle")) / requests_per_minute).alias("send_minute")
+    return (
+        queued.join(idle_slots, ["host", "due_minute"])
+        .withColumn("first", F.col("awaited_by")[0])
+        .select("first.*", *request, "retry_at", "host", send_minute, "awaited_by")
+    )

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.functions.text import WHITE_SPACE, dedup_key
 from jobglean.operators.adverts import advert_contents
-from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, probe_trials, site_entries
+from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites, probe_trials, site_entries
 from jobglean.operators.enrichment import LINK_KEYS, with_links
 from jobglean.operators.learning import FIELDS, fit_on_known_spellings, site_mappings
 from jobglean.operators.listing import LIST, page_items, walk_lists
 from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
-from jobglean.operators.partitioning import spread_small_table
-from jobglean.plans.harvest import with_details
+from jobglean.plans.harvest import jobs_of_each_site, with_details
 from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 
@@ -38,6 +37,52 @@ _POSTING = ("page_no", "item_no", "link_id", "link_url", *DRAFT_COLUMNS)
 _DRAFT_FIELDS = {field: field for field in FIELDS} | {"date_posted": "date_text"}
 
 
+def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site broke between two crawls: at its endpoint, its posting keys, its paging or its page layout.
+
+    An old job is *found* if the new crawl has it with the same id and has not lost its date. It is *intact* if it also
+    has the same description and has not lost its address. A site is well if half of its old jobs are intact.
+    """
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
+
+    job = F.struct(
+        "job_id",
+        F.sha2("description_text", 256).alias("digest"),
+        F.col("date_posted").isNotNull().alias("dated"),
+        F.col("apply_url").isNotNull().alias("linked"),
+    )
+    identity = [F.col("source_site").alias("site_url"), "dedup_key"]
+    old_jobs = jobs_of_each_site(sites, captures).select(*identity, job.alias("old"))
+    new_jobs = jobs_of_each_site(sites, recaptures).select(*identity, job.alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    is_found = old["job_id"].eqNullSafe(new["job_id"]) & (new["dated"] >= old["dated"])
+    is_intact = is_found & old["digest"].eqNullSafe(new["digest"]) & (new["linked"] >= old["linked"])
+    before, now, found = F.col("jobs_before"), F.col("jobs_now"), F.col("jobs_found")
+    symptom = (
+        F.when(F.col("jobs_intact") >= HEALTHY_SHARE * before, None)
+        .when(now == 0, "endpoint")
+        .when(found < HEALTHY_SHARE * F.least(now, before), "keys")
+        .when(found < HEALTHY_SHARE * before, "paging")
+        .otherwise("layout")
+    )
+    return (
+        old_jobs.join(new_jobs, ["site_url", "dedup_key"], "full")
+        .groupBy("site_url")
+        .agg(
+            F.count(old).alias("jobs_before"),
+            F.count(new).alias("jobs_now"),
+            F.count_if(is_found).alias("jobs_found"),
+            F.count_if(is_intact).alias("jobs_intact"),
+        )
+        .where(before > 0)
+        .join(recaptures.select("site_url").distinct(), "site_url")
+        .withColumn("symptom", symptom)
+    )
+
+
 def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
     """Each site's habitual route if that is healthy, else the richest, with ``jobs_before`` from the habitual.
 
@@ -96,35 +141,38 @@ def _apply_keys(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
 def _choose_selectors(enriched: DataFrame) -> DataFrame:
     """``(site_url, description_rule)`` for the sites on which a selector finds far more different texts.
 
-    What the usual order of selectors finds competes as rule 0.
+    What the usual order of selectors finds competes as rule 0. ``layout_recovered`` tells whether most of the adverts
+    now have a text of their own.
     """
     texts_by_rule = F.map_concat(F.create_map(F.lit(0), "description"), "markup_by_rule")
     texts = F.col("texts")
     return (
         enriched.select("site_url", F.explode(texts_by_rule).alias("rule_no", "markup"))
         .groupBy("site_url", "rule_no")
-        .agg(F.count_distinct(F.xxhash64("markup")).alias("texts"))
+        .agg(F.count_distinct(F.xxhash64("markup")).alias("texts"), F.count("*").alias("adverts"))
         .groupBy("site_url")
         .agg(
             F.min_by("rule_no", F.struct(-texts, "rule_no")).alias("description_rule"),
             F.max(F.when(F.col("rule_no") == 0, texts)).alias("usual_texts"),
             F.max(texts).alias("most_texts"),
+            (F.max(texts) >= HEALTHY_SHARE * F.max("adverts")).alias("layout_recovered"),
         )
         .where(F.col("usual_texts") < HEALTHY_SHARE * F.col("most_texts"))
-        .select("site_url", "description_rule")
+        .select("site_url", "description_rule", "layout_recovered")
     )
 
 
 def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sites that changed, the new endpoint, keys or selector chosen for each, and whether its yield recovered.
+    """The sites that changed, the new endpoint, keys or selector chosen for each, and whether that helped.
 
-    These ``repairs`` are stored together with the ``jobs`` of the changed sites as harvested after repair. A site that
-    is not ``recovered`` has no captured route left to try and needs a new crawl or a person.
+    These ``repairs`` are stored together with the ``jobs`` of the changed sites as harvested after repair. Each symptom is
+    measured again afterwards: ``yield_recovered``, ``keys_recovered`` and ``layout_recovered`` are null where a site
+    did not show it. A site is ``recovered`` if none of its symptoms remains; any other needs a new crawl or a person.
     """
     use_shared_folder(spark)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spread_small_table(spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet"))
-    earlier_postings = spread_small_table(spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    earlier_postings = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
 
     # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
@@ -165,7 +213,13 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     site_keys = _choose_keys(postings, fit_on_known_spellings(earlier_postings)).checkpoint()
     # Without this checkpoint the count would reuse the join's partitioning, which keeps a large site in one task.
     remapped = _apply_keys(postings, site_keys).checkpoint()
-    site_totals = remapped.groupBy("site_url").agg(F.count_distinct("dedup_key").alias("jobs_after"))
+    still_missing = (
+        F.when(F.count_if(F.col(column) != "") < HEALTHY_SHARE * F.count("*"), field)
+        for field, column in _DRAFT_FIELDS.items()
+    )
+    site_totals = remapped.groupBy("site_url").agg(
+        F.count_distinct("dedup_key").alias("jobs_after"), F.array(*still_missing).alias("missing_fields")
+    )
     drafts = (
         remapped.groupBy("dedup_key")
         .agg(F.min_by(F.struct("site_url", *_POSTING), F.struct("site_url", "page_no", "item_no")).alias("first"))
@@ -177,6 +231,8 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     site_selectors = _choose_selectors(enriched)
 
     healthy_yield = HEALTHY_SHARE * F.col("usual_jobs")
+    had_low_yield = F.least("jobs_before", "jobs_after") < healthy_yield
+    outcomes = ("yield_recovered", "keys_recovered", "layout_recovered")
     was_adapted = F.col("field_keys").isNotNull() | F.col("description_rule").isNotNull()
     repairs = (
         history.join(site_routes, "site_url", "left")
@@ -185,6 +241,8 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
         .join(site_totals, "site_url", "left")
         .fillna({"jobs_before": 0, "jobs_after": 0, "rerouted": False})
         .where((F.col("jobs_before") < healthy_yield) | was_adapted)
+        .withColumn("yield_recovered", F.when(had_low_yield, F.col("jobs_after") >= healthy_yield))
+        .withColumn("keys_recovered", ~F.arrays_overlap(F.map_keys("field_keys"), F.array_compact("missing_fields")))
         .select(
             "site_url",
             "old_endpoint",
@@ -197,7 +255,8 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
             "usual_jobs",
             "jobs_before",
             "jobs_after",
-            (F.col("jobs_after") >= healthy_yield).alias("recovered"),
+            *outcomes,
+            F.least(*outcomes).alias("recovered"),
         )
     )
     version = next_version(spark, output_dir or new_folder(spark, "healing"))

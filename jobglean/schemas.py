@@ -23,6 +23,7 @@ PAGES = "page_id bigint, url string, html string"
 TABLES = {
     "site_lines": SITE_LINES,
     "captures": CAPTURES,
+    "recaptures": CAPTURES,
     "raw_postings": RAW_POSTINGS,
     "job_archive": JOB_ARCHIVE,
     "stats_log": STATS_LOG,

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CURRENT = "_CURRENT"
 _VERSION_DIGITS = 10
 
 
@@ -51,6 +52,16 @@ def next_version(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir}/{latest + 1:0{_VERSION_DIGITS}d}"
 
 
+def point_to(spark: SparkSession, table_dir: str, folders: list[str]) -> None:
+    """Name a published table's current folders, one per line, in its ``_CURRENT`` file, for readers in other tools."""
+    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{CURRENT}")
+    stream = pointer.getFileSystem(spark._jsc.hadoopConfiguration()).create(pointer)
+    try:
+        stream.write("".join(f"{folder}\n" for folder in folders).encode())
+    finally:
+        stream.close()
+
+
 def finished_versions(spark: SparkSession, table_dir: str, last_part: str = "") -> list[str]:
     """The folders of a table's complete versions, oldest first.
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE
-from jobglean.operators.partitioning import spread_small_table
+from jobglean.operators.partitioning import with_position
 from jobglean.schemas import (
     CAPTURES,
     CSV_OPTIONS,
+    JOB,
     JOB_ARCHIVE,
+    JOB_FIELDS,
     JSON_OPTIONS,
     KINDS,
     RAW_POSTINGS,
@@ -20,7 +22,7 @@ from jobglean.schemas import (
     STATS_HEADER,
     STATS_LOG,
 )
-from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
+from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version, point_to
 
 # ---------------------------------------------------------------------------------------------------------------------
 # The capture store, with one shelf per kind, so that a job scans only the bodies it needs, and a quarantine
@@ -82,8 +84,7 @@ def quarantine_postings(spark: SparkSession, data_dir: str, output_dir: str | No
         .otherwise("not_object")
     )
     shelved = (
-        spread_small_table(raw)
-        .withColumn("reason", reason)
+        raw.withColumn("reason", reason)
         .withColumn("shelf", F.when(F.col("reason").isNull(), "valid").otherwise(QUARANTINE))
     )
     version = next_version(spark, output_dir or new_folder(spark, "postings"))
@@ -98,10 +99,23 @@ def quarantine_postings(spark: SparkSession, data_dir: str, output_dir: str | No
 # ---------------------------------------------------------------------------------------------------------------------
 
 
+def publish_jobs(jobs: DataFrame, jobs_dir: str) -> None:
+    """Make these the current jobs in ``jobs_dir``, as JSON Lines. Without any, the earlier ones stay current."""
+    if not jobs.isEmpty():
+        version = next_version(jobs.sparkSession, jobs_dir)
+        jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(version)
+        point_to(jobs.sparkSession, jobs_dir, finished_versions(jobs.sparkSession, jobs_dir)[-1:])
+
+
+def read_current_jobs(spark: SparkSession, jobs_dir: str) -> DataFrame:
+    """The jobs of the last run that published any in ``jobs_dir``, each once."""
+    return spark.read.schema(JOB).json(finished_versions(spark, jobs_dir)[-1:])
+
+
 def export_jobs_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the archive as JSON Lines, one folder per run, and return all that ``output_dir`` then holds.
 
-    An export supersedes earlier ones only for the runs that it holds.
+    An export supersedes earlier ones only for the runs that it holds. ``_CURRENT`` names each run's folder.
     """
     export_dir = output_dir or new_folder(spark, "export")
     archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
@@ -112,6 +126,7 @@ def export_jobs_json(spark: SparkSession, data_dir: str, output_dir: str | None
     current_folders = {}
     for export in finished_versions(spark, export_dir):
         current_folders |= {folder.rpartition("=")[2]: folder for folder in matching_paths(spark, export, "run=*")}
+    point_to(spark, export_dir, list(current_folders.values()))
     return spark.read.schema(JOB_ARCHIVE).json(list(current_folders.values()))
 
 
@@ -121,8 +136,31 @@ EXPORTED_JOBS_SQL = """
 """
 
 
-def read_stats_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The whole CSV history as text without nulls, with the time in ``logged_at``. A missing history is empty."""
+def append_stats_history(entries: DataFrame, order: str, history_dir: str, staging_dir: str | None = None) -> None:
+    """Append entries to a CSV history, as files whose names and rows keep the order of appends and of ``order``.
+
+    The files are completed in ``staging_dir``, on the history's file system, and then moved in. A call that is repeated
+    with the same staging folder only moves what is left, so a restart neither loses nor doubles an entry.
+    """
+    spark = entries.sparkSession
+    staging_dir = staging_dir or next_version(spark, f"{history_dir}/_staging")
+    if not finished_versions(spark, staging_dir):
+        entries.orderBy(order).select(*STATS_HEADER).write.options(**CSV_OPTIONS).csv(next_version(spark, staging_dir))
+
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = path(history_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path(history_dir))
+    prefix = next_version(spark, history_dir)
+    for staged in matching_paths(spark, finished_versions(spark, staging_dir)[0], "part-*"):
+        if not file_system.rename(path(staged), path(f"{prefix}-{staged.rpartition('/')[2]}")):
+            raise OSError(f"Could not move {staged} into {history_dir}.")
+
+
+def read_stats_history(spark: SparkSession, history_dir: str, numbered: bool = False) -> DataFrame:
+    """The whole CSV history as text without nulls, with the time in ``logged_at``. A missing history is empty.
+
+    With ``numbered``, ``entry_no`` gives the order of the history, which makes it a ``stats_log`` table.
+    """
     schema = ", ".join(f"{name} string" for name in STATS_HEADER)
     try:
         history = spark.read.schema(schema).options(multiLine="true", **CSV_OPTIONS).csv(history_dir)
@@ -130,7 +168,11 @@ def read_stats_history(spark: SparkSession, history_dir: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         history = spark.createDataFrame([], schema)
-    return history.toDF(*STATS_FIELDS).fillna("")
+    entries = history.toDF(*STATS_FIELDS).fillna("")
+    if not numbered:
+        return entries
+    places = {"file": F.input_file_name(), "read_order": F.monotonically_increasing_id()}
+    return with_position(entries.withColumns(places), "entry_no", list(places)).drop(*places)
 
 
 def append_stats_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,13 @@ Each job keeps its checkpoint and its output in ``output_dir``. Called again wit
 stopped. By default it catches up with what has arrived, stops and returns its result; with a ``trigger`` such as
 ``{"processingTime": "1 minute"}`` it keeps running.
 
-Every row counts however late it is, so state grows with the number of keys. A ``horizon`` such as ``"12 hours"`` bounds
-the state, at the price of rows whose ``fetched_at`` lags further behind than that.
+Every row counts however late it is, so state grows with the number of keys. It is kept in RocksDB, off the heap, unless
+the session names another store. A ``horizon`` such as ``"12 hours"`` bounds the state, at the price of rows whose
+``fetched_at`` lags further behind than that. A micro-batch takes all files that have arrived, so their order and their
+modification times never make a row late.
 """
 
+import time
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -26,8 +29,8 @@ from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS
 from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
 
 CATCH_UP = {"availableNow": True}
-# A large backlog is worked off in micro-batches of this many files, oldest first.
-FILES_PER_BATCH = 10_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The tables are named by glob patterns, because a file stream refuses the plain name of a single file.
 CAPTURE_FILES = "{captures}.parquet"
@@ -71,19 +74,26 @@ def _postings_on(list_responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _listed_drafts(captures: DataFrame) -> DataFrame:
+    """Every posting on a successful list response, as a draft with its place and its ``dedup_key``."""
+    list_responses = captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
+    return (
+        extract_fields(_postings_on(list_responses, POSTING_KEYS))
+        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
+        .select("dedup_key", "capture_id", "item_no", *DRAFT_COLUMNS)
+    )
+
+
 def stream_harvest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = CATCH_UP
 ) -> DataFrame:
     """Append each job on a list response, normalized, when it is first seen, and never again."""
     folder = output_dir or new_folder(spark, "stream")
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
 
-    list_responses = captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
     jobs = (
-        extract_fields(_postings_on(list_responses, POSTING_KEYS))
-        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
-        .select("dedup_key", "capture_id", "item_no", *DRAFT_COLUMNS)
+        _listed_drafts(captures)
         .transform(first_sightings, "dedup_key")
         .transform(finish_jobs)
         .select("dedup_key", "capture_id", "item_no", *JOB_FIELDS)
@@ -94,33 +104,69 @@ def stream_harvest(
     return spark.read.schema(jobs.schema).parquet(f"{folder}/output")
 
 
+def _enqueue(drafts: DataFrame, batch_id: int, folder: str, postings_per_file: int) -> None:
+    """Add a micro-batch to the queue, as files that a file stream takes in ``capture_id`` order.
+
+    Such a stream goes by modification time, so the sorted files are stamped one after another. They enter the queue
+    together, by one rename, and a replayed micro-batch finds its own there.
+    """
+    spark = drafts.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    queued = path(f"{folder}/queue/{batch_id}")
+    file_system = queued.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.exists(queued):
+        return
+    staged, stamp = next_version(spark, f"{folder}/sorting"), 0
+    drafts.orderBy("capture_id").write.option("maxRecordsPerFile", postings_per_file).parquet(staged)
+    for file in matching_paths(spark, staged, "part-*"):
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        file_system.setTimes(path(file), stamp, -1)
+    file_system.mkdirs(queued.getParent())
+    if not file_system.rename(path(staged), queued):
+        raise OSError(f"Could not move {staged} into the queue.")
+
+
 def stream_harvest_bounded(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     trigger: Mapping = CATCH_UP,
     horizon: str = "1 hour",
+    postings_per_file: int = 100_000,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Append normalized jobs with bounded state, suppressing duplicates only within ``horizon`` of fetch time.
 
-    The whole jobs are stored; the result tells which postings were let through, and when.
+    One stream sorts the postings that have arrived into a queue. A second works that off in ``capture_id`` order,
+    ``files_per_batch`` files at a time, so keys expire while a backlog is read and no batch size can make a posting
+    late. The whole jobs are stored; the result tells which postings were let through, and when.
     """
     folder = output_dir or new_folder(spark, "stream")
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    drafts = _listed_drafts(spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}"))
+    sorter = drafts.writeStream.foreachBatch(lambda batch, number: _enqueue(batch, number, folder, postings_per_file))
+    sorting = sorter.option("checkpointLocation", f"{folder}/sorting_checkpoint").trigger(**trigger).start()
+    if trigger == CATCH_UP:
+        sorting.awaitTermination()
 
-    list_responses = captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
     jobs = (
-        extract_fields(_postings_on(list_responses, POSTING_KEYS))
-        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
-        .select("dedup_key", "capture_id", "item_no", *DRAFT_COLUMNS)
+        spark.readStream.schema(drafts.schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder}/queue/*")
         .transform(first_sightings, "dedup_key", horizon)
         .transform(finish_jobs)
         .select("capture_id", "item_no", "dedup_key", "fetched_at", *JOB_FIELDS)
     )
 
     writer = jobs.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(**trigger).start(f"{folder}/output").awaitTermination()
+    harvesting = writer.trigger(**trigger).start(f"{folder}/output")
+    try:
+        while not harvesting.awaitTermination(timeout=5):
+            if error := sorting.exception():
+                raise error
+    finally:
+        sorting.stop()
+        harvesting.stop()
     return spark.read.schema(jobs.schema).parquet(f"{folder}/output").drop(*JOB_FIELDS)
 
 
@@ -138,18 +184,20 @@ def stream_detail_match(
     is offered to all lanes of the two hours it can serve. ``lanes`` must not change for a folder.
     """
     folder = output_dir or new_folder(spark, "stream")
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    responses = reader.parquet(f"{data_dir}/{CAPTURE_FILES}").where(F.col("status").between(200, 299))
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
+    responses = captures.where(F.col("status").between(200, 299))
 
     hour = F.floor(F.unix_seconds("fetched_at") / 3600)
     # Exploding drops the postings without a link; a filter would have Spark parse each posting again.
     postings = (
         responses.where(F.col("kind") == "list")
-        .select("capture_id", "site_url", "fetched_at", "body")
-        .transform(first_sightings, "capture_id", horizon)
         .transform(_postings_on, LINK_ID_KEYS + LINK_KEYS)
         .transform(with_links)
         .withColumn("url", F.explode(F.array_compact(F.array("link_url"))))
+        .withColumn("sighting", F.concat_ws("/", "capture_id", "item_no"))
+        .select("sighting", "capture_id", "item_no", "site_url", "url", "fetched_at")
+        .transform(first_sightings, "sighting", horizon)
         .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
         .withColumnsRenamed({"capture_id": "list_capture_id", "fetched_at": "listed_at"})
         .select("list_capture_id", "item_no", "site_url", "url", "hour", "lane", "listed_at")
@@ -213,8 +261,8 @@ def stream_job_store(
 ) -> DataFrame:
     """Keep each job's most recently fetched record, with when and how often it was seen; late rows never overwrite."""
     folder, keys = output_dir or new_folder(spark, "stream"), ["dedup_key"]
-    reader = spark.readStream.schema(RAW_POSTINGS).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    raw = reader.parquet(f"{data_dir}/{POSTING_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    raw = spark.readStream.schema(RAW_POSTINGS).parquet(f"{data_dir}/{POSTING_FILES}")
 
     record = F.struct("posting_id", "source_site", "job_id", "title", "location", "apply_url", "date_posted")
     jobs = (
@@ -246,8 +294,8 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Live crawl metrics: requests, their outcomes and the bytes received, per quarter hour and kind."""
     folder, keys = output_dir or new_folder(spark, "stream"), ["window_start", "kind"]
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
 
     status, size = F.col("status"), F.coalesce(F.octet_length("body"), F.lit(0))
     metrics = (
@@ -298,8 +346,8 @@ def stream_site_visits(
     on reading. Unlike session windows, this shows open visits and lets any late row bridge two.
     """
     folder, keys = output_dir or new_folder(spark, "stream"), ["site_url", "window"]
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
 
     slots = (
         captures.select("capture_id", "site_url", "status", "fetched_at")
@@ -360,8 +408,8 @@ def stream_page_progress(
     Each page sets one bit in a word of its list, so repeats and arrival order cannot matter.
     """
     folder, keys = output_dir or new_folder(spark, "stream"), [*ENDPOINT, "word_no"]
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    captures = reader.parquet(f"{data_dir}/{CAPTURE_FILES}")
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
 
     page = F.col("params")["page"]
     index = page.try_cast("int") - 1

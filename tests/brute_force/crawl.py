@@ -10,7 +10,8 @@ from jobglean.schemas import JOB_FIELDS
 from tests.brute_force import markup
 from tests.brute_force.discovery import Discovery
 from tests.brute_force.postings import Postings, describe, firsts, grouped, select
-from tests.brute_force.values import INVALID, Number, as_text, first, first_truthy, resolve
+from tests.brute_force.values import INVALID, Number, as_text, first, first_truthy, job_key, resolve
+from tests.support import table_rows
 
 JOB_COLUMNS = ("dedup_key", "site_ord", "page_no", "item_no", *JOB_FIELDS)
 
@@ -284,6 +285,53 @@ class Crawl(Discovery, Postings):
         totals = Counter(job["site_ord"] for job in jobs)
         return [job | dict(site_total=totals[job["site_ord"]]) for job in jobs]
 
+    @cached_property
+    def enriched_postings(self):
+        enriched = []
+        for row in self.listed_postings:
+            job = row | describe(self._enriched(row, {}), row["site_url"], row["fetched_at"])
+            text = self._winner(row).get("description_text")
+            enriched.append(job if text is None else job | dict(description_text=text))
+        return enriched
+
+    @cached_property
+    def next_crawl(self):
+        return Crawl(self.data_dir, "recaptures")
+
+    def harvest_new_jobs(self):
+        runs = enumerate((self, self.next_crawl), 1)
+        jobs = firsts([job | dict(run_no=n) for n, crawl in runs for job in crawl.enriched_postings], "dedup_key")
+        fields = set(JOB_FIELDS) - {"description_html"}
+        for _, same in grouped(select(jobs, "dedup_key", "run_no", "site_ord", *fields), "run_no", "site_ord"):
+            yield from (job | dict(site_total=len(same)) for job in same)
+
+    def detect_site_changes(self):
+        crawled_again = {row["site_url"] for row in self.next_crawl.captures}
+        new_jobs = {(job["site_url"], job["dedup_key"]): job for job in reversed(self.next_crawl.enriched_postings)}
+        for site, old_jobs in grouped(firsts(self.enriched_postings, "site_url", "dedup_key"), "site_url"):
+            before, now, found, intact = len(old_jobs), sum(url == site["site_url"] for url, _ in new_jobs), 0, 0
+            for old in old_jobs:
+                new = new_jobs.get((old["site_url"], old["dedup_key"]))
+                if new and new["job_id"] == old["job_id"] and (new["date_posted"] or not old["date_posted"]):
+                    found += 1
+                    keeps_address = old["apply_url"] is None or new["apply_url"] is not None
+                    intact += keeps_address and new["description_text"] == old["description_text"]
+            symptoms = {
+                None: 2 * intact >= before,
+                "endpoint": now == 0,
+                "keys": 2 * found < now and 2 * found < before,
+                "paging": 2 * found < before,
+                "layout": True,
+            }
+            if site["site_url"] in crawled_again:
+                counts = dict(jobs_before=before, jobs_now=now, jobs_found=found, jobs_intact=intact)
+                yield site | counts | dict(symptom=first(filter(symptoms.get, symptoms)))
+
+    def dedup_canonical_jobs(self):
+        saved = sorted(table_rows(self.data_dir, "job_archive"), key=lambda row: row["archive_id"])
+        keyed = [row | dict(dedup_key=job_key(row["title"], row["location"], row["source_site"])) for row in saved]
+        return [rows[0] | dict(copies=len(rows)) for _, rows in grouped(keyed, "dedup_key")]
+
     @cached_property
     def streamed_postings(self):
         return [

@@ -41,8 +41,8 @@ def paging_style(texts):
 
 
 class Discovery:
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, crawl="captures"):
+        self.data_dir, self.crawl = data_dir, crawl
 
     @cached_property
     def listings(self):
@@ -51,7 +51,7 @@ class Discovery:
     @cached_property
     def captures(self):
         """The distinct captures in fetch order."""
-        rows = firsts(table_rows(self.data_dir, "captures"), "capture_id")
+        rows = firsts(table_rows(self.data_dir, self.crawl), "capture_id")
         return [
             row
             | dict(

@@ -231,6 +231,11 @@ def make_tables(seed):
         job_archive=[maker.archived_job(number) for number in range(900)],
         stats_log=[maker.log_entry(number) for number in range(1200)],
         pages=[dict(page_id=n, url=None, html=html) for n, html in enumerate([None, "<>a<<b>c<\nd>e<f", *MARKUP])],
+        recaptures=[
+            row | dict(body=row["body"] and row["body"].replace("Cook", "Chef").replace("description", "summary"))
+            for row in captures
+            if row["capture_id"] % 11
+        ],
     )
 
 

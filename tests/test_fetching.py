@@ -1,5 +1,6 @@
 """The fetch schedule, against the model of each frontier and as the engine of a whole crawl."""
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -13,12 +14,13 @@ from tests.support import rows_of
 def test_schedule_holds_each_needed_request_once_and_spares_the_hosts(spark, sample_dir):
     model, schedule = Crawl(sample_dir), rows_of(fetch_schedule(spark, sample_dir))
     sent = {(row["kind"], *row["endpoint"], row["request"]) for row in model.captures}
-    planned = [
-        (row["kind"], row["site_url"], row["method"], row["url"], frozenset(json.loads(row["params"]).items()))
-        for row in schedule
-    ]
-    assert len(planned) == len(set(planned))
-    assert [request in sent for request in planned] == [row["retry_at"] is not None for row in schedule]
+    assert len({(row["method"], row["url"], row["params"]) for row in schedule}) == len(schedule)
+    planned = []
+    for row in schedule:
+        request = (row["method"], row["url"], frozenset(json.loads(row["params"]).items()))
+        served = [(waiting["kind"], waiting["site_url"], *request) for waiting in row["awaited_by"]]
+        assert bool(sent.intersection(served)) == (row["retry_at"] is not None)
+        planned += served
 
     unsettled = {row["site_url"] for row in model.probe_frontier()}
     next_pages = {
@@ -28,7 +30,26 @@ def test_schedule_holds_each_needed_request_once_and_spares_the_hosts(spark, sam
     }
     assert {request for request in planned if request[0] == "list"} - sent == next_pages - sent
     for _, rows in grouped(schedule, "host"):
-        assert Counter(row["send_minute"] for row in rows) == Counter(place // 30 for place in range(len(rows)))
+        assert max(Counter(row["send_minute"] for row in rows).values()) <= 30
+
+
+def test_retries_wait_for_their_time_and_for_room(spark, tmp_path):
+    site = "https://made-up.example"
+    answered = [("home", "", ""), ("probe", "/api/jobs", '{"jobs": []}'), ("list", "/api/jobs", '{"jobs": []}')]
+    rows = [dict(kind=kind, url=site + path, body=body, status=200, fetched_at=START) for kind, path, body in answered]
+    # The probe ranks after the one that works. The details are due a minute after these times, in seconds.
+    failed = [("probe", "/api/v1/jobs", 0), *(("detail", f"/job/{n}", n) for n in (-99, -98, -97, 200, 201, 202, 250))]
+    for kind, path, seconds in failed:
+        rows.append(dict(kind=kind, url=site + path, status=503, fetched_at=START + dt.timedelta(seconds=seconds)))
+    common = dict(site_url=site, method="GET", content_type="application/json")
+    captures = [row | common | dict(capture_id=n, seq=n) for n, row in enumerate(rows)]
+    write_tables(tmp_path, {"site_lines": [dict(line_no=1, line=site)], "captures": captures})
+
+    schedule = rows_of(fetch_schedule(spark, str(tmp_path), requests_per_minute=2, start=START))
+    assert f"{site}/api/v1/jobs" not in {row["url"] for row in schedule}
+    later = sorted(row["send_minute"] for row in schedule if (row["retry_at"] or START) > START)
+    due = sorted(row["send_minute"] for row in schedule if (row["retry_at"] or START) <= START)
+    assert later == [5, 5, 6, 6] and due == [place // 2 for place in range(len(due))]
 
 
 def test_answering_the_pending_requests_crawls_a_site_to_its_end(spark, tmp_path):

@@ -48,6 +48,31 @@ def test_json_is_read_exactly_like_a_strict_parser(spark):
             assert as_text == [values.as_text(value)], source
 
 
+def test_a_repeated_key_has_its_last_value_at_any_depth(spark):
+    expected = {
+        '{"city": "X", "city": "Y"}': '{"city":"Y"}',
+        '[{"a": 1, "b": {"a": [], "a": [1.10, {}]}, "a": "x:"}, {"a": 2}]': '[{"a":"x:","b":{"a":[1.10,{}]}},{"a":2}]',
+        '{"a": "\\"a\\":{", "ab": [1, 1, null], "\\u0061": "],"}': '{"a":"],","ab":[1,1,null]}',
+        f'{{"n": [{"7" * 1100}]}}': f'{{"n":[{"7" * 1100}]}}',
+    }
+    check(spark, json_values.as_text(json_values.parse_value(F.col("text"))[0]), expected)
+
+
+def test_an_object_with_very_many_keys_and_a_repeat(spark):
+    source = "{" + ",".join(f'"k{n % 32_000}":{n}' for n in range(32_001)) + "}"
+    (members,) = evaluate(spark, json_values.parse_object(F.col("text"))[0], [source])
+    assert members == [(key, str(value)) for key, value in json.loads(source).items()]
+
+
+def test_entities_in_links_are_decoded_at_any_length(spark):
+    links = {
+        f"&#{'0' * 5000}65;&#x{'0' * 40}42z": "ABz",
+        f"&#{'9' * 5000};": "\ufffd",
+        "?a&copy=2&amp;amp;&amp_b&notit;": "?a&copy=2&amp;&_b&notit;",
+    }
+    check(spark, advert_parts("text")["link"], {f'<a class=apply href="{k}">': link for k, link in links.items()})
+
+
 def test_numbers_keep_their_spelling(spark):
     chance = random.Random(4)
 

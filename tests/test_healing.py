@@ -57,6 +57,10 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
         "https://restyled.example": (False, "page_based", None, 5, 6, 6, True),
         "https://gone.example": (False, None, None, None, 0, 0, False),
     }
+    symptoms = ("yield_recovered", "keys_recovered", "layout_recovered")
+    measured = {row["site_url"]: tuple(row[name] for name in symptoms) for row in rows_of(repairs)}
+    assert measured["https://renamed.example"] == (True, True, None)
+    assert measured["https://restyled.example"] == (None, None, True)
     jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healed_jobs)]
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[1:-1] for title in TITLES)
 
@@ -64,4 +68,6 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
 def test_healing_copes_with_odd_rows(spark, odd_dir):
     repairs = rows_of(heal_changed_sites(spark, odd_dir))
     assert 0 < len(repairs) == len({row["site_url"] for row in repairs})
-    assert all(row["recovered"] == (2 * row["jobs_after"] >= row["usual_jobs"]) for row in repairs)
+    for row in repairs:
+        repairs_helped = row["keys_recovered"] is not False and row["layout_recovered"] is not False
+        assert row["recovered"] == (2 * row["jobs_after"] >= row["usual_jobs"] and repairs_helped)

@@ -25,6 +25,13 @@ def test_field_classifier_accuracy(spark, sample_dir):
     assert share([predicted[example] == label for example, label in held_out.items() if label]) >= 0.85
 
 
+def test_a_long_link_under_an_unknown_key_is_an_address(spark, sample_dir, tmp_path):
+    link = '"https://jobs.example/apply/4711?utm_source=feed&token=' + "k3x" * 90 + '"'
+    unknown = dict(example_id=-1, site_url="s", key_name="zq", value_json=link, held_out=True)
+    write_tables(tmp_path, {"field_examples": [*table_rows(sample_dir, "field_examples"), unknown]})
+    assert dict(learning.learn_field_classifier(spark, str(tmp_path)).collect())[-1] == "apply_url"
+
+
 def test_site_mappings_find_unknown_spellings(spark, sample_dir):
     field_of = {}
     for key, rows in grouped([row for row in table_rows(sample_dir, "field_examples") if row["label"]], "key_name"):

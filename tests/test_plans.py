@@ -4,19 +4,19 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from jobglean.cli import main
-from jobglean.operators import deduplication, discovery
-from jobglean.plans.harvest import run_in_steps
+from jobglean.operators import deduplication, discovery, monitoring, normalization
+from jobglean.plans.harvest import harvest_and_monitor, run_harvest, run_in_steps
 from jobglean.schemas import JOB, JOB_FIELDS
 from jobglean.sources.folders import finished_versions
-from jobglean.sources.storage import read_stats_history
+from jobglean.sources.storage import read_current_jobs, read_stats_history
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import select
 from tests.odd_tables import START, write_rows, write_tables
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
 
 
 def die_while_writing(patch, suffix):
@@ -52,7 +52,8 @@ def test_harvest_command_replaces_jobs_and_appends_statistics(spark, odd_dir, tm
     assert harvest(["# nothing"]) == 1
     assert "line 1: oops" in caplog.text
 
-    published = spark.read.schema(JOB).json(finished_versions(spark, f"{tmp_path}/jobs")[-1])
+    assert [path.read_text() for path in tmp_path.glob("rejected_lines/*/*.csv")] == ["line_no,line\n1,oops\n"]
+    published = spark.read.schema(JOB).json((tmp_path / "jobs/_CURRENT").read_text().splitlines())
     assert_same_rows(published, select(model.harvest_jobs_list_only(), *JOB_FIELDS))
     records = [json.loads(line) for path in tmp_path.glob("jobs/**/*.json") for line in path.read_bytes().splitlines()]
     assert {tuple(record) for record in records} == {JOB_FIELDS}
@@ -95,10 +96,60 @@ def test_resume_command_publishes_jobs_once_all_sites_are_finished(spark, odd_di
     assert main(command, spark) == 0 and not (tmp_path / "jobs").exists()
     assert main(command, spark) == 0
     assert main(command, spark) == 0
+    assert read_stats_history(spark, f"{tmp_path}/site_stats").count() == len(model.listings)
     (published,) = finished_versions(spark, f"{tmp_path}/jobs")
     assert_same_rows(spark.read.schema(JOB).json(published), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
 
 
+def test_full_and_resumed_runs_feed_one_history(spark, odd_dir, tmp_path):
+    log = sorted(table_rows(odd_dir, "stats_log"), key=lambda row: row["entry_no"])
+    # A line whose site is "site_url" is a stray header, which a CSV history does not take in.
+    log = [row for row in log if row["site_url"] != "site_url"]
+    for crawl, day in (("captures", "03"), ("recaptures", "10")):
+        for row in Crawl(odd_dir, crawl).harvest_site_stats():
+            total = str(row["total_jobs_scraped"])
+            log.append(row | dict(logged_at=f"2024-04-{day}T00:00:00", total_jobs_scraped=total))
+    entries = [{name: value or "" for name, value in row.items()} | dict(entry_no=n) for n, row in enumerate(log)]
+    write_tables(tmp_path, {"stats_log": entries})
+    assert_same_rows(harvest_and_monitor(spark, odd_dir), sql_rows(str(tmp_path), monitoring.SITE_HEALTH_SQL))
+
+
+def test_a_harvest_with_a_seen_set_publishes_a_job_once_until_the_reset(spark, tmp_path):
+    # The word "page" stands only in a member that is overridden, so the list is not paged.
+    body = '{"jobs": [{"title": "Cook"}], "meta": {"m": "page", "m": "x"}}'
+    response = dict(site_url="https://s", url="https://s/api/jobs", method="GET", status=200, body=body, seq=1)
+    response |= dict(content_type="application/json", fetched_at=START)
+    rows = [response | dict(capture_id=n, kind=kind) for n, kind in enumerate(["probe", "list"])]
+    write_rows(tmp_path / "captures.parquet", "captures", rows)
+    sites = spark.createDataFrame([(1, "https://s")], "site_ord long, site_url string")
+
+    def published():
+        captures = spark.read.parquet(f"{tmp_path}/captures.parquet")
+        return run_harvest(sites, captures, str(tmp_path), enrich=False, seen_dir=f"{tmp_path}/seen").count()
+
+    assert (published(), published(), read_current_jobs(spark, f"{tmp_path}/jobs").count()) == (1, 0, 1)
+    deduplication.reset_seen_set(spark, f"{tmp_path}/seen")
+    assert (published(), read_current_jobs(spark, f"{tmp_path}/jobs").count()) == (1, 1)
+
+
+def test_a_table_of_the_caller_is_normalized_and_deduplicated(spark):
+    rows = [(2, '{"name": "COOK ", "city": {"a": 1, "a": 2}}'), (1, '{"title": "Cook", "city": {"a": 2}}'), (3, "[]")]
+    jobs = normalization.normalize_jobs(spark.createDataFrame(rows, "posting int, payload string"), "https://s")
+    report = Observation()
+    (job,) = deduplication.deduplicate_jobs(jobs, ["posting"], report).collect()
+    assert (job.posting, job.title, job.location, job.source_site, job.copies) == (1, "Cook", '{"a":2}', "https://s", 2)
+    assert report.get == {"unique_jobs": 1, "duplicates_removed": 1}
+
+
+def test_merges_write_only_new_batches_and_survive_compaction(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(deduplication, "BATCHES_PER_SNAPSHOT", 2)
+    deduplication.upsert_job_store(spark, odd_dir, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(deduplication.upsert_job_store(spark, odd_dir, str(tmp_path)), Crawl(odd_dir).upsert_job_store())
+    assert set(tmp_path.rglob("*")) == files and len(finished_versions(spark, str(tmp_path), "snapshot")) > 1
+    assert spark.read.parquet(f"{tmp_path}/*/0*").count() == len(list(Crawl(odd_dir).dedup_with_reset()))
+
+
 def test_seen_set_outlives_the_run_until_it_is_reset(spark, tmp_path):
     state_dir = f"{tmp_path}/state"
     write_rows(tmp_path / "job_archive.parquet", "job_archive", [])

@@ -41,7 +41,7 @@ WITH_SQL = {
     "stream_page_progress": streaming_jobs.PAGE_PROGRESS_SQL,
 }
 WITH_MODEL = [name for name in JOBS if hasattr(Crawl, name)]
-NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume")
+NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume", "harvest_new_jobs", "harvest_and_monitor")
 OTHERS = [name for name in JOBS if name not in [*WITH_SQL, *WITH_MODEL]]
 # Operators that pair all rows or call Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -94,4 +94,8 @@ def test_query_matches_its_model(result_of, data_dir, name):
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize("name", OTHERS)
 def test_other_queries_give_nothing_for_empty_tables(result_of, data_dir, name):
-    assert result_of(name, data_dir) == []
+    if name in NEED_SITES:
+        with pytest.raises(EmptySiteListError):
+            result_of(name, data_dir)
+    else:
+        assert result_of(name, data_dir) == []

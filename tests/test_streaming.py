@@ -96,6 +96,16 @@ def test_bounded_harvest_forgets_keys(spark, tmp_path):
     assert sorted(row["capture_id"] for row in emitted) == [0, 2, 3]
 
 
+def test_bounded_harvest_reads_a_backlog_in_capture_order_whatever_the_file_times(spark, tmp_path):
+    arrivals = tmp_path / "captures.parquet"
+    arrivals.mkdir()
+    for number, title in enumerate(["cook", "pilot", "baker", "cook"]):
+        write_rows(arrivals / f"{number}.parquet", "captures", [list_response(number, 3 * number, title)])
+        os.utime(arrivals / f"{number}.parquet", (9 - number, 9 - number))
+    emitted = jobs.stream_harvest_bounded(spark, str(tmp_path), postings_per_file=1, files_per_batch=1)
+    assert sorted(row.capture_id for row in emitted.collect()) == [0, 1, 2, 3]
+
+
 def test_a_late_copy_does_not_hide_the_one_that_is_on_time(spark, tmp_path):
     pieces = [[list_response(0, 5, "pilot")], [list_response(1, 1, "cook"), list_response(2, 5, "cook")]]
     emitted = feed(spark, tmp_path, jobs.stream_harvest_bounded, "captures", pieces)
@@ -103,21 +113,20 @@ def test_a_late_copy_does_not_hide_the_one_that_is_on_time(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [jobs.stream_detail_match, jobs.stream_fetch_health, jobs.stream_site_visits])
-def test_a_horizon_bounds_every_state(spark, tmp_path, monkeypatch, job):
+def test_a_horizon_bounds_every_state(spark, tmp_path, job):
     arrivals = tmp_path / "captures.parquet"
     arrivals.mkdir()
+    wait, state_sizes = StreamingQuery.awaitTermination, []
     for day in range(4):
         page = list_response(2 * day, 24 * day, "") | dict(body='{"jobs": [{"url": "https://s/1"}]}')
         detail = page | dict(capture_id=2 * day + 1, kind="detail", url="https://s/1")
         write_rows(arrivals / f"{day}.parquet", "captures", [page, detail])
-        os.utime(arrivals / f"{day}.parquet", (day + 1, day + 1))
-
-    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
-    wait = StreamingQuery.awaitTermination
-    with mock.patch.object(StreamingQuery, "awaitTermination", autospec=True, side_effect=wait) as awaited:
-        result = job(spark, str(tmp_path), horizon="1 hour")
-    (query,) = awaited.call_args.args
-    state_sizes = [[state.numRowsTotal for state in batch.stateOperators] for batch in query.recentProgress]
+        with mock.patch.object(StreamingQuery, "awaitTermination", autospec=True, side_effect=wait) as awaited:
+            result = job(spark, str(tmp_path), str(tmp_path / "job"), horizon="1 hour")
+        (query,) = awaited.call_args.args
+        states = query.recentProgress[-1].stateOperators
+        assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
+        state_sizes.append([state.numRowsTotal for state in states])
     assert len(state_sizes) >= 4 and state_sizes[-1] == state_sizes[0]
     assert result.count() >= 4
 
