@@ -66,7 +66,8 @@ def licenses(text, templates, percent):
     quoted = {}
     for start in range(0, len(words), stride):
         block = set(words[start : start + 2 * stride])
-        matches = [(label, block & own, len(own)) for label, own in sets if 100 * len(block & own) >= percent * len(own)]
+        overlaps = [(label, block & own, len(own)) for label, own in sets]
+        matches = [(label, shared, size) for label, shared, size in overlaps if 100 * len(shared) >= percent * size]
         for label, shared, size in matches:
             if not any(shared < other for _, other, _ in matches):
                 quoted[label] = max(quoted.get(label, 0), len(shared) / size)

@@ -35,7 +35,8 @@ def test_only_maximal_conversations_stay(spark):
         assert row["n_turns"] <= 64
         texts[row["conv_id"]] = texts.get(row["conv_id"], "") + row["text"]
         copies[row["conv_id"]] = row["copies"]
-        answers.setdefault(row["conv_id"], []).extend(row["text"][s["start"] : s["end"]] for s in row["assistant_spans"])
+        for span in row["assistant_spans"]:
+            answers.setdefault(row["conv_id"], []).append(row["text"][span["start"] : span["end"]])
     maximal = {
         conv_id: turns
         for conv_id, turns in chats.items()
@@ -44,7 +45,7 @@ def test_only_maximal_conversations_stay(spark):
     assert texts == {conv_id: rendered(turns) for conv_id, turns in maximal.items()}
     assert copies == {conv_id: list(chats.values()).count(turns) for conv_id, turns in maximal.items()}
     for conv_id, turns in maximal.items():
-        assert answers[conv_id] == [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
+        assert answers.get(conv_id, []) == [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
 
 
 def test_nulls_ties_and_markers(spark):

@@ -37,7 +37,8 @@ def test_quality_of_odd_rows_and_a_given_quantile(spark):
     assert all(row["predicted"] == (row["doc_id"] % 4 > 0) for row in scored if row["doc_id"] is not None)
 
     stricter = classifiers.fit_quality_model(documents(spark, rows), labels, quantile=0.6)
-    assert 40 <= classifiers.score_quality(documents(spark, rows), stricter).where(F.col("predicted") == 1).count() <= 43
+    accepted = classifiers.score_quality(documents(spark, rows), stricter).where(F.col("predicted") == 1)
+    assert 40 <= accepted.count() <= 43
 
 
 def test_without_both_classes_everything_is_accepted(spark):
@@ -66,7 +67,8 @@ def test_held_out_language_accuracy(spark, sample_dir):
 
 def test_language_of_odd_rows(spark):
     # Two made-up languages, one with far more text than the other.
-    labelled = [(n, prose(n, 200, "aeklmn"), None, "xx") for n in range(30)] + [(None, prose(1, 80, "αβγδ"), None, "yy")]
+    labelled = [(n, prose(n, 200, "aeklmn"), None, "xx") for n in range(30)]
+    labelled += [(None, prose(1, 80, "αβγδ"), None, "yy")]
     labelled += [(40, None, None, "zz"), (41, "123", None, "zz"), (42, "unlabelled", None, None), labelled[0]]
     references = classifiers.language_references(documents(spark, labelled))
     assert references.keys() == {"xx", "yy"}

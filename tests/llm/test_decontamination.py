@@ -51,7 +51,7 @@ def test_edited_copies_are_found_and_clean_rows_left_alone(spark):
     found = {row["doc_id"]: row for row in rows}
     assert len(rows) == len(leaks) + len(clean) + 3 and keeps_extra_columns(rows)
     assert {row["text"] for row in rows if row["contaminated"]} == {*leaks.values(), item}
-    assert [found[1][name] for name in ("item_id", "n_items", "similarity", "first_word", "last_word")] == [1, 2, 1, 30, 69]
+    assert dict(item_id=1, n_items=2, similarity=1, first_word=30, last_word=69).items() <= found[1].items()
     assert found[5]["first_word"] == 50_000
     assert 0.4 <= found[3]["similarity"] < 1
 

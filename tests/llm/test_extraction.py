@@ -24,19 +24,22 @@ def made_up_page(seed):
         "<footer>&copy; {}</footer>",
     ]
     parts = [part.format(prose(f"{seed} {part}", chance.choice([2, 60]))) for part in chance.sample(furniture, 4)]
-    parts.insert(chance.randrange(5), chance.choice(["<article>{}</article>", "<div class=post>{}</div>"]).format(article))
+    wrapper = chance.choice(["<article>{}</article>", "<div class=post>{}</div>"])
+    parts.insert(chance.randrange(5), wrapper.format(article))
     return f"<html><title>{blocks[0]}</title><body>{''.join(parts)}", "\n".join(blocks)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_block_model(spark.createDataFrame([*map(made_up_page, range(80)), (None, "x"), ("", None), ("", "")], LABELLED))
+    labelled = [*map(made_up_page, range(80)), (None, "x"), ("", None), ("", "")]
+    return fit_block_model(spark.createDataFrame(labelled, LABELLED))
 
 
 def test_decoding_and_marginals_match_enumeration():
     chance = np.random.default_rng(1)
     for length in range(1, 7):
-        scores, distances, transitions = chance.normal(size=length), chance.integers(3, size=length), chance.normal(size=(3, 2, 2))
+        scores, distances = chance.normal(size=length), chance.integers(3, size=length)
+        transitions = chance.normal(size=(3, 2, 2))
         potentials = np.exp(transitions[distances] + scores[:, None, None] * [0, 1])
         weights, expected = {}, np.zeros((length, 2, 2))
         for labels in itertools.product((0, 1), repeat=length):
@@ -74,4 +77,5 @@ def test_held_out_and_odd_pages(spark, model):
 def test_empty_tables(spark, model):
     no_pages = spark.createDataFrame([], LABELLED)
     assert extract_main_text(no_pages, model).collect() == []
-    assert extract_main_text(spark.createDataFrame([made_up_page(1)], LABELLED), fit_block_model(no_pages)).first().text == ""
+    one_page = spark.createDataFrame([made_up_page(1)], LABELLED)
+    assert extract_main_text(one_page, fit_block_model(no_pages)).first().text == ""

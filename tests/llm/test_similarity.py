@@ -52,8 +52,8 @@ def test_traversal_prunes_by_bitmap_and_by_size(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (9, text), (4, prose(2, 50)), (5, None), (6, "")]
-    kept = rows_of(drop_near_duplicates(documents(spark, [*rows, (None, text)])))
+    rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (9, text), (4, prose(2, 50))]
+    kept = rows_of(drop_near_duplicates(documents(spark, [*rows, (5, None), (6, ""), (None, text)])))
     assert sorted(row["doc_id"] or 0 for row in kept) == [0, 2, 4, 5, 6]
     assert keeps_extra_columns(kept)
 
