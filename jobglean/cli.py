@@ -80,7 +80,8 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs_dir = f"{args.output}/jobs"
     options = {"enrich": args.details, "inspect_scripts": args.scripts, "vendor": args.vendor}
     if args.command == "harvest":
-        jobs = harvest.run_harvest(sites, captures, args.output, seen_dir=args.seen, **options)
+        repairs = spark.read.parquet(args.repairs) if args.repairs else None
+        jobs = harvest.run_harvest(sites, captures, args.output, seen_dir=args.seen, repairs=repairs, **options)
         print(f"{sites.count()} sites processed, {jobs.count()} unique jobs; statistics: {args.output}/site_stats")
     else:
         steps = {"sites_per_step": args.sites_per_step, "max_steps": args.max_steps}
@@ -133,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     in_one_go = commands.add_parser("harvest", help="Run the full harvest.", parents=[full_run])
     in_one_go.add_argument("--seen", help="folder of a lasting seen set; only jobs that it lacks are published")
+    in_one_go.add_argument("--repairs", help="the Parquet result of heal_changed_sites, to apply to changed sites")
     resume = commands.add_parser("resume", help="Start or continue a harvest in durable steps.", parents=[full_run])
     resume.add_argument("--state", help="folder for this run's steps; by default 'state' in the output folder")
     resume.add_argument("--sites-per-step", type=int, default=harvest.SITES_PER_STEP)

@@ -48,6 +48,8 @@ DATE_KEYS = FIELD_SPELLINGS["date_posted"]
 DRAFT_COLUMNS = (
     "source_site", "job_id", "title", "location", "apply_url", "description_html", "date_text", "fetched_at",
 )
+# The column of a draft that holds each field as written.
+DRAFT_FIELDS = {field: field for field in FIELD_SPELLINGS} | {"date_posted": "date_text"}
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -88,10 +90,9 @@ def extract_fields(postings: DataFrame) -> DataFrame:
     # All six fields share one copy of the long expression that turns a value into text.
     values = F.array(*(F.coalesce(*(posting[key] for key in keys)) for keys in FIELD_SPELLINGS.values()))
     texts = F.transform(values, lambda value: F.btrim(json_values.as_text(value), F.lit(WHITE_SPACE)))
-    columns = ("job_id", "title", "location", "apply_url", "description_html", "date_text")
     return (
         postings.withColumns({"source_site": source_site, "field_texts": texts})
-        .withColumns({name: F.col("field_texts")[place] for place, name in enumerate(columns)})
+        .withColumns({name: F.col("field_texts")[place] for place, name in enumerate(DRAFT_FIELDS.values())})
         .drop("field_texts")
     )
 

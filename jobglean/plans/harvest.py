@@ -18,9 +18,9 @@ from jobglean.operators.adverts import advert_contents
 from jobglean.operators.deduplication import read_seen_keys, reset_seen_set
 from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, awaited_probes, listed_sites, probe_trials
 from jobglean.operators.enrichment import LINK_KEYS, awaited_details, best_details, with_links
-from jobglean.operators.listing import LIST, next_list_requests, page_items, walk_lists
+from jobglean.operators.listing import ENDPOINT, LIST, next_list_requests, page_items, walk_lists
 from jobglean.operators.monitoring import plan_retries, site_health
-from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
+from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
 from jobglean.operators.partitioning import with_running_total
 from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, KINDS, NO_ENDPOINT, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import finished_versions, new_folder, next_version, use_shared_folder
@@ -46,6 +46,19 @@ def _working_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
     return trials.where(F.col("chosen")).select(*LIST, "schema_keys").join(listed, "site_url").checkpoint()
 
 
+def _with_repaired_routes(trials: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Let a site's repaired endpoint and paging style be the chosen ones, as long as that probe is still accepted."""
+    routes = repairs.select("site_url", "method", "endpoint", "pagination_type").toDF(*ENDPOINT, "repaired_type")
+    is_repaired = F.col("accepted") & F.col("repaired_type").isNotNull()
+    site_is_repaired = F.bool_or(is_repaired).over(Window.partitionBy("site_url"))
+    return trials.join(routes, ENDPOINT, "left").withColumns(
+        {
+            "chosen": F.when(site_is_repaired, is_repaired).otherwise(F.col("chosen")),
+            "pagination_type": F.coalesce("repaired_type", "pagination_type"),
+        }
+    )
+
+
 def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
     """The postings on the pages that count, as drafts with their position, links and ``dedup_key``."""
     placed_pages = pages.select("site_url", "page_no", "capture_id", "array_key").join(
@@ -60,6 +73,25 @@ def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame
     )
 
 
+def with_repaired_fields(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
+    """Fill the fields that a draft lacks from its ``payload``, by its site's ``field_keys``; renew ``dedup_key``."""
+    members = F.when(F.col("field_keys").isNotNull(), json_values.parse_object(F.col("payload")))
+    found = F.transform_values(
+        "field_keys", lambda _, key: F.btrim(json_values.as_text(F.col("members")[key]), F.lit(WHITE_SPACE))
+    )
+    filled_in = {
+        column: F.coalesce(F.nullif(column, F.lit("")), F.col("found")[field], column)
+        for field, column in DRAFT_FIELDS.items()
+    }
+    return (
+        postings.join(site_keys, "site_url", "left")
+        .withColumn("members", F.explode_outer(members))
+        .withColumn("found", found)
+        .withColumns(filled_in)
+        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
+    )
+
+
 def with_details(drafts: DataFrame, contents: DataFrame, identity: Sequence[str] = ("dedup_key",)) -> DataFrame:
     """Let what a job's detail says take precedence over what its list entry said.
 
@@ -82,20 +114,27 @@ def _unique_jobs(
     enrich: bool,
     seen_keys: DataFrame | None = None,
     identity: Sequence[str] = ("dedup_key",),
+    repairs: DataFrame | None = None,
 ) -> DataFrame:
     """``dedup_key``, position and the eight job fields of the first posting of each job that is not yet seen."""
     columns = [*POSITION, *DRAFT_COLUMNS, *(["site_url", "link_id", "link_url"] if enrich else [])]
     first = F.min_by(F.struct(*(name for name in columns if name not in identity)), F.struct(*POSITION))
-    drafts = (
-        _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
-        .groupBy(*identity)
-        .agg(first.alias("first"))
-        .select(*identity, "first.*")
-    )
+    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+    if repairs is not None:
+        keys = F.array(*(f"{field}_key" for field in DRAFT_FIELDS))
+        field_keys = F.map_from_arrays(F.lit(list(DRAFT_FIELDS)), keys).alias("field_keys")
+        site_keys = repairs.where(F.exists(keys, F.isnotnull)).select("site_url", field_keys)
+        postings = with_repaired_fields(postings.withColumn("payload", json_values.as_json(F.col("item"))), site_keys)
+
+    drafts = postings.groupBy(*identity).agg(first.alias("first")).select(*identity, "first.*")
     if seen_keys is not None:
         drafts = drafts.join(seen_keys, "dedup_key", "left_anti")
     if enrich:
-        drafts = with_details(drafts, advert_contents(captures), identity)
+        drafts = with_details(drafts, advert_contents(captures, every_rule=repairs is not None), identity)
+    if enrich and repairs is not None:
+        reselected = F.coalesce(F.col("markup_by_rule")[F.col("description_rule")], "description_html")
+        site_rules = repairs.select("site_url", "description_rule")
+        drafts = drafts.join(site_rules, "site_url", "left").withColumn("description_html", reselected)
     return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
 
 
@@ -143,6 +182,7 @@ def run_harvest(
     inspect_scripts: bool = True,
     vendor: str = DEFAULT_VENDOR,
     seen_dir: str | None = None,
+    repairs: DataFrame | None = None,
     run_at: datetime.datetime | None = None,
 ) -> DataFrame:
     """Harvest the listed sites, publish jobs and statistics, and return the jobs with their keys and positions.
@@ -158,16 +198,18 @@ def run_harvest(
         inspect_scripts: whether home page scripts may reorder the endpoint probes.
         vendor: the word by which the site software names its configuration in those scripts.
         seen_dir: a seen set that outlives the run. Jobs in it are left out, and those published are added to it.
+        repairs: the endpoints, keys and selectors that ``heal_changed_sites`` chose for sites that changed.
         run_at: the UTC time for the statistics, by default now.
     """
     if sites.isEmpty():
         raise EmptySiteListError("The site list is empty.")
-    endpoints = _working_endpoints(sites, probe_trials(sites, captures, inspect_scripts, vendor))
+    trials = probe_trials(sites, captures, inspect_scripts, vendor)
+    endpoints = _working_endpoints(sites, trials if repairs is None else _with_repaired_routes(trials, repairs))
     spark, seen_keys = sites.sparkSession, None
     if seen_dir:
         generation = max(finished_versions(spark, seen_dir, "known"), default=None) or reset_seen_set(spark, seen_dir)
         seen_keys = read_seen_keys(spark, generation)
-    jobs = _unique_jobs(endpoints, captures, enrich, seen_keys).checkpoint()
+    jobs = _unique_jobs(endpoints, captures, enrich, seen_keys, repairs=repairs).checkpoint()
 
     publish_jobs(jobs, f"{output_dir}/jobs")
     append_stats_history(_site_statistics(sites, endpoints, jobs, run_at), "site_ord", f"{output_dir}/site_stats")

@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
-from jobglean.functions.text import WHITE_SPACE, dedup_key
+from jobglean.functions.text import dedup_key
 from jobglean.operators.adverts import advert_contents
 from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites, probe_trials, site_entries
 from jobglean.operators.enrichment import LINK_KEYS, with_links
 from jobglean.operators.learning import FIELDS, fit_on_known_spellings, site_mappings
 from jobglean.operators.listing import LIST, page_items, walk_lists
 from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
-from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
-from jobglean.plans.harvest import jobs_of_each_site, with_details
+from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
+from jobglean.plans.harvest import jobs_of_each_site, with_details, with_repaired_fields
 from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 
@@ -33,8 +33,6 @@ from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 HEALTHY_SHARE = 0.5
 
 _POSTING = ("page_no", "item_no", "link_id", "link_url", *DRAFT_COLUMNS)
-# The column of a draft that holds each field as written.
-_DRAFT_FIELDS = {field: field for field in FIELDS} | {"date_posted": "date_text"}
 
 
 def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,7 @@ def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _choose_keys(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """``(site_url, field_keys)``: for the fields that most of a site's postings lack, the keys that hold them."""
-    filled = ((F.count_if(F.col(column) != "") / F.count("*")).alias(field) for field, column in _DRAFT_FIELDS.items())
+    filled = ((F.count_if(F.col(column) != "") / F.count("*")).alias(field) for field, column in DRAFT_FIELDS.items())
     shares = postings.groupBy("site_url").agg(*filled).unpivot("site_url", FIELDS, "field", "share")
     return (
         site_mappings(postings, model)
@@ -119,25 +117,6 @@ def _choose_keys(postings: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def _apply_keys(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
-    """Fill the fields that a posting lacks from the keys chosen for its site, and give it its new ``dedup_key``."""
-    members = F.when(F.col("field_keys").isNotNull(), json_values.parse_object(F.col("payload")))
-    found = F.transform_values(
-        "field_keys", lambda _, key: F.btrim(json_values.as_text(F.col("members")[key]), F.lit(WHITE_SPACE))
-    )
-    filled_in = {
-        column: F.coalesce(F.nullif(column, F.lit("")), F.col("found")[field], column)
-        for field, column in _DRAFT_FIELDS.items()
-    }
-    return (
-        postings.join(site_keys, "site_url", "left")
-        .withColumn("members", F.explode_outer(members))
-        .withColumn("found", found)
-        .withColumns(filled_in)
-        .select(dedup_key("title", "location", "source_site").alias("dedup_key"), "site_url", *_POSTING)
-    )
-
-
 def _choose_selectors(enriched: DataFrame) -> DataFrame:
     """``(site_url, description_rule)`` for the sites on which a selector finds far more different texts.
 
@@ -165,9 +144,10 @@ def _choose_selectors(enriched: DataFrame) -> DataFrame:
 def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sites that changed, the new endpoint, keys or selector chosen for each, and whether that helped.
 
-    These ``repairs`` are stored together with the ``jobs`` of the changed sites as harvested after repair. Each symptom is
-    measured again afterwards: ``yield_recovered``, ``keys_recovered`` and ``layout_recovered`` are null where a site
-    did not show it. A site is ``recovered`` if none of its symptoms remains; any other needs a new crawl or a person.
+    These ``repairs``, which ``run_harvest`` accepts, are stored together with the ``jobs`` of the changed sites as
+    harvested after repair. Each symptom is measured again: ``yield_recovered``, ``keys_recovered`` and
+    ``layout_recovered`` are null where a site did not show it. A site is ``recovered`` if none of its symptoms
+    remains; any other needs a new crawl or a person.
     """
     use_shared_folder(spark)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
@@ -212,10 +192,10 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     # Second remedy: recognize renamed fields by their values.
     site_keys = _choose_keys(postings, fit_on_known_spellings(earlier_postings)).checkpoint()
     # Without this checkpoint the count would reuse the join's partitioning, which keeps a large site in one task.
-    remapped = _apply_keys(postings, site_keys).checkpoint()
+    remapped = with_repaired_fields(postings, site_keys).select("dedup_key", "site_url", *_POSTING).checkpoint()
     still_missing = (
         F.when(F.count_if(F.col(column) != "") < HEALTHY_SHARE * F.count("*"), field)
-        for field, column in _DRAFT_FIELDS.items()
+        for field, column in DRAFT_FIELDS.items()
     )
     site_totals = remapped.groupBy("site_url").agg(
         F.count_distinct("dedup_key").alias("jobs_after"), F.array(*still_missing).alias("missing_fields")

@@ -2,6 +2,8 @@
 
 import json
 
+from jobglean.operators.discovery import load_site_list
+from jobglean.plans.harvest import run_harvest
 from jobglean.plans.healing import heal_changed_sites
 from tests.odd_tables import START, write_tables
 from tests.support import rows_of
@@ -64,6 +66,11 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
     jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healed_jobs)]
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[1:-1] for title in TITLES)
 
+    sites, captures = load_site_list(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/captures.parquet")
+    later = run_harvest(sites, captures, f"{tmp_path}/later", repairs=repairs)
+    jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(later)]
+    assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[:-1] for title in TITLES)
+
 
 def test_healing_copes_with_odd_rows(spark, odd_dir):
     repairs = rows_of(heal_changed_sites(spark, odd_dir))
