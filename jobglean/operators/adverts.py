@@ -283,12 +283,11 @@ def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
-    """``(site_url, url, capture_id, description, application_url)`` for each address whose first answer is usable.
+    """``(capture_id, description, application_url)`` for each successful detail capture, without any shuffle.
 
     With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
     """
     alternatives = {"markup_by_rule": markup_by_rule("page")} if every_rule else {}
-    content = F.struct("usable", "capture_id", "description", "application_url", *alternatives)
     return (
         classify_details(captures)
         .transform(_with_json_fields)
@@ -296,11 +295,18 @@ def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
         .withColumn("description", F.coalesce("parts.markup", "json_description"))
         .withColumn("link", F.coalesce("parts.link", "json_link"))
         .withColumn("application_url", resolve_link(F.col("site_url"), F.col("link")))
+        .select("capture_id", "description", "application_url", *alternatives)
+    )
+
+
+def usable_answers(captures: DataFrame) -> DataFrame:
+    """``(site_url, url, capture_id, format)`` for each detail address whose first answer is usable."""
+    return (
+        classify_details(captures)
         .groupBy("site_url", "url")
-        .agg(F.min_by(content, F.struct("seq", "capture_id")).alias("answer"))
-        .select("site_url", "url", "answer.*")
-        .where(F.col("usable"))
-        .drop("usable")
+        .agg(F.min(F.struct("seq", "capture_id", "format", "usable")).alias("answer"))
+        .where(F.col("answer.usable"))
+        .select("site_url", "url", "answer.capture_id", "answer.format")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import readable_text, resolve_link, site_folder, without_dot_segments
-from jobglean.operators.adverts import advert_contents, classify_details
+from jobglean.operators.adverts import advert_contents, classify_details, usable_answers
 from jobglean.operators.normalization import POSTING_KEYS, field_value
 from jobglean.schemas import CAPTURES, RAW_POSTINGS
 
@@ -114,7 +114,7 @@ def _candidate_hits(links: DataFrame, addresses: DataFrame) -> DataFrame:
         .withColumnRenamed("number", "path_no")
     )
 
-    # Descriptions compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
+    # Addresses compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
     hits = wanted.join(offered.hint("merge"), ["lookup", "by_id", "site_url"], "left")
     return hits.withColumn("candidate_no", F.when(url.isNotNull(), F.coalesce("number", "path_no")))
 
@@ -134,18 +134,21 @@ def best_details(links: DataFrame, details: DataFrame, keep: Sequence[str]) -> D
     )
 
 
+def matched_contents(links: DataFrame, captures: DataFrame, contents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each posting's columns ``keep``, which must identify it, with the ``contents`` of its best detail or nulls.
+
+    The matching runs on addresses alone, and contents join once, by the winning ``capture_id``. Repeated captures are
+    dropped afterwards, so that adaptive execution can split the postings that share a detail or have none.
+    """
+    winners = best_details(links, usable_answers(captures), keep).select(*keep, "capture_id")
+    return winners.join(contents.hint("merge"), "capture_id", "left").dropDuplicates(list(keep))
+
+
 def _match_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
     """Each posting and its site, with its first candidate address whose answer is usable."""
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
     links = with_links(raw_postings.withColumn("posting", posting))
-    usable_answers = (
-        classify_details(captures)
-        .groupBy("site_url", "url")
-        .agg(F.min(F.struct("seq", "capture_id", "format", "usable")).alias("answer"))
-        .where(F.col("answer.usable"))
-        .select("site_url", "url", "answer.capture_id", "answer.format")
-    )
-    return best_details(links, usable_answers, ["posting_id", "site_url"])
+    return best_details(links, usable_answers(captures), ["posting_id", "site_url"])
 
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +249,8 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
 
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
-    matches = best_details(with_links(raw.withColumn("posting", posting)), advert_contents(captures), ["posting_id"])
+    links = with_links(raw.withColumn("posting", posting))
+    matches = matched_contents(links, captures, advert_contents(captures), ["posting_id"])
 
     description = F.col("description")
     is_html = description.contains("<") & description.contains(">")
@@ -285,7 +289,7 @@ def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed_url, found_url = F.col("listed_url"), F.col("application_url")
     return (
-        best_details(postings, details, ["posting_id", "site_url", "was_described", "listed_url"])
+        matched_contents(postings, captures, details, ["posting_id", "site_url", "was_described", "listed_url"])
         .groupBy("site_url")
         .agg(
             F.count("*").alias("postings"),

@@ -17,7 +17,7 @@ from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
 from jobglean.operators.adverts import advert_contents
 from jobglean.operators.deduplication import read_seen_keys, reset_seen_set
 from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, awaited_probes, listed_sites, probe_trials
-from jobglean.operators.enrichment import LINK_KEYS, awaited_details, best_details, with_links
+from jobglean.operators.enrichment import LINK_KEYS, awaited_details, matched_contents, with_links
 from jobglean.operators.listing import ENDPOINT, LIST, next_list_requests, page_items, walk_lists
 from jobglean.operators.monitoring import plan_retries, site_health
 from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
@@ -92,14 +92,16 @@ def with_repaired_fields(postings: DataFrame, site_keys: DataFrame) -> DataFrame
     )
 
 
-def with_details(drafts: DataFrame, contents: DataFrame, identity: Sequence[str] = ("dedup_key",)) -> DataFrame:
+def with_details(
+    drafts: DataFrame, captures: DataFrame, identity: Sequence[str] = ("dedup_key",), every_rule: bool = False
+) -> DataFrame:
     """Let what a job's detail says take precedence over what its list entry said.
 
-    ``drafts`` has one row per ``identity``; ``contents`` is from ``advert_contents``. Only the links take part in the
-    matching, so the drafts are checkpointed and read a second time.
+    ``drafts`` has one row per ``identity``, and gets the columns of ``advert_contents``. Only the links take part in
+    the matching, so the drafts are checkpointed and read a second time.
     """
     drafts = drafts.checkpoint()
-    found = best_details(drafts, contents, identity)
+    found = matched_contents(drafts, captures, advert_contents(captures, every_rule), identity)
     return drafts.join(found.hint("merge"), list(identity)).withColumns(
         {
             "description_html": F.coalesce(F.btrim("description", F.lit(WHITE_SPACE)), "description_html"),
@@ -130,7 +132,7 @@ def _unique_jobs(
     if seen_keys is not None:
         drafts = drafts.join(seen_keys, "dedup_key", "left_anti")
     if enrich:
-        drafts = with_details(drafts, advert_contents(captures, every_rule=repairs is not None), identity)
+        drafts = with_details(drafts, captures, identity, every_rule=repairs is not None)
     if enrich and repairs is not None:
         reselected = F.coalesce(F.col("markup_by_rule")[F.col("description_rule")], "description_html")
         site_rules = repairs.select("site_url", "description_rule")

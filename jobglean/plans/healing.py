@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
-from jobglean.operators.adverts import advert_contents
 from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites, probe_trials, site_entries
 from jobglean.operators.enrichment import LINK_KEYS, with_links
 from jobglean.operators.learning import FIELDS, fit_on_known_spellings, site_mappings
@@ -207,7 +206,7 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
     # Third remedy: try every selector on the detail pages.
-    enriched = with_details(drafts, advert_contents(captures, every_rule=True)).checkpoint()
+    enriched = with_details(drafts, captures, every_rule=True).checkpoint()
     site_selectors = _choose_selectors(enriched)
 
     healthy_yield = HEALTHY_SHARE * F.col("usual_jobs")
