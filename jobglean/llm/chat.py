@@ -4,13 +4,51 @@ A service that logs every request stores one chat many times: after the first an
 Training on all of them would weigh the first turns far too much.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobglean.operators.partitioning import with_running_total
+from jobglean.sources.folders import use_shared_folder
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _LAST_TURN = 2**63 - 1
+# About 50 MB as a broadcast table.
+_MAX_BROADCAST_IDS = 1_000_000
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat(F.md5(role), text)))
+
+
+def _prefix_term() -> Column:
+    """A 90-bit hash of a turn's ``digest`` and ``position``. The rolling hash of a prefix is the sum of its terms."""
+    high_digits = F.xxhash64("position", "digest").cast("decimal(19,0)") * 10**8
+    return (high_digits + F.pmod(F.xxhash64("digest", "position"), F.lit(10**8))).cast("decimal(28,0)")
+
+
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` to all turns, and to the first of a later part ``carry``, the rolling hash of all before it.
+
+    Only conversations that overflow one part are numbered, by digests and in blocks, so that even an endless one is
+    spread over many tasks. The turns of all others stay where they are.
+    """
+    use_shared_folder(turns.sparkSession)
+    long_chats = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id").checkpoint()
+    long_chats = long_chats.hint("broadcast" if long_chats.count() <= _MAX_BROADCAST_IDS else "rebalance")
+
+    turn_key, earlier_turns = ["conv_id", "turn", "digest"], F.col("position") - 1
+    long_turns = turns.join(long_chats, "conv_id", "left_semi")
+    long_turns = long_turns.withColumn("digest", _digest(F.col("role"), F.col("text")))
+    distinct_turns = long_turns.select(turn_key).distinct()
+    numbered = with_running_total(distinct_turns, "position", F.lit(1), ["conv_id"], ["turn", "digest"])
+    places = with_running_total(numbered, "prefix", _prefix_term(), ["conv_id"], ["position"]).select(
+        *turn_key,
+        F.floor(earlier_turns / turns_per_part).alias("part"),
+        F.when(earlier_turns % turns_per_part == 0, F.col("prefix") - _prefix_term()).alias("carry"),
+    )
+    placed = long_turns.dropDuplicates(turn_key).join(places, turn_key).drop("digest").checkpoint()
+    short_turns = turns.join(long_chats, "conv_id", "left_anti")
+    return short_turns.unionByName(placed, allowMissingColumns=True).fillna({"part": 0})
 
 
 def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFrame:
@@ -26,46 +64,51 @@ def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFr
     text lose their bars, so that they cannot fake a turn. Repeated rows count once, rows without a conv_id are left
     out, other columns are ignored, and an empty table gives no rows.
     """
-    turn_key = ["conv_id", "turn", "digest"]
-    turns = (
-        conversations.where(F.col("conv_id").isNotNull())
-        .select(
-            "conv_id",
-            F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        .withColumn("digest", F.unhex(F.md5(F.concat(F.md5("role"), "text"))))
+    turns = conversations.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
-    # The rolling hash of a prefix is the sum of 90-bit hashes of its turns and their positions. A sum can be taken
-    # in blocks, so even one endless conversation is spread over many tasks.
-    numbered = with_running_total(turns.select(turn_key).distinct(), "position", F.lit(1), ["conv_id"], turn_key[1:])
-    high_digits = F.xxhash64("position", "digest").cast("decimal(19,0)") * 10**8
-    term = (high_digits + F.pmod(F.xxhash64("digest", "position"), F.lit(10**8))).cast("decimal(28,0)")
-    prefixes = with_running_total(numbered, "prefix", term, ["conv_id"], ["position"]).checkpoint()
+    def sortable(turn: Column) -> Column:
+        return F.struct(turn["turn"], _digest(turn["role"], turn["text"]).alias("digest"), turn.alias("content"))
+
+    # This is the one shuffle of the texts. Hashing and rendering both read it, and keep its partitioning.
+    part_key = ["conv_id", "part"]
+    ordered = (
+        _cut_into_parts(turns, turns_per_part)
+        .groupBy(part_key)
+        .agg(F.collect_set(F.struct("turn", "role", "text", "carry")).alias("turns"))
+        .select(*part_key, F.posexplode_outer(F.sort_array(F.transform("turns", sortable))))
+        .withColumn("position", F.col("part") * turns_per_part + F.col("pos") + 1)
+        .select(*part_key, "position", "col.digest", "col.content.*")
+    )
 
-    continued = prefixes.select((F.col("prefix") - term).alias("prefix")).distinct()
+    so_far = Window.partitionBy(part_key).orderBy("position")
+    prefixes = ordered.withColumn("prefix", F.sum(F.coalesce("carry", F.lit(0)) + _prefix_term()).over(so_far))
+    continued = prefixes.select((F.col("prefix") - _prefix_term()).alias("prefix")).distinct()
     maximal = (
         prefixes.groupBy("conv_id")
-        .agg(F.max_by("prefix", "position").alias("prefix"))
+        .agg(F.max_by("prefix", "position").alias("prefix"), F.max("part").alias("last_part"))
         .groupBy("prefix")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.max("last_part").alias("last_part"))
         .join(continued, "prefix", "left_anti")
-        .select("conv_id", "copies")
     )
-    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    kept = prefixes.join(maximal, "conv_id").select(*turn_key, "position", "copies", part)
+    # Parts are listed a thousand at a time, so that an endless conversation makes no huge array.
+    kept = maximal.withColumn("first_part", F.explode(F.sequence(F.lit(0), "last_part", F.lit(1000)))).select(
+        "conv_id",
+        F.explode(F.sequence("first_part", F.least(F.col("first_part") + 999, "last_part"))).alias("part"),
+        "copies",
+    )
 
     marker = r"<\|(im_start|im_end)\|>"
     header = F.concat(F.lit(TURN_START), F.regexp_replace("role", marker, "<$1>"), F.lit("\n"))
     body = F.concat(F.regexp_replace("text", marker, "<$1>"), F.lit(TURN_END))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("position", F.concat("header", "body", F.lit("\n")).alias("text"))))
     return (
-        turns.dropDuplicates(turn_key)
-        .join(kept, turn_key)
+        ordered.join(kept.hint("merge"), part_key)
         .select("conv_id", "part", "position", "copies", "role", header.alias("header"), body.alias("body"))
         .withColumn("end", F.sum(F.length("header") + F.length("body") + 1).over(so_far) - 1)
         .groupBy("conv_id", "part")

@@ -62,5 +62,12 @@ def test_nulls_ties_and_markers(spark):
     assert found.keys() == {1, 2} and found[2]["copies"] == 2
 
 
+def test_texts_cross_one_shuffle(spark, sample_dir):
+    chats = formatted_conversations(spark, sample_dir)
+    chats.collect()
+    plan = chats._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("partial_collect_set") == 1 and "ReusedExchange" in plan
+
+
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], TURNS)).count() == 0
