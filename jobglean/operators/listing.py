@@ -24,8 +24,8 @@ ARRAY_KEYS = [
 CURSOR_KEYS = ["nextCursor", "next_cursor", "cursor", "continuationToken"]
 
 PAGE_SIZE = 50
-# Cursor lists of up to this many pages are walked inside one row; longer ones by repeated joins.
-MAX_PAGES_PER_ROW = 512
+# Each pass over the cursor lists makes their numbered stretches this many times longer.
+_JUMPS_PER_PASS = 8
 # Numbered lists are cut into blocks of this many pages, which are handled independently.
 _PAGES_PER_BLOCK = 1024
 
@@ -281,41 +281,20 @@ def _follow_numbers(pages: DataFrame) -> DataFrame:
     )
 
 
-def _follow_short_cursor_lists(pages: DataFrame) -> DataFrame:
-    """Gather each list, which the caller has found to be short, into one row and follow its cursors there."""
-    successors = F.col("successors")
-
-    def step(path: Column, _: Column) -> Column:
-        successor = F.try_element_at(successors, F.try_element_at(path, F.lit(-1)))
-        is_new = (successor > 0) & ~F.array_contains(path, successor)
-        return F.when(is_new, F.concat(path, F.array(successor))).otherwise(path)
-
-    # Pages are named by their place in the array; 0 stands for none.
-    successor_places = F.transform("pages.next_cursor", lambda cursor: F.array_position("pages.page_cursor", cursor))
-    first_place = F.array_position(F.transform("pages.page_cursor", F.isnull), True)
-    path = F.aggregate(successors, F.array_remove(F.array(first_place), 0).cast("array<int>"), step)
-    return (
-        pages.groupBy(*LIST)
-        .agg(F.collect_list(F.struct(*_PAGE)).alias("pages"))
-        .withColumn("successors", successor_places.cast("array<int>"))
-        .select(*LIST, F.posexplode(F.transform(path, lambda place: F.element_at("pages", place))))
-        .select(*LIST, (F.col("pos") + 1).alias("page_no"), "col.*")
-    )
-
-
 def path_positions(links: DataFrame) -> DataFrame:
     """``(node, position)`` for the nodes reached from a head, which has position 1.
 
     ``links`` has one row per node: ``(node, successor, is_head)``. A path ends where it would meet itself.
-    Each pass doubles both the numbered stretch and the distance that ``successor`` spans (pointer jumping), so a path
-    of a million nodes takes twenty passes.
+    Each pass multiplies both the numbered stretch and the distance that ``successor`` spans by eight (pointer jumping),
+    so a path of a million nodes takes seven passes.
 
-    Every pass is written as a table. A checkpoint would inherit the size estimate of its plan, which the self-join
-    squares each time, until merely computing that number takes longer than the pass.
+    Every pass is written as a table. A checkpoint would inherit the size estimate of its plan, which the self-joins
+    raise to a power each time, until merely computing that number takes longer than the pass.
     """
-    spark, position = links.sparkSession, F.col("position")
+    spark = links.sparkSession
+    position, successor, jumps = F.col("position"), F.col("successor"), F.col("jumps")
     passes_dir = new_folder(spark, "paths")
-    nodes = links.select("node", "successor", F.when(F.col("is_head"), 1).cast("bigint").alias("position"))
+    nodes = links.select("node", successor, F.when(F.col("is_head"), 1).cast("bigint").alias("position"))
     span = 1
     while True:
         nodes.write.parquet(f"{passes_dir}/{span}")
@@ -323,32 +302,36 @@ def path_positions(links: DataFrame) -> DataFrame:
         if nodes.where(position == span).isEmpty():
             return nodes.where(position.isNotNull()).select("node", "position")
 
-        targets = nodes.select(F.col("node").alias("successor"), F.col("successor").alias("beyond")).dropna()
-        jumps = nodes.join(targets, "successor").select("node", F.col("beyond").alias("successor"))
-        numbered = nodes.select("node", position).union(nodes.select("successor", position + span)).dropna()
+        # A node whose path has ended looks itself up, since null keys would all meet in one task.
+        targets = nodes.select(F.col("node").alias("target"), successor.alias("beyond"))
+        walked = nodes.withColumn("stops", F.array("node"))
+        for _ in range(_JUMPS_PER_PASS - 1):
+            walked = walked.join(targets, F.coalesce(successor, "node") == F.col("target"), "left").select(
+                "node",
+                position,
+                F.array_append("stops", successor).alias("stops"),
+                F.when(successor.isNotNull(), F.col("beyond")).alias("successor"),
+            )
         nodes = (
-            jumps.unionByName(numbered, allowMissingColumns=True)
+            walked.select(position, successor, F.posexplode("stops").alias("jumps", "node"))
+            .where((jumps == 0) | (position.isNotNull() & F.col("node").isNotNull()))
             .groupBy("node")
-            .agg(F.max("successor").alias("successor"), F.min(position).alias("position"))
+            .agg(
+                F.max(F.when(jumps == 0, successor)).alias("successor"),
+                F.min(position + jumps.cast("bigint") * span).alias("position"),
+            )
         )
-        span *= 2
+        span *= _JUMPS_PER_PASS
 
 
-def _follow_cursors(pages: DataFrame, max_pages_per_row: int) -> DataFrame:
+def _follow_cursors(pages: DataFrame) -> DataFrame:
     """Keep and number the pages that the cursors reach; the order in which they were fetched plays no part."""
-    long_lists = pages.groupBy(*LIST).count().where(F.col("count") > max_pages_per_row).select(*LIST).checkpoint()
-    if long_lists.isEmpty():
-        return _follow_short_cursor_lists(pages)
-
-    long_pages = pages.join(long_lists, LIST, "left_semi").checkpoint()
-    targets = long_pages.select(*LIST, "page_cursor", "capture_id").toDF(*LIST, "next_cursor", "successor")
-    links = long_pages.join(targets, [*LIST, "next_cursor"], "left").select(
+    targets = pages.select(*LIST, "page_cursor", "capture_id").toDF(*LIST, "next_cursor", "successor")
+    links = pages.join(targets, [*LIST, "next_cursor"], "left").select(
         F.col("capture_id").alias("node"), "successor", F.col("page_cursor").isNull().alias("is_head")
     )
-    reached = long_pages.join(path_positions(links).withColumnRenamed("node", "capture_id"), "capture_id")
-    return reached.select(*LIST, F.col("position").cast("int").alias("page_no"), *_PAGE).unionByName(
-        _follow_short_cursor_lists(pages.join(long_lists, LIST, "left_anti").checkpoint())
-    )
+    reached = pages.join(path_positions(links).withColumnRenamed("node", "capture_id"), "capture_id")
+    return reached.select(*LIST, F.col("position").cast("int").alias("page_no"), *_PAGE)
 
 
 def page_number_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,13 +350,12 @@ def offset_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_numbers(pages).select(*ENDPOINT, "page_no", "capture_id", "item_count")
 
 
-def cursor_chain(spark: SparkSession, data_dir: str, max_pages_per_row: int = MAX_PAGES_PER_ROW) -> DataFrame:
+def cursor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages reached by following cursor tokens, however far, without running into loops."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     answers = _list_answers(captures).where(F.col("pagination_type") == CURSOR_BASED)
     pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
-    chains = _follow_cursors(pages, max_pages_per_row)
-    return chains.select(*ENDPOINT, "page_no", "page_cursor", "capture_id", "item_count")
+    return _follow_cursors(pages).select(*ENDPOINT, "page_no", "page_cursor", "capture_id", "item_count")
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -386,7 +368,7 @@ def walk_lists(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
     pages = _filled_pages(_list_answers(captures).join(endpoints.select(*LIST, "schema_keys"), LIST))
     by_cursor = F.col("pagination_type") == CURSOR_BASED
     numbered = _follow_numbers(pages.where(~by_cursor))
-    return numbered.unionByName(_follow_cursors(pages.where(by_cursor), MAX_PAGES_PER_ROW))
+    return numbered.unionByName(_follow_cursors(pages.where(by_cursor)))
 
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
