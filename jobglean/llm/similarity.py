@@ -8,7 +8,8 @@ nothing is pruned. So the job grows a forest.
 1. Equal texts are merged, and the shingles of all distinct texts are counted.
 2. With shingles ordered from rare to common, two similar sets share one of their first few. Those that another set
    has too are a set's *anchors*. A set is put in the tree of one anchor, so that near copies meet in one tree.
-3. The dual traversal starts at the roots of trees that share an anchor, and descends one level per join.
+3. The dual traversal starts at the roots of trees that share an anchor, and descends one level per join. It also
+   stops where all sets below two nodes must link, so a crowd of close copies is counted without being compared.
 4. Surviving pairs of leaves are compared exactly. Each gives link counts and a spanning forest, never its pairs.
 5. Connected components name the groups.
 
@@ -19,7 +20,7 @@ bucket of counts or two leaves, however many copies a text has or however common
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _BLOCK_BYTES = 3_000_000
 _BITMAP_BITS = 4096
 _SETS_PER_LEAF = 256
 _MATRIX_COLUMNS = 8192
+# Shingles of this class or above are in more sets than one leaf holds.
+_CROWDED_CLASS = _SETS_PER_LEAF.bit_length()
 
 _COUNTS = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 _RARITIES = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "classes": pa.binary()})
@@ -49,6 +52,7 @@ _SETS = pa.schema(
         "bitmap": pa.list_(pa.int64()),
         "collisions": pa.int64(),
         "shingles": pa.binary(),
+        "core": pa.list_(pa.int64()),
     }
 )
 _LINKS = pa.schema({"set_id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
@@ -93,7 +97,11 @@ def _rate_shingles(parts: pa.Table) -> pa.Table:
 
 
 def _sign_sets(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Give every distinct text its set size and, if it has anchors, its tree, signature and shingles."""
+    """Give every distinct text its set size and, if it has anchors, its tree, signature and shingles.
+
+    Shingles that no other set has are left out, since they add to no overlap. A set with crowded anchors also gets a
+    ``core``: its shingles that are about as common as its last anchor, or more. Close copies differ little in those.
+    """
     for batch in batches:
         for texts, answers in zip(batch["texts"], batch["classes"]):
             vocabulary, owners, codes = _shingle_sets(texts.values, shingle_words)
@@ -111,15 +119,18 @@ def _sign_sets(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: i
                 own = slice(ends[index] - sizes[index], ends[index])
                 shingles = vocabulary[codes[own]].view(np.int64)
                 anchors = np.argsort(classes[own], kind="stable")[unique[index] : prefix[index]]
-                bits = np.bincount(shingles % _BITMAP_BITS, minlength=_BITMAP_BITS) > 0
+                shared, anchor_class = shingles[classes[own] > 0], classes[own][anchors[-1]]
+                bits = np.bincount(shared % _BITMAP_BITS, minlength=_BITMAP_BITS) > 0
                 sets[index] |= {
                     # Near copies differ in their rarest shingles, but agree on the first one of the commonest class.
-                    "tree": shingles[np.argmax(classes[own] == classes[own][anchors[-1]])],
+                    "tree": shingles[np.argmax(classes[own] == anchor_class)],
                     "anchors": shingles[anchors],
                     "bitmap": np.packbits(bits).view(np.int64),
-                    "collisions": sizes[index] - bits.sum(),
-                    "shingles": shingles.tobytes(),
+                    "collisions": len(shared) - bits.sum(),
+                    "shingles": shared.tobytes(),
                 }
+                if anchor_class >= _CROWDED_CLASS:
+                    sets[index]["core"] = shingles[classes[own] >= anchor_class - 1]
             yield pa.RecordBatch.from_pylist(sets, _SETS)
 
 
@@ -144,32 +155,50 @@ def _signed_sets(docs: DataFrame, n_blocks: int, shingle_words: int, percent: in
 
 
 def _parent_nodes(children: DataFrame) -> DataFrame:
-    """Combine signatures by ``tree`` and ``parent``: OR the bitmaps and widen the size range."""
+    """Combine signatures by ``tree`` and ``parent``: OR the bitmaps, widen the size range and unite the cores.
+
+    A union of twice the smallest core can prove no link, so it is not kept, which bounds the size of a node.
+    """
     no_bits = F.array_repeat(F.lit(0).cast("long"), _BITMAP_BITS // 64)
     bitmap = F.aggregate(F.collect_list("bitmap"), no_bits, lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseOR(y)))
-    return children.groupBy("tree", F.col("parent").alias("node")).agg(
+    parents = children.groupBy("tree", F.col("parent").alias("node")).agg(
         F.collect_list("node").alias("children"),
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
         F.min("min_size").alias("min_size"),
         F.max("max_size").alias("max_size"),
         F.max("collisions").alias("collisions"),
         bitmap.alias("bitmap"),
+        F.min("min_core").alias("min_core"),
+        F.array_distinct(F.flatten(F.collect_set("core"))).alias("core"),
+    )
+    is_tight = F.size("core") < 2 * F.col("min_core")
+    return parents.withColumns(
+        {"core": F.when(is_tight, F.col("core")), "min_core": F.when(is_tight, F.col("min_core")).otherwise(0)}
     )
 
 
-def surviving_leaf_pairs(entries: DataFrame, percent: int, fanout: int) -> DataFrame:
-    """Build the trees bottom-up, walk them top-down, and return ``(tree_a, node_a, tree_b, node_b)`` of leaves.
-
-    Two sets share at most as many shingles as bits, plus those that collided with another of their own set. A pair of
-    nodes is pruned if that is too little even for the smallest sets below them.
-    """
-    size = F.col("n_shingles")
-    signatures = {"node": F.col("set_id"), "parent": F.col("leaf"), "min_size": size, "max_size": size}
-    levels = [_parent_nodes(entries.withColumns(signatures)).checkpoint()]
+def grow_trees(entries: DataFrame, fanout: int) -> list[DataFrame]:
+    """The nodes of all trees, one table per level from the leaves to the roots."""
+    size, core_size = F.col("n_shingles"), F.coalesce(F.array_size("core"), F.lit(0))
+    as_nodes = entries.withColumns(
+        {"node": F.col("set_id"), "parent": F.col("leaf"), "min_size": size, "max_size": size, "min_core": core_size}
+    )
+    levels = [_parent_nodes(as_nodes).checkpoint()]
     last_node = levels[0].agg(F.max("node")).first()[0]
     while last_node:
         levels.append(_parent_nodes(levels[-1].withColumn("parent", F.floor(F.col("node") / fanout))).checkpoint())
         last_node //= fanout
+    return levels
 
+
+def traverse_trees(entries: DataFrame, levels: list[DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
+    """Walk pairs of nodes top-down. Returns the pairs of leaves left to compare, and the pairs that link throughout.
+
+    Two sets share at most as many shingles as bits, plus those that collided with another of their own set. A pair of
+    nodes is pruned if that is too little even for the smallest sets below them. Two sets share at least the sizes of
+    their cores less the union of all cores. A pair is accepted if that is enough even for the largest sets.
+    """
     anchors = entries.select("tree", F.explode("anchors").alias("anchor")).distinct()
     pairs = (
         anchors.withColumnRenamed("tree", "tree_a")
@@ -182,21 +211,48 @@ def surviving_leaf_pairs(entries: DataFrame, percent: int, fanout: int) -> DataF
     shared_bits = F.zip_with("bitmap_a", "bitmap_b", lambda a, b: F.bit_count(a.bitwiseAND(b)))
     by_bitmap = F.aggregate(shared_bits, F.least("collisions_a", "collisions_b"), lambda total, bits: total + bits)
     max_overlap = F.least(by_bitmap, "max_size_a", "max_size_b")
+    min_overlap = F.col("min_core_a") + F.col("min_core_b") - F.array_size(F.array_union("core_a", "core_b"))
     may_link = (100 + percent) * max_overlap >= percent * (F.col("min_size_a") + F.col("min_size_b"))
-    while True:
-        nodes = levels.pop()
-        pairs = (
+    must_link = (100 + percent) * min_overlap >= percent * (F.col("max_size_a") + F.col("max_size_b"))
+    summary = [f"{name}_{side}" for side in "ab" for name in ("tree", "node", "set_id", "copies")]
+
+    accepted = []
+    for level, nodes in reversed(list(enumerate(levels))):
+        judged = (
             pairs.join(nodes.toDF(*(f"{name}_a" for name in nodes.columns)), ["tree_a", "node_a"])
             .join(nodes.toDF(*(f"{name}_b" for name in nodes.columns)), ["tree_b", "node_b"])
             .where(may_link)
+            .select(*summary, "children_a", "children_b", must_link.eqNullSafe(True).alias("accepted"))
+            .checkpoint()
         )
-        if not levels:
-            return pairs.select("tree_a", "node_a", "tree_b", "node_b")
+        accepted.append(judged.where(F.col("accepted")).select(F.lit(level).alias("level"), *summary))
+        undecided = judged.where(~F.col("accepted"))
         pairs = (
-            pairs.select("tree_a", F.explode("children_a").alias("node_a"), "tree_b", "children_b")
+            undecided.select("tree_a", F.explode("children_a").alias("node_a"), "tree_b", "children_b")
             .select("tree_a", "node_a", "tree_b", F.explode("children_b").alias("node_b"))
             .where((F.col("tree_a") < F.col("tree_b")) | (F.col("node_a") <= F.col("node_b")))
         )
+    return undecided.select("tree_a", "node_a", "tree_b", "node_b"), reduce(DataFrame.unionByName, accepted)
+
+
+def _accepted_links(accepted: DataFrame, places: DataFrame, n_levels: int, fanout: int) -> DataFrame:
+    """Rows of ``_LINKS`` for pairs of nodes that link throughout: one per pair, and one per set below each node."""
+    itself = ((F.col("tree_a") == F.col("tree_b")) & (F.col("node_a") == F.col("node_b"))).alias("itself")
+    totals = (
+        accepted.select("level", "tree_a", "node_a", "set_id_a", "copies_b", itself)
+        .union(accepted.where(~itself).select("level", "tree_b", "node_b", "set_id_b", "copies_a", itself))
+        .toDF("level", "tree", "node", "root", "partners", "itself")
+        .groupBy("level", "tree", "node", "root")
+        .agg(F.sum("partners").alias("partners"), F.bool_or("itself").alias("itself"))
+    )
+    ancestors = F.array(*(F.floor(F.col("leaf") / fanout**level) for level in range(n_levels)))
+    own_copies = F.when(F.col("itself"), F.col("copies")).otherwise(0)
+    return (
+        places.select("tree", "set_id", "copies", F.posexplode(ancestors).alias("level", "node"))
+        .join(totals, ["level", "tree", "node"])
+        .select("set_id", "root", (F.col("partners") - own_copies).alias("links"))
+        .union(accepted.select(F.greatest("set_id_a", "set_id_b"), F.least("set_id_a", "set_id_b"), F.lit(0)))
+    )
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -226,7 +282,7 @@ def _compare_leaves(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
             members = sets_a.as_py() + (sets_b.as_py() or [])
             ids, copies = np.array([(member["set_id"], member["copies"]) for member in members]).T
             sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
-            sizes = np.array([len(shingles) for shingles in sets])
+            sizes = np.array([member["n_shingles"] for member in members])
             side = np.arange(len(sets)) >= len(sets_a) if sets_b.is_valid else np.arange(len(sets))
             linked = (100 + percent) * _overlaps(sets) >= percent * (sizes + sizes[:, None])
             linked &= side != side[:, None]
@@ -270,18 +326,20 @@ def jaccard_groups(
     room = F.greatest("n_shingles", F.lit(math.ceil(leaf_shingles / _SETS_PER_LEAF)))
     sizes = anchored.select("digest", "tree", "n_shingles")
     places = with_running_total(sizes, "filled", room, ["tree"], ["n_shingles", "digest"])
-    places = places.select("digest", F.floor((F.col("filled") - room) / leaf_shingles).alias("leaf"))
+    places = places.select("digest", "tree", F.floor((F.col("filled") - room) / leaf_shingles).alias("leaf"))
     places = places.join(texts, "digest").checkpoint()
-    entries = anchored.join(places, "digest")
+    entries = anchored.join(places.drop("tree"), "digest")
+    levels = grow_trees(entries, fanout)
+    leaf_pairs, accepted = traverse_trees(entries, levels, percent)
 
-    leaves = entries.groupBy("tree", "leaf").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
+    leaves = entries.groupBy("tree", "leaf").agg(F.collect_list(F.struct("set_id", "copies", "n_shingles", "shingles")))
     two_leaves = (F.col("tree_a") != F.col("tree_b")) | (F.col("node_a") != F.col("node_b"))
     links = (
-        surviving_leaf_pairs(entries, percent, fanout)
-        .join(leaves.toDF("tree_a", "node_a", "sets_a").hint("merge"), ["tree_a", "node_a"])
+        leaf_pairs.join(leaves.toDF("tree_a", "node_a", "sets_a").hint("merge"), ["tree_a", "node_a"])
         .join(leaves.toDF("tree_b", "node_b", "sets_b").hint("merge"), ["tree_b", "node_b"])
         .select("sets_a", F.when(two_leaves, F.col("sets_b")).alias("sets_b"))
         .mapInArrow(partial(_compare_leaves, percent=percent), from_arrow_schema(_LINKS))
+        .unionByName(_accepted_links(accepted, places, len(levels), fanout))
         .checkpoint()
     )
 

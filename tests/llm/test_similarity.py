@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from jobglean.llm.similarity import drop_near_duplicates, jaccard_groups, similar_documents, surviving_leaf_pairs
+from jobglean.llm import similarity
+from jobglean.llm.similarity import drop_near_duplicates, grow_trees, jaccard_groups, similar_documents, traverse_trees
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, keeps_extra_columns, prose
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -45,9 +47,31 @@ def test_traversal_prunes_by_bitmap_and_by_size(spark):
     entries = spark.createDataFrame(
         [(7, leaf, leaf, [7], *signature) for leaf, signature in enumerate(leaves)],
         "tree long, leaf long, set_id long, anchors array<long>, n_shingles long, bitmap array<long>, collisions long",
-    )
-    pairs = {(row.node_a, row.node_b) for row in surviving_leaf_pairs(entries, 80, 2).collect()}
-    assert pairs == {(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)}
+    ).withColumns({"copies": F.lit(1), "core": F.lit(None).cast("array<long>")})
+    leaf_pairs, accepted = traverse_trees(entries, grow_trees(entries, 2), 80)
+    assert {(row.node_a, row.node_b) for row in leaf_pairs.collect()} == {(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)}
+    assert accepted.isEmpty()
+
+
+def test_a_crowd_of_close_copies_is_counted_exactly_with_few_comparisons(spark, monkeypatch):
+    traversals = []
+
+    def recorded(*arguments):
+        traversals.append(traverse_trees(*arguments))
+        return traversals[-1]
+
+    monkeypatch.setattr(similarity, "traverse_trees", recorded)
+    base = prose(1, 110)
+    signed = [f"{base} visitor{number}" for number in range(400)]
+    # These are longer, so they fill leaves of their own, and the longest link with only some of the others.
+    extended = [f"{base} {prose(seed, seed)}" for seed in range(2, 40)]
+    rows = list(enumerate([*signed, *signed[:30], *extended, *(edited(base, seed, 1) for seed in range(30))]))
+    found = jaccard_groups(documents(spark, rows), leaf_shingles=1000, fanout=8)
+    assert_same_rows(found, brute_force.jaccard_groups(dict(rows), 5, 80))
+
+    ((leaf_pairs, accepted),) = traversals
+    assert {row.level for row in accepted.collect()} == {0, 1, 2}
+    assert leaf_pairs.count() < 250
 
 
 def test_one_document_of_each_group_stays(spark):
