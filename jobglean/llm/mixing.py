@@ -3,7 +3,8 @@
 A source's target fixes how often each of its documents is taken on average, say 1.3 times. Tossing a coin for each
 0.3 would miss the target by the noise of all those coins. Pivotal rounding (Deville and Tille, 1998) pairs the
 fractions instead, and moves words from one to the other at random until one is empty or a whole copy. No words are
-lost on the way, so a source misses its target only by the last fraction left over.
+lost on the way, so a source misses its target only by the last fraction left over. That tends to be the longest
+document's, so long documents are settled first and the others make up for what they took too much or too little.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,9 @@ from jobglean.sources.folders import use_shared_folder
 
 Weights = Sequence[float] | DataFrame
 
+# A document is long if one copy of it exceeds this share of its source's target.
+_LONG_SHARE = 0.01
+
 
 def _source_targets(sized: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
     """Share the words by weight. A target stops at ``max_copies`` times its source, and the others share the excess."""
@@ -97,7 +101,8 @@ def plan_mix(
     the sources in order of code points, null last. The mix holds ``share`` times the words of ``docs``, as far as
     ``max_copies`` of each document allow. Returns ``doc_id``, ``size`` in words, ``source_size``, the source's
     ``target``, the words ``taken``, ``copies``, ``source`` and the ``key`` that ``apply_mix`` joins on. A source misses
-    its target by at most half its longest document. The same rows and ``seed`` give the same plan in any partitioning.
+    its target by at most half a percent or, if it has too few short documents for that, by half its longest one. The
+    same rows and ``seed`` give the same plan in any partitioning.
 
     Null is a source like any other. A null or blank text has size 0 and is not taken, and a long one is never cut.
     Repeated rows are one document; rows without a doc_id are told apart by source and text. Other columns are
@@ -113,12 +118,28 @@ def plan_mix(
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sized.join(targets, F.col("source").eqNullSafe(F.col("targeted"))).withColumn("rate", rate)
-    mass = (F.col("rate") % 1 * F.col("size")).alias("mass")
-    fractions = rated.select("source", "n_docs", "key", "size", mass).where(F.col("mass") > 0)
-    rounded_up = _rounded_up(fractions, targets.agg(F.max("n_docs")).first()[0] or 0, fan_in, seed)
+    fraction, is_long = F.col("rate") % 1, F.col("size") > _LONG_SHARE * F.col("target")
+    most_docs = targets.agg(F.max("n_docs")).first()[0] or 0
+    extra = F.coalesce("extra", F.lit(0))
+
+    long_docs = rated.where(is_long & (fraction > 0)).withColumn("mass", fraction * F.col("size")).checkpoint()
+    long_winners = _rounded_up(long_docs, most_docs, fan_in, seed).withColumn("extra", F.lit(1))
+    debts = (
+        long_docs.join(long_winners, "key", "left")
+        .groupBy(F.col("source").alias("owing"))
+        .agg(F.sum("size").alias("long_size"), F.sum(extra * F.col("size")).alias("long_extra"))
+    )
+    owed = F.try_divide(fraction * F.col("long_size") - F.col("long_extra"), F.col("source_size") - F.col("long_size"))
+    short_docs = (
+        rated.where(~is_long)
+        .join(debts.hint("rebalance"), F.col("source").eqNullSafe(F.col("owing")), "left")
+        .withColumn("mass", F.least(fraction + F.coalesce(owed, F.lit(0.0)), F.lit(1.0)) * F.col("size"))
+        .where(F.col("mass") > 0)
+    )
+    short_winners = _rounded_up(short_docs, most_docs, fan_in, seed).withColumn("extra", F.lit(1))
 
-    copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
-    return rated.join(rounded_up.withColumn("extra", F.lit(1)), "key", "left").select(
+    copies = F.floor("rate") + extra
+    return rated.join(long_winners.unionByName(short_winners), "key", "left").select(
         "key.doc_id",
         "size",
         "source_size",
