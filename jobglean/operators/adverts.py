@@ -8,6 +8,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -153,7 +154,7 @@ _ADVERT_PARTS = pa.struct(
         "link": pa.string(),
     }
 )
-_MARKUP_BY_RULE = pa.map_(pa.int32(), pa.string())
+_PARTS_BY_EVERY_RULE = pa.struct([*_ADVERT_PARTS, pa.field("markup_by_rule", pa.map_(pa.int32(), pa.string()))])
 
 
 def _decode(entity: re.Match) -> str:
@@ -216,12 +217,15 @@ def _markup(element: re.Match, tags: list[re.Match]) -> str:
     return page[element.start() :]
 
 
-def _read_advert(page: str) -> dict:
+def _read_advert(page: str, every_rule: bool = False) -> dict:
     tags = list(_TAG.finditer(page))
-    candidates, parts = _candidates(tags), {}
-    if best := next(_first_matches(candidates, DESCRIPTION_SELECTORS), None):
-        number, tag, _ = best
-        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=_markup(tag, tags))
+    candidates = _candidates(tags)
+    matches = list(islice(_first_matches(candidates, DESCRIPTION_SELECTORS), None if every_rule else 1))
+    markups = {number: _markup(tag, tags) for number, tag, _ in matches}
+    parts = {"markup_by_rule": markups} if every_rule else {}
+    if matches:
+        number, tag, _ = matches[0]
+        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=markups[number])
     for number, _, attributes in _first_matches(candidates, APPLY_SELECTORS):
         if link := attributes.get("href") or attributes.get("data-href"):
             return parts | {"selector_no": number, "link": link}
@@ -239,15 +243,10 @@ def advert_parts(pages: pa.Array) -> pa.Array:
     return pa.array([_read_advert(page) if page else {} for page in pages.to_pylist()], _ADVERT_PARTS)
 
 
-@F.arrow_udf(from_arrow_type(_MARKUP_BY_RULE))
-def markup_by_rule(pages: pa.Array) -> pa.Array:
-    """A map from the number of each description selector that matches to the markup of its first element."""
-    found = []
-    for page in pages.to_pylist():
-        tags = list(_TAG.finditer(page or ""))
-        matches = _first_matches(_candidates(tags), DESCRIPTION_SELECTORS)
-        found.append({number: _markup(tag, tags) for number, tag, _ in matches})
-    return pa.array(found, _MARKUP_BY_RULE)
+@F.arrow_udf(from_arrow_type(_PARTS_BY_EVERY_RULE))
+def parts_by_every_rule(pages: pa.Array) -> pa.Array:
+    """As ``advert_parts``, with ``markup_by_rule``: the first element of each description selector that matches."""
+    return pa.array([_read_advert(page or "", every_rule=True) for page in pages.to_pylist()], _PARTS_BY_EVERY_RULE)
 
 
 def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,11 +286,11 @@ def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
 
     With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
     """
-    alternatives = {"markup_by_rule": markup_by_rule("page")} if every_rule else {}
+    alternatives = ["parts.markup_by_rule"] if every_rule else []
     return (
         classify_details(captures)
         .transform(_with_json_fields)
-        .withColumns({"parts": advert_parts("page"), **alternatives})
+        .withColumn("parts", parts_by_every_rule("page") if every_rule else advert_parts("page"))
         .withColumn("description", F.coalesce("parts.markup", "json_description"))
         .withColumn("link", F.coalesce("parts.link", "json_link"))
         .withColumn("application_url", resolve_link(F.col("site_url"), F.col("link")))

@@ -135,12 +135,11 @@ def fit_on_known_spellings(raw_postings: DataFrame) -> PipelineModel:
     return _fit_field_model(members)
 
 
-def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
-    """``(site_url, field, key_name)``: the key of ``payload`` that each site uses for each field, or null.
+def key_votes(postings: DataFrame, model: PipelineModel) -> DataFrame:
+    """For each site's keys of ``payload``: the ``field`` it stands for, its ``support`` and how often it is ``filled``.
 
     Every value votes with its probabilities. A known spelling that the site fills stands for its own field, as in
-    normalization, and any other key for the label with most of its votes. A field goes to the key with the most votes
-    for it among those that stand for it, so no key serves two fields.
+    normalization, and any other key for the label with most of its votes.
     """
     alike_values = (
         postings.where(F.col("site_url") != "")
@@ -151,24 +150,31 @@ def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
         .withColumn("tokens", _field_tokens(F.col("key_name"), F.col("outline")))
     )
     votes = F.array(*(F.sum(F.col("count") * F.col("probabilities")[label]) for label in range(len(LABELS))))
-    is_filled = F.bool_or(~F.col("outline.text").eqNullSafe(""))
-    by_spelling = F.when(F.col("is_filled"), F.array_position(F.lit(LABELS), field_of_key(F.col("key_name"))))
+    filled = F.sum(F.when(F.col("outline.text").eqNullSafe(""), 0).otherwise(F.col("count")))
+    by_spelling = F.when(F.col("filled") > 0, F.array_position(F.lit(LABELS), field_of_key(F.col("key_name"))))
     by_votes = F.array_position("votes", F.array_max("votes"))
-    best_keys = (
-        F.max_by("key_name", F.when(F.col("label") == label, F.struct("support", "key_name"))).alias(field)
-        for label, field in enumerate(FIELDS)
-    )
     return (
         model.transform(alike_values)
         .withColumn("probabilities", vector_to_array("probability"))
         .groupBy("site_url", "key_name")
-        .agg(votes.alias("votes"), is_filled.alias("is_filled"))
+        .agg(votes.alias("votes"), filled.alias("filled"))
         .withColumn("label", F.coalesce(by_spelling, by_votes).cast("int") - 1)
-        .withColumn("support", F.round(F.get("votes", "label"), 6))
-        .groupBy("site_url")
-        .agg(*best_keys)
-        .unpivot("site_url", FIELDS, "field", "key_name")
+        .withColumns({"field": F.get(F.lit(LABELS), "label"), "support": F.round(F.get("votes", "label"), 6)})
+        .select("site_url", "key_name", "field", "support", "filled")
+    )
+
+
+def site_mappings(postings: DataFrame, model: PipelineModel) -> DataFrame:
+    """``(site_url, field, key_name)``: the key of ``payload`` that each site uses for each field, or null.
+
+    A field goes to the best supported of the keys that stand for it, so no key serves two fields.
+    """
+    best_keys = (
+        F.max_by("key_name", F.when(F.col("field") == field, F.struct("support", "key_name"))).alias(field)
+        for field in FIELDS
     )
+    sites = key_votes(postings, model).groupBy("site_url").agg(*best_keys)
+    return sites.unpivot("site_url", FIELDS, "field", "key_name")
 
 
 def learn_site_mappings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

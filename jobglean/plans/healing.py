@@ -12,7 +12,6 @@ most descriptions are the same boilerplate         the selector whose texts diff
 =================================================  ==================================================
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
 from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites, probe_trials, site_entries
 from jobglean.operators.enrichment import LINK_KEYS, with_links
-from jobglean.operators.learning import FIELDS, fit_on_known_spellings, site_mappings
+from jobglean.operators.learning import FIELDS, fit_on_known_spellings, key_votes
 from jobglean.operators.listing import LIST, page_items, walk_lists
 from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
 from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
@@ -103,14 +102,25 @@ def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _choose_keys(postings: DataFrame, model: PipelineModel) -> DataFrame:
-    """``(site_url, field_keys)``: for the fields that most of a site's postings lack, the keys that hold them."""
-    filled = ((F.count_if(F.col(column) != "") / F.count("*")).alias(field) for field, column in DRAFT_FIELDS.items())
-    shares = postings.groupBy("site_url").agg(*filled).unpivot("site_url", FIELDS, "field", "share")
+def choose_keys(postings: DataFrame, votes: DataFrame) -> DataFrame:
+    """``(site_url, field_keys)``: for the fields that most of a site's postings lack, the keys that hold them.
+
+    ``votes`` is from ``key_votes``. A key that is too rarely filled to mend its field gives way to the next that can.
+    """
+    filled = (F.count_if(F.col(column) != "").alias(field) for field, column in DRAFT_FIELDS.items())
+    lacking = (
+        postings.groupBy("site_url")
+        .agg((HEALTHY_SHARE * F.count("*")).alias("needed"), *filled)
+        .unpivot(["site_url", "needed"], FIELDS, "field", "present")
+        .where(F.col("present") < F.col("needed"))
+    )
+    is_unknown = ~F.col("key_name").isin(*POSTING_KEYS, *LINK_KEYS)
+    mends = is_unknown & (F.col("present") + F.col("filled") >= F.col("needed"))
     return (
-        site_mappings(postings, model)
-        .where(~F.col("key_name").isin(*POSTING_KEYS, *LINK_KEYS))
-        .join(shares.where(F.col("share") < HEALTHY_SHARE), ["site_url", "field"])
+        votes.join(lacking, ["site_url", "field"])
+        .groupBy("site_url", "field")
+        .agg(F.max_by("key_name", F.struct(mends, "support", "key_name")).alias("key_name"))
+        .where(is_unknown)
         .groupBy("site_url")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "key_name")))).alias("field_keys"))
     )
@@ -189,7 +199,7 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
     postings = postings_by_route.join(site_routes, LIST, "left_semi").checkpoint()
 
     # Second remedy: recognize renamed fields by their values.
-    site_keys = _choose_keys(postings, fit_on_known_spellings(earlier_postings)).checkpoint()
+    site_keys = choose_keys(postings, key_votes(postings, fit_on_known_spellings(earlier_postings))).checkpoint()
     # Without this checkpoint the count would reuse the join's partitioning, which keeps a large site in one task.
     remapped = with_repaired_fields(postings, site_keys).select("dedup_key", "site_url", *_POSTING).checkpoint()
     still_missing = (

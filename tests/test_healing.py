@@ -3,8 +3,9 @@
 import json
 
 from jobglean.operators.discovery import load_site_list
+from jobglean.operators.normalization import DRAFT_FIELDS
 from jobglean.plans.harvest import run_harvest
-from jobglean.plans.healing import heal_changed_sites
+from jobglean.plans.healing import choose_keys, heal_changed_sites
 from tests.odd_tables import START, write_tables
 from tests.support import rows_of
 
@@ -72,6 +73,16 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[:-1] for title in TITLES)
 
 
+def test_a_key_that_cannot_mend_its_field_gives_way_to_the_next(spark):
+    untitled = dict.fromkeys(DRAFT_FIELDS.values(), "given") | {"site_url": "a", "title": ""}
+    votes = spark.createDataFrame(
+        [("a", "slogan", "title", 4.0, 4), ("a", "headline", "title", 3.5, 9), ("a", "team", "title", 3.0, 10)],
+        "site_url string, key_name string, field string, support double, filled long",
+    )
+    (chosen,) = choose_keys(spark.createDataFrame([untitled] * 10), votes).collect()
+    assert chosen.field_keys == {"title": "headline"}
+
+
 def test_healing_copes_with_odd_rows(spark, odd_dir):
     repairs = rows_of(heal_changed_sites(spark, odd_dir))
     assert 0 < len(repairs) == len({row["site_url"] for row in repairs})
