@@ -1,7 +1,8 @@
 """Find benchmark items in training documents, also where they were edited or paraphrased.
 
 As in sequence search, cheap seeds find places and alignment judges them. The items' rare word n-grams are joined to
-every n-gram of the corpus, and the passage around each hit is aligned with its item by Smith-Waterman.
+every n-gram of the corpus, and the passage around each hit is aligned with its item by Smith-Waterman. N-grams are also
+taken with a gap before their last word (spaced seeds; Ma et al., 2002), for copies in which edits break every run.
 
 A seed is rare if its words, by their counts in the whole corpus, are unlikely to meet by chance. Counting the n-grams
 themselves would hide exactly those items that leaked most often.
@@ -25,6 +26,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Long items are aligned in overlapping pieces, which bounds the size of an alignment.
 _PIECE_WORDS, _PIECE_STRIDE = 128, 80
+_OTHER_WORD_BREAK = r"[^\PZ ]|[\x{85}\x{200B}\p{Han}]"
 _ALIGNMENT = pa.struct({"points": pa.int32(), "first": pa.int32(), "last": pa.int32()})
 
 
@@ -33,10 +35,12 @@ def _letters_and_digits(spellings: pa.Array) -> pa.Array:
 
 
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Any Unicode space parts two words, and each Han character is a word, since that script has no spaces."""
     for batch in batches:
         for rows in text_slices(batch["text"]):
             part = batch[rows]
-            words, owners = hash_words(part["text"], _letters_and_digits)
+            spaced = pc.replace_substring_regex(part["text"], _OTHER_WORD_BREAK, r" \0 ")
+            words, owners = hash_words(spaced, _letters_and_digits)
             offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
             by_text = pa.ListArray.from_arrays(offsets, words.view(np.int64))
             yield pa.record_batch({"key": part["key"], "words": by_text})
@@ -88,18 +92,24 @@ def _aligned_passages(corpus: DataFrame, pieces: DataFrame, seed_words: int, max
     total_words = word_counts.agg(F.sum("count")).first()[0] or 1
 
     position, length = F.col("position"), F.col("length")
-    ngram = F.xxhash64(*(F.get("words", position + step) for step in range(seed_words))).alias("seed")
-    in_piece = Window.partitionBy("piece")
+    gap = F.explode(F.lit([0, 1])).alias("gap")
+    last = position + seed_words - 1 + F.col("gap")
+    leading_words = (F.get("words", position + step) for step in range(seed_words - 1))
+    ngram = F.xxhash64("gap", *leading_words, F.get("words", last)).alias("seed")
+
+    in_piece = Window.partitionBy("piece", "gap")
     log_share = F.log(F.coalesce("count", F.lit(1)) / total_words)
-    log_chance = F.sum(log_share).over(in_piece.orderBy("position").rowsBetween(0, seed_words - 1))
+    ahead = [F.lead(log_share, step).over(in_piece.orderBy("position")) for step in range(seed_words + 1)]
+    log_chance = sum(ahead[:-2], F.when(F.col("gap") == 0, ahead[-2]).otherwise(ahead[-1]))
     log_rare = F.lit(math.log(max(max_seed_chance, 1 / total_words)))
     # An item of nothing but common words still keeps the rarer half of its n-grams.
     log_limit = F.greatest(F.median("log_chance").over(in_piece), log_rare)
     seeds = (
-        piece_words.select("piece", "length", "position", "word", ngram)
+        piece_words.select("*", gap)
+        .select("piece", "length", "position", "gap", "word", ngram)
         .join(F.broadcast(word_counts), "word", "left")
         .withColumn("log_chance", log_chance)
-        .where(position + seed_words <= length)
+        .where(last < length)
         .withColumn("is_rare", F.col("log_chance") <= log_limit)
         .where(F.col("is_rare"))
         .select("seed", "piece", "length")
@@ -109,7 +119,8 @@ def _aligned_passages(corpus: DataFrame, pieces: DataFrame, seed_words: int, max
     # Passages lie on a grid, so that neighbouring hits ask for the same one, and reach a piece's length past each hit.
     start = F.greatest(position - position % length - length, F.lit(0))
     passages = (
-        corpus.select("key", "words", F.posexplode("words").alias("position", "word"))
+        corpus.select("key", "words", gap)
+        .select("key", "words", "gap", F.posexplode("words").alias("position", "word"))
         .select("key", "words", "position", ngram)
         .join(F.broadcast(seeds), "seed")
         .select("key", "piece", start.alias("start"), F.slice("words", start + 1, 3 * length).alias("passage"))

@@ -56,6 +56,23 @@ def test_edited_copies_are_found_and_clean_rows_left_alone(spark):
     assert 0.4 <= found[3]["similarity"] < 1
 
 
+def test_copies_without_an_unbroken_run_or_without_plain_spaces_are_found(spark):
+    words, others = prose(1, 42).split(), prose(2, 42).split()
+    # Ideographs in code point order, made up for the test.
+    unspaced, unrelated = ("".join(map(chr, range(first, first + 30))) for first in (0x4E00, 0x5000))
+    texts = {
+        1: " ".join(others[n] if n % 3 == 2 else word for n, word in enumerate(words)),
+        2: "\N{NO-BREAK SPACE}".join(words),
+        3: "\N{ZERO WIDTH SPACE}".join(words),
+        4: f"{unrelated}{unspaced[:15]}\N{IDEOGRAPHIC COMMA}{unspaced[16:]}{unrelated}",
+        5: unrelated + unspaced[:5],
+        6: " ".join(word if n % 3 == 2 else others[n] for n, word in enumerate(words)),
+    }
+    items = spark.createDataFrame([(1, " ".join(words)), (2, unspaced)], ITEMS)
+    found = by_id(flag_contamination(documents(spark, texts.items()), items))
+    assert {doc_id: row["item_id"] for doc_id, row in found.items()} == {1: 1, 2: 1, 3: 1, 4: 2, 5: None, 6: None}
+
+
 def test_empty_tables(spark):
     no_items, items = spark.createDataFrame([], ITEMS), spark.createDataFrame([(1, prose(1, 20))], ITEMS)
     assert not flag_contamination(documents(spark, [(1, prose(1, 20))]), no_items).first().contaminated
