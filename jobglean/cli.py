@@ -103,6 +103,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {
         "--output": ("output_dir", args.output),
         "--history": ("history_dir", args.history),
+        "--crawl": ("crawl", args.crawl),
         "--horizon": ("horizon", args.horizon),
         "--every": ("trigger", args.every and {"processingTime": args.every}),
     }
@@ -156,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help="folder in which a job keeps its output or state from call to call")
     run.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
-    run.add_argument("--history", help="let a report read this CSV history of harvests instead of stats_log")
+    run.add_argument("--history", help="let a job read this CSV history of harvests instead of stats_log")
+    run.add_argument("--crawl", help="let healing read this table of responses instead of captures")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument("--horizon", help="let a stream forget state after this much fetch time, such as '12 hours'")
     return parser

@@ -39,7 +39,7 @@ def valid_entries(stats_log: DataFrame) -> DataFrame:
     )
 
 
-def _logged_entries(spark: SparkSession, data_dir: str, history_dir: str | None) -> DataFrame:
+def logged_entries(spark: SparkSession, data_dir: str, history_dir: str | None) -> DataFrame:
     """The valid entries of the CSV history that harvests append to in ``history_dir``, or else of ``stats_log``."""
     if history_dir:
         return valid_entries(read_stats_history(spark, history_dir, numbered=True))
@@ -60,7 +60,7 @@ VALID_ENTRIES_SQL = r"""
 
 def site_health(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Each site's success rate, latest outcome, last success and last error."""
-    entries = _logged_entries(spark, data_dir, history_dir)
+    entries = logged_entries(spark, data_dir, history_dir)
     success, recency = F.col("success"), F.struct(*ENTRY_ORDER)
     return entries.groupBy("site_url").agg(
         F.count("*").alias("runs"),
@@ -89,7 +89,7 @@ def failure_streaks(spark: SparkSession, data_dir: str, history_dir: str | None
 
     The failures of a streak and that success are the entries with the same number of successes before them.
     """
-    entries = _logged_entries(spark, data_dir, history_dir)
+    entries = logged_entries(spark, data_dir, history_dir)
     success, run_at = F.col("success"), F.col("run_at")
     outcomes = entries.select("site_url", *ENTRY_ORDER, "success")
     return (
@@ -128,7 +128,7 @@ def yield_drop_alerts(
     spark: SparkSession, data_dir: str, baseline_runs: int = 3, threshold: float = 0.5, history_dir: str | None = None
 ) -> DataFrame:
     """Successful runs with fewer jobs than ``threshold`` times the mean of the site's successes just before them."""
-    entries = _logged_entries(spark, data_dir, history_dir)
+    entries = logged_entries(spark, data_dir, history_dir)
     successes = entries.where(F.col("success")).select("site_url", *ENTRY_ORDER, "total")
     itself = F.col("ahead") == 0
     # Each entry is sent to its own position and to those whose baseline it belongs to.
@@ -159,7 +159,7 @@ YIELD_DROPS_SQL = f"""
 
 def daily_run_report(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Dashboard figures per UTC day: sites run, successes, kinds of failure and jobs harvested."""
-    entries = _logged_entries(spark, data_dir, history_dir)
+    entries = logged_entries(spark, data_dir, history_dir)
     run_date = F.date_from_unix_date(F.floor(F.unix_seconds("run_at") / SECONDS_PER_DAY).cast("int"))
     success, no_endpoint = F.col("success"), F.col("error_message").eqNullSafe(NO_ENDPOINT)
     return entries.groupBy(run_date.alias("run_date")).agg(
@@ -188,7 +188,7 @@ DAILY_REPORT_SQL = f"""
 def postings_since_last_run(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """The postings fetched after their site's last successful run, for incremental updates; all if it has none."""
     postings = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    entries = _logged_entries(spark, data_dir, history_dir)
+    entries = logged_entries(spark, data_dir, history_dir)
     last_runs = entries.where(F.col("success")).groupBy("site_url").agg(F.max("run_at").alias("last_success"))
     # Rebalancing the lookup lets adaptive execution split the postings of a very large site.
     return (

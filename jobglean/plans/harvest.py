@@ -16,7 +16,14 @@ from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
 from jobglean.operators.adverts import advert_contents
 from jobglean.operators.deduplication import read_seen_keys, reset_seen_set
-from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, awaited_probes, listed_sites, probe_trials
+from jobglean.operators.discovery import (
+    DEFAULT_VENDOR,
+    OFFSET_BASED,
+    accepted_probes,
+    awaited_probes,
+    listed_sites,
+    probe_trials,
+)
 from jobglean.operators.enrichment import LINK_KEYS, awaited_details, matched_contents, with_links
 from jobglean.operators.listing import ENDPOINT, LIST, next_list_requests, page_items, walk_lists
 from jobglean.operators.monitoring import plan_retries, site_health
@@ -46,17 +53,12 @@ def _working_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
     return trials.where(F.col("chosen")).select(*LIST, "schema_keys").join(listed, "site_url").checkpoint()
 
 
-def _with_repaired_routes(trials: DataFrame, repairs: DataFrame) -> DataFrame:
+def _with_repaired_routes(trials: DataFrame, captures: DataFrame, repairs: DataFrame) -> DataFrame:
     """Let a site's repaired endpoint and paging style be the chosen ones, as long as that probe is still accepted."""
-    routes = repairs.select("site_url", "method", "endpoint", "pagination_type").toDF(*ENDPOINT, "repaired_type")
-    is_repaired = F.col("accepted") & F.col("repaired_type").isNotNull()
-    site_is_repaired = F.bool_or(is_repaired).over(Window.partitionBy("site_url"))
-    return trials.join(routes, ENDPOINT, "left").withColumns(
-        {
-            "chosen": F.when(site_is_repaired, is_repaired).otherwise(F.col("chosen")),
-            "pagination_type": F.coalesce("repaired_type", "pagination_type"),
-        }
-    )
+    routes = repairs.select("site_url", "method", "endpoint", "pagination_type").toDF(*LIST)
+    repaired = accepted_probes(captures).select(*ENDPOINT, "schema_keys").join(routes, ENDPOINT)
+    unchanged = trials.select(*LIST, "schema_keys", "chosen").join(repaired, "site_url", "left_anti")
+    return unchanged.unionByName(repaired.withColumn("chosen", F.lit(True)))
 
 
 def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
@@ -206,7 +208,9 @@ def run_harvest(
     if sites.isEmpty():
         raise EmptySiteListError("The site list is empty.")
     trials = probe_trials(sites, captures, inspect_scripts, vendor)
-    endpoints = _working_endpoints(sites, trials if repairs is None else _with_repaired_routes(trials, repairs))
+    if repairs is not None:
+        trials = _with_repaired_routes(trials, captures, repairs)
+    endpoints = _working_endpoints(sites, trials)
     spark, seen_keys = sites.sparkSession, None
     if seen_dir:
         generation = max(finished_versions(spark, seen_dir, "known"), default=None) or reset_seen_set(spark, seen_dir)

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
-from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites, probe_trials, site_entries
+from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, accepted_probes, listed_sites, site_entries
 from jobglean.operators.enrichment import LINK_KEYS, with_links
 from jobglean.operators.learning import FIELDS, fit_on_known_spellings, key_votes
 from jobglean.operators.listing import LIST, page_items, walk_lists
-from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
+from jobglean.operators.monitoring import ENTRY_ORDER, logged_entries
 from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
 from jobglean.plans.harvest import jobs_of_each_site, with_details, with_repaired_fields
-from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
+from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES
 from jobglean.sources.folders import new_folder, next_version, use_shared_folder
 
 # A yield, a field or a selector is broken if it gives less than this share of what it should.
@@ -91,7 +91,7 @@ def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
     as_suggested = F.col("pagination_type") == F.col("suggested_type")
     habitual = (F.col("url") == F.col("old_endpoint")) & as_suggested
     still_works = habitual & (F.col("jobs") >= HEALTHY_SHARE * F.col("usual_jobs"))
-    best_first = F.struct(~still_works, -F.col("postings"), ~habitual, ~as_suggested, "try_order", "pagination_type")
+    best_first = F.struct(~still_works, -F.col("postings"), ~habitual, ~as_suggested, "seq", *LIST)
     route = F.struct("method", "url", "pagination_type", (~habitual).alias("rerouted"))
     return (
         routes.join(yields, LIST, "left")
@@ -150,19 +150,28 @@ def _choose_selectors(enriched: DataFrame) -> DataFrame:
     )
 
 
-def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def heal_changed_sites(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crawl: str = "captures",
+    history_dir: str | None = None,
+) -> DataFrame:
     """The sites that changed, the new endpoint, keys or selector chosen for each, and whether that helped.
 
-    These ``repairs``, which ``run_harvest`` accepts, are stored together with the ``jobs`` of the changed sites as
+    The table named ``crawl`` is held against the statistics of earlier runs: the CSV history that harvests append to
+    in ``history_dir``, or else ``stats_log``.
+
+    The ``repairs``, which ``run_harvest`` accepts, are stored together with the ``jobs`` of the changed sites as
     harvested after repair. Each symptom is measured again: ``yield_recovered``, ``keys_recovered`` and
     ``layout_recovered`` are null where a site did not show it. A site is ``recovered`` if none of its symptoms
     remains; any other needs a new crawl or a person.
     """
     use_shared_folder(spark)
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/{crawl}.parquet")
     earlier_postings = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
+    entries = logged_entries(spark, data_dir, history_dir)
 
     # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
     recency_if_named = F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))
@@ -178,10 +187,9 @@ def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | Non
         .checkpoint()
     )
 
-    # First remedy: walk every accepted endpoint in every paging style, and choose among these routes.
+    # First remedy: walk every accepted endpoint, also one at an unusual path, in every paging style, and choose.
     routes = (
-        probe_trials(history, captures)
-        .where(F.col("accepted"))
+        accepted_probes(captures)
         .join(history, "site_url")
         .withColumnRenamed("pagination_type", "suggested_type")
         .withColumn("pagination_type", F.explode(F.lit([*PAGINATION_WORDS, UNPAGED])))

@@ -4,13 +4,13 @@ import json
 
 from jobglean.operators.discovery import load_site_list
 from jobglean.operators.normalization import DRAFT_FIELDS
-from jobglean.plans.harvest import run_harvest
+from jobglean.plans.harvest import harvest_jobs_list_only, run_harvest
 from jobglean.plans.healing import choose_keys, heal_changed_sites
 from tests.odd_tables import START, write_tables
-from tests.support import rows_of
+from tests.support import rows_of, table_rows
 
 TITLES = ["Senior Cook", "Junior Cook", "Senior Pilot", "Junior Pilot", "Lead Baker", "Lead Pilot"]
-SITES = ("steady", "moved", "repaged", "renamed", "restyled", "gone")
+SITES = ("steady", "moved", "hidden", "repaged", "renamed", "restyled", "gone")
 
 
 def posting(number, title_key="title"):
@@ -26,7 +26,7 @@ def crawl():
         return dict(kind=kind, method="GET", seq=1, status=200, fetched_at=START) | address | content
 
     for site in SITES[:-1]:
-        path = "/api/v1/jobs" if site == "moved" else "/api/jobs"
+        path = {"moved": "/api/v1/jobs", "hidden": "/talent/openings"}.get(site, "/api/jobs")
         jobs = [posting(number, "headline" if site == "renamed" else "title") for number in range(6)]
         paging = dict(offset="0", limit="50") if site == "repaged" else dict(page="1", pageSize="50")
         yield capture(site, "probe", path, {"jobs": [], "homepage": "/"})
@@ -42,19 +42,20 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
     logged = dict(logged_at="2024-03-01T00:00:00", status="success", total_jobs_scraped="6")
     tables = dict(
         site_lines=[dict(line_no=number, line=url) for number, url in enumerate(urls)],
-        captures=[row | dict(capture_id=number) for number, row in enumerate(crawl())],
+        recaptures=[row | dict(capture_id=number) for number, row in enumerate(crawl())],
         raw_postings=[dict(posting_id=number, payload=json.dumps(posting(number % 5) | rest)) for number in range(30)],
         stats_log=[
             logged | dict(entry_no=n, site_url=url, endpoint_used=f"{url}/api/jobs") for n, url in enumerate(urls)
         ],
     )
     write_tables(tmp_path, tables)
-    repairs = heal_changed_sites(spark, str(tmp_path), f"{tmp_path}/healed")
+    repairs = heal_changed_sites(spark, str(tmp_path), f"{tmp_path}/healed", crawl="recaptures")
     healed_jobs = spark.read.parquet(f"{tmp_path}/healed/*/jobs")
 
     outcome = ("rerouted", "pagination_type", "title_key", "description_rule", "jobs_before", "jobs_after", "recovered")
     assert {row["site_url"]: tuple(row[name] for name in outcome) for row in rows_of(repairs)} == {
         "https://moved.example": (True, "page_based", None, None, 0, 6, True),
+        "https://hidden.example": (True, "page_based", None, None, 0, 6, True),
         "https://repaged.example": (True, "offset_based", None, None, 0, 6, True),
         "https://renamed.example": (False, "page_based", "headline", None, 1, 6, True),
         "https://restyled.example": (False, "page_based", None, 5, 6, 6, True),
@@ -67,12 +68,28 @@ def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
     jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healed_jobs)]
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[1:-1] for title in TITLES)
 
-    sites, captures = load_site_list(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/captures.parquet")
+    sites, captures = load_site_list(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/recaptures.parquet")
     later = run_harvest(sites, captures, f"{tmp_path}/later", repairs=repairs)
     jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(later)]
     assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[:-1] for title in TITLES)
 
 
+def test_repairs_win_back_jobs_that_the_next_sample_crawl_would_lose(spark, sample_dir, tmp_path):
+    # Jobs are told by their ids, since a repair that fills in a missing location changes the dedup_key.
+    def ids(jobs):
+        return {(row["source_site"], row["job_id"]) for row in rows_of(jobs) if row["job_id"]}
+
+    known = ids(harvest_jobs_list_only(spark, sample_dir, f"{tmp_path}/first"))
+    pages = [row for row in table_rows(sample_dir, "recaptures") if row["kind"] == "list" and row["body"]]
+    still_open = {(site, job) for site, job in known for row in pages if row["site_url"] == site and job in row["body"]}
+    repairs = heal_changed_sites(spark, sample_dir, crawl="recaptures", history_dir=f"{tmp_path}/first/site_stats")
+
+    sites, recaptures = load_site_list(spark, sample_dir), spark.read.parquet(f"{sample_dir}/recaptures.parquet")
+    plain = ids(run_harvest(sites, recaptures, f"{tmp_path}/plain", enrich=False))
+    healed = ids(run_harvest(sites, recaptures, f"{tmp_path}/healed", enrich=False, repairs=repairs))
+    assert len(still_open - healed) < len(still_open - plain) / 2
+
+
 def test_a_key_that_cannot_mend_its_field_gives_way_to_the_next(spark):
     untitled = dict.fromkeys(DRAFT_FIELDS.values(), "given") | {"site_url": "a", "title": ""}
     votes = spark.createDataFrame(
