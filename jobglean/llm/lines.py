@@ -200,7 +200,13 @@ def _line_templates(variants: DataFrame, depth: int, similarity: float, min_docu
 
 
 def drop_template_lines(
-    docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.5, keep_first: bool = True
+    docs: DataFrame,
+    min_documents: int = 5,
+    depth: int = 2,
+    similarity: float = 0.5,
+    keep_first: bool = True,
+    passage_tokens: int = 50,
+    min_passage_documents: int = 2,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs in at least ``min_documents`` documents.
 
@@ -210,6 +216,8 @@ def drop_template_lines(
     line is its own template. With ``keep_first`` the first line of a template, by doc_id and line number, stays, so
     that nothing vanishes from the corpus altogether. Adds, or replaces, ``n_dropped_lines``.
 
+    A line of more than ``passage_tokens`` tokens does not recur by chance, so ``min_passage_documents`` are enough.
+
     Blank lines and null texts stay as they are, long texts count whole, and a document that loses every line has an
     empty text. Repeated rows count as one document, and each is returned. Rows without a doc_id are told apart by
     their text and come first. Other columns pass through, and an empty table gives no rows.
@@ -219,20 +227,22 @@ def drop_template_lines(
     masked = F.col("masked")
     n_blanks = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
     leaf = F.when(masked != "", F.xxhash64(n_blanks, F.substring_index(masked, " ", depth)))
+    is_passage = (n_blanks >= passage_tokens).alias("is_passage")
+    enough = F.when(F.col("is_passage"), min(min_passage_documents, min_documents)).otherwise(min_documents)
     lines = (
         docs.select("doc_id", fingerprint, "text")
         .select("doc_id", "fingerprint", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .withColumn("masked", _masked(F.col("raw")))
-        .select("doc_id", "fingerprint", "number", leaf.alias("leaf"), F.xxhash64(masked).alias("line"))
+        .select("doc_id", "fingerprint", "number", leaf.alias("leaf"), F.xxhash64(masked).alias("line"), is_passage)
         .checkpoint()
     )
 
     # Only a leaf with enough lines can hold a recurring template, and only one with differing lines has fields.
     busy_leaves = (
-        lines.groupBy("leaf")
-        .agg(F.count("*").alias("n_lines"), (F.min("line") != F.max("line")).alias("varies"))
-        .where(F.col("n_lines") >= min_documents)
-        .select("leaf", "varies")
+        lines.groupBy("leaf", "is_passage")
+        .agg(F.count("*").alias("n_lines"), (F.min("line") != F.max("line")).alias("differs"))
+        .where(F.col("n_lines") >= enough)
+        .select("leaf", (F.col("differs") & (F.col("n_lines") >= min_documents)).alias("varies"))
     )
     suspects = lines.join(busy_leaves.hint("rebalance"), "leaf").checkpoint()
 
@@ -264,14 +274,15 @@ def drop_template_lines(
     key = F.struct("doc_id", "fingerprint").alias("key")
     templated = (
         suspects.join(_line_templates(variants, depth, similarity, min_documents), "line", "left")
-        .select(key, "number", F.coalesce("template", "line").alias("template"))
+        .select(key, "number", "is_passage", F.coalesce("template", "line").alias("template"))
         .checkpoint()
     )
     place = F.struct("key", "number")
     recurring = (
-        templated.groupBy("template")
+        templated.groupBy("template", "is_passage")
         .agg(F.count_distinct("key").alias("documents"), F.min(place).alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= enough)
+        .select("template", "first")
     )
     dropped = templated.join(recurring.hint("rebalance"), "template")
     if keep_first:

@@ -72,6 +72,16 @@ def test_templates_with_variable_fields_are_dropped_after_their_first_line(spark
     assert len(cleaned) == len(rows) and keeps_extra_columns(cleaned)
 
 
+def test_a_long_passage_goes_from_its_second_document_on(spark):
+    passage, at_the_limit, own = prose(1, 51), prose(2, 50), prose(3, 60)
+    rows = [(1, f"{passage}\n{at_the_limit}"), (2, f"{at_the_limit}\n{passage}\nend"), *[(3, f"{own}\n{own}")] * 2]
+    docs = documents(spark, rows)
+
+    cleaned = rows_of(lines.drop_template_lines(docs))
+    assert {row["doc_id"]: row["text"] for row in cleaned} == dict(rows) | {2: f"{at_the_limit}\nend"}
+    assert not any(row["n_dropped_lines"] for row in rows_of(lines.drop_template_lines(docs, min_passage_documents=3)))
+
+
 def test_no_line_of_the_sample_still_recurs(spark, sample_dir):
     cleaned = rows_of(lines.documents_without_template_lines(spark, sample_dir))
     before = {row["doc_id"]: row["text"].split("\n") for row in table_rows(sample_dir, "documents")}
