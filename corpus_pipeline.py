@@ -29,7 +29,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs across documents, and then the documents that have no word left."""
-    cleaned = drop_template_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    # Long passages get no lower bar here: a copy that lost only those would no longer match in the next stage.
+    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    cleaned = drop_template_lines(texts, min_documents=5, min_passage_documents=5)
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.where(F.col("text").rlike(r"\S")).select(updated.alias("row")).select("row.*")
 
