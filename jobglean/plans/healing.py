@@ -21,11 +21,12 @@ from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, accepted_pro
 from jobglean.operators.enrichment import LINK_KEYS, with_links
 from jobglean.operators.learning import FIELDS, fit_on_known_spellings, key_votes
 from jobglean.operators.listing import LIST, page_items, walk_lists
-from jobglean.operators.monitoring import ENTRY_ORDER, logged_entries
+from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
 from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
 from jobglean.plans.harvest import jobs_of_each_site, with_details, with_repaired_fields
-from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES
+from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
 from jobglean.sources.folders import new_folder, next_version, use_shared_folder
+from jobglean.sources.storage import read_stats_history
 
 # A yield, a field or a selector is broken if it gives less than this share of what it should.
 HEALTHY_SHARE = 0.5
@@ -171,7 +172,10 @@ def heal_changed_sites(
     lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/{crawl}.parquet")
     earlier_postings = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    entries = logged_entries(spark, data_dir, history_dir)
+    if history_dir:
+        entries = valid_entries(read_stats_history(spark, history_dir, numbered=True))
+    else:
+        entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
 
     # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
     recency_if_named = F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))
