@@ -78,13 +78,12 @@ def remove_host_boilerplate(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 3,
-    max_share: float = 0.005,
     max_loss: float = 0.5,
 ) -> DataFrame:
     """Remove from ``text`` the lines that too many documents of the same ``host`` hold.
 
     Lines are compared without case, digits and white space. One goes if more than ``max_documents`` distinct documents
-    of the host hold it, and more than ``max_share`` of them. Adds, or replaces, ``n_removed_lines``, ``removed_share``
+    of the host hold it, however large the host is. Adds, or replaces, ``n_removed_lines``, ``removed_share``
     (of the compared characters) and ``depleted``, which tells that this share is above ``max_loss``.
 
     Null is a host like any other. Null texts and lines with nothing to compare stay as they are; long texts count
@@ -107,20 +106,17 @@ def remove_host_boilerplate(
         .checkpoint()
     )
 
-    host_sizes = hashed.groupBy("host").agg(F.count("*").alias("host_documents"))
     boilerplate = (
         hashed.select("host", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > max_documents)
-        .join(host_sizes.hint("rebalance"), "host")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
         .select("host", "line")
     )
     losses = (
         hashed.select("key", "host", "lengths", "total_length", F.posexplode("hashes").alias("number", "line"))
         .select("key", "host", "line", "number", "total_length", F.get("lengths", "number").alias("length"))
-        .join(boilerplate, ["host", "line"])
+        .join(boilerplate.hint("rebalance"), ["host", "line"])
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"), (F.sum("length") / F.max("total_length")).alias("share"))
     )

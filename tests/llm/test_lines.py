@@ -44,6 +44,17 @@ def test_boilerplate_is_counted_per_host(spark):
     assert len(cleaned) == len(rows) and keeps_extra_columns(cleaned)
 
 
+def test_boilerplate_limit_does_not_grow_with_the_host(spark):
+    own = {n: prose(n, 8) for n in range(8_000)}
+    notice, footer, at_the_limit = prose("notice", 40), prose("footer", 2), prose("limit", 5)
+    shared = dict(enumerate([notice] * 36 + [footer] * 4 + [at_the_limit] * 3))
+    texts = own | {n: f"{own[n]}\n{line}" for n, line in shared.items()}
+
+    cleaned = by_id(lines.remove_host_boilerplate(documents(spark, [(n, text, "a") for n, text in texts.items()])))
+    assert {n for n, row in cleaned.items() if row["depleted"]} == set(range(36))
+    assert {n: row["text"] for n, row in cleaned.items()} == texts | {n: own[n] for n in range(40)}
+
+
 def test_templates_with_variable_fields_are_dropped_after_their_first_line(spark):
     paragraph = prose(0, 80)
 
