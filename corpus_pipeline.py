@@ -19,6 +19,9 @@ from jobglean.llm.mixing import apply_mix, plan_mix
 from jobglean.llm.similarity import drop_near_duplicates
 from jobglean.sources.folders import new_folder
 
+SHINGLE_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learned from the quality labels rejects. Without labels all stay."""
@@ -29,16 +32,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs across documents, and then the documents that have no word left."""
-    # Long passages get no lower bar here: a copy that lost only those would no longer match in the next stage.
+    # Near copies keep their long passages, so that the next stage still matches them and drops them whole.
     texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    cleaned = drop_template_lines(texts, min_documents=5, min_passage_documents=5)
+    cleaned = drop_template_lines(texts, min_documents=5, copy_percent=COPY_PERCENT, shingle_words=SHINGLE_WORDS)
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.where(F.col("text").rlike(r"\S")).select(updated.alias("row")).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are at least 80% alike."""
-    return drop_near_duplicates(docs, shingle_words=5, percent=80)
+    return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, percent=COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ is taken apart and put together again across a shuffle. A line that a third of a
 partial aggregates, and its count is rebalanced before each join so that adaptive execution can split its rows.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,6 +197,56 @@ def _line_templates(variants: DataFrame, depth: int, similarity: float, min_docu
     return generalised.join(leaders.hint("rebalance"), "branch").select("line", template.alias("template"))
 
 
+def _spare_near_copies(docs: DataFrame, dropped: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``dropped`` lines (key, number, holder), less the passages whose first holder the document nearly copies.
+
+    Both texts are compared as they will be returned, and as ``drop_near_duplicates`` compares them. So a passage stays
+    only in a document that a search for near duplicates is sure to drop.
+    """
+    dropped = dropped.checkpoint()
+    key, holder, original = F.col("key"), F.col("holder"), F.col("original")
+
+    # For both documents of each pair, the lines that go even if one is a copy of the other.
+    wanted = (
+        dropped.where(holder.isNotNull())
+        .select(F.explode(F.array(key, holder)).alias("key"), holder.alias("original"))
+        .distinct()
+        .join(dropped, "key", "left")
+        .groupBy("key", "original")
+        .agg(F.collect_set(F.when(~holder.eqNullSafe(original), F.col("number"))).alias("numbers"))
+        .checkpoint()
+    )
+    if wanted.select(F.explode_outer("numbers")).count() <= _MAX_BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+
+    text = F.translate(_without_lines(F.col("text"), F.col("numbers")), string.ascii_uppercase, string.ascii_lowercase)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, shingle_words)))
+    sets = (
+        docs.select(F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"), "text")
+        .join(wanted, "key")
+        .distinct()
+        .withColumn("words", F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+        .select("key", "original", F.array_distinct(shingles).alias("shingles"))
+        .checkpoint()
+    )
+    overlap = F.size(F.array_intersect("shingles", "theirs"))
+    copies = (
+        sets.where(key != original)
+        .join(sets.where(key == original).select("original", F.col("shingles").alias("theirs")), "original")
+        .where((100 + percent) * overlap >= percent * (F.size("shingles") + F.size("theirs")))
+        .select("key", "original")
+        .checkpoint()
+    )
+    # An original that is itself a copy may be returned with more lines than were compared.
+    spared = (
+        copies.join(copies.select(key.alias("original")), "original", "left_anti")
+        .groupBy("key")
+        .agg(F.min("original").alias("holder"))
+    )
+    return dropped.join(spared, ["key", "holder"], "left_anti")
+
+
 def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,
@@ -203,6 +255,8 @@ def drop_template_lines(
     keep_first: bool = True,
     passage_tokens: int = 50,
     min_passage_documents: int = 2,
+    copy_percent: int | None = None,
+    shingle_words: int = 5,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs in at least ``min_documents`` documents.
 
@@ -213,6 +267,9 @@ def drop_template_lines(
     that nothing vanishes from the corpus altogether. Adds, or replaces, ``n_dropped_lines``.
 
     A line of more than ``passage_tokens`` tokens does not recur by chance, so ``min_passage_documents`` are enough.
+    A near copy that lost only such passages would no longer match its original. Where ``drop_near_duplicates`` runs
+    next, give its threshold as ``copy_percent`` and its ``shingle_words``: a passage of fewer than ``min_documents``
+    documents then stays in a document that is so alike to the passage's first holder.
 
     Blank lines and null texts stay as they are, long texts count whole, and a document that loses every line has an
     empty text. Repeated rows count as one document, and each is returned. Rows without a doc_id are told apart by
@@ -278,11 +335,15 @@ def drop_template_lines(
         templated.groupBy("template", "is_passage")
         .agg(F.count_distinct("key").alias("documents"), F.min(place).alias("first"))
         .where(F.col("documents") >= enough)
-        .select("template", "first")
+        .select("template", "documents", "first")
     )
     dropped = templated.join(recurring.hint("rebalance"), "template")
     if keep_first:
         dropped = dropped.where(place != F.col("first"))
+    if copy_percent is not None:
+        may_stay = (F.col("documents") < min_documents) & (F.col("first.key.doc_id") < F.col("key.doc_id"))
+        holder = F.when(may_stay, F.col("first.key")).alias("holder")
+        dropped = _spare_near_copies(docs, dropped.select("key", "number", holder), shingle_words, copy_percent)
 
     return (
         docs.drop("n_dropped_lines")

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, keeps_extra_columns, prose
+from tests.llm.corpus import by_id, documents, edited, keeps_extra_columns, prose
 from tests.support import rows_of
 
 
@@ -32,5 +32,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert a < b < unnamed and mix.count() == len(mixed)
 
 
+def test_a_passage_of_few_documents_stays_once_and_near_copies_go_whole(spark):
+    own = {n: prose(n, 60) for n in range(9)}
+    passages = [prose(f"held by {holders}", 70) for holders in (2, 3, 4) for _ in range(holders)]
+    texts = {n: f"{own[n]}\n{passages[n]}" for n in own}
+    # The body has 80 shingles, so 20 further words leave a text 80% alike and 21 do not.
+    body, at_the_limit, beyond = prose("body", 84), prose("limit", 20), prose("beyond", 21)
+    texts |= {10: body, 11: f"{body}\n{at_the_limit}", 12: f"{body}\n{beyond}"}
+    # Two copies, both of which lose a passage to an unrelated document.
+    article = f"{prose('title', 6)}\n{prose('article', 60)}"
+    texts |= dict.fromkeys((20, 21), f"{article}\n{passages[0]}")
+
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, documents(spark, texts.items()), "").checkpoint()
+    expected = own | {n: texts[n] for n in (0, 2, 5, 10)} | {12: beyond, 20: article}
+    assert {n: row["text"] for n, row in by_id(cleaned).items()} == expected | {11: texts[11], 21: article}
+    assert by_id(corpus_pipeline.keep_one_per_group(spark, cleaned, "")).keys() == expected.keys()
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, [], "some test item")[1].count() == 0
