@@ -162,39 +162,73 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[0123456789\t\x0B\f\r]") | line.contains("  "), rewritten).otherwise(line))
 
 
-def _line_templates(variants: DataFrame, depth: int, similarity: float, min_documents: int) -> DataFrame:
-    """``(line, template)`` for the distinct lines (leaf, line, occurrences, tokens) that fit a template of their leaf.
+def _line_templates(variants: DataFrame, depth: int, similarity: float, enough: Column) -> DataFrame:
+    """``(line, template)`` for the distinct lines (leaf, line, occurrences, masked, is_passage) that fit a template.
 
     A parser that reads one line after another would depend on their order. Here a token's support is how often it
-    stands at its position in the leaf. A line's best supported tokens tell how common its template is, and tokens with
-    less than half that support are its variable fields. Lines then join the commonest template of their branch if they
-    agree with it on enough tokens.
+    stands at its position in the leaf, and it counts from ``enough`` on. A line's best supported tokens tell how common
+    its template is, and tokens with less than half that support are its variable fields. A passage keeps those too,
+    since in a crowded leaf its rare tokens lead to its copies. Each token is led by the commonest line that holds it,
+    and a line joins the commonest of its tokens' leaders that it agrees with on enough tokens.
     """
     needed = F.greatest(F.ceil(similarity * F.size("tokens")) - depth, F.lit(2)).cast("int").alias("needed")
+
+    # Most leaves of passages hold one text and its edits. A direct comparison settles those without counting tokens.
+    commonest = F.max(F.struct("occurrences", "line", "masked")).alias("model")
+    models = variants.where(F.col("is_passage")).groupBy("leaf").agg(commonest)
+    same = F.zip_with("tokens", F.split("model.masked", " "), lambda ours, theirs: F.when(ours == theirs, ours))
+    agrees = F.size(F.filter(same, lambda token, position: (position >= depth) & (token != WILDCARD))) >= needed
+    is_open = F.col("template").isNull()
+    compared = (
+        variants.join(models.hint("rebalance"), "leaf", "left")
+        .withColumn("tokens", F.split("masked", " "))
+        .withColumn("template", F.when(agrees, F.col("model.line")))
+        .withColumn("masked", F.when(is_open, F.col("masked")))
+        .drop("model", "tokens")
+        .checkpoint()
+    )
+
     tokens = (
-        variants.select("leaf", "line", "occurrences", needed, F.posexplode("tokens").alias("position", "token"))
+        compared.where(is_open)
+        .withColumn("tokens", F.split("masked", " "))
+        .select("*", needed, F.posexplode("tokens").alias("position", "token"))
         .where((F.col("position") >= depth) & (F.col("token") != WILDCARD))
-        .select("line", "occurrences", "needed", F.xxhash64("leaf", "position", "token").alias("token"))
+        .select("line", "occurrences", "is_passage", "needed", F.xxhash64("leaf", "position", "token").alias("token"))
+    )
+    supports = (
+        tokens.groupBy("token", "is_passage")
+        .agg(F.sum("occurrences").alias("support"))
+        .where(F.col("support") >= enough)
+        .select("token", "support")
     )
-    supports = tokens.groupBy("token").agg(F.sum("occurrences").alias("support"))
 
     ranked = F.col("ranked")
     usual_support = F.get(ranked, F.col("needed") - 1)["support"]
-    fixed = F.sort_array(F.filter(ranked, lambda token: 2 * token["support"] > usual_support)["token"])
+    fixed = F.filter(ranked, lambda token: F.col("is_passage") | (2 * token["support"] > usual_support))["token"]
     generalised = (
-        tokens.join(supports.where(F.col("support") >= min_documents).hint("rebalance"), "token")
-        .groupBy("line", "occurrences", "needed")
+        tokens.join(supports.hint("rebalance"), "token")
+        .groupBy("line", "occurrences", "is_passage", "needed")
         .agg(F.sort_array(F.collect_list(F.struct("support", "token")), asc=False).alias("ranked"))
         .where(F.size(ranked) >= F.col("needed"))
-        .select("line", "occurrences", "needed", fixed.alias("fixed"))
-        .withColumn("branch", F.array_min("fixed"))
+        .select("line", "occurrences", "needed", F.sort_array(fixed).alias("fixed"))
+        .withColumn("rank", F.struct("occurrences", F.size("fixed").alias("n_fixed"), "line"))
         .checkpoint()
     )
-    commonest = F.max(F.struct("occurrences", F.size("fixed"), "fixed"))["fixed"]
-    leaders = generalised.groupBy("branch").agg(commonest.alias("leader"))
-    follows = F.size(F.array_intersect("fixed", "leader")) >= F.col("needed")
-    template = F.xxhash64(F.when(follows, F.col("leader")).otherwise(F.col("fixed")))
-    return generalised.join(leaders.hint("rebalance"), "branch").select("line", template.alias("template"))
+
+    held = generalised.select("rank", F.explode("fixed").alias("token"))
+    leaders = held.groupBy("token").agg(F.max("rank").alias("leader"))
+    candidates = held.join(leaders.hint("rebalance"), "token").select("rank.line", "leader").distinct()
+    patterns = generalised.select(F.col("rank").alias("leader"), F.col("fixed").alias("pattern"))
+    follows = F.size(F.array_intersect("fixed", "pattern")) >= F.col("needed")
+    template = F.xxhash64(F.when(follows, F.col("pattern")).otherwise(F.col("fixed")))
+    return (
+        generalised.join(candidates, "line")
+        .join(patterns, "leader")
+        .select("line", F.struct(follows.alias("follows"), "leader", template.alias("template")).alias("choice"))
+        .groupBy("line")
+        .agg(F.max("choice")["template"].alias("template"))
+        .unionByName(compared.where(~is_open).select("line", "template"))
+    )
 
 
 def _spare_near_copies(docs: DataFrame, dropped: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -293,9 +327,9 @@ def drop_template_lines(
     # Only a leaf with enough lines can hold a recurring template, and only one with differing lines has fields.
     busy_leaves = (
         lines.groupBy("leaf", "is_passage")
-        .agg(F.count("*").alias("n_lines"), (F.min("line") != F.max("line")).alias("differs"))
+        .agg(F.count("*").alias("n_lines"), (F.min("line") != F.max("line")).alias("varies"))
         .where(F.col("n_lines") >= enough)
-        .select("leaf", (F.col("differs") & (F.col("n_lines") >= min_documents)).alias("varies"))
+        .select("leaf", "varies")
     )
     suspects = lines.join(busy_leaves.hint("rebalance"), "leaf").checkpoint()
 
@@ -320,13 +354,14 @@ def drop_template_lines(
         .select("lines", F.inline("wanted"))
         .select("leaf", "line", "occurrences", F.get("lines", "number").alias("raw"))
         .distinct()
+        .withColumn("masked", _masked(F.col("raw")))
+        .select("leaf", "line", "occurrences", "masked", is_passage)
         .checkpoint()
-        .withColumn("tokens", F.split(_masked(F.col("raw")), " "))
     )
 
     key = F.struct("doc_id", "fingerprint").alias("key")
     templated = (
-        suspects.join(_line_templates(variants, depth, similarity, min_documents), "line", "left")
+        suspects.join(_line_templates(variants, depth, similarity, enough).hint("rebalance"), "line", "left")
         .select(key, "number", "is_passage", F.coalesce("template", "line").alias("template"))
         .checkpoint()
     )

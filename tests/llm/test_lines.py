@@ -93,6 +93,23 @@ def test_a_long_passage_goes_from_its_second_document_on(spark):
     assert not any(row["n_dropped_lines"] for row in rows_of(lines.drop_template_lines(docs, min_passage_documents=3)))
 
 
+def test_an_edited_passage_goes_from_its_second_document_on(spark):
+    texts, expected = [], []
+    # Groups of two to four, with a changed word at every place after the leading ones.
+    for place in range(2, 60):
+        words = prose(f"passage {place}", 60).split(" ")
+        copies = [
+            " ".join([*words[:at], "changed", *words[at + 1 :]]) for at in range(place, min(place + 1 + place % 3, 60))
+        ]
+        same_leaf_only = " ".join([*words[:20], prose(f"other {place}", 40)])
+        texts += [" ".join(words), same_leaf_only, *copies]
+        expected += [" ".join(words), same_leaf_only, *[""] * len(copies)]
+    at_the_limit = [f"{prose('short', 49)} {last}" for last in ("one", "two")]
+
+    cleaned = by_id(lines.drop_template_lines(documents(spark, enumerate(texts + at_the_limit))))
+    assert {n: row["text"] for n, row in cleaned.items()} == dict(enumerate(expected + at_the_limit))
+
+
 def test_no_line_of_the_sample_still_recurs(spark, sample_dir):
     cleaned = rows_of(lines.documents_without_template_lines(spark, sample_dir))
     before = {row["doc_id"]: row["text"].split("\n") for row in table_rows(sample_dir, "documents")}
@@ -105,6 +122,21 @@ def test_no_line_of_the_sample_still_recurs(spark, sample_dir):
     assert not before
 
 
+def test_the_sample_loses_exactly_the_passages_that_resemble_an_earlier_one(spark, sample_dir):
+    leaves, is_new = {}, {}
+    for row in sorted(table_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
+        for line in row["text"].split("\n"):
+            if len(words := brute_force.words_of(line)) > 50:
+                earlier = leaves.setdefault((len(words), *words[:2]), [])
+                agreed = max((sum(a == b for a, b in zip(words, other)) for other in earlier), default=0)
+                is_new.setdefault(line, 2 * agreed < len(words))
+                earlier.append(words)
+
+    cleaned = rows_of(lines.documents_without_template_lines(spark, sample_dir))
+    left = {line for row in cleaned for line in row["text"].split("\n") if line in is_new}
+    assert left == {line for line, new in is_new.items() if new}
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert lines.remove_host_boilerplate(lines.with_text_statistics(docs)).collect() == []
