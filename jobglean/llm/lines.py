@@ -156,9 +156,17 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _masked(line: Column) -> Column:
-    """The line's tokens with one blank between them, and a wildcard for each that holds a digit."""
-    rewritten = F.regexp_replace(F.regexp_replace(line, r"\s+", " "), r"(?<![^ ])[^ \d]*+\d[^ ]*", WILDCARD)
-    # Most lines need neither step, and finding that out costs a fraction of them.
+    """The line's tokens with one blank between them, and wildcards for numbers and codes unless it has nothing else.
+
+    A token with a digit is masked whole if it is short and ASCII, or has no letter. Any other may be an address or a
+    sentence in a script without blanks, and loses only its digits and long hexadecimal ids.
+    """
+    code = r"(?<![^ ])(?=[^ \d]*+\d)(?:[!-~]{1,20}+|[^ \p{L}]++)(?![^ ])"
+    hex_id = r"(?<![\p{XDigit}-])(?=[a-fA-F-]*+\d)[\p{XDigit}-]{21,}+"
+    spaced = F.regexp_replace(line, r"\s+", " ")
+    masked = F.regexp_replace(spaced, rf"{code}|{hex_id}|\d+", WILDCARD)
+    rewritten = F.when(F.trim(F.replace(masked, F.lit(WILDCARD))) != "", masked).otherwise(spaced)
+    # Most lines need none of this, and finding that out costs a fraction of it.
     return F.trim(F.when(line.rlike(r"[0123456789\t\x0B\f\r]") | line.contains("  "), rewritten).otherwise(line))
 
 
@@ -294,7 +302,7 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs in at least ``min_documents`` documents.
 
-    As in the Drain log parser (He et al., 2017), tokens with digits become wildcards, and a tree of fixed depth sends
+    As in the Drain log parser (He et al., 2017), numbers and codes become wildcards, and a tree of fixed depth sends
     each line to a leaf by its token count and first ``depth`` tokens. Lines of a leaf have one template if they agree
     on ``similarity`` of their tokens, two of them beyond the leading ones; the rest are variable fields. Any other
     line is its own template. With ``keep_first`` the first line of a template, by doc_id and line number, stays, so

@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -110,6 +111,24 @@ def test_an_edited_passage_goes_from_its_second_document_on(spark):
     assert {n: row["text"] for n, row in cleaned.items()} == dict(enumerate(expected + at_the_limit))
 
 
+def test_a_digit_does_not_hide_the_text_of_a_line_without_blanks(spark):
+    # The sentences, addresses and ids are made up for the test.
+    def text_of(n):
+        sentence = prose(n, 12, "山川日月水火木金土人天地").replace(" ", "，")
+        own = [
+            f"{2000 + n}年{sentence}。",
+            f"- {n}月{sentence[:6]}",
+            f"https://example.org/{2000 + n}/{prose(n, 3).replace(' ', '-')}",
+            f"{n}.5 {n + 7}kg",
+        ]
+        made = [f"版权所有{2000 + n}年某某公司", f"Request {sha256(bytes(n)).hexdigest()} failed", "404"]
+        return "\n".join(own), "\n".join(made + own)
+
+    rows = [(n, text_of(n)[1]) for n in range(6)]
+    cleaned = by_id(lines.drop_template_lines(documents(spark, rows)))
+    assert {n: row["text"] for n, row in cleaned.items()} == dict(rows) | {n: text_of(n)[0] for n in range(1, 6)}
+
+
 def test_no_line_of_the_sample_still_recurs(spark, sample_dir):
     cleaned = rows_of(lines.documents_without_template_lines(spark, sample_dir))
     before = {row["doc_id"]: row["text"].split("\n") for row in table_rows(sample_dir, "documents")}
