@@ -20,7 +20,7 @@ from jobglean.sources.folders import use_shared_folder
 SALTS = 256
 
 
-def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
     """Number all rows from 1 by ``order``, which must be unique.
 
     A window would sort them all in one task. Here each partition of a parallel sort numbers its own rows and is

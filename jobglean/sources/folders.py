@@ -9,7 +9,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CURRENT = "_CURRENT"
@@ -37,12 +38,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{use_shared_folder(spark)}/jobglean-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder and read them back.
+
+    This cuts the lineage as a checkpoint does, and readers also get column pruning and a true size for their plans.
+    """
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, and made absolute."""
+    file_system, located = _located(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern, on any file system that Hadoop supports."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, glob = _located(spark, f"{literal_pattern(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _located(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def next_version(spark: SparkSession, table_dir: str) -> str:

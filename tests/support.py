@@ -17,9 +17,9 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def sql_rows(data_dir, statement):
+def sql_rows(data_dir, statement, tables=schemas.TABLES):
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         result = connection.sql(statement)
@@ -30,6 +30,23 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def executed_plan(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def joins_buckets_in_place(plan):
+    """Whether the plan has a bucketed scan, and each is the side of a sort-merge join with no exchange in between."""
+    ancestors, paths = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        ancestors = [(depth, above) for depth, above in ancestors if depth < len(line) - len(node)]
+        if "Bucketed: true" in node:
+            paths.append("\n".join(above for _, above in ancestors).rpartition("SortMergeJoin"))
+        ancestors.append((len(line) - len(node), node))
+    return bool(paths) and all(join and "Exchange" not in between for _, join, between in paths)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return frozenset((key, _comparable(item)) for key, item in value.items())
