@@ -1,7 +1,10 @@
 """Plain, slow versions of the corpus operators, written from their definitions."""
 
+import hashlib
+import math
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -116,3 +119,59 @@ def phrase_count(text, reference, segment_bytes):
                 length += 1
             phrases, rest = phrases + 1, rest[length:]
     return phrases
+
+
+def product_codes(vectors, n_parts, n_entries, rounds=2):
+    """The final codebooks, and code and error of each vector; the vectors are given in the order of their ids."""
+    width = math.ceil(max(map(len, vectors)) / n_parts)
+    padded = [[math.floor(256 * x) for x in vector] + [0] * (n_parts * width - len(vector)) for vector in vectors]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), index) for index, entry in enumerate(book))
+
+    books, choices = [], []
+    for start in range(0, n_parts * width, width):
+        parts = [vector[start : start + width] for vector in padded]
+        book = parts[:n_entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for part in parts:
+                members[nearest(part, book)[1]].append(part)
+            book = [[sum(xs) // len(xs) for xs in zip(*members[i])] or entry for i, entry in enumerate(book)]
+        books.append(book)
+        choices.append([nearest(part, book) for part in parts])
+    return books, [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*choices)]
+
+
+def importance_draw(rows, targets, sizes, n_buckets, percent, min_words):
+    def buckets(text):
+        words = license_words(text)
+        runs = [" ".join(words[i : i + size]) for size in sizes for i in range(len(words) - size + 1)]
+        return [zlib.crc32(run.encode()) % n_buckets for run in runs]
+
+    source = Counter(bucket for _, text in rows for bucket in buckets(text))
+    target = Counter(bucket for text in targets for bucket in buckets(text))
+    in_source, in_target = source.total() + n_buckets, target.total() + n_buckets
+    ratios = {bucket: (target[bucket] + 1) * in_source / ((s + 1) * in_target) for bucket, s in source.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
+    scored = []
+    for doc_id, text in rows:
+        own = buckets(text)
+        h = int(hashlib.sha256(f"2024:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight, noise = sum(map(gains.get, own)), math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        counts = dict(n_words=len(license_words(text)), n_features=len(own))
+        scored.append(dict(doc_id=doc_id, weight=weight, score=weight + noise, rank=None) | counts)
+    eligible = [row for row in scored if row["n_words"] >= min_words]
+    eligible.sort(key=lambda row: (-row["score"], row["doc_id"] is None, row["doc_id"] or 0))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row["rank"] = rank
+    return scored
+
+
+def exact_copies(rows):
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[hashlib.sha256((text or "").translate(ASCII_LOWER).encode()).digest()].append(doc_id)
+    for digest, ids in groups.items():
+        keep_id = max((doc_id for doc_id in ids if doc_id is not None), default=None)
+        yield from (dict(doc_id=n, keep_id=keep_id, group_size=len(ids), kept=n == keep_id, digest=digest) for n in ids)
