@@ -18,6 +18,10 @@ array or object       ``[...]`` or ``{...}``, still marked inside
 
 Of a repeated key the last value counts. ``as_text`` and ``as_json`` turn values back into plain text.
 
+Spark can check JSON of any depth, but hands out no value of more than 1,000 levels. A text that it refuses is therefore
+tried once more with its deepest parts *folded* into strings that start with ``~``. Only such texts pay for that, and
+``as_text`` and ``as_json`` unfold them again.
+
 The ``parse_*`` functions return an array with one element, or with none if the text is not JSON of the
 wanted shape. ``explode`` it to keep the readable rows, or ``explode_outer`` it to keep all. Either way the text
 is parsed once, whereas Spark would copy the expression of an ordinary column into every filter on it.
@@ -28,11 +32,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxStringLen"], str(2**31 - 1))
+_STRICT = _UNLIMITED | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_FOLDING_DEPTH = 900
 
 # Numbers that a parser may respell: those with an exponent or a fraction, and minus zero. Short fractions
 # from 1 up without a final zero, such as prices and coordinates, come through a double unchanged.
@@ -45,11 +51,73 @@ _NEXT_FRACTION = (
 )
 # A quoted number (group 1) or the opening quote of a string (group 2) inside an array or object.
 _INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
-# In compact JSON: a key with its colon, a string, a bracket or any other scalar.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+":?|[\[\]{}]|[^"\[\]{},]++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _HALF_OF_A_PAIR = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
 _FALSY = r"\A(?: |null|false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
 
+_GAP = r"[ \t\n\r]*+"
+_FALSY_TEXT = rf'\A{_GAP}(?:""|null|false|\[{_GAP}]|\{{{_GAP}}}|-?0(?:\.0++)?(?:[eE][+-]?\d++)?){_GAP}\z'
+
+# The next two functions are SQL text, because every query holds several copies and text is far quicker to build.
+
+# Each piece ends in a bracket. The depth there follows from the piece's number among all pieces and among those that
+# open or close, so no running sum is needed. Control characters cannot occur in JSON, and serve as cut marks.
+_FOLD = rf"""text -> array_join(transform(
+    split(array_join(sort_array(flatten(transform(array(true, false), opens -> transform(
+        filter(
+            transform(
+                regexp_extract_all(text, r'(?:{_STRING}?|[^"\[\]{{}}]++)*+[\[\]{{}}]?', 0),
+                (piece, place) -> named_struct('place', place, 'text', piece)),
+            piece -> (endswith(piece.text, '[') OR endswith(piece.text, '{{')) = opens),
+        (piece, earlier) -> named_struct('place', piece.place, 'text', CASE
+            WHEN opens AND 2 * earlier - piece.place + 1 = {_FOLDING_DEPTH}
+                THEN regexp_replace(piece.text, r'.\z', '\u0001$0')
+            WHEN NOT opens AND piece.place - 2 * earlier = {_FOLDING_DEPTH} THEN piece.text || '\u0001'
+            ELSE piece.text END))))).text, ''), '\u0001'),
+    (part, number) -> IF(number % 2 = 0, part, '"~' || url_encode(array_join(transform(
+        regexp_extract_all(part, r'{_STRING}?|[^"\s]++', 0),
+        token -> IF(startswith(token, '"'), btrim(get_json_object('[' || token || ']', '$'), '[]'), token)
+    ), '')) || '"')), '')"""
+
+# VARIANT refuses a text just if one of its objects repeats a key, so a single pass clears nearly all values. In the
+# others, braces are marked with control character 1, and keys are set between 2 and 3. Each step then rewrites the
+# innermost objects and unmarks them, until a wrapper around the whole text has had its turn. Sorted by key and place,
+# the first and the last member of each key stand at the ends of its run.
+_WITHOUT_OVERRIDDEN = rf"""text -> IF(try_parse_json(text) IS NOT NULL, text, aggregate(
+    sequence(0, regexp_count(text, r'\{{')),
+    '\u0001{{\u0002' || regexp_replace(
+        regexp_replace(text, r'\G((?:[^"{{}}]++|{_STRING})*+)([{{}}])', '$1\u0001$2'),
+        r'(?:,|(?<=\{{))(?=" )({_STRING}):', '\u0002$1\u0003') || '\u0001}}',
+    (rest, step) -> IF(NOT startswith(rest, '\u0001'), rest, array_join(transform(
+        regexp_extract_all(rest, r'\x01\{{[^\x01]*+\x01}}|\x01?[^\x01]++', 0),
+        piece -> IF(NOT (startswith(piece, '\u0001{{') AND endswith(piece, '\u0001}}')), piece, transform(
+            array(sort_array(transform(
+                regexp_extract_all(piece, r'\x02([^\x01\x02]*+)', 1),
+                (member, place) ->
+                    named_struct('key', substring_index(member, '\u0003', 1), 'place', place, 'text', member)))),
+            members -> '{{' || array_join(sort_array(zip_with(
+                filter(members, (member, i) -> NOT member.key <=> get(members, i - 1).key),
+                filter(members, (member, i) -> NOT member.key <=> get(members, i + 1).key),
+                (earliest, latest) -> named_struct('place', earliest.place, 'text', latest.text))).text, ',') || '}}'
+        )[0])), '')),
+    wrapped -> replace(substr(wrapped, 2, length(wrapped) - 2), '\u0003', ':')))"""
+
+
+def _applied(function: str, argument: Column) -> Column:
+    return F.call_function("transform", F.array(argument), F.expr(function))[0]
+
+
+def unfolded(value: Column) -> Column:
+    """An array or object with all its folded parts written out."""
+    parts = F.regexp_extract_all(value, F.lit(rf'{_STRING}|[^"]++'), 0)
+    unfold = F.expr("""part -> IF(startswith(part, '"~'), url_decode(btrim(part, '"~')), part)""")
+    return F.when(value.contains('"~'), F.array_join(F.call_function("transform", parts, unfold), "")).otherwise(value)
+
+
+def opened(value: Column) -> Column:
+    """The value that a folded part stands for, and any other as it is. A descent of unlimited depth needs this."""
+    return F.when(value.startswith("~"), _applied(_FOLD, F.url_decode(F.substr(value, F.lit(2))))).otherwise(value)
+
 
 def _parse(text: Column, shape: str) -> Column:
     """Mark the text and parse it, if it is exactly one JSON value of the given shape.
@@ -63,13 +131,19 @@ def _parse(text: Column, shape: str) -> Column:
     quoted = F.regexp_replace(marked, _NEXT_FRACTION, '$1"#$2"')
     marked = F.when(text.rlike(_MAY_BE_RESPELLED), quoted).otherwise(marked)
 
-    # Marked text cannot contain the unmarked key "end", so that key comes second only if nothing follows the value.
-    envelope = F.concat(F.lit('{"doc":{"value":'), marked, F.lit(',"end":null}}'))
-    parsed = F.from_json(envelope, f"doc map<string, {shape}>, unreadable string", _STRICT)
-    whole = F.filter(
-        F.array(parsed), lambda found: found["unreadable"].isNull() & (F.get(F.map_keys(found["doc"]), 1) == "end")
-    )
-    return F.transform(whole, lambda found: found["doc"]["value"])
+    def attempt(earlier: Column, source: Column) -> Column:
+        # Marked text cannot hold the unmarked key "end", so that key comes second only if nothing follows the value.
+        plain = F.concat(source, F.lit(',"end":null}'))
+        # Folding would hide mistakes, so the parser also has to pass over the text as it was.
+        folded = F.concat(_applied(_FOLD, source), F.lit(',"end":null},"checked":'), source)
+        envelope = F.concat(F.lit('{"doc":{"value":'), F.when(earlier.isNull(), plain).otherwise(folded), F.lit("}"))
+        parsed = F.array(F.from_json(envelope, f"doc map<string, {shape}>, unreadable string", _STRICT))
+        is_whole = F.expr("found -> found.unreadable IS NULL AND get(map_keys(found.doc), 1) = 'end'")
+        values = F.transform(F.call_function("filter", parsed, is_whole), lambda found: found["doc"]["value"])
+        return F.when(F.size(earlier) > 0, earlier).otherwise(values)
+
+    attempts = F.when(F.octet_length(text) > 2 * _FOLDING_DEPTH, 2).otherwise(1)
+    return F.aggregate(F.array_repeat(marked, attempts), F.lit(None).cast(f"array<{shape}>"), attempt)
 
 
 def _struct_of(keys: Sequence[str], mark: str = "") -> str:
@@ -100,32 +174,11 @@ def _tidy_map(marked: Column) -> Column:
 
 
 def without_overridden(value: Column) -> Column:
-    """An array or object in which every object, at any depth, has each key once: at its first place, its last value.
+    """An array or object, unfolded, in which every object has each key once: at its first place, with its last value.
 
-    The text is rebuilt on a stack. A frame is an open bracket or a key, followed by the parts read inside it.
+    That takes one pass over the text if no object repeats a key, and else one for each level of objects.
     """
-
-    def deliver(stack: Column, part: Column) -> Column:
-        key, parent = stack[0][0], stack[1]
-        member = F.concat(key, part)
-        replaced = F.transform(parent, lambda earlier: F.when(earlier.startswith(key), member).otherwise(earlier))
-        as_member = F.array_prepend(F.slice(stack, 3, F.size(stack)), F.array_union(replaced, F.array(member)))
-        as_element = F.array_prepend(F.slice(stack, 2, F.size(stack)), F.array_append(stack[0], part))
-        return F.when(key.endswith(":"), as_member).otherwise(as_element)
-
-    def read(stack: Column, token: Column) -> Column:
-        closes, top = token.isin("]", "}"), stack[0]
-        part = F.when(closes, F.concat(top[0], F.array_join(F.slice(top, 2, F.size(top)), ","), token)).otherwise(token)
-        rest = F.slice(stack, closes.cast("int") + 1, F.size(stack))
-        pushed = F.when(token.isin("[", "{") | token.endswith(":"), F.array_prepend(stack, F.array(token)))
-        return pushed.otherwise(F.aggregate(F.array(part), rest, deliver))
-
-    def rebuild(tokens: Column) -> Column:
-        keys = F.filter(tokens, lambda token: token.endswith(":"))
-        rebuilt = F.aggregate(tokens, F.array(F.array(F.lit(""))).cast("array<array<string>>"), read)[0][1]
-        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), rebuilt)
-
-    return F.coalesce(F.transform(F.array(F.regexp_extract_all(value, F.lit(_TOKEN), 0)), rebuild)[0], value)
+    return _applied(_WITHOUT_OVERRIDDEN, unfolded(value))
 
 
 def parse_value(text: Column) -> Column:
@@ -145,13 +198,18 @@ def parse_object(text: Column) -> Column:
 
 def members_of(value: Column, keys: Sequence[str]) -> Column:
     """A value that is an object, as a struct with the value of each of ``keys``."""
-    return F.from_json(value, _struct_of(keys, mark=" ")).cast(_struct_of(keys))
+    return F.from_json(value, _struct_of(keys, mark=" "), _UNLIMITED).cast(_struct_of(keys))
+
+
+def elements_of(value: Column) -> Column:
+    """A value that is an array, as an array of values."""
+    return F.from_json(value, "array<string>", _UNLIMITED)
 
 
 def entries_below(value: Column) -> Column:
     """``array<struct<key, value>>``: the members of an object, or the first element of an array under an empty key."""
-    members = F.transform(F.array(F.from_json(value, "map<string, string>")), _tidy_map)[0]
-    element = F.struct(F.lit("").alias("key"), F.get(F.from_json(value, "array<string>"), 0).alias("value"))
+    members = F.transform(F.array(F.from_json(value, "map<string, string>", _UNLIMITED)), _tidy_map)[0]
+    element = F.struct(F.lit("").alias("key"), F.get(elements_of(value), 0).alias("value"))
     return (
         F.when(value.startswith("{"), F.map_entries(members))
         .when(value.startswith("["), F.array(element))
@@ -159,6 +217,25 @@ def entries_below(value: Column) -> Column:
     )
 
 
+def with_renamed_keys(value: Column, renames: Column) -> Column:
+    """A value that is an object, with its keys renamed by a map. A renamed member overrides one that had its name."""
+
+    def spelled(entry: Column) -> Column:
+        key, member = F.concat(F.lit(" "), F.coalesce(renames[entry["key"]], entry["key"])), entry["value"]
+        written = F.when(F.substring(member, 1, 1).isin(" ", "#"), _quoted(member)).otherwise(member)
+        return F.concat(_quoted(key), F.lit(":"), F.coalesce(written, F.lit("null")))
+
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(renames[entry["key"]].isNotNull(), place.alias("place"), spelled(entry).alias("text"))
+
+    renamed_last = F.array_join(F.sort_array(F.transform(entries_below(value), placed))["text"], ",")
+    return F.when(F.size(renames) > 0, F.concat(F.lit("{"), renamed_last, F.lit("}"))).otherwise(value)
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def type_name(value: Column) -> Column:
     """One of null, string, array, object, boolean and number."""
     first = F.substring(value, 1, 1)
@@ -177,6 +254,11 @@ def is_truthy(value: Column) -> Column:
     return F.coalesce(~value.rlike(_FALSY), F.lit(False))
 
 
+def spells_falsy(text: Column) -> Column:
+    """Whether plain text is JSON whose value is not truthy. That shows in its first characters, without parsing."""
+    return F.coalesce(text.rlike(_FALSY_TEXT), F.lit(False))
+
+
 def as_text(value: Column) -> Column:
     """A string's content, a number as written, anything else as compact JSON in written key order."""
     # Spark writes emoji inside arrays and objects as escaped surrogate pairs. Reading the JSON text as a string, with
@@ -194,9 +276,9 @@ def as_json(value: Column) -> Column:
     unmarked = F.substr(value, F.lit(2))
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(" "), F.btrim(F.to_json(F.array(unmarked)), F.lit("[]")))
+        .when(value.startswith(" "), _quoted(unmarked))
         .when(value.startswith("#"), unmarked)
-        .otherwise(F.regexp_replace(value, _INNER_MARK, "$1$2"))
+        .otherwise(F.regexp_replace(unfolded(value), _INNER_MARK, "$1$2"))
     )
 
 

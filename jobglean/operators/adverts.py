@@ -69,10 +69,10 @@ def _with_json_fields(details: DataFrame) -> DataFrame:
 
     def unwrap(level: Column, _: Column) -> Column:
         is_described = F.exists(F.array(*(level[key] for key in DESCRIPTION_KEYS)), json_values.is_truthy)
-        inner = level["data"]
-        return F.when(inner.startswith("{") & ~is_described, json_values.members_of(inner, keys)).otherwise(level)
+        wrapped = F.filter(F.array(json_values.opened(level["data"])), lambda inner: inner.startswith("{"))
+        return F.coalesce(F.when(~is_described, json_values.members_of(F.get(wrapped, 0), keys)), level)
 
-    one_step_per_wrapper = F.regexp_extract_all(document, F.lit(r'data":\{'), 0)
+    one_step_per_wrapper = F.regexp_extract_all(json_values.unfolded(document), F.lit(r'data":\{'), 0)
     return (
         details.withColumn("advert", F.when(document.startswith("{"), json_values.members_of(document, keys)))
         .withColumn("unwrapped", F.aggregate(one_step_per_wrapper, F.col("advert"), unwrap))

@@ -4,6 +4,7 @@ import datetime as dt
 import html
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values, text
 from jobglean.operators.adverts import advert_contents, advert_parts
 from jobglean.operators.discovery import configs_in
-from jobglean.operators.normalization import POSTING_KEYS, field_value, strip_html_tags, with_date_posted
+from jobglean.operators.normalization import POSTING_KEYS, field_value, normalize_jobs, strip_html_tags, with_date_posted
 from tests.brute_force import values
 from tests.odd_tables import BROKEN_JSON, ODD_JSON, ROCKET, Maker, write_rows
 from tests.support import evaluate, rows_of
@@ -58,6 +59,68 @@ def test_a_repeated_key_has_its_last_value_at_any_depth(spark):
     check(spark, json_values.as_text(json_values.parse_value(F.col("text"))[0]), expected)
 
 
+def compact(source):
+    return json.dumps(json.loads(source), separators=(",", ":"), ensure_ascii=False)
+
+
+def test_random_repeats_are_resolved_like_a_strict_parser_does(spark):
+    chance = random.Random(6)
+    strings = [json.dumps(text) for text in ("a", "b", "", " ", ",", ":", "{", '}," a":', "\\", "\x01{", ',"~', "é")]
+
+    def made_up(depth):
+        parts = [made_up(depth - 1) for _ in range(chance.randrange(5) if depth else 0)]
+        members = ",".join(f"{chance.choice(strings)}: {part}" for part in parts)
+        return chance.choice([chance.choice([*strings, "1", "null"]), f"[{','.join(parts)}]", *[f"{{{members}}}"] * 2])
+
+    sources = [f"[{made_up(4)}]" for _ in range(3000)]
+    check(spark, json_values.as_text(json_values.parse_value(F.col("text"))[0]), {s: compact(s) for s in sources})
+
+
+@pytest.mark.parametrize("repeats", [0, 1, 32_000])
+def test_a_field_of_very_many_objects_is_read_in_linear_time(spark, repeats):
+    objects = (f'{{"city":"c{n}","zip":{n}' + ',"city":"again"' * (n < repeats) + "}" for n in range(32_000))
+    places = f"[{','.join(objects)}]"
+    jobs = normalize_jobs(spark.createDataFrame([(f'{{"location":{places}}}',)], "payload string"))
+    began = time.monotonic()
+    assert jobs.select("location").collect()[0].location == compact(places)
+    # Work that grew with the square of the objects would take minutes.
+    assert time.monotonic() - began < 20
+
+
+def nested(depth, core):
+    return '{"k": [0, ' * (depth // 2) + core + " ]}" * (depth // 2)
+
+
+@pytest.mark.parametrize("depth", [896, 898, 900, 998, 1100, 4000])
+def test_a_payload_of_any_depth_gives_its_row(spark, depth):
+    deep = nested(depth, r'{"a": 1, "b": "é ]\"~ 100% \\", "a": [2.5, {}, []]}')
+    payloads = [f'{{"x": {deep}, "title": "Cook"}}', f'{{"city": {deep}, "title": "Pilot", "y": {deep}}}']
+    payloads += [f'{{"title": "Broken", "city": {nested(depth, core)}}}' for core in ("[1,]", "[}", '"\x01"', "[", "]")]
+    jobs = normalize_jobs(spark.createDataFrame(zip(payloads), "payload string"))
+    assert {job.title: job.location for job in jobs.collect()} == {"Cook": None, "Pilot": compact(deep)}
+
+
+def test_a_description_is_found_below_any_number_of_wrappers(spark):
+    rows = [(n, '{"data": ' * n + f'{{"text": "at {n}", "data": {{}}}}' + "}" * n) for n in (3, 899, 1100, 2000)]
+    response = dict(kind="detail", status=200, content_type="application/json", site_url="https://s")
+    captures = spark.createDataFrame([response | dict(capture_id=n, body=body) for n, body in rows])
+    assert {row.capture_id: row.description for row in advert_contents(captures).collect()} == {
+        n: f"at {n}" for n, _ in rows
+    }
+
+
+def test_renamed_keys_override_and_may_swap(spark):
+    renames = F.from_json(F.lit('{"a": "b", "b": "a", "x\\"": "c"}'), "map<string, string>")
+    renamed = json_values.with_renamed_keys(json_values.parse_value(F.col("text"))[0], renames)
+    expected = {
+        '{"a": 1.10, "b": ["]"]}': '{"b":1.10,"a":["]"]}',
+        '{"x\\"": null, "c": 1, "d": "[\\"]"}': '{"c":null,"d":"[\\"]"}',
+        '{"c": {"a": 1}}': '{"c":{"a":1}}',
+        "{}": "{}",
+    }
+    check(spark, json_values.as_text(renamed), expected)
+
+
 def test_an_object_with_very_many_keys_and_a_repeat(spark):
     source = "{" + ",".join(f'"k{n % 32_000}":{n}' for n in range(32_001)) + "}"
     (members,) = evaluate(spark, json_values.parse_object(F.col("text"))[0], [source])
@@ -107,6 +170,10 @@ def test_truthiness_depends_on_the_type(spark):
     truth = json_values.is_truthy(json_values.parse_value(F.col("text"))[0])
     check(spark, truth, dict.fromkeys(falsy, False) | dict.fromkeys(truthy, True))
 
+    texts = [None, *mutations(falsy + truthy, ' \t\n\x0b{}[]"0.eE+-', 3000)]
+    by_parsing = F.exists(json_values.parse_value(F.col("text")), lambda value: ~json_values.is_truthy(value))
+    assert evaluate(spark, json_values.spells_falsy(F.col("text")), texts) == evaluate(spark, by_parsing, texts)
+
 
 def test_html_to_text(spark):
     expected = {
