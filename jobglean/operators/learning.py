@@ -42,7 +42,10 @@ def _fit_classifier(examples: DataFrame, classes: int, balanced: bool = False) -
     )
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(merged.unionByName(priors))
+    # A freshly fitted model holds its training summary and thereby the session, which tasks cannot always be sent.
+    model_dir = new_folder(spark, "model")
+    Pipeline(stages=[hashing, regression]).fit(merged.unionByName(priors)).save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -118,23 +121,6 @@ def learn_field_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     return scored.select("example_id", F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted"))
 
 
-def fit_on_known_spellings(raw_postings: DataFrame) -> PipelineModel:
-    """Learn what each field's values look like without any labelled example.
-
-    Known spellings label their values. An unknown key is "other" only in a posting that has all fields, since
-    elsewhere it may be a missing one. The keys are hidden, or the model would learn nothing else.
-    """
-    fields_present = F.array_distinct(F.array_compact(F.transform(F.map_keys("members"), field_of_key)))
-    members = (
-        raw_postings.withColumn("members", F.explode(json_values.parse_object(F.col("payload"))))
-        .withColumn("complete", F.size(fields_present) == len(FIELDS))
-        .select("complete", F.explode("members").alias("key_name", "value"))
-        .withColumn("label", F.coalesce(field_of_key(F.col("key_name")), F.when(F.col("complete"), "other")))
-        .withColumns({"key_name": F.lit(None).cast("string"), "outline": _outline(F.col("value"))})
-    )
-    return _fit_field_model(members)
-
-
 def key_votes(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """For each site's keys of ``payload``: the ``field`` it stands for, its ``support`` and how often it is ``filled``.
 

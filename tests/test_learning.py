@@ -5,6 +5,8 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from jobglean.operators import learning
 from jobglean.operators.normalization import FIELD_SPELLINGS
@@ -105,3 +107,10 @@ def test_odd_rows_get_an_answer_even_without_training_data(spark, odd_dir):
     assert scores and all(0 <= row["score"] <= 1 for row in scores)
     sites = {row["site_url"] for row in Crawl(odd_dir).sited}
     assert learning.learn_site_mappings(spark, odd_dir).count() == 6 * len(sites)
+
+
+def test_detectors_score_in_a_session_that_has_used_an_observation(spark, odd_dir):
+    session, report = spark.newSession(), Observation()
+    session.range(3).observe(report, F.count("*")).collect()
+    for detector in (learning.learn_listing_detector, learning.learn_placeholder_detector):
+        assert rows_of(detector(session, odd_dir))
