@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobglean.sources.folders import finished_versions, folder_bytes, full_path, literal_pattern, next_version
 
@@ -114,7 +115,10 @@ class BucketedTable:
 
     def joined_to(self, rows: DataFrame, how: str) -> DataFrame:
         """Sort-merge join ``rows``, on the left, with the table. Only they are shuffled, so give each key few rows."""
-        return rows.repartition(self.buckets(), self.key).join(self.read().hint("merge"), self.key, how)
+        # Spark would move an anti-join below the repartition and below an aggregate that thins out hot keys, but it
+        # moves nothing past a condition on the partition.
+        aligned = rows.repartition(self.buckets(), self.key).where(F.spark_partition_id() >= 0)
+        return aligned.join(self.read().hint("merge"), self.key, how)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may be computed from the table itself, and merge folders where that is due."""

@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -38,7 +39,7 @@ def executed_plan(frame):
 def joins_buckets_in_place(plan):
     """Whether the plan has a bucketed scan, and each is the side of a sort-merge join with no exchange in between."""
     ancestors, paths = [], []
-    for line in plan.splitlines():
+    for line in re.findall(r"(?m)^[ :]*[+:]- .*", plan):
         node = line.lstrip(" :+-")
         ancestors = [(depth, above) for depth, above in ancestors if depth < len(line) - len(node)]
         if "Bucketed: true" in node:
