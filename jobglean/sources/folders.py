@@ -2,18 +2,20 @@
 
 A stored table is never overwritten. Each write goes to the next numbered folder, which counts once Spark has put
 its ``_SUCCESS`` file there, so a job that dies halfway leaves the earlier version readable. A table takes one writer
-at a time.
+at a time. Readers in other tools find the current version through a pointer file, or at a fixed path.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CURRENT = "_CURRENT"
+POINTER = "_CURRENT"
+FIXED_FOLDER = "current"
 _VERSION_DIGITS = 10
 
 
@@ -49,7 +51,7 @@ def stored(rows: DataFrame, folder: str) -> DataFrame:
 
 def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -83,16 +85,6 @@ def next_version(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir}/{latest + 1:0{_VERSION_DIGITS}d}"
 
 
-def point_to(spark: SparkSession, table_dir: str, folders: list[str]) -> None:
-    """Name a published table's current folders, one per line, in its ``_CURRENT`` file, for readers in other tools."""
-    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{CURRENT}")
-    stream = pointer.getFileSystem(spark._jsc.hadoopConfiguration()).create(pointer)
-    try:
-        stream.write("".join(f"{folder}\n" for folder in folders).encode())
-    finally:
-        stream.close()
-
-
 def finished_versions(spark: SparkSession, table_dir: str, last_part: str = "") -> list[str]:
     """The folders of a table's complete versions, oldest first.
 
@@ -100,3 +92,85 @@ def finished_versions(spark: SparkSession, table_dir: str, last_part: str = "")
     """
     marker = f"/{last_part}/_SUCCESS" if last_part else "/_SUCCESS"
     return [path.removesuffix(marker) for path in matching_paths(spark, table_dir, f"[0-9]*{marker}")]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, destination = _located(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_located(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def _pointer(spark: SparkSession, table_dir: str) -> tuple[JavaObject, JavaObject]:
+    """A table's pointer file, on a file system without checksum files, since one rename could not replace both."""
+    file_system, path = _located(spark, f"{table_dir}/{POINTER}")
+    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, path
+
+
+def point_to(spark: SparkSession, table_dir: str, paths: list[str]) -> None:
+    """Name a table's current paths, one per line, in its ``_CURRENT`` file.
+
+    The file is written aside and renamed into place, so a reader finds the whole old list or the whole new one.
+    """
+    file_system, pointer = _pointer(spark, table_dir)
+    draft = pointer.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write("".join(f"{path}\n" for path in paths).encode())
+    finally:
+        stream.close()
+    # A POSIX rename replaces its target. HDFS and object stores do that only when asked.
+    if not file_system.rename(draft, pointer):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, pointer, options)
+
+
+def pointed_to(spark: SparkSession, table_dir: str) -> list[str]:
+    """The paths that a table's ``_CURRENT`` file names; none if there is no such file."""
+    file_system, pointer = _pointer(spark, table_dir)
+    if not file_system.exists(pointer):
+        return []
+    stream = file_system.open(pointer)
+    try:
+        return stream.readAllBytes().decode().split("\n")[:-1]
+    finally:
+        stream.close()
+
+
+def _displaced(spark: SparkSession, table_dir: str) -> list[str]:
+    """The version that made way at the fixed path, if no other has arrived there."""
+    is_vacant = not matching_paths(spark, table_dir, FIXED_FOLDER)
+    return finished_versions(spark, f"{table_dir}/_superseded")[-1:] if is_vacant else []
+
+
+def restore_published(spark: SparkSession, table_dir: str) -> None:
+    """Bring back the previous version, if a publication stopped between its two renames."""
+    for folder in _displaced(spark, table_dir):
+        move(spark, folder, f"{table_dir}/{FIXED_FOLDER}")
+
+
+def publish(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -> None:
+    """Let ``<table_dir>/current`` hold what ``write`` puts into the folder that it is given, and nothing else.
+
+    The new version is completed under ``_staged``. One rename then takes the old one to ``_superseded``, where it is
+    kept, and a second puts the new one in its place. So wherever renaming a folder is atomic, the fixed path never
+    shows a part or a mixture; for the moment between the renames it is absent.
+    """
+    staged, current = next_version(spark, f"{table_dir}/_staged"), f"{table_dir}/{FIXED_FOLDER}"
+    try:
+        write(staged)
+        if matching_paths(spark, table_dir, FIXED_FOLDER):
+            move(spark, current, next_version(spark, f"{table_dir}/_superseded"))
+        move(spark, staged, current)
+    finally:
+        restore_published(spark, table_dir)
+    point_to(spark, table_dir, [full_path(spark, current)])
+
+
+def published_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """What ``_CURRENT`` names or, between the two renames of a publication, the version before."""
+    return _displaced(spark, table_dir) or pointed_to(spark, table_dir)

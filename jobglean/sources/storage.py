@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
-from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE
+from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key, readable_text
 from jobglean.operators.partitioning import with_position
 from jobglean.schemas import (
     CAPTURES,
@@ -22,7 +22,19 @@ from jobglean.schemas import (
     STATS_HEADER,
     STATS_LOG,
 )
-from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version, point_to
+from jobglean.sources.folders import (
+    FIXED_FOLDER,
+    finished_versions,
+    matching_paths,
+    move,
+    new_folder,
+    next_version,
+    point_to,
+    pointed_to,
+    publish,
+    published_folders,
+    restore_published,
+)
 
 # ---------------------------------------------------------------------------------------------------------------------
 # The capture store, with one shelf per kind, so that a job scans only the bodies it needs, and a quarantine
@@ -100,16 +112,40 @@ def quarantine_postings(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def publish_jobs(jobs: DataFrame, jobs_dir: str) -> None:
-    """Make these the current jobs in ``jobs_dir``, as JSON Lines. Without any, the earlier ones stay current."""
+    """Let ``<jobs_dir>/current`` hold exactly these jobs, as JSON Lines. Without any, the earlier ones stay there."""
+    restore_published(jobs.sparkSession, jobs_dir)
     if not jobs.isEmpty():
-        version = next_version(jobs.sparkSession, jobs_dir)
-        jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json(version)
-        point_to(jobs.sparkSession, jobs_dir, finished_versions(jobs.sparkSession, jobs_dir)[-1:])
+        publish(jobs.sparkSession, jobs_dir, jobs.select(*JOB_FIELDS).write.options(**JSON_OPTIONS).json)
 
 
 def read_current_jobs(spark: SparkSession, jobs_dir: str) -> DataFrame:
-    """The jobs of the last run that published any in ``jobs_dir``, each once."""
-    return spark.read.schema(JOB).json(finished_versions(spark, jobs_dir)[-1:])
+    """The jobs of the last run that published any in ``jobs_dir``, each once. Read them before the next one does."""
+    return spark.read.schema(JOB).json(published_folders(spark, jobs_dir))
+
+
+def publish_current_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the archived runs in turn to one fixed path, and return what an outside tool found there after each.
+
+    A run's jobs are its first saved row of each job. A last run without jobs shows that the path is then left alone.
+    """
+    jobs_dir, work_dir = output_dir or new_folder(spark, "jobs"), new_folder(spark, "publications")
+    archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
+    key = dedup_key("title", "location", "source_site").alias("dedup_key")
+    runs = (
+        archive.groupBy("run_date", key)
+        .agg(F.min_by(F.struct(*archive.columns), "archive_id").alias("first"))
+        .select("first.*", readable_text(F.col("first.description_html")).alias("description_text"))
+    )
+    runs.write.partitionBy("run_date").parquet(f"{work_dir}/runs")
+
+    run_folders = [[folder] for folder in matching_paths(spark, f"{work_dir}/runs", "run_date=*")]
+    for number, folders in enumerate([*run_folders, []], 1):
+        publish_jobs(spark.read.schema(JOB).parquet(*folders), jobs_dir)
+        shown = spark.read.schema(JOB).json(matching_paths(spark, jobs_dir, FIXED_FOLDER))
+        shown.withColumn("publication_no", F.lit(number)).write.parquet(next_version(spark, f"{work_dir}/shown"))
+
+    readings = spark.read.schema(f"publication_no int, {JOB}").parquet(*finished_versions(spark, f"{work_dir}/shown"))
+    return readings.select("publication_no", key, *JOB_FIELDS)
 
 
 def export_jobs_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +163,7 @@ def export_jobs_json(spark: SparkSession, data_dir: str, output_dir: str | None
     for export in finished_versions(spark, export_dir):
         current_folders |= {folder.rpartition("=")[2]: folder for folder in matching_paths(spark, export, "run=*")}
     point_to(spark, export_dir, list(current_folders.values()))
-    return spark.read.schema(JOB_ARCHIVE).json(list(current_folders.values()))
+    return spark.read.schema(JOB_ARCHIVE).json(pointed_to(spark, export_dir))
 
 
 EXPORTED_JOBS_SQL = """
@@ -147,13 +183,9 @@ def append_stats_history(entries: DataFrame, order: str, history_dir: str, stagi
     if not finished_versions(spark, staging_dir):
         entries.orderBy(order).select(*STATS_HEADER).write.options(**CSV_OPTIONS).csv(next_version(spark, staging_dir))
 
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = path(history_dir).getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path(history_dir))
     prefix = next_version(spark, history_dir)
     for staged in matching_paths(spark, finished_versions(spark, staging_dir)[0], "part-*"):
-        if not file_system.rename(path(staged), path(f"{prefix}-{staged.rpartition('/')[2]}")):
-            raise OSError(f"Could not move {staged} into {history_dir}.")
+        move(spark, staged, f"{prefix}-{staged.rpartition('/')[2]}")
 
 
 def read_stats_history(spark: SparkSession, history_dir: str, numbered: bool = False) -> DataFrame:
