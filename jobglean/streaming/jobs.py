@@ -10,8 +10,10 @@ the session names another store. A ``horizon`` such as ``"12 hours"`` bounds the
 modification times never make a row late.
 """
 
-import time
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +28,15 @@ from jobglean.operators.listing import ARRAY_KEYS, ENDPOINT
 from jobglean.operators.monitoring import DISTINCT_CAPTURES_SQL, TOO_MANY_REQUESTS
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs, with_date_posted
 from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS
-from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
+from jobglean.sources.folders import (
+    finished_versions,
+    matching_paths,
+    move,
+    new_folder,
+    next_version,
+    point_to,
+    pointed_to,
+)
 
 CATCH_UP = {"availableNow": True}
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -35,6 +45,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # The tables are named by glob patterns, because a file stream refuses the plain name of a single file.
 CAPTURE_FILES = "{captures}.parquet"
 POSTING_FILES = "{raw_postings}.parquet"
+# In the name of a file that Spark wrote: the number of the task, and of the file among that task's.
+_TASK_AND_FILE = re.compile(r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*\Z")
 
 
 def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
@@ -65,7 +77,7 @@ def _postings_on(list_responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per object in each response's first well-known array, with ``item_no`` and its members ``keys``."""
     page = F.col("page")
     first_array = F.coalesce(*(F.when(page[key].startswith("["), page[key]) for key in ARRAY_KEYS))
-    items = F.posexplode(F.from_json(first_array, "array<string>")).alias("index", "item")
+    items = F.posexplode(json_values.elements_of(first_array)).alias("index", "item")
     return (
         list_responses.withColumn("page", F.explode(json_values.parse_object(F.col("body"))))
         .select("capture_id", "site_url", "fetched_at", items)
@@ -104,26 +116,24 @@ def stream_harvest(
     return spark.read.schema(jobs.schema).parquet(f"{folder}/output")
 
 
-def _enqueue(drafts: DataFrame, batch_id: int, folder: str, postings_per_file: int) -> None:
-    """Add a micro-batch to the queue, as files that a file stream takes in ``capture_id`` order.
+def _add_to_backlog(drafts: DataFrame, batch_id: int, backlog_dir: str, postings_per_file: int) -> None:
+    """Write a micro-batch as files in ``capture_id`` order, and then a manifest that names them in that order.
 
-    Such a stream goes by modification time, so the sorted files are stamped one after another. They enter the queue
-    together, by one rename, and a replayed micro-batch finds its own there.
+    Files count only through the manifest, and a replayed micro-batch finds its own.
     """
-    spark = drafts.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    queued = path(f"{folder}/queue/{batch_id}")
-    file_system = queued.getFileSystem(spark._jsc.hadoopConfiguration())
-    if file_system.exists(queued):
-        return
-    staged, stamp = next_version(spark, f"{folder}/sorting"), 0
-    drafts.orderBy("capture_id").write.option("maxRecordsPerFile", postings_per_file).parquet(staged)
-    for file in matching_paths(spark, staged, "part-*"):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        file_system.setTimes(path(file), stamp, -1)
-    file_system.mkdirs(queued.getParent())
-    if not file_system.rename(path(staged), queued):
-        raise OSError(f"Could not move {staged} into the queue.")
+    spark, batch_dir = drafts.sparkSession, f"{backlog_dir}/{batch_id:020d}"
+    if not pointed_to(spark, batch_dir):
+        attempt = next_version(spark, batch_dir)
+        drafts.orderBy("capture_id").write.option("maxRecordsPerFile", postings_per_file).parquet(attempt)
+        files = matching_paths(spark, attempt, "part-*")
+        point_to(spark, batch_dir, sorted(files, key=lambda file: list(map(int, _TASK_AND_FILE.search(file).groups()))))
+
+
+def _waiting_files(spark: SparkSession, backlog_dir: str) -> list[str]:
+    """The files that are still in the backlog, in the order of the micro-batches and of their manifests."""
+    present = dict.fromkeys(matching_paths(spark, backlog_dir, "*/*/part-*"))
+    batch_dirs = dict.fromkeys(file.rsplit("/", 2)[0] for file in present)
+    return [file for batch_dir in batch_dirs for file in pointed_to(spark, batch_dir) if file in present]
 
 
 def stream_harvest_bounded(
@@ -137,36 +147,40 @@ def stream_harvest_bounded(
 ) -> DataFrame:
     """Append normalized jobs with bounded state, suppressing duplicates only within ``horizon`` of fetch time.
 
-    One stream sorts the postings that have arrived into a queue. A second works that off in ``capture_id`` order,
-    ``files_per_batch`` files at a time, so keys expire while a backlog is read and no batch size can make a posting
-    late. The whole jobs are stored; the result tells which postings were let through, and when.
+    One stream sorts the postings that have arrived into a backlog. From there ``files_per_batch`` files at a time enter
+    a queue, in ``capture_id`` order, and a second stream empties it before the next ones come. So keys expire while a
+    backlog is read, and neither batch sizes nor file times can make a posting late. The whole jobs are stored; the
+    result tells which postings were let through, and when.
     """
     folder = output_dir or new_folder(spark, "stream")
     spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     drafts = _listed_drafts(spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}"))
-    sorter = drafts.writeStream.foreachBatch(lambda batch, number: _enqueue(batch, number, folder, postings_per_file))
-    sorting = sorter.option("checkpointLocation", f"{folder}/sorting_checkpoint").trigger(**trigger).start()
-    if trigger == CATCH_UP:
-        sorting.awaitTermination()
-
     jobs = (
         spark.readStream.schema(drafts.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{folder}/queue/*")
         .transform(first_sightings, "dedup_key", horizon)
         .transform(finish_jobs)
         .select("capture_id", "item_no", "dedup_key", "fetched_at", *JOB_FIELDS)
     )
 
-    writer = jobs.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    harvesting = writer.trigger(**trigger).start(f"{folder}/output")
+    def work_off(files: Sequence[str]) -> None:
+        for file in files:
+            move(spark, file, f"{folder}/queue/{file.rpartition('/')[2]}")
+        writer = jobs.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+        writer.trigger(**CATCH_UP).start(f"{folder}/output").awaitTermination()
+
+    sort = partial(_add_to_backlog, backlog_dir=f"{folder}/backlog", postings_per_file=postings_per_file)
+    sorter = drafts.writeStream.foreachBatch(sort).option("checkpointLocation", f"{folder}/sorting_checkpoint")
+    sorting, has_ended = sorter.trigger(**trigger).start(), False
     try:
-        while not harvesting.awaitTermination(timeout=5):
-            if error := sorting.exception():
-                raise error
+        # An earlier call may have stopped with files in the queue.
+        work_off([])
+        while not has_ended:
+            has_ended = sorting.awaitTermination(timeout=5)
+            for files in batched(_waiting_files(spark, f"{folder}/backlog"), files_per_batch):
+                work_off(files)
     finally:
         sorting.stop()
-        harvesting.stop()
     return spark.read.schema(jobs.schema).parquet(f"{folder}/output").drop(*JOB_FIELDS)
 
 

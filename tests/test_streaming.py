@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import os
-from itertools import pairwise
+from itertools import count, pairwise
 from unittest import mock
 
 import pytest
@@ -96,13 +96,26 @@ def test_bounded_harvest_forgets_keys(spark, tmp_path):
     assert sorted(row["capture_id"] for row in emitted) == [0, 2, 3]
 
 
-def test_bounded_harvest_reads_a_backlog_in_capture_order_whatever_the_file_times(spark, tmp_path):
+def test_bounded_harvest_reads_a_backlog_in_capture_order_whatever_the_file_times(spark, tmp_path, monkeypatch):
+    move, moves = jobs.move, count(1)
+
+    def move_backdated_and_die_once(spark, source, target):
+        move(spark, source, target)
+        number = next(moves)
+        os.utime(target, (1000 - number, 1000 - number))
+        if number == 2:
+            raise OSError("The job was killed.")
+
+    monkeypatch.setattr(jobs, "move", move_backdated_and_die_once)
     arrivals = tmp_path / "captures.parquet"
     arrivals.mkdir()
     for number, title in enumerate(["cook", "pilot", "baker", "cook"]):
         write_rows(arrivals / f"{number}.parquet", "captures", [list_response(number, 3 * number, title)])
         os.utime(arrivals / f"{number}.parquet", (9 - number, 9 - number))
-    emitted = jobs.stream_harvest_bounded(spark, str(tmp_path), postings_per_file=1, files_per_batch=1)
+    options = dict(output_dir=f"{tmp_path}/job", postings_per_file=1, files_per_batch=1)
+    with pytest.raises(OSError):
+        jobs.stream_harvest_bounded(spark, str(tmp_path), **options)
+    emitted = jobs.stream_harvest_bounded(spark, str(tmp_path), **options)
     assert sorted(row.capture_id for row in emitted.collect()) == [0, 1, 2, 3]
 
 
