@@ -13,7 +13,8 @@ from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
 from jobglean.schemas import JOB_ARCHIVE, JOB_FIELDS, RAW_POSTINGS
-from jobglean.sources.folders import finished_versions, new_folder, next_version
+from jobglean.sources.buckets import BucketedTable
+from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
 
 # Keys that identify a job before normalization, in order of preference.
 RAW_IDENTITY_KEYS = {
@@ -21,8 +22,6 @@ RAW_IDENTITY_KEYS = {
     "location": ("location", "city", "cityState", "workLocation"),
     "source_site": ("source_site", "sourceSite", "site"),
 }
-# About 100 MB as a broadcast table of 8-byte hashes.
-_MAX_BROADCAST_KEYS = 2_000_000
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -114,10 +113,11 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 #
 # The seen set lives in generations, and a reset starts the next. A generation holds the keys that it began with, under
 # "known", and each batch's new jobs, under "passed". Output and seen keys are thus one write and cannot disagree.
+# Lookups go to an index of these keys, which is bucketed and compacted, and catches up whenever it is opened.
 # ---------------------------------------------------------------------------------------------------------------------
 
 
-def _jobs_by_batch(raw_postings: DataFrame, fields: Sequence[str]) -> list[DataFrame]:
+def _jobs_by_batch(raw_postings: DataFrame, fields: Sequence[str]) -> dict[int, DataFrame]:
     """For each ``batch_no`` in order, the batch's first posting of each job, with the given normalized fields.
 
     All batches are normalized in one pass and staged in the shared folder, where each reads only its own files.
@@ -135,8 +135,8 @@ def _jobs_by_batch(raw_postings: DataFrame, fields: Sequence[str]) -> list[DataF
     jobs.write.partitionBy("batch_no").parquet(staging_dir)
 
     staged = spark.read.schema(jobs.schema).parquet(staging_dir)
-    batch_numbers = sorted(row.batch_no for row in staged.select("batch_no").distinct().collect())
-    return [staged.where(F.col("batch_no") == batch_no) for batch_no in batch_numbers]
+    numbers = sorted(int(folder.rpartition("=")[2]) for folder in matching_paths(spark, staging_dir, "batch_no=*"))
+    return {batch_no: staged.where(F.col("batch_no") == batch_no) for batch_no in numbers}
 
 
 def reset_seen_set(spark: SparkSession, state_dir: str) -> str:
@@ -146,22 +146,31 @@ def reset_seen_set(spark: SparkSession, state_dir: str) -> str:
     return generation
 
 
-def read_seen_keys(spark: SparkSession, generation: str) -> DataFrame:
-    """The keys that a generation of a seen set began with, and those that were passed on since."""
+def key_index(spark: SparkSession, index_dir: str, folders: Sequence[str]) -> BucketedTable:
+    """The ``dedup_key`` of all rows in a list of folders that only grows at its end, as a bucketed table.
+
+    Each folder is one append, so the index knows which it still lacks, also after a crash.
+    """
+    index = BucketedTable(spark, index_dir, "dedup_key string", "dedup_key")
+    for folder in folders[index.appends() :]:
+        index.append(spark.read.schema(index.schema).parquet(folder))
+    return index
+
+
+def seen_keys(spark: SparkSession, generation: str) -> BucketedTable:
+    """The keys that a generation of a seen set began with, and those that were passed on since.
+
+    However large a batch is, joining it to them shuffles only the batch.
+    """
+    state_dir, _, number = generation.rpartition("/")
     passed = finished_versions(spark, f"{generation}/passed")
-    return spark.read.schema("dedup_key string").parquet(f"{generation}/known", *passed)
+    return key_index(spark, f"{state_dir}/index/{number}", [f"{generation}/known", *passed])
 
 
 def _pass_on_unseen(batch: DataFrame, generation: str) -> str:
     """Store the batch's jobs that the generation has not seen, which makes them seen, and return their folder."""
-    spark = batch.sparkSession
-    seen = read_seen_keys(spark, generation)
-    # A batch that is small enough picks its own keys out of the history, which is then scanned but not shuffled.
-    if batch.count() <= _MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(batch.select(F.xxhash64("dedup_key").alias("key_hash")))
-        seen = seen.join(hashes, F.xxhash64("dedup_key") == F.col("key_hash"), "left_semi")
-    version = next_version(spark, f"{generation}/passed")
-    batch.join(seen, "dedup_key", "left_anti").write.parquet(version)
+    version = next_version(batch.sparkSession, f"{generation}/passed")
+    seen_keys(batch.sparkSession, generation).joined_to(batch, "left_anti").write.parquet(version)
     return version
 
 
@@ -178,7 +187,7 @@ def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
     generation = finished_versions(spark, state_dir, "known")[-1]
 
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]):
+    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]).values():
         _pass_on_unseen(batch, generation)
 
     schema = (
@@ -197,7 +206,7 @@ def dedup_with_reset(spark: SparkSession, data_dir: str, output_dir: str | None
     state_dir = output_dir or new_folder(spark, "seen")
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     snapshots = []
-    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]):
+    for batch in _jobs_by_batch(raw, ["source_site", "job_id", "title", "location"]).values():
         snapshots.append(_pass_on_unseen(batch, reset_seen_set(spark, state_dir)))
 
     schema = "batch_no int, dedup_key string, posting_id bigint, source_site string, title string, location string"
@@ -211,34 +220,41 @@ def dedup_with_reset(spark: SparkSession, data_dir: str, output_dir: str | None
 STORED_FIELDS = ("source_site", "job_id", "title", "location", "apply_url", "description_html", "date_posted")
 JOB_STORE = (
     "dedup_key string, source_site string, job_id string, title string, location string, apply_url string, "
-    "description_html string, date_posted date, last_batch int, origin string"
+    "description_html string, date_posted date, last_batch int, posting_id bigint, origin string"
 )
 # The store is its latest snapshot with the batches merged since. After this many it is written whole again.
 BATCHES_PER_SNAPSHOT = 16
 
 
-def read_job_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current record of every job. ``origin`` is archive, inserted (by a batch) or updated (in both)."""
+def _current_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each job as the first posting of the last batch that held it, in however many parts that batch came."""
     generation = finished_versions(spark, store_dir, "snapshot")[-1]
     last_batch, archived = F.max("last_batch"), F.bool_or(F.col("origin") != "inserted")
+    record = F.struct(*STORED_FIELDS, "last_batch", "posting_id")
     return (
         spark.read.schema(JOB_STORE)
         .parquet(f"{generation}/snapshot", *finished_versions(spark, generation))
         .groupBy("dedup_key")
         .agg(
-            F.max_by(F.struct(*STORED_FIELDS, "last_batch"), F.struct("last_batch")).alias("job"),
+            F.max_by(record, F.struct("last_batch", F.bitwise_not("posting_id"))).alias("job"),
             F.when(last_batch.isNull(), "archive").when(archived, "updated").otherwise("inserted").alias("origin"),
         )
         .select("dedup_key", "job.*", "origin")
     )
 
 
+def read_job_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current record of every job. ``origin`` is archive, inserted (by a batch) or updated (in both)."""
+    return _current_records(spark, store_dir).drop("posting_id")
+
+
 def upsert_job_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each batch of postings into the stored table with the current record of every job, and return it.
 
     A new store starts from each archived job's first row in the latest run that saw it. A batch inserts or wholly
     replaces its jobs and deletes none. A merge writes only its batch's jobs and counts once they are complete, so one
-    that stops halfway does no harm. A ``batch_no`` that is merged already is skipped unparsed.
+    that stops halfway does no harm. A batch is skipped unparsed if it was merged with the same number and checksum of
+    posting ids, so one that is delivered in parts is merged whole.
     """
     store_dir = output_dir or new_folder(spark, "job-store")
     if not finished_versions(spark, store_dir, "snapshot"):
@@ -252,12 +268,16 @@ def upsert_job_store(spark: SparkSession, data_dir: str, output_dir: str | None
 
     generations = finished_versions(spark, store_dir, "snapshot")
     merges = [merge for generation in generations for merge in finished_versions(spark, generation)]
-    merged = [row.last_batch for row in spark.read.schema("last_batch int").parquet(*merges).distinct().collect()]
+    merged = {row.delivery for row in spark.read.schema("delivery string").parquet(*merges).distinct().collect()}
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    for batch in _jobs_by_batch(raw.where(~F.col("batch_no").isin(merged)), STORED_FIELDS):
+    delivery = F.concat_ws(":", "batch_no", F.count("*"), F.bit_xor(F.xxhash64("posting_id")))
+    fresh = {number: name for number, name in raw.groupBy("batch_no").agg(delivery).collect() if name not in merged}
+
+    for number, batch in _jobs_by_batch(raw.where(F.col("batch_no").isin(list(fresh))), STORED_FIELDS).items():
         generation = finished_versions(spark, store_dir, "snapshot")[-1]
-        changes = batch.withColumnRenamed("batch_no", "last_batch").withColumn("origin", F.lit("inserted"))
+        marks = {"origin": F.lit("inserted"), "delivery": F.lit(fresh[number])}
+        changes = batch.withColumnRenamed("batch_no", "last_batch").withColumns(marks)
         changes.write.parquet(next_version(spark, generation))
         if len(finished_versions(spark, generation)) >= BATCHES_PER_SNAPSHOT:
-            read_job_store(spark, store_dir).write.parquet(f"{next_version(spark, store_dir)}/snapshot")
+            _current_records(spark, store_dir).write.parquet(f"{next_version(spark, store_dir)}/snapshot")
     return read_job_store(spark, store_dir)
