@@ -8,7 +8,6 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,28 +20,31 @@ from jobglean.functions.text import ATTRIBUTES, COMMENT, DECLARATION, readable_t
 from jobglean.schemas import CAPTURES
 from jobglean.sources.folders import use_shared_folder
 
-# Executors get the two UDFs below with each task, so they need not have the package installed.
+# Executors get the UDFs below with each task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _is_typed_as_json() -> Column:
+    return F.lower("content_type").contains("application/json").eqNullSafe(True)
+
+
+def detail_responses(captures: DataFrame) -> DataFrame:
+    """The successful detail captures with ``usable``, which all are but empty JSON. No body is parsed for that."""
+    responses = captures.where((F.col("kind") == "detail") & F.col("status").between(200, 299))
+    return responses.withColumn("usable", ~(_is_typed_as_json() & json_values.spells_falsy(F.col("body"))))
+
+
 def classify_details(captures: DataFrame) -> DataFrame:
-    """The successful detail captures with ``format``, json or html, and ``usable``.
+    """The rows of ``detail_responses`` with ``format``, json or html.
 
-    Every HTML response is usable; empty JSON is not. ``document`` is the JSON value and ``page`` the HTML, with any
-    bytes replaced that Python could not decode.
+    ``document`` is the JSON value and ``page`` the HTML, with any bytes replaced that Python could not decode.
     """
     document = F.col("document")
-    typed_as_json = F.lower("content_type").contains("application/json")
     return (
-        captures.where((F.col("kind") == "detail") & F.col("status").between(200, 299))
-        .withColumn("document", F.explode_outer(F.when(typed_as_json, json_values.parse_value(F.col("body")))))
-        .withColumns(
-            {
-                "page": F.when(document.isNull(), F.make_valid_utf8("body")),
-                "format": F.when(document.isNull(), "html").otherwise("json"),
-                "usable": document.isNull() | json_values.is_truthy(document),
-            }
-        )
+        detail_responses(captures)
+        .withColumn("document", F.explode_outer(F.when(_is_typed_as_json(), json_values.parse_value(F.col("body")))))
+        .withColumn("page", F.when(document.isNull(), F.make_valid_utf8("body")))
+        .withColumn("format", F.when(document.isNull(), "html").otherwise("json"))
     )
 
 
@@ -142,6 +144,9 @@ _TAG = re.compile(
 # Only a tag that holds one of these can match a selector, so the attributes of all others stay unparsed.
 _MAY_MATCH = re.compile(r"description|detail|content|appl|article|main|&")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Names and attribute values that a CSS selector can hold without escapes.
+_CSS_NAME = re.compile(r"[A-Za-z_][\w-]*", re.ASCII)
+_CSS_VALUE = re.compile(r"[\w :-]+")
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ENTITY = re.compile(r"&(?:#(\d++);?|#x([\da-f]++);?|([\da-z]++(?:;|(?!=))))", re.ASCII | re.IGNORECASE)
 
@@ -154,7 +159,7 @@ _ADVERT_PARTS = pa.struct(
         "link": pa.string(),
     }
 )
-_PARTS_BY_EVERY_RULE = pa.struct([*_ADVERT_PARTS, pa.field("markup_by_rule", pa.map_(pa.int32(), pa.string()))])
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "selectors": pa.list_(pa.string())}))
 
 
 def _decode(entity: re.Match) -> str:
@@ -192,46 +197,80 @@ def _first_matches(candidates: list, selectors: tuple) -> Iterator[tuple[int, re
                 break
 
 
-def _markup(element: re.Match, tags: list[re.Match]) -> str:
-    """An element as written: through its end tag, or else up to an ancestor's or to the end of the page."""
-    page, open_names, open_counts, depth = element.string, [], defaultdict(int), -1
+def _elements(tags: list[re.Match]) -> Iterator[tuple[re.Match, str, int]]:
+    """Each element's start tag, its parent's name and its end: after its end tag, or at an ancestor's or the page's."""
+    path, open_counts = [], defaultdict(int)
     for tag in tags:
         closes, opens, _, attributes, _ = tag.groups()
         if opens:
-            name = opens.lower()
-            is_leaf = name in _LEAVES or (attributes.endswith("/") and _SELF_CLOSING.search(attributes))
-            if tag is element:
-                if is_leaf:
-                    return tag[0]
-                depth = len(open_names)
-            if not is_leaf:
-                open_names.append(name)
+            name, parent = opens.lower(), path[-1][0] if path else ""
+            if name in _LEAVES or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+                yield tag, parent, tag.end()
+            else:
+                path.append((name, tag, parent))
                 open_counts[name] += 1
         elif closes and open_counts[name := closes.lower()]:
             closed = None
             while closed != name:
-                closed = open_names.pop()
+                closed, element, parent = path.pop()
                 open_counts[closed] -= 1
-            if len(open_names) <= depth:
-                return page[element.start() : tag.end() if len(open_names) == depth else tag.start()]
-    return page[element.start() :]
+                yield element, parent, tag.end() if closed == name else tag.start()
+    for _, element, parent in path:
+        yield element, parent, len(element.string)
+
+
+def _selectors_of(tag: re.Match, parent: str) -> Iterator[str]:
+    """The simple CSS selectors that match an element: ``#id``, ``.class``, ``p``, ``main > p`` and ``p[role="x"]``."""
+    name, attributes = tag["opens"].lower(), _attributes(tag["attributes"])
+    yield from (f"#{word}" for word in [attributes.get("id", "")] if _CSS_NAME.fullmatch(word))
+    yield from (f".{word}" for word in attributes.get("class", "").split() if _CSS_NAME.fullmatch(word))
+    if _CSS_NAME.fullmatch(name):
+        yield from [name, f"{parent} > {name}"] if _CSS_NAME.fullmatch(parent) else [name]
+        for attribute, value in attributes.items():
+            if _CSS_NAME.fullmatch(attribute) and _CSS_VALUE.fullmatch(value):
+                yield f'{name}[{attribute}="{value}"]'
+
+
+def _selectable(tags: list[re.Match]) -> dict[str, tuple[re.Match, int]]:
+    """For every simple selector that matches on a page, the start tag and the end of its first element."""
+    found = {}
+    for tag, parent, end in sorted(_elements(tags), key=lambda element: element[0].start()):
+        for selector in _selectors_of(tag, parent) if tag["whole"] else ():
+            found.setdefault(selector, (tag, end))
+    return found
 
 
-def _read_advert(page: str, every_rule: bool = False) -> dict:
-    tags = list(_TAG.finditer(page))
+def _usual_description(tags: list[re.Match], candidates: list) -> tuple[int, re.Match, int] | None:
+    """The number of the first description selector that matches, with the start tag and the end of its element."""
+    for number, element, _ in _first_matches(candidates, DESCRIPTION_SELECTORS):
+        return number, element, next(end for tag, _, end in _elements(tags) if tag is element)
+    return None
+
+
+def _read_advert(page: str | None, selector: str | None = None) -> dict:
+    if not page:
+        return {}
+    tags, parts = list(_TAG.finditer(page)), {}
     candidates = _candidates(tags)
-    matches = list(islice(_first_matches(candidates, DESCRIPTION_SELECTORS), None if every_rule else 1))
-    markups = {number: _markup(tag, tags) for number, tag, _ in matches}
-    parts = {"markup_by_rule": markups} if every_rule else {}
-    if matches:
-        number, tag, _ = matches[0]
-        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=markups[number])
+    selected = selector and _selectable(tags).get(selector)
+    if description := (0, *selected) if selected else _usual_description(tags, candidates):
+        number, tag, end = description
+        parts.update(rule_no=number, tag=tag["opens"].lower(), markup=page[tag.start() : end])
     for number, _, attributes in _first_matches(candidates, APPLY_SELECTORS):
         if link := attributes.get("href") or attributes.get("data-href"):
             return parts | {"selector_no": number, "link": link}
     return parts
 
 
+def _spans(page: str) -> list[tuple]:
+    tags, selectors = list(_TAG.finditer(page)), defaultdict(list)
+    if usual := _usual_description(tags, _candidates(tags)):
+        selectors[usual[1:]].append(None)
+    for selector, element in _selectable(tags).items():
+        selectors[element].append(selector)
+    return [(tag.start() + 1, end - tag.start(), own) for (tag, end), own in selectors.items()]
+
+
 @F.arrow_udf(from_arrow_type(_ADVERT_PARTS))
 def advert_parts(pages: pa.Array) -> pa.Array:
     """``struct<rule_no, tag, markup, selector_no, link>``; what a page lacks is null.
@@ -240,13 +279,22 @@ def advert_parts(pages: pa.Array) -> pa.Array:
     written. ``link`` is the unresolved ``href`` or ``data-href`` given by the first apply selector
     whose first element has one.
     """
-    return pa.array([_read_advert(page) if page else {} for page in pages.to_pylist()], _ADVERT_PARTS)
+    return pa.array(map(_read_advert, pages.to_pylist()), _ADVERT_PARTS)
+
 
+@F.arrow_udf(from_arrow_type(_ADVERT_PARTS))
+def selected_advert_parts(pages: pa.Array, selectors: pa.Array) -> pa.Array:
+    """As ``advert_parts``, but each page's own selector, one from ``selectable_spans``, is tried first as rule 0."""
+    return pa.array(map(_read_advert, pages.to_pylist(), selectors.to_pylist()), _ADVERT_PARTS)
 
-@F.arrow_udf(from_arrow_type(_PARTS_BY_EVERY_RULE))
-def parts_by_every_rule(pages: pa.Array) -> pa.Array:
-    """As ``advert_parts``, with ``markup_by_rule``: the first element of each description selector that matches."""
-    return pa.array([_read_advert(page or "", every_rule=True) for page in pages.to_pylist()], _PARTS_BY_EVERY_RULE)
+
+@F.arrow_udf(from_arrow_type(_SPANS))
+def selectable_spans(pages: pa.Array) -> pa.Array:
+    """``array<struct<start, length, selectors>>``: the elements that are the first match of some simple selectors.
+
+    A null among the selectors marks the element that the usual rules take for the description.
+    """
+    return pa.array([_spans(page or "") for page in pages.to_pylist()], _SPANS)
 
 
 def detail_html_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,31 +329,29 @@ def detail_html_apply_url(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------------------------
 
 
-def advert_contents(captures: DataFrame, every_rule: bool = False) -> DataFrame:
+def advert_contents(captures: DataFrame, selector: str | None = None) -> DataFrame:
     """``(capture_id, description, application_url)`` for each successful detail capture, without any shuffle.
 
-    With ``every_rule``, ``markup_by_rule`` also tells what each of the description selectors would give.
+    ``selector`` names a column with a selector, or null, that goes before the usual ones for the description.
     """
-    alternatives = ["parts.markup_by_rule"] if every_rule else []
     return (
         classify_details(captures)
         .transform(_with_json_fields)
-        .withColumn("parts", parts_by_every_rule("page") if every_rule else advert_parts("page"))
+        .withColumn("parts", selected_advert_parts("page", selector) if selector else advert_parts("page"))
         .withColumn("description", F.coalesce("parts.markup", "json_description"))
         .withColumn("link", F.coalesce("parts.link", "json_link"))
         .withColumn("application_url", resolve_link(F.col("site_url"), F.col("link")))
-        .select("capture_id", "description", "application_url", *alternatives)
+        .select("capture_id", "description", "application_url")
     )
 
 
-def usable_answers(captures: DataFrame) -> DataFrame:
-    """``(site_url, url, capture_id, format)`` for each detail address whose first answer is usable."""
+def usable_answers(responses: DataFrame, *columns: str) -> DataFrame:
+    """``(site_url, url, capture_id, *columns)`` for each address whose first of the ``detail_responses`` is usable."""
     return (
-        classify_details(captures)
-        .groupBy("site_url", "url")
-        .agg(F.min(F.struct("seq", "capture_id", "format", "usable")).alias("answer"))
+        responses.groupBy("site_url", "url")
+        .agg(F.min(F.struct("seq", "capture_id", "usable", *columns)).alias("answer"))
         .where(F.col("answer.usable"))
-        .select("site_url", "url", "answer.capture_id", "answer.format")
+        .select("site_url", "url", *(f"answer.{name}" for name in ("capture_id", *columns)))
     )
 
 

@@ -3,6 +3,8 @@
 A posting's detail may be at its own link or at any of ten addresses made from its id. Rather than join
 eleven candidates per posting, each captured address is parsed back into the id it would serve, so a
 posting needs two lookups: one by link and one by id.
+
+Matching runs on addresses alone. Only the responses that win are then parsed, each once and where it is stored.
 """
 
 import re
@@ -13,9 +15,11 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import readable_text, resolve_link, site_folder, without_dot_segments
-from jobglean.operators.adverts import advert_contents, classify_details, usable_answers
+from jobglean.operators.adverts import advert_contents, classify_details, detail_responses, usable_answers
 from jobglean.operators.normalization import POSTING_KEYS, field_value
+from jobglean.operators.partitioning import among
 from jobglean.schemas import CAPTURES, RAW_POSTINGS
+from jobglean.sources.folders import new_folder, stored
 
 # Keys that lead to a posting's detail page, in order of preference.
 LINK_ID_KEYS = ("id", "jobId", "job_id", "requisitionId", "requisition_id", "positionId")
@@ -29,6 +33,9 @@ DETAIL_PATHS = [
 # The paths that are finally tried once more, as API calls that accept only JSON.
 API_PATHS = ["api/job/", "api/jobs/", "services/JobDetail?id="]
 
+# The size of the sites and selectors that may be broadcast, at 64 bytes per row besides their text.
+_MAX_BROADCAST_BYTES = 100_000_000
+
 _DOT_SEGMENT = r"(?:\A|/)\.\.?(?:[/?#]|\z)"
 _UNDER_DETAIL_PATH = r"(?s)\A({})(.*)".format("|".join(map(re.escape, DETAIL_PATHS)))
 
@@ -134,28 +141,49 @@ def best_details(links: DataFrame, details: DataFrame, keep: Sequence[str]) -> D
     )
 
 
-def matched_contents(links: DataFrame, captures: DataFrame, contents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each posting's columns ``keep``, which must identify it, with the ``contents`` of its best detail or nulls.
+def winning_details(links: DataFrame, captures: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each posting's columns ``keep``, which must identify it, with the ``capture_id`` of its detail or null.
 
-    The matching runs on addresses alone, and contents join once, by the winning ``capture_id``. Repeated captures are
-    dropped afterwards, so that adaptive execution can split the postings that share a detail or have none.
+    The result is a stored table, as ``with_contents`` reads it several times.
     """
-    winners = best_details(links, usable_answers(captures), keep).select(*keep, "capture_id")
-    return winners.join(contents.hint("merge"), "capture_id", "left").dropDuplicates(list(keep))
+    winners = best_details(links, usable_answers(detail_responses(captures)), keep).select(*keep, "capture_id")
+    return stored(winners, new_folder(links.sparkSession, "winners"))
+
 
+def with_contents(winners: DataFrame, captures: DataFrame, selectors: DataFrame | None = None) -> DataFrame:
+    """Add ``description`` and ``application_url`` to the rows of ``winning_details``; null where there is no detail.
 
-def _match_postings(raw_postings: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each posting and its site, with its first candidate address whose answer is usable."""
+    The winning ids filter the scan, so no other body is parsed or reaches Python. Repeated captures are dropped after
+    the join, so that adaptive execution can split the postings that share a detail. ``selectors`` gives sites a
+    description selector of their own, as ``(site_url, selector)``.
+    """
+    is_matched = F.col("capture_id").isNotNull()
+    responses = among(captures, F.col("capture_id"), winners)
+    if selectors is not None:
+        size = selectors.agg(F.sum(64 + F.octet_length(F.concat_ws("", "site_url", "selector")))).first()[0] or 0
+        strategy = "broadcast" if size <= _MAX_BROADCAST_BYTES else "merge"
+        responses = responses.join(selectors.hint(strategy), "site_url", "left")
+    contents = advert_contents(responses, None if selectors is None else "selector")
+    return (
+        winners.where(is_matched)
+        .join(contents.hint("merge"), "capture_id")
+        .unionByName(winners.where(~is_matched), allowMissingColumns=True)
+        .dropDuplicates(winners.drop("capture_id").columns)
+    )
+
+
+def _match_postings(raw_postings: DataFrame, details: DataFrame) -> DataFrame:
+    """Each posting and its site, with its first candidate address among ``details``."""
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
     links = with_links(raw_postings.withColumn("posting", posting))
-    return best_details(links, usable_answers(captures), ["posting_id", "site_url"])
+    return best_details(links, details, ["posting_id", "site_url"])
 
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's first candidate address that gave a usable response; null if none did."""
     raw = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    matches = _match_postings(raw, captures)
+    matches = _match_postings(raw, usable_answers(classify_details(captures), "format"))
     return matches.select("posting_id", "candidate_no", "url", "capture_id", "format")
 
 
@@ -166,7 +194,7 @@ def detail_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     # A site has at most eleven rows in this window.
     site = Window.partitionBy("site_url")
     return (
-        _match_postings(raw, captures)
+        _match_postings(raw, usable_answers(detail_responses(captures)))
         .where(F.col("candidate_no").isNotNull())
         .groupBy("site_url", "candidate_no")
         .agg(F.count("*").alias("wins"))
@@ -179,7 +207,7 @@ def awaited_details(links: DataFrame, captures: DataFrame, key: str) -> DataFram
     """``(key, site_url, url)``: the best untried candidate of each posting that has no usable detail."""
     failed = captures.where((F.col("kind") == "detail") & ~F.col("status").between(200, 299).eqNullSafe(True))
     tried = (
-        classify_details(captures)
+        detail_responses(captures)
         .select("site_url", "url", F.struct("seq", "capture_id", "usable").alias("response"))
         .unionByName(failed.select("site_url", "url"), allowMissingColumns=True)
         .groupBy("site_url", "url")
@@ -250,7 +278,7 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     posting = F.explode(json_values.parse_members(F.col("payload"), LINK_ID_KEYS + LINK_KEYS))
     links = with_links(raw.withColumn("posting", posting))
-    matches = matched_contents(links, captures, advert_contents(captures), ["posting_id"])
+    matches = with_contents(winning_details(links, captures, ["posting_id"]), captures)
 
     description = F.col("description")
     is_html = description.contains("<") & description.contains(">")
@@ -282,14 +310,11 @@ def enrichment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("was_described", readable_text(F.col("listed_description")) != "")
         .transform(with_links)
     )
-    details = (
-        advert_contents(captures)
-        .withColumn("describes", readable_text(F.col("description")) != "")
-        .drop("description")
-    )
+    winners = winning_details(postings, captures, ["posting_id", "site_url", "was_described", "listed_url"])
     listed_url, found_url = F.col("listed_url"), F.col("application_url")
     return (
-        matched_contents(postings, captures, details, ["posting_id", "site_url", "was_described", "listed_url"])
+        with_contents(winners, captures)
+        .withColumn("describes", readable_text(F.col("description")) != "")
         .groupBy("site_url")
         .agg(
             F.count("*").alias("postings"),

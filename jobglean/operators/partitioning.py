@@ -1,4 +1,4 @@
-"""Ordered work that stays parallel when one key holds a large share of all rows.
+"""Ordered work that stays parallel when one key holds a large share of all rows, and filters that move no rows.
 
 Three other defences against hot keys need no helper and are written out in the jobs:
 
@@ -18,6 +18,26 @@ from jobglean.sources.folders import use_shared_folder
 
 # The number of parts into which salting splits the rows of a key.
 SALTS = 256
+# About 100 MB as a broadcast table: two million scattered ids, or any choice among 128 million consecutive ones.
+MAX_BROADCAST_WORDS = 2_000_000
+
+
+def among(rows: DataFrame, row_id: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_id``, a long, is that of some row of ``wanted``, which is read twice.
+
+    This is for wide rows that should stay where they are read. The wanted ids are packed into a bitmap, 64 to a word,
+    which is broadcast to the scan, and their range is pushed into it. A bitmap too large for that is joined by a
+    shuffle. Either way the result is exact.
+    """
+    word, bit = F.shiftright(row_id, 6), F.pmod(row_id, 64).cast("int")
+    wanted = wanted.where(row_id.isNotNull())
+    n_words, lowest, highest = wanted.agg(F.count_distinct(word), F.min(row_id), F.max(row_id)).first()
+
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = wanted.groupBy(word.alias("wanted_word")).agg(bits.alias("wanted_bits"))
+    is_wanted = (word == F.col("wanted_word")) & (F.getbit("wanted_bits", bit) == 1)
+    strategy = "broadcast" if n_words <= MAX_BROADCAST_WORDS else "rebalance"
+    return rows.where(row_id.between(lowest, highest)).join(bitmap.hint(strategy), is_wanted, "left_semi")
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
