@@ -3,10 +3,13 @@
 A *list* is an endpoint of a site. It is walked from its first request, and ends before a page that is missing,
 unreadable or empty, or after one that announces no successor. Pages beyond that never count.
 
-Pages are first reduced to a few signals, on which all paging decisions are made. The postings are cut out of the
-bodies in a second scan, so no body is ever shuffled.
+Each body is parsed once, into a *page table* with its arrays and a few signals. All paging decisions are made on the
+signals. The arrays stay where they were written, and the pages that count are brought to them.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from jobglean.operators.discovery import CURSOR_BASED, OFFSET_BASED, PAGE_BASED,
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_value
 from jobglean.operators.partitioning import SALTS
 from jobglean.schemas import CAPTURES, SITE_LINES
-from jobglean.sources.folders import new_folder, use_shared_folder
+from jobglean.sources.buckets import default_buckets, read_bucketed, write_bucketed
+from jobglean.sources.folders import new_folder, stored, use_shared_folder
 
 # Keys that hold the postings and the next page's cursor, each in order of preference.
 ARRAY_KEYS = [
@@ -24,14 +28,17 @@ ARRAY_KEYS = [
 CURSOR_KEYS = ["nextCursor", "next_cursor", "cursor", "continuationToken"]
 
 PAGE_SIZE = 50
-# Each pass over the cursor lists makes their numbered stretches this many times longer.
+# Each pass over the unfinished cursor lists makes their numbered stretches this many times longer.
 _JUMPS_PER_PASS = 8
 # Numbered lists are cut into blocks of this many pages, which are handled independently.
 _PAGES_PER_BLOCK = 1024
+# The page table is bucketed by runs of this many pages, as a task reads them.
+_PAGES_PER_RUN = 512
 
 ENDPOINT = ["site_url", "method", "url"]
 LIST = [*ENDPOINT, "pagination_type"]
-_PAGE = ["page_cursor", "capture_id", "array_key", "item_count", "continues", "next_cursor"]
+_REQUEST = [*LIST, "page_no", "page_cursor"]
+_SIGNALS = ["capture_id", "answered", "readable", "known_key", "array_lengths", "has_more", "next_cursor"]
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -59,7 +66,7 @@ def _has_more(page: Column) -> Column:
 
 
 def _read_signals(captures: DataFrame) -> DataFrame:
-    """The successful list captures with ``readable``, ``has_more``, ``next_cursor`` and their candidate arrays.
+    """The list captures with ``answered``, ``readable``, ``has_more``, ``next_cursor`` and their candidate arrays.
 
     ``known_key`` is the first of ``ARRAY_KEYS`` that holds an array, even an empty one. ``arrays`` has that
     array or, without one, all arrays that start with an object, and ``array_lengths`` has their lengths.
@@ -67,8 +74,9 @@ def _read_signals(captures: DataFrame) -> DataFrame:
     page, known_key = F.col("page"), F.col("known_key")
     candidates = F.map_filter(page, lambda key, value: F.coalesce(key == known_key, value.startswith("[{")))
     return (
-        captures.where((F.col("kind") == "list") & F.col("status").between(200, 299))
-        .withColumn("page", F.explode_outer(json_values.parse_object(F.col("body"))))
+        captures.where(F.col("kind") == "list")
+        .withColumn("answered", F.col("status").between(200, 299).eqNullSafe(True))
+        .withColumn("page", F.explode_outer(F.when(F.col("answered"), json_values.parse_object(F.col("body")))))
         .withColumn("known_key", F.get(F.filter(F.lit(ARRAY_KEYS), lambda key: page[key].startswith("[")), 0))
         .withColumns(
             {
@@ -107,21 +115,65 @@ def _choose_array(pages: DataFrame) -> DataFrame:
     return chosen.withColumn("item_count", F.coalesce(lengths[F.col("array_key")], F.lit(0)))
 
 
-def page_items(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """One row per object on the given pages, which have a ``capture_id`` and an ``array_key``.
+def _run_of_page() -> Column:
+    return F.call_function("div", F.col("page_id"), F.lit(_PAGES_PER_RUN)).alias("run")
+
+
+def _page_table(signals: DataFrame) -> DataFrame:
+    """Store signals with the elements of their ``arrays``, and with the numbers of those that are ``skipped``.
+
+    Every row gets a ``page_id``, which tells even repeated captures apart. The table is bucketed by runs of these ids,
+    so a task writes one file per run. Buckets by capture would need a shuffle, or a file per task and bucket.
+    """
+    spark, arrays = signals.sparkSession, F.col("arrays")
+
+    def not_objects(_: Column, items: Column) -> Column:
+        return F.array_compact(F.transform(items, lambda item, i: F.when(item.startswith("{"), None).otherwise(i + 1)))
+
+    table = (
+        signals.drop("kind", "params", "status", "content_type", "body", "page")
+        .withColumn("arrays", F.transform_values(arrays, lambda _, value: json_values.elements_of(value)))
+        .withColumns(
+            {
+                "array_lengths": F.transform_values(arrays, lambda _, items: F.size(items)),
+                "skipped": F.transform_values(arrays, not_objects),
+                "page_id": F.monotonically_increasing_id(),
+            }
+        )
+        .select("*", _run_of_page())
+    )
+    folder = new_folder(spark, "pages")
+    write_bucketed(table, folder, "run", default_buckets(spark))
+    schema = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+    return read_bucketed(spark, [folder], schema, "run", default_buckets(spark))
+
+
+def with_items(pages: DataFrame, page_table: DataFrame) -> DataFrame:
+    """Add ``fetched_at`` and ``items``, the array under their ``array_key``, to rows with distinct ``page_id``.
 
-    The object is the JSON value ``item``. ``item_no`` also counts the elements that are skipped.
+    The rows are gathered per run and joined to the table's buckets, so no array is shuffled.
     """
-    array = ["capture_id", "array_key"]
-    arrays = _read_signals(captures).select("capture_id", "fetched_at", F.inline_outer(F.map_entries("arrays")))
-    elements = F.from_json("value", "array<string>")
-    # Postings compress so well that Spark's size estimate would have them broadcast; the hint rules that out.
-    # Repeated captures are dropped after the join, which has sorted them already.
+    wanted = (
+        pages.select(_run_of_page(), F.struct("*").alias("page"))
+        .repartition(default_buckets(pages.sparkSession), "run")
+        .groupBy("run")
+        .agg(F.collect_list("page").alias("pages"))
+        .withColumn("page_ids", F.col("pages.page_id"))
+    )
+    place = F.array_position("page_ids", F.col("page_id")).cast("int")
+    return (
+        page_table.join(wanted.hint("merge"), "run")
+        .where(place > 0)
+        .select(F.get("pages", place - 1).alias("page"), "fetched_at", "arrays")
+        .select("page.*", "fetched_at", F.col("arrays")[F.col("page.array_key")].alias("items"))
+    )
+
+
+def page_items(pages: DataFrame, page_table: DataFrame) -> DataFrame:
+    """One row per object on the given pages, as the JSON value ``item``. ``item_no`` also counts other elements."""
     return (
-        arrays.withColumnRenamed("key", "array_key")
-        .join(pages.hint("merge"), array)
-        .dropDuplicates(array)
-        .select(*pages.columns, "fetched_at", F.posexplode(elements).alias("item_no", "item"))
+        with_items(pages, page_table)
+        .select(*pages.columns, "fetched_at", F.posexplode("items").alias("item_no", "item"))
         .where(F.col("item").startswith("{"))
         .withColumn("item_no", F.col("item_no") + 1)
     )
@@ -143,17 +195,17 @@ def list_page_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings on every list response, one by one, whether or not its page belongs to a list."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    page_table = _page_table(_read_signals(captures))
     filled_pages = (
-        _read_signals(captures)
-        .join(_probed_keys(captures), ENDPOINT, "left")
+        page_table.join(_probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .where(F.col("item_count") > 0)
-        .select("capture_id", "array_key")
-        .dropDuplicates(["capture_id"])
+        .groupBy("capture_id", "array_key")
+        .agg(F.min("page_id").alias("page_id"))
     )
     item, posting = F.col("item"), F.col("posting")
     return (
-        page_items(filled_pages, captures)
+        page_items(filled_pages, page_table)
         .withColumn("posting", json_values.members_of(item, FIELD_SPELLINGS["job_id"] + FIELD_SPELLINGS["title"]))
         .select(
             "capture_id",
@@ -174,6 +226,7 @@ def repeated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     response = F.struct("seq", "capture_id", "known_key", "array_lengths", F.sha2("body", 256).alias("digest"))
     filled_answers = (
         _read_signals(captures)
+        .where(F.col("answered"))
         .groupBy(*ENDPOINT, sorted_params)
         .agg(F.min_by(response, F.struct("seq", "capture_id")).alias("answer"))
         .select(*ENDPOINT, "answer.*")
@@ -229,20 +282,15 @@ def _walkable_requests(captures: DataFrame) -> DataFrame:
     )
 
 
-def _list_answers(captures: DataFrame) -> DataFrame:
-    """The signals of the first successful response to each request that a walk could send."""
-    signals = F.struct("capture_id", "known_key", "array_lengths", "has_more", "next_cursor")
-    return (
-        _read_signals(_walkable_requests(captures))
-        .groupBy(*LIST, "page_no", "page_cursor")
-        .agg(F.min_by(signals, F.struct("seq", "capture_id")).alias("answer"))
-        .select(*LIST, "page_no", "page_cursor", "answer.*")
-    )
+def _list_answers(signals: DataFrame, *columns: str) -> DataFrame:
+    """For each request, the signals and further ``columns`` of its first successful response, or else of a failure."""
+    answer_first = F.struct(~F.col("answered"), "seq", "capture_id")
+    answer = F.min_by(F.struct(*_SIGNALS, *columns), answer_first).alias("answer")
+    return signals.groupBy(*_REQUEST).agg(answer).select(*_REQUEST, "answer.*")
 
 
-def _filled_pages(answers: DataFrame) -> DataFrame:
-    """The answers that hold items, with whether each ``continues`` its list. Checkpointed, as walks read them twice."""
-    use_shared_folder(answers.sparkSession)
+def _judged(answers: DataFrame) -> DataFrame:
+    """Answers with their array and whether each ``continues`` its list. Stored, as a walk reads them several times."""
     style = F.col("pagination_type")
     continues = (
         F.when(style == PAGE_BASED, F.col("has_more"))
@@ -250,8 +298,16 @@ def _filled_pages(answers: DataFrame) -> DataFrame:
         .when(style == CURSOR_BASED, F.col("next_cursor").isNotNull())
         .otherwise(False)
     )
-    filled = _choose_array(answers).where(F.col("item_count") > 0).withColumn("continues", continues)
-    return filled.select(*LIST, "page_no", *_PAGE).checkpoint()
+    judged = _choose_array(answers).withColumn("continues", continues)
+    judged = judged.drop("schema_keys", "known_key", "array_lengths", "has_more")
+    return stored(judged, new_folder(answers.sparkSession, "answers"))
+
+
+def _filled_pages(captures: DataFrame, style: str) -> DataFrame:
+    """The answers that hold items, of all captured lists in one paging style."""
+    requests = _walkable_requests(captures).where(F.col("pagination_type") == style)
+    answers = _list_answers(_read_signals(requests)).join(_probed_keys(captures), ENDPOINT, "left")
+    return _judged(answers).where(F.col("item_count") > 0)
 
 
 def _follow_numbers(pages: DataFrame) -> DataFrame:
@@ -277,84 +333,88 @@ def _follow_numbers(pages: DataFrame) -> DataFrame:
         pages.withColumn("block", block)
         .join(breaks, [*LIST, "block"])
         .where(page_no < F.col("first_break"))
-        .select(*LIST, page_no.cast("int"), *_PAGE)
+        .withColumn("page_no", page_no.cast("int"))
+        .select(*pages.columns)
+    )
+
+
+def _jump(nodes: DataFrame, span: int) -> DataFrame:
+    """One pass of pointer jumping, over nodes that are numbered up to ``span`` and whose successor is that far on."""
+    position, successor, jumps = F.col("position"), F.col("successor"), F.col("jumps")
+    targets = nodes.select(F.col("node").alias("target"), successor.alias("beyond"))
+    # A node whose path has ended looks itself up, since null keys would all meet in one task.
+    is_target = F.coalesce(successor, "node") == F.col("target")
+    stops = F.array_append("stops", successor).alias("stops")
+    onward = F.when(successor.isNotNull(), F.col("beyond")).alias("successor")
+    walked = nodes.withColumn("stops", F.array("node"))
+    for _ in range(_JUMPS_PER_PASS - 1):
+        walked = walked.join(targets, is_target, "left").select("path", "node", position, stops, onward)
+    return (
+        walked.select("path", position, successor, F.posexplode("stops").alias("jumps", "node"))
+        .where((jumps == 0) | (position.isNotNull() & F.col("node").isNotNull()))
+        .groupBy("path", "node")
+        .agg(
+            F.max(F.when(jumps == 0, successor)).alias("successor"),
+            F.min(position + jumps.cast("bigint") * span).alias("position"),
+        )
     )
 
 
 def path_positions(links: DataFrame) -> DataFrame:
     """``(node, position)`` for the nodes reached from a head, which has position 1.
 
-    ``links`` has one row per node: ``(node, successor, is_head)``. A path ends where it would meet itself.
-    Each pass multiplies both the numbered stretch and the distance that ``successor`` spans by eight (pointer jumping),
-    so a path of a million nodes takes seven passes.
+    ``links`` has one row per node: ``(path, node, successor, is_head)``. A successor is a node with the same ``path``,
+    and a path ends where it would meet itself. Each pass makes the numbered stretches eight times longer, so a million
+    nodes take seven. A path that has ended is retired with all its nodes, and longer ones go on without it.
 
     Every pass is written as a table. A checkpoint would inherit the size estimate of its plan, which the self-joins
     raise to a power each time, until merely computing that number takes longer than the pass.
     """
-    spark = links.sparkSession
-    position, successor, jumps = F.col("position"), F.col("successor"), F.col("jumps")
-    passes_dir = new_folder(spark, "paths")
-    nodes = links.select("node", successor, F.when(F.col("is_head"), 1).cast("bigint").alias("position"))
-    span = 1
+    position, passes_dir = F.col("position"), new_folder(links.sparkSession, "paths")
+    nodes = links.select("path", "node", "successor", F.when(F.col("is_head"), 1).cast("bigint").alias("position"))
+    stretches, numbered, span = [], 0, 1
     while True:
-        nodes.write.parquet(f"{passes_dir}/{span}")
-        nodes = spark.read.schema(nodes.schema).parquet(f"{passes_dir}/{span}")
-        if nodes.where(position == span).isEmpty():
-            return nodes.where(position.isNotNull()).select("node", "position")
-
-        # A node whose path has ended looks itself up, since null keys would all meet in one task.
-        targets = nodes.select(F.col("node").alias("target"), successor.alias("beyond"))
-        walked = nodes.withColumn("stops", F.array("node"))
-        for _ in range(_JUMPS_PER_PASS - 1):
-            walked = walked.join(targets, F.coalesce(successor, "node") == F.col("target"), "left").select(
-                "node",
-                position,
-                F.array_append("stops", successor).alias("stops"),
-                F.when(successor.isNotNull(), F.col("beyond")).alias("successor"),
-            )
-        nodes = (
-            walked.select(position, successor, F.posexplode("stops").alias("jumps", "node"))
-            .where((jumps == 0) | (position.isNotNull() & F.col("node").isNotNull()))
-            .groupBy("node")
-            .agg(
-                F.max(F.when(jumps == 0, successor)).alias("successor"),
-                F.min(position + jumps.cast("bigint") * span).alias("position"),
-            )
-        )
-        span *= _JUMPS_PER_PASS
+        nodes = stored(nodes, f"{passes_dir}/{span}")
+        stretches.append(nodes.where(position > numbered).select("node", "position"))
+        is_lone_head = (position == 1) & F.col("successor").isNull()
+        unfinished = nodes.where((position == span) & ~is_lone_head).select("path")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, stretches)
+        nodes = _jump(nodes.join(unfinished, "path", "left_semi"), span)
+        numbered, span = span, span * _JUMPS_PER_PASS
 
 
 def _follow_cursors(pages: DataFrame) -> DataFrame:
     """Keep and number the pages that the cursors reach; the order in which they were fetched plays no part."""
     targets = pages.select(*LIST, "page_cursor", "capture_id").toDF(*LIST, "next_cursor", "successor")
     links = pages.join(targets, [*LIST, "next_cursor"], "left").select(
-        F.col("capture_id").alias("node"), "successor", F.col("page_cursor").isNull().alias("is_head")
+        F.xxhash64(*LIST).alias("path"),
+        F.col("capture_id").alias("node"),
+        "successor",
+        F.col("page_cursor").isNull().alias("is_head"),
     )
     reached = pages.join(path_positions(links).withColumnRenamed("node", "capture_id"), "capture_id")
-    return reached.select(*LIST, F.col("position").cast("int").alias("page_no"), *_PAGE)
+    return reached.withColumn("page_no", F.col("position").cast("int")).select(*pages.columns)
 
 
 def page_number_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that count for every captured list that is paged by page number."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    answers = _list_answers(captures).where(F.col("pagination_type") == PAGE_BASED)
-    pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
+    pages = _filled_pages(captures, PAGE_BASED)
     return _follow_numbers(pages).select(*ENDPOINT, "page_no", "capture_id", "item_count")
 
 
 def offset_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that count for every captured list that is paged by offset and limit."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    answers = _list_answers(captures).where(F.col("pagination_type") == OFFSET_BASED)
-    pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
+    pages = _filled_pages(captures, OFFSET_BASED)
     return _follow_numbers(pages).select(*ENDPOINT, "page_no", "capture_id", "item_count")
 
 
 def cursor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages reached by following cursor tokens, however far, without running into loops."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    answers = _list_answers(captures).where(F.col("pagination_type") == CURSOR_BASED)
-    pages = _filled_pages(answers.join(_probed_keys(captures), ENDPOINT, "left"))
+    pages = _filled_pages(captures, CURSOR_BASED)
     return _follow_cursors(pages).select(*ENDPOINT, "page_no", "page_cursor", "capture_id", "item_count")
 
 
@@ -363,12 +423,26 @@ def cursor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------------------------
 
 
-def walk_lists(endpoints: DataFrame, captures: DataFrame) -> DataFrame:
-    """The pages that count for the given endpoints, each walked in its own ``pagination_type``."""
-    pages = _filled_pages(_list_answers(captures).join(endpoints.select(*LIST, "schema_keys"), LIST))
-    by_cursor = F.col("pagination_type") == CURSOR_BASED
-    numbered = _follow_numbers(pages.where(~by_cursor))
-    return numbered.unionByName(_follow_cursors(pages.where(by_cursor)))
+class Walk(NamedTuple):
+    """The ``pages`` that count, the ``answers`` to all requests of their lists, and the table with their arrays."""
+
+    pages: DataFrame
+    answers: DataFrame
+    page_table: DataFrame
+
+    def items(self, *columns: str) -> DataFrame:
+        """The objects on the pages that count, as ``page_items`` gives them, with these columns of their page."""
+        return page_items(self.pages.select("page_id", "array_key", *columns), self.page_table)
+
+
+def walk_lists(endpoints: DataFrame, captures: DataFrame, *columns: str) -> Walk:
+    """Walk the list of each endpoint in its own ``pagination_type``. Pages get these ``columns`` of their endpoint."""
+    page_table = _page_table(_read_signals(_walkable_requests(captures)))
+    lists = endpoints.select(*LIST, "schema_keys", *columns)
+    answers = _judged(_list_answers(page_table, "page_id", "skipped").join(lists, LIST))
+    filled, by_cursor = answers.where(F.col("item_count") > 0), F.col("pagination_type") == CURSOR_BASED
+    pages = _follow_numbers(filled.where(~by_cursor)).unionByName(_follow_cursors(filled.where(by_cursor)))
+    return Walk(stored(pages, new_folder(captures.sparkSession, "walk")), answers, page_table)
 
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +451,8 @@ def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     endpoints = probe_trials(site_entries(lines).where(F.col("is_address")), captures).where(F.col("chosen"))
     return (
-        page_items(walk_lists(endpoints, captures), captures)
+        walk_lists(endpoints, captures)
+        .items("site_url", "page_no", "capture_id")
         .withColumn("posting", json_values.members_of(F.col("item"), FIELD_SPELLINGS["job_id"]))
         .withColumn("job_id", field_value(F.col("posting"), "job_id"))
         .withColumn("job_json", json_values.as_json(F.col("item")))
@@ -393,39 +468,74 @@ def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = probe_trials(site_entries(lines).where(F.col("is_address")), captures, extras=["declared_total"])
     endpoints = trials.where(F.col("chosen")).checkpoint()
 
-    postings = page_items(walk_lists(endpoints, captures), captures)
+    n_objects = F.col("item_count") - F.size(F.col("skipped")[F.col("array_key")])
+    totals = walk_lists(endpoints, captures).pages.groupBy("site_url").agg(F.sum(n_objects).alias("collected"))
     collected, declared = F.col("collected"), F.col("declared")
     return (
-        endpoints.join(postings.groupBy("site_url").agg(F.count("*").alias("collected")), "site_url", "left")
+        endpoints.join(totals, "site_url", "left")
         .fillna({"collected": 0})
         .select("site_url", "pagination_type", collected, F.col("declared_total").alias("declared"))
         .withColumn("missing", F.when(declared <= collected, 0).otherwise(declared - collected))
     )
 
 
-def next_list_requests(endpoints: DataFrame, taken_pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """The next request of each site whose walk ended only because that request has no answer yet."""
-    style, page_no = F.col("pagination_type"), F.col("page_no")
-    request = F.struct("page_no", "page_cursor")
-    last_pages = taken_pages.groupBy("site_url").agg(F.max(F.struct(page_no, "continues", "next_cursor")).alias("last"))
-    wanted = (
+def _request_key() -> Column:
+    """What tells the requests of a list apart: the cursor, or else the page number."""
+    page_no = F.when(F.col("pagination_type") != CURSOR_BASED, F.col("page_no"))
+    return F.struct(page_no.alias("page_no"), "page_cursor").alias("request")
+
+
+def _stopping_points(endpoints: DataFrame, taken_pages: DataFrame) -> DataFrame:
+    """The ``page_no`` and ``request`` before which each site's walk stopped, unless its last page ended the list."""
+    last = F.max(F.struct("page_no", "continues", "next_cursor")).alias("last")
+    return (
         endpoints.select(*LIST)
-        .join(last_pages, "site_url", "left")
+        .join(taken_pages.groupBy("site_url").agg(last), "site_url", "left")
         .where(F.col("last").isNull() | F.col("last.continues"))
-        .withColumn("page_no", F.when(style != CURSOR_BASED, F.coalesce("last.page_no", F.lit(0)).cast("bigint") + 1))
-        .withColumn("page_cursor", F.when(style == CURSOR_BASED, F.col("last.next_cursor")))
-        .withColumn("request", request)
+        .withColumn("page_no", F.coalesce("last.page_no", F.lit(0)).cast("bigint") + 1)
+        .withColumn("page_cursor", F.when(F.col("pagination_type") == CURSOR_BASED, F.col("last.next_cursor")))
+        .select(*_REQUEST, _request_key())
+    )
+
+
+def cut_off_lists(endpoints: DataFrame, walk: Walk) -> DataFrame:
+    """``(site_url, page_no, reason, capture_id)`` for each list that stopped at a page which should have had postings.
+
+    An empty array after the first page is how many lists end, and is not reported.
+    """
+    answered = F.col("answered")
+    reason = (
+        F.when(answered.isNull(), "not_fetched")
+        .when(~answered, "fetch_failed")
+        .when(F.col("item_count") > 0, "cursor_loop")
+        .when(~F.col("readable"), "unreadable_page")
+        .when(F.col("array_key").isNull(), "no_array")
+        .when(F.col("page_no") == 1, "empty_list")
     )
+    outcomes = walk.answers.select(*LIST, _request_key(), "capture_id", answered, "readable", "array_key", "item_count")
+    return (
+        _stopping_points(endpoints, walk.pages)
+        .join(outcomes, [*LIST, "request"], "left")
+        .withColumns({"reason": reason, "capture_id": F.when(answered, F.col("capture_id"))})
+        .where(F.col("reason").isNotNull())
+        .select("site_url", F.col("page_no").cast("int"), "reason", "capture_id")
+    )
+
+
+def next_list_requests(endpoints: DataFrame, taken_pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """The next request of each site whose walk ended only because that request has no answer yet."""
+    style, page_no = F.col("pagination_type"), F.col("page_no")
     attempts = (
         _walkable_requests(captures)
-        .groupBy(*LIST, request.alias("request"))
+        .groupBy(*LIST, _request_key())
         .agg(
             F.count_distinct("capture_id").alias("attempts"),
             F.count_if(F.col("status").between(200, 299)).alias("answers"),
         )
     )
     return (
-        wanted.join(attempts, [*LIST, "request"], "left")
+        _stopping_points(endpoints, taken_pages)
+        .join(attempts, [*LIST, "request"], "left")
         .fillna({"attempts": 0, "answers": 0})
         .where(F.col("answers") == 0)
         .select(
@@ -449,4 +559,4 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     trials = probe_trials(site_entries(lines).where(F.col("is_address")), captures)
     endpoints = trials.where(F.col("chosen")).checkpoint()
-    return next_list_requests(endpoints, walk_lists(endpoints, captures), captures)
+    return next_list_requests(endpoints, walk_lists(endpoints, captures).pages, captures)
