@@ -20,10 +20,10 @@ from jobglean.operators import (
     monitoring,
     normalization,
 )
-from jobglean.plans import harvest, healing
+from jobglean.plans import harvest, healing, vacancies
 from jobglean.schemas import CAPTURES, CSV_OPTIONS
 from jobglean.sources import storage
-from jobglean.sources.folders import finished_versions, next_version
+from jobglean.sources.folders import next_version, published_folders
 from jobglean.streaming import jobs as streaming_jobs
 
 log = logging.getLogger("jobglean")
@@ -46,8 +46,8 @@ SESSION_SETTINGS = {
 }
 
 _MODULES = (
-    harvest, healing, discovery, listing, adverts, enrichment, normalization, deduplication, storage, monitoring,
-    history, estimates, learning, streaming_jobs,
+    harvest, healing, vacancies, discovery, listing, adverts, enrichment, normalization, deduplication, storage,
+    monitoring, history, estimates, learning, streaming_jobs,
 )
 # Every job over a folder of tables, by name.
 JOBS = {
@@ -77,18 +77,25 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         captures = spark.read.format(args.captures_format).schema(CAPTURES).load(args.captures)
 
-    jobs_dir = f"{args.output}/jobs"
     options = {"enrich": args.details, "inspect_scripts": args.scripts, "vendor": args.vendor}
+    repairs = spark.read.parquet(args.repairs) if getattr(args, "repairs", None) else None
+    if args.command == "track":
+        store_dir = f"{args.output}/vacancies"
+        vacancies.apply_crawl(sites, captures, store_dir, repairs=repairs, **options)
+        current, closed = vacancies.read_open_jobs(spark, store_dir), vacancies.read_closed_jobs(spark, store_dir)
+        print(f"{current.count()} current and {closed.count()} closed jobs in {store_dir}")
+        return
     if args.command == "harvest":
-        repairs = spark.read.parquet(args.repairs) if args.repairs else None
         jobs = harvest.run_harvest(sites, captures, args.output, seen_dir=args.seen, repairs=repairs, **options)
         print(f"{sites.count()} sites processed, {jobs.count()} unique jobs; statistics: {args.output}/site_stats")
+        losses = sorted(harvest.read_losses(spark, args.output).groupBy("reason").count().collect())
+        print("Losses:", ", ".join(f"{number} {reason}" for reason, number in losses) or "none")
     else:
         steps = {"sites_per_step": args.sites_per_step, "max_steps": args.max_steps}
         state_dir = args.state or f"{args.output}/state"
         run = harvest.run_in_steps(sites, captures, state_dir, output_dir=args.output, **steps, **options)
         print(f"{run.site_stats.count()} sites finished, {run.sites_left} left")
-    print(f"Jobs: {max(finished_versions(spark, jobs_dir), default='none yet')}")
+    print("Jobs:", *(published_folders(spark, f"{args.output}/jobs") or ["none yet"]))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +110,6 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {
         "--output": ("output_dir", args.output),
         "--history": ("history_dir", args.history),
-        "--crawl": ("crawl", args.crawl),
         "--horizon": ("horizon", args.horizon),
         "--every": ("trigger", args.every and {"processingTime": args.every}),
     }
@@ -135,7 +141,9 @@ def _parser() -> argparse.ArgumentParser:
 
     in_one_go = commands.add_parser("harvest", help="Run the full harvest.", parents=[full_run])
     in_one_go.add_argument("--seen", help="folder of a lasting seen set; only jobs that it lacks are published")
-    in_one_go.add_argument("--repairs", help="the Parquet result of heal_changed_sites, to apply to changed sites")
+    track = commands.add_parser("track", help="Update the open and closed vacancies from a crawl.", parents=[full_run])
+    for command in (in_one_go, track):
+        command.add_argument("--repairs", help="the Parquet result of heal_changed_sites, to apply to changed sites")
     resume = commands.add_parser("resume", help="Start or continue a harvest in durable steps.", parents=[full_run])
     resume.add_argument("--state", help="folder for this run's steps; by default 'state' in the output folder")
     resume.add_argument("--sites-per-step", type=int, default=harvest.SITES_PER_STEP)
@@ -158,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder in which a job keeps its output or state from call to call")
     run.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
     run.add_argument("--history", help="let a job read this CSV history of harvests instead of stats_log")
-    run.add_argument("--crawl", help="let healing read this table of responses instead of captures")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument("--horizon", help="let a stream forget state after this much fetch time, such as '12 hours'")
     return parser

@@ -1,8 +1,8 @@
-"""The full run: from a site list and captured responses to unique, normalized jobs and per-site statistics.
+"""The full run: from a site list and captured responses to unique jobs, per-site statistics and a record of losses.
 
 All sites are handled in the same Spark jobs: detect each site's endpoint, walk its list, keep the first posting of
-each job, add what its detail page says and clean it. Details and cleaning change nothing about a job's identity, so
-duplicates are removed first, and only the survivors are matched and cleaned.
+each job, add what its detail page says and clean it. Every choice is made on narrow rows of keys and positions. Only
+the postings and details that were chosen are then read in full, and the jobs are written once.
 """
 
 import datetime
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
-from jobglean.operators.adverts import advert_contents
-from jobglean.operators.deduplication import read_seen_keys, reset_seen_set
+from jobglean.operators.deduplication import key_index, reset_seen_set, seen_keys
 from jobglean.operators.discovery import (
     DEFAULT_VENDOR,
     OFFSET_BASED,
@@ -24,13 +23,28 @@ from jobglean.operators.discovery import (
     listed_sites,
     probe_trials,
 )
-from jobglean.operators.enrichment import LINK_KEYS, awaited_details, matched_contents, with_links
-from jobglean.operators.listing import ENDPOINT, LIST, next_list_requests, page_items, walk_lists
+from jobglean.operators.enrichment import (
+    LINK_ID_KEYS,
+    LINK_KEYS,
+    awaited_details,
+    winning_details,
+    with_contents,
+    with_links,
+)
+from jobglean.operators.listing import ENDPOINT, LIST, Walk, cut_off_lists, next_list_requests, walk_lists, with_items
 from jobglean.operators.monitoring import plan_retries, site_health
-from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
+from jobglean.operators.normalization import (
+    DRAFT_COLUMNS,
+    FIELD_SPELLINGS,
+    POSTING_KEYS,
+    extract_fields,
+    field_value,
+    finish_jobs,
+)
 from jobglean.operators.partitioning import with_running_total
-from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, KINDS, NO_ENDPOINT, SITE_LINES, STATS_LOG
-from jobglean.sources.folders import finished_versions, new_folder, next_version, use_shared_folder
+from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, KINDS, LOSSES, NO_ENDPOINT, SITE_LINES, STATS_LOG
+from jobglean.sources.buckets import BucketedTable
+from jobglean.sources.folders import finished_versions, new_folder, next_version, stored
 from jobglean.sources.storage import append_stats_history, publish_jobs
 
 # Where a posting stands in the run; the first posting of a job is the one that is kept.
@@ -46,11 +60,27 @@ class EmptySiteListError(ValueError):
 # ---------------------------------------------------------------------------------------------------------------------
 
 
-def _working_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
-    """Each site's chosen endpoint, with the ``site_ord`` of its first listing and its number of ``listings``."""
-    use_shared_folder(sites.sparkSession)
+class Harvest(NamedTuple):
+    """The stages of a harvest. All but ``jobs`` are stored tables, so store those before reading them twice.
+
+    ``firsts`` has the key and position of each job's first posting and, with enrichment, its detail's ``capture_id``.
+    """
+
+    endpoints: DataFrame
+    walk: Walk
+    firsts: DataFrame
+    jobs: DataFrame
+
+
+def require_sites(sites: DataFrame) -> None:
+    """Refuse to start a run for an empty site list."""
+    if sites.isEmpty():
+        raise EmptySiteListError("The site list is empty.")
+
+
+def _chosen_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
     listed = sites.groupBy("site_url").agg(F.min("site_ord").alias("site_ord"), F.count("*").alias("listings"))
-    return trials.where(F.col("chosen")).select(*LIST, "schema_keys").join(listed, "site_url").checkpoint()
+    return trials.where(F.col("chosen")).select(*LIST, "schema_keys").join(listed, "site_url")
 
 
 def _with_repaired_routes(trials: DataFrame, captures: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -61,91 +91,131 @@ def _with_repaired_routes(trials: DataFrame, captures: DataFrame, repairs: DataF
     return unchanged.unionByName(repaired.withColumn("chosen", F.lit(True)))
 
 
-def _listed_postings(endpoints: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """The postings on the pages that count, as drafts with their position, links and ``dedup_key``."""
-    placed_pages = pages.select("site_url", "page_no", "capture_id", "array_key").join(
-        endpoints.select("site_url", "site_ord", "listings"), "site_url"
-    )
-    return (
-        page_items(placed_pages, captures)
-        .withColumn("posting", json_values.members_of(F.col("item"), POSTING_KEYS + LINK_KEYS))
-        .transform(extract_fields)
-        .transform(with_links)
-        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
-    )
+def working_endpoints(
+    sites: DataFrame,
+    captures: DataFrame,
+    inspect_scripts: bool = True,
+    vendor: str = DEFAULT_VENDOR,
+    repairs: DataFrame | None = None,
+) -> DataFrame:
+    """Each site's chosen endpoint, with the ``site_ord`` of its first listing and its number of ``listings``.
 
+    With ``repairs`` it also has the site's ``key_renames`` and ``selector``, which the later stages then apply.
+    """
+    trials = probe_trials(sites, captures, inspect_scripts, vendor)
+    if repairs is None:
+        endpoints = _chosen_endpoints(sites, trials)
+    else:
+        rerouted = _chosen_endpoints(sites, _with_repaired_routes(trials, captures, repairs))
+        endpoints = rerouted.join(repairs.select("site_url", "key_renames", "selector"), "site_url", "left")
+    return stored(endpoints, new_folder(sites.sparkSession, "endpoints"))
 
-def with_repaired_fields(postings: DataFrame, site_keys: DataFrame) -> DataFrame:
-    """Fill the fields that a draft lacks from its ``payload``, by its site's ``field_keys``; renew ``dedup_key``."""
-    members = F.when(F.col("field_keys").isNotNull(), json_values.parse_object(F.col("payload")))
-    found = F.transform_values(
-        "field_keys", lambda _, key: F.btrim(json_values.as_text(F.col("members")[key]), F.lit(WHITE_SPACE))
-    )
-    filled_in = {
-        column: F.coalesce(F.nullif(column, F.lit("")), F.col("found")[field], column)
-        for field, column in DRAFT_FIELDS.items()
-    }
-    return (
-        postings.join(site_keys, "site_url", "left")
-        .withColumn("members", F.explode_outer(members))
-        .withColumn("found", found)
-        .withColumns(filled_in)
-        .withColumn("dedup_key", dedup_key("title", "location", "source_site"))
-    )
 
+def _present(rows: DataFrame, *optional: str) -> list[str]:
+    return [name for name in optional if name in rows.columns]
 
-def with_details(
-    drafts: DataFrame, captures: DataFrame, identity: Sequence[str] = ("dedup_key",), every_rule: bool = False
-) -> DataFrame:
-    """Let what a job's detail says take precedence over what its list entry said.
 
-    ``drafts`` has one row per ``identity``, and gets the columns of ``advert_contents``. Only the links take part in
-    the matching, so the drafts are checkpointed and read a second time.
-    """
-    drafts = drafts.checkpoint()
-    found = matched_contents(drafts, captures, advert_contents(captures, every_rule), identity)
-    return drafts.join(found.hint("merge"), list(identity)).withColumns(
-        {
-            "description_html": F.coalesce(F.btrim("description", F.lit(WHITE_SPACE)), "description_html"),
-            "apply_url": F.coalesce(F.btrim("application_url", F.lit(WHITE_SPACE)), "apply_url"),
-        }
+def _with_posting(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``posting``, the members ``keys`` of each ``item`` after any ``key_renames``."""
+    item = F.col("item")
+    if "key_renames" in items.columns:
+        item = json_values.with_renamed_keys(item, F.from_json("key_renames", "map<string, string>"))
+    return items.withColumn("posting", json_values.members_of(item, keys))
+
+
+def _listed_postings(walk: Walk, *columns: str) -> DataFrame:
+    """The postings on the pages that count, with these columns of their page, their links and their ``dedup_key``."""
+    posting = F.col("posting")
+    return (
+        walk.items("site_url", *columns)
+        .transform(_with_posting, FIELD_SPELLINGS["title"] + FIELD_SPELLINGS["location"] + LINK_ID_KEYS + LINK_KEYS)
+        .transform(with_links)
+        .withColumn("dedup_key", dedup_key(field_value(posting, "title"), field_value(posting, "location"), "site_url"))
     )
 
 
-def _unique_jobs(
+def harvest_sites(
     endpoints: DataFrame,
     captures: DataFrame,
-    enrich: bool,
-    seen_keys: DataFrame | None = None,
-    identity: Sequence[str] = ("dedup_key",),
-    repairs: DataFrame | None = None,
-) -> DataFrame:
-    """``dedup_key``, position and the eight job fields of the first posting of each job that is not yet seen."""
-    columns = [*POSITION, *DRAFT_COLUMNS, *(["site_url", "link_id", "link_url"] if enrich else [])]
-    first = F.min_by(F.struct(*(name for name in columns if name not in identity)), F.struct(*POSITION))
-    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
-    if repairs is not None:
-        keys = F.array(*(f"{field}_key" for field in DRAFT_FIELDS))
-        field_keys = F.map_from_arrays(F.lit(list(DRAFT_FIELDS)), keys).alias("field_keys")
-        site_keys = repairs.where(F.exists(keys, F.isnotnull)).select("site_url", field_keys)
-        postings = with_repaired_fields(postings.withColumn("payload", json_values.as_json(F.col("item"))), site_keys)
-
-    drafts = postings.groupBy(*identity).agg(first.alias("first")).select(*identity, "first.*")
-    if seen_keys is not None:
-        drafts = drafts.join(seen_keys, "dedup_key", "left_anti")
+    enrich: bool = True,
+    seen: BucketedTable | None = None,
+    each_site: bool = False,
+) -> Harvest:
+    """Harvest ``working_endpoints``: the first posting of each job that is not in ``seen``, with key and position.
+
+    With ``each_site`` every site gives what it would if it were listed alone, so two spellings both keep their jobs.
+    """
+    of_site = ["site_ord", *_present(endpoints, "key_renames")]
+    of_page = [*of_site, "page_no"]
+    page = ["site_url", *of_page, "page_id", "array_key"]
+    walk = walk_lists(endpoints, captures, *of_site)
+
+    entry = F.struct(*page, "item_no", *(["link_id", "link_url"] if enrich else []))
+    firsts = (
+        _listed_postings(walk, *of_page)
+        .groupBy("dedup_key", *(["site_ord"] if each_site else []))
+        .agg(F.min_by(entry, F.struct(*POSITION)).alias("first"))
+        .select("dedup_key", "first.*")
+    )
+    if seen is not None:
+        firsts = seen.joined_to(firsts, "left_anti")
     if enrich:
-        drafts = with_details(drafts, captures, identity, every_rule=repairs is not None)
-    if enrich and repairs is not None:
-        reselected = F.coalesce(F.col("markup_by_rule")[F.col("description_rule")], "description_html")
-        site_rules = repairs.select("site_url", "description_rule")
-        drafts = drafts.join(site_rules, "site_url", "left").withColumn("description_html", reselected)
-    return finish_jobs(drafts).select("dedup_key", *POSITION, *JOB_FIELDS)
+        firsts = winning_details(firsts, captures, ["dedup_key", *page, "item_no"])
+    else:
+        firsts = stored(firsts, new_folder(captures.sparkSession, "firsts"))
+
+    chosen_items = F.transform("numbers", lambda number: F.element_at("items", number))
+    drafts = (
+        with_items(firsts.groupBy(*page).agg(F.collect_list("item_no").alias("numbers")), walk.page_table)
+        .select(*page, "fetched_at", F.inline(F.arrays_zip("numbers", chosen_items)).alias("item_no", "item"))
+        .transform(_with_posting, POSTING_KEYS)
+        .transform(extract_fields)
+        .select(*POSITION, *DRAFT_COLUMNS)
+    )
+    if enrich:
+        selectors = endpoints.select("site_url", "selector").dropna() if _present(endpoints, "selector") else None
+        found = with_contents(firsts.select(*POSITION, "capture_id"), captures, selectors)
+        drafts = drafts.join(found.hint("merge"), list(POSITION)).withColumns(
+            {
+                "description_html": F.coalesce(F.btrim("description", F.lit(WHITE_SPACE)), "description_html"),
+                "apply_url": F.coalesce(F.btrim("application_url", F.lit(WHITE_SPACE)), "apply_url"),
+            }
+        )
+    key = dedup_key("title", "location", "source_site").alias("dedup_key")
+    return Harvest(endpoints, walk, firsts, finish_jobs(drafts).select(key, *POSITION, *JOB_FIELDS))
 
 
-def jobs_of_each_site(sites: DataFrame, captures: DataFrame) -> DataFrame:
-    """The enriched jobs that each site would give if it were listed alone, so that two spellings keep theirs."""
-    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
-    return _unique_jobs(endpoints, captures, enrich=True, identity=("dedup_key", "source_site"))
+def _losses(sites: DataFrame, harvest: Harvest) -> DataFrame:
+    """What each listing lost and why: the whole site, its list from some page on, a posting, or a posting's detail.
+
+    Positions that do not apply are 0. A posting whose job an earlier run has published counts as a duplicate. All this
+    follows from the narrow tables of the harvest, so nothing is parsed again.
+    """
+    no_endpoint = sites.join(harvest.endpoints, "site_url", "left_anti").withColumn("reason", F.lit("no_endpoint"))
+    cut_off = sites.join(cut_off_lists(harvest.endpoints, harvest.walk), "site_url")
+
+    lacks_detail = F.col("capture_id").isNull() if _present(harvest.firsts, "capture_id") else F.lit(False)
+    skipped = F.col("skipped")[F.col("array_key")]
+    objects = F.array_except(F.sequence(F.lit(1), "item_count"), skipped)
+    numbers = F.create_map(F.lit(True), objects, F.lit(False), skipped)
+    reason = (
+        F.when(~F.col("is_object"), "not_object")
+        .when(F.col("lacks_detail").isNull(), "duplicate")
+        .when(F.col("lacks_detail"), "no_detail")
+    )
+    lost_items = (
+        harvest.walk.pages.select("site_url", "page_no", "capture_id", F.explode(numbers).alias("is_object", "numbers"))
+        .join(sites, "site_url")
+        .withColumn("item_no", F.explode("numbers"))
+        .join(harvest.firsts.select(*POSITION, lacks_detail.alias("lacks_detail")), list(POSITION), "left")
+        .select(*POSITION, "site_url", reason.alias("reason"), "capture_id")
+        .where(F.col("reason").isNotNull())
+    )
+    return (
+        lost_items.unionByName(cut_off, allowMissingColumns=True)
+        .unionByName(no_endpoint, allowMissingColumns=True)
+        .fillna(0, ["page_no", "item_no"])
+    )
 
 
 def _site_statistics(
@@ -189,10 +259,10 @@ def run_harvest(
     repairs: DataFrame | None = None,
     run_at: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Harvest the listed sites, publish jobs and statistics, and return the jobs with their keys and positions.
+    """Harvest the listed sites, publish jobs, statistics and losses, and return the jobs with keys and positions.
 
-    The jobs become the current ones in ``<output_dir>/jobs``, where ``storage.read_current_jobs`` finds them; if there
-    are none, the earlier ones stay. One row per listed site is appended to the CSV in ``<output_dir>/site_stats``.
+    The jobs replace those at ``<output_dir>/jobs/current``; if there are none, the earlier ones stay. One row per
+    listed site is appended to the CSV in ``<output_dir>/site_stats``, and ``read_losses`` tells what sites lost.
 
     Args:
         sites: ``(site_ord, site_url)``, as given by ``discovery.listed_sites``.
@@ -202,22 +272,20 @@ def run_harvest(
         inspect_scripts: whether home page scripts may reorder the endpoint probes.
         vendor: the word by which the site software names its configuration in those scripts.
         seen_dir: a seen set that outlives the run. Jobs in it are left out, and those published are added to it.
-        repairs: the endpoints, keys and selectors that ``heal_changed_sites`` chose for sites that changed.
+        repairs: the endpoints, keys and selectors that ``healing.heal_sites`` chose for sites that changed.
         run_at: the UTC time for the statistics, by default now.
     """
-    if sites.isEmpty():
-        raise EmptySiteListError("The site list is empty.")
-    trials = probe_trials(sites, captures, inspect_scripts, vendor)
-    if repairs is not None:
-        trials = _with_repaired_routes(trials, captures, repairs)
-    endpoints = _working_endpoints(sites, trials)
-    spark, seen_keys = sites.sparkSession, None
+    require_sites(sites)
+    spark, seen = sites.sparkSession, None
     if seen_dir:
         generation = max(finished_versions(spark, seen_dir, "known"), default=None) or reset_seen_set(spark, seen_dir)
-        seen_keys = read_seen_keys(spark, generation)
-    jobs = _unique_jobs(endpoints, captures, enrich, seen_keys, repairs=repairs).checkpoint()
+        seen = seen_keys(spark, generation)
+    endpoints = working_endpoints(sites, captures, inspect_scripts, vendor, repairs)
+    harvest = harvest_sites(endpoints, captures, enrich, seen)
+    jobs = stored(harvest.jobs, new_folder(spark, "jobs"))
 
     publish_jobs(jobs, f"{output_dir}/jobs")
+    _losses(sites, harvest).write.parquet(next_version(spark, f"{output_dir}/losses"))
     append_stats_history(_site_statistics(sites, endpoints, jobs, run_at), "site_ord", f"{output_dir}/site_stats")
     # The keys come last, so a run that dies before this publishes its jobs again instead of losing them.
     if seen_dir:
@@ -225,6 +293,11 @@ def run_harvest(
     return jobs
 
 
+def read_losses(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The losses of the last run in ``output_dir``, each with its listing, position, reason and list page."""
+    return spark.read.schema(LOSSES).parquet(*finished_versions(spark, f"{output_dir}/losses")[-1:])
+
+
 def harvest_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unique, enriched, normalized jobs of all listed sites, saved as JSON with per-site statistics."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
@@ -239,6 +312,13 @@ def harvest_jobs_list_only(spark: SparkSession, data_dir: str, output_dir: str |
     return run_harvest(sites, captures, output_dir or new_folder(spark, "harvest"), enrich=False)
 
 
+def harvest_losses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Why sites gave too little in a full run: each missing endpoint, cut-off list, skipped item and missing detail."""
+    output_dir = output_dir or new_folder(spark, "harvest")
+    harvest_jobs(spark, data_dir, output_dir)
+    return read_losses(spark, output_dir)
+
+
 def harvest_new_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harvest two crawls in turn with one lasting seen set, so that the second publishes only jobs that are new."""
     output_dir = output_dir or new_folder(spark, "harvest")
@@ -261,8 +341,8 @@ def harvest_site_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Each listing's outcome, endpoint and number of unique jobs, also appended to the statistics history."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
-    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+    endpoints = working_endpoints(sites, captures)
+    postings = _listed_postings(walk_lists(endpoints, captures, "site_ord"), "site_ord")
     jobs = postings.groupBy("dedup_key").agg(F.min("site_ord").alias("site_ord"))
     site_stats = _site_statistics(sites, endpoints, jobs).checkpoint()
 
@@ -275,8 +355,8 @@ def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of totals for a run, in which a site and its postings count as often as the site is listed."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    endpoints = _working_endpoints(sites, probe_trials(sites, captures))
-    postings = _listed_postings(endpoints, walk_lists(endpoints, captures), captures)
+    endpoints = working_endpoints(sites, captures)
+    postings = _listed_postings(walk_lists(endpoints, captures, "listings"), "listings")
 
     listings = sites.join(endpoints.select("site_url", "url"), "site_url", "left")
     jobs = postings.groupBy("dedup_key").agg(F.sum("listings").alias("copies"))
@@ -329,30 +409,32 @@ def run_in_steps(
     """Harvest the unfinished sites of the run in ``state_dir``, in list order and ``sites_per_step`` at a time.
 
     It can be stopped anywhere and called again; a run that has started keeps the site list it has. A step writes its
-    jobs and then its statistics, and counts only once those are complete. The jobs' keys are the seen set of later
-    steps and the statistics name the finished sites, so these can never disagree.
+    jobs, its losses and then its statistics, and counts once those are complete. The jobs' keys are the seen set of
+    later steps and the statistics name the finished sites, so these can never disagree.
 
-    With ``output_dir``, a finished run publishes its jobs and appends its statistics there, as ``run_harvest`` does.
+    With ``output_dir``, a finished run publishes its jobs, losses and statistics there, as ``run_harvest`` does.
     Further calls add nothing.
     """
     if sites_per_step < 1:
         raise ValueError("A step must take at least one site.")
     spark, sites_dir, steps_dir = captures.sparkSession, f"{state_dir}/sites", f"{state_dir}/steps"
     if not finished_versions(spark, sites_dir):
-        if sites.isEmpty():
-            raise EmptySiteListError("The site list is empty.")
+        require_sites(sites)
         sites.write.parquet(next_version(spark, sites_dir))
     sites = spark.read.schema(_STORED_SITES).parquet(finished_versions(spark, sites_dir)[0])
     listed, steps_taken = sites.count(), 0
 
     while True:
         steps = finished_versions(spark, steps_dir, "site_stats")
-        jobs = spark.read.schema(_STORED_JOBS).parquet(*(f"{step}/jobs" for step in steps))
+        job_folders = [f"{step}/jobs" for step in steps]
+        jobs = spark.read.schema(_STORED_JOBS).parquet(*job_folders)
         site_stats = spark.read.schema(_STORED_STATS).parquet(*(f"{step}/site_stats" for step in steps))
         finished = site_stats.count()
         if finished == listed and output_dir:
             if not finished_versions(spark, f"{state_dir}/outbox"):
                 publish_jobs(jobs, f"{output_dir}/jobs")
+                losses = spark.read.schema(LOSSES).parquet(*(f"{step}/losses" for step in steps))
+                losses.write.parquet(next_version(spark, f"{output_dir}/losses"))
             append_stats_history(site_stats, "site_ord", f"{output_dir}/site_stats", f"{state_dir}/outbox")
         if finished == listed or steps_taken == max_steps:
             return StoredRun(jobs, site_stats, listed - finished)
@@ -362,11 +444,12 @@ def run_in_steps(
         if sites_per_step <= _MAX_BROADCAST_SITES:
             hashes = F.broadcast(step_sites.select(F.xxhash64("site_url").alias("site_hash")))
             step_captures = captures.join(hashes, F.xxhash64("site_url") == F.col("site_hash"), "left_semi")
-        endpoints = _working_endpoints(step_sites, probe_trials(step_sites, step_captures, inspect_scripts, vendor))
+        endpoints = working_endpoints(step_sites, step_captures, inspect_scripts, vendor)
+        harvest = harvest_sites(endpoints, step_captures, enrich, key_index(spark, f"{state_dir}/seen", job_folders))
 
         step = next_version(spark, steps_dir)
-        _unique_jobs(endpoints, step_captures, enrich, jobs.select("dedup_key")).write.parquet(f"{step}/jobs")
-        step_jobs = spark.read.schema(_STORED_JOBS).parquet(f"{step}/jobs")
+        step_jobs = stored(harvest.jobs, f"{step}/jobs")
+        _losses(step_sites, harvest).write.parquet(f"{step}/losses")
         _site_statistics(step_sites, endpoints, step_jobs, run_at).write.parquet(f"{step}/site_stats")
         steps_taken += 1
 
@@ -432,8 +515,8 @@ def fetch_schedule(
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     site_urls = sites.select("site_url").distinct().checkpoint()
     trials = probe_trials(sites, captures).checkpoint()
-    endpoints = _working_endpoints(sites, trials)
-    pages = walk_lists(endpoints, captures).checkpoint()
+    endpoints = _chosen_endpoints(sites, trials).checkpoint()
+    walk = walk_lists(endpoints, captures, "site_ord")
 
     def params_of(**values: Column) -> Column:
         texts = F.struct(*(value.cast("string").alias(name) for name, value in sorted(values.items())))
@@ -459,13 +542,13 @@ def fetch_schedule(
         pageSize=F.when(~by_offset, F.col("page_size")),
     )
     lists = (
-        next_list_requests(endpoints.join(unsettled, "site_url", "left_anti"), pages, captures)
+        next_list_requests(endpoints.join(unsettled, "site_url", "left_anti"), walk.pages, captures)
         .where(F.col("failed_attempts") == 0)
         .select("site_url", F.lit("list").alias("kind"), "method", F.col("endpoint").alias("url"), list_params)
     )
 
     job_links = (
-        _listed_postings(endpoints, pages, captures)
+        _listed_postings(walk, "site_ord", "page_no")
         .groupBy("dedup_key")
         .agg(F.min_by(F.struct("site_url", "link_id", "link_url"), F.struct(*POSITION)).alias("first"))
         .select("dedup_key", "first.*")

@@ -1,62 +1,67 @@
-"""Notice sites that changed, and harvest them again in a way that works.
-
-Each site is first harvested as it was last time. Three remedies follow, each applied only to the sites whose
-result so far shows its symptom, and each working on the outcome of the one before:
-
-=================================================  ==================================================
-symptom                                            remedy
-=================================================  ==================================================
-less than half of the usual jobs                   the endpoint and paging style with most postings
-a field is missing from most postings              the unknown key whose values look like that field
-most descriptions are the same boilerplate         the selector whose texts differ between adverts
-=================================================  ==================================================
+"""Notice sites that changed between two crawls, and harvest them again in a way that works.
+
+Most vacancies outlast a change of the site, so the earlier harvest shows what to look for in the new crawl:
+
+==========================  ==========================================================================
+what may have changed       repair
+==========================  ==========================================================================
+endpoint or paging style    the accepted endpoint and style whose postings hold most of the old values
+names of posting keys       each key takes the name under which its values stood before
+layout of detail pages      the CSS selector that gives back most of the old descriptions
+==========================  ==========================================================================
+
+Values and texts are compared as digests and counted by partial aggregates, so no site is gathered in one task. The
+earlier harvest only guides these choices; repaired jobs take all their values from the new crawl.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.functions import json_values
-from jobglean.functions.text import dedup_key
-from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, accepted_probes, listed_sites, site_entries
-from jobglean.operators.enrichment import LINK_KEYS, with_links
-from jobglean.operators.learning import FIELDS, fit_on_known_spellings, key_votes
+from jobglean.functions.text import WHITE_SPACE, readable_text
+from jobglean.operators.adverts import classify_details, selectable_spans
+from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, accepted_probes, listed_sites
+from jobglean.operators.enrichment import LINK_KEYS
 from jobglean.operators.listing import LIST, page_items, walk_lists
-from jobglean.operators.monitoring import ENTRY_ORDER, valid_entries
-from jobglean.operators.normalization import DRAFT_COLUMNS, DRAFT_FIELDS, POSTING_KEYS, extract_fields, finish_jobs
-from jobglean.plans.harvest import jobs_of_each_site, with_details, with_repaired_fields
-from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS, SITE_LINES, STATS_LOG
-from jobglean.sources.folders import new_folder, next_version, use_shared_folder
-from jobglean.sources.storage import read_stats_history
-
-# A yield, a field or a selector is broken if it gives less than this share of what it should.
+from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, with_date_posted
+from jobglean.operators.partitioning import among
+from jobglean.plans.harvest import harvest_sites, working_endpoints
+from jobglean.schemas import CAPTURES, SITE_LINES
+from jobglean.sources.folders import new_folder, next_version, stored
+
+# A site is well as long as this share of its jobs is intact.
 HEALTHY_SHARE = 0.5
+JOB_TRAITS = "site_url string, dedup_key string, traits struct<id string, text bigint, dated boolean, linked boolean>"
 
-_POSTING = ("page_no", "item_no", "link_id", "link_url", *DRAFT_COLUMNS)
+_ROUTE = ["method", "url", "pagination_type"]
+_NO_RENAMES = "{}"
 
 
-def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each site broke between two crawls: at its endpoint, its posting keys, its paging or its page layout.
+# ---------------------------------------------------------------------------------------------------------------------
+# Noticing a change
+# ---------------------------------------------------------------------------------------------------------------------
 
-    An old job is *found* if the new crawl has it with the same id and has not lost its date. It is *intact* if it also
-    has the same description and has not lost its address. A site is well if half of its old jobs are intact.
-    """
-    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
-    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
-    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
 
-    job = F.struct(
-        "job_id",
-        F.sha2("description_text", 256).alias("digest"),
+def job_traits(jobs: DataFrame) -> DataFrame:
+    """All that ``compare_crawls`` needs of each site's jobs, without their texts."""
+    traits = F.struct(
+        F.col("job_id").alias("id"),
+        F.xxhash64("description_text").alias("text"),
         F.col("date_posted").isNotNull().alias("dated"),
         F.col("apply_url").isNotNull().alias("linked"),
     )
-    identity = [F.col("source_site").alias("site_url"), "dedup_key"]
-    old_jobs = jobs_of_each_site(sites, captures).select(*identity, job.alias("old"))
-    new_jobs = jobs_of_each_site(sites, recaptures).select(*identity, job.alias("new"))
+    return jobs.select(F.col("source_site").alias("site_url"), "dedup_key", traits.alias("traits"))
 
+
+def compare_crawls(old_traits: DataFrame, new_traits: DataFrame) -> DataFrame:
+    """For each site that had jobs: how many it had, has, has found again and has intact, and its ``symptom``.
+
+    An old job is *found* if the new crawl has it with the same id and has not lost its date. It is *intact* if it also
+    has the same description and has not lost its address. A site is well if half of its old jobs are intact.
+    """
     old, new = F.col("old"), F.col("new")
-    is_found = old["job_id"].eqNullSafe(new["job_id"]) & (new["dated"] >= old["dated"])
-    is_intact = is_found & old["digest"].eqNullSafe(new["digest"]) & (new["linked"] >= old["linked"])
+    is_found = old["id"].eqNullSafe(new["id"]) & (new["dated"] >= old["dated"])
+    is_intact = is_found & (old["text"] == new["text"]) & (new["linked"] >= old["linked"])
     before, now, found = F.col("jobs_before"), F.col("jobs_now"), F.col("jobs_found")
     symptom = (
         F.when(F.col("jobs_intact") >= HEALTHY_SHARE * before, None)
@@ -66,7 +71,8 @@ def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("layout")
     )
     return (
-        old_jobs.join(new_jobs, ["site_url", "dedup_key"], "full")
+        old_traits.withColumnRenamed("traits", "old")
+        .join(new_traits.withColumnRenamed("traits", "new"), ["site_url", "dedup_key"], "full")
         .groupBy("site_url")
         .agg(
             F.count(old).alias("jobs_before"),
@@ -75,201 +81,197 @@ def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_intact).alias("jobs_intact"),
         )
         .where(before > 0)
-        .join(recaptures.select("site_url").distinct(), "site_url")
         .withColumn("symptom", symptom)
     )
 
 
-def _choose_routes(routes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each site's habitual route if that is healthy, else the richest, with ``jobs_before`` from the habitual.
+def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site broke between two crawls: at its endpoint, its posting keys, its paging or its page layout."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
+    old = harvest_sites(working_endpoints(sites, captures), captures, each_site=True)
+    new = harvest_sites(working_endpoints(sites, recaptures), recaptures, each_site=True)
+    changes = compare_crawls(job_traits(old.jobs), job_traits(new.jobs))
+    return changes.join(recaptures.select("site_url").distinct(), "site_url")
 
-    The habitual route is the endpoint of the last success, walked in the style that its probe suggests.
-    """
-    yields = postings.groupBy(*LIST).agg(
-        F.count_distinct(dedup_key("title", "location", "source_site")).alias("jobs"),
-        F.count_distinct(F.xxhash64("payload")).alias("postings"),
-    )
-    as_suggested = F.col("pagination_type") == F.col("suggested_type")
-    habitual = (F.col("url") == F.col("old_endpoint")) & as_suggested
-    still_works = habitual & (F.col("jobs") >= HEALTHY_SHARE * F.col("usual_jobs"))
-    best_first = F.struct(~still_works, -F.col("postings"), ~habitual, ~as_suggested, "seq", *LIST)
-    route = F.struct("method", "url", "pagination_type", (~habitual).alias("rerouted"))
+
+# ---------------------------------------------------------------------------------------------------------------------
+# Choosing repairs
+# ---------------------------------------------------------------------------------------------------------------------
+
+
+def _members(postings: DataFrame, *columns: str) -> DataFrame:
+    """Each filled ``key`` of the postings, with its value's digest ``as_text`` and, if it is one, ``as_date``."""
+    text, date = F.col("date_text"), F.col("date_posted")
+    filled = F.array_remove(F.array(F.btrim(json_values.as_text(F.col("value")), F.lit(WHITE_SPACE))), "")
     return (
-        routes.join(yields, LIST, "left")
-        .fillna(0, ["jobs", "postings"])
-        .groupBy("site_url")
-        .agg(F.min_by(route, best_first).alias("route"), F.max(F.when(habitual, F.col("jobs"))).alias("jobs_before"))
-        .select("site_url", "route.*", "jobs_before")
+        postings.select(*columns, "fetched_at", F.inline(json_values.entries_below(F.col("item"))))
+        .where(F.col("value").isNotNull())
+        .withColumn("date_text", F.explode(filled))
+        .transform(with_date_posted)
+        .withColumns({"as_text": F.xxhash64(text), "as_date": F.when(date.isNotNull(), F.xxhash64(date))})
     )
 
 
-def choose_keys(postings: DataFrame, votes: DataFrame) -> DataFrame:
-    """``(site_url, field_keys)``: for the fields that most of a site's postings lack, the keys that hold them.
+def shared_values(old_postings: DataFrame, new_postings: DataFrame) -> DataFrame:
+    """For each new list and ``key``, the number of distinct ``values`` that it shares with each known ``old_key``.
 
-    ``votes`` is from ``key_votes``. A key that is too rarely filled to mend its field gives way to the next that can.
+    Values that the site did not have are counted under a null ``old_key``. Dates are compared by their day, since
+    "3 days ago" has become "10 days ago".
     """
-    filled = (F.count_if(F.col(column) != "").alias(field) for field, column in DRAFT_FIELDS.items())
-    lacking = (
-        postings.groupBy("site_url")
-        .agg((HEALTHY_SHARE * F.count("*")).alias("needed"), *filled)
-        .unpivot(["site_url", "needed"], FIELDS, "field", "present")
-        .where(F.col("present") < F.col("needed"))
+    digest = F.coalesce(F.when(F.col("key").isin(*DATE_KEYS), F.col("as_date")), "as_text").alias("digest")
+    old_values = (
+        _members(old_postings, "site_url")
+        .where(F.col("key").isin(*POSTING_KEYS, *LINK_KEYS))
+        .select("site_url", F.col("key").alias("old_key"), digest)
+        .distinct()
     )
-    is_unknown = ~F.col("key_name").isin(*POSTING_KEYS, *LINK_KEYS)
-    mends = is_unknown & (F.col("present") + F.col("filled") >= F.col("needed"))
+    either_digest = F.explode(F.array_compact(F.array("as_text", "as_date"))).alias("digest")
     return (
-        votes.join(lacking, ["site_url", "field"])
-        .groupBy("site_url", "field")
-        .agg(F.max_by("key_name", F.struct(mends, "support", "key_name")).alias("key_name"))
-        .where(is_unknown)
+        _members(new_postings, *LIST)
+        .select(*LIST, "key", either_digest)
+        .distinct()
+        .join(old_values, ["site_url", "digest"], "left")
+        .groupBy(*LIST, "key", "old_key")
+        .agg(F.count("*").alias("values"))
+    )
+
+
+def choose_routes(evidence: DataFrame) -> DataFrame:
+    """Of each site's lists in ``shared_values`` that hold old values, the one with most, and then with most others."""
+    return (
+        evidence.groupBy(*LIST)
+        .agg(F.sum(F.when(F.col("old_key").isNotNull(), F.col("values"))).alias("old"), F.sum("values").alias("all"))
+        .where(F.col("old") > 0)
         .groupBy("site_url")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "key_name")))).alias("field_keys"))
+        .agg(F.max(F.struct("old", "all", *_ROUTE)).alias("best"))
+        .select("site_url", *(f"best.{name}" for name in _ROUTE))
     )
 
 
-def _choose_selectors(enriched: DataFrame) -> DataFrame:
-    """``(site_url, description_rule)`` for the sites on which a selector finds far more different texts.
+def choose_renames(evidence: DataFrame) -> DataFrame:
+    """``(site_url, key_renames)`` from the ``shared_values`` of one list per site.
 
-    What the usual order of selectors finds competes as rule 0. ``layout_recovered`` tells whether most of the adverts
-    now have a text of their own.
+    Each old name goes to the key with most of its values, and a key that gets several takes the best supported. In a
+    tie a name stays where it is, or else goes to a key that means nothing yet.
     """
-    texts_by_rule = F.map_concat(F.create_map(F.lit(0), "description"), "markup_by_rule")
-    texts = F.col("texts")
+    key, values = F.col("key"), F.col("values")
+    stays = (key == F.col("old_key")).alias("stays")
     return (
-        enriched.select("site_url", F.explode(texts_by_rule).alias("rule_no", "markup"))
-        .groupBy("site_url", "rule_no")
-        .agg(F.count_distinct(F.xxhash64("markup")).alias("texts"), F.count("*").alias("adverts"))
+        evidence.where(F.col("old_key").isNotNull())
+        .groupBy("site_url", "old_key")
+        .agg(F.max(F.struct(values, stays, ~key.isin(*POSTING_KEYS, *LINK_KEYS), key)).alias("heir"))
+        .groupBy("site_url", "heir.key")
+        .agg(F.max_by("old_key", F.struct("heir.values", "heir.stays", "old_key")).alias("old_key"))
+        .where(key != F.col("old_key"))
         .groupBy("site_url")
-        .agg(
-            F.min_by("rule_no", F.struct(-texts, "rule_no")).alias("description_rule"),
-            F.max(F.when(F.col("rule_no") == 0, texts)).alias("usual_texts"),
-            F.max(texts).alias("most_texts"),
-            (F.max(texts) >= HEALTHY_SHARE * F.max("adverts")).alias("layout_recovered"),
-        )
-        .where(F.col("usual_texts") < HEALTHY_SHARE * F.col("most_texts"))
-        .select("site_url", "description_rule", "layout_recovered")
+        .agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, "old_key"))))).alias("key_renames"))
     )
 
 
-def heal_changed_sites(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    crawl: str = "captures",
-    history_dir: str | None = None,
-) -> DataFrame:
-    """The sites that changed, the new endpoint, keys or selector chosen for each, and whether that helped.
+def choose_selectors(old_traits: DataFrame, captures: DataFrame) -> DataFrame:
+    """``(site_url, selector)``: the selector that finds most old descriptions, or null if the usual rules do."""
+    page = F.col("page")
+    texts = F.transform("spans", lambda span: readable_text(F.substr(page, span["start"], span["length"])))
+    found = (
+        classify_details(captures)
+        .where(page.isNotNull())
+        .withColumn("spans", selectable_spans(page))
+        .select("site_url", F.inline(F.arrays_zip(texts.alias("text"), F.col("spans.selectors").alias("selectors"))))
+        .where(F.col("text") != "")
+        .select("site_url", F.xxhash64("text").alias("text"), F.posexplode("selectors").alias("preference", "selector"))
+        .groupBy("site_url", "selector", "text")
+        .agg(F.min("preference").alias("preference"))
+    )
+    best_first = F.struct(-F.col("descriptions"), F.col("selector").isNotNull(), "preference", "selector")
+    return (
+        found.join(old_traits.select("site_url", "traits.text").distinct(), ["site_url", "text"])
+        .groupBy("site_url", "selector")
+        .agg(F.count("*").alias("descriptions"), F.min("preference").alias("preference"))
+        .groupBy("site_url")
+        .agg(F.min(best_first)["selector"].alias("selector"))
+    )
+
 
-    The table named ``crawl`` is held against the statistics of earlier runs: the CSV history that harvests append to
-    in ``history_dir``, or else ``stats_log``.
+def heal_sites(sites: DataFrame, old_captures: DataFrame, new_captures: DataFrame, output_dir: str) -> DataFrame:
+    """Repair the sites in which ``compare_crawls`` sees a symptom, and return one row for each.
 
-    The ``repairs``, which ``run_harvest`` accepts, are stored together with the ``jobs`` of the changed sites as
-    harvested after repair. Each symptom is measured again: ``yield_recovered``, ``keys_recovered`` and
-    ``layout_recovered`` are null where a site did not show it. A site is ``recovered`` if none of its symptoms
-    remains; any other needs a new crawl or a person.
+    A new version in ``output_dir`` holds these rows as ``repairs``, which ``run_harvest`` accepts, and the sites'
+    ``jobs`` as harvested with them. ``jobs_recovered`` counts the old jobs that are then intact, and a site is
+    ``healed`` if that is half of them. A repair that would do harm is not made; the row then names the usual endpoint.
     """
-    use_shared_folder(spark)
-    lines = spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet")
-    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/{crawl}.parquet")
-    earlier_postings = spark.read.schema(RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet")
-    if history_dir:
-        entries = valid_entries(read_stats_history(spark, history_dir, numbered=True))
-    else:
-        entries = valid_entries(spark.read.schema(STATS_LOG).parquet(f"{data_dir}/stats_log.parquet"))
-
-    # What is usual for each listed site that has given jobs before: its last endpoint and its median yield.
-    recency_if_named = F.when(F.col("endpoint_used") != "", F.struct(*ENTRY_ORDER))
-    history = (
-        entries.where(F.col("success"))
-        .groupBy("site_url")
-        .agg(
-            F.max_by("endpoint_used", recency_if_named).alias("old_endpoint"),
-            F.percentile_approx(F.when(F.col("total") > 0, F.col("total")), 0.5).alias("usual_jobs"),
-        )
-        .dropna()
-        .join(site_entries(lines).where(F.col("is_address")).select("site_url").distinct(), "site_url")
-        .checkpoint()
-    )
+    spark, site_hash = sites.sparkSession, F.xxhash64("site_url")
+    work_dir, version = new_folder(spark, "healing"), next_version(spark, output_dir)
+    old = harvest_sites(working_endpoints(sites, old_captures), old_captures, each_site=True)
+    new = harvest_sites(working_endpoints(sites, new_captures), new_captures, each_site=True)
+    old_traits, unrepaired = stored(job_traits(old.jobs), f"{work_dir}/old"), stored(new.jobs, f"{work_dir}/new")
+    changes = compare_crawls(old_traits, job_traits(unrepaired)).where(F.col("symptom").isNotNull())
+    broken = stored(changes.join(new_captures.select("site_url").distinct(), "site_url"), f"{work_dir}/broken")
 
-    # First remedy: walk every accepted endpoint, also one at an unusual path, in every paging style, and choose.
-    routes = (
-        accepted_probes(captures)
-        .join(history, "site_url")
-        .withColumnRenamed("pagination_type", "suggested_type")
-        .withColumn("pagination_type", F.explode(F.lit([*PAGINATION_WORDS, UNPAGED])))
-        .checkpoint()
-    )
-    postings_by_route = (
-        page_items(walk_lists(routes, captures), captures)
-        .withColumn("posting", json_values.members_of(F.col("item"), POSTING_KEYS + LINK_KEYS))
-        .transform(extract_fields)
-        .transform(with_links)
-        .select(*LIST, *_POSTING, json_values.as_json(F.col("item")).alias("payload"))
-        .checkpoint()
+    # Walk every accepted endpoint of the broken sites, also one at an unusual path, in every paging style.
+    responses = among(new_captures, site_hash, broken)
+    every_style = F.explode(F.lit([*PAGINATION_WORDS, UNPAGED]))
+    trial = walk_lists(accepted_probes(responses).withColumn("pagination_type", every_style), responses)
+    old_pages = among(old.walk.pages, site_hash, broken).select("site_url", "page_id", "array_key")
+    evidence = shared_values(page_items(old_pages, old.walk.page_table), trial.items(*LIST))
+    evidence = stored(evidence, f"{work_dir}/evidence")
+
+    routes, route = choose_routes(evidence), F.struct("method", F.col("url").alias("endpoint"), "pagination_type")
+    proposals = (
+        broken.join(routes.select("site_url", route.alias("route")), "site_url", "left")
+        .join(new.endpoints.select("site_url", route.alias("detected")), "site_url", "left")
+        .join(choose_renames(evidence.join(routes, LIST)), "site_url", "left")
+        .join(choose_selectors(old_traits, responses), "site_url", "left")
+        .withColumn("route", F.coalesce("route", "detected"))
+        .fillna({"key_renames": _NO_RENAMES})
     )
-    site_routes = _choose_routes(routes, postings_by_route).checkpoint()
-    postings = postings_by_route.join(site_routes, LIST, "left_semi").checkpoint()
-
-    # Second remedy: recognize renamed fields by their values.
-    site_keys = choose_keys(postings, key_votes(postings, fit_on_known_spellings(earlier_postings))).checkpoint()
-    # Without this checkpoint the count would reuse the join's partitioning, which keeps a large site in one task.
-    remapped = with_repaired_fields(postings, site_keys).select("dedup_key", "site_url", *_POSTING).checkpoint()
-    still_missing = (
-        F.when(F.count_if(F.col(column) != "") < HEALTHY_SHARE * F.count("*"), field)
-        for field, column in DRAFT_FIELDS.items()
+    proposals = stored(proposals, f"{work_dir}/proposals")
+
+    endpoints = working_endpoints(
+        sites.join(broken, "site_url", "left_semi"), responses, repairs=proposals.select("*", "route.*")
     )
-    site_totals = remapped.groupBy("site_url").agg(
-        F.count_distinct("dedup_key").alias("jobs_after"), F.array(*still_missing).alias("missing_fields")
+    repaired = stored(harvest_sites(endpoints, responses, each_site=True).jobs, f"{work_dir}/repaired")
+    results = compare_crawls(old_traits, job_traits(repaired)).select(
+        "site_url", F.col("jobs_now").alias("jobs_after"), F.col("jobs_intact").alias("jobs_recovered")
     )
-    drafts = (
-        remapped.groupBy("dedup_key")
-        .agg(F.min_by(F.struct("site_url", *_POSTING), F.struct("site_url", "page_no", "item_no")).alias("first"))
-        .select("dedup_key", "first.*")
+    is_made = F.col("is_made")
+    as_it_was = {
+        "route": F.col("detected"),
+        "key_renames": F.lit(_NO_RENAMES),
+        "selector": F.lit(None),
+        "jobs_after": F.col("jobs_now"),
+        "jobs_recovered": F.col("jobs_intact"),
+    }
+    outcomes = (
+        proposals.join(results, "site_url")
+        .withColumn("is_made", F.col("jobs_recovered") >= F.col("jobs_intact"))
+        .withColumns({name: F.when(is_made, F.col(name)).otherwise(value) for name, value in as_it_was.items()})
+        .withColumn("healed", F.col("jobs_recovered") >= HEALTHY_SHARE * F.col("jobs_before"))
+        .checkpoint()
     )
 
-    # Third remedy: try every selector on the detail pages.
-    enriched = with_details(drafts, captures, every_rule=True).checkpoint()
-    site_selectors = _choose_selectors(enriched)
-
-    healthy_yield = HEALTHY_SHARE * F.col("usual_jobs")
-    had_low_yield = F.least("jobs_before", "jobs_after") < healthy_yield
-    outcomes = ("yield_recovered", "keys_recovered", "layout_recovered")
-    was_adapted = F.col("field_keys").isNotNull() | F.col("description_rule").isNotNull()
-    repairs = (
-        history.join(site_routes, "site_url", "left")
-        .join(site_keys, "site_url", "left")
-        .join(site_selectors, "site_url", "left")
-        .join(site_totals, "site_url", "left")
-        .fillna({"jobs_before": 0, "jobs_after": 0, "rerouted": False})
-        .where((F.col("jobs_before") < healthy_yield) | was_adapted)
-        .withColumn("yield_recovered", F.when(had_low_yield, F.col("jobs_after") >= healthy_yield))
-        .withColumn("keys_recovered", ~F.arrays_overlap(F.map_keys("field_keys"), F.array_compact("missing_fields")))
-        .select(
-            "site_url",
-            "old_endpoint",
-            "rerouted",
-            "method",
-            F.col("url").alias("endpoint"),
-            "pagination_type",
-            *(F.col("field_keys")[field].alias(f"{field}_key") for field in FIELDS),
-            "description_rule",
-            "usual_jobs",
-            "jobs_before",
-            "jobs_after",
-            *outcomes,
-            F.least(*outcomes).alias("recovered"),
-        )
+    both = repaired.withColumn("is_made", F.lit(True)).unionByName(unrepaired.withColumn("is_made", F.lit(False)))
+    verdicts = outcomes.select(F.col("site_url").alias("source_site"), is_made)
+    both.join(verdicts, verdicts.columns, "left_semi").select(*repaired.columns).write.parquet(f"{version}/jobs")
+    repairs = outcomes.select(
+        "site_url",
+        "symptom",
+        "jobs_before",
+        "jobs_now",
+        "route.*",
+        "key_renames",
+        "selector",
+        "jobs_after",
+        "jobs_recovered",
+        "healed",
     )
-    version = next_version(spark, output_dir or new_folder(spark, "healing"))
-    repairs.write.parquet(f"{version}/repairs")
-    repairs = spark.read.schema(repairs.schema).parquet(f"{version}/repairs")
-
-    reselected = F.col("markup_by_rule")[F.col("description_rule")]
-    healed_jobs = (
-        enriched.join(repairs.select("site_url", "description_rule"), "site_url")
-        .withColumn("description_html", F.coalesce(reselected, "description_html"))
-        .transform(finish_jobs)
-        .select("dedup_key", *JOB_FIELDS)
-    )
-    healed_jobs.write.parquet(f"{version}/jobs")
-    return repairs
+    return stored(repairs, f"{version}/repairs")
+
+
+def heal_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sites that broke between two crawls, the endpoint, keys and selector chosen for each, and the outcome."""
+    sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
+    captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
+    recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
+    return heal_sites(sites, captures, recaptures, output_dir or new_folder(spark, "repairs"))

@@ -59,3 +59,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 NO_ENDPOINT = "No endpoint detected"
+
+# What a run lost: a listed site, its list from a page on, or an item of a page.
+LOSSES = "site_ord bigint, page_no int, item_no int, site_url string, reason string, capture_id bigint"

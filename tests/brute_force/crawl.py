@@ -1,5 +1,6 @@
 """Lists, details and the full run. Each public method gives the expected rows of the query of the same name."""
 
+import json
 import re
 from collections import Counter
 from functools import cached_property
@@ -64,6 +65,12 @@ def read_detail(row):
     return row | found | dict(application_url=resolve(row["site_url"], found["link"]))
 
 
+def found_and_intact(old, new):
+    found = bool(new and new["job_id"] == old["job_id"] and (new["date_posted"] or not old["date_posted"]))
+    keeps_address = found and (old["apply_url"] is None or new["apply_url"] is not None)
+    return found, keeps_address and new["description_text"] == old["description_text"]
+
+
 class Crawl(Discovery, Postings):
     @cached_property
     def pages(self):
@@ -309,13 +316,9 @@ class Crawl(Discovery, Postings):
         crawled_again = {row["site_url"] for row in self.next_crawl.captures}
         new_jobs = {(job["site_url"], job["dedup_key"]): job for job in reversed(self.next_crawl.enriched_postings)}
         for site, old_jobs in grouped(firsts(self.enriched_postings, "site_url", "dedup_key"), "site_url"):
-            before, now, found, intact = len(old_jobs), sum(url == site["site_url"] for url, _ in new_jobs), 0, 0
-            for old in old_jobs:
-                new = new_jobs.get((old["site_url"], old["dedup_key"]))
-                if new and new["job_id"] == old["job_id"] and (new["date_posted"] or not old["date_posted"]):
-                    found += 1
-                    keeps_address = old["apply_url"] is None or new["apply_url"] is not None
-                    intact += keeps_address and new["description_text"] == old["description_text"]
+            before, now = len(old_jobs), sum(url == site["site_url"] for url, _ in new_jobs)
+            verdicts = [found_and_intact(old, new_jobs.get((old["site_url"], old["dedup_key"]))) for old in old_jobs]
+            found, intact = map(sum, zip(*verdicts))
             symptoms = {
                 None: 2 * intact >= before,
                 "endpoint": now == 0,
@@ -327,10 +330,80 @@ class Crawl(Discovery, Postings):
                 counts = dict(jobs_before=before, jobs_now=now, jobs_found=found, jobs_intact=intact)
                 yield site | counts | dict(symptom=first(filter(symptoms.get, symptoms)))
 
-    def dedup_canonical_jobs(self):
+    def repaired_jobs(self, repair):
+        """The jobs that one site gives with a repair."""
+        site, renames, jobs = repair["site_url"], json.loads(repair["key_renames"]), []
+        pages, _ = self._walk((site, repair["method"], repair["endpoint"]), repair["pagination_type"])
+        for item in (item for page in pages for item in items_of(page)):
+            posting = {key: value for key, value in item["job_json"].items() if key not in renames}
+            posting |= {renames[key]: value for key, value in item["job_json"].items() if key in renames}
+            row = item | describe(posting, site, item["fetched_at"])
+            job, detail = row | describe(self._enriched(row, {}), site, item["fetched_at"]), self._winner(row)
+            is_selected = repair["selector"] and detail.get("format") == "html"
+            texts = [markup.selected_text(detail["body"], repair["selector"])] if is_selected else []
+            texts += [detail.get("description_text"), job["description_text"]]
+            jobs.append(job | dict(description_text=first(text for text in texts if text is not None)))
+        return firsts(jobs, "dedup_key")
+
+    def _site_loss(self, site):
+        """Why a site's list is missing or stopped early, with the page's number and answer; or None."""
+        if site not in self.detected:
+            return dict(page_no=0, reason="no_endpoint", capture_id=None)
+        found, (taken, _) = self.detected[site], self.walks[site]
+        if (params := next_request(found["pagination_type"], taken)) is None:
+            return None
+        request = (site, found["method"], found["url"]), frozenset(params.items())
+        if (page := self.list_answers.get(request)) is None:
+            tried = any((row["endpoint"], row["request"]) == request for row in self.captures if row["kind"] == "list")
+            return dict(page_no=len(taken) + 1, reason="fetch_failed" if tried else "not_fetched", capture_id=None)
+        faults = {
+            "cursor_loop": any(page["capture_id"] == other["capture_id"] for other in taken),
+            "unreadable_page": not isinstance(page["json"], dict),
+            "no_array": page["array_key"] is None,
+            "empty_list": not taken,
+        }
+        reason = first(filter(faults.get, faults))
+        return reason and dict(page_no=len(taken) + 1, reason=reason, capture_id=page["capture_id"])
+
+    def harvest_losses(self):
+        jobs = firsts(self.listed_postings, "dedup_key")
+        kept = {(job["site_ord"], job["page_no"], job["item_no"]): job for job in jobs}
+        for site in self.listings:
+            if loss := self._site_loss(site["site_url"]):
+                yield site | loss | dict(item_no=0)
+            for page in self.walks.get(site["site_url"], [[]])[0]:
+                for number, item in enumerate(page["json"][page["array_key"]], 1):
+                    job = kept.get((site["site_ord"], page["page_no"], number))
+                    faults = dict(not_object=not isinstance(item, dict), duplicate=not job)
+                    faults["no_detail"] = job and not self._winner(job)
+                    if reason := first(filter(faults.get, faults)):
+                        yield site | select([page], "page_no", "capture_id")[0] | dict(item_no=number, reason=reason)
+
+    def expire_closed_jobs(self):
+        old, new = ({job["dedup_key"]: job for job in run.enriched_postings[::-1]} for run in (self, self.next_crawl))
+        doubted = {row["site_url"] for row in self.next_crawl.harvest_losses() if row["item_no"] == 0}
+        doubted |= {row["site_url"] for row in self.detect_site_changes() if row["symptom"] not in (None, "layout")}
+        fields = [name for name in JOB_FIELDS if not name.startswith("description")]
+        for job in select((old | new).values(), "dedup_key", *fields):
+            if job["dedup_key"] in new:
+                yield job | dict(state="open" if job["dedup_key"] in old else "new")
+            else:
+                yield job | dict(state="unconfirmed" if job["source_site"] in doubted else "closed")
+
+    @cached_property
+    def saved_jobs(self):
         saved = sorted(table_rows(self.data_dir, "job_archive"), key=lambda row: row["archive_id"])
-        keyed = [row | dict(dedup_key=job_key(row["title"], row["location"], row["source_site"])) for row in saved]
-        return [rows[0] | dict(copies=len(rows)) for _, rows in grouped(keyed, "dedup_key")]
+        return [row | dict(dedup_key=job_key(row["title"], row["location"], row["source_site"])) for row in saved]
+
+    def dedup_canonical_jobs(self):
+        return [rows[0] | dict(copies=len(rows)) for _, rows in grouped(self.saved_jobs, "dedup_key")]
+
+    def publish_current_jobs(self):
+        runs = [rows for _, rows in grouped(sorted(self.saved_jobs, key=lambda row: row["run_date"]), "run_date")]
+        for number, rows in enumerate(runs + runs[-1:], 1):
+            jobs = [row | dict(description_text=markup.readable_text(row["description_html"])) for row in rows]
+            for job in select(firsts(jobs, "dedup_key"), "dedup_key", *JOB_FIELDS):
+                yield job | dict(publication_no=number)
 
     @cached_property
     def streamed_postings(self):

@@ -1,5 +1,6 @@
 """HTML as a tree of elements."""
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -85,3 +86,17 @@ def matches(page, rules):
     """The number and first element of each rule that matches."""
     firsts = ((number, first(filter(rule, page.elements))) for number, rule in enumerate(rules, 1))
     return [(number, element) for number, element in firsts if element]
+
+
+def selected_text(text, selector):
+    """The text of the first element that a CSS selector of one step, or of a parent and a child, matches; or None."""
+    pattern = r'(?:([\w-]+) > )?([\w-]+)?(?:#([\w-]+)|\.([\w-]+)|\[([\w-]+)="(.*)"])?'
+    parent, tag, id_, class_, attribute, value = re.fullmatch(pattern, selector).groups()
+    page = Page(text)
+    parents = {id(child): element.tag for element in page.elements for child in element.children}
+    for element in page.elements:
+        is_placed = parent in (None, parents.get(id(element))) and tag in (None, element.tag)
+        is_named = id_ in (None, element["id"]) and class_ in (None, *element["class"].split())
+        if is_placed and is_named and (attribute is None or element[attribute] == value):
+            return " ".join(element.words())
+    return None

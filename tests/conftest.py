@@ -51,3 +51,17 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each set of tables in turn: realistic ones, ones full of odd rows, and empty ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The DataFrames that are written during a test, so that the plans of a job's earlier stages can be examined."""
+    frames, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def write(frame):
+        frames.append(frame)
+        return writer_of(frame)
+
+    monkeypatch.setattr(kind, "write", property(write))
+    return frames

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values, text
 from jobglean.operators.adverts import advert_contents, advert_parts
 from jobglean.operators.discovery import configs_in
-from jobglean.operators.normalization import POSTING_KEYS, field_value, normalize_jobs, strip_html_tags, with_date_posted
+from jobglean.operators.normalization import (
+    POSTING_KEYS,
+    field_value,
+    normalize_jobs,
+    strip_html_tags,
+    with_date_posted,
+)
 from tests.brute_force import values
 from tests.odd_tables import BROKEN_JSON, ODD_JSON, ROCKET, Maker, write_rows
 from tests.support import evaluate, rows_of

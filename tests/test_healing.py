@@ -1,108 +1,102 @@
-"""Healing on a made-up crawl in which each site has changed in another way."""
+"""Healing on a made-up crawl in which each site has changed in another way, and on the sample crawls."""
 
 import json
 
-from jobglean.operators.discovery import load_site_list
-from jobglean.operators.normalization import DRAFT_FIELDS
-from jobglean.plans.harvest import harvest_jobs_list_only, run_harvest
-from jobglean.plans.healing import choose_keys, heal_changed_sites
-from tests.odd_tables import START, write_tables
-from tests.support import rows_of, table_rows
-
-TITLES = ["Senior Cook", "Junior Cook", "Senior Pilot", "Junior Pilot", "Lead Baker", "Lead Pilot"]
-SITES = ("steady", "moved", "hidden", "repaged", "renamed", "restyled", "gone")
-
-
-def posting(number, title_key="title"):
-    return {"id": number + 1, title_key: TITLES[number], "location": "Oslo, NO", "hours": "full time"}
+import pytest
 
-
-def crawl():
-    def capture(site, kind, path, body, **params):
-        content = dict(body=body, content_type="text/html")
-        if not isinstance(body, str):
-            content = dict(body=json.dumps(body), content_type="application/json")
-        address = dict(site_url=f"https://{site}.example", url=f"https://{site}.example{path}", params=params)
-        return dict(kind=kind, method="GET", seq=1, status=200, fetched_at=START) | address | content
-
-    for site in SITES[:-1]:
-        path = {"moved": "/api/v1/jobs", "hidden": "/talent/openings"}.get(site, "/api/jobs")
-        jobs = [posting(number, "headline" if site == "renamed" else "title") for number in range(6)]
-        paging = dict(offset="0", limit="50") if site == "repaged" else dict(page="1", pageSize="50")
-        yield capture(site, "probe", path, {"jobs": [], "homepage": "/"})
-        yield capture(site, "list", path, {"jobs": jobs}, **paging)
-        for number, title in enumerate(TITLES, 1):
-            banner = '<ul class="detail-bar"><li>On site</li></ul>' if site == "restyled" else ""
-            yield capture(site, "detail", f"/job/{number}", f"{banner}<article>We need a {title}.</article>")
+from jobglean.operators.discovery import load_site_list
+from jobglean.plans.harvest import run_harvest
+from jobglean.plans.healing import choose_renames, heal_changed_sites
+from tests.brute_force.crawl import Crawl, found_and_intact
+from tests.brute_force.postings import firsts, select
+from tests.made_up_sites import TITLES, name_of, page, probe, response, write_crawls
+from tests.support import assert_same_rows, rows_of
+
+SITES = ("steady", "moved", "hidden", "repaged", "renamed", "restyled", "bare", "everything")
+NEW_KEYS = {"id": "f1", "title": "name2", "location": "title", "posted": "since", "detailUrl": "more"}
+LAYOUTS = {
+    "restyled": '<ul class="detail-bar"><li>On site</ul><div class="box">Share</div><div class="box copy">{}</div>',
+    "bare": "<nav><section>Menu</section></nav><main><aside>Similar</aside><section>{}</section></main>",
+    "everything": '<p class="company-description">Us</p><div>Print</div><div itemprop="about">{}</div>',
+}
+
+
+def responses(site, days_later=0):
+    """A site's crawl. If it is a later one, the site has changed in the way that its name says."""
+    change = site if days_later else "steady"
+    path = {"moved": "/api/v1/jobs", "hidden": "/talent/openings", "everything": "/find"}.get(change, "/api/jobs")
+    keys, jobs = NEW_KEYS if change in ("renamed", "everything") else {}, []
+    for number, title in enumerate(TITLES):
+        job = dict(id=number + 1, title=title, location="Oslo", posted=f"{days_later + 20 * number} days ago")
+        jobs.append({keys.get(key, key): value for key, value in (job | dict(detailUrl=f"/ad/{number}")).items()})
+        layout = LAYOUTS.get(change, "<article>{}</article>")
+        yield response(site, "detail", f"/ad/{number}", layout.format(f"We need a {title}."))
+    yield probe(site, path)
+    if change == "moved":
+        yield from (probe(site), page(site, 1, {"jobs": []}))
+    if change == "repaged":
+        yield page(site, 1, {"jobs": jobs[:2]})
+        yield response(site, "list", path, {"jobs": jobs}, offset="0", limit="50")
+    else:
+        yield page(site, 1, {"jobs": jobs}, path=path)
 
 
 def test_each_kind_of_change_is_noticed_and_repaired(spark, tmp_path):
-    urls = [f"https://{site}.example" for site in SITES]
-    rest = {"url": "/apply/1", "description": "Work with us.", "date": "2024-01-01"}
-    logged = dict(logged_at="2024-03-01T00:00:00", status="success", total_jobs_scraped="6")
-    tables = dict(
-        site_lines=[dict(line_no=number, line=url) for number, url in enumerate(urls)],
-        recaptures=[row | dict(capture_id=number) for number, row in enumerate(crawl())],
-        raw_postings=[dict(posting_id=number, payload=json.dumps(posting(number % 5) | rest)) for number in range(30)],
-        stats_log=[
-            logged | dict(entry_no=n, site_url=url, endpoint_used=f"{url}/api/jobs") for n, url in enumerate(urls)
-        ],
-    )
-    write_tables(tmp_path, tables)
-    repairs = heal_changed_sites(spark, str(tmp_path), f"{tmp_path}/healed", crawl="recaptures")
-    healed_jobs = spark.read.parquet(f"{tmp_path}/healed/*/jobs")
-
-    outcome = ("rerouted", "pagination_type", "title_key", "description_rule", "jobs_before", "jobs_after", "recovered")
-    assert {row["site_url"]: tuple(row[name] for name in outcome) for row in rows_of(repairs)} == {
-        "https://moved.example": (True, "page_based", None, None, 0, 6, True),
-        "https://hidden.example": (True, "page_based", None, None, 0, 6, True),
-        "https://repaged.example": (True, "offset_based", None, None, 0, 6, True),
-        "https://renamed.example": (False, "page_based", "headline", None, 1, 6, True),
-        "https://restyled.example": (False, "page_based", None, 5, 6, 6, True),
-        "https://gone.example": (False, None, None, None, 0, 0, False),
+    before = [row for site in (*SITES, "gone", "skipped") for row in responses(site)]
+    after = [row for site in SITES for row in responses(site, 7)] + [response("gone", "probe", "/api/jobs", "", 404)]
+    write_crawls(tmp_path, (*SITES, "gone", "skipped"), before, after)
+    repairs = heal_changed_sites(spark, str(tmp_path), f"{tmp_path}/healed")
+
+    def outcome(row):
+        path = row["endpoint"] and row["endpoint"].removeprefix(row["site_url"])
+        repair = path, row["pagination_type"], json.loads(row["key_renames"]), row["selector"]
+        return row["symptom"], *repair, row["jobs_recovered"], row["healed"]
+
+    old_keys = {new: old for old, new in NEW_KEYS.items()}
+    assert {name_of(row["site_url"]): outcome(row) for row in rows_of(repairs)} == {
+        "moved": ("endpoint", "/api/v1/jobs", "page_based", {}, None, 6, True),
+        "hidden": ("endpoint", "/talent/openings", "page_based", {}, None, 6, True),
+        "repaged": ("paging", "/api/jobs", "offset_based", {}, None, 6, True),
+        "renamed": ("keys", "/api/jobs", "page_based", old_keys, None, 6, True),
+        "restyled": ("layout", "/api/jobs", "page_based", {}, ".copy", 6, True),
+        "bare": ("layout", "/api/jobs", "page_based", {}, "main > section", 6, True),
+        "everything": ("endpoint", "/find", "page_based", old_keys, 'div[itemprop="about"]', 6, True),
+        "gone": ("endpoint", None, None, {}, None, 0, False),
     }
-    symptoms = ("yield_recovered", "keys_recovered", "layout_recovered")
-    measured = {row["site_url"]: tuple(row[name] for name in symptoms) for row in rows_of(repairs)}
-    assert measured["https://renamed.example"] == (True, True, None)
-    assert measured["https://restyled.example"] == (None, None, True)
-    jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(healed_jobs)]
-    assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[1:-1] for title in TITLES)
 
     sites, captures = load_site_list(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/recaptures.parquet")
-    later = run_harvest(sites, captures, f"{tmp_path}/later", repairs=repairs)
-    jobs = [(job["source_site"], job["title"], job["description_text"]) for job in rows_of(later)]
-    assert sorted(jobs) == sorted((url, title, f"We need a {title}.") for url in urls[:-1] for title in TITLES)
-
-
-def test_repairs_win_back_jobs_that_the_next_sample_crawl_would_lose(spark, sample_dir, tmp_path):
-    # Jobs are told by their ids, since a repair that fills in a missing location changes the dedup_key.
-    def ids(jobs):
-        return {(row["source_site"], row["job_id"]) for row in rows_of(jobs) if row["job_id"]}
-
-    known = ids(harvest_jobs_list_only(spark, sample_dir, f"{tmp_path}/first"))
-    pages = [row for row in table_rows(sample_dir, "recaptures") if row["kind"] == "list" and row["body"]]
-    still_open = {(site, job) for site, job in known for row in pages if row["site_url"] == site and job in row["body"]}
-    repairs = heal_changed_sites(spark, sample_dir, crawl="recaptures", history_dir=f"{tmp_path}/first/site_stats")
-
-    sites, recaptures = load_site_list(spark, sample_dir), spark.read.parquet(f"{sample_dir}/recaptures.parquet")
-    plain = ids(run_harvest(sites, recaptures, f"{tmp_path}/plain", enrich=False))
-    healed = ids(run_harvest(sites, recaptures, f"{tmp_path}/healed", enrich=False, repairs=repairs))
-    assert len(still_open - healed) < len(still_open - plain) / 2
-
-
-def test_a_key_that_cannot_mend_its_field_gives_way_to_the_next(spark):
-    untitled = dict.fromkeys(DRAFT_FIELDS.values(), "given") | {"site_url": "a", "title": ""}
-    votes = spark.createDataFrame(
-        [("a", "slogan", "title", 4.0, 4), ("a", "headline", "title", 3.5, 9), ("a", "team", "title", 3.0, 10)],
-        "site_url string, key_name string, field string, support double, filled long",
-    )
-    (chosen,) = choose_keys(spark.createDataFrame([untitled] * 10), votes).collect()
-    assert chosen.field_keys == {"title": "headline"}
-
-
-def test_healing_copes_with_odd_rows(spark, odd_dir):
-    repairs = rows_of(heal_changed_sites(spark, odd_dir))
-    assert 0 < len(repairs) == len({row["site_url"] for row in repairs})
-    for row in repairs:
-        repairs_helped = row["keys_recovered"] is not False and row["layout_recovered"] is not False
-        assert row["recovered"] == (2 * row["jobs_after"] >= row["usual_jobs"] and repairs_helped)
+    later = run_harvest(sites, captures, f"{tmp_path}/out", repairs=spark.read.parquet(f"{tmp_path}/healed/*/repairs"))
+    for jobs, names in ((spark.read.parquet(f"{tmp_path}/healed/*/jobs"), SITES[1:]), (later, SITES)):
+        found = [(name_of(job["source_site"]), job["title"], job["description_text"]) for job in rows_of(jobs)]
+        assert sorted(found) == sorted((site, title, f"We need a {title}.") for site in names for title in TITLES)
+
+
+def test_a_name_stays_in_a_tie_and_no_key_or_name_is_used_twice(spark):
+    shared = [("url", "url", 5), ("url", "applyUrl", 5), ("x", "url", 5), ("x", "applyUrl", 5), ("x", None, 9)]
+    shared += [("slogan", "title", 1), ("headline", "title", 4), ("headline", "name", 2), ("id", "id", 3)]
+    evidence = spark.createDataFrame([("a", *row) for row in shared], ["site_url", "key", "old_key", "values"])
+    assert json.loads(choose_renames(evidence).first().key_renames) == {"headline": "title", "x": "applyUrl"}
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
+def test_reported_outcomes_are_what_the_repairs_give(spark, data_dir, tmp_path):
+    model, repairs = Crawl(data_dir), rows_of(heal_changed_sites(spark, data_dir, str(tmp_path)))
+    changes = {row["site_url"]: row for row in model.detect_site_changes() if row["symptom"]}
+    noticed = ("site_url", "symptom", "jobs_before", "jobs_now")
+    assert repairs
+    assert_same_rows(select(repairs, *noticed), select(changes.values(), *noticed))
+
+    old_jobs, all_jobs = firsts(model.enriched_postings, "site_url", "dedup_key"), []
+    for repair in repairs:
+        jobs = {job["dedup_key"]: job for job in model.next_crawl.repaired_jobs(repair)}
+        own = [old for old in old_jobs if old["site_url"] == repair["site_url"]]
+        intact = sum(found_and_intact(old, jobs.get(old["dedup_key"]))[1] for old in own)
+        assert (repair["jobs_after"], repair["jobs_recovered"]) == (len(jobs), intact)
+        assert repair["healed"] == (2 * intact >= len(own)) and intact >= changes[repair["site_url"]]["jobs_intact"]
+        all_jobs += jobs.values()
+    fields = ("dedup_key", "source_site", "job_id", "title", "location", "apply_url", "description_text", "date_posted")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/*/jobs").select(*fields), select(all_jobs, *fields))
+
+    if len(repairs) >= 50:
+        assert sum(row["healed"] for row in repairs) >= 0.65 * len(repairs)
+        assert sum(row["jobs_recovered"] for row in repairs) >= 0.65 * sum(row["jobs_before"] for row in repairs)

@@ -3,20 +3,22 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from jobglean.cli import main
 from jobglean.operators import deduplication, discovery, monitoring, normalization
-from jobglean.plans.harvest import harvest_and_monitor, run_harvest, run_in_steps
+from jobglean.plans.harvest import harvest_and_monitor, read_losses, run_harvest, run_in_steps
 from jobglean.schemas import JOB, JOB_FIELDS
 from jobglean.sources.folders import finished_versions
 from jobglean.sources.storage import read_current_jobs, read_stats_history
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import select
 from tests.odd_tables import START, write_rows, write_tables
-from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
+from tests.support import assert_same_rows, rows_of, settings, sql_rows, table_rows
 
 
 def die_while_writing(patch, suffix):
@@ -97,8 +99,11 @@ def test_resume_command_publishes_jobs_once_all_sites_are_finished(spark, odd_di
     assert main(command, spark) == 0
     assert main(command, spark) == 0
     assert read_stats_history(spark, f"{tmp_path}/site_stats").count() == len(model.listings)
-    (published,) = finished_versions(spark, f"{tmp_path}/jobs")
+    (published,) = (str(marker.parent) for marker in tmp_path.glob("jobs/**/_SUCCESS"))
+    assert published == f"{tmp_path}/jobs/current"
     assert_same_rows(spark.read.schema(JOB).json(published), select(model.harvest_jobs_list_only(), *JOB_FIELDS))
+    without_details = [row for row in model.harvest_losses() if row["reason"] != "no_detail"]
+    assert_same_rows(read_losses(spark, str(tmp_path)), without_details)
 
 
 def test_full_and_resumed_runs_feed_one_history(spark, odd_dir, tmp_path):
@@ -198,6 +203,26 @@ def test_merging_the_latest_batch_again_changes_nothing(spark, odd_dir, tmp_path
     assert_same_rows(deduplication.upsert_job_store(spark, str(tmp_path), f"{tmp_path}/store"), merged)
 
 
+def test_a_batch_that_is_delivered_in_parts_is_merged_whole(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(deduplication, "BATCHES_PER_SNAPSHOT", 3)
+    write_rows(tmp_path / "job_archive.parquet", "job_archive", table_rows(odd_dir, "job_archive"))
+    for part in (0, 1):
+        write_rows(tmp_path / "raw_postings.parquet", "raw_postings", table_rows(odd_dir, "raw_postings")[part::2])
+        store = deduplication.upsert_job_store(spark, str(tmp_path), f"{tmp_path}/store")
+    assert_same_rows(store, Crawl(odd_dir).upsert_job_store())
+
+
+def test_a_hundred_batches_leave_few_folders_to_read(spark, tmp_path):
+    batches = [f"{tmp_path}/{number}.parquet" for number in range(100)]
+    for batch in batches:
+        pq.write_table(pa.table({"dedup_key": [batch]}), batch)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        deduplication.key_index(spark, f"{tmp_path}/index", batches[:60])
+    index = deduplication.key_index(spark, f"{tmp_path}/index", batches)
+    assert sorted(row.dedup_key for row in index.read().collect()) == sorted(batches)
+    assert len(index.read().inputFiles()) == 9
+
+
 def test_refreshing_the_cache_again_keeps_its_endpoints(spark, tmp_path):
     old = {site: f"https://{site}/api/jobs" for site in ("same", "moved", "lost", "unlisted")}
     fresh = {"same": old["same"], "moved": "https://moved/api/v1/jobs", "new": "https://new/api/jobs"}

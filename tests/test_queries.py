@@ -41,7 +41,10 @@ WITH_SQL = {
     "stream_page_progress": streaming_jobs.PAGE_PROGRESS_SQL,
 }
 WITH_MODEL = [name for name in JOBS if hasattr(Crawl, name)]
-NEED_SITES = ("harvest_jobs", "harvest_jobs_list_only", "harvest_resume", "harvest_new_jobs", "harvest_and_monitor")
+NEED_SITES = (
+    "harvest_jobs", "harvest_jobs_list_only", "harvest_resume", "harvest_new_jobs", "harvest_and_monitor",
+    "harvest_losses", "expire_closed_jobs",
+)
 OTHERS = [name for name in JOBS if name not in [*WITH_SQL, *WITH_MODEL]]
 # Operators that pair all rows or call Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
