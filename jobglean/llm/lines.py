@@ -10,7 +10,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobglean.sources.folders import use_shared_folder
+from jobglean.operators.partitioning import among
+from jobglean.sources.folders import new_folder, stored, use_shared_folder
 
 WILDCARD = "<*>"
 
@@ -170,72 +171,79 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[0123456789\t\x0B\f\r]") | line.contains("  "), rewritten).otherwise(line))
 
 
-def _line_templates(variants: DataFrame, depth: int, similarity: float, enough: Column) -> DataFrame:
-    """``(line, template)`` for the distinct lines (leaf, line, occurrences, masked, is_passage) that fit a template.
+def _text_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key")
 
-    A parser that reads one line after another would depend on their order. Here a token's support is how often it
-    stands at its position in the leaf, and it counts from ``enough`` on. A line's best supported tokens tell how common
-    its template is, and tokens with less than half that support are its variable fields. A passage keeps those too,
-    since in a crowded leaf its rare tokens lead to its copies. Each token is led by the commonest line that holds it,
-    and a line joins the commonest of its tokens' leaders that it agrees with on enough tokens.
-    """
-    needed = F.greatest(F.ceil(similarity * F.size("tokens")) - depth, F.lit(2)).cast("int").alias("needed")
-
-    # Most leaves of passages hold one text and its edits. A direct comparison settles those without counting tokens.
-    commonest = F.max(F.struct("occurrences", "line", "masked")).alias("model")
-    models = variants.where(F.col("is_passage")).groupBy("leaf").agg(commonest)
-    same = F.zip_with("tokens", F.split("model.masked", " "), lambda ours, theirs: F.when(ours == theirs, ours))
-    agrees = F.size(F.filter(same, lambda token, position: (position >= depth) & (token != WILDCARD))) >= needed
-    is_open = F.col("template").isNull()
-    compared = (
-        variants.join(models.hint("rebalance"), "leaf", "left")
-        .withColumn("tokens", F.split("masked", " "))
-        .withColumn("template", F.when(agrees, F.col("model.line")))
-        .withColumn("masked", F.when(is_open, F.col("masked")))
-        .drop("model", "tokens")
-        .checkpoint()
-    )
 
-    tokens = (
-        compared.where(is_open)
-        .withColumn("tokens", F.split("masked", " "))
-        .select("*", needed, F.posexplode("tokens").alias("position", "token"))
-        .where((F.col("position") >= depth) & (F.col("token") != WILDCARD))
-        .select("line", "occurrences", "is_passage", "needed", F.xxhash64("leaf", "position", "token").alias("token"))
-    )
-    supports = (
-        tokens.groupBy("token", "is_passage")
-        .agg(F.sum("occurrences").alias("support"))
-        .where(F.col("support") >= enough)
-        .select("token", "support")
+def _masked_lines(docs: DataFrame) -> DataFrame:
+    """``(key, number, masked, line)`` for each line that is not blank; ``line`` is the hash of ``masked``."""
+    return (
+        docs.select(_text_key(), "text")
+        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+        .where(F.col("raw").rlike(r"\S"))
+        .select("key", "number", _masked(F.col("raw")).alias("masked"))
+        .withColumn("line", F.xxhash64("masked"))
     )
 
-    ranked = F.col("ranked")
-    usual_support = F.get(ranked, F.col("needed") - 1)["support"]
-    fixed = F.filter(ranked, lambda token: F.col("is_passage") | (2 * token["support"] > usual_support))["token"]
-    generalised = (
-        tokens.join(supports.hint("rebalance"), "token")
-        .groupBy("line", "occurrences", "is_passage", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "token")), asc=False).alias("ranked"))
-        .where(F.size(ranked) >= F.col("needed"))
-        .select("line", "occurrences", "needed", F.sort_array(fixed).alias("fixed"))
-        .withColumn("rank", F.struct("occurrences", F.size("fixed").alias("n_fixed"), "line"))
-        .checkpoint()
-    )
 
-    held = generalised.select("rank", F.explode("fixed").alias("token"))
-    leaders = held.groupBy("token").agg(F.max("rank").alias("leader"))
-    candidates = held.join(leaders.hint("rebalance"), "token").select("rank.line", "leader").distinct()
-    patterns = generalised.select(F.col("rank").alias("leader"), F.col("fixed").alias("pattern"))
-    follows = F.size(F.array_intersect("fixed", "pattern")) >= F.col("needed")
-    template = F.xxhash64(F.when(follows, F.col("pattern")).otherwise(F.col("fixed")))
+def _most_fields(n_tokens: Column, depth: int, percent: int) -> Column:
+    """In how many tokens a line may differ from its template. It keeps the leading ones and two more."""
+    return F.least(F.ceil(n_tokens * percent / 100), n_tokens - depth - 2).cast("int")
+
+
+def _strands(tokens: Column, depth: int, percent: int) -> Column:
+    """Hashes of which a line shares at least one with every template that it fits.
+
+    The tokens after the leading ones are dealt in turn into one strand more than there may be fields, so some strand
+    has no field. Each hash also holds the line's leaf.
+    """
+    n_tokens = F.size(tokens)
+    n_strands = _most_fields(n_tokens, depth, percent) + 1
+
+    def hashed(first: Column) -> Column:
+        strand = F.transform(F.sequence(first, n_tokens - 1, n_strands), lambda position: tokens[position])
+        return F.xxhash64(n_tokens, F.slice(tokens, 1, depth), first, strand)
+
+    return F.when(n_strands > 1, F.transform(F.sequence(F.lit(depth), depth + n_strands - 1), hashed))
+
+
+def _fitted_templates(docs: DataFrame, lines: DataFrame, depth: int, percent: int) -> DataFrame:
+    """``(line, template)`` for the distinct lines that fit the first line with one of their strands.
+
+    A line is thus compared at most once per strand, however crowded its leaf is, and tokens are fetched only for the
+    lines that share a strand.
+    """
+    work_dir, strand = new_folder(docs.sparkSession, "templates"), F.col("strand")
+    held = lines.select(F.explode("strands").alias("strand"), "line", F.struct("key", "number", "line").alias("place"))
+    variety = held.groupBy(strand).agg((F.min("line") != F.max("line")).alias("varies"))
+    shared = stored(variety.where(F.col("varies")).select(strand), f"{work_dir}/strands")
+    holders = among(held, strand, shared).groupBy(strand, "line").agg(F.min("place").alias("place"))
+    holders = stored(holders, f"{work_dir}/holders")
+
+    pairs = (
+        holders.join(holders.groupBy(strand).agg(F.min("place").alias("first")).hint("rebalance"), "strand")
+        .where(F.col("line") != F.col("first.line"))
+        .withColumn("texts", F.array("place.key.fingerprint", "first.key.fingerprint"))
+        .select("line", F.col("first.line").alias("template"), "texts")
+        .distinct()
+    )
+    pairs = stored(pairs, f"{work_dir}/pairs")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("fingerprint"))
+    texts = among(texts, F.col("fingerprint"), pairs.select(F.explode("texts").alias("fingerprint")))
+    compared = pairs.select(F.explode(F.array("line", "template")).alias("line"))
+    spelled = among(_masked_lines(texts), F.col("line"), compared)
+    spelled = stored(spelled.select("line", "masked").distinct(), f"{work_dir}/spelled").hint("merge")
+
+    ours, theirs = F.split("ours", " "), F.split("theirs", " ")
+    kept = F.zip_with(ours, theirs, lambda token, other: F.when(token == other, token))
+    n_fields = F.size("kept") - F.size(F.array_compact("kept"))
+    n_telling = F.size(F.filter("kept", lambda token, position: (position >= depth) & (token != WILDCARD)))
     return (
-        generalised.join(candidates, "line")
-        .join(patterns, "leader")
-        .select("line", F.struct(follows.alias("follows"), "leader", template.alias("template")).alias("choice"))
-        .groupBy("line")
-        .agg(F.max("choice")["template"].alias("template"))
-        .unionByName(compared.where(~is_open).select("line", "template"))
+        pairs.join(spelled.toDF("line", "ours"), "line")
+        .join(spelled.toDF("template", "theirs"), "template")
+        .withColumn("kept", F.explode(F.array(kept)))
+        .where((n_fields <= _most_fields(F.size("kept"), depth, percent)) & (n_telling >= 2))
+        .select("line", "template")
     )
 
 
@@ -265,7 +273,7 @@ def _spare_near_copies(docs: DataFrame, dropped: DataFrame, shingle_words: int,
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, shingle_words)))
     sets = (
-        docs.select(F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"), "text")
+        docs.select(_text_key(), "text")
         .join(wanted, "key")
         .distinct()
         .withColumn("words", F.regexp_extract_all(text, F.lit(r"\S+"), 0))
@@ -293,7 +301,7 @@ def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,
     depth: int = 2,
-    similarity: float = 0.5,
+    field_percent: int = 15,
     keep_first: bool = True,
     passage_tokens: int = 50,
     min_passage_documents: int = 2,
@@ -303,12 +311,14 @@ def drop_template_lines(
     """Remove from ``text`` the lines whose template recurs in at least ``min_documents`` documents.
 
     As in the Drain log parser (He et al., 2017), numbers and codes become wildcards, and a tree of fixed depth sends
-    each line to a leaf by its token count and first ``depth`` tokens. Lines of a leaf have one template if they agree
-    on ``similarity`` of their tokens, two of them beyond the leading ones; the rest are variable fields. Any other
-    line is its own template. With ``keep_first`` the first line of a template, by doc_id and line number, stays, so
-    that nothing vanishes from the corpus altogether. Adds, or replaces, ``n_dropped_lines``.
-
-    A line of more than ``passage_tokens`` tokens does not recur by chance, so ``min_passage_documents`` are enough.
+    each line to a leaf by its token count and first ``depth`` tokens. Every line is a template. Another line of the
+    leaf fits it if they differ in at most ``field_percent`` of their tokens, rounded up, and agree on two words after
+    the leading ones; the differing tokens are the variable fields. A line is tried against the first line, by doc_id
+    and line number, that has one of its strands (see ``_strands``). With ``keep_first`` a template never removes its
+    own first line, so all that leaves the corpus altogether is the content of fields.
+
+    Much text does not recur by chance. So ``min_passage_documents`` are enough if the documents after the first
+    repeat more than ``passage_tokens`` tokens of a template in all.
     A near copy that lost only such passages would no longer match its original. Where ``drop_near_duplicates`` runs
     next, give its threshold as ``copy_percent`` and its ``shingle_words``: a passage of fewer than ``min_documents``
     documents then stays in a document that is so alike to the passage's first holder.
@@ -317,67 +327,23 @@ def drop_template_lines(
     empty text. Repeated rows count as one document, and each is returned. Rows without a doc_id are told apart by
     their text and come first. Other columns pass through, and an empty table gives no rows.
     """
-    use_shared_folder(docs.sparkSession)
-    fingerprint = F.xxhash64("text").alias("fingerprint")
-    masked = F.col("masked")
-    n_blanks = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
-    leaf = F.when(masked != "", F.xxhash64(n_blanks, F.substring_index(masked, " ", depth)))
-    is_passage = (n_blanks >= passage_tokens).alias("is_passage")
-    enough = F.when(F.col("is_passage"), min(min_passage_documents, min_documents)).otherwise(min_documents)
+    work_dir, tokens = new_folder(docs.sparkSession, "lines"), F.col("tokens")
     lines = (
-        docs.select("doc_id", fingerprint, "text")
-        .select("doc_id", "fingerprint", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .withColumn("masked", _masked(F.col("raw")))
-        .select("doc_id", "fingerprint", "number", leaf.alias("leaf"), F.xxhash64(masked).alias("line"), is_passage)
-        .checkpoint()
-    )
-
-    # Only a leaf with enough lines can hold a recurring template, and only one with differing lines has fields.
-    busy_leaves = (
-        lines.groupBy("leaf", "is_passage")
-        .agg(F.count("*").alias("n_lines"), (F.min("line") != F.max("line")).alias("varies"))
-        .where(F.col("n_lines") >= enough)
-        .select("leaf", "varies")
-    )
-    suspects = lines.join(busy_leaves.hint("rebalance"), "leaf").checkpoint()
-
-    # Fetch the tokens of each distinct line of those leaves from one text that holds it.
-    examples = (
-        suspects.where(F.col("varies"))
-        .groupBy("leaf", "line")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("fingerprint").alias("fingerprint"),
-            F.min_by("number", "fingerprint").alias("number"),
-        )
-        .groupBy("fingerprint")
-        .agg(F.collect_list(F.struct("leaf", "line", "occurrences", "number")).alias("wanted"))
-    )
-    if suspects.where(F.col("varies")).count() <= _MAX_BROADCAST_LINES:
-        examples = F.broadcast(examples)
-    variants = (
-        docs.select(fingerprint, "text")
-        .join(examples, "fingerprint")
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("leaf", "line", "occurrences", F.get("lines", "number").alias("raw"))
-        .distinct()
-        .withColumn("masked", _masked(F.col("raw")))
-        .select("leaf", "line", "occurrences", "masked", is_passage)
-        .checkpoint()
+        _masked_lines(docs)
+        .withColumn("tokens", F.split("masked", " "))
+        .withColumns({"n_tokens": F.size(tokens), "strands": _strands(tokens, depth, field_percent)})
+        .drop("masked", "tokens")
     )
+    lines = stored(lines, f"{work_dir}/lines")
+    fitted = stored(_fitted_templates(docs, lines, depth, field_percent), f"{work_dir}/fitted")
+    templated = lines.withColumn("template", F.col("line")).unionByName(lines.join(fitted, "line"))
 
-    key = F.struct("doc_id", "fingerprint").alias("key")
-    templated = (
-        suspects.join(_line_templates(variants, depth, similarity, enough).hint("rebalance"), "line", "left")
-        .select(key, "number", "is_passage", F.coalesce("template", "line").alias("template"))
-        .checkpoint()
-    )
-    place = F.struct("key", "number")
+    place, documents = F.struct("key", "number"), F.col("documents")
+    is_passage = (documents >= min_passage_documents) & ((documents - 1) * F.col("n_tokens") > passage_tokens)
     recurring = (
-        templated.groupBy("template", "is_passage")
+        templated.groupBy("template", "n_tokens")
         .agg(F.count_distinct("key").alias("documents"), F.min(place).alias("first"))
-        .where(F.col("documents") >= enough)
+        .where((documents >= min_documents) | is_passage)
         .select("template", "documents", "first")
     )
     dropped = templated.join(recurring.hint("rebalance"), "template")
@@ -390,7 +356,7 @@ def drop_template_lines(
 
     return (
         docs.drop("n_dropped_lines")
-        .select(F.struct("*").alias("doc"), F.struct("doc_id", fingerprint).alias("key"))
+        .select(F.struct("*").alias("doc"), _text_key())
         .join(dropped.groupBy("key").agg(F.collect_set("number").alias("numbers")), "key", "left")
         .withColumn("doc", F.col("doc").withField("text", _without_lines(F.col("doc.text"), F.col("numbers"))))
         .select("doc.*", F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long").alias("n_dropped_lines"))

@@ -64,16 +64,17 @@ def licenses(text, templates, percent):
     words = license_words(text)
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     places = [(i, label) for i in range(len(words)) for label, p in phrases.items() if words[i : i + len(p)] == p]
-    stride = max(len(license_words(template)) for _, template in templates)
-    sets = [(label, set(license_words(template))) for label, template in templates]
-    quoted = {}
-    for start in range(0, len(words), stride):
-        block = set(words[start : start + 2 * stride])
-        overlaps = [(label, block & own, len(own)) for label, own in sets]
-        matches = [(label, shared, size) for label, shared, size in overlaps if 100 * len(shared) >= percent * size]
-        for label, shared, size in matches:
-            if not any(shared < other for _, other, _ in matches):
-                quoted[label] = max(quoted.get(label, 0), len(shared) / size)
+    matches, quoted = [], {}
+    for label, template in templates:
+        own, width = set(license_words(template)), math.ceil(1.25 * len(license_words(template)))
+        for start in range(len(words)) if 100 * len(own.intersection(words)) >= percent * len(own) else ():
+            held = {at for at in range(start, min(start + width, len(words))) if words[at] in own}
+            shared = {words[at] for at in held}
+            if start in held and 100 * len(shared) >= percent * len(own):
+                matches.append((label, shared, held, len(shared) / len(own)))
+    for label, shared, held, containment in matches:
+        if not any(shared < other and held & theirs for _, other, theirs, _ in matches):
+            quoted[label] = max(quoted.get(label, 0), containment)
     named = {label for _, label in places}
     return dict(
         n_words=len(words),
@@ -109,18 +110,39 @@ def alignment_points(item, passage):
     return max(table.values(), default=0)
 
 
-def phrase_count(text, reference, segment_bytes):
+def phrase_count(text, reference):
     phrases = 0
-    for start in range(0, len(text), segment_bytes):
-        rest = text[start : start + segment_bytes]
-        while rest:
-            length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
-                length += 1
-            phrases, rest = phrases + 1, rest[length:]
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in reference:
+            length += 1
+        phrases, text = phrases + 1, text[length:]
     return phrases
 
 
+def without_template_lines(texts):
+    """Every line of texts without digits is held against every earlier one."""
+    members = {}
+    for doc_id in sorted(texts):
+        for number, line in enumerate(texts[doc_id].split("\n")):
+            if tokens := tuple(words_of(line)):
+                members.setdefault(tokens, [])
+            for template, places in members.items():
+                if (len(template), template[:2]) == (len(tokens), tokens[:2]):
+                    fields = sum(a != b for a, b in zip(template, tokens))
+                    if fields <= max(min(math.ceil(15 * len(tokens) / 100), len(tokens) - 4), 0):
+                        places.append((doc_id, number))
+    dropped = set()
+    for template, places in members.items():
+        documents = len({doc_id for doc_id, _ in places})
+        if documents >= 5 or (documents - 1) * len(template) > 50:
+            dropped.update(places[1:])
+    return {
+        doc_id: "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in dropped)
+        for doc_id, text in texts.items()
+    }
+
+
 def product_codes(vectors, n_parts, n_entries, rounds=2):
     """The final codebooks, and code and error of each vector; the vectors are given in the order of their ids."""
     width = math.ceil(max(map(len, vectors)) / n_parts)

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -111,6 +112,31 @@ def test_an_edited_passage_goes_from_its_second_document_on(spark):
     assert {n: row["text"] for n, row in cleaned.items()} == dict(enumerate(expected + at_the_limit))
 
 
+def test_a_paragraph_stays_if_much_of_it_is_its_own(spark):
+    words = prose(1, 60).split()
+    texts = {n: " ".join([*words[: 60 - n], *prose(f"own {n}", n).split()]) for n in (0, 9, 10, 30)}
+    texts |= dict.fromkeys((40, 41, 42), prose(2, 26)) | dict.fromkeys((50, 51, 52), prose(3, 25))
+    cleaned = by_id(lines.drop_template_lines(documents(spark, texts.items())))
+    assert {n: row["text"] for n, row in cleaned.items()} == texts | dict.fromkeys((9, 41, 42), "")
+
+
+def test_a_crowded_leaf_matches_brute_force_at_a_fixed_cost_per_line(spark, written):
+    chance = random.Random(3)
+    models = [prose(f"model {n}", chance.choice([1, 3, 6, 12, 28, 58])) for n in range(150)]
+
+    def line():
+        model = chance.choice(models[: chance.choice([15, 150])])
+        n_edits = round(len(model.split()) * chance.choice([0, 0, 0.05, 0.1, 0.15, 0.3, 1]))
+        return f"Same start {edited(model, chance.random(), n_edits)}"
+
+    texts = {n: f"Same start {model}" for n, model in enumerate(models)}
+    texts |= {n: "\n".join(line() for _ in range(4)) for n in range(200, 400)}
+    cleaned = by_id(lines.drop_template_lines(documents(spark, texts.items()).repartition(5)))
+    assert {n: row["text"] for n, row in cleaned.items()} == brute_force.without_template_lines(texts) != texts
+    (comparisons,) = (frame for frame in written if "texts" in frame.columns)
+    assert comparisons.count() < sum(len(text.split("\n")) for text in texts.values())
+
+
 def test_a_digit_does_not_hide_the_text_of_a_line_without_blanks(spark):
     # The sentences, addresses and ids are made up for the test.
     def text_of(n):
@@ -134,7 +160,9 @@ def test_no_line_of_the_sample_still_recurs(spark, sample_dir):
     before = {row["doc_id"]: row["text"].split("\n") for row in table_rows(sample_dir, "documents")}
     holders = Counter(line for row in cleaned for line in set(row["text"].split("\n")) if line.strip())
     assert max(holders.values()) < 5
-    assert len(holders) > 0.99 * len({line for own in before.values() for line in own})
+    # Longer lines are checked one by one in the next test.
+    short_lines = {line for own in before.values() for line in own if len(line.split()) <= 50}
+    assert len(short_lines & holders.keys()) > 0.99 * len(short_lines)
     for row in cleaned:
         remaining = iter(before.pop(row["doc_id"]))
         assert all(line in remaining for line in row["text"].splitlines())
