@@ -3,17 +3,19 @@
 Both models are fitted on a bounded sample, chosen by hash so that reruns agree. Applying them shuffles nothing.
 """
 
-import math
 import string
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobglean.llm.words import hash_shingles, hash_words, text_slices
+from jobglean.sources.folders import new_folder, stored
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.ascii_lowercase, string.digits, string.punctuation)
 _SHORT_TEXT_WORDS = np.array([2, 8, 32, 128])
@@ -22,9 +24,9 @@ _STRENGTH_BINS_PER_UNIT = 1000
 UNDETERMINED = "und"
 # A text is parsed in segments of this many bytes, so that a whole batch advances through an automaton in step.
 SEGMENT_BYTES = 512
-_PASSAGE_CHARACTERS = 120
-# A suffix automaton has fewer than two states per byte, and states are numbered in 16 bits.
-_MAX_REFERENCE_BYTES = 32_000
+# Two parses of a text soon fall into step, so this many bytes before a segment nearly always tell its first state.
+_RUN_UP_BYTES = 64
+_MAX_DRAWN_DOCUMENTS = 1_000_000
 _MAX_AUTOMATA_BYTES = 512 * 1024 * 1024
 
 
@@ -64,12 +66,16 @@ def _strength(text: Column, weights: np.ndarray) -> Column:
     return strength(text)
 
 
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
+
+
 def preferences_from_labels(labels: DataFrame, max_per_class: int = 4000, rivals: int = 4) -> list[tuple[int, int]]:
     """Pairs of doc_ids, the first of quality 1 and the second of quality 0.
 
     At most ``max_per_class`` documents of each class take part, and each meets at least ``rivals`` of the other.
     """
-    labelled = labels.select("doc_id", "quality").dropna().distinct().orderBy(F.xxhash64("doc_id"))
+    labelled = _one_label_each(labels).orderBy(F.xxhash64("doc_id"))
     good, bad = ([row.doc_id for row in labelled.where(F.col("quality") == q).take(max_per_class)] for q in (1, 0))
     turns = range(max(len(good), len(bad)) if good and bad else 0)
     return sorted({(good[i % len(good)], bad[(i + shift) % len(bad)]) for i in turns for shift in range(rivals)})
@@ -118,18 +124,26 @@ def fit_quality_model(
 
     The ranking is fitted on at most ``max_per_class`` labelled documents of each class. The quantile is taken over
     the strengths of all documents, to a thousandth, and documents that tie stay on one side. Without a given
-    ``quantile``, the one that contradicts the fewest labels is used. Labels with a null are ignored. Unless both
-    classes occur there is nothing to learn, and the model accepts everything.
+    ``quantile``, the one that contradicts the fewest labels is used. Labels with a null are ignored, and a document
+    with both labels counts as bad. Unless both classes occur there is nothing to learn, and everything is accepted.
     """
+    return _model_and_strengths(docs, labels, quantile, max_per_class)[0]
+
+
+def _model_and_strengths(
+    docs: DataFrame, labels: DataFrame, quantile: float | None = None, max_per_class: int = 4000
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and the stored ``(doc_id, strength)`` behind its threshold, which spare scoring ``docs`` again."""
     weights = fit_bradley_terry(docs, preferences_from_labels(labels, max_per_class))
+    strengths = docs.select("doc_id", _strength(F.col("text"), weights).alias("strength"))
     if not weights.any():
-        return QualityModel(weights, 0.0, 0.0)
+        return QualityModel(weights, 0.0, 0.0), strengths
+    strengths = stored(strengths, new_folder(docs.sparkSession, "strengths"))
 
     # Features lie between 0 and 1, so the weights bound the number of bins, whatever the number of documents.
-    strength_bin = F.floor(_strength(F.col("text"), weights) * _STRENGTH_BINS_PER_UNIT)
     histogram = (
-        docs.select("doc_id", strength_bin.alias("bin"))
-        .join(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", "left")
+        strengths.select("doc_id", F.floor(F.col("strength") * _STRENGTH_BINS_PER_UNIT).alias("bin"))
+        .join(_one_label_each(labels), "doc_id", "left")
         .groupBy("bin")
         .agg(F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0))
         .collect()
@@ -144,7 +158,13 @@ def fit_quality_model(
         contradicted = good_below + bad_below[-1] - bad_below
         quantile = quantiles[np.lexsort((lower - upper, contradicted))[0]]
     cut = np.searchsorted(quantiles, quantile, side="right") - 1
-    return QualityModel(weights, float(quantile), float(lower[cut] + upper[cut]) / 2 / _STRENGTH_BINS_PER_UNIT)
+    threshold = float(lower[cut] + upper[cut]) / 2 / _STRENGTH_BINS_PER_UNIT
+    return QualityModel(weights, float(quantile), threshold), strengths
+
+
+def _with_score(rows: DataFrame, strength: Column, model: QualityModel) -> DataFrame:
+    scored = rows.withColumn("score", 1 / (1 + F.exp(model.threshold - strength)))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -153,8 +173,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Every row is scored alone and by its whole text, so equal texts tie. A null text counts as empty. Other columns
     pass through, and an empty table gives no rows.
     """
-    score = 1 / (1 + F.exp(model.threshold - _strength(F.col("text"), model.weights)))
-    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return _with_score(docs, _strength(F.col("text"), model.weights), model)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +181,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_quality_model(docs, labels.where(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    model, strengths = _model_and_strengths(docs, labels.where(~held_out))
+    scored = _with_score(strengths, F.col("strength"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def phrase_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray, int]:
@@ -199,7 +219,7 @@ def phrase_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     columns = np.zeros(256, np.uint8)
     columns[alphabet] = range(1, len(alphabet) + 1)
     moves += [{}, *(moves[moves[0][byte]] for byte in alphabet)]
-    table = np.tile(np.arange(first_start, len(moves), dtype=np.uint16), (len(moves), 1))
+    table = np.tile(np.arange(first_start, len(moves), dtype=np.int32), (len(moves), 1))
     for state, targets in enumerate(moves):
         for byte, target in targets.items():
             table[state, columns[byte]] = target
@@ -207,20 +227,35 @@ def phrase_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def count_phrases(texts: list[bytes], automata: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """Per text and automaton, the phrases in a greedy parse of all the text's segments."""
+    """Per text and automaton, the phrases in a greedy parse of the whole text.
+
+    All segments are parsed side by side, each from a guess at the state in which the one before it ends. The few with a
+    wrong guess are then parsed again, in order.
+    """
     lengths = np.array([len(text) for text in texts])
     padding = -lengths % SEGMENT_BYTES
     padded = b"".join(text + bytes(extra) for text, extra in zip(texts, padding.tolist()))
     steps = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
     owners = np.repeat(np.arange(len(texts)), (lengths + padding) // SEGMENT_BYTES)
+    continues = np.diff(owners, prepend=-1, append=-1) == 0
 
     counts = []
     for table, columns, first_start in automata:
-        states = np.full(len(owners), first_start, np.uint16)
+        states = np.full(len(owners), first_start, np.int32)
+        for step in steps[-_RUN_UP_BYTES:]:
+            states = table.take(states * np.int64(table.shape[1]) + columns.take(step))
+        states = entries = np.where(continues[:-1], np.roll(states, 1), first_start)
         phrases = np.zeros(len(owners), np.uint16)
         for step in steps:
             states = table.take(states * np.int64(table.shape[1]) + columns.take(step))
             phrases += states >= first_start
+
+        for segment in np.flatnonzero(continues[:-1] & (entries != np.roll(states, 1))):
+            while continues[segment] and entries[segment] != states[segment - 1]:
+                entries[segment] = states[segment - 1]
+                _, *path = accumulate(columns[steps[:, segment]].tolist(), table.item, initial=entries[segment])
+                states[segment], phrases[segment] = path[-1], sum(state >= first_start for state in path)
+                segment += 1
         # No reference holds the padding byte, so each counted as one phrase.
         counts.append(np.bincount(owners, phrases, len(texts)) - padding)
     return np.column_stack(counts)
@@ -232,35 +267,38 @@ def _letters(text: Column) -> Column:
 
 
 def language_references(
-    labelled: DataFrame, docs_per_language: int = 300, reference_bytes: int = _MAX_REFERENCE_BYTES
+    labelled: DataFrame, docs_per_language: int = 300, reference_bytes: int = 64_000
 ) -> dict[str, bytes]:
-    """For each language of ``labelled`` (doc_id, text, lang), a text against which others are parsed.
+    """For each language of ``labelled`` (doc_id, text, lang), a sample of whole texts against which others are parsed.
 
-    It has at most ``reference_bytes`` bytes, in distinct passages from at most ``docs_per_language`` documents. Rows
-    without a lang or without a letter are ignored, and repeated rows add nothing.
+    At most ``docs_per_language`` documents are drawn, and those are taken that fit into ``reference_bytes`` together. A
+    language whose documents are all longer gets its shortest. Rows without a lang or without a letter are ignored, and
+    repeated rows add nothing.
     """
-    if reference_bytes > _MAX_REFERENCE_BYTES:
-        raise ValueError(f"reference_bytes may be {_MAX_REFERENCE_BYTES} at most")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", F.xxhash64("doc_id", "text").alias("draw"), "text")
+    drawn = usable.select("lang", F.xxhash64("doc_id", "text", "lang").alias("draw"), "text")
 
     # The lowest draw in each of a fixed number of slots is a partial aggregate, so no language gathers in one task.
-    slot = F.pmod("draw", F.lit(docs_per_language)).alias("slot")
-    chosen = drawn.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
-
-    # Documents take turns at giving a passage, so that a long one cannot fill the reference.
-    passage = F.regexp_extract_all(_letters(F.col("text")), F.lit(rf"\S.{{0,{_PASSAGE_CHARACTERS}}}\S{{0,20}}"), 0)
-    passages = (
-        drawn.join(F.broadcast(chosen), ["lang", "draw"])
-        .select("lang", F.posexplode(passage).alias("place", "passage"))
-        .groupBy("lang", "passage")
-        .agg(F.min("place").alias("place"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("passage"))))
-        .where(F.col("rank") <= 2 * math.ceil(reference_bytes / _PASSAGE_CHARACTERS))
-        .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "passage")))["passage"], " "))
-    )
-    return {lang: text.encode()[:reference_bytes] for lang, text in sorted(passages.collect())}
+    size = F.octet_length("text")
+    candidate = F.struct(F.greatest(size - reference_bytes, F.lit(0)), "draw", size)
+    slots = drawn.groupBy("lang", F.pmod("draw", F.lit(docs_per_language))).agg(F.min(candidate))
+    candidates = slots.take(_MAX_DRAWN_DOCUMENTS + 1)
+    if len(candidates) > _MAX_DRAWN_DOCUMENTS:
+        raise ValueError("There are too many languages for this docs_per_language")
+
+    draws, used = [], defaultdict(int)
+    for (_, draw, n_bytes), lang in sorted((tuple(found), lang) for lang, _, found in candidates):
+        if not used[lang] or used[lang] + n_bytes <= reference_bytes:
+            draws.append(draw)
+            used[lang] += n_bytes
+    # An automaton takes well over eight bytes for each byte of its reference.
+    if 8 * sum(used.values()) > _MAX_AUTOMATA_BYTES:
+        raise ValueError("The references of so many languages are too large to broadcast; lower reference_bytes")
+
+    chosen = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
+    sample = drawn.join(F.broadcast(chosen), "draw").select("lang", _letters(F.col("text")).alias("letters"))
+    references = sample.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("letters")), " "))
+    return {lang: text.encode() for lang, text in sorted(references.collect())}
 
 
 def identify_language(docs: DataFrame, references: dict[str, bytes]) -> DataFrame:
@@ -276,7 +314,7 @@ def identify_language(docs: DataFrame, references: dict[str, bytes]) -> DataFram
     if not references:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     languages = sorted(references)
-    if sum(4 * len(text) * len(set(text)) for text in references.values()) > _MAX_AUTOMATA_BYTES:
+    if sum(8 * len(text) * len(set(text)) for text in references.values()) > _MAX_AUTOMATA_BYTES:
         raise ValueError("The automata of these references are too large to broadcast; use shorter references")
     automata = docs.sparkSession.sparkContext.broadcast([phrase_automaton(references[lang]) for lang in languages])
     bits_per_phrase = np.log2([len(references[lang]) + 256 for lang in languages])

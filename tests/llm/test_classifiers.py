@@ -1,6 +1,8 @@
 import zlib
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -41,6 +43,19 @@ def test_quality_of_odd_rows_and_a_given_quantile(spark):
     assert 40 <= accepted.count() <= 43
 
 
+def test_the_ranking_minimises_the_pairwise_loss(spark):
+    texts = [prose(n, 5 + n, "abc!1X" if n % 2 else "abcdef") for n in range(30)]
+    preferences = [(a, b) for a in range(30) for b in range(30) if (a * b + a) % 7 == 1]
+    weights = classifiers.fit_bradley_terry(documents(spark, enumerate(texts)), preferences, penalty=0.1)
+    features = classifiers._quality_features(pa.array(texts))
+
+    def loss(w):
+        return sum(np.log1p(np.exp((features[b] - features[a]) @ w)) for a, b in preferences) + 0.1 * w @ w / 2
+
+    steps = 0.01 * np.eye(len(weights))
+    assert weights.any() and loss(weights) < min(loss(weights + step) for step in (*steps, *-steps))
+
+
 def test_without_both_classes_everything_is_accepted(spark):
     docs, no_docs = documents(spark, [(1, "text"), (2, None)]), documents(spark, [])
     model = classifiers.fit_quality_model(docs, spark.createDataFrame([(1, 0)], LABELS))
@@ -52,9 +67,9 @@ def test_without_both_classes_everything_is_accepted(spark):
 @settings(database=None, deadline=None)
 @given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
 def test_automaton_parses_like_substring_search(reference, texts):
-    texts = [text.encode() * 25 for text in texts]
+    texts = [text.encode() * 70 for text in texts]
     counts = classifiers.count_phrases(texts, [classifiers.phrase_automaton(reference.encode())])
-    expected = [brute_force.phrase_count(text, reference.encode(), classifiers.SEGMENT_BYTES) for text in texts]
+    expected = [brute_force.phrase_count(text, reference.encode()) for text in texts]
     assert counts[:, 0].tolist() == expected
 
 
@@ -65,6 +80,20 @@ def test_held_out_language_accuracy(spark, sample_dir):
     assert mean(found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out) > 0.98
 
 
+def test_a_phrase_may_be_longer_than_a_segment():
+    reference = prose(1, 20_000).encode()
+    texts = [reference[5:3000], b"", reference[:700] + b"?" + reference[900:2000]]
+    assert classifiers.count_phrases(texts, [classifiers.phrase_automaton(reference)])[:, 0].tolist() == [1, 0, 3]
+
+
+def test_an_opening_that_all_training_texts_share_does_no_harm(spark, sample_dir):
+    docs, is_held_out = spark.read.parquet(f"{sample_dir}/documents.parquet"), F.col("doc_id") % 4 == 2
+    opening = "This page was taken from an archive of the web, and is shown here as it was first published. " * 2
+    training = docs.where(~is_held_out).withColumn("text", F.concat(F.lit(opening), "text"))
+    rows = rows_of(classifiers.identify_language(docs.where(is_held_out), classifiers.language_references(training)))
+    assert mean(row["lang_pred"] == row["lang"] for row in rows) > 0.98
+
+
 def test_language_of_odd_rows(spark):
     # Two made-up languages, one with far more text than the other.
     labelled = [(n, prose(n, 200, "aeklmn"), None, "xx") for n in range(30)]
