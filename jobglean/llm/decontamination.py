@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # Long items are aligned in overlapping pieces, which bounds the size of an alignment.
 _PIECE_WORDS, _PIECE_STRIDE = 128, 80
 _OTHER_WORD_BREAK = r"[^\PZ ]|[\x{85}\x{200B}\p{Han}]"
-_ALIGNMENT = pa.struct({"points": pa.int32(), "first": pa.int32(), "last": pa.int32()})
+_ALIGNMENT = pa.struct(dict.fromkeys(["points", "first", "last", "item_start", "item_end"], pa.int32()))
 
 
 def _letters_and_digits(spellings: pa.Array) -> pa.Array:
@@ -66,11 +66,11 @@ def _best_alignment_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int
     return int(table.max()), *divmod(int(table.argmax()), table.shape[1])
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The points of the best local alignment, and its first and last position in the passage."""
+def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int, int, int]:
+    """The points of the best local alignment, its first and last position in the passage, and its slice of the item."""
     points, item_end, passage_end = _best_alignment_end(item, passage)
-    _, _, length = _best_alignment_end(item[:item_end][::-1], passage[:passage_end][::-1])
-    return points, passage_end - length, passage_end - 1
+    _, in_item, in_passage = _best_alignment_end(item[:item_end][::-1], passage[:passage_end][::-1])
+    return points, passage_end - in_passage, passage_end - 1, item_end - in_item, item_end
 
 
 def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
@@ -126,14 +126,52 @@ def _aligned_passages(corpus: DataFrame, pieces: DataFrame, seed_words: int, max
         .select("key", "piece", start.alias("start"), F.slice("words", start + 1, 3 * length).alias("passage"))
         .distinct()
     )
-    align = F.arrow_udf(_align, "points int, first int, last int")
+    align = F.arrow_udf(_align, "points int, first int, last int, item_start int, item_end int")
     return (
         passages.join(F.broadcast(pieces), "piece")
-        .select("key", "item_id", "length", "start", align("words", "passage").alias("alignment"))
-        .select("key", "item_id", "length", "start", "alignment.*")
+        .withColumn("alignment", align("words", "passage"))
+        .select("key", "item", "offset", "length", "start", "alignment.*")
     )
 
 
+def _chained(alignments: DataFrame) -> DataFrame:
+    """``(key, item, similarity, first_word, last_word)`` from the alignments of each item's pieces with a document.
+
+    Each piece's best alignment counts. They are added up along the item, each by its share that is still uncovered.
+    """
+    link = F.struct(
+        (F.col("offset") + F.col("item_start")).alias("start"),
+        (F.col("offset") + F.col("item_end")).alias("end"),
+        "points",
+        (F.col("start") + F.col("first")).cast("long").alias("first_word"),
+        (F.col("start") + F.col("last")).cast("long").alias("last_word"),
+    )
+
+    def add(chain: Column, link: Column) -> Column:
+        uncovered = F.greatest(link["end"] - F.greatest(link["start"], chain["end"]), F.lit(0))
+        points = chain["points"] + link["points"] * uncovered / (link["end"] - link["start"])
+        return F.struct(points.alias("points"), F.greatest(link["end"], chain["end"]).alias("end"))
+
+    no_chain = F.struct(F.lit(0.0).alias("points"), F.lit(0).alias("end"))
+    points = F.aggregate(F.sort_array(F.collect_list("link")), no_chain, add)["points"]
+    return (
+        alignments.groupBy("key", "item", "offset")
+        .agg(F.min_by(link, F.struct(-F.col("points"), link)).alias("link"))
+        .groupBy("key", "item")
+        .agg(
+            (points / MATCH / F.col("item.n_words")).alias("similarity"),
+            F.min("link.first_word").alias("first_word"),
+            F.max("link.last_word").alias("last_word"),
+        )
+    )
+
+
+def unsearchable_items(benchmark: DataFrame, seed_words: int = 3) -> DataFrame:
+    """``(item_id, n_words)`` of the items shorter than a seed, which ``flag_contamination`` cannot look for."""
+    items = _words_of(benchmark.select(F.col("item_id").alias("key"), "text"))
+    return items.select("key", F.size("words")).toDF("item_id", "n_words").where(F.col("n_words") < seed_words)
+
+
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -146,16 +184,16 @@ def flag_contamination(
 ) -> DataFrame:
     """Tell for each row of ``docs`` (doc_id, text) whether it holds an item of ``benchmark`` (item_id, text).
 
-    Adds, or replaces, ``contaminated``, ``n_items`` found, and for the best alignment ``item_id``, ``similarity``
-    (its points against those of a perfect copy) and its ``first_word`` and ``last_word`` in the document, from 0. An
-    alignment counts from ``min_similarity``, but must be worth ``min_words`` matching words or a whole shorter item;
-    one worth ``sure_words`` always counts. Of equally good items the least item_id is named.
+    Adds, or replaces, ``contaminated``, ``n_items`` found, and for the best of them ``item_id``, ``similarity`` (its
+    points against those of a perfect copy of the whole item) and its ``first_word`` and ``last_word`` in the document,
+    from 0. An alignment counts from ``min_similarity``, but must be worth ``min_words`` matching words or a whole
+    shorter item; one worth ``sure_words`` always counts. Of equally good items the least item_id is named.
 
     Seeds have ``seed_words`` words and arise by chance at no more than ``max_seed_chance`` of all positions. The
     benchmark is broadcast in blocks of about ``block_words`` words, and each block is held against all documents.
 
     Null and empty texts are clean, and long ones are searched whole. Repeated rows and rows without a doc_id are each
-    judged by their own text. Items shorter than a seed, null ones included, identify nothing and are ignored; one
+    judged by their own text. Items shorter than a seed, null ones included, are left to ``unsearchable_items``; one
     without an item_id is still found. With an empty benchmark all is clean. Other columns pass through.
     """
     use_shared_folder(docs.sparkSession)
@@ -165,11 +203,13 @@ def flag_contamination(
 
     last_start = F.greatest(F.size("words") - _PIECE_WORDS, F.lit(0))
     starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(_PIECE_STRIDE)), F.array(last_start))
-    cut = F.transform(starts, lambda start: F.slice("words", start + 1, _PIECE_WORDS))
+    item = F.struct(F.col("key").alias("item_id"), F.xxhash64("words").alias("text"), F.size("words").alias("n_words"))
     pieces = (
         _words_of(benchmark.select(F.col("item_id").alias("key"), "text"))
-        .select(F.col("key").alias("item_id"), F.explode(cut).alias("words"))
-        .withColumns({"piece": F.xxhash64("item_id", "words"), "length": F.size("words")})
+        .withColumn("item", item)
+        .select("item", F.explode(starts).alias("offset"), "words")
+        .withColumn("words", F.slice("words", F.col("offset") + 1, _PIECE_WORDS))
+        .withColumns({"piece": F.xxhash64("item", "offset"), "length": F.size("words")})
         .where(F.col("length") >= seed_words)
         .distinct()
         .checkpoint()
@@ -180,17 +220,11 @@ def flag_contamination(
 
     worth, length = F.col("points") / MATCH, F.col("length")
     needed = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(sure_words), length)
-    ranked = F.struct(
-        (-worth / length).alias("rank"),
-        "item_id",
-        (F.col("start") + F.col("first")).cast("long").alias("first_word"),
-        (F.col("start") + F.col("last")).cast("long").alias("last_word"),
-    )
+    ranked = F.struct((-F.col("similarity")).alias("rank"), "item.item_id", "first_word", "last_word")
     leaks = (
-        reduce(DataFrame.unionByName, aligned)
-        .where(worth >= needed)
+        _chained(reduce(DataFrame.unionByName, aligned).where(worth >= needed))
         .groupBy("key")
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(ranked).alias("best"))
+        .agg(F.count_distinct(F.struct("item.item_id")).alias("n_items"), F.min(ranked).alias("best"))
     )
     return (
         docs.drop(*added)

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobglean.llm.decontamination import contaminated_documents, flag_contamination, smith_waterman
+from jobglean.llm.decontamination import contaminated_documents, flag_contamination, smith_waterman, unsearchable_items
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, keeps_extra_columns, prose
 from tests.support import rows_of, table_rows
@@ -14,9 +14,9 @@ sequences = st.lists(st.integers(0, 3), max_size=14)
 @settings(database=None, deadline=None)
 @given(sequences, sequences)
 def test_alignment_matches_the_recurrence(item, passage):
-    points, first, last = smith_waterman(np.array(item), np.array(passage))
+    points, first, last, item_start, item_end = smith_waterman(np.array(item), np.array(passage))
     assert points == brute_force.alignment_points(item, passage)
-    assert points == brute_force.alignment_points(item, passage[first : last + 1])
+    assert points == brute_force.alignment_points(item[item_start:item_end], passage[first : last + 1])
 
 
 def test_sample_documents_are_flagged_exactly_if_they_hold_an_item(spark, sample_dir):
@@ -73,6 +73,33 @@ def test_copies_without_an_unbroken_run_or_without_plain_spaces_are_found(spark)
     assert {doc_id: row["item_id"] for doc_id, row in found.items()} == {1: 1, 2: 1, 3: 1, 4: 2, 5: None, 6: None}
 
 
+def test_a_long_item_is_scored_and_located_as_a_whole(spark):
+    words = prose(1, 1000).split()
+    parts = {1: words, 2: words[:128], 3: words[300:790], 4: words[:500] + prose(2, 10).split() + words[510:]}
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "too short"), (3, None)], ITEMS)
+    docs = documents(spark, [(n, f"{prose(3, 7)} {' '.join(part)} {prose(4, 7)}") for n, part in parts.items()])
+    found = by_id(flag_contamination(docs, items))
+    assert {n: (round(row["similarity"], 3), row["first_word"], row["last_word"]) for n, row in found.items()} == {
+        1: (1.0, 7, 1006),
+        2: (0.128, 7, 134),
+        3: (0.49, 7, 496),
+        4: (0.985, 7, 1006),
+    }
+    assert sorted(unsearchable_items(items).collect()) == [(2, 2), (3, 0)]
+
+
+def test_seeds_find_nearly_all_that_exhaustive_alignment_does(spark):
+    items = [prose(n, 30) for n in range(4)]
+    texts = {n: f"{prose(-n, 10)} {edited(items[n % 4], n, n % 21)} {prose(n + 999, 10)}" for n in range(1, 211)}
+
+    def is_leak(text):
+        return any(brute_force.alignment_points(item.split(), text.split()) >= 0.4 * 2 * 30 for item in items)
+
+    found = by_id(flag_contamination(documents(spark, texts.items()), spark.createDataFrame(enumerate(items), ITEMS)))
+    flagged, leaks = {n for n in texts if found[n]["contaminated"]}, {n for n in texts if is_leak(texts[n])}
+    assert flagged <= leaks < texts.keys() and len(flagged) >= 0.9 * len(leaks)
+
+
 def test_empty_tables(spark):
     no_items, items = spark.createDataFrame([], ITEMS), spark.createDataFrame([(1, prose(1, 20))], ITEMS)
     assert not flag_contamination(documents(spark, [(1, prose(1, 20))]), no_items).first().contaminated
