@@ -1,12 +1,16 @@
 """Find license notices in documents, by exact phrases and by a set-similarity join with notice templates.
 
-A block of text matches a template if it contains enough of the template's distinct words, in any order. That catches
-notices that are reworded, rewrapped or mixed with names and years. The join is exact, and uses the filters of PPJoin
-(Xiao et al., 2008) with words ordered by their frequency in the whole corpus. All of it runs in the JVM.
+A block is any run of words that is a quarter longer than a template. It matches if it contains enough of the template's
+distinct words, in any order. That catches notices that are reworded, rewrapped or mixed with names and years. The join
+is exact, and uses the filters of PPJoin (Xiao et al., 2008) with words ordered by their frequency in the whole corpus.
+All of it runs in the JVM.
 """
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+import string
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +20,58 @@ from jobglean.sources.folders import use_shared_folder
 # Phrases that name a license outright, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Labels with the customary wording of their notices.
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+    "later version."
+)
+# Labels with the customary wording of their notices: first the whole notices, then the one-line forms.
 TEMPLATES = (
+    ("agpl", _GNU_NOTICE.format("Affero General")),
+    (
+        "apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the distribution.",
+    ),
+    ("gpl", _GNU_NOTICE.format("General")),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("lgpl", _GNU_NOTICE.format("Lesser General")),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without '
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+    ),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+        "binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
@@ -46,8 +100,22 @@ TEMPLATES = (
 
 # ASCII letters and digits, and every character beyond ASCII.
 _WORD = "[a-z0-9\x80-\U0010ffff]+"
-# Templates become part of the plan and of a broadcast table.
-_MAX_TEMPLATE_WORDS = 20_000
+_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+_Templates = list[tuple[str, list[str]]]
+
+
+def _in_groups(templates: Iterable[tuple[str, str]], group_words: int) -> Iterator[_Templates]:
+    """The labels and words of templates, in at least one group. Only a lone template may exceed ``group_words``."""
+    group, size = [], 0
+    for label, text in templates:
+        if label is not None and (words := re.findall(_WORD, (text or "").translate(_ASCII_LOWER))):
+            if group and size + len(words) > group_words:
+                yield group
+                group, size = [], 0
+            group.append((label, words))
+            size += len(words)
+    yield group
 
 
 def _phrase_starts(phrase: list[str]) -> Column:
@@ -60,105 +128,136 @@ def _phrase_starts(phrase: list[str]) -> Column:
     return F.when(F.array_contains("tokens", phrase[-1]), F.filter("positions", starts_here)).otherwise(F.array())
 
 
-def _matching_blocks(scanned: DataFrame, templates: list[tuple[str, list[str]]], percent: int) -> DataFrame:
-    """``(key, block, label, shared, containment)`` for every block that holds ``percent`` of a template's words."""
+def _scan(docs: DataFrame, templates: _Templates) -> DataFrame:
+    """Each text's ``n_words``, and as ``tokens`` with their ``positions`` those words that any of the templates has."""
+    vocabulary = sorted({word for _, words in templates for word in words})
+    words = F.col("words")
+    positions = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: F.get(words, i).isin(vocabulary))
+    return (
+        docs.select(
+            F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"),
+            F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0).alias("words"),
+        )
+        .withColumn("positions", positions)
+        .select(
+            "key",
+            F.size(words).cast("long").alias("n_words"),
+            "positions",
+            F.transform("positions", lambda position: words[position]).alias("tokens"),
+        )
+        .checkpoint()
+    )
+
+
+def _matching_blocks(scanned: DataFrame, templates: _Templates, percent: int) -> DataFrame:
+    """``(key, match, positions)`` for every block that holds ``percent`` of a template's words, and their places."""
     frequency = dict(scanned.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    order = sorted({word for _, words in templates for word in words}, key=lambda word: (frequency.get(word, 0), word))
 
+    def rarest_first(words: Iterable[str]) -> list[str]:
+        return sorted(set(words), key=lambda word: (frequency.get(word, 0), word))
+
+    entries = [
+        dict(label=label, template=rarest_first(words), needed=-(-percent * len(set(words)) // 100), size=len(words))
+        for label, words in templates
+    ]
+    shape = "array<struct<label string, template array<string>, needed int, size int>>"
+    needed, width, index, start = F.col("needed"), F.col("width"), F.col("index"), F.col("start")
     # Prefix filter: a block with enough words of a template has one of its rarest few.
-    prefixes = []
-    for label, words in templates:
-        ordered = sorted(set(words), key=order.index)
-        needed = -(-percent * len(ordered) // 100)
-        for place, token in enumerate(ordered[: len(ordered) - needed + 1]):
-            entry = {"token": token, "place": place, "label": label, "template": " ".join(ordered), "needed": needed}
-            prefixes.append(F.struct(*(F.lit(value).alias(name) for name, value in entry.items())))
-    index = scanned.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(prefixes)))
-
-    # Blocks are twice as long as the longest template and overlap by half, so each notice lies wholly in one.
-    stride = max(len(words) for _, words in templates)
-    stretch = F.floor(F.get("positions", "index") / stride)
-    nearby = F.sequence(F.col("index") - 2 * stride, F.col("index") + 2 * stride)
-    in_block = F.filter(nearby, lambda i: (F.floor(F.get("positions", i) / stride) - F.col("block")).between(0, 1))
-    block_words = F.array_intersect(F.lit(order), F.transform(in_block, lambda i: F.get("tokens", i)))
+    prefixes = (
+        scanned.sparkSession.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(json.dumps(entries)), shape)))
+        .withColumn("width", F.ceil(F.col("size") * 1.25).cast("int"))
+        .select("*", F.posexplode(F.slice("template", 1, F.size("template") - needed + 1)).alias("place", "token"))
+    )
+
+    def is_near(other: Column) -> Column:
+        return F.abs(F.get("positions", other) - F.get("positions", index)) < width
+
+    def word_at(other: Column) -> Column:
+        return F.struct(F.get("positions", other).alias("position"), F.get("tokens", other).alias("token"))
+
+    # It is enough to try the blocks that start with a word of the template.
+    def may_start(word: Column) -> Column:
+        return (word["position"] <= F.col("hit")) & F.array_contains("template", word["token"])
+
+    nearby = F.transform(F.filter(F.sequence(index - width, index + width), is_near), word_at)
+    starts = F.filter("nearby", may_start)
+    block = F.filter("nearby", lambda word: word["position"].between(start, start + width - 1))
+    order = F.split(F.lit(" ".join(rarest_first(word for _, words in templates for word in words))), " ")
     candidates = (
         scanned.select("key", "tokens", "positions", F.posexplode("tokens").alias("index", "token"))
-        .join(F.broadcast(index), "token")
-        .withColumn("block", F.explode(F.sequence(F.greatest(stretch - 1, F.lit(0)), stretch)))
-        .select("key", "block", *index.columns, block_words.alias("words"))
-        .withColumn("template", F.split("template", " "))
+        .join(F.broadcast(prefixes), "token")
+        .select("key", *prefixes.columns, F.get("positions", index).alias("hit"), nearby.alias("nearby"))
+        .withColumn("start", F.explode(F.when(F.size("nearby") >= needed, starts["position"])))
+        .withColumn("block", F.explode(F.array(block)))
+        .withColumn("words", F.array_intersect(order, F.col("block.token")))
     )
 
     # The rarest shared word of a match passes the positional filter: enough words follow it on both sides.
-    needed = F.col("needed")
     words_left = F.least(
         F.size("template") - F.col("place"), F.size("words") - F.array_position("words", F.col("token")) + 1
     )
+    match = F.struct("label", "shared", (F.size("shared") / F.size("template")).alias("containment"))
+    positions = F.filter("block", lambda word: F.array_contains("template", word["token"]))["position"]
     return (
         candidates.where((F.size("words") >= needed) & (words_left >= needed))
         .withColumn("shared", F.array_intersect("template", "words"))
         .where(F.size("shared") >= needed)
-        .select("key", "block", "label", "shared", (F.size("shared") / F.size("template")).alias("containment"))
+        .select("key", match.alias("match"), positions.alias("positions"))
     )
 
 
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: DataFrame | Sequence[tuple[str, str]] = TEMPLATES,
     percent: int = 90,
+    group_words: int = 20_000,
 ) -> DataFrame:
     """Report the licenses that each row of ``docs`` (doc_id, text) names or quotes.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places at which one of ``phrases`` stands), their ``first_word`` and
     ``last_word`` (from 0, else null), their ``base_labels``, all ``labels`` including those of templates of which a
     block holds ``percent`` of the words, and a ``score``: 1 for a phrase, else the best containment, else 0. Labels
-    are distinct, sorted and joined by commas. In one block, a match gives way to another that covers its words and
-    more, as CC BY does to CC BY-NC; equal matches both count.
+    are distinct, sorted and joined by commas. A match gives way to one at the same place that has its words and more,
+    as CC BY does to CC BY-NC; equal matches both count.
+
+    ``templates`` is a table or list of (label, text) of any size; those with a null or without a word are ignored. They
+    are broadcast in groups of ``group_words`` words, and each group is held against all documents.
 
     Every row gives one row, also if it is repeated or has no doc_id. A null text counts as empty, and long texts are
     scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
-    phrase_words = [(label, re.findall(_WORD, phrase.lower())) for phrase, label in phrases.items()]
-    template_words = [(label, re.findall(_WORD, text.lower())) for label, text in templates]
-    lengths = [len(words) for _, words in phrase_words + template_words]
-    if not (phrases and templates and all(lengths) and sum(lengths) <= _MAX_TEMPLATE_WORDS):
-        raise ValueError(f"Give phrases and templates that have words, {_MAX_TEMPLATE_WORDS} at most in all")
+    phrase_words = [(label, re.findall(_WORD, phrase.translate(_ASCII_LOWER))) for phrase, label in phrases.items()]
+    if not (phrases and all(words for _, words in phrase_words)):
+        raise ValueError("Give phrases that have words")
     use_shared_folder(docs.sparkSession)
+    if isinstance(templates, DataFrame):
+        templates = templates.select("label", "text").toLocalIterator()
+    found = []
+    for group in _in_groups(templates, group_words):
+        scanned = _scan(docs, phrase_words + group)
+        found.append(_matching_blocks(scanned, group, percent))
 
-    # Texts are read once. A word that no phrase or template has adds to no overlap, so only its place is kept.
-    vocabulary = sorted({word for _, words in phrase_words + template_words for word in words})
-    words = F.col("words")
-    positions = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: F.get(words, i).isin(vocabulary))
-    scanned = (
-        docs.select(
-            F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key"),
-            F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0).alias("words"),
-        )
-        .withColumn("positions", positions)
-        .select(
-            "key",
-            F.size(words).cast("long").alias("n_words"),
-            "positions",
-            F.transform("positions", lambda position: words[position]).alias("tokens"),
-        )
-        .checkpoint()
-    )
-
-    def is_outdone(match: Column) -> Column:
-        return F.exists(
-            "matches",
-            lambda other: (F.size(other["shared"]) > F.size(match["shared"]))
-            & (F.size(F.array_except(match["shared"], other["shared"])) == 0),
-        )
+    def judged(block: Column) -> Column:
+        own = block["match"]["shared"]
+        larger = F.filter("rivals", lambda other: F.size(other) > F.size(own))
+        is_outdone = F.exists(larger, lambda other: F.size(F.array_except(own, other)) == 0)
+        return F.struct(block.alias("block"), is_outdone.alias("outdone"))
 
     quoted = (
-        _matching_blocks(scanned, template_words, percent)
+        reduce(DataFrame.unionByName, found)
+        .distinct()
+        .withColumn("block", F.struct("match", F.array_min("positions").alias("start")))
+        .select("key", "block", F.explode("positions").alias("position"))
+        .groupBy("key", "position")
+        .agg(F.collect_set("block").alias("blocks"), F.collect_set("block.match.shared").alias("rivals"))
+        .select("key", F.inline(F.transform("blocks", judged)))
         .groupBy("key", "block")
-        .agg(F.collect_set(F.struct("label", "shared", "containment")).alias("matches"))
-        .select("key", F.inline(F.filter("matches", lambda match: ~is_outdone(match))))
+        .agg(F.bool_or("outdone").alias("outdone"))
+        .where(~F.col("outdone"))
         .groupBy("key")
-        .agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("containment"))
+        .agg(F.collect_set("block.match.label").alias("quoted"), F.max("block.match.containment").alias("containment"))
     )
 
     starts = F.flatten("starts")
