@@ -48,6 +48,16 @@ _NAMES_OF_PARTS = {
     "content": "article body content entry main post prose story text",
 }
 _PART_OF_NAME = {name: part for part, names in _NAMES_OF_PARTS.items() for name in names.split()}
+# Words that make a name a remark about its element, as in "has-comments" or "category-social".
+_LEADING_MODIFIERS = frozenset("author cat category format has is no status tag topic type with without".split())
+_FINAL_MODIFIERS = frozenset("allowed closed disabled enabled free open".split())
+# Words that only say where or what shape a part is, as in "site-footer" or "comment-list".
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box container inner item left links list outer page panel posts reader right "
+    "section site slot stories thread top user wrap wrapper".split()
+)
+# Elements whose id is often made from their heading.
+_HEADED_TAGS = frozenset("article h1 h2 h3 h4 h5 h6 main section".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BOILERPLATE_WORDING = re.compile(
@@ -69,6 +79,7 @@ class _Element:
     outer: "_Element | None"  # the nearest block-level ancestor
     tags: frozenset[str]
     parts: frozenset[str]
+    hinted: bool
     nearest_part: str
     in_link: bool
     unread: bool
@@ -83,12 +94,33 @@ class _Block:
     holder: _Element  # the innermost element around the longest stretch of it
 
 
+def _named_parts(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+    """The parts of a page that an element is said to be, and whether a name merely hints at boilerplate.
+
+    A hint is a modifier, an id that may be a heading ("related-work"), or a further name of a declared article.
+    """
+    parts, hints, says_content = {_PART_OF_NAME.get(tag)} - {None}, set(), False
+    is_headed = tag in _HEADED_TAGS or "section" in (attributes.get("class") or "").split()
+    for attribute in ("class", "id", "role", "itemprop"):
+        for name in (attributes.get(attribute) or "").split():
+            words = [word.lower() for word in _NAME.findall(name)]
+            if named := {_PART_OF_NAME[word] for word in words if word in _PART_OF_NAME}:
+                is_modifier = words[0] in _LEADING_MODIFIERS or words[-1] in _FINAL_MODIFIERS
+                is_topic = attribute == "id" and is_headed and set(words) - _PART_OF_NAME.keys() - _LAYOUT_WORDS
+                (hints if is_modifier or is_topic else parts).update(named)
+                says_content |= named == {"content"}
+    if tag == "main" or tag == "article" and says_content and not parts & {"advert", "comments"}:
+        parts, hints = {"content"}, hints | parts
+    # A "comment-text" is a comment, and a "main-menu" a menu.
+    return parts - {"content"} or parts, bool(hints - {"content"})
+
+
 class _BlockReader(HTMLParser):
     """Cuts a page into leaf blocks, at constant cost per tag however deep or unbalanced the markup is."""
 
     def __init__(self) -> None:
         super().__init__()
-        root = _Element("", 0, None, frozenset(), frozenset(), "none", False, False)
+        root = _Element("", 0, None, frozenset(), frozenset(), False, "none", False, False)
         root.outer = root
         self.open, self.boxes, self.open_tags = [root], [root], Counter()
         self.elements, self.pieces, self.blocks, self.title = 0, [], [], ""
@@ -103,14 +135,9 @@ class _BlockReader(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
 
-        parent, names, unread = self.open[-1], [tag], tag in _UNREAD_TAGS
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop"):
-                names += map(str.lower, _NAME.findall(value or ""))
-            unread |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value or ""))
-        parts = set() if tag in ("html", "body") else {_PART_OF_NAME[name] for name in names if name in _PART_OF_NAME}
-        # A "comment-text" is a comment, and a "main-menu" a menu.
-        parts = parts - {"content"} or parts
+        parent, attributes = self.open[-1], dict(attrs)
+        unread = tag in _UNREAD_TAGS or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        parts, hinted = (set(), False) if tag in ("html", "body") else _named_parts(tag, attributes)
 
         self.elements += 1
         element = _Element(
@@ -119,6 +146,7 @@ class _BlockReader(HTMLParser):
             self.boxes[-1],
             parent.tags | {tag} if is_block else parent.tags,
             parent.parts | parts,
+            parent.hinted or hinted,
             min(parts, default=parent.nearest_part),
             parent.in_link or tag == "a",
             parent.unread or unread,
@@ -148,7 +176,12 @@ class _BlockReader(HTMLParser):
             self.title = " ".join(data.split())
 
     def end_block(self) -> None:
+        """An advert inside a paragraph becomes a block of its own, after the paragraph that closes around it."""
         pieces, self.pieces = self.pieces, []
+        for is_advert in (False, True) if pieces else ():
+            self.add_block([piece for piece in pieces if ("advert" in piece[1].parts) == is_advert])
+
+    def add_block(self, pieces: list[tuple[str, _Element]]) -> None:
         written = "".join(data for data, _ in pieces)
         if text := " ".join(written.split()):
             link_share = sum(len(data) for data, element in pieces if element.in_link) / len(written.strip())
@@ -194,6 +227,7 @@ def page_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
                 *(f"ancestor={tag}" for tag in sorted(holder.tags)),
                 *(f"part={part},shared={part in core.parts}" for part in sorted(holder.parts)),
                 f"nearest={holder.nearest_part}",
+                f"hinted={holder.hinted},marked={marked},place={place}",
                 f"marked={marked}",
                 f"marked={marked},place={place}",
                 f"tag={box.tag},place={place}",

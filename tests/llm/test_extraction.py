@@ -79,3 +79,8 @@ def test_empty_tables(spark, model):
     assert extract_main_text(no_pages, model).collect() == []
     one_page = spark.createDataFrame([made_up_page(1)], LABELLED)
     assert extract_main_text(one_page, fit_block_model(no_pages)).first().text == ""
+
+
+def test_a_paragraph_closes_around_an_advert_and_ties_go_to_boilerplate():
+    assert page_blocks("<p>Before <span class=advert>Buy <b>now</b></span> after.")[0] == ["Before after.", "Buy now"]
+    assert viterbi([0.0, 1.0, 0.0], [0, 0, 0], np.zeros((3, 2, 2)).tolist()) == [0, 1, 0]
