@@ -57,7 +57,7 @@ def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFr
     A conversation goes if its roles and texts are the start of a longer one. Of equal conversations the least conv_id
     stays, and ``copies`` counts them. Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and
     ``assistant_spans``: the code points, from 0 and with the end excluded, that a loss should cover. A conversation of
-    more than ``turns_per_part`` turns continues in further rows, so none has to fit in one task.
+    more than ``turns_per_part`` turns continues in further rows, ``n_parts`` in all, so none has to fit in one task.
 
     Only the order of turn numbers matters. Turns without a number come last, and ties are ordered by a hash of their
     content. A null role is "unknown" and a null text is empty; long texts stay whole. Turn markers inside a role or a
@@ -99,6 +99,7 @@ def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFr
     kept = maximal.withColumn("first_part", F.explode(F.sequence(F.lit(0), "last_part", F.lit(1000)))).select(
         "conv_id",
         F.explode(F.sequence("first_part", F.least(F.col("first_part") + 999, "last_part"))).alias("part"),
+        (F.col("last_part") + 1).alias("n_parts"),
         "copies",
     )
 
@@ -109,7 +110,7 @@ def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFr
     in_order = F.sort_array(F.collect_list(F.struct("position", F.concat("header", "body", F.lit("\n")).alias("text"))))
     return (
         ordered.join(kept.hint("merge"), part_key)
-        .select("conv_id", "part", "position", "copies", "role", header.alias("header"), body.alias("body"))
+        .select(*part_key, "n_parts", "position", "copies", "role", header.alias("header"), body.alias("body"))
         .withColumn("end", F.sum(F.length("header") + F.length("body") + 1).over(so_far) - 1)
         .groupBy("conv_id", "part")
         .agg(
@@ -117,6 +118,7 @@ def format_chats(conversations: DataFrame, turns_per_part: int = 1000) -> DataFr
             F.max("copies").alias("copies"),
             F.array_join(in_order["text"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", span))).alias("assistant_spans"),
+            F.max("n_parts").alias("n_parts"),
         )
     )
 

@@ -32,7 +32,7 @@ def test_only_maximal_conversations_stay(spark):
 
     texts, copies, answers = {}, {}, {}
     for row in sorted(rows_of(format_chats(logged, turns_per_part=64)), key=lambda row: row["part"]):
-        assert row["n_turns"] <= 64
+        assert row["n_turns"] <= 64 and row["n_parts"] == -(-len(chats[row["conv_id"]]) // 64)
         texts[row["conv_id"]] = texts.get(row["conv_id"], "") + row["text"]
         copies[row["conv_id"]] = row["copies"]
         for span in row["assistant_spans"]:
