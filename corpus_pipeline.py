@@ -4,7 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 executor costs at most part of one stage, and every stage's output can be inspected.
 
 Null and blank texts go by the second stage at the latest, long ones are judged whole, and repeated rows are merged by
-the third. Nulls in other columns and further columns pass through. An empty table gives an empty mix.
+the third. Of equal lines or documents the one with the least doc_id stays, and equal scores share their verdict. Nulls
+in other columns and further columns pass through. An empty table gives an empty result at every stage.
 """
 
 import argparse
@@ -24,35 +25,51 @@ COPY_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranking learned from the quality labels rejects. Without labels all stay."""
+    """Drop the documents that a ranking learned from the quality labels rejects. Without labels all stay.
+
+    A null text is scored as an empty one and a long text as a whole. Repeated rows all stay or all go.
+    """
     model = fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("predicted") == 1).select("row.*")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose template recurs across documents, and then the documents that have no word left."""
+    """Drop lines whose template recurs across documents, and then the documents that have no word left.
+
+    Null and blank texts therefore go. Every line of a long text counts. Repeated rows count once and all stay.
+    """
     # Near copies keep their long passages, so that the next stage still matches them and drops them whole.
-    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    others = F.struct(*(F.lit("").alias(name) if name == "text" else F.col(f"`{name}`") for name in docs.columns))
+    texts = docs.select(others.alias("row"), "doc_id", "text")
     cleaned = drop_template_lines(texts, min_documents=5, copy_percent=COPY_PERCENT, shingle_words=SHINGLE_WORDS)
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.where(F.col("text").rlike(r"\S")).select(updated.alias("row")).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    A text without words is like no other, long texts are compared whole, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, percent=COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows all stay or all go.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     flagged = flag_contamination(docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark)
     return flagged.where(~F.col("contaminated")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources weigh 1, 2 and 3 in turn: one row per copy."""
+    """Repeat and thin out documents until the sources weigh 1, 2 and 3 in turn: one row per copy.
+
+    Null is a source like any other and comes last. Texts weigh by all their words, so a null or blank one by none.
+    """
     return apply_mix(docs, plan_mix(docs, weights=(1, 2, 3), share=1.0, max_copies=3))
 
 
