@@ -5,6 +5,7 @@ is taken apart and put together again across a shuffle. A line that a third of a
 partial aggregates, and its count is rebalanced before each join so that adaptive execution can split its rows.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,49 +192,54 @@ def _most_fields(n_tokens: Column, depth: int, percent: int) -> Column:
     return F.least(F.ceil(n_tokens * percent / 100), n_tokens - depth - 2).cast("int")
 
 
-def _strands(tokens: Column, depth: int, percent: int) -> Column:
-    """Hashes of which a line shares at least one with every template that it fits.
+def _strands(variants: DataFrame, depth: int, percent: int) -> DataFrame:
+    """``(place, strand)``: hashes of which a line shares at least one with every template that it fits.
 
     The tokens after the leading ones are dealt in turn into one strand more than there may be fields, so some strand
     has no field. Each hash also holds the line's leaf.
     """
-    n_tokens = F.size(tokens)
-    n_strands = _most_fields(n_tokens, depth, percent) + 1
+    first, n_strands = F.col("first"), F.col("n_strands")
+    turns = range(max(math.ceil(100 / max(percent, 1)), 2))
+    strand = F.xxhash64("leaf", first, *(F.get("tokens", first + turn * n_strands) for turn in turns))
+    return (
+        variants.withColumn("tokens", F.split("masked", " "))
+        .withColumn("n_strands", _most_fields(F.size("tokens"), depth, percent) + 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(depth), depth + n_strands - 1)))
+        .select("place", strand.alias("strand"))
+    )
 
-    def hashed(first: Column) -> Column:
-        strand = F.transform(F.sequence(first, n_tokens - 1, n_strands), lambda position: tokens[position])
-        return F.xxhash64(n_tokens, F.slice(tokens, 1, depth), first, strand)
 
-    return F.when(n_strands > 1, F.transform(F.sequence(F.lit(depth), depth + n_strands - 1), hashed))
+def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(line, leaf, place, masked)`` for each distinct line whose leaf has another, with its first place."""
+    work_dir, leaf = new_folder(docs.sparkSession, "variants"), F.col("leaf")
+    variety = lines.groupBy(leaf).agg((F.min("line") != F.max("line")).alias("varies"))
+    leaves = stored(variety.where(F.col("varies")).select(leaf), f"{work_dir}/leaves")
+    first_place = F.min(F.struct("key", "number", "line")).alias("place")
+    firsts = stored(among(lines, leaf, leaves).groupBy("line", leaf).agg(first_place), f"{work_dir}/firsts")
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("fingerprint"))
+    texts = among(texts, F.col("fingerprint"), firsts.select("place.key.fingerprint"))
+    spelled = among(_masked_lines(texts), F.col("line"), firsts).select("line", "masked").distinct()
+    return stored(firsts.join(spelled.hint("merge"), "line"), f"{work_dir}/spelled")
 
 
-def _fitted_templates(docs: DataFrame, lines: DataFrame, depth: int, percent: int) -> DataFrame:
+def _fitted_templates(variants: DataFrame, depth: int, percent: int) -> DataFrame:
     """``(line, template)`` for the distinct lines that fit the first line with one of their strands.
 
-    A line is thus compared at most once per strand, however crowded its leaf is, and tokens are fetched only for the
-    lines that share a strand.
+    A line is thus compared at most once per strand, however crowded its leaf is.
     """
-    work_dir, strand = new_folder(docs.sparkSession, "templates"), F.col("strand")
-    held = lines.select(F.explode("strands").alias("strand"), "line", F.struct("key", "number", "line").alias("place"))
-    variety = held.groupBy(strand).agg((F.min("line") != F.max("line")).alias("varies"))
-    shared = stored(variety.where(F.col("varies")).select(strand), f"{work_dir}/strands")
-    holders = among(held, strand, shared).groupBy(strand, "line").agg(F.min("place").alias("place"))
-    holders = stored(holders, f"{work_dir}/holders")
-
+    holders = _strands(variants, depth, percent)
+    firsts = holders.groupBy("strand").agg(F.min("place")["line"].alias("template"), F.count("*").alias("holders"))
     pairs = (
-        holders.join(holders.groupBy(strand).agg(F.min("place").alias("first")).hint("rebalance"), "strand")
-        .where(F.col("line") != F.col("first.line"))
-        .withColumn("texts", F.array("place.key.fingerprint", "first.key.fingerprint"))
-        .select("line", F.col("first.line").alias("template"), "texts")
+        holders.select("strand", "place.line")
+        .join(firsts.where(F.col("holders") > 1).hint("rebalance"), "strand")
+        .where(F.col("line") != F.col("template"))
+        .select("line", "template")
         .distinct()
     )
-    pairs = stored(pairs, f"{work_dir}/pairs")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("fingerprint"))
-    texts = among(texts, F.col("fingerprint"), pairs.select(F.explode("texts").alias("fingerprint")))
-    compared = pairs.select(F.explode(F.array("line", "template")).alias("line"))
-    spelled = among(_masked_lines(texts), F.col("line"), compared)
-    spelled = stored(spelled.select("line", "masked").distinct(), f"{work_dir}/spelled").hint("merge")
+    pairs = stored(pairs, new_folder(variants.sparkSession, "comparisons"))
 
+    spelled = variants.select("line", "masked").hint("merge")
     ours, theirs = F.split("ours", " "), F.split("theirs", " ")
     kept = F.zip_with(ours, theirs, lambda token, other: F.when(token == other, token))
     n_fields = F.size("kept") - F.size(F.array_compact("kept"))
@@ -327,16 +333,21 @@ def drop_template_lines(
     empty text. Repeated rows count as one document, and each is returned. Rows without a doc_id are told apart by
     their text and come first. Other columns pass through, and an empty table gives no rows.
     """
-    work_dir, tokens = new_folder(docs.sparkSession, "lines"), F.col("tokens")
+    work_dir, masked = new_folder(docs.sparkSession, "lines"), F.col("masked")
     lines = (
         _masked_lines(docs)
-        .withColumn("tokens", F.split("masked", " "))
-        .withColumns({"n_tokens": F.size(tokens), "strands": _strands(tokens, depth, field_percent)})
-        .drop("masked", "tokens")
+        .withColumn("n_tokens", F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1)
+        .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index(masked, " ", depth)))
+        .drop("masked")
     )
     lines = stored(lines, f"{work_dir}/lines")
-    fitted = stored(_fitted_templates(docs, lines, depth, field_percent), f"{work_dir}/fitted")
-    templated = lines.withColumn("template", F.col("line")).unionByName(lines.join(fitted, "line"))
+    variants = _variants(docs, lines.where(_most_fields(F.col("n_tokens"), depth, field_percent) > 0))
+    fitted = stored(_fitted_templates(variants, depth, field_percent), f"{work_dir}/fitted")
+
+    # Most templates have a single line, and a plain count sorts those out more cheaply than one of documents.
+    members = lines.withColumn("template", F.col("line")).unionByName(lines.join(fitted, "line"))
+    repeated = stored(members.groupBy("template").count().where(F.col("count") > 1), f"{work_dir}/repeated")
+    templated = stored(among(members, F.col("template"), repeated).drop("line", "leaf"), f"{work_dir}/templated")
 
     place, documents = F.struct("key", "number"), F.col("documents")
     is_passage = (documents >= min_passage_documents) & ((documents - 1) * F.col("n_tokens") > passage_tokens)

@@ -133,7 +133,7 @@ def test_a_crowded_leaf_matches_brute_force_at_a_fixed_cost_per_line(spark, writ
     texts |= {n: "\n".join(line() for _ in range(4)) for n in range(200, 400)}
     cleaned = by_id(lines.drop_template_lines(documents(spark, texts.items()).repartition(5)))
     assert {n: row["text"] for n, row in cleaned.items()} == brute_force.without_template_lines(texts) != texts
-    (comparisons,) = (frame for frame in written if "texts" in frame.columns)
+    comparisons = next(frame for frame in written if frame.columns == ["line", "template"])
     assert comparisons.count() < sum(len(text.split("\n")) for text in texts.values())
 
 
