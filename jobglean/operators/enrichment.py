@@ -17,7 +17,7 @@ from jobglean.functions import json_values
 from jobglean.functions.text import readable_text, resolve_link, site_folder, without_dot_segments
 from jobglean.operators.adverts import advert_contents, classify_details, detail_responses, usable_answers
 from jobglean.operators.normalization import POSTING_KEYS, field_value
-from jobglean.operators.partitioning import among
+from jobglean.operators.partitioning import extract_among
 from jobglean.schemas import CAPTURES, RAW_POSTINGS
 from jobglean.sources.folders import new_folder, stored
 
@@ -158,12 +158,16 @@ def with_contents(winners: DataFrame, captures: DataFrame, selectors: DataFrame
     description selector of their own, as ``(site_url, selector)``.
     """
     is_matched = F.col("capture_id").isNotNull()
-    responses = among(captures, F.col("capture_id"), winners)
     if selectors is not None:
         size = selectors.agg(F.sum(64 + F.octet_length(F.concat_ws("", "site_url", "selector")))).first()[0] or 0
-        strategy = "broadcast" if size <= _MAX_BROADCAST_BYTES else "merge"
-        responses = responses.join(selectors.hint(strategy), "site_url", "left")
-    contents = advert_contents(responses, None if selectors is None else "selector")
+        selectors = selectors.hint("broadcast" if size <= _MAX_BROADCAST_BYTES else "merge")
+
+    def read(responses: DataFrame) -> DataFrame:
+        if selectors is None:
+            return advert_contents(responses)
+        return advert_contents(responses.join(selectors, "site_url", "left"), "selector")
+
+    contents = extract_among(captures, F.col("capture_id"), winners, read)
     return (
         winners.where(is_matched)
         .join(contents.hint("merge"), "capture_id")

@@ -9,12 +9,15 @@ Three other defences against hot keys need no helper and are written out in the
   join's own shuffles. One that was just grouped by the key would be joined in place, so it gets ``hint("rebalance")``.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jobglean.sources.folders import use_shared_folder
+from jobglean.sources.folders import new_folder, stored, use_shared_folder
 
 # The number of parts into which salting splits the rows of a key.
 SALTS = 256
@@ -22,22 +25,52 @@ SALTS = 256
 MAX_BROADCAST_WORDS = 2_000_000
 
 
+def _extent(wanted: DataFrame, row_id: Column) -> Row:
+    """The number of bitmap ``words`` that the ids need, and the ``lowest`` and ``highest`` of them."""
+    extent = wanted.agg(F.count_distinct(F.shiftright(row_id, 6)), F.min(row_id), F.max(row_id))
+    return extent.toDF("words", "lowest", "highest").first()
+
+
+def _filtered(rows: DataFrame, row_id: Column, wanted: DataFrame, extent: Row) -> DataFrame:
+    word, bit = F.shiftright(row_id, 6), F.pmod(row_id, 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = wanted.where(row_id.isNotNull()).groupBy(word.alias("wanted_word")).agg(bits.alias("wanted_bits"))
+    is_wanted = (word == F.col("wanted_word")) & (F.getbit("wanted_bits", bit) == 1)
+    strategy = "broadcast" if extent.words <= MAX_BROADCAST_WORDS else "rebalance"
+    return rows.where(row_id.between(extent.lowest, extent.highest)).join(bitmap.hint(strategy), is_wanted, "left_semi")
+
+
 def among(rows: DataFrame, row_id: Column, wanted: DataFrame) -> DataFrame:
     """The rows whose ``row_id``, a long, is that of some row of ``wanted``, which is read twice.
 
-    This is for wide rows that should stay where they are read. The wanted ids are packed into a bitmap, 64 to a word,
-    which is broadcast to the scan, and their range is pushed into it. A bitmap too large for that is joined by a
-    shuffle. Either way the result is exact.
+    The wanted ids are packed into a bitmap, 64 to a word, which is broadcast to the scan, and their range is pushed
+    into it. A bitmap too large for that is joined by a shuffle. Either way the result is exact.
     """
-    word, bit = F.shiftright(row_id, 6), F.pmod(row_id, 64).cast("int")
-    wanted = wanted.where(row_id.isNotNull())
-    n_words, lowest, highest = wanted.agg(F.count_distinct(word), F.min(row_id), F.max(row_id)).first()
+    return _filtered(rows, row_id, wanted, _extent(wanted, row_id))
 
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    bitmap = wanted.groupBy(word.alias("wanted_word")).agg(bits.alias("wanted_bits"))
-    is_wanted = (word == F.col("wanted_word")) & (F.getbit("wanted_bits", bit) == 1)
-    strategy = "broadcast" if n_words <= MAX_BROADCAST_WORDS else "rebalance"
-    return rows.where(row_id.between(lowest, highest)).join(bitmap.hint(strategy), is_wanted, "left_semi")
+
+def extract_among(
+    rows: DataFrame, row_id: Column, wanted: DataFrame, extract: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``extract``, which works row by row, to what ``among`` keeps of rows that are too wide to shuffle.
+
+    A bitmap that is too large to broadcast is cut into ranges of ids, which are worked off and stored one after
+    another. Where ids rise with arrival, each range reads only its own files.
+    """
+    extent = _extent(wanted, row_id)
+    if extent.words <= MAX_BROADCAST_WORDS:
+        return extract(_filtered(rows, row_id, wanted, extent))
+
+    # The quantiles are approximate, so ranges are planned a little smaller than they may be.
+    n_ranges = math.ceil(1.1 * extent.words / MAX_BROADCAST_WORDS)
+    words = wanted.select(F.shiftright(row_id, 6).alias("word")).distinct()
+    cuts = words.agg(F.percentile_approx("word", [part / n_ranges for part in range(1, n_ranges)])).first()[0]
+    starts = sorted({extent.lowest, *(min(64 * (cut + 1), extent.highest + 1) for cut in cuts), extent.highest + 1})
+    folder, parts = new_folder(rows.sparkSession, "ranges"), []
+    for start, end in pairwise(starts):
+        in_range = among(rows, row_id, wanted.where(row_id.between(start, end - 1)))
+        parts.append(stored(extract(in_range), f"{folder}/{len(parts)}"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
