@@ -219,7 +219,7 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("fingerprint"))
     texts = among(texts, F.col("fingerprint"), firsts.select("place.key.fingerprint"))
-    spelled = among(_masked_lines(texts), F.col("line"), firsts).select("line", "masked").distinct()
+    spelled = among(_masked_lines(texts), F.col("line"), firsts).select("line", "masked").dropDuplicates(["line"])
     return stored(firsts.join(spelled.hint("merge"), "line"), f"{work_dir}/spelled")
 
 
@@ -239,7 +239,8 @@ def _fitted_templates(variants: DataFrame, depth: int, percent: int) -> DataFram
     )
     pairs = stored(pairs, new_folder(variants.sparkSession, "comparisons"))
 
-    spelled = variants.select("line", "masked").hint("merge")
+    compared = pairs.select(F.explode(F.array("line", "template")).alias("line"))
+    spelled = among(variants, F.col("line"), compared).select("line", "masked").hint("merge")
     ours, theirs = F.split("ours", " "), F.split("theirs", " ")
     kept = F.zip_with(ours, theirs, lambda token, other: F.when(token == other, token))
     n_fields = F.size("kept") - F.size(F.array_compact("kept"))
