@@ -382,18 +382,6 @@ def probe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def accepted_probes(captures: DataFrame) -> DataFrame:
-    """Every probed endpoint whose answer looks like a job listing, at any path, with its style, keys and ``seq``."""
-    profile = F.struct("seq", "accepted", "pagination_type", "schema_keys")
-    return (
-        _profile_probes(captures.where(F.col("status").between(200, 299)))
-        .groupBy("site_url", "method", "url")
-        .agg(F.min_by(profile, F.struct("seq", "capture_id")).alias("answer"))
-        .where(F.col("answer.accepted"))
-        .select("site_url", "method", "url", "answer.seq", "answer.pagination_type", "answer.schema_keys")
-    )
-
-
 def probe_heuristic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted probes whose verdict or paging style would differ if only key names counted, and whole ones."""
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")

@@ -122,7 +122,7 @@ def learn_field_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def key_votes(postings: DataFrame, model: PipelineModel) -> DataFrame:
-    """For each site's keys of ``payload``: the ``field`` it stands for, its ``support`` and how often it is ``filled``.
+    """For each site's keys of ``payload``: the ``field`` it stands for, and its ``support``.
 
     Every value votes with its probabilities. A known spelling that the site fills stands for its own field, as in
     normalization, and any other key for the label with most of its votes.
@@ -146,7 +146,7 @@ def key_votes(postings: DataFrame, model: PipelineModel) -> DataFrame:
         .agg(votes.alias("votes"), filled.alias("filled"))
         .withColumn("label", F.coalesce(by_spelling, by_votes).cast("int") - 1)
         .withColumns({"field": F.get(F.lit(LABELS), "label"), "support": F.round(F.get("votes", "label"), 6)})
-        .select("site_url", "key_name", "field", "support", "filled")
+        .select("site_url", "key_name", "field", "support")
     )
 
 

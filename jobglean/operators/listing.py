@@ -90,7 +90,7 @@ def _read_signals(captures: DataFrame) -> DataFrame:
     )
 
 
-def _probed_keys(captures: DataFrame) -> DataFrame:
+def probed_keys(captures: DataFrame) -> DataFrame:
     """Each probed endpoint with ``schema_keys``, the top-level keys of its answer if that is a JSON object.
 
     It is rebalanced so that adaptive execution can split the pages of a very long list when they are joined to it.
@@ -185,7 +185,7 @@ def list_page_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _read_signals(captures)
         .where(F.col("readable"))
-        .join(_probed_keys(captures), ENDPOINT, "left")
+        .join(probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .select("capture_id", "item_count", "has_more", "next_cursor")
         .distinct()
@@ -197,7 +197,7 @@ def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     page_table = _page_table(_read_signals(captures))
     filled_pages = (
-        page_table.join(_probed_keys(captures), ENDPOINT, "left")
+        page_table.join(probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .where(F.col("item_count") > 0)
         .groupBy("capture_id", "array_key")
@@ -230,7 +230,7 @@ def repeated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ENDPOINT, sorted_params)
         .agg(F.min_by(response, F.struct("seq", "capture_id")).alias("answer"))
         .select(*ENDPOINT, "answer.*")
-        .join(_probed_keys(captures), ENDPOINT, "left")
+        .join(probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .where(F.col("item_count") > 0)
         .select(*ENDPOINT, "digest", "seq", "capture_id", F.pmod(F.hash("capture_id"), SALTS).alias("salt"))
@@ -306,7 +306,7 @@ def _judged(answers: DataFrame) -> DataFrame:
 def _filled_pages(captures: DataFrame, style: str) -> DataFrame:
     """The answers that hold items, of all captured lists in one paging style."""
     requests = _walkable_requests(captures).where(F.col("pagination_type") == style)
-    answers = _list_answers(_read_signals(requests)).join(_probed_keys(captures), ENDPOINT, "left")
+    answers = _list_answers(_read_signals(requests)).join(probed_keys(captures), ENDPOINT, "left")
     return _judged(answers).where(F.col("item_count") > 0)
 
 

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.functions.text import HTTP_ADDRESS, WHITE_SPACE, dedup_key
 from jobglean.operators.deduplication import key_index, reset_seen_set, seen_keys
-from jobglean.operators.discovery import (
-    DEFAULT_VENDOR,
-    OFFSET_BASED,
-    accepted_probes,
-    awaited_probes,
-    listed_sites,
-    probe_trials,
-)
+from jobglean.operators.discovery import DEFAULT_VENDOR, OFFSET_BASED, awaited_probes, listed_sites, probe_trials
 from jobglean.operators.enrichment import (
     LINK_ID_KEYS,
     LINK_KEYS,
@@ -31,7 +24,16 @@ from jobglean.operators.enrichment import (
     with_contents,
     with_links,
 )
-from jobglean.operators.listing import ENDPOINT, LIST, Walk, cut_off_lists, next_list_requests, walk_lists, with_items
+from jobglean.operators.listing import (
+    ENDPOINT,
+    LIST,
+    Walk,
+    cut_off_lists,
+    next_list_requests,
+    probed_keys,
+    walk_lists,
+    with_items,
+)
 from jobglean.operators.monitoring import plan_retries, site_health
 from jobglean.operators.normalization import (
     DRAFT_COLUMNS,
@@ -84,9 +86,9 @@ def _chosen_endpoints(sites: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def _with_repaired_routes(trials: DataFrame, captures: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Let a site's repaired endpoint and paging style be the chosen ones, as long as that probe is still accepted."""
+    """Let a site's repaired endpoint and paging style be the chosen ones, as long as its probe gives an object."""
     routes = repairs.select("site_url", "method", "endpoint", "pagination_type").toDF(*LIST)
-    repaired = accepted_probes(captures).select(*ENDPOINT, "schema_keys").join(routes, ENDPOINT)
+    repaired = probed_keys(captures).dropna().join(routes, ENDPOINT)
     unchanged = trials.select(*LIST, "schema_keys", "chosen").join(repaired, "site_url", "left_anti")
     return unchanged.unionByName(repaired.withColumn("chosen", F.lit(True)))
 

@@ -5,7 +5,7 @@ Most vacancies outlast a change of the site, so the earlier harvest shows what t
 ==========================  ==========================================================================
 what may have changed       repair
 ==========================  ==========================================================================
-endpoint or paging style    the accepted endpoint and style whose postings hold most of the old values
+endpoint or paging style    the probed endpoint and style whose postings hold most of the old values
 names of posting keys       each key takes the name under which its values stood before
 layout of detail pages      the CSS selector that gives back most of the old descriptions
 ==========================  ==========================================================================
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from jobglean.functions import json_values
 from jobglean.functions.text import WHITE_SPACE, readable_text
 from jobglean.operators.adverts import classify_details, selectable_spans
-from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, accepted_probes, listed_sites
+from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites
 from jobglean.operators.enrichment import LINK_KEYS
-from jobglean.operators.listing import LIST, page_items, walk_lists
+from jobglean.operators.listing import LIST, page_items, probed_keys, walk_lists
 from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, with_date_posted
 from jobglean.operators.partitioning import among
 from jobglean.plans.harvest import harvest_sites, working_endpoints
@@ -209,10 +209,10 @@ def heal_sites(sites: DataFrame, old_captures: DataFrame, new_captures: DataFram
     changes = compare_crawls(old_traits, job_traits(unrepaired)).where(F.col("symptom").isNotNull())
     broken = stored(changes.join(new_captures.select("site_url").distinct(), "site_url"), f"{work_dir}/broken")
 
-    # Walk every accepted endpoint of the broken sites, also one at an unusual path, in every paging style.
+    # Walk every endpoint that answered, in every paging style. With renamed keys it need not look like a job listing.
     responses = among(new_captures, site_hash, broken)
     every_style = F.explode(F.lit([*PAGINATION_WORDS, UNPAGED]))
-    trial = walk_lists(accepted_probes(responses).withColumn("pagination_type", every_style), responses)
+    trial = walk_lists(probed_keys(responses).dropna().withColumn("pagination_type", every_style), responses)
     old_pages = among(old.walk.pages, site_hash, broken).select("site_url", "page_id", "array_key")
     evidence = shared_values(page_items(old_pages, old.walk.page_table), trial.items(*LIST))
     evidence = stored(evidence, f"{work_dir}/evidence")

@@ -31,7 +31,7 @@ def responses(site, days_later=0):
         jobs.append({keys.get(key, key): value for key, value in (job | dict(detailUrl=f"/ad/{number}")).items()})
         layout = LAYOUTS.get(change, "<article>{}</article>")
         yield response(site, "detail", f"/ad/{number}", layout.format(f"We need a {title}."))
-    yield probe(site, path)
+    yield response(site, "probe", path, {"data": [{"f1": 1}]}) if change == "everything" else probe(site, path)
     if change == "moved":
         yield from (probe(site), page(site, 1, {"jobs": []}))
     if change == "repaged":
