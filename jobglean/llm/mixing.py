@@ -102,7 +102,7 @@ def plan_mix(
     ``max_copies`` of each document allow. Returns ``doc_id``, ``size`` in words, ``source_size``, the source's
     ``target``, the words ``taken``, ``copies``, ``source`` and the ``key`` that ``apply_mix`` joins on. A source misses
     its target by at most half a percent or, if it has too few short documents for that, by half its longest one. The
-    same rows and ``seed`` give the same plan in any partitioning.
+    same rows and ``seed`` give the same plan in any partitioning; documents of equal size have equal chances.
 
     Null is a source like any other. A null or blank text has size 0 and is not taken, and a long one is never cut.
     Repeated rows are one document; rows without a doc_id are told apart by source and text. Other columns are

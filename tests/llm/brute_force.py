@@ -102,6 +102,30 @@ def mix_targets(source_sizes, max_copies=3):
             del weights[source]
 
 
+def pivotal_outcomes(holder, others):
+    """Every way in which (key, size, mass) units can be settled in this order: the keys rounded up, and the chance."""
+    if not others:
+        yield [holder[0]] * (2 * holder[2] >= holder[1]), 1.0
+        return
+    newcomer, total = others[0], holder[2] + others[0][2]
+    gain, loss = min(total, holder[1]) - holder[2], min(total, newcomer[1]) - newcomer[2]
+    for gainer, giver, odds in ((holder, newcomer, loss), (newcomer, holder, gain)):
+        is_whole = total >= gainer[1]
+        still_open = (*giver[:2], total - gainer[1]) if is_whole else (*gainer[:2], total)
+        for won, chance in pivotal_outcomes(still_open, others[1:]):
+            yield [gainer[0]] * is_whole + won, chance * odds / (gain + loss)
+
+
+def boilerplate_shares(rows):
+    """For each (doc_id, text, host), the share of its compared characters in lines that over three of its host hold."""
+    lines = {doc_id: re.sub(r"[0-9 \t\v\f\r]", "", text.lower()).split("\n") for doc_id, text, _ in rows}
+    holders = Counter((host, line) for doc_id, _, host in rows for line in set(lines[doc_id]))
+    return {
+        doc_id: sum(len(line) for line in lines[doc_id] if holders[host, line] > 3) / (len("".join(lines[doc_id])) or 1)
+        for doc_id, _, host in rows
+    }
+
+
 def alignment_points(item, passage):
     table = defaultdict(int)
     for i, a in enumerate(item):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobglean.llm.extraction import extract_main_text, fit_block_model, label_pair_marginals, page_blocks, viterbi
-from tests.llm.corpus import prose
+from tests.llm.corpus import CLASHING, keeps_extra_columns, prose
 from tests.support import rows_of
 
 LABELLED = "html string, main_text string"
@@ -70,7 +70,9 @@ def test_held_out_and_odd_pages(spark, model):
     paragraphs = [prose(n, 20) for n in range(5000)]
     pages = [*map(made_up_page, [100, *range(100, 140)]), (None, ""), ("", ""), ("<nav><a href=/>home</a></nav>", "")]
     pages.append((f"<html><body><article><p>{'<p>'.join(paragraphs)}", "\n".join(paragraphs)))
-    rows = rows_of(extract_main_text(spark.createDataFrame(pages, LABELLED).withColumn("text", F.lit(1)), model))
+    further = dict.fromkeys((*CLASHING, "text", "n_chars"), F.lit("extra"))
+    rows = rows_of(extract_main_text(spark.createDataFrame(pages, LABELLED).withColumns(further), model))
+    assert keeps_extra_columns(rows)
     assert [(row["text"], row["n_chars"]) for row in rows] == [(text, len(text)) for _, text in pages]
 
 

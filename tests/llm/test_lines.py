@@ -12,10 +12,13 @@ from tests.support import rows_of, table_rows
 
 def test_sample_statistics_match_brute_force(spark, sample_dir):
     found = by_id(lines.quality_rule_verdicts(spark, sample_dir))
-    for row in table_rows(sample_dir, "documents"):
+    rows = table_rows(sample_dir, "documents")
+    shares = brute_force.boilerplate_shares([(row["doc_id"], row["text"], row["source"]) for row in rows])
+    for row in rows:
         verdict = found.pop(row["doc_id"])
         assert brute_force.text_statistics(row["text"]).items() <= verdict.items()
-        assert verdict["kept"] == (not verdict["base_failed"] and verdict["removed_share"] <= 0.5)
+        assert verdict["removed_share"] == shares[row["doc_id"]]
+        assert verdict["kept"] == (not verdict["base_failed"] and shares[row["doc_id"]] <= 0.5)
     assert not found
 
 

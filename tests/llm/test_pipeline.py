@@ -49,5 +49,11 @@ def test_a_passage_of_few_documents_stays_once_and_near_copies_go_whole(spark):
     assert by_id(corpus_pipeline.keep_one_per_group(spark, cleaned, "")).keys() == expected.keys()
 
 
+def test_blank_texts_go_and_a_very_long_one_passes_whole(spark, tmp_path):
+    rows = [(1, prose(1, 100_000), "a"), (2, " \n\t", "a"), (3, "", None), (4, None, "a")]
+    _, mix = run_on(spark, tmp_path, rows, prose("item", 30))
+    assert [(row["doc_id"], row["text"], row["source"]) for row in rows_of(mix)] == rows[:1]
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, [], "some test item")[1].count() == 0
