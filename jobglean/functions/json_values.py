@@ -54,11 +54,26 @@ _INNER_MARK = r'"(?<=[\[{,:]")#([^"]*)"|(")(?<=[\[{,:]") '
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _HALF_OF_A_PAIR = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
 _FALSY = r"\A(?: |null|false|\[]|\{}|#?-?0(?:\.0+)?(?:[eE].*)?)\z"
-
 _GAP = r"[ \t\n\r]*+"
 _FALSY_TEXT = rf'\A{_GAP}(?:""|null|false|\[{_GAP}]|\{{{_GAP}}}|-?0(?:\.0++)?(?:[eE][+-]?\d++)?){_GAP}\z'
 
-# The next two functions are SQL text, because every query holds several copies and text is far quicker to build.
+# The longer functions are SQL text, because every query holds several copies and text is far quicker to build.
+
+# Of (key, place, value) members, each key's last value, in the order of the keys' first places. Once the members are
+# sorted, the first and the last of each key stand at the ends of its run.
+_LAST_VALUES = """members -> sort_array(zip_with(
+    filter(members, (member, i) -> NOT member.key <=> get(members, i - 1).key),
+    filter(members, (member, i) -> NOT member.key <=> get(members, i + 1).key),
+    (earliest, latest) -> named_struct('place', earliest.place, 'value', latest.value))).value"""
+
+# Unmarks the keys of a parsed object and keeps each once, in written order, with its last value.
+_TIDY_MAP = f"""marked -> map_from_arrays(
+    transform(array_distinct(map_keys(marked)), key -> substr(key, 2)),
+    IF(size(array_distinct(map_keys(marked))) = size(marked), map_values(marked), transform(
+        array(sort_array(transform(
+            map_entries(marked),
+            (entry, place) -> named_struct('key', entry.key, 'place', place, 'value', entry.value)))),
+        {_LAST_VALUES})[0]))"""
 
 # Each piece ends in a bracket. The depth there follows from the piece's number among all pieces and among those that
 # open or close, so no running sum is needed. Control characters cannot occur in JSON, and serve as cut marks.
@@ -79,10 +94,13 @@ _FOLD = rf"""text -> array_join(transform(
         token -> IF(startswith(token, '"'), btrim(get_json_object('[' || token || ']', '$'), '[]'), token)
     ), '')) || '"')), '')"""
 
+_UNFOLD = rf"""text -> IF(NOT contains(text, '"~'), text, array_join(transform(
+    regexp_extract_all(text, r'{_STRING}|[^"]++', 0),
+    part -> IF(startswith(part, '"~'), try_url_decode(btrim(part, '"~')), part)), ''))"""
+
 # VARIANT refuses a text just if one of its objects repeats a key, so a single pass clears nearly all values. In the
 # others, braces are marked with control character 1, and keys are set between 2 and 3. Each step then rewrites the
-# innermost objects and unmarks them, until a wrapper around the whole text has had its turn. Sorted by key and place,
-# the first and the last member of each key stand at the ends of its run.
+# innermost objects and unmarks them, until a wrapper around the whole text has had its turn.
 _WITHOUT_OVERRIDDEN = rf"""text -> IF(try_parse_json(text) IS NOT NULL, text, aggregate(
     sequence(0, regexp_count(text, r'\{{')),
     '\u0001{{\u0002' || regexp_replace(
@@ -90,28 +108,28 @@ _WITHOUT_OVERRIDDEN = rf"""text -> IF(try_parse_json(text) IS NOT NULL, text, ag
         r'(?:,|(?<=\{{))(?=" )({_STRING}):', '\u0002$1\u0003') || '\u0001}}',
     (rest, step) -> IF(NOT startswith(rest, '\u0001'), rest, array_join(transform(
         regexp_extract_all(rest, r'\x01\{{[^\x01]*+\x01}}|\x01?[^\x01]++', 0),
-        piece -> IF(NOT (startswith(piece, '\u0001{{') AND endswith(piece, '\u0001}}')), piece, transform(
-            array(sort_array(transform(
-                regexp_extract_all(piece, r'\x02([^\x01\x02]*+)', 1),
-                (member, place) ->
-                    named_struct('key', substring_index(member, '\u0003', 1), 'place', place, 'text', member)))),
-            members -> '{{' || array_join(sort_array(zip_with(
-                filter(members, (member, i) -> NOT member.key <=> get(members, i - 1).key),
-                filter(members, (member, i) -> NOT member.key <=> get(members, i + 1).key),
-                (earliest, latest) -> named_struct('place', earliest.place, 'text', latest.text))).text, ',') || '}}'
-        )[0])), '')),
+        piece -> IF(NOT (startswith(piece, '\u0001{{') AND endswith(piece, '\u0001}}')), piece, '{{' || array_join(
+            transform(
+                array(sort_array(transform(
+                    regexp_extract_all(piece, r'\x02([^\x01\x02]*+)', 1),
+                    (member, place) ->
+                        named_struct('key', substring_index(member, '\u0003', 1), 'place', place, 'value', member)))),
+                {_LAST_VALUES})[0],
+            ',') || '}}')), '')),
     wrapped -> replace(substr(wrapped, 2, length(wrapped) - 2), '\u0003', ':')))"""
 
 
+def _each(function: str, arguments: Column) -> Column:
+    return F.call_function("transform", arguments, F.expr(function))
+
+
 def _applied(function: str, argument: Column) -> Column:
-    return F.call_function("transform", F.array(argument), F.expr(function))[0]
+    return _each(function, F.array(argument))[0]
 
 
 def unfolded(value: Column) -> Column:
     """An array or object with all its folded parts written out."""
-    parts = F.regexp_extract_all(value, F.lit(rf'{_STRING}|[^"]++'), 0)
-    unfold = F.expr("""part -> IF(startswith(part, '"~'), url_decode(btrim(part, '"~')), part)""")
-    return F.when(value.contains('"~'), F.array_join(F.call_function("transform", parts, unfold), "")).otherwise(value)
+    return _applied(_UNFOLD, value)
 
 
 def opened(value: Column) -> Column:
@@ -150,35 +168,12 @@ def _struct_of(keys: Sequence[str], mark: str = "") -> str:
     return "struct<{}>".format(", ".join(f"`{mark}{key}`: string" for key in dict.fromkeys(keys)))
 
 
-def _tidy_map(marked: Column) -> Column:
-    """Unmark the keys of a parsed object and keep each once, in written order, with its last value."""
-    keys, values = F.map_keys(marked), F.map_values(marked)
-    distinct = F.array_distinct(keys)
-
-    # Sorted by key and place, the first and the last member of each key stand at the ends of its run.
-    def last_values(members: Column) -> Column:
-        firsts = F.filter(members, lambda member, i: ~member["key"].eqNullSafe(F.get(members, i - 1)["key"]))
-        lasts = F.filter(members, lambda member, i: ~member["key"].eqNullSafe(F.get(members, i + 1)["key"]))
-        placed = F.zip_with(firsts, lasts, lambda a, b: F.struct(a["place"].alias("place"), b["value"].alias("value")))
-        return F.sort_array(placed)["value"]
-
-    members = F.transform(
-        F.map_entries(marked),
-        lambda entry, i: F.struct(entry["key"].alias("key"), i.alias("place"), entry["value"].alias("value")),
-    )
-    resolved = F.transform(F.array(F.sort_array(members)), last_values)[0]
-    return F.map_from_arrays(
-        F.transform(distinct, lambda key: F.substr(key, F.lit(2))),
-        F.when(F.size(distinct) == F.size(marked), values).otherwise(resolved),
-    )
-
-
 def without_overridden(value: Column) -> Column:
     """An array or object, unfolded, in which every object has each key once: at its first place, with its last value.
 
     That takes one pass over the text if no object repeats a key, and else one for each level of objects.
     """
-    return _applied(_WITHOUT_OVERRIDDEN, unfolded(value))
+    return _each(_WITHOUT_OVERRIDDEN, _each(_UNFOLD, F.array(value)))[0]
 
 
 def parse_value(text: Column) -> Column:
@@ -193,7 +188,7 @@ def parse_members(text: Column, keys: Sequence[str]) -> Column:
 
 def parse_object(text: Column) -> Column:
     """A JSON object as a map from each key, in written order, to its value."""
-    return F.transform(F.array_compact(_parse(text, "map<string, string>")), _tidy_map)
+    return _each(_TIDY_MAP, F.array_compact(_parse(text, "map<string, string>")))
 
 
 def members_of(value: Column, keys: Sequence[str]) -> Column:
@@ -208,7 +203,7 @@ def elements_of(value: Column) -> Column:
 
 def entries_below(value: Column) -> Column:
     """``array<struct<key, value>>``: the members of an object, or the first element of an array under an empty key."""
-    members = F.transform(F.array(F.from_json(value, "map<string, string>", _UNLIMITED)), _tidy_map)[0]
+    members = _applied(_TIDY_MAP, F.from_json(value, "map<string, string>", _UNLIMITED))
     element = F.struct(F.lit("").alias("key"), F.get(elements_of(value), 0).alias("value"))
     return (
         F.when(value.startswith("{"), F.map_entries(members))

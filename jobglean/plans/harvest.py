@@ -102,7 +102,7 @@ def working_endpoints(
 ) -> DataFrame:
     """Each site's chosen endpoint, with the ``site_ord`` of its first listing and its number of ``listings``.
 
-    With ``repairs`` it also has the site's ``key_renames`` and ``selector``, which the later stages then apply.
+    With ``repairs``, one row per site, it also has ``key_renames`` and ``selector``, which the later stages apply.
     """
     trials = probe_trials(sites, captures, inspect_scripts, vendor)
     if repairs is None:

@@ -108,11 +108,11 @@ def test_a_payload_of_any_depth_gives_its_row(spark, depth):
 
 def test_a_description_is_found_below_any_number_of_wrappers(spark):
     rows = [(n, '{"data": ' * n + f'{{"text": "at {n}", "data": {{}}}}' + "}" * n) for n in (3, 899, 1100, 2000)]
+    expected = {n: f"at {n}" for n, _ in rows} | {0: None}
+    rows.append((0, json.dumps('a string that looks folded: "~100%"')))
     response = dict(kind="detail", status=200, content_type="application/json", site_url="https://s")
     captures = spark.createDataFrame([response | dict(capture_id=n, body=body) for n, body in rows])
-    assert {row.capture_id: row.description for row in advert_contents(captures).collect()} == {
-        n: f"at {n}" for n, _ in rows
-    }
+    assert {row.capture_id: row.description for row in advert_contents(captures).collect()} == expected
 
 
 def test_renamed_keys_override_and_may_swap(spark):

@@ -6,7 +6,7 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jobglean.cli import main
@@ -18,20 +18,7 @@ from jobglean.sources.storage import read_current_jobs, read_stats_history
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.postings import select
 from tests.odd_tables import START, write_rows, write_tables
-from tests.support import assert_same_rows, rows_of, settings, sql_rows, table_rows
-
-
-def die_while_writing(patch, suffix):
-    """Make the Parquet write to a path with this ending leave its files behind, unfinished, and fail."""
-    write = DataFrameWriter.parquet
-
-    def parquet(writer, path):
-        if not path.endswith(suffix):
-            return write(writer, path)
-        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
-        raise OSError("The job was killed.")
-
-    patch.setattr(DataFrameWriter, "parquet", parquet)
+from tests.support import assert_same_rows, die_while_writing, rows_of, settings, sql_rows, table_rows
 
 
 def seen_keys(spark, state_dir):
