@@ -56,26 +56,28 @@ def _wide_enough(parts: np.ndarray, entries: np.ndarray) -> type:
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``parts``, the lowest index of a nearest entry and the squared distance to it.
 
-    The entry closest in the first coefficient is measured in full. Any other is eliminated as soon as its accumulated
-    differences exceed that distance.
+    The entry closest in the first few coefficients is measured in full. Any other is eliminated as soon as its
+    accumulated differences exceed that distance.
     """
     integers = _wide_enough(parts, entries)
     spectra, known = walsh_transform(parts.astype(integers)), walsh_transform(entries.astype(integers))
-    leading = (spectra[:, :1] - known[:, 0]) ** 2
+    width = spectra.shape[1]
+    n_leading = min(max(width // 4, 2), width)
+    leading = sum((spectra[:, [sequency]] - known[:, sequency]) ** 2 for sequency in range(n_leading))
     bound = ((spectra - known[leading.argmin(axis=1)]) ** 2).sum(axis=1)
 
     rows, candidates = np.nonzero(leading <= bound[:, None])
     partial = leading[rows, candidates]
-    for sequency in range(1, spectra.shape[1]):
-        partial = partial + (spectra[rows, sequency] - known[candidates, sequency]) ** 2
-        alive = partial <= bound[rows]
+    for sequency in range(n_leading, width):
+        partial = partial + (spectra[:, sequency].take(rows) - known[:, sequency].take(candidates)) ** 2
+        alive = np.flatnonzero(partial <= bound[rows])
         rows, candidates, partial = rows[alive], candidates[alive], partial[alive]
 
     # The survivors are still ordered by row and index, and every row has at least the entry that gave its bound.
     every_row = np.arange(len(parts))
     least = np.minimum.reduceat(partial, np.searchsorted(rows, every_row))
     nearest = partial == least[rows]
-    return candidates[nearest][np.searchsorted(rows[nearest], every_row)], least // spectra.shape[1]
+    return candidates[nearest][np.searchsorted(rows[nearest], every_row)], least // width
 
 
 def _integer_parts(vectors: pa.Array, n_parts: int, width: int, scale: int) -> np.ndarray:
