@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -73,3 +74,12 @@ def test_a_reader_never_finds_the_pointer_empty_or_partial(spark, tmp_path):
             seen.add(tuple((tmp_path / "_CURRENT").read_text().splitlines()))
     assert seen == set(map(tuple, lists)) and folders.pointed_to(spark, str(tmp_path)) == lists[1]
     assert [path.name for path in tmp_path.iterdir()] == ["_CURRENT"]
+
+
+def test_the_pointer_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    folders.point_to(spark, str(tmp_path), ["old"])
+    file_system, pointer = folders._pointer(spark, str(tmp_path))
+    like_hdfs = mock.Mock(wraps=file_system, **{"rename.return_value": False})
+    with mock.patch.object(folders, "_pointer", return_value=(like_hdfs, pointer)):
+        folders.point_to(spark, str(tmp_path), ["new"])
+    assert folders.pointed_to(spark, str(tmp_path)) == ["new"]
