@@ -138,6 +138,7 @@ def _chained(alignments: DataFrame) -> DataFrame:
     """``(key, item, similarity, first_word, last_word)`` from the alignments of each item's pieces with a document.
 
     Each piece's best alignment counts. They are added up along the item, each by its share that is still uncovered.
+    That is exact for verbatim stretches, and close to an alignment of the whole item where edits fall into an overlap.
     """
     link = F.struct(
         (F.col("offset") + F.col("item_start")).alias("start"),

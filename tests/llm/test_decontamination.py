@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,7 +84,7 @@ def test_a_long_item_is_scored_and_located_as_a_whole(spark):
         1: (1.0, 7, 1006),
         2: (0.128, 7, 134),
         3: (0.49, 7, 496),
-        4: (0.985, 7, 1006),
+        4: (pytest.approx((2 * 990 - 10) / 2000, abs=0.005), 7, 1006),
     }
     assert sorted(unsearchable_items(items).collect()) == [(2, 2), (3, 0)]
 
