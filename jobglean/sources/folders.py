@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -105,7 +105,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def _pointer(spark: SparkSession, table_dir: str) -> tuple[JavaObject, JavaObject]:
     """A table's pointer file, on a file system without checksum files, since one rename could not replace both."""
     file_system, path = _located(spark, f"{table_dir}/{POINTER}")
-    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, path
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return file_system.getRawFileSystem(), path
+    return file_system, path
 
 
 def point_to(spark: SparkSession, table_dir: str, paths: list[str]) -> None:
