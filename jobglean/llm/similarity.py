@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from jobglean.llm.rarity import Butterfly, rarity_classes
 from jobglean.llm.words import hash_shingles, hash_words
 from jobglean.operators.history import connected_components
 from jobglean.operators.partitioning import with_running_total
@@ -38,11 +39,10 @@ _BLOCK_BYTES = 3_000_000
 _BITMAP_BITS = 4096
 _SETS_PER_LEAF = 256
 _MATRIX_COLUMNS = 8192
+_TREES_PER_SALT = 64
 # Shingles of this class or above are in more sets than one leaf holds.
 _CROWDED_CLASS = _SETS_PER_LEAF.bit_length()
 
-_COUNTS = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
-_RARITIES = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "classes": pa.binary()})
 _SETS = pa.schema(
     {
         "digest": pa.binary(),
@@ -67,33 +67,10 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return vocabulary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count each block's shingles and pack the counts by hash range.
-
-    Within its range a shingle is known by 32 more bits. Two that collide look more common than they are, to every
-    block alike, which keeps the order global.
-    """
-    for batch in batches:
-        for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-            vocabulary, _, codes = _shingle_sets(texts.values, shingle_words)
-            keys, counts = vocabulary.astype(np.uint32), np.bincount(codes).astype(np.uint32)
-            buckets, starts = np.unique((vocabulary >> 32) * n_buckets >> 32, return_index=True)
-            parts = [
-                {"block": block, "bucket": bucket, "keys": keys[i:j].tobytes(), "counts": counts[i:j].tobytes()}
-                for bucket, i, j in zip(buckets.tolist(), starts, [*starts[1:], len(keys)])
-            ]
-            yield pa.RecordBatch.from_pylist(parts, _COUNTS)
-
-
-def _rate_shingles(parts: pa.Table) -> pa.Table:
-    """Total one hash range, and tell each block the class of its shingles: 0 if unique, then one per doubling."""
-    packed_keys = parts["keys"].to_pylist()
-    _, key_index = np.unique(np.frombuffer(b"".join(packed_keys), np.uint32), return_inverse=True)
-    totals = np.bincount(key_index, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32))
-    classes = np.frexp(totals - 1)[1].astype(np.uint8)[key_index]
-    ends = np.cumsum([len(keys) // 4 for keys in packed_keys])
-    answers = [part.tobytes() for part in np.split(classes, ends[:-1])]
-    return pa.table([parts["block"], parts["bucket"], answers], schema=_RARITIES)
+def _count_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's sorted distinct shingles, and the number of its texts that hold each."""
+    vocabulary, _, codes = _shingle_sets(texts, shingle_words)
+    return vocabulary, np.bincount(codes)
 
 
 def _sign_sets(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -140,16 +117,10 @@ def _signed_sets(docs: DataFrame, n_blocks: int, shingle_words: int, percent: in
     Texts are shuffled once, into blocks, and copies merge before they leave their task. Each block is shingled twice,
     to report its counts and to use the answers, because its shingles would take more room than its texts.
     """
-    block = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).cast("int")
+    butterfly = Butterfly.for_blocks(n_blocks)
+    block = F.pmod(F.xxhash64("text"), F.lit(butterfly.n_nodes))
     blocks = docs.groupBy(F.coalesce(block, F.lit(0)).alias("block")).agg(F.collect_set("text").alias("texts"))
-    count_shingles = partial(_count_shingles, shingle_words=shingle_words, n_buckets=n_blocks)
-    answers = (
-        blocks.mapInArrow(count_shingles, from_arrow_schema(_COUNTS))
-        .groupBy("bucket")
-        .applyInArrow(_rate_shingles, from_arrow_schema(_RARITIES))
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "classes")))["classes"].alias("classes"))
-    )
+    answers = rarity_classes(blocks, butterfly, partial(_count_shingles, shingle_words=shingle_words))
     sign_sets = partial(_sign_sets, shingle_words=shingle_words, percent=percent)
     return blocks.join(answers.hint("shuffle_hash"), "block", "left").mapInArrow(sign_sets, from_arrow_schema(_SETS))
 
@@ -192,6 +163,31 @@ def grow_trees(entries: DataFrame, fanout: int) -> list[DataFrame]:
     return levels
 
 
+def root_pairs(entries: DataFrame) -> DataFrame:
+    """The roots at which the traversal starts: each tree with itself, and with the later ones that share an anchor.
+
+    An anchor's trees are salted by their number, so the pairs of a common anchor arise in many tasks.
+    """
+    anchors = entries.select("tree", F.explode("anchors").alias("anchor")).distinct()
+    n_salts = F.ceil(F.col("count") / _TREES_PER_SALT).alias("n_salts")
+    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor", n_salts)
+    holders = anchors.join(shared.hint("rebalance"), "anchor")
+    own_salt = F.pmod(F.xxhash64("tree"), F.col("n_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    root = F.lit(0).cast("long")
+    return (
+        holders.select("anchor", own_salt, "tree")
+        .toDF("anchor", "salt", "tree_a")
+        .hint("merge")
+        .join(holders.select("anchor", every_salt, "tree").toDF("anchor", "salt", "tree_b"), ["anchor", "salt"])
+        .where(F.col("tree_a") < F.col("tree_b"))
+        .select("tree_a", "tree_b")
+        .union(entries.select("tree", "tree"))
+        .distinct()
+        .select("tree_a", root.alias("node_a"), "tree_b", root.alias("node_b"))
+    )
+
+
 def traverse_trees(entries: DataFrame, levels: list[DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
     """Walk pairs of nodes top-down. Returns the pairs of leaves left to compare, and the pairs that link throughout.
 
@@ -199,14 +195,7 @@ def traverse_trees(entries: DataFrame, levels: list[DataFrame], percent: int) ->
     nodes is pruned if that is too little even for the smallest sets below them. Two sets share at least the sizes of
     their cores less the union of all cores. A pair is accepted if that is enough even for the largest sets.
     """
-    anchors = entries.select("tree", F.explode("anchors").alias("anchor")).distinct()
-    pairs = (
-        anchors.withColumnRenamed("tree", "tree_a")
-        .join(anchors.withColumnRenamed("tree", "tree_b"), "anchor")
-        .where(F.col("tree_a") <= F.col("tree_b"))
-        .select("tree_a", F.lit(0).cast("long").alias("node_a"), "tree_b", F.lit(0).cast("long").alias("node_b"))
-        .distinct()
-    )
+    pairs = root_pairs(entries)
 
     shared_bits = F.zip_with("bitmap_a", "bitmap_b", lambda a, b: F.bit_count(a.bitwiseAND(b)))
     by_bitmap = F.aggregate(shared_bits, F.least("collisions_a", "collisions_b"), lambda total, bits: total + bits)

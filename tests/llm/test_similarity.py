@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobglean.llm import similarity
+from jobglean.llm import rarity, similarity
 from jobglean.llm.similarity import drop_near_duplicates, grow_trees, jaccard_groups, similar_documents, traverse_trees
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, keeps_extra_columns, prose
@@ -15,6 +15,19 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert_same_rows(similar_documents(spark, sample_dir), brute_force.jaccard_groups(texts, 4, 85))
 
 
+def test_counts_that_take_several_hops_give_the_same_groups(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(rarity, "MAX_FANOUT", 2)
+    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+    assert_same_rows(similar_documents(spark, sample_dir), brute_force.jaccard_groups(texts, 4, 85))
+
+
+def test_salting_a_common_anchor_loses_no_pair_of_trees(spark):
+    anchors = {tree: {tree // 2, *([-1] if tree % 3 == 0 else [])} for tree in range(601)}
+    entries = spark.createDataFrame([(tree, list(own)) for tree, own in anchors.items()], ["tree", "anchors"])
+    found = sorted((row.tree_a, row.tree_b) for row in similarity.root_pairs(entries).collect())
+    assert found == [(a, b) for a in anchors for b in anchors if a <= b and anchors[a] & anchors[b]]
+
+
 @pytest.mark.parametrize("shingle_words, percent", [(5, 80), (1, 60)])
 def test_deep_trees_over_odd_rows_match_brute_force(spark, shingle_words, percent):
     base, long_text, chain = prose(1, 120), prose(2, 30_000), prose(3, 400).split()
