@@ -9,7 +9,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import compress
 
 import numpy as np
@@ -71,6 +71,17 @@ class ImportanceModel:
     features: Features
     gains: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet folder, so that later deliveries are weighed without counting again."""
+        row = pa.table({"features": [asdict(self.features)], "gains": [self.gains]})
+        spark.createDataFrame(row).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ImportanceModel":
+        """The model that ``save`` wrote."""
+        (row,) = spark.read.parquet(folder).collect()
+        return cls(Features(**row["features"].asDict()), np.array(row["gains"], np.int64))
+
 
 def count_features(docs: DataFrame, features: Features) -> np.ndarray:
     """How many features of all whole texts fall into each bucket."""

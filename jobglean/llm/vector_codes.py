@@ -34,6 +34,18 @@ class Codebooks:
         """A digest of all entries, which tells whether two sets of codes can be compared."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the codebooks to a new Parquet folder. Stored codes can only be decoded, or added to, with them."""
+        components = pa.array([self.entries.ravel()], pa.list_(pa.int64()))
+        row = pa.table({"shape": [self.entries.shape], "components": components, "scale": [self.scale]})
+        spark.createDataFrame(row).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Codebooks":
+        """The codebooks that ``save`` wrote."""
+        (row,) = spark.read.parquet(folder).collect()
+        return cls(np.array(row["components"], np.int64).reshape(row["shape"]), row["scale"])
+
 
 def walsh_transform(rows: np.ndarray) -> np.ndarray:
     """The unscaled transform of each row, padded with zeros to a power of two, in order of sign changes (sequency)."""
