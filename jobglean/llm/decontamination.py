@@ -34,16 +34,19 @@ def _letters_and_digits(spellings: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+", "")
 
 
-def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Any Unicode space parts two words, and each Han character is a word, since that script has no spaces."""
+    words, owners = hash_words(pc.replace_substring_regex(texts, _OTHER_WORD_BREAK, r" \0 "), _letters_and_digits)
+    return words.view(np.int64), owners
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             part = batch[rows]
-            spaced = pc.replace_substring_regex(part["text"], _OTHER_WORD_BREAK, r" \0 ")
-            words, owners = hash_words(spaced, _letters_and_digits)
+            words, owners = _hashed_words(part["text"])
             offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
-            by_text = pa.ListArray.from_arrays(offsets, words.view(np.int64))
-            yield pa.record_batch({"key": part["key"], "words": by_text})
+            yield pa.record_batch({"key": part["key"], "words": pa.ListArray.from_arrays(offsets, words)})
 
 
 def _words_of(texts: DataFrame) -> DataFrame:
@@ -52,6 +55,19 @@ def _words_of(texts: DataFrame) -> DataFrame:
     return texts.select("key", F.make_valid_utf8("text").alias("text")).mapInArrow(_hash_texts, schema)
 
 
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, count)`` over all texts. Each slice of a batch hands on only its distinct words."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                words, _ = _hashed_words(batch["text"][rows])
+                yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
+
+    subtotals = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(tally, "word long, count long")
+    return subtotals.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def _best_alignment_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The points of the best local alignment, and how many words of the item and the passage lie up to its end.
 
@@ -78,18 +94,12 @@ def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.array([smith_waterman(a.values.to_numpy(), b.values.to_numpy()) for a, b in pairs], _ALIGNMENT)
 
 
-def _aligned_passages(corpus: DataFrame, pieces: DataFrame, seed_words: int, max_seed_chance: float) -> DataFrame:
+def _aligned_passages(
+    corpus: DataFrame, pieces: DataFrame, counts: DataFrame, total_words: int, seed_words: int, max_seed_chance: float
+) -> DataFrame:
     """Align the pieces with the passages that hold one of their seeds. The pieces must be few enough to broadcast."""
     piece_words = pieces.select("piece", "length", "words", F.posexplode("words").alias("position", "word"))
-    vocabulary = piece_words.select("word", F.col("word").alias("known")).distinct()
-    word_counts = (
-        corpus.select(F.explode("words").alias("word"))
-        .join(F.broadcast(vocabulary), "word", "left")
-        .groupBy(F.col("known").alias("word"))
-        .count()
-        .checkpoint()
-    )
-    total_words = word_counts.agg(F.sum("count")).first()[0] or 1
+    word_counts = counts.join(F.broadcast(piece_words.select("word").distinct()), "word", "left_semi")
 
     position, length = F.col("position"), F.col("length")
     gap = F.explode(F.lit([0, 1])).alias("gap")
@@ -191,7 +201,8 @@ def flag_contamination(
     shorter item; one worth ``sure_words`` always counts. Of equally good items the least item_id is named.
 
     Seeds have ``seed_words`` words and arise by chance at no more than ``max_seed_chance`` of all positions. The
-    benchmark is broadcast in blocks of about ``block_words`` words, and each block is held against all documents.
+    benchmark is broadcast in blocks of about ``block_words`` words, and each block is held against all documents. The
+    corpus's words are counted once for all blocks.
 
     Null and empty texts are clean, and long ones are searched whole. Repeated rows and rows without a doc_id are each
     judged by their own text. Items shorter than a seed, null ones included, are left to ``unsearchable_items``; one
@@ -217,7 +228,12 @@ def flag_contamination(
     )
     n_blocks = math.ceil((pieces.agg(F.sum("length")).first()[0] or 1) / block_words)
     blocks = (pieces.where(F.pmod("piece", F.lit(n_blocks)) == block) for block in range(n_blocks))
-    aligned = [_aligned_passages(corpus, block, seed_words, max_seed_chance).checkpoint() for block in blocks]
+    counts = _word_counts(docs).checkpoint()
+    total_words = counts.agg(F.sum("count")).first()[0] or 1
+    aligned = [
+        _aligned_passages(corpus, block, counts, total_words, seed_words, max_seed_chance).checkpoint()
+        for block in blocks
+    ]
 
     worth, length = F.col("points") / MATCH, F.col("length")
     needed = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(sure_words), length)

@@ -1,8 +1,11 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobglean.llm import decontamination
 from jobglean.llm.decontamination import contaminated_documents, flag_contamination, smith_waterman, unsearchable_items
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, keeps_extra_columns, prose
@@ -101,6 +104,16 @@ def test_seeds_find_nearly_all_that_exhaustive_alignment_does(spark):
     assert flagged <= leaks < texts.keys() and len(flagged) >= 0.9 * len(leaks)
 
 
+def test_all_blocks_of_a_benchmark_share_one_count_of_the_corpus(spark):
+    items = spark.createDataFrame([(n, prose(n, 30)) for n in range(6)], ITEMS)
+    docs = documents(spark, [(n, f"{prose(n + 50, 9)} {edited(prose(n, 30), n, n)}") for n in range(9)])
+    with mock.patch.object(decontamination, "_word_counts", wraps=decontamination._word_counts) as counted:
+        in_blocks = by_id(flag_contamination(docs, items, block_words=60))
+    assert counted.call_count == 1
+    assert in_blocks == by_id(flag_contamination(docs, items))
+    assert {n for n, row in in_blocks.items() if row["contaminated"]} == set(range(6))
+
+
 def test_empty_tables(spark):
     no_items, items = spark.createDataFrame([], ITEMS), spark.createDataFrame([(1, prose(1, 20))], ITEMS)
     assert not flag_contamination(documents(spark, [(1, prose(1, 20))]), no_items).first().contaminated
