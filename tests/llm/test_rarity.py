@@ -14,7 +14,8 @@ def test_classes_match_plain_counts_after_any_number_of_hops(spark, butterfly):
     chance = random.Random(1)
     pool = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(3000))]
     numbers = chance.sample(range(butterfly.n_nodes), min(butterfly.n_nodes, 20))
-    held = {block: [*chance.choices(pool, k=400), *pool[:3] * 50] for block in numbers} | dict.fromkeys(numbers[1:2], [])
+    held = {block: [*chance.choices(pool, k=400), *pool[:3] * 50] for block in numbers}
+    held |= dict.fromkeys(numbers[1:2], [])
     totals = Counter(shingle for shingles in held.values() for shingle in shingles)
 
     def count_block(texts):
