@@ -13,8 +13,9 @@ from jobglean.functions import json_values
 from jobglean.functions.text import dedup_key
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs
 from jobglean.schemas import JOB_ARCHIVE, JOB_FIELDS, RAW_POSTINGS
+from jobglean.sources import buckets
 from jobglean.sources.buckets import BucketedTable
-from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version
+from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version, source_bytes
 
 # Keys that identify a job before normalization, in order of preference.
 RAW_IDENTITY_KEYS = {
@@ -22,6 +23,8 @@ RAW_IDENTITY_KEYS = {
     "location": ("location", "city", "cityState", "workLocation"),
     "source_site": ("source_site", "sourceSite", "site"),
 }
+# A key is a SHA-256 digest in hexadecimal.
+_KEY_BYTES = 64
 
 
 # ---------------------------------------------------------------------------------------------------------------------
@@ -146,6 +149,12 @@ def reset_seen_set(spark: SparkSession, state_dir: str) -> str:
     return generation
 
 
+def _make_room_for(jobs: DataFrame, index: BucketedTable) -> None:
+    """Give the index the buckets that the keys of these stored jobs need. Files that would fit one are not counted."""
+    if source_bytes(jobs) > buckets.BYTES_PER_BUCKET:
+        index.make_room(jobs.count() * _KEY_BYTES)
+
+
 def key_index(spark: SparkSession, index_dir: str, folders: Sequence[str]) -> BucketedTable:
     """The ``dedup_key`` of all rows in a list of folders that only grows at its end, as a bucketed table.
 
@@ -153,7 +162,9 @@ def key_index(spark: SparkSession, index_dir: str, folders: Sequence[str]) -> Bu
     """
     index = BucketedTable(spark, index_dir, "dedup_key string", "dedup_key")
     for folder in folders[index.appends() :]:
-        index.append(spark.read.schema(index.schema).parquet(folder))
+        keys = spark.read.schema(index.schema).parquet(folder)
+        _make_room_for(keys, index)
+        index.append(keys)
     return index
 
 
@@ -170,7 +181,9 @@ def seen_keys(spark: SparkSession, generation: str) -> BucketedTable:
 def _pass_on_unseen(batch: DataFrame, generation: str) -> str:
     """Store the batch's jobs that the generation has not seen, which makes them seen, and return their folder."""
     version = next_version(batch.sparkSession, f"{generation}/passed")
-    seen_keys(batch.sparkSession, generation).joined_to(batch, "left_anti").write.parquet(version)
+    seen = seen_keys(batch.sparkSession, generation)
+    _make_room_for(batch, seen)
+    seen.joined_to(batch, "left_anti").write.parquet(version)
     return version
 
 

@@ -18,8 +18,8 @@ from jobglean.operators.discovery import CURSOR_BASED, OFFSET_BASED, PAGE_BASED,
 from jobglean.operators.normalization import FIELD_SPELLINGS, field_value
 from jobglean.operators.partitioning import SALTS
 from jobglean.schemas import CAPTURES, SITE_LINES
-from jobglean.sources.buckets import default_buckets, read_bucketed, write_bucketed
-from jobglean.sources.folders import new_folder, stored, use_shared_folder
+from jobglean.sources.buckets import buckets_for, read_bucketed, write_bucketed
+from jobglean.sources.folders import new_folder, source_bytes, stored, use_shared_folder
 
 # Keys that hold the postings and the next page's cursor, each in order of preference.
 ARRAY_KEYS = [
@@ -115,15 +115,23 @@ def _choose_array(pages: DataFrame) -> DataFrame:
     return chosen.withColumn("item_count", F.coalesce(lengths[F.col("array_key")], F.lit(0)))
 
 
+class PageTable(NamedTuple):
+    """The stored ``rows`` of parsed list pages, and the number of ``buckets`` in which they lie."""
+
+    rows: DataFrame
+    buckets: int
+
+
 def _run_of_page() -> Column:
     return F.call_function("div", F.col("page_id"), F.lit(_PAGES_PER_RUN)).alias("run")
 
 
-def _page_table(signals: DataFrame) -> DataFrame:
+def _page_table(signals: DataFrame) -> PageTable:
     """Store signals with the elements of their ``arrays``, and with the numbers of those that are ``skipped``.
 
     Every row gets a ``page_id``, which tells even repeated captures apart. The table is bucketed by runs of these ids,
     so a task writes one file per run. Buckets by capture would need a shuffle, or a file per task and bucket.
+    One task reads a bucket, so their number follows the size of the captures.
     """
     spark, arrays = signals.sparkSession, F.col("arrays")
 
@@ -142,34 +150,34 @@ def _page_table(signals: DataFrame) -> DataFrame:
         )
         .select("*", _run_of_page())
     )
-    folder = new_folder(spark, "pages")
-    write_bucketed(table, folder, "run", default_buckets(spark))
+    folder, buckets = new_folder(spark, "pages"), buckets_for(spark, source_bytes(signals))
+    write_bucketed(table, folder, "run", buckets)
     schema = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
-    return read_bucketed(spark, [folder], schema, "run", default_buckets(spark))
+    return PageTable(read_bucketed(spark, [folder], schema, "run", buckets), buckets)
 
 
-def with_items(pages: DataFrame, page_table: DataFrame) -> DataFrame:
+def with_items(pages: DataFrame, page_table: PageTable) -> DataFrame:
     """Add ``fetched_at`` and ``items``, the array under their ``array_key``, to rows with distinct ``page_id``.
 
     The rows are gathered per run and joined to the table's buckets, so no array is shuffled.
     """
     wanted = (
         pages.select(_run_of_page(), F.struct("*").alias("page"))
-        .repartition(default_buckets(pages.sparkSession), "run")
+        .repartition(page_table.buckets, "run")
         .groupBy("run")
         .agg(F.collect_list("page").alias("pages"))
         .withColumn("page_ids", F.col("pages.page_id"))
     )
     place = F.array_position("page_ids", F.col("page_id")).cast("int")
     return (
-        page_table.join(wanted.hint("merge"), "run")
+        page_table.rows.join(wanted.hint("merge"), "run")
         .where(place > 0)
         .select(F.get("pages", place - 1).alias("page"), "fetched_at", "arrays")
         .select("page.*", "fetched_at", F.col("arrays")[F.col("page.array_key")].alias("items"))
     )
 
 
-def page_items(pages: DataFrame, page_table: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, page_table: PageTable) -> DataFrame:
     """One row per object on the given pages, as the JSON value ``item``. ``item_no`` also counts other elements."""
     return (
         with_items(pages, page_table)
@@ -197,7 +205,7 @@ def list_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     page_table = _page_table(_read_signals(captures))
     filled_pages = (
-        page_table.join(probed_keys(captures), ENDPOINT, "left")
+        page_table.rows.join(probed_keys(captures), ENDPOINT, "left")
         .transform(_choose_array)
         .where(F.col("item_count") > 0)
         .groupBy("capture_id", "array_key")
@@ -428,7 +436,7 @@ class Walk(NamedTuple):
 
     pages: DataFrame
     answers: DataFrame
-    page_table: DataFrame
+    page_table: PageTable
 
     def items(self, *columns: str) -> DataFrame:
         """The objects on the pages that count, as ``page_items`` gives them, with these columns of their page."""
@@ -439,7 +447,7 @@ def walk_lists(endpoints: DataFrame, captures: DataFrame, *columns: str) -> Walk
     """Walk the list of each endpoint in its own ``pagination_type``. Pages get these ``columns`` of their endpoint."""
     page_table = _page_table(_read_signals(_walkable_requests(captures)))
     lists = endpoints.select(*LIST, "schema_keys", *columns)
-    answers = _judged(_list_answers(page_table, "page_id", "skipped").join(lists, LIST))
+    answers = _judged(_list_answers(page_table.rows, "page_id", "skipped").join(lists, LIST))
     filled, by_cursor = answers.where(F.col("item_count") > 0), F.col("pagination_type") == CURSOR_BASED
     pages = _follow_numbers(filled.where(~by_cursor)).unionByName(_follow_cursors(filled.where(by_cursor)))
     return Walk(stored(pages, new_folder(captures.sparkSession, "walk")), answers, page_table)

@@ -1,4 +1,4 @@
-"""Parquet tables that are bucketed and sorted by a key, so that a join on that key never shuffles them.
+"""Parquet tables that are bucketed and sorted by a key, so that a join on that key neither shuffles nor sorts them.
 
 Spark takes a table's bucketing from the catalog. Here the folder names hold it, and a catalog entry exists only for the
 moment in which a reader or writer is set up, so the tables outlive the session without a metastore. The entries are
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,13 @@ FOLDERS_PER_MERGE = 8
 # A table that outgrows this is rewritten with buckets of a quarter of the size.
 BYTES_PER_BUCKET = 256 * 2**20
 _MAX_BUCKETS = 100_000
+# Lets Spark rely on the order of a bucket that is one file, at the price of listing the files while it plans.
+TRUST_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """As many buckets as a shuffle has partitions in this session."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+def buckets_for(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Enough buckets for this many bytes, and at least as many as a shuffle has partitions in this session."""
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BYTES_PER_BUCKET), _MAX_BUCKETS)
 
 
 @contextmanager
@@ -84,7 +87,7 @@ class BucketedTable:
         for folder in finished_versions(self.spark, self.folder):
             numbers = re.search(r"appends-(\d+)-(\d+)\.buckets-(\d+)\Z", folder).groups()
             segment = _Segment(folder, *map(int, numbers))
-            current = [earlier for earlier in current if earlier.last < segment.first] + [segment]
+            current = [earlier for earlier in current if earlier.first < segment.first] + [segment]
         return current
 
     def _read(self, segments: list[_Segment]) -> DataFrame:
@@ -107,32 +110,56 @@ class BucketedTable:
 
     def buckets(self) -> int:
         """The number of buckets, which starts as the session's shuffle partitions and grows with the table."""
-        return max((segment.buckets for segment in self._segments()), default=default_buckets(self.spark))
+        return max((segment.buckets for segment in self._segments()), default=buckets_for(self.spark))
 
     def read(self) -> DataFrame:
         """All rows so far. Later appends do not change the result."""
         return self._read(self._segments())
 
     def joined_to(self, rows: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join ``rows``, on the left, with the table. Only they are shuffled, so give each key few rows."""
+        """Sort-merge join ``rows``, on the left, with the table. Only they are shuffled, so give each key few rows.
+
+        ``how`` is ``left_anti`` or ``inner``. The latter is a lookup, for tables that hold each key once.
+
+        The rows are sorted once and then merged with one folder after another. A folder has one sorted file per bucket,
+        so the table streams past them; read together, the folders would have to be sorted anew for every join.
+        """
+        if how not in ("left_anti", "inner"):
+            raise ValueError("A bucketed table is joined by left_anti or inner.")
+        self.spark.conf.set(TRUST_BUCKET_ORDER, self.spark.conf.get(TRUST_BUCKET_ORDER, "true"))
+        folders = [self._read([segment]) for segment in self._segments()] or [self._read([])]
         # Spark would move an anti-join below the repartition and below an aggregate that thins out hot keys, but it
         # moves nothing past a condition on the partition.
-        aligned = rows.repartition(self.buckets(), self.key).where(F.spark_partition_id() >= 0)
-        return aligned.join(self.read().hint("merge"), self.key, how)
+        joined = rows.repartition(self.buckets(), self.key).where(F.spark_partition_id() >= 0)
+        if how == "left_anti":
+            return reduce(lambda left, folder: left.join(folder.hint("merge"), self.key, how), folders, joined)
+
+        matches = [f"match_{number}" for number in range(len(folders))]
+        joined = joined.select(self.key, F.struct("*").alias("row"))
+        for folder, match in zip(folders, matches):
+            joined = joined.join(folder.select(self.key, F.struct("*").alias(match)).hint("merge"), self.key, "left")
+        found = F.coalesce(*matches)
+        values = [found[name].alias(name) for name in folders[0].columns if name != self.key]
+        return joined.where(found.isNotNull()).select("row.*", *values)
+
+    def make_room(self, n_bytes: int = 0) -> None:
+        """Rewrite the table with more buckets if it has outgrown them, or would with ``n_bytes`` more.
+
+        A join or an append runs in one task per bucket, so call this before one with many more rows than the table has.
+        """
+        segments = self._segments()
+        needed = (n_bytes + sum(folder_bytes(self.spark, segment.folder) for segment in segments)) // BYTES_PER_BUCKET
+        if needed and self.buckets() < min(needed, _MAX_BUCKETS):
+            self._write(self._read(segments), 1, self.appends(), min(4 * needed, _MAX_BUCKETS))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may be computed from the table itself, and merge folders where that is due."""
-        number, buckets = self.appends() + 1, self.buckets()
-        self._write(rows, number, number, buckets)
+        number, span = self.appends() + 1, 1
+        self._write(rows, number, number, self.buckets())
+        self.make_room()
 
-        segments = self._segments()
-        needed = sum(folder_bytes(self.spark, segment.folder) for segment in segments) // BYTES_PER_BUCKET
-        if buckets < min(needed, _MAX_BUCKETS):
-            self._write(self._read(segments), 1, number, min(4 * needed, _MAX_BUCKETS))
-            return
-        span = 1
         while number % (span * FOLDERS_PER_MERGE) == 0:
             span *= FOLDERS_PER_MERGE
-        due = [segment for segment in segments if segment.first > number - span]
+        due = [segment for segment in self._segments() if segment.first > number - span]
         if len(due) > 1:
-            self._write(self._read(due), due[0].first, number, buckets)
+            self._write(self._read(due), due[0].first, number, due[0].buckets)

@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 POINTER = "_CURRENT"
 FIXED_FOLDER = "current"
 _VERSION_DIGITS = 10
+_FILE_TABLE = "org.apache.spark.sql.execution.datasources.HadoopFsRelation"
 
 
 def use_shared_folder(spark: SparkSession) -> str:
@@ -78,6 +79,14 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files from which rows are computed, as Spark has listed them. Other sources count as 0."""
+    leaves, gateway = rows._jdf.queryExecution().analyzed().collectLeaves(), rows.sparkSession.sparkContext._gateway
+    nodes = map(leaves.apply, range(leaves.size()))
+    tables = [node.relation() for node in nodes if node.nodeName() == "LogicalRelation"]
+    return sum(table.sizeInBytes() for table in tables if is_instance_of(gateway, table, _FILE_TABLE))
+
+
 def next_version(spark: SparkSession, table_dir: str) -> str:
     """The folder for a table's next version. Numbers that a failed write has used are passed over."""
     used = matching_paths(spark, table_dir, "[0-9]" * _VERSION_DIGITS + "*")
