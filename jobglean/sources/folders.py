@@ -185,3 +185,30 @@ def publish(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -
 def published_folders(spark: SparkSession, table_dir: str) -> list[str]:
     """What ``_CURRENT`` names or, between the two renames of a publication, the version before."""
     return _displaced(spark, table_dir) or pointed_to(spark, table_dir)
+
+
+def publish_partitions(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -> list[str]:
+    """Replace those partitions of ``<table_dir>/current`` that ``write`` makes, and return the folders of all.
+
+    A partition is a subfolder named ``column=value``. All new ones are completed in a numbered folder, and each is then
+    swapped in by two renames, as in ``publish``. What is still in a complete numbered folder has not been published
+    yet, so the next call finishes a publication that stopped halfway, before its own.
+    """
+    current = f"{table_dir}/{FIXED_FOLDER}"
+
+    def swap_in_finished() -> list[str]:
+        finished = set(finished_versions(spark, table_dir))
+        for staged in matching_paths(spark, table_dir, "[0-9]*/*=*"):
+            version, _, name = staged.rpartition("/")
+            if version not in finished:
+                continue
+            if matching_paths(spark, current, literal_pattern(name)):
+                move(spark, f"{current}/{name}", f"{table_dir}/_superseded/{version.rpartition('/')[2]}/{name}")
+            move(spark, staged, f"{current}/{name}")
+        partitions = matching_paths(spark, current, "*=*")
+        point_to(spark, table_dir, partitions)
+        return partitions
+
+    swap_in_finished()
+    write(next_version(spark, table_dir))
+    return swap_in_finished()

@@ -29,9 +29,8 @@ from jobglean.sources.folders import (
     move,
     new_folder,
     next_version,
-    point_to,
-    pointed_to,
     publish,
+    publish_partitions,
     published_folders,
     restore_published,
 )
@@ -151,19 +150,13 @@ def publish_current_jobs(spark: SparkSession, data_dir: str, output_dir: str | N
 def export_jobs_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the archive as JSON Lines, one folder per run, and return all that ``output_dir`` then holds.
 
-    An export supersedes earlier ones only for the runs that it holds. ``_CURRENT`` names each run's folder.
+    Any tool finds a run at ``<output_dir>/current/run=<date>``. An export replaces only the runs that it holds.
     """
-    export_dir = output_dir or new_folder(spark, "export")
     archive = spark.read.schema(JOB_ARCHIVE).parquet(f"{data_dir}/job_archive.parquet")
     # The folders are named after a copy of the date, so that the records keep their own.
-    by_run = archive.withColumn("run", F.col("run_date"))
-    by_run.write.partitionBy("run").options(**JSON_OPTIONS).json(next_version(spark, export_dir))
-
-    current_folders = {}
-    for export in finished_versions(spark, export_dir):
-        current_folders |= {folder.rpartition("=")[2]: folder for folder in matching_paths(spark, export, "run=*")}
-    point_to(spark, export_dir, list(current_folders.values()))
-    return spark.read.schema(JOB_ARCHIVE).json(pointed_to(spark, export_dir))
+    by_run = archive.withColumn("run", F.col("run_date")).write.partitionBy("run").options(**JSON_OPTIONS)
+    run_folders = publish_partitions(spark, output_dir or new_folder(spark, "export"), by_run.json)
+    return spark.read.schema(JOB_ARCHIVE).json(run_folders)
 
 
 EXPORTED_JOBS_SQL = """

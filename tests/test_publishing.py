@@ -2,13 +2,14 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from jobglean.schemas import JOB, JOB_FIELDS
+from jobglean.schemas import JOB, JOB_FIELDS, JSON_OPTIONS
 from jobglean.sources import folders
 from jobglean.sources.storage import publish_jobs, read_current_jobs
 
@@ -83,3 +84,29 @@ def test_the_pointer_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path
     with mock.patch.object(folders, "_pointer", return_value=(like_hdfs, pointer)):
         folders.point_to(spark, str(tmp_path), ["new"])
     assert folders.pointed_to(spark, str(tmp_path)) == ["new"]
+
+
+@pytest.mark.parametrize("failing_rename", [1, 2, 3, 4])
+def test_partitions_are_swapped_whole_and_a_stopped_publication_is_finished(spark, tmp_path, failing_rename):
+    def publish(*titles):
+        by_letter = jobs(spark, *titles).withColumn("letter", F.substring("title", 1, 1)).write.partitionBy("letter")
+        return folders.publish_partitions(spark, str(tmp_path), by_letter.options(**JSON_OPTIONS).json)
+
+    def shown():
+        return [shown_at(tmp_path / f"current/letter={letter}") for letter in "abc"]
+
+    publish("a1", "a2", "b1", "c1")
+    move, renames = folders.move, count(1)
+
+    def move_or_die(*arguments):
+        if next(renames) == failing_rename:
+            raise OSError("The job was killed.")
+        move(*arguments)
+
+    with mock.patch.object(folders, "move", move_or_die), pytest.raises(OSError):
+        publish("a3", "b2", "b3")
+    old, new = [["a1", "a2"], ["b1"], ["c1"]], [["a3"], ["b2", "b3"], ["c1"]]
+    assert all(found in (before, after, []) for found, before, after in zip(shown(), old, new))
+
+    assert publish() == folders.pointed_to(spark, str(tmp_path)) and shown() == new
+    assert shown_at(tmp_path / "_superseded") == ["a1", "a2", "b1"]
