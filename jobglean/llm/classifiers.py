@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobglean.llm.selection import chosen_rows
 from jobglean.llm.words import hash_shingles, hash_words, text_slices
 from jobglean.sources.folders import new_folder, stored
 
@@ -176,6 +177,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return _with_score(docs, _strength(F.col("text"), model.weights), model)
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = None) -> DataFrame:
+    """Fit a model as ``fit_quality_model`` does, and return the rows that ``score_quality`` accepts, unchanged.
+
+    The strengths that set the threshold also give the verdicts, so only texts under a null or shared id are scored
+    again. Null texts count as empty, long ones whole, and equal texts share their verdict. An empty table gives no rows.
+    """
+    model, strengths = _model_and_strengths(docs, labels, quantile)
+    is_accepted = F.col("predicted") == 1
+    verdicts = _with_score(strengths, F.col("strength"), model).withColumn("chosen", is_accepted)
+    return chosen_rows(docs, verdicts, lambda rows: score_quality(rows, model).where(is_accepted))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, learning from two thirds of the labels and holding out the rest."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

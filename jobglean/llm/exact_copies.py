@@ -1,8 +1,9 @@
 """Remove exact copies, delivery after delivery, against a persistent index of text digests.
 
 The index has one row per distinct text and is bucketed and sorted by digest. A delivery is reduced to its distinct
-digests, these are sort-merge anti-joined with the index, and what remains is appended. The index is never shuffled and
-earlier texts are never read again. A text that a third of all rows hold is one row per task before any shuffle.
+digests, these are sort-merge anti-joined with the index, and what remains is appended. A join neither shuffles nor
+sorts the index, and earlier texts are never read again. A text that a third of all rows hold is one row per task before
+any shuffle.
 """
 
 import string
@@ -11,9 +12,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobglean.llm.selection import chosen_rows
 from jobglean.operators.partitioning import SALTS
 from jobglean.sources.buckets import BucketedTable
-from jobglean.sources.folders import new_folder, stored
+from jobglean.sources.folders import new_folder, source_bytes, stored
 
 
 def text_digest(text: Column) -> Column:
@@ -56,6 +58,7 @@ def find_exact_copies(docs: DataFrame, index: BucketedTable, steps: int = 1) ->
     """
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     digests = stored(digests, new_folder(docs.sparkSession, "digests"))
+    index.make_room(source_bytes(digests))
     for delivery in _largest_ids_first(digests, steps):
         index_delivery(delivery, index)
 
@@ -73,17 +76,16 @@ def find_exact_copies(docs: DataFrame, index: BucketedTable, steps: int = 1) ->
 def drop_exact_copies(docs: DataFrame, index: BucketedTable, steps: int = 1) -> DataFrame:
     """Add a delivery to the index and return the rows that ``find_exact_copies`` keeps, unchanged.
 
-    Of rows that agree in doc_id and text, one stays.
+    Of rows that agree in doc_id and text, one stays. Only texts under a null or shared id are hashed a second time.
     """
+    verdicts = find_exact_copies(docs, index, steps).withColumnRenamed("kept", "chosen")
     key = F.struct("doc_id", "digest").alias("key")
-    kept = find_exact_copies(docs, index, steps).where(F.col("kept")).select(key)
-    return (
-        docs.select(F.struct("*").alias("doc"), "doc_id", text_digest(F.col("text")).alias("digest"))
-        .select("doc", key)
-        .join(kept, "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select("doc.*")
-    )
+
+    def kept_once(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("digest", text_digest(F.col("text"))).select("doc", key).dropDuplicates(["key"])
+        return keyed.join(verdicts.where(F.col("chosen")).select(key).distinct().hint("merge"), "key")
+
+    return chosen_rows(docs, verdicts, kept_once)
 
 
 def exact_copy_verdicts(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One scan counts the n-grams of each corpus, and a second weighs every document by them. Adding Gumbel noise to the
 weights and taking the highest is a draw without replacement. Texts stay where they are read: a counting task hands on
-one number per bucket, and only ids and scores are sorted.
+one number per bucket, and only the ids and scores that can be drawn are sorted.
 """
 
 import math
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobglean.llm.selection import chosen_rows
 from jobglean.llm.words import text_slices
 from jobglean.operators.partitioning import with_position
 from jobglean.sources.folders import new_folder, stored
@@ -26,6 +27,8 @@ _UNIT = 1000
 # In lower-cased UTF-8: digits, letters and everything beyond ASCII.
 _WORD = re.compile(rb"([0-9a-z\x80-\xff]+)")
 _SENTINEL = b"\x00"
+# An approximate quantile is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
@@ -136,6 +139,14 @@ def _gumbel_noise(doc_id: Column, seed: int) -> Column:
     return F.floor(-_UNIT * F.log(-F.log(uniform)))
 
 
+def _lowest_contender(scores: DataFrame, percent: int) -> tuple[int, int | None]:
+    """How many rows are ``percent`` of all, and a score that at least so many reach, and few more; null without rows."""
+    # The quantile is taken low by twice its possible error, so it never shuts out a row that is drawn.
+    share_below = max(1 - percent / 100 - 2 / _QUANTILE_ACCURACY, 0.0)
+    n_rows, lowest = scores.agg(F.count("*"), F.percentile_approx("score", share_below, _QUANTILE_ACCURACY)).first()
+    return percent * n_rows // 100, lowest
+
+
 def draw_documents(
     docs: DataFrame, model: ImportanceModel, percent: int = 10, min_words: int = 20, seed: int = 2024
 ) -> DataFrame:
@@ -151,18 +162,27 @@ def draw_documents(
     scores = stored(scores, new_folder(docs.sparkSession, "scores"))
 
     is_long_enough = F.col("n_words") >= min_words
-    n_drawn = min(percent, 100) * scores.where(is_long_enough).count() // 100
-    best_first = [~is_long_enough, F.desc("score"), F.asc_nulls_last("doc_id"), "fingerprint"]
-    rank = F.when(F.col("place") <= n_drawn, F.col("place")).alias("rank")
-    placed = with_position(scores, "place", best_first)
-    return placed.select("doc_id", "n_features", "weight", "score", rank, "n_words", "fingerprint")
+    n_drawn, lowest = _lowest_contender(scores.where(is_long_enough), min(max(percent, 0), 100))
+    contends = is_long_enough & (F.col("score") >= F.lit(lowest))
+    best_first = [F.desc("score"), F.asc_nulls_last("doc_id"), "fingerprint"]
+    return (
+        with_position(scores.where(contends), "place", best_first)
+        .unionByName(scores.where(~contends), allowMissingColumns=True)
+        .withColumn("rank", F.when(F.col("place") <= n_drawn, F.col("place")))
+        .select("doc_id", "n_features", "weight", "score", "rank", "n_words", "fingerprint")
+    )
 
 
 def keep_drawn(docs: DataFrame, draw: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``draw_documents`` drew, unchanged. Repeats of a drawn row all stay."""
-    drawn = draw.where(F.col("rank").isNotNull()).select(F.struct("doc_id", "fingerprint").alias("key"))
-    key = F.struct("doc_id", F.xxhash64("text").alias("fingerprint")).alias("key")
-    return docs.select(F.struct("*").alias("doc"), key).join(drawn, "key", "left_semi").select("doc.*")
+    """The rows that ``draw_documents`` drew from these same ``docs``, unchanged. Repeats of a drawn row all stay."""
+    verdicts = draw.withColumn("chosen", F.col("rank").isNotNull())
+    key = F.struct("doc_id", "fingerprint").alias("key")
+
+    def drawn_texts(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("fingerprint", F.xxhash64("text")).select("doc", key)
+        return keyed.join(verdicts.where(F.col("chosen")).select(key), "key", "left_semi")
+
+    return chosen_rows(docs, verdicts, drawn_texts)
 
 
 def documents_drawn_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
