@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobglean.llm.classifiers import fit_quality_model, score_quality
+from jobglean.llm.classifiers import drop_low_quality
 from jobglean.llm.decontamination import flag_contamination
 from jobglean.llm.lines import drop_template_lines
 from jobglean.llm.mixing import apply_mix, plan_mix
@@ -29,9 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as an empty one and a long text as a whole. Repeated rows all stay or all go.
     """
-    model = fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where(F.col("predicted") == 1).select("row.*")
+    return drop_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
