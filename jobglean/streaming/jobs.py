@@ -17,7 +17,7 @@ from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,6 +27,7 @@ from jobglean.operators.enrichment import LINK_ID_KEYS, LINK_KEYS, with_links
 from jobglean.operators.listing import ARRAY_KEYS, ENDPOINT
 from jobglean.operators.monitoring import DISTINCT_CAPTURES_SQL, TOO_MANY_REQUESTS
 from jobglean.operators.normalization import DRAFT_COLUMNS, POSTING_KEYS, extract_fields, finish_jobs, with_date_posted
+from jobglean.operators.partitioning import SALTS
 from jobglean.schemas import CAPTURES, JOB_FIELDS, RAW_POSTINGS
 from jobglean.sources.folders import (
     finished_versions,
@@ -41,6 +42,8 @@ from jobglean.sources.folders import (
 CATCH_UP = {"availableNow": True}
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Format 3, which needs RocksDB, keeps a join's state in one store per task instead of four.
+JOIN_STATE_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
 
 # The tables are named by glob patterns, because a file stream refuses the plain name of a single file.
 CAPTURE_FILES = "{captures}.parquet"
@@ -49,6 +52,17 @@ POSTING_FILES = "{raw_postings}.parquet"
 _TASK_AND_FILE = re.compile(r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*\Z")
 
 
+def _thinned_out(stream: DataFrame, key: str, newest: bool = False) -> DataFrame:
+    """The first, or the ``newest``, row of each ``key`` in each Arrow batch."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by([("fetched_at", "descending")]) if newest else batch
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
     """One row per value of ``key``, from the first micro-batch that holds it; after ``horizon`` a key is forgotten.
 
@@ -56,13 +70,7 @@ def first_sightings(stream: DataFrame, key: str, horizon: str | None = None) ->
     operator. So copies are first thinned out within each Arrow batch, where they are read. Under a horizon
     the newest one stays, because any other might be dropped as late.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.sort_by([("fetched_at", "descending")]) if horizon else batch
-            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
+    thinned = _thinned_out(stream, key, newest=horizon is not None)
     if horizon is None:
         return thinned.dropDuplicates([key])
     return thinned.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark([key])
@@ -184,35 +192,66 @@ def stream_harvest_bounded(
     return spark.read.schema(jobs.schema).parquet(f"{folder}/output").drop(*JOB_FIELDS)
 
 
+def _hour() -> Column:
+    return F.floor(F.unix_seconds("fetched_at") / 3600)
+
+
+def _routed_to_lanes(details: DataFrame, sightings: DataFrame, horizon: str | None) -> DataFrame:
+    """Each detail once for every ``hour`` and ``lane`` in which its link was sighted and which it can serve.
+
+    A link has one row per lane in use, however many postings share it. That row is dated to the end of its hour, so it
+    is neither late nor forgotten while any of its postings can still arrive.
+    """
+    place, one_hour = ["site_url", "url", "hour"], F.make_dt_interval(hours=F.lit(1))
+    lanes = sightings.select(
+        F.to_json(F.struct(*place, "lane")).alias("lane_key"),
+        *place,
+        "lane",
+        F.timestamp_seconds((F.col("hour") + 1) * 3600).alias("closes_at"),
+    )
+    lanes = _thinned_out(lanes, "lane_key")
+    lanes = (lanes.withWatermark("closes_at", horizon) if horizon else lanes).dropDuplicates(["lane_key", "closes_at"])
+
+    offers = details.withColumn("hour", F.explode(F.array(_hour(), _hour() - 1)))
+    same_place = [F.col(f"offer.{key}") == F.col(f"used.{key}") for key in place]
+    # The hours imply this; it tells Spark when both sides may be forgotten.
+    in_time = F.col("fetched_at").between(F.col("closes_at") - one_hour, F.col("closes_at") + one_hour)
+    return offers.alias("offer").join(lanes.alias("used"), [*same_place, in_time]).select("offer.*", "used.lane")
+
+
 def stream_detail_match(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     trigger: Mapping = CATCH_UP,
     horizon: str | None = None,
-    lanes: int = 4,
+    lanes: int = SALTS,
 ) -> DataFrame:
     """Pair each posting with the responses to its own link fetched up to an hour later, whichever arrives first.
 
-    Postings that share a link are spread over tasks by their hour and by one of ``lanes`` lanes, and each detail
-    is offered to all lanes of the two hours it can serve. ``lanes`` must not change for a folder.
+    Postings that share a link are spread over tasks by their hour and by one of ``lanes`` lanes. A detail is copied
+    only to the lanes in which postings wait for it, so an ordinary link costs one copy and a link that a third of all
+    postings share is matched by many tasks. ``lanes`` may change from call to call.
     """
     folder = output_dir or new_folder(spark, "stream")
     spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    if spark.conf.get(STATE_STORE) == ROCKSDB:
+        spark.conf.set(JOIN_STATE_FORMAT, spark.conf.get(JOIN_STATE_FORMAT, "3"))
     captures = spark.readStream.schema(CAPTURES).parquet(f"{data_dir}/{CAPTURE_FILES}")
     responses = captures.where(F.col("status").between(200, 299))
 
-    hour = F.floor(F.unix_seconds("fetched_at") / 3600)
     # Exploding drops the postings without a link; a filter would have Spark parse each posting again.
-    postings = (
+    sightings = (
         responses.where(F.col("kind") == "list")
         .transform(_postings_on, LINK_ID_KEYS + LINK_KEYS)
         .transform(with_links)
         .withColumn("url", F.explode(F.array_compact(F.array("link_url"))))
         .withColumn("sighting", F.concat_ws("/", "capture_id", "item_no"))
         .select("sighting", "capture_id", "item_no", "site_url", "url", "fetched_at")
-        .transform(first_sightings, "sighting", horizon)
-        .withColumns({"hour": hour, "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
+        .withColumns({"hour": _hour(), "lane": F.pmod(F.hash("capture_id", "item_no"), lanes)})
+    )
+    postings = (
+        first_sightings(sightings, "sighting", horizon)
         .withColumnsRenamed({"capture_id": "list_capture_id", "fetched_at": "listed_at"})
         .select("list_capture_id", "item_no", "site_url", "url", "hour", "lane", "listed_at")
     )
@@ -220,8 +259,7 @@ def stream_detail_match(
         responses.where(F.col("kind") == "detail")
         .select(F.col("capture_id").alias("detail_capture_id"), "site_url", "url", "fetched_at")
         .transform(first_sightings, "detail_capture_id", horizon)
-        .withColumn("hour", F.explode(F.array(hour, hour - 1)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .transform(_routed_to_lanes, sightings, horizon)
     )
     same_place = [F.col(f"posting.{key}") == F.col(f"detail.{key}") for key in ("site_url", "url", "hour", "lane")]
     in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + F.make_dt_interval(hours=F.lit(1)))

@@ -155,6 +155,42 @@ def test_detail_matches(spark, odd_dir, tmp_path, horizon):
     assert_same_rows(matches, Crawl(odd_dir).stream_detail_match())
 
 
+def linking_page(capture_id, links):
+    return list_response(capture_id, 0, "") | dict(body=json.dumps({"jobs": [{"url": link} for link in links]}))
+
+
+def detail_response(capture_id, link, hours=0):
+    return list_response(capture_id, hours, "") | dict(kind="detail", url=link)
+
+
+def test_a_link_that_most_postings_share_is_matched_by_all_tasks(spark, tmp_path):
+    links = [f"https://s/{number}" for number in range(100)]
+    captures = [linking_page(number, [links[0]] * 40) for number in range(100)] + [linking_page(100, links[1:])]
+    captures += [detail_response(200 + number, link) for number, link in enumerate(links)]
+    write_rows(tmp_path / "captures.parquet", "captures", captures)
+    wait = StreamingQuery.awaitTermination
+    with mock.patch.object(StreamingQuery, "awaitTermination", autospec=True, side_effect=wait) as awaited:
+        matches = jobs.stream_detail_match(spark, str(tmp_path))
+
+    per_task = [row["count"] for row in matches.select(F.input_file_name().alias("f")).groupBy("f").count().collect()]
+    assert sum(per_task) == 4099 and len(per_task) == 8 and max(per_task) < 0.2 * 4099
+    # Besides the postings, the join holds the shared link's detail once per lane and every other detail once.
+    (query,) = awaited.call_args.args
+    assert max(state.numRowsTotal for state in query.recentProgress[-1].stateOperators) == 4099 + 256 + 99
+
+
+@pytest.mark.parametrize("horizon", [None, "2 hours"])
+def test_a_waiting_detail_reaches_lanes_that_open_later(spark, tmp_path, horizon):
+    link, arrivals = "https://s/1", tmp_path / "captures.parquet"
+    arrivals.mkdir()
+    first = [detail_response(1, link), detail_response(2, link, hours=1), linking_page(3, [link] * 9)]
+    for lanes, piece in ((2, first), (64, [linking_page(3, [link] * 9), linking_page(4, [link] * 9)])):
+        write_rows(arrivals / f"{lanes}.parquet", "captures", piece)
+        matches = jobs.stream_detail_match(spark, str(tmp_path), f"{tmp_path}/job", horizon=horizon, lanes=lanes)
+    found = sorted(matches.select("list_capture_id", "item_no", "detail_capture_id").collect())
+    assert found == [(page, item, detail) for page in (3, 4) for item in range(1, 10) for detail in (1, 2)]
+
+
 @pytest.mark.parametrize(
     ("job", "options", "statement"),
     [
