@@ -181,7 +181,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float | None
     """Fit a model as ``fit_quality_model`` does, and return the rows that ``score_quality`` accepts, unchanged.
 
     The strengths that set the threshold also give the verdicts, so only texts under a null or shared id are scored
-    again. Null texts count as empty, long ones whole, and equal texts share their verdict. An empty table gives no rows.
+    again. Null texts count as empty, long ones whole, and equal texts share a verdict. An empty table gives no rows.
     """
     model, strengths = _model_and_strengths(docs, labels, quantile)
     is_accepted = F.col("predicted") == 1

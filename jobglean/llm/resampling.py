@@ -140,7 +140,7 @@ def _gumbel_noise(doc_id: Column, seed: int) -> Column:
 
 
 def _lowest_contender(scores: DataFrame, percent: int) -> tuple[int, int | None]:
-    """How many rows are ``percent`` of all, and a score that at least so many reach, and few more; null without rows."""
+    """How many rows are ``percent`` of all, and a score that so many, or a few more, reach; null without rows."""
     # The quantile is taken low by twice its possible error, so it never shuts out a row that is drawn.
     share_below = max(1 - percent / 100 - 2 / _QUANTILE_ACCURACY, 0.0)
     n_rows, lowest = scores.agg(F.count("*"), F.percentile_approx("score", share_below, _QUANTILE_ACCURACY)).first()
