@@ -443,9 +443,17 @@ class Walk(NamedTuple):
         return page_items(self.pages.select("page_id", "array_key", *columns), self.page_table)
 
 
-def walk_lists(endpoints: DataFrame, captures: DataFrame, *columns: str) -> Walk:
-    """Walk the list of each endpoint in its own ``pagination_type``. Pages get these ``columns`` of their endpoint."""
-    page_table = _page_table(_read_signals(_walkable_requests(captures)))
+def parse_list_pages(captures: DataFrame) -> PageTable:
+    """The page table of all list responses that a walk could ask for. It serves any number of walks."""
+    return _page_table(_read_signals(_walkable_requests(captures)))
+
+
+def walk_lists(endpoints: DataFrame, captures: DataFrame, *columns: str, page_table: PageTable | None = None) -> Walk:
+    """Walk the list of each endpoint in its own ``pagination_type``. Pages get these ``columns`` of their endpoint.
+
+    A ``page_table`` that already holds the endpoints' captures spares parsing them again.
+    """
+    page_table = page_table or parse_list_pages(captures)
     lists = endpoints.select(*LIST, "schema_keys", *columns)
     answers = _judged(_list_answers(page_table.rows, "page_id", "skipped").join(lists, LIST))
     filled, by_cursor = answers.where(F.col("item_count") > 0), F.col("pagination_type") == CURSOR_BASED

@@ -196,6 +196,8 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?\z"
 # Days per unit in phrases such as "3 weeks ago".
 _UNIT_DAYS = {"day": 1, "week": 7, "month": 30, "year": 365}
 _RELATIVE = r"\A(\d+) ?({})s? ?ago".format("|".join(_UNIT_DAYS))
+# How every text begins that the standard rules can read.
+_DATE_START = rf"(?iU)\A\s*+(?:[\d+.-]|(?:{_MONTH_NAME})\s)"
 
 
 def _day_after_epoch(days: Column) -> Column:
@@ -229,6 +231,11 @@ def _standard_date(phrase: Column) -> Column:
     )
 
 
+def may_be_date(text: Column) -> Column:
+    """False only for text in which ``with_date_posted`` finds no date. That shows in its first characters."""
+    return text.rlike(_DATE_START)
+
+
 def with_date_posted(rows: DataFrame) -> DataFrame:
     """Add ``date_phrase``, the tidied ``date_text``, and the ``date_posted`` that the standard rules read from it."""
     phrase = F.lower(F.trim(F.regexp_replace("date_text", UNTIDY_SPACE, " ")))

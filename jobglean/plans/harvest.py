@@ -27,6 +27,7 @@ from jobglean.operators.enrichment import (
 from jobglean.operators.listing import (
     ENDPOINT,
     LIST,
+    PageTable,
     Walk,
     cut_off_lists,
     next_list_requests,
@@ -121,7 +122,9 @@ def _with_posting(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``posting``, the members ``keys`` of each ``item`` after any ``key_renames``."""
     item = F.col("item")
     if "key_renames" in items.columns:
-        item = json_values.with_renamed_keys(item, F.from_json("key_renames", "map<string, string>"))
+        # As a column the renames are parsed once per posting; as an expression, twice for each of its members.
+        items = items.withColumn("renames", F.from_json("key_renames", "map<string, string>"))
+        item = json_values.with_renamed_keys(item, F.col("renames"))
     return items.withColumn("posting", json_values.members_of(item, keys))
 
 
@@ -142,15 +145,17 @@ def harvest_sites(
     enrich: bool = True,
     seen: BucketedTable | None = None,
     each_site: bool = False,
+    page_table: PageTable | None = None,
 ) -> Harvest:
     """Harvest ``working_endpoints``: the first posting of each job that is not in ``seen``, with key and position.
 
     With ``each_site`` every site gives what it would if it were listed alone, so two spellings both keep their jobs.
+    ``page_table`` is that of these captures, if they have been parsed before.
     """
     of_site = ["site_ord", *_present(endpoints, "key_renames")]
     of_page = [*of_site, "page_no"]
     page = ["site_url", *of_page, "page_id", "array_key"]
-    walk = walk_lists(endpoints, captures, *of_site)
+    walk = walk_lists(endpoints, captures, *of_site, page_table=page_table)
 
     entry = F.struct(*page, "item_no", *(["link_id", "link_url"] if enrich else []))
     firsts = (

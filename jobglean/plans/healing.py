@@ -23,8 +23,9 @@ from jobglean.operators.adverts import classify_details, selectable_spans
 from jobglean.operators.discovery import PAGINATION_WORDS, UNPAGED, listed_sites
 from jobglean.operators.enrichment import LINK_KEYS
 from jobglean.operators.listing import LIST, page_items, probed_keys, walk_lists
-from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, with_date_posted
+from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, may_be_date, with_date_posted
 from jobglean.operators.partitioning import among
+from jobglean.plans.concurrency import side_by_side
 from jobglean.plans.harvest import harvest_sites, working_endpoints
 from jobglean.schemas import CAPTURES, SITE_LINES
 from jobglean.sources.folders import new_folder, next_version, stored
@@ -103,12 +104,13 @@ def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(postings: DataFrame, *columns: str) -> DataFrame:
     """Each filled ``key`` of the postings, with its value's digest ``as_text`` and, if it is one, ``as_date``."""
-    text, date = F.col("date_text"), F.col("date_posted")
+    text, date = F.col("text"), F.col("date_posted")
     filled = F.array_remove(F.array(F.btrim(json_values.as_text(F.col("value")), F.lit(WHITE_SPACE))), "")
     return (
         postings.select(*columns, "fetched_at", F.inline(json_values.entries_below(F.col("item"))))
         .where(F.col("value").isNotNull())
-        .withColumn("date_text", F.explode(filled))
+        .withColumn("text", F.explode(filled))
+        .withColumn("date_text", F.when(may_be_date(text), text))
         .transform(with_date_posted)
         .withColumns({"as_text": F.xxhash64(text), "as_date": F.when(date.isNotNull(), F.xxhash64(date))})
     )
@@ -173,21 +175,23 @@ def choose_renames(evidence: DataFrame) -> DataFrame:
 def choose_selectors(old_traits: DataFrame, captures: DataFrame) -> DataFrame:
     """``(site_url, selector)``: the selector that finds most old descriptions, or null if the usual rules do."""
     page = F.col("page")
-    texts = F.transform("spans", lambda span: readable_text(F.substr(page, span["start"], span["length"])))
+    elements = F.transform("spans", lambda span: F.substr(page, span["start"], span["length"]))
+    texts = F.transform(elements, readable_text)
     found = (
         classify_details(captures)
         .where(page.isNotNull())
         .withColumn("spans", selectable_spans(page))
         .select("site_url", F.inline(F.arrays_zip(texts.alias("text"), F.col("spans.selectors").alias("selectors"))))
         .where(F.col("text") != "")
-        .select("site_url", F.xxhash64("text").alias("text"), F.posexplode("selectors").alias("preference", "selector"))
+        .withColumn("text", F.xxhash64("text"))
+        .join(old_traits.select("site_url", "traits.text"), ["site_url", "text"], "left_semi")
+        .select("site_url", "text", F.posexplode("selectors").alias("preference", "selector"))
         .groupBy("site_url", "selector", "text")
         .agg(F.min("preference").alias("preference"))
     )
     best_first = F.struct(-F.col("descriptions"), F.col("selector").isNotNull(), "preference", "selector")
     return (
-        found.join(old_traits.select("site_url", "traits.text").distinct(), ["site_url", "text"])
-        .groupBy("site_url", "selector")
+        found.groupBy("site_url", "selector")
         .agg(F.count("*").alias("descriptions"), F.min("preference").alias("preference"))
         .groupBy("site_url")
         .agg(F.min(best_first)["selector"].alias("selector"))
@@ -209,20 +213,27 @@ def heal_sites(sites: DataFrame, old_captures: DataFrame, new_captures: DataFram
     changes = compare_crawls(old_traits, job_traits(unrepaired)).where(F.col("symptom").isNotNull())
     broken = stored(changes.join(new_captures.select("site_url").distinct(), "site_url"), f"{work_dir}/broken")
 
-    # Walk every endpoint that answered, in every paging style. With renamed keys it need not look like a job listing.
-    responses = among(new_captures, site_hash, broken)
-    every_style = F.explode(F.lit([*PAGINATION_WORDS, UNPAGED]))
-    trial = walk_lists(probed_keys(responses).dropna().withColumn("pagination_type", every_style), responses)
-    old_pages = among(old.walk.pages, site_hash, broken).select("site_url", "page_id", "array_key")
-    evidence = shared_values(page_items(old_pages, old.walk.page_table), trial.items(*LIST))
-    evidence = stored(evidence, f"{work_dir}/evidence")
+    responses, new_pages = among(new_captures, site_hash, broken), new.walk.page_table
+
+    def try_lists() -> DataFrame:
+        # Walk every endpoint that answered, in every paging style. With renamed keys it need not look like a listing.
+        every_style = F.explode(F.lit([*PAGINATION_WORDS, UNPAGED]))
+        lists = probed_keys(responses).dropna().withColumn("pagination_type", every_style)
+        trial = walk_lists(lists, responses, page_table=new_pages)
+        old_pages = among(old.walk.pages, site_hash, broken).select("site_url", "page_id", "array_key")
+        shared = shared_values(page_items(old_pages, old.walk.page_table), trial.items(*LIST))
+        return stored(shared, f"{work_dir}/evidence")
+
+    evidence, selectors = side_by_side(
+        spark, try_lists, lambda: stored(choose_selectors(old_traits, responses), f"{work_dir}/selectors")
+    )
 
     routes, route = choose_routes(evidence), F.struct("method", F.col("url").alias("endpoint"), "pagination_type")
     proposals = (
         broken.join(routes.select("site_url", route.alias("route")), "site_url", "left")
         .join(new.endpoints.select("site_url", route.alias("detected")), "site_url", "left")
         .join(choose_renames(evidence.join(routes, LIST)), "site_url", "left")
-        .join(choose_selectors(old_traits, responses), "site_url", "left")
+        .join(selectors, "site_url", "left")
         .withColumn("route", F.coalesce("route", "detected"))
         .fillna({"key_renames": _NO_RENAMES})
     )
@@ -231,7 +242,8 @@ def heal_sites(sites: DataFrame, old_captures: DataFrame, new_captures: DataFram
     endpoints = working_endpoints(
         sites.join(broken, "site_url", "left_semi"), responses, repairs=proposals.select("*", "route.*")
     )
-    repaired = stored(harvest_sites(endpoints, responses, each_site=True).jobs, f"{work_dir}/repaired")
+    harvest = harvest_sites(endpoints, responses, each_site=True, page_table=new_pages)
+    repaired = stored(harvest.jobs, f"{work_dir}/repaired")
     results = compare_crawls(old_traits, job_traits(repaired)).select(
         "site_url", F.col("jobs_now").alias("jobs_after"), F.col("jobs_intact").alias("jobs_recovered")
     )
