@@ -75,20 +75,20 @@ def apply_crawl(
     renewed = traits.join(unchanged.select("site_url").distinct().hint("rebalance"), "site_url", "left_anti")
     unchanged.unionByName(renewed).write.parquet(f"{version}/baseline")
 
-    old, new = F.col("old"), F.col("new")
-    state = (
-        F.when(old.isNull(), "new")
-        .when(new.isNotNull(), "open")
-        .when(F.col("site_url").isNull(), "unconfirmed")
-        .otherwise("closed")
+    # What becomes of an old job is settled on its key and site, so its texts are not shuffled by site.
+    old_jobs = read_open_jobs(spark, store_dir).drop("state")
+    missing = (
+        old_jobs.select("dedup_key", "source_site")
+        .join(site_jobs.select("dedup_key"), "dedup_key", "left_anti")
+        .join(trusted, F.col("source_site") == F.col("site_url"), "left")
+        .select("dedup_key", F.when(F.col("site_url").isNull(), "unconfirmed").otherwise("closed").alias("state"))
     )
-    old_jobs = read_open_jobs(spark, store_dir).select("dedup_key", F.struct(*JOB_FIELDS).alias("old"))
-    new_jobs = deduplicate_jobs(site_jobs, POSITION).select("dedup_key", F.struct(*JOB_FIELDS).alias("new"))
+    known = old_jobs.select("dedup_key", F.lit("open").alias("state"))
+    found = deduplicate_jobs(site_jobs, POSITION).join(known, "dedup_key", "left").fillna({"state": "new"})
     (
-        old_jobs.join(trusted, old["source_site"] == F.col("site_url"), "left")
-        .join(new_jobs, "dedup_key", "full")
-        .select("dedup_key", state.alias("state"), F.coalesce(new, old).alias("job"))
-        .select("dedup_key", "state", "job.*", F.lit(version.rpartition("/")[2]).alias("version"))
+        found.select("dedup_key", "state", *JOB_FIELDS)
+        .unionByName(old_jobs.join(missing, "dedup_key"))
+        .withColumn("version", F.lit(version.rpartition("/")[2]))
         .withColumn("shelf", F.when(F.col("state") == "closed", "closed").otherwise("current"))
         .write.partitionBy("shelf")
         .parquet(f"{version}/jobs")

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobglean.operators import normalization
-from jobglean.plans import healing
+from jobglean.plans import healing, vacancies
 from jobglean.plans.concurrency import side_by_side
 from tests.made_up_sites import TITLES, page, probe, write_crawls
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,11 @@ def test_steps_run_together_with_the_callers_properties_and_pass_on_errors(spark
         context.setLocalProperty("caller", None)
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_the_store_shuffles_the_texts_of_old_jobs_once(spark, renamed_dir, written, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs = rows_of(vacancies.expire_closed_jobs(spark, renamed_dir))
+        shuffles = [node for node in plan_nodes(written[-1], capsys) if ") Exchange" in node]
+    assert {job["title"]: job["state"] for job in jobs} == dict.fromkeys(TITLES, "unconfirmed") | {None: "new"}
+    assert sum(bool(re.search(r"\b(old|description_html)#", node)) for node in shuffles) == 1
