@@ -10,6 +10,8 @@ hints or profiles where they are read, before anything is shuffled.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -171,6 +173,8 @@ _JSON_SIZE_KEYS = ("pageSize", "page_size", "itemsPerPage", "limit")
 _FALLBACK_ENDPOINT_NAMES = ("apiEndpoint", "apiUrl", "endpoint")
 _LOOSE_ENDPOINT_NAMES = ("apiEndpoint", "apiUrl", "baseUrl", "endpoint")
 _SIZE_NAMES = ("pageSize", "page_size", "itemsPerPage")
+# A script gives no hint unless it has one of these words. The first is part of every configuration's name.
+_HINT_WORDS = ("config", *(name.lower() for name in _LOOSE_ENDPOINT_NAMES + _SIZE_NAMES))
 
 # The assignment of a string or of a number to one of the names that are put in for the braces.
 _ASSIGNED_STRING = r"""(?i)(?:{})\s*[:=]\s*['"]([^'"]+)['"]"""
@@ -267,6 +271,9 @@ def _combined_hints(captures: DataFrame, vendor: str) -> DataFrame:
         endpoints, page_size = hint["endpoints"].alias("endpoints"), hint["page_size"].alias("page_size")
         return F.struct(authoritative.alias("authoritative"), endpoints, page_size)
 
+    def may_hint(script: Column) -> Column:
+        return F.exists(F.array(F.lower(script)), lambda text: reduce(or_, map(text.contains, _HINT_WORDS)))
+
     def findings_in(script: Column) -> Column:
         return F.concat(
             F.transform(configs_in(script, vendor), lambda config: finding(config, config["is_json"])),
@@ -280,9 +287,10 @@ def _combined_hints(captures: DataFrame, vendor: str) -> DataFrame:
         return F.struct(endpoints.alias("endpoints"), page_size.alias("page_size"))
 
     nothing = F.lit(None).cast("struct<endpoints: array<string>, page_size: bigint>")
+    findings = F.flatten(F.transform(F.filter("scripts", may_hint), findings_in))
     return (
         _home_page_scripts(captures)
-        .withColumn("hints", F.aggregate(F.flatten(F.transform("scripts", findings_in)), nothing, apply))
+        .withColumn("hints", F.aggregate(findings, nothing, apply))
         .groupBy("site_url")
         .agg(F.min_by("hints", F.struct("seq", "capture_id")).alias("hints"))
         .where(F.col("hints").isNotNull())
@@ -320,11 +328,13 @@ TOTAL_KEYS = ("totalCount", "total_count", "total")
 
 
 def _paging_style(lower_case_text: Column) -> Column:
-    """The first paging style whose word occurs anywhere in the text."""
-    hits = (
-        F.when(lower_case_text.contains(word), style) for style, words in PAGINATION_WORDS.items() for word in words
-    )
-    return F.coalesce(*hits, F.lit(UNPAGED))
+    """The first paging style whose word occurs anywhere in the text, which is computed once for all words."""
+
+    def style_of(text: Column) -> Column:
+        hits = (F.when(text.contains(word), style) for style, words in PAGINATION_WORDS.items() for word in words)
+        return F.coalesce(*hits, F.lit(UNPAGED))
+
+    return F.transform(F.array(lower_case_text), style_of)[0]
 
 
 def _profile_probes(captures: DataFrame) -> DataFrame:
@@ -349,7 +359,8 @@ def _profile_probes(captures: DataFrame) -> DataFrame:
 
     # Overridden members say nothing. They need only be sought in values that could change what the keys suggest.
     by_keys = _paging_style(F.lower(F.concat_ws(" ", F.map_keys(page))))
-    keys_decide = by_keys == _paging_style(F.lower(F.concat_ws(" ", F.map_keys(page), F.map_values(page))))
+    as_written = _paging_style(F.lower(F.concat_ws(" ", F.map_keys(page), F.map_values(page))))
+    keys_decide = (by_keys == PAGE_BASED) | (by_keys == as_written)
     values = F.transform(
         F.when(~keys_decide, F.map_values(page)),
         lambda value: F.when(value.rlike(r"\A[\[{]"), json_values.without_overridden(value)).otherwise(value),

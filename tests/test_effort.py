@@ -6,10 +6,10 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from jobglean.operators import normalization
+from jobglean.operators import discovery, normalization
 from jobglean.plans import healing, vacancies
 from jobglean.plans.concurrency import side_by_side
-from tests.made_up_sites import TITLES, page, probe, write_crawls
+from tests.made_up_sites import TITLES, page, probe, response, write_crawls
 from tests.support import rows_of, settings
 
 
@@ -69,3 +69,20 @@ def test_the_store_shuffles_the_texts_of_old_jobs_once(spark, renamed_dir, writt
         shuffles = [node for node in plan_nodes(written[-1], capsys) if ") Exchange" in node]
     assert {job["title"]: job["state"] for job in jobs} == dict.fromkeys(TITLES, "unconfirmed") | {None: "new"}
     assert sum(bool(re.search(r"\b(old|description_html)#", node)) for node in shuffles) == 1
+
+
+def test_a_probes_values_are_not_put_into_lower_case_for_every_paging_word(spark, renamed_dir, capsys):
+    profiles = discovery.probe_profiles(spark, renamed_dir).select("pagination_type")
+    assert len(re.findall(r"map_values\(page#\d+\)\)\)", "".join(plan_nodes(profiles, capsys)))) == 1
+    assert rows_of(profiles) == [{"pagination_type": "page_based"}]
+
+
+def test_every_kind_of_hint_is_found_among_scripts_without_any(spark, tmp_path):
+    scripts = [f"{name} = '/x'" for name in ("APIENDPOINT", "apiUrl", "baseUrl", "endpoint")]
+    scripts += [f"{name}: 7" for name in ("pageSize", "PAGE_SIZE", "itemsPerPage")]
+    scripts += ['Portal.Config = {"api": "/x"};', "track()"]
+    pages = (f"<script>é()</script><script>{script}</script>" for script in scripts)
+    write_crawls(tmp_path, [], [response(f"s{n}", "home", "", body) for n, body in enumerate(pages)])
+    hints = discovery.site_hints(spark, str(tmp_path)).orderBy("site_url")
+    found = [(set(row["endpoints"]), row["page_size"]) for row in rows_of(hints)]
+    assert found == [({"/x"}, None)] * 4 + [(set(), 7)] * 3 + [({"/x"}, None)]
