@@ -26,7 +26,7 @@ from jobglean.operators.listing import LIST, page_items, probed_keys, walk_lists
 from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, may_be_date, with_date_posted
 from jobglean.operators.partitioning import among
 from jobglean.plans.concurrency import side_by_side
-from jobglean.plans.harvest import harvest_sites, working_endpoints
+from jobglean.plans.harvest import Harvest, harvest_sites, working_endpoints
 from jobglean.schemas import CAPTURES, SITE_LINES
 from jobglean.sources.folders import new_folder, next_version, stored
 
@@ -86,13 +86,21 @@ def compare_crawls(old_traits: DataFrame, new_traits: DataFrame) -> DataFrame:
     )
 
 
+def _harvest_both(sites: DataFrame, old_captures: DataFrame, new_captures: DataFrame) -> list[Harvest]:
+    """Each site's harvest from either crawl. Neither depends on the other, so they run at the same time."""
+
+    def harvest(captures: DataFrame) -> Harvest:
+        return harvest_sites(working_endpoints(sites, captures), captures, each_site=True)
+
+    return side_by_side(sites.sparkSession, lambda: harvest(old_captures), lambda: harvest(new_captures))
+
+
 def detect_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site broke between two crawls: at its endpoint, its posting keys, its paging or its page layout."""
     sites = listed_sites(spark.read.schema(SITE_LINES).parquet(f"{data_dir}/site_lines.parquet"))
     captures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/captures.parquet")
     recaptures = spark.read.schema(CAPTURES).parquet(f"{data_dir}/recaptures.parquet")
-    old = harvest_sites(working_endpoints(sites, captures), captures, each_site=True)
-    new = harvest_sites(working_endpoints(sites, recaptures), recaptures, each_site=True)
+    old, new = _harvest_both(sites, captures, recaptures)
     changes = compare_crawls(job_traits(old.jobs), job_traits(new.jobs))
     return changes.join(recaptures.select("site_url").distinct(), "site_url")
 
@@ -207,9 +215,10 @@ def heal_sites(sites: DataFrame, old_captures: DataFrame, new_captures: DataFram
     """
     spark, site_hash = sites.sparkSession, F.xxhash64("site_url")
     work_dir, version = new_folder(spark, "healing"), next_version(spark, output_dir)
-    old = harvest_sites(working_endpoints(sites, old_captures), old_captures, each_site=True)
-    new = harvest_sites(working_endpoints(sites, new_captures), new_captures, each_site=True)
-    old_traits, unrepaired = stored(job_traits(old.jobs), f"{work_dir}/old"), stored(new.jobs, f"{work_dir}/new")
+    old, new = _harvest_both(sites, old_captures, new_captures)
+    old_traits, unrepaired = side_by_side(
+        spark, lambda: stored(job_traits(old.jobs), f"{work_dir}/old"), lambda: stored(new.jobs, f"{work_dir}/new")
+    )
     changes = compare_crawls(old_traits, job_traits(unrepaired)).where(F.col("symptom").isNotNull())
     broken = stored(changes.join(new_captures.select("site_url").distinct(), "site_url"), f"{work_dir}/broken")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobglean.operators import discovery, normalization
-from jobglean.plans import healing, vacancies
+from jobglean.plans import harvest, healing, vacancies
 from jobglean.plans.concurrency import side_by_side
 from tests.made_up_sites import TITLES, page, probe, response, write_crawls
 from tests.support import rows_of, settings
@@ -86,3 +86,19 @@ def test_every_kind_of_hint_is_found_among_scripts_without_any(spark, tmp_path):
     hints = discovery.site_hints(spark, str(tmp_path)).orderBy("site_url")
     found = [(set(row["endpoints"]), row["page_size"]) for row in rows_of(hints)]
     assert found == [({"/x"}, None)] * 4 + [(set(), 7)] * 3 + [({"/x"}, None)]
+
+
+def after_meeting(meeting, function):
+    """The function, made to wait until another thread has reached the same barrier."""
+
+    def wait_and_call(*arguments, **options):
+        meeting.wait()
+        return function(*arguments, **options)
+
+    return wait_and_call
+
+
+def test_both_crawls_are_harvested_at_the_same_time(spark, renamed_dir, monkeypatch):
+    monkeypatch.setattr(harvest, "walk_lists", after_meeting(threading.Barrier(2, timeout=300), harvest.walk_lists))
+    (change,) = rows_of(healing.detect_site_changes(spark, renamed_dir))
+    assert (change["jobs_before"], change["jobs_now"], change["symptom"]) == (len(TITLES), 1, "keys")
