@@ -4,6 +4,7 @@ Spark's own ``trim`` only knows the ASCII blank, so text is trimmed with ``btrim
 """
 
 import json
+import zlib
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -51,8 +52,9 @@ _RAW_TEXT_ELEMENTS = [
 # Any piece of markup; group 1 is the content of a script.
 MARKUP = "(?i)<(?:{})".format("|".join([COMMENT, *_RAW_TEXT_ELEMENTS, rf"/?[a-z]{ATTRIBUTES}>?", DECLARATION]))
 
-# Spark searches a map from the front, so the everyday entities, which have low code points, come first.
-_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
+_ENTITIES = {f"&{name}": characters for name, characters in html5.items()}
+# Spark searches a map from the front, so the entities are dealt into this many small maps by their checksum.
+_ENTITY_MAPS = 128
 # A few entities also count without their semicolon, even at the start of a longer word.
 _BARE_ENTITY = r"\A(?:{})".format("|".join(sorted((name for name in _ENTITIES if name[-1] != ";"), reverse=True)))
 _ENTITY_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}*+);?|[^&]++"
@@ -60,9 +62,17 @@ _ENTITY_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}*+);?|[^&]++"
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
+def _named_entity(written: Column) -> Column:
+    """The characters that a name such as ``&amp;`` stands for, or null."""
+    maps = [{} for _ in range(_ENTITY_MAPS)]
+    for name, characters in _ENTITIES.items():
+        maps[zlib.crc32(name.encode()) % _ENTITY_MAPS][name] = characters
+    number = (F.crc32(written.cast("binary")) % _ENTITY_MAPS).cast("int")
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")[number][written]
+
+
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric entities once; unknown ones stay as written."""
-    entities = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
 
     def with_code_point(piece: Column) -> Column:
         hexadecimal = F.conv(F.regexp_extract(piece, r"[xX]0*(\p{XDigit}{1,7})", 1), 16, 10)
@@ -72,9 +82,9 @@ def decode_entities(text: Column) -> Column:
     def decode(piece: Column) -> Column:
         written, code = piece["text"], piece["code"]
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        whole_name = F.when(written.endswith(";"), entities[written])
+        whole_name = F.when(written.endswith(";"), _named_entity(written))
         bare_name, rest = F.regexp_extract(written, _BARE_ENTITY, 0), F.regexp_replace(written, _BARE_ENTITY, "")
-        bare_prefix = F.when(bare_name != "", F.concat(entities[bare_name], rest))
+        bare_prefix = F.when(bare_name != "", F.concat(_named_entity(bare_name), rest))
         return (
             F.when(~written.startswith("&"), written)
             .when(~written.startswith("&#"), F.coalesce(whole_name, bare_prefix, written))
@@ -93,7 +103,8 @@ def readable_text(html: Column) -> Column:
     Tags, comments, scripts and styles each become a blank, entities are decoded and white space is
     collapsed. Text without any angle bracket is not HTML and is only trimmed.
     """
-    decoded = decode_entities(F.regexp_replace(html, MARKUP, " "))
+    untagged = F.regexp_replace(html, MARKUP, " ")
+    decoded = F.when(html.contains("&"), decode_entities(untagged)).otherwise(untagged)
     return (
         F.when(html.isNull(), "")
         .when(html.contains("<") | html.contains(">"), F.trim(F.regexp_replace(decoded, UNTIDY_SPACE, " ")))

@@ -31,6 +31,7 @@ from jobglean.operators.listing import (
     Walk,
     cut_off_lists,
     next_list_requests,
+    parse_list_pages,
     probed_keys,
     walk_lists,
     with_items,
@@ -45,6 +46,7 @@ from jobglean.operators.normalization import (
     finish_jobs,
 )
 from jobglean.operators.partitioning import with_running_total
+from jobglean.plans.concurrency import side_by_side
 from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, KINDS, LOSSES, NO_ENDPOINT, SITE_LINES, STATS_LOG
 from jobglean.sources.buckets import BucketedTable
 from jobglean.sources.folders import finished_versions, new_folder, next_version, stored
@@ -114,6 +116,22 @@ def working_endpoints(
     return stored(endpoints, new_folder(sites.sparkSession, "endpoints"))
 
 
+def endpoints_and_pages(
+    sites: DataFrame,
+    captures: DataFrame,
+    inspect_scripts: bool = True,
+    vendor: str = DEFAULT_VENDOR,
+    repairs: DataFrame | None = None,
+) -> tuple[DataFrame, PageTable]:
+    """What ``harvest_sites`` starts from: ``working_endpoints``, and the list pages, which are parsed meanwhile."""
+    endpoints, page_table = side_by_side(
+        sites.sparkSession,
+        lambda: working_endpoints(sites, captures, inspect_scripts, vendor, repairs),
+        lambda: parse_list_pages(captures),
+    )
+    return endpoints, page_table
+
+
 def _present(rows: DataFrame, *optional: str) -> list[str]:
     return [name for name in optional if name in rows.columns]
 
@@ -287,8 +305,8 @@ def run_harvest(
     if seen_dir:
         generation = max(finished_versions(spark, seen_dir, "known"), default=None) or reset_seen_set(spark, seen_dir)
         seen = seen_keys(spark, generation)
-    endpoints = working_endpoints(sites, captures, inspect_scripts, vendor, repairs)
-    harvest = harvest_sites(endpoints, captures, enrich, seen)
+    endpoints, page_table = endpoints_and_pages(sites, captures, inspect_scripts, vendor, repairs)
+    harvest = harvest_sites(endpoints, captures, enrich, seen, page_table=page_table)
     jobs = stored(harvest.jobs, new_folder(spark, "jobs"))
 
     publish_jobs(jobs, f"{output_dir}/jobs")

@@ -26,7 +26,7 @@ from jobglean.operators.listing import LIST, page_items, probed_keys, walk_lists
 from jobglean.operators.normalization import DATE_KEYS, POSTING_KEYS, may_be_date, with_date_posted
 from jobglean.operators.partitioning import among
 from jobglean.plans.concurrency import side_by_side
-from jobglean.plans.harvest import Harvest, harvest_sites, working_endpoints
+from jobglean.plans.harvest import Harvest, endpoints_and_pages, harvest_sites, working_endpoints
 from jobglean.schemas import CAPTURES, SITE_LINES
 from jobglean.sources.folders import new_folder, next_version, stored
 
@@ -90,7 +90,8 @@ def _harvest_both(sites: DataFrame, old_captures: DataFrame, new_captures: DataF
     """Each site's harvest from either crawl. Neither depends on the other, so they run at the same time."""
 
     def harvest(captures: DataFrame) -> Harvest:
-        return harvest_sites(working_endpoints(sites, captures), captures, each_site=True)
+        endpoints, page_table = endpoints_and_pages(sites, captures)
+        return harvest_sites(endpoints, captures, each_site=True, page_table=page_table)
 
     return side_by_side(sites.sparkSession, lambda: harvest(old_captures), lambda: harvest(new_captures))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobglean.operators.deduplication import deduplicate_jobs
 from jobglean.operators.discovery import DEFAULT_VENDOR, listed_sites
 from jobglean.operators.listing import cut_off_lists
-from jobglean.plans.harvest import POSITION, harvest_sites, require_sites, working_endpoints
+from jobglean.plans.harvest import POSITION, endpoints_and_pages, harvest_sites, require_sites
 from jobglean.plans.healing import JOB_TRAITS, compare_crawls, job_traits
 from jobglean.schemas import CAPTURES, JOB, JOB_FIELDS, SITE_LINES
 from jobglean.sources.folders import finished_versions, matching_paths, new_folder, next_version, stored
@@ -60,8 +60,8 @@ def apply_crawl(
     """
     require_sites(sites)
     spark = sites.sparkSession
-    endpoints = working_endpoints(sites, captures, inspect_scripts, vendor, repairs)
-    harvest = harvest_sites(endpoints, captures, enrich, each_site=True)
+    endpoints, page_table = endpoints_and_pages(sites, captures, inspect_scripts, vendor, repairs)
+    harvest = harvest_sites(endpoints, captures, enrich, each_site=True, page_table=page_table)
     site_jobs = stored(harvest.jobs, new_folder(spark, "jobs"))
 
     previous = [f"{version}/baseline" for version in finished_versions(spark, store_dir, "jobs")[-1:]]

@@ -2,15 +2,17 @@
 
 import re
 import threading
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
 
+from jobglean.functions.text import decode_entities
 from jobglean.operators import discovery, normalization
 from jobglean.plans import harvest, healing, vacancies
 from jobglean.plans.concurrency import side_by_side
 from tests.made_up_sites import TITLES, page, probe, response, write_crawls
-from tests.support import rows_of, settings
+from tests.support import evaluate, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,14 @@ def test_both_crawls_are_harvested_at_the_same_time(spark, renamed_dir, monkeypa
     monkeypatch.setattr(harvest, "walk_lists", after_meeting(threading.Barrier(2, timeout=300), harvest.walk_lists))
     (change,) = rows_of(healing.detect_site_changes(spark, renamed_dir))
     assert (change["jobs_before"], change["jobs_now"], change["symptom"]) == (len(TITLES), 1, "keys")
+
+
+def test_list_pages_are_parsed_while_endpoints_are_detected(spark, renamed_dir, monkeypatch):
+    meeting = threading.Barrier(2, timeout=300)
+    for name in ("working_endpoints", "parse_list_pages"):
+        monkeypatch.setattr(harvest, name, after_meeting(meeting, getattr(harvest, name)))
+    assert sorted(job["title"] for job in rows_of(harvest.harvest_jobs(spark, renamed_dir))) == sorted(TITLES)
+
+
+def test_every_named_entity_is_found_in_its_map(spark):
+    assert evaluate(spark, decode_entities(F.col("text")), [f"&{name}" for name in html5]) == list(html5.values())
